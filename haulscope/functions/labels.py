@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulscope.functions.numbers import format_tenths
+from haulscope.functions.text import fill, format_tenths
 
 # Address levels in order of preference, and the labels that stand in for a missing name.
 NAME_LEVELS = ("city", "town", "village", "county")
 LOOKUP_ERROR = "Lookup Error"
 NOT_FOUND = "Location not found"
 UNNAMED = "Unknown Location"
-REGION_LABEL = "Region (%s, %s)"
+REGION_LABEL = "Region ({}, {})"
 
 
 def preferred_name(name_at: Callable[[str], Column]) -> Column:
@@ -30,9 +30,7 @@ def city_label(answered: Column, found: Column, name: Column) -> Column:
 
     Reports are kept in ASCII, so a name in any other script gives way to the row's coordinates.
     """
-    region = F.format_string(
-        REGION_LABEL, format_tenths(F.col("latitude")), format_tenths(F.col("longitude"))
-    )
+    region = fill(REGION_LABEL, format_tenths(F.col("latitude")), format_tenths(F.col("longitude")))
     is_ascii = F.octet_length(name) == F.length(name)
     named = F.when(name.isNull(), UNNAMED).when(is_ascii, name).otherwise(region)
     return F.when(answered, F.when(found, named).otherwise(NOT_FOUND)).otherwise(LOOKUP_ERROR)

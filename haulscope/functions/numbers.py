@@ -1,4 +1,4 @@
-"""Means, rounding and number formats that come out the same however the rows were split."""
+"""Means and rounding that come out the same however the rows were split."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,29 +27,3 @@ def round_half_up(mean: Column) -> Column:
 def round_half_even(mean: Column) -> Column:
     """Two decimal places, halves to even: 0.125 gives 0.12."""
     return F.bround(F.round(mean, _RELIABLE_PLACES), 2)
-
-
-def format_average(value: Column) -> Column:
-    """A rounded average as report text: ``12.0``, ``7.25``, ``nan``, ``inf`` or ``-inf``."""
-    return (
-        F.when(F.isnan(value), "nan")
-        .when(value == float("inf"), "inf")
-        .when(value == float("-inf"), "-inf")
-        .otherwise(F.regexp_replace(F.format_string("%.2f", value), "0$", ""))
-    )
-
-
-def format_tenths(value: Column) -> Column:
-    """One decimal, nearest to the stored binary value, exact halves to even, sign kept.
-
-    ``format_string('%.1f')`` rounds the shortest decimal text instead, so it turns 0.15 (stored
-    as 0.1499...) into 0.2 and 0.25 into 0.3, where this gives 0.1 and 0.2.
-    """
-    size = F.abs(value)
-    below = F.floor(size * 10)
-    # This is 20 * (size - halfway), split into powers of two so that no step rounds.
-    past_half = (size * 16 - (below * 2 + 1)) + size * 4
-    goes_up = (past_half > 0) | ((past_half == 0) & (below % 2 == 1))
-    tenths = below + goes_up.cast("int")
-    sign = F.when(value.cast("string").startswith("-"), "-").otherwise("")
-    return F.concat(sign, (tenths / 10).cast("decimal(20, 1)").cast("string"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulscope.functions.text import fill
+
 # Status values that carry a meaning. They are compared exactly, case and white space included.
 HEAVY_TRAFFIC = "Heavy"
 IN_TRANSIT = "In Transit"
@@ -15,9 +17,9 @@ MAX_GAP_SECONDS = 1800
 # Alert types, and the texts that dispatchers and log readers match on.
 RAISED = "CRITICAL"
 CLEARED = "INFO"
-RAISED_MESSAGE = "CRITICAL ALERT: Asset %s is stuck in Heavy Traffic while In Transit!"
-CLEARED_MESSAGE = "INFO: Asset %s traffic has cleared."
-WINDOW_REPORT_LINE = "WINDOW REPORT: Asset=%s | AvgWait=%s | Time=%d"
+RAISED_MESSAGE = "CRITICAL ALERT: Asset {} is stuck in Heavy Traffic while In Transit!"
+CLEARED_MESSAGE = "INFO: Asset {} traffic has cleared."
+WINDOW_REPORT_LINE = "WINDOW REPORT: Asset={} | AvgWait={} | Time={}"
 
 
 def is_heavy(traffic_status: str = "traffic_status") -> Column:
@@ -48,9 +50,10 @@ def has_reason() -> Column:
 
 def alert_columns(critical: Column) -> tuple[Column, Column]:
     """``alert_type`` and ``message`` for an asset that has just entered the given state."""
+    asset = F.col("asset_id")
     return (
         F.when(critical, RAISED).otherwise(CLEARED).alias("alert_type"),
-        F.when(critical, F.format_string(RAISED_MESSAGE, "asset_id"))
-        .otherwise(F.format_string(CLEARED_MESSAGE, "asset_id"))
+        F.when(critical, fill(RAISED_MESSAGE, asset))
+        .otherwise(fill(CLEARED_MESSAGE, asset))
         .alias("message"),
     )

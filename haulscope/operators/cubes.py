@@ -1,119 +1,144 @@
 """A grid of cubes around the Earth's centre, which turns "near" into an equi-join key.
 
-Points are given as three columns named ``<prefix>x``, ``<prefix>y`` and ``<prefix>z``, in km. A
-cube of a given edge is named by the integers ``cube_x``, ``cube_y`` and ``cube_z``. Edges are
-powers of two, so a point's cube always lies exactly inside its cube on a coarser grid. Unlike
-degree cells, cubes have the same size everywhere and no seam at the poles or at longitude 180.
+A point named ``p`` is the three columns ``p_x``, ``p_y`` and ``p_z``, in km. A cube is the three
+integers ``cube_x``, ``cube_y`` and ``cube_z``. Edges are powers of two, so a point's cube always
+lies exactly inside its cube on a coarser grid. Unlike degree cells, cubes have the same size
+everywhere and no seam at the poles or at longitude 180.
 """
 
 import math
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.functions.geo import EARTH_RADIUS_KM, is_valid_position, to_point
+from haulscope.functions.geo import EARTH_RADIUS_KM, chord_to_arc_km, is_valid_position, to_point
 
 AXES = ("x", "y", "z")
 CUBE = [f"cube_{axis}" for axis in AXES]
 
-# Each cube divides into SPLIT ** 3 cubes of the next finer grid.
-SPLIT = 4
-
-# Slack for rounding errors in tests that discard candidates. It can only keep more of them.
+# Slack for rounding errors wherever candidates are discarded. It can only keep more of them.
 MARGIN_KM = 1e-6
 
-# Distances are compared in micrometres, so that rounding errors do not decide a tie.
+# Distances are compared in whole micrometres, so that rounding errors do not decide a tie.
 TICKS_PER_KM = 1e9
 
-_HALF_DIAGONAL = math.sqrt(3) / 2
-_KEY_BASE = 2**20
-
+# Each cube divides into _SPLIT ** 3 cubes of the next finer grid.
+_SPLIT = 4
 
-def edge_covering(length_km: float) -> float:
-    """The smallest edge of the grid that is at least ``length_km``, and at least 1 km."""
-    return 2.0 ** math.ceil(math.log2(max(length_km, 1.0)))
+# Grid.key() has room for the cubes of all grids down to this edge.
+SMALLEST_KEYED_EDGE_KM = 2.0**-5
+_KEY_BASE = 2**19
+_KEY_UNITS = {name: _KEY_BASE**digit for digit, name in enumerate(CUBE)}
 
 
-def with_point(rows: DataFrame, latitude: str, longitude: str, prefix: str) -> DataFrame:
-    """Add the point at a position; its coordinates are null if the position is not valid."""
-    valid = is_valid_position(latitude, longitude)
-    coordinates = zip(AXES, to_point(latitude, longitude), strict=True)
-    return rows.withColumns({prefix + axis: F.when(valid, value) for axis, value in coordinates})
-
-
-def point_columns(prefix: str) -> list[str]:
+def point_columns(point: str) -> list[str]:
     """The names of a point's three columns."""
-    return [prefix + axis for axis in AXES]
-
-
-def distance_sql(prefix_a: str, prefix_b: str) -> str:
-    """SQL for the straight-line distance between two points."""
-    squares = (f"pow({prefix_a}{axis} - {prefix_b}{axis}, 2)" for axis in AXES)
-    return f"sqrt({' + '.join(squares)})"
-
-
-def ticks_sql(prefix_a: str, prefix_b: str) -> str:
-    """SQL for the same distance in whole ticks, the form in which distances are compared."""
-    return f"rint({distance_sql(prefix_a, prefix_b)} * {TICKS_PER_KM}D)"
-
-
-def cube_of(prefix: str, edge: float) -> dict[str, Column]:
-    """The cube columns for the cube that holds a point."""
-    return {f"cube_{axis}": F.expr(f"floor({prefix}{axis} / {edge}D)") for axis in AXES}
-
-
-def cube_key(x: Column, y: Column, z: Column) -> Column:
-    """A cube's three integers as one, which makes a hash join on it cheaper."""
-    return (x * _KEY_BASE + y) * _KEY_BASE + z
+    return [f"{point}_{axis}" for axis in AXES]
 
 
-def gap_to_cube(prefix: str, edge: float) -> Column:
-    """The distance from a point to the nearest point of the row's cube."""
-    gaps = (
-        f"pow(greatest(abs({prefix}{axis} - (cube_{axis} + 0.5D) * {edge}D) - {edge / 2}D, 0D), 2)"
-        for axis in AXES
-    )
-    return F.expr(f"sqrt({' + '.join(gaps)})")
-
-
-def square_to_centre(prefix: str, edge: float) -> Column:
-    """The squared distance from a point to the centre of the row's cube."""
-    squares = (f"pow({prefix}{axis} - (cube_{axis} + 0.5D) * {edge}D, 2)" for axis in AXES)
-    return F.expr(" + ".join(squares))
-
-
-def can_beat(prefix: str, rival: str, edge: float) -> Column:
-    """False if the ``rival`` point is nearer than this point to everything in the row's cube.
-
-    The difference of the two squared distances is linear across the cube, so it is lowest in a
-    corner, where it lies ``edge`` times the points' Manhattan distance below its central value.
-    """
-    manhattan = F.expr(" + ".join(f"abs({prefix}{axis} - {rival}{axis})" for axis in AXES))
-    own = square_to_centre(prefix, edge)
-    return own - square_to_centre(rival, edge) <= edge * manhattan + MARGIN_KM * (F.sqrt(own) + edge)
-
-
-def cubes_within(rows: DataFrame, prefix: str, reach: float, edge: float) -> DataFrame:
-    """One row for each cube on the Earth's surface that is within ``reach`` of the row's point."""
-    outermost = math.floor(EARTH_RADIUS_KM / edge)
-    reach += MARGIN_KM
-    for axis in AXES:
-        low = f"greatest(floor(({prefix}{axis} - {reach}D) / {edge}D), {-outermost - 1})"
-        high = f"least(floor(({prefix}{axis} + {reach}D) / {edge}D), {outermost})"
-        rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
-    return rows.where(_touches_surface(edge) & (gap_to_cube(prefix, edge) <= reach))
-
-
-def subdivide(rows: DataFrame, prefix: str, reach: float, finer_edge: float) -> DataFrame:
-    """Replace each row's cube by its parts that are on the surface and within ``reach``."""
-    for name in CUBE:
-        parts = ", ".join(f"{name} * {SPLIT} + {offset}" for offset in range(SPLIT))
-        rows = rows.withColumn(name, F.expr(f"explode(array({parts}))"))
-    near = gap_to_cube(prefix, finer_edge) <= reach + MARGIN_KM
-    return rows.where(_touches_surface(finer_edge) & near)
-
-
-def _touches_surface(edge: float) -> Column:
-    squares = " + ".join(f"pow(cube_{axis} + 0.5D, 2)" for axis in AXES)
-    height = f"abs(sqrt({squares}) * {edge}D - {EARTH_RADIUS_KM}D)"
-    return F.expr(f"{height} <= {edge * _HALF_DIAGONAL + MARGIN_KM}D")
+def with_point(
+    rows: DataFrame, point: str, latitude: str = "latitude", longitude: str = "longitude"
+) -> DataFrame:
+    """Add the point at a position; its coordinates are null if the position is not valid."""
+    valid = is_valid_position(latitude, longitude)
+    coordinates = zip(point_columns(point), to_point(latitude, longitude), strict=True)
+    return rows.withColumns({name: F.when(valid, value) for name, value in coordinates})
+
+
+def ticks_between(point: str, other: str) -> Column:
+    """The straight-line distance between two points, in the unit in which distances compare."""
+    length = _length_sql(*(f"{point}_{axis} - {other}_{axis}" for axis in AXES))
+    return F.expr(f"rint({length} * {TICKS_PER_KM}D)")
+
+
+def ticks_to_km(ticks: Column) -> Column:
+    """The great-circle distance that belongs to a result of :func:`ticks_between`."""
+    return chord_to_arc_km(ticks / TICKS_PER_KM)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The cubes of one size. "The cube" below is the one in a row's ``CUBE`` columns."""
+
+    edge: float
+
+    @classmethod
+    def covering(cls, length_km: float) -> Self:
+        """The finest grid whose edge is at least ``length_km``, and at least 1 km."""
+        return cls(2.0 ** math.ceil(math.log2(max(length_km, 1.0))))
+
+    def finer(self) -> Self:
+        """The grid that this one's cubes divide into."""
+        return type(self)(self.edge / _SPLIT)
+
+    def with_cube(self, rows: DataFrame, point: str) -> DataFrame:
+        """Set each row's cube to the one that holds its point."""
+        return rows.withColumns(
+            {f"cube_{axis}": F.expr(f"floor({point}_{axis} / {self.edge}D)") for axis in AXES}
+        )
+
+    def key(self) -> Column:
+        """The cube as one number that no cube of any other grid has."""
+        level = int(math.log2(self.edge / SMALLEST_KEYED_EDGE_KM))
+        digits = (f"({name} + {_KEY_BASE // 2}) * {unit}L" for name, unit in _KEY_UNITS.items())
+        return F.expr(f"{level * _KEY_BASE**3}L + {' + '.join(digits)}")
+
+    @staticmethod
+    def from_key(rows: DataFrame) -> DataFrame:
+        """Set each row's cube from the :meth:`key` in its column ``cube``."""
+        return rows.withColumns(
+            {
+                name: F.expr(f"cube DIV {unit}L % {_KEY_BASE} - {_KEY_BASE // 2}")
+                for name, unit in _KEY_UNITS.items()
+            }
+        )
+
+    def gap_to(self, point: str) -> Column:
+        """The distance in km from a point to the nearest point of the cube."""
+        outside = (f"greatest(abs({step}) - {self.edge / 2}D, 0D)" for step in self._offsets(point))
+        return F.expr(_length_sql(*outside))
+
+    def centre_to(self, point: str) -> Column:
+        """The distance in km from the cube's centre to a point."""
+        return F.expr(_length_sql(*self._offsets(point)))
+
+    def can_beat(self, point: str, rival: str) -> Column:
+        """False if ``rival`` is nearer than ``point`` to everything in the cube.
+
+        The difference of the two squared distances is linear across the cube, so it is lowest in a
+        corner, where it lies ``edge`` times the points' Manhattan distance below its central value.
+        """
+        manhattan = F.expr(" + ".join(f"abs({point}_{axis} - {rival}_{axis})" for axis in AXES))
+        own, other = self.centre_to(point), self.centre_to(rival)
+        return own * own - other * other <= self.edge * manhattan + MARGIN_KM * (own + self.edge)
+
+    def cubes_within(self, rows: DataFrame, point: str, reach_km: float) -> DataFrame:
+        """One row for each cube on the Earth's surface that is within reach of the row's point."""
+        outermost = math.floor(EARTH_RADIUS_KM / self.edge)
+        reach = reach_km + MARGIN_KM
+        for axis in AXES:
+            low = f"greatest(floor(({point}_{axis} - {reach}D) / {self.edge}D), {-outermost - 1})"
+            high = f"least(floor(({point}_{axis} + {reach}D) / {self.edge}D), {outermost})"
+            rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
+        return rows.where(self._touches_surface() & (self.gap_to(point) <= reach))
+
+    def divide(self, rows: DataFrame) -> DataFrame:
+        """Replace the cube by those of its parts on the finer grid that touch the surface."""
+        for name in CUBE:
+            parts = ", ".join(f"{name} * {_SPLIT} + {offset}" for offset in range(_SPLIT))
+            rows = rows.withColumn(name, F.expr(f"explode(array({parts}))"))
+        return rows.where(self.finer()._touches_surface())
+
+    def _offsets(self, point: str) -> list[str]:
+        return [f"{point}_{axis} - (cube_{axis} + 0.5D) * {self.edge}D" for axis in AXES]
+
+    def _touches_surface(self) -> Column:
+        centre = _length_sql(*(f"(cube_{axis} + 0.5D) * {self.edge}D" for axis in AXES))
+        half_diagonal = self.edge * math.sqrt(3) / 2
+        return F.expr(f"abs({centre} - {EARTH_RADIUS_KM}D) <= {half_diagonal + MARGIN_KM}D")
+
+
+def _length_sql(*sides: str) -> str:
+    return f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})"

@@ -1,62 +1,32 @@
 """Reverse geocoding: name a position after the nearest place in a gazetteer table."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.geo import is_valid_position
 from haulscope.functions.labels import city_label, preferred_name
-from haulscope.operators.nearest import PlaceIndex, nearest_by_descent
-from haulscope.operators.skew import salted_join
-from haulscope.session import MAX_BROADCAST_BYTES, setting
+from haulscope.operators.nearest import PlaceIndex
+from haulscope.operators.skew import Lookup
 
 DEFAULT_RADIUS_KM = 25.0
 
 
-class Gazetteer:
-    """Looks positions up in ``places``; the nearest within the radius wins, ties to the lower id.
-
-    The table is measured first. If it fits ``maxBroadcastBytes`` it is broadcast, and a lookup is
-    a map-side step that never shuffles the rows. If not, the distinct positions are searched with
-    shuffle joins and the answers are joined back with salt, since docks repeat one position.
-    """
+class Gazetteer(PlaceIndex):
+    """A :class:`PlaceIndex` that also knows what its places are called."""
 
     def __init__(self, places: DataFrame, radius_km: float = DEFAULT_RADIUS_KM):
+        super().__init__(places, radius_km)
         self._places = places
-        self._radius_km = radius_km
-        self._names = places.select("place_id", preferred_name(F.col).alias("_place_name"))
-
-        entry_bytes = F.zeroifnull(F.octet_length("_place_name")) + PlaceIndex.MAX_BYTES_PER_PLACE
-        total_bytes = self._names.agg(F.sum(entry_bytes)).first()[0] or 0
-        fits = total_bytes <= setting(places.sparkSession, MAX_BROADCAST_BYTES)
-        self._index = PlaceIndex(places, radius_km) if fits else None
-
-    def materialize(self) -> None:
-        """Do the preparation now that many lookups, such as a stream's batches, will share."""
-        if self._index:
-            self._index.materialize()
-
-    def locate(
-        self, rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude"
-    ) -> DataFrame:
-        """Add ``place_id`` and ``distance_km``, both null for a row without a place."""
-        if self._index:
-            return self._index.nearest(rows, latitude, longitude)
-        positions = (
-            rows.select(F.col(latitude).alias("latitude"), F.col(longitude).alias("longitude"))
-            .where(is_valid_position())
-            .distinct()
-        )
-        answers = nearest_by_descent(positions, self._places, self._radius_km).withColumnsRenamed(
-            {"latitude": latitude, "longitude": longitude}
-        )
-        return salted_join(rows, answers, [latitude, longitude], "left")
 
     def label(self, rows: DataFrame) -> DataFrame:
-        """Like :meth:`locate`, and add ``city``: the place's name, or a label saying why not."""
-        located = self.locate(rows)
-        if self._index:
-            named = located.join(F.broadcast(self._names), "place_id", "left")
-        else:
-            named = salted_join(located, self._names, ["place_id"], "left")
+        """Like :meth:`nearest`, and add ``city``: the place's name, or a label saying why not."""
+        named = self._names.attach(self.nearest(rows))
         city = city_label(is_valid_position(), F.col("place_id").isNotNull(), F.col("_place_name"))
         return named.select(*rows.columns, "place_id", "distance_km", city.alias("city"))
+
+    @cached_property
+    def _names(self) -> Lookup:
+        names = self._places.select("place_id", preferred_name(F.col).alias("_place_name"))
+        return Lookup(names, ["place_id"])

@@ -1,167 +1,176 @@
 """Exact nearest-place search, as equi-joins on a grid of cubes.
 
-Both searches rest on one idea. Within a cube, take the place nearest to its centre as the anchor.
-A place that is farther than the anchor from every point of the cube can never win there and is
-dropped. Where many places remain, the cube is divided and the step repeated, so a position is
-compared with a handful of places however dense the gazetteer is.
-
-:class:`PlaceIndex` prepares the whole map for broadcast and never shuffles the positions.
-:func:`nearest_by_descent` broadcasts nothing and needs no limit on the distance.
+A place is a candidate in every cube that comes within the radius of it. A cube with many candidates
+is divided. In each part, the place nearest to the centre is the anchor, and a place that is farther
+than the anchor from every point of the part is dropped, since it can never win there. So a position
+meets a few dozen places at most, however dense the gazetteer and however wide the radius.
 """
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.functions.geo import (
-    EARTH_RADIUS_KM,
-    arc_to_chord_km,
-    chord_to_arc_km,
-    is_valid_position,
+from haulscope.functions.geo import EARTH_RADIUS_KM, arc_to_chord_km, is_valid_position
+from haulscope.operators.cubes import (
+    AXES,
+    CUBE,
+    MARGIN_KM,
+    SMALLEST_KEYED_EDGE_KM,
+    TICKS_PER_KM,
+    Grid,
+    point_columns,
+    ticks_between,
+    ticks_to_km,
+    with_point,
 )
-from haulscope.operators import cubes
-from haulscope.operators.cubes import CUBE, SPLIT
-from haulscope.operators.skew import salted_join
-from haulscope.session import materialize, materialize_measured
-
-# Candidate lists up to this length are searched by generated code, longer ones by a lambda.
-_SHORT_LIST = 24
+from haulscope.operators.skew import Lookup, fits_broadcast, salted_join
+from haulscope.session import materialize
 
-# The descent ends when no cube has more candidates than this, or cubes are this small.
-_FEW_CANDIDATES = 64
-_SMALLEST_EDGE_KM = 2.0**-6
-_LARGEST_EDGE_KM = 4096.0
+# A cube with more candidates than this is divided.
+FEW_CANDIDATES = 64
 
-_PLACE = ["place_id", *cubes.point_columns("place_")]
+_PLACE = ["place_id", *point_columns("place")]
+_CANDIDATE = ["cube", *_PLACE]
+_RIVAL = ["rival_cube", "rival_id", *point_columns("rival")]
 
 
 class PlaceIndex:
-    """Candidate lists per cube for every spot within ``radius_km`` of a place.
+    """Finds the nearest of ``places`` within ``radius_km``; ties go to the lower ``place_id``.
 
-    The lists are broadcast, so the caller must have checked that ``places`` is small enough.
+    Without a radius every cube on Earth has candidates. Pass the ``positions`` that will be looked
+    up then, so that only their cubes are worked out; they are read once for each level of the grid.
     """
 
-    # An upper bound on what one place adds to the index: it is within reach of at most 8 coarse
-    # and 125 fine cubes, and a list entry takes 40 bytes.
-    MAX_BYTES_PER_PLACE = (8 + 125) * 40
-
-    def __init__(self, places: DataFrame, radius_km: float):
-        self._reach = arc_to_chord_km(radius_km)
-        coarse_edge = cubes.edge_covering(2 * self._reach)
-        fine_edge = coarse_edge / SPLIT
-
-        coarse = _lists(cubes.cubes_within(_points(places), "place_", self._reach, coarse_edge))
-        crowded = F.size("_candidates") > _SHORT_LIST
-        parts = cubes.subdivide(
-            coarse.where(crowded).select(*CUBE, F.inline("_candidates")),
-            "place_",
-            self._reach,
-            fine_edge,
-        )
-        from_centre = Window.partitionBy(CUBE).orderBy(cubes.square_to_centre("place_", fine_edge))
-        contenders = parts.withColumns(
-            {f"anchor_{axis}": F.first(f"place_{axis}").over(from_centre) for axis in cubes.AXES}
-        ).where(cubes.can_beat("place_", "anchor_", fine_edge))
-
-        self._lists_by_edge = {coarse_edge: coarse.where(~crowded), fine_edge: _lists(contenders)}
+    def __init__(
+        self, places: DataFrame, radius_km: float | None, positions: DataFrame | None = None
+    ):
+        self._reach = 2 * EARTH_RADIUS_KM if radius_km is None else arc_to_chord_km(radius_km)
+        self._grid = grid = Grid.covering(self._reach)
+        self._divided: list[Lookup] = []
+
+        spots = with_point(places.where(is_valid_position("plat", "plon")), "place", "plat", "plon")
+        candidates = grid.cubes_within(spots, "place", self._reach)
+        candidates = candidates.withColumn("cube", grid.key()).select(_CANDIDATE)
+
+        settled, entries = [], 0
+        while True:
+            sizes = candidates.groupBy("cube").count()
+            total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+            entries += total or 0
+            if (largest or 0) <= FEW_CANDIDATES or grid.finer().edge < SMALLEST_KEYED_EDGE_KM:
+                break
+            crowded = sizes.where(F.col("count") > FEW_CANDIDATES)
+            divided = Lookup(crowded.select("cube", F.lit(True).alias("_divided")), ["cube"])
+            settled.append(divided.attach(candidates, "anti"))
+            if not self._divided:
+                candidates = _one_per_spot(candidates)
+            self._divided.append(divided)
+            parts = _parts(divided.entries, grid, positions)
+            grid = grid.finer()
+            candidates = materialize(_contenders(candidates, parts, grid, self._reach))
+
+        self._candidates = reduce(DataFrame.union, settled, candidates)
+        self._fits = fits_broadcast(places.sparkSession, values=entries * len(_CANDIDATE))
 
     def materialize(self) -> None:
-        """Build the lists now, so that later lookups (the batches of a stream) share them."""
-        self._lists_by_edge = {
-            edge: materialize(lists) for edge, lists in self._lists_by_edge.items()
-        }
-
-    def nearest(self, rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
-        """Add ``place_id`` and ``distance_km``, both null where no place is within the radius."""
-        found = cubes.with_point(rows, latitude, longitude, "_")
-        names = []
-        for edge, lists in self._lists_by_edge.items():
-            names.append(f"_candidates_{len(names)}")
-            keyed = lists.select(
-                cubes.cube_key(*map(F.col, CUBE)).alias("_cube"),
-                F.col("_candidates").alias(names[-1]),
-            )
-            found = found.withColumn("_cube", cubes.cube_key(*cubes.cube_of("_", edge).values()))
-            found = found.join(F.broadcast(keyed), "_cube", "left")
-
-        unrolled = (
-            cubes.ticks_sql("_", f"get(_candidates, {slot}).place_") for slot in range(_SHORT_LIST)
-        )
-        ticks = (
-            f"if(size(_candidates) <= {_SHORT_LIST}, array({', '.join(unrolled)}), "
-            f"transform(_candidates, each -> {cubes.ticks_sql('_', 'each.place_')}))"
-        )
-        least = F.array_min("_ticks")
-        # Lists are sorted by place_id, so the first of several equal distances is the lower id.
-        slot = F.array_position("_ticks", F.col("_least")).cast("int") - 1
+        """Store the candidates, so that many lookups, such as a stream's batches, share them."""
+        self._candidates = materialize(self._candidates)
+
+    def nearest(
+        self, rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude"
+    ) -> DataFrame:
+        """Add ``place_id`` and ``distance_km``, both null where no place is within the radius.
+
+        If the candidates fit ``maxBroadcastBytes``, the rows are never shuffled. If not, distinct
+        positions are searched and the answers joined back with salt, as docks repeat one position.
+        """
+        if self._fits:
+            found = self._search_broadcast(self._in_cubes(rows, latitude, longitude))
+        else:
+            position = [latitude, longitude]
+            distinct = rows.select(position).where(is_valid_position(*position)).distinct()
+            answers = self._search_shuffled(self._in_cubes(distinct, *position), position)
+            found = salted_join(rows, answers, position, "left")
+        distance = ticks_to_km(F.col("_ticks"))
+        return found.select(*rows.columns, "place_id", distance.alias("distance_km"))
+
+    def _in_cubes(self, rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
+        """Add the point ``_here`` and the key of the undivided ``cube`` that holds it."""
+        grid = self._grid
+        rows = with_point(rows, "_here", latitude, longitude)
+        rows = grid.with_cube(rows, "_here").withColumn("cube", grid.key())
+        for divided in self._divided:
+            grid = grid.finer()
+            cube = F.when(F.col("_divided"), grid.key()).otherwise(F.col("cube"))
+            rows = grid.with_cube(divided.attach(rows), "_here")
+            rows = rows.withColumn("cube", cube).drop("_divided")
+        return rows
+
+    def _search_broadcast(self, rows: DataFrame) -> DataFrame:
+        """The winner is the candidate in reach for which no better one exists.
+
+        As a join and an anti join this stays in generated code, which is several times faster
+        than a lambda over an array of candidates, and needs no aggregation.
+        """
+        # Sorting puts a cube's candidates next to each other in the hash table's memory.
+        candidates = self._candidates.sortWithinPartitions("cube")
+        own_ticks = ticks_between("_here", "place")
+        in_reach = (F.col("cube") == F.col("place_cube")) & (own_ticks <= self._reach_ticks)
+        wins_tie = (F.col("rival_id") < F.col("place_id")).cast("int")
+        is_better = ticks_between("_here", "rival") < F.col("_ticks") + wins_tie
         return (
-            found.withColumn("_candidates", F.coalesce(*names))
-            .withColumn("_ticks", F.expr(ticks))
-            .withColumn("_least", F.when(least <= round(self._reach * cubes.TICKS_PER_KM), least))
-            .select(
-                *rows.columns,
-                F.get("_candidates", slot)["place_id"].alias("place_id"),
-                chord_to_arc_km(F.col("_least") / cubes.TICKS_PER_KM).alias("distance_km"),
+            rows.join(F.broadcast(candidates.toDF("place_cube", *_PLACE)), in_reach, "left")
+            .withColumn("_ticks", own_ticks)
+            .join(
+                F.broadcast(candidates.toDF(*_RIVAL)),
+                (F.col("cube") == F.col("rival_cube")) & is_better,
+                "anti",
             )
         )
 
-
-def nearest_by_descent(
-    positions: DataFrame, places: DataFrame, radius_km: float | None = None
-) -> DataFrame:
-    """Add ``place_id`` and ``distance_km`` to distinct rows with valid latitude and longitude.
-
-    Starts from cubes as large as the radius and divides only those that hold a position.
-    """
-    reach = 2 * EARTH_RADIUS_KM if radius_km is None else arc_to_chord_km(radius_km)
-    edge = min(cubes.edge_covering(2 * reach), _LARGEST_EDGE_KM)
-    points = materialize(cubes.with_point(positions, "latitude", "longitude", "_"))
-    pairs = cubes.cubes_within(_points(_one_per_spot(places)), "place_", reach, edge)
-
-    while True:
-        occupied = points.withColumns(cubes.cube_of("_", edge)).select(CUBE).distinct()
-        pairs, longest = materialize_measured(
-            _contenders(pairs.join(occupied, CUBE, "semi"), edge), F.max("_rivals")
-        )
-        if (longest or 0) <= _FEW_CANDIDATES * SPLIT or edge <= _SMALLEST_EDGE_KM:
-            break
-        edge /= SPLIT
-        pairs = cubes.subdivide(pairs.drop("_rivals"), "place_", reach, edge)
-
-    ticks = F.expr(cubes.ticks_sql("_", "place_"))
-    in_reach = ticks <= round(reach * cubes.TICKS_PER_KM)
-    located = points.withColumns(cubes.cube_of("_", edge))
-    return (
-        salted_join(located, pairs, CUBE, "left", identity=["latitude", "longitude"])
-        .groupBy(positions.columns)
-        .agg(F.min(F.when(in_reach, F.struct(ticks.alias("ticks"), "place_id"))).alias("_best"))
-        .select(
-            *positions.columns,
-            "_best.place_id",
-            chord_to_arc_km(F.col("_best.ticks") / cubes.TICKS_PER_KM).alias("distance_km"),
+    def _search_shuffled(self, positions: DataFrame, position: list[str]) -> DataFrame:
+        return (
+            salted_join(positions, self._candidates, ["cube"], identity=position)
+            .withColumn("_ticks", ticks_between("_here", "place"))
+            .where(F.col("_ticks") <= self._reach_ticks)
+            .groupBy(position)
+            .agg(F.min(F.struct("_ticks", "place_id")).alias("best"))
+            .select(*position, "best.*")
         )
-    )
-
 
-def _points(places: DataFrame) -> DataFrame:
-    located = places.where(is_valid_position("plat", "plon"))
-    return cubes.with_point(located, "plat", "plon", "place_").select(_PLACE)
+    @property
+    def _reach_ticks(self) -> float:
+        return float(round(self._reach * TICKS_PER_KM))
 
 
-def _one_per_spot(places: DataFrame) -> DataFrame:
+def _one_per_spot(candidates: DataFrame) -> DataFrame:
     """Of several places on one spot only the lowest id can win, and no cube would part them."""
-    return places.groupBy("plat", "plon").agg(F.min("place_id").alias("place_id"))
+    point = point_columns("place")
+    return (
+        candidates.groupBy("cube", *(F.rint(F.col(name) * TICKS_PER_KM) for name in point))
+        .agg(*(F.min_by(name, "place_id").alias(name) for name in _PLACE))
+        .select(_CANDIDATE)
+    )
 
 
-def _lists(pairs: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct(*_PLACE)))
-    return pairs.groupBy(CUBE).agg(entries.alias("_candidates"))
+def _parts(cubes: DataFrame, grid: Grid, positions: DataFrame | None) -> DataFrame:
+    """The parts of the given cubes, or those that hold a position, under their parent's key."""
+    if positions is None:
+        return grid.divide(grid.from_key(cubes.select("cube")))
+    points = grid.with_cube(with_point(positions, "_here"), "_here").withColumn("cube", grid.key())
+    occupied = grid.finer().with_cube(points, "_here").select("cube", *CUBE).distinct()
+    return occupied.join(cubes, "cube", "semi")
 
 
-def _contenders(pairs: DataFrame, edge: float) -> DataFrame:
-    """The pairs whose place can beat its cube's anchor; ``_rivals`` is the count before that."""
-    anchor = F.struct(
-        cubes.square_to_centre("place_", edge).alias("square"),
-        *(F.col(f"place_{axis}").alias(axis) for axis in cubes.AXES),
+def _contenders(candidates: DataFrame, parts: DataFrame, grid: Grid, reach_km: float) -> DataFrame:
+    """Hand each cube's candidates down to those of its parts in which they can still win."""
+    offered = (
+        candidates.join(parts, "cube")
+        .where(grid.gap_to("place") <= reach_km + MARGIN_KM)
+        .withColumns({"cube": grid.key(), "from_centre": grid.centre_to("place")})
+    )
+    anchors = offered.groupBy("cube").agg(
+        *(F.min_by(f"place_{axis}", "from_centre").alias(f"anchor_{axis}") for axis in AXES)
     )
-    anchors = pairs.groupBy(CUBE).agg(F.min(anchor).alias("anchor"), F.count("*").alias("_rivals"))
-    return pairs.join(anchors, CUBE).where(cubes.can_beat("place_", "anchor.", edge)).drop("anchor")
+    return offered.join(anchors, "cube").where(grid.can_beat("place", "anchor")).select(_CANDIDATE)

@@ -4,33 +4,41 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, materialize_measured, setting
 
-LANDMARK_BITS = 16
-MAX_LANDMARKS = 2**LANDMARK_BITS - 1
+# Slices are dealt to partitions by hash, and with this many for each the loads even out.
+_LANDMARKS_PER_PARTITION = 16
+MAX_LANDMARKS = 2**18 - 1
 
 _MAX_LONG = 2**63 - 1
 
 # What a broadcast hash table spends on each value, apart from the bytes of its text.
-_BYTES_PER_VALUE = 32
+_BYTES_PER_VALUE = 24
+
+
+def landmark_limit(spark: SparkSession) -> int:
+    """How many landmarks are worth having, given the width of this session's shuffles."""
+    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * _LANDMARKS_PER_PARTITION - 1, MAX_LANDMARKS)
 
 
 def landmarks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """About one row in ``rowsPerSlice``, and never more than ``MAX_LANDMARKS``.
+    """About one row in ``rowsPerSlice``, and never more than :func:`landmark_limit`.
 
     A key gets landmarks in proportion to its rows, so they show where work must be divided. They
     steer the partitioning only: no result depends on which rows are drawn. The draw is a hash of
     the ``identity`` columns, so a task that is run again draws the same rows.
     """
-    threshold = _MAX_LONG // setting(rows.sparkSession, ROWS_PER_SLICE)
+    spark = rows.sparkSession
     return (
         rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(*identity), 1))
-        .where(F.col("_draw") <= threshold)
+        .where(F.col("_draw") <= _MAX_LONG // setting(spark, ROWS_PER_SLICE))
         .orderBy("_draw", *identity)
-        .limit(MAX_LANDMARKS)
+        .limit(landmark_limit(spark))
         .drop("_draw")
     )
 
@@ -64,6 +72,11 @@ def salted_join(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(spark: SparkSession, values: int, text_bytes: int = 0) -> bool:
+    """Whether a table of so many values, with so much text in them, fits ``maxBroadcastBytes``."""
+    return values * _BYTES_PER_VALUE + text_bytes <= setting(spark, MAX_BROADCAST_BYTES)
+
+
 class Lookup:
     """A table with one row per key, computed once and measured before anything is joined to it.
 
@@ -72,14 +85,13 @@ class Lookup:
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
         texts = [name for name, kind in entries.dtypes if kind == "string"]
-        fixed_bytes = F.lit(_BYTES_PER_VALUE * len(entries.columns))
-        row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed_bytes)
-        self._entries, total_bytes = materialize_measured(entries, F.sum(row_bytes))
-        self._fits = (total_bytes or 0) <= setting(entries.sparkSession, MAX_BROADCAST_BYTES)
+        size = F.struct(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)))))
+        self.entries, (rows, text_bytes) = materialize_measured(entries, size)
+        self._fits = fits_broadcast(entries.sparkSession, rows * len(entries.columns), text_bytes)
         self._on = list(on)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the entries."""
         if self._fits:
-            return rows.join(F.broadcast(self._entries), self._on, how)
-        return salted_join(rows, self._entries, self._on, how)
+            return rows.join(F.broadcast(self.entries), self._on, how)
+        return salted_join(rows, self.entries, self._on, how)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import seconds_between
-from haulscope.operators.skew import LANDMARK_BITS, landmarks
+from haulscope.operators.skew import landmark_limit, landmarks
 
 # A row's part in its slice. The row at a cut closes one slice, and its copy opens the next.
 _INSIDE, _CLOSES, _OPENS = 0, 1, 2
@@ -54,6 +54,7 @@ class Timeline:
         """
         sums, maxima = sums or {}, maxima or {}
         totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+        past = {name: f"_past_{name}" for name in totals}
         sliced = self._slices(rows).withColumns({**sums, **maxima})
 
         slices_before = (
@@ -66,11 +67,8 @@ class Timeline:
             sliced.where(F.size("_cuts") > 0)
             .groupBy(*self.key, "_slice")
             .agg(*(total.alias(name) for name, total in totals.items()))
-            .select(
-                *self.key,
-                "_slice",
-                *(total.over(slices_before).alias(f"_past_{name}") for name, total in totals.items()),
-            )
+            .withColumns({past[name]: total.over(slices_before) for name, total in totals.items()})
+            .drop(*totals)
         )
         so_far = _up_to_row(self._in_slice)
         return (
@@ -78,8 +76,8 @@ class Timeline:
             .join(F.broadcast(carried), [*self.key, "_slice"], "left")
             .select(
                 *rows.columns,
-                *((F.zeroifnull(name) + F.zeroifnull(f"_past_{name}")).alias(name) for name in sums),
-                *(F.greatest(name, f"_past_{name}").alias(name) for name in maxima),
+                *((F.zeroifnull(name) + F.zeroifnull(past[name])).alias(name) for name in sums),
+                *(F.greatest(name, past[name]).alias(name) for name in maxima),
             )
         )
 
@@ -189,31 +187,29 @@ class Timeline:
 
     def _slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_cuts``, the key's sorted landmarks, and ``_slice``, how many precede the row."""
-        placed = rows.withColumn("_position", F.struct(*self.order))
+        # A global order joins on a zero that the optimizer cannot fold, and so is a hash join too.
+        key = list(self.key) or ["_everything"]
+        placed = rows.withColumns(
+            {"_position": F.struct(*self.order), "_everything": F.hash(*self.order) % 1}
+        )
         cuts = (
             landmarks(placed, [*self.key, *self.order])
-            .groupBy(*self.key)
+            .groupBy(key)
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         )
-        if self.key:
-            placed = placed.join(F.broadcast(cuts), list(self.key), "left")
-        else:
-            placed = placed.withColumn("_cuts", cuts.scalar())
+        placed = placed.join(F.broadcast(cuts), key, "left").withColumn("_slice", F.lit(0))
 
         # A binary search with one projection per bit. A lambda over the array would leave
         # generated code and copy the array into every row.
-        placed = placed.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(LANDMARK_BITS)):
+        for bit in reversed(range(landmark_limit(rows.sparkSession).bit_length())):
             step = 2**bit
             further = f"_slice + if(get(_cuts, _slice + {step - 1}) < _position, {step}, 0)"
             placed = placed.withColumn("_slice", F.expr(further))
         return placed
 
     def _overlapping_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice`` and ``_part``, with each cut row repeated at the head of the next slice."""
-        parts = (
-            f"if(get(_cuts, _slice) = _position, array({_CLOSES}, {_OPENS}), array({_INSIDE}))"
-        )
+        """Add ``_slice`` and ``_part``, and repeat each cut row at the head of the next slice."""
+        parts = f"if(get(_cuts, _slice) = _position, array({_CLOSES}, {_OPENS}), array({_INSIDE}))"
         return (
             self._slices(rows)
             .select(*rows.columns, "_slice", F.explode(F.expr(parts)).alias("_part"))

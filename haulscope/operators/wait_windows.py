@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import MINUTE
-from haulscope.functions.numbers import format_average, ratio, round_half_even
+from haulscope.functions.numbers import ratio, round_half_even
 from haulscope.functions.rules import WINDOW_REPORT_LINE
+from haulscope.functions.text import fill, format_average
 
 WINDOW_SECONDS = 5 * MINUTE
 WAIT_REPORT_SCHEMA = "asset_id string, window_end_ms bigint, avg_wait double, n bigint"
@@ -31,4 +32,4 @@ def wait_reports(totals: DataFrame) -> DataFrame:
 def report_line() -> Column:
     """The text form of a row of :func:`wait_reports`."""
     average = format_average(F.col("avg_wait"))
-    return F.format_string(WINDOW_REPORT_LINE, "asset_id", average, "window_end_ms")
+    return fill(WINDOW_REPORT_LINE, F.col("asset_id"), average, F.col("window_end_ms"))

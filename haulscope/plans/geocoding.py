@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.clock import utc_week_start
 from haulscope.functions.geo import is_valid_position
 from haulscope.functions.labels import NAME_LEVELS, city_label, preferred_level, preferred_name
-from haulscope.operators.nearest import nearest_by_descent
+from haulscope.operators.nearest import PlaceIndex
 from haulscope.operators.strict_json import with_json_object
 from haulscope.plans.readings import load_gazetteer, load_history
 from haulscope.session import cached, job_folder, materialize
@@ -101,13 +101,9 @@ def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every distinct position its nearest place, however far away that is."""
-    positions = (
-        load_history(spark, data_dir)
-        .where(is_valid_position())
-        .groupBy(POSITION)
-        .agg(F.count("*").alias("readings"))
-    )
-    return nearest_by_descent(positions, load(spark, data_dir, "places"))
+    valid = load_history(spark, data_dir).where(is_valid_position())
+    index = PlaceIndex(load(spark, data_dir, "places"), radius_km=None, positions=valid)
+    return index.nearest(valid.groupBy(POSITION).agg(F.count("*").alias("readings")))
 
 
 def geocoder_reply_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ def find_visits(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """One row per unbroken stay of an asset around one place."""
     fixes = track_fixes(readings).select("asset_id", *_FIX, "waiting_time")
     runs = ASSET_HISTORY.runs(
-        gazetteer.locate(fixes),
+        gazetteer.nearest(fixes),
         same="place_id",
         max_gap_seconds=MAX_GAP_SECONDS,
         first=["reading_id", "event_time"],

@@ -49,7 +49,7 @@ def find_trips(readings: DataFrame) -> DataFrame:
 def place_trips(trips: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Add the ids of the places where each trip began and ended, null where there is none."""
     for end in ("origin", "destination"):
-        located = gazetteer.locate(trips, f"{end}_latitude", f"{end}_longitude")
+        located = gazetteer.nearest(trips, f"{end}_latitude", f"{end}_longitude")
         trips = located.withColumnRenamed("place_id", f"{end}_place_id").drop("distance_km")
     return trips
 

@@ -28,7 +28,7 @@ def find_wait_outliers(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
         "reading_id", "asset_id", "latitude", "longitude", "waiting_time"
     )
     gazetteer.materialize()
-    placed = gazetteer.locate(waits)
+    placed = gazetteer.nearest(waits)
     quartiles = exact_quantiles(placed, ["place_id"], "waiting_time", {"q1": 0.25, "q3": 0.75})
     judged = Lookup(quartiles.where(F.col("n") >= MIN_WAITS_PER_PLACE), ["place_id"])
     fence = F.col("q3") + FENCE_RANGES * (F.col("q3") - F.col("q1"))
