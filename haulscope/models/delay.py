@@ -1,16 +1,13 @@
 """Models of delays: how likely a reading is to be flagged as delayed, and for which reason."""
 
-from dataclasses import dataclass
 from datetime import datetime
-from typing import Self
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.rules import has_reason, is_delayed
 from haulscope.models import features
+from haulscope.models.classifier import Classifier
 from haulscope.models.evaluation import DEFAULT_SPLIT, report_quality, split_by_time
 from haulscope.plans.delays import REASON
 from haulscope.plans.readings import load_history
@@ -26,37 +23,25 @@ def delay_label() -> Column:
     return F.when(F.col("logistics_delay").isin(0, 1), F.col("logistics_delay"))
 
 
-@dataclass(frozen=True)
-class DelayModel:
-    """The probability of a delay, from a reading's traffic, status, wait and utilization."""
+def learn_delays(readings: DataFrame) -> Classifier:
+    """Learn the delay flag from a reading's traffic, status, wait and utilization."""
+    labelled = readings.where(delay_label().isNotNull())
+    return Classifier.fit(labelled, _delay_features(), delay_label(), classes=2)
 
-    classifier: LogisticRegressionModel
 
-    @classmethod
-    def fit(cls, readings: DataFrame) -> Self:
-        """Learn from the readings whose delay flag is 0 or 1."""
-        labelled = readings.where(delay_label().isNotNull())
-        return cls(features.fit_classifier(labelled, _delay_features(), delay_label(), classes=2))
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        """Read a model that :meth:`save` wrote."""
-        return cls(LogisticRegressionModel.load(path))
-
-    def save(self, path: str) -> None:
-        """Store the model in MLlib's format."""
-        self.classifier.write().overwrite().save(path)
-
-    def score(self, readings: DataFrame) -> DataFrame:
-        """Add ``delay_probability`` to a table or stream of readings."""
-        scored = self.classifier.transform(features.with_feature_vector(readings, _delay_features()))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*readings.columns, probability.alias("delay_probability"))
+def score_delays(readings: DataFrame, model: Classifier, *kept: str) -> DataFrame:
+    """The ``kept`` columns, ``actual`` and ``delay_probability`` of a table or a stream."""
+    log_odds = F.get("margins", 1) - F.get("margins", 0)
+    return model.with_margins(readings, _delay_features()).select(
+        *kept,
+        delay_label().alias("actual"),
+        (1 / (1 + F.exp(-log_odds))).alias("delay_probability"),
+    )
 
 
 def suggest_reasons(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> DataFrame:
     """The likeliest common reason for each delay, but for those that the model learns from."""
-    delays = readings.where(is_delayed()).withColumn("known_reason", F.when(has_reason(), F.col(REASON)))
+    delays = readings.where(is_delayed())
     teaches = (has_reason() & (F.col("event_time") < split)).eqNullSafe(True)
     training, scored = delays.where(teaches), delays.where(~teaches)
 
@@ -70,12 +55,15 @@ def suggest_reasons(readings: DataFrame, split: datetime = DEFAULT_SPLIT) -> Dat
         predicted = F.lit(reasons[0] if reasons else None).cast("string")
     else:
         label = F.array_position(F.lit(reasons), F.col(REASON)) - 1
-        classifier = features.fit_classifier(
-            training.where(label >= 0), _reason_features(), label, classes=len(reasons)
-        )
-        scored = classifier.transform(features.with_feature_vector(scored, _reason_features()))
-        predicted = F.get(F.lit(reasons), F.col("prediction").cast("int"))
-    return scored.select("reading_id", "known_reason", predicted.alias("predicted_reason"))
+        model = Classifier.fit(training.where(label >= 0), _reason_features(), label, len(reasons))
+        scored = model.with_margins(scored, _reason_features())
+        likeliest = F.array_position("margins", F.array_max("margins"))
+        predicted = F.element_at(F.lit(reasons), likeliest.cast("int"))
+    return scored.select(
+        "reading_id",
+        F.when(has_reason(), F.col(REASON)).alias("known_reason"),
+        predicted.alias("predicted_reason"),
+    )
 
 
 def delay_prediction(
@@ -84,10 +72,8 @@ def delay_prediction(
     """Learn how likely a reading is to be delayed, score the later ones and report the quality."""
     folder = job_folder(spark, out_dir)
     earlier, later = split_by_time(load_history(spark, data_dir), split)
-    scored = DelayModel.fit(earlier).score(later)
     predictions = replace_table(
-        scored.select("reading_id", delay_label().alias("actual"), "delay_probability"),
-        f"{folder}/delay_predictions",
+        score_delays(later, learn_delays(earlier), "reading_id"), f"{folder}/delay_predictions"
     )
     usual_rate = earlier.agg(F.avg(delay_label())).scalar()
     report_quality(

@@ -1,10 +1,8 @@
-"""Features of a reading. Each is a category with few values, and none is ever null."""
+"""Features of a reading. Each is a small whole number that names a category, and is never null."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import is_utc_weekend, utc_hour_of_day
@@ -17,17 +15,13 @@ SHIPMENT_STATUSES = ("loading", "in transit", "delivered")
 
 UNKNOWN = -1
 
-_HASHED_FEATURES = 2**12
-
-
-def traffic() -> Column:
-    """The traffic status, whatever its letter case and spacing."""
-    return _one_of("traffic_status", TRAFFIC_STATUSES)
+_LAST_WAIT_BAND = 16
 
 
 def situation() -> Column:
-    """Traffic and shipment status together."""
-    return traffic() * (len(SHIPMENT_STATUSES) + 1) + _one_of("shipment_status", SHIPMENT_STATUSES)
+    """Traffic and shipment status together, whatever their letter case and spacing."""
+    traffic = _one_of("traffic_status", TRAFFIC_STATUSES)
+    return traffic * (len(SHIPMENT_STATUSES) + 1) + _one_of("shipment_status", SHIPMENT_STATUSES)
 
 
 def time_slot(moment: str = "event_time") -> Column:
@@ -39,13 +33,15 @@ def area(cells_per_degree: int) -> Column:
     """The map cell of a reading's position."""
     y, x = map_cell(cells_per_degree)
     columns = 360 * cells_per_degree
-    return _or_unknown(F.when(is_fix(), (y + 90 * cells_per_degree) * columns + F.pmod(x, F.lit(columns))))
+    number = (y + 90 * cells_per_degree) * columns + F.pmod(x, F.lit(columns))
+    return _or_unknown(F.when(is_fix(), number))
 
 
 def wait_band() -> Column:
     """Waiting time in bands that widen as it grows: two for each doubling."""
     wait = finite(F.col("waiting_time").cast("double"))
-    return _or_unknown(F.when(wait >= 0, F.least(F.floor(2 * F.log2(wait + 1)), F.lit(16))))
+    band = F.least(F.floor(2 * F.log2(wait + 1)), F.lit(_LAST_WAIT_BAND))
+    return _or_unknown(F.when(wait >= 0, band))
 
 
 def utilization_band() -> Column:
@@ -54,36 +50,6 @@ def utilization_band() -> Column:
     return _or_unknown(F.when(utilization.between(0, 100), F.floor(utilization / 20)))
 
 
-def with_feature_vector(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
-    """Add ``features``, the categories as one hashed vector. This needs no fitting."""
-    names = {f"_feature_{name}": category for name, category in features.items()}
-    return _hasher(list(names)).transform(rows.withColumns(names)).drop(*names)
-
-
-def fit_classifier(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, classes: int
-) -> LogisticRegressionModel:
-    """Logistic regression of a class number, from 0 to ``classes`` - 1, on categories.
-
-    Rows are first counted by their combination of categories and label. The solver then iterates
-    over those few weighted rows, and the history is read once however long it is.
-    """
-    counted = rows.groupBy(
-        label.alias("label"), *(category.alias(name) for name, category in features.items())
-    ).agg(F.count("*").cast("double").alias("weight"))
-    # Add-one smoothing: every class counts as seen once, so a short history cannot rule one out.
-    prior = rows.sparkSession.range(classes, numPartitions=1).selectExpr("id AS label", "1D AS weight")
-    smoothed = counted.unionByName(prior, allowMissingColumns=True)
-    vectors = with_feature_vector(smoothed, {name: F.col(name) for name in features})
-    return LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=30, tol=1e-4).fit(vectors)
-
-
-def _hasher(columns: list[str]) -> FeatureHasher:
-    return FeatureHasher(
-        numFeatures=_HASHED_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features"
-    )
-
-
 def _one_of(column: str, known: Sequence[str]) -> Column:
     return F.zeroifnull(F.array_position(F.lit(list(known)), F.lower(F.trim(column)))).cast("int")
 

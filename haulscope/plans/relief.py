@@ -15,10 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import MINUTE, floor_time
-from haulscope.functions.geo import arc_to_chord_km, chord_to_arc_km, is_fix
+from haulscope.functions.geo import arc_to_chord_km, is_fix
 from haulscope.functions.rules import DELIVERED
-from haulscope.operators import cubes
-from haulscope.operators.cubes import CUBE
+from haulscope.operators.cubes import (
+    CUBE,
+    MARGIN_KM,
+    TICKS_PER_KM,
+    Grid,
+    point_columns,
+    ticks_between,
+    ticks_to_km,
+    with_point,
+)
 from haulscope.operators.ranking import top_positions
 from haulscope.operators.skew import salted_join
 from haulscope.operators.timeline import Timeline
@@ -41,7 +49,7 @@ _AT_SPOT = Timeline(key=tuple(_SPOT), order=("event_time", "is_alert", "turn"))
 def find_relief(readings: DataFrame, few_witnesses: int = _FEW_WITNESSES) -> DataFrame:
     """Each alert at a real position with the nearest recent delivery; ties go to the later one."""
     raised = alerting_readings(readings).where(F.col("critical") & is_fix())
-    raised = cubes.with_point(raised, *_SPOT, "alert_").select(*_READING, *cubes.point_columns("alert_"))
+    raised = with_point(raised, "alert").select(*_READING, *point_columns("alert"))
     delivered = track_fixes(readings).where(F.col("shipment_status") == DELIVERED)
     deliveries = delivered.select(*_READING, *_SPOT)
     spots = _in_periods(deliveries, _delivery_periods()).select(
@@ -101,44 +109,44 @@ def _witnesses(deliveries: DataFrame, area: list[str]) -> DataFrame:
     return best.drop("position")
 
 
-def _in_cubes(witnesses: DataFrame, edge: float) -> DataFrame:
-    return cubes.with_point(witnesses, *_SPOT, "spot_").withColumns(cubes.cube_of("spot_", edge))
+def _in_cubes(witnesses: DataFrame, grid: Grid) -> DataFrame:
+    return grid.with_cube(with_point(witnesses, "spot"), "spot")
 
 
-def _most_per_cube(witnesses: DataFrame, edge: float) -> int:
-    sizes = _in_cubes(witnesses, edge).groupBy(*CUBE, "period").count()
+def _most_per_cube(witnesses: DataFrame, grid: Grid) -> int:
+    sizes = _in_cubes(witnesses, grid).groupBy(*CUBE, "period").count()
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
 def _nearest_spots(alerts: DataFrame, witnesses: DataFrame, few_witnesses: int) -> DataFrame:
     """Each alert with the spots, ``ticks`` away, that are nearest among those it may use."""
     reach = arc_to_chord_km(MAX_DISTANCE_KM)
-    edge = cubes.edge_covering(2 * reach)
-    searches = cubes.cubes_within(_in_periods(alerts, _alert_periods()), "alert_", reach, edge)
+    grid = Grid.covering(2 * reach)
+    searches = grid.cubes_within(_in_periods(alerts, _alert_periods()), "alert", reach)
     search_columns = searches.columns
 
     def meet(candidates: DataFrame) -> DataFrame:
-        """Pair the searches with the usable candidates in their cubes, and note the least distance."""
+        """Pair the searches with the usable candidates in their cubes; note the least distance."""
         return (
-            salted_join(searches, _in_cubes(candidates, edge), [*CUBE, "period"])
+            salted_join(searches, _in_cubes(candidates, grid), [*CUBE, "period"])
             .where("usable_from <= moment AND witness != asset_id")
-            .withColumn("ticks", F.expr(cubes.ticks_sql("alert_", "spot_")))
+            .withColumn("ticks", ticks_between("alert", "spot"))
             .withColumn("least", F.min("ticks").over(Window.partitionBy("reading_id")))
         )
 
-    while edge > _SMALLEST_EDGE_KM and _most_per_cube(witnesses, edge) > few_witnesses:
-        finer = edge / cubes.SPLIT
-        bound = F.least(F.col("least") / cubes.TICKS_PER_KM, F.lit(reach)) + cubes.MARGIN_KM
+    while grid.edge > _SMALLEST_EDGE_KM and _most_per_cube(witnesses, grid) > few_witnesses:
+        finer = grid.finer()
+        bound = F.least(F.col("least") / TICKS_PER_KM, F.lit(reach)) + MARGIN_KM
+        met = meet(_witnesses(_in_cubes(witnesses, finer), CUBE))
         searches = materialize(
-            meet(_witnesses(_in_cubes(witnesses, finer), CUBE))
-            .withColumns(cubes.cube_of("spot_", finer))
-            .where(cubes.gap_to_cube("alert_", finer) <= bound)
+            finer.with_cube(met, "spot")
+            .where(finer.gap_to("alert") <= bound)
             .select(search_columns)
             .distinct()
         )
-        edge = finer
+        grid = finer
 
-    limit = round(reach * cubes.TICKS_PER_KM)
+    limit = round(reach * TICKS_PER_KM)
     return meet(witnesses).where((F.col("ticks") == F.col("least")) & (F.col("ticks") <= limit))
 
 
@@ -174,6 +182,6 @@ def _last_delivery(nearest: DataFrame, deliveries: DataFrame) -> DataFrame:
             "reading_id",
             F.col("relief.reading_id").alias("relief_reading_id"),
             F.col("relief.asset_id").alias("relief_asset_id"),
-            chord_to_arc_km(F.col("ticks") / cubes.TICKS_PER_KM).alias("distance_km"),
+            ticks_to_km(F.col("ticks")).alias("distance_km"),
         )
     )

@@ -30,6 +30,19 @@ class Files:
         with closing(system.create(location, True)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a new UTF-8 file that appears whole or not at all."""
+        self.write_text(f"{path}.draft", text)
+        system, location = self._resolve(path)
+        if not system.rename(self._hadoop_path(f"{path}.draft"), location):
+            raise OSError(f"Could not create {path}.")
+
+    def read_text(self, path: str) -> str:
+        """The content of one UTF-8 file."""
+        system, location = self._resolve(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         """Set a file's modification time, where the file system allows it."""
         system, location = self._resolve(path)

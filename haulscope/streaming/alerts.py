@@ -135,5 +135,5 @@ def traffic_alerts_warm_start(
 
 def _records_since_first_start(job: StreamJob, start_at: datetime) -> DataFrame:
     """The first start's position is saved, so a restart with a later one skips nothing."""
-    saved = datetime.fromisoformat(job.first_setting("start_at", start_at.isoformat()))
+    saved = job.first_time_setting("start_at", start_at)
     return decode_records(job.messages().where(F.col("arrived_at") >= saved))

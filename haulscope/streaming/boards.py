@@ -88,7 +88,7 @@ def serving_asset_scores(
 ) -> DataFrame:
     """Serve current asset scores: the history before ``cutoff`` plus the stream from then on."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        cutoff = datetime.fromisoformat(job.first_setting("cutoff", cutoff.isoformat()))
+        cutoff = job.first_time_setting("cutoff", cutoff)
         is_live = F.col("event_time") >= cutoff
         totals = job.snapshot("asset_totals", f"asset_id string, {TOTALS_SCHEMA}, live_readings bigint")
         if totals.version() is None:

@@ -9,6 +9,7 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from types import TracebackType
 from typing import Self
 
@@ -96,12 +97,16 @@ class StreamJob:
         """A place in the job's folder."""
         return f"{self._folder}/{name}"
 
-    def first_setting(self, name: str, value: str) -> str:
-        """The value that a setting had on the job's first start; this saves it for later ones."""
-        files, folder = Files(self.spark), self.path(f"state/settings/{name}")
-        if not files.names_in(folder):
-            files.write_text(f"{folder}/{value.encode().hex()}", value)
-        return bytes.fromhex(files.names_in(folder)[0]).decode()
+    def from_first_start(self, name: str, make: Callable[[], str]) -> str:
+        """A text that is made on the job's first start, and read back on every later one."""
+        files, path = Files(self.spark), self.path(f"first_start/{name}")
+        if not files.exists(path):
+            files.publish_text(path, make())
+        return files.read_text(path)
+
+    def first_time_setting(self, name: str, moment: datetime) -> datetime:
+        """The moment that was given on the job's first start; a restart cannot move it."""
+        return datetime.fromisoformat(self.from_first_start(name, moment.isoformat))
 
     def table(self, name: str, schema: str) -> BatchTable:
         """A table of the job that micro-batches append to."""

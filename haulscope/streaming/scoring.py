@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import finite, ratio
-from haulscope.models.delay import DelayModel, delay_label
+from haulscope.models.classifier import Classifier
+from haulscope.models.delay import learn_delays, score_delays
 from haulscope.plans.readings import load_history
-from haulscope.sources.files import Files
 from haulscope.streaming.alerts import INITIAL_VERSION
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
 
@@ -73,16 +73,9 @@ def delay_risk_stream(
     train_before: datetime = DEFAULT_TRAIN_BEFORE,
 ) -> DataFrame:
     """Score every live record with a delay model that is trained and stored on the first start."""
+    history = load_history(spark, data_dir).where(F.col("event_time") < train_before)
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        files, path, marker = Files(spark), job.path("delay_model"), job.path("_MODEL_SAVED")
-        if files.exists(marker):
-            model = DelayModel.load(path)
-        else:
-            model = DelayModel.fit(load_history(spark, data_dir).where(F.col("event_time") < train_before))
-            model.save(path)
-            files.write_text(marker, "")
-        scores = model.score(job.records()).select(
-            "msg_offset", "asset_id", delay_label().alias("actual"), "delay_probability"
-        )
+        stored = job.from_first_start("delay_model.json", lambda: learn_delays(history).to_json())
+        scores = score_delays(job.records(), Classifier.from_json(stored), "msg_offset", "asset_id")
         read_scores = job.append(scores, "delay_risks")
     return read_scores()

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from haulscope.functions import clock, geo, numbers, parsing
+from haulscope.functions import clock, geo, numbers, parsing, text
 from tests.comparison import assert_rows
 
 NAN, INF = float("nan"), float("inf")
@@ -46,9 +46,9 @@ def test_times_must_be_real_and_exactly_written(spark):
 @given(st.lists(st.lists(st.text('a ,"\\ü🚧'), min_size=1, max_size=13), min_size=20, max_size=60))
 def test_splitting_undoes_csv_quoting(spark, rows):
     def line(fields):
-        text = io.StringIO()
-        csv.writer(text, lineterminator="").writerow(fields)
-        return text.getvalue()
+        written = io.StringIO()
+        csv.writer(written, lineterminator="").writerow(fields)
+        return written.getvalue()
 
     check(spark, "string", parsing.split_csv_line, [(line(fields), fields) for fields in rows])
 
@@ -71,12 +71,12 @@ def test_tenths_are_rounded_from_the_stored_value(spark):
     halves = [step / 20 for step in range(-3600, 3601)]
     beside = [math.nextafter(value, side) for value in halves[::7] for side in (-INF, INF)]
     values = [*halves, *beside, -0.0, -0.04]
-    check(spark, "double", numbers.format_tenths, [(value, f"{value:.1f}") for value in values])
+    check(spark, "double", text.format_tenths, [(value, f"{value:.1f}") for value in values])
 
 
 def test_averages_are_written_with_one_decimal_or_two(spark):
     values = [12.0, 7.25, 7.5, 0.0, -1.0, 100.0, 12345678.9, NAN, INF, -INF]
-    check(spark, "double", numbers.format_average, [(value, str(value)) for value in values])
+    check(spark, "double", text.format_average, [(value, str(value)) for value in values])
 
 
 def test_calendar_is_utc_whatever_the_session_zone(spark):

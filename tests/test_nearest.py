@@ -47,7 +47,7 @@ def test_the_nearest_place_within_a_radius(spark, either_search, radius_km):
         for n, (best, km) in enumerate(zip(nearest, distances, strict=True))
     ]
     gazetteer = Gazetteer(frame(spark, "places", as_places(places)), radius_km)
-    located = gazetteer.locate(frame(spark, "telemetry", as_readings(positions)))
+    located = gazetteer.nearest(frame(spark, "telemetry", as_readings(positions)))
     assert_rows(located.select("reading_id", "place_id", "distance_km"), expected)
 
 

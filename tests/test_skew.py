@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulscope.operators.ranking import exact_quantiles, top_ranked, with_rank
-from haulscope.operators.skew import MAX_LANDMARKS, Lookup, landmarks, salted_join
+from haulscope.operators.skew import Lookup, landmark_limit, landmarks, salted_join
 from haulscope.operators.timeline import ASSET_HISTORY
 from haulscope.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, overridden
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -58,7 +58,7 @@ def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
 
 def test_landmarks_are_bounded_and_the_bound_loses_no_neighbour(spark, skewed):
     with overridden(spark, {ROWS_PER_SLICE: "1"}):
-        assert landmarks(skewed, ["reading_id"]).count() == MAX_LANDMARKS
+        assert landmarks(skewed, ["reading_id"]).count() == landmark_limit(spark)
         one_track = skewed.withColumns({"asset_id": F.lit("a"), "event_time": F.lit(0)})
         linked = ASSET_HISTORY.with_previous(one_track.checkpoint(), "reading_id")
         assert linked.where("previous_reading_id = reading_id - 1").count() == ROWS - 1
