@@ -30,6 +30,7 @@ from haulscope.streaming import alerts, boards, incidents, intake, monitor, scor
 BATCH_JOBS = (
     activity.fleet_hourly_snapshot,
     activity.status_time_budget,
+    activity.tracker_outages,
     delays.city_delay_reasons,
     delays.delay_cube,
     delays.top_delay_reasons,
@@ -42,9 +43,11 @@ BATCH_JOBS = (
     maps.approx_active_assets,
     maps.approx_frequent_coordinates,
     maps.congestion_zones,
+    maps.gazetteer_gaps,
     maps.wait_heatmap,
     network.lane_fastest_paths,
     network.place_importance,
+    quality.alert_order_audit,
     quality.history_quality_profile,
     quality.layer_reconciliation,
     quality.watermark_sizing,
@@ -54,13 +57,16 @@ BATCH_JOBS = (
     report.batch_report_job,
     routes.route_ranking,
     routes.route_ranking_cached,
+    routes.route_ranking_smoothed,
     routes.weekly_route_ranking,
     scores.asset_daily_trend,
     scores.asset_scores,
     scores.asset_scores_incremental,
     tracks.asset_daily_distance,
+    tracks.place_peak_occupancy,
     tracks.place_visits,
     tracks.position_spikes,
+    traffic.alert_hold_off_sizing,
     traffic.congestion_city_ranking,
     traffic.congestion_episodes,
     traffic.traffic_alerts_backfill,
@@ -90,6 +96,7 @@ STREAM_JOBS = (
     intake.topic_dead_letters,
     intake.topic_decode,
     intake.topic_dedup_stream,
+    intake.topic_health_stream,
     monitor.replay_to_alerts_job,
     monitor.stream_monitor_job,
     scoring.delay_risk_stream,

@@ -15,7 +15,12 @@ from haulscope.plans.replay import run_replay
 from haulscope.plans.report import run_report
 from haulscope.plans.uploads import ingest_export, validate_upload
 from haulscope.session import build_session
-from haulscope.sources.csv_export import read_export_lines
+from haulscope.sources.csv_export import (
+    read_export,
+    read_export_inferred,
+    read_export_lines,
+    read_headers,
+)
 from haulscope.sources.tables import replace_table, table_path
 from haulscope.sources.topic import FolderTopic, KafkaTopic, Topic
 from haulscope.streaming.job import Feed
@@ -59,7 +64,7 @@ def _refine(options: Namespace) -> None:
     """Turn CSV files into the tables asset_scores, top_delays and route_rankings."""
     spark = _session(options)
     gazetteer = Gazetteer(spark.read.parquet(options.places), options.radius_km)
-    run_refine(spark, options.raw, gazetteer, options.out)
+    run_refine(spark, options.raw, gazetteer, options.out, read_headers(spark, options.raw))
 
 
 def _report(options: Namespace) -> None:
@@ -69,24 +74,34 @@ def _report(options: Namespace) -> None:
 
 def _ingest(options: Namespace) -> None:
     """Load CSV files into a typed Parquet table."""
-    ingest_export(_session(options), options.raw, options.out, options.infer_schema)
+    spark = _session(options)
+    if options.infer_schema:
+        rows = read_export_inferred(spark, options.raw)
+    else:
+        rows = read_export(spark, options.raw, read_headers(spark, options.raw))
+    ingest_export(rows, options.out)
 
 
 def _validate(options: Namespace) -> None:
     """Sort the lines of CSV files into good rows and a quarantine, and print the counts."""
-    lines = read_export_lines(_session(options), options.raw)
-    validate_upload(lines, options.out).orderBy("file_name").show(options.show, truncate=False)
+    spark = _session(options)
+    lines = read_export_lines(spark, options.raw)
+    counts = validate_upload(lines, options.out, read_headers(spark, options.raw))
+    counts.orderBy("file_name").show(options.show, truncate=False)
 
 
 def _replay(options: Namespace) -> None:
     """Turn CSV files into messages in a topic folder, and optionally send them on to Kafka."""
-    messages = run_replay(read_export_lines(_session(options), options.raw), options.out)
+    spark = _session(options)
+    lines = read_export_lines(spark, options.raw)
+    messages = run_replay(lines, options.out, read_headers(spark, options.raw))
     if options.kafka:
         KafkaTopic(*options.kafka).send(messages)
 
 
 def _session(options: Namespace) -> SparkSession:
-    return build_session(f"haulscope {getattr(options, 'job', options.command)}", options.master)
+    name = f"haulscope {getattr(options, 'job', options.command)}"
+    return build_session(name, options.master, dict(pair.split("=", 1) for pair in options.conf))
 
 
 def _topic(options: Namespace) -> Topic:
@@ -112,6 +127,9 @@ def _parser() -> ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
         added.set_defaults(action=action)
         added.add_argument("--master", help="the Spark master, if spark-submit does not give it")
+        added.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
         if reads_csv:
             added.add_argument("--raw", required=True, help="a CSV file, folder or pattern")
             added.add_argument("--out", required=True, help="the folder to write to")

@@ -5,7 +5,9 @@ for clarity on small data, share no code with the jobs, and are what the tests c
 """
 
 CRITICAL = "coalesce(traffic_status = 'Heavy' AND shipment_status = 'In Transit', false)"
-VALID_POSITION = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+# Parquet statistics leave NaN out, and DuckDB skips a range check that they seem to settle.
+VALID_POSITION = """latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    AND isfinite(latitude + longitude)"""
 IS_FIX = f"{VALID_POSITION} AND NOT (latitude = 0 AND longitude = 0)"
 ON_TIMELINE = "asset_id IS NOT NULL AND event_time IS NOT NULL"
 DELAYS = "count(*) FILTER (logistics_delay = 1)"
@@ -42,7 +44,7 @@ def kilometres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:
         f"sin(radians({lat_b} - {lat_a}) / 2) ^ 2 + cos(radians({lat_a})) * cos(radians({lat_b}))"
         f" * sin(radians({lon_b} - {lon_a}) / 2) ^ 2"
     )
-    return f"(2 * 6371.0088 * asin(sqrt(({haversine}) * (1 - 1e-15))))"
+    return f"(2 * 6371.0088 * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"
 
 
 def half_up(mean: str) -> str:

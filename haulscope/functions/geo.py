@@ -10,12 +10,12 @@ EARTH_RADIUS_KM = 6371.0088
 
 def is_valid_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
     """True for degrees within range; false or null for anything else, NaN included."""
-    return F.col(latitude).between(-90.0, 90.0) & F.col(longitude).between(-180.0, 180.0)
+    return F.expr(f"{latitude} BETWEEN -90D AND 90D AND {longitude} BETWEEN -180D AND 180D")
 
 
 def is_fix() -> Column:
     """True for a valid position other than (0, 0), which trackers send when they have no signal."""
-    return is_valid_position() & ((F.col("latitude") != 0.0) | (F.col("longitude") != 0.0))
+    return is_valid_position() & F.expr("latitude != 0D OR longitude != 0D")
 
 
 def map_cell(

@@ -25,12 +25,16 @@ def preferred_level(name_at: Callable[[str], Column]) -> Column:
     return F.coalesce(*(F.when(name_at(level) != "", level) for level in NAME_LEVELS))
 
 
+def shown_name(name: Column) -> Column:
+    """Reports are kept in ASCII, so a name in any other script becomes the empty text."""
+    return F.when(F.octet_length(name) != F.length(name), "").otherwise(name)
+
+
 def city_label(answered: Column, found: Column, name: Column) -> Column:
     """The label for a row with ``latitude`` and ``longitude``, given the outcome of its lookup.
 
-    Reports are kept in ASCII, so a name in any other script gives way to the row's coordinates.
+    ``name`` is a :func:`shown_name`. Where that is empty, the row's coordinates stand in for it.
     """
     region = fill(REGION_LABEL, format_tenths(F.col("latitude")), format_tenths(F.col("longitude")))
-    is_ascii = F.octet_length(name) == F.length(name)
-    named = F.when(name.isNull(), UNNAMED).when(is_ascii, name).otherwise(region)
+    named = F.when(name.isNull(), UNNAMED).when(name == "", region).otherwise(name)
     return F.when(answered, F.when(found, named).otherwise(NOT_FOUND)).otherwise(LOOKUP_ERROR)

@@ -31,20 +31,25 @@ def parse_double(text: Column) -> Column:
     )
 
 
-def parse_integer(text: Column, type_name: str = "int") -> Column:
-    """Digits with an optional sign, within the range of ``type_name``."""
-    return F.when(text.rlike(_INTEGER_FORM), text.try_cast(type_name))
+def parse_integer(text: Column) -> Column:
+    """Digits with an optional sign, within 32 bits."""
+    return F.when(is_integer(text), text.try_cast("int"))
 
 
 def parse_as(text: Column, type_name: str) -> Column:
-    """Read text as string, timestamp, double, int or bigint."""
-    if type_name == "string":
-        return text
-    if type_name == "timestamp":
-        return parse_timestamp(text)
-    if type_name == "double":
-        return parse_double(text)
-    return parse_integer(text, type_name)
+    """Read text as string, timestamp, double or int."""
+    parsers = {"timestamp": parse_timestamp, "double": parse_double, "int": parse_integer}
+    return text if type_name == "string" else parsers[type_name](text)
+
+
+def is_integer(text: Column) -> Column:
+    """Whether the text is a whole number, of any size."""
+    return text.rlike(_INTEGER_FORM)
+
+
+def is_double(text: Column) -> Column:
+    """Whether :func:`parse_double` accepts the text."""
+    return text.rlike(_DOUBLE_FORM) | text.rlike(_NAN_FORM)
 
 
 def typed_reading(text_of: Callable[[Field], Column]) -> list[Column]:

@@ -11,6 +11,9 @@ IN_TRANSIT = "In Transit"
 DELIVERED = "Delivered"
 NO_REASON = "None"
 
+# The columns that decide whether an asset is stuck.
+STATUS_COLUMNS = ("traffic_status", "shipment_status")
+
 # A tracker that says nothing for longer than this is taken to have been switched off.
 MAX_GAP_SECONDS = 1800
 
@@ -22,9 +25,9 @@ CLEARED_MESSAGE = "INFO: Asset {} traffic has cleared."
 WINDOW_REPORT_LINE = "WINDOW REPORT: Asset={} | AvgWait={} | Time={}"
 
 
-def is_heavy(traffic_status: str = "traffic_status") -> Column:
+def is_heavy() -> Column:
     """True in heavy traffic; never null."""
-    return F.col(traffic_status).eqNullSafe(HEAVY_TRAFFIC)
+    return F.col("traffic_status").eqNullSafe(HEAVY_TRAFFIC)
 
 
 def is_in_transit() -> Column:

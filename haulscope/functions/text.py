@@ -29,6 +29,10 @@ def format_tenths(value: Column) -> Column:
     """Degrees to one decimal: nearest to the stored binary value, halves to even, sign kept.
 
     ``format_string('%.1f')`` rounds the shortest decimal text instead, so it turns 0.15 (stored
-    as 0.1499...) into 0.2 and 0.25 into 0.3, where this gives 0.1 and 0.2.
+    as 0.1499...) into 0.2 and 0.25 into 0.3, where this gives 0.1 and 0.2. ``format_number`` is
+    exact but slow, so it decides only the values whose tenfold comes out as a half.
     """
-    return F.format_number(value, 1)
+    tenths = value * 10
+    rounded = F.rint(tenths)
+    is_half = F.abs(tenths - rounded) == 0.5
+    return F.when(is_half, F.format_number(value, 1)).otherwise((rounded / 10).cast("string"))

@@ -78,7 +78,8 @@ def score_days(days: DataFrame) -> DataFrame:
         size = F.abs(f"off_{sign}")
         usual = F.greatest(F.median(size).over(own_days), F.lit(fleet[sign] or 0.0))
         score = size / F.greatest(usual * _MAD_TO_SPREAD, F.lit(_LEAST_SPREAD))
-        return F.when(size.isNotNull(), F.struct(score.alias("score"), F.lit(sign).alias("main_sign")))
+        named = F.struct(score.alias("score"), F.lit(sign).alias("main_sign"))
+        return F.when(size.isNotNull(), named)
 
     return (
         compared.withColumn("strongest", F.greatest(*map(strength, SIGNS)))

@@ -47,7 +47,7 @@ def trip_shapes(readings: DataFrame) -> DataFrame:
     on_road = (
         ASSET_HISTORY.with_running(status_fixes(readings), maxima={"last_stop": last_stop})
         .where(is_in_transit())
-        .select("reading_id", "latitude", "longitude", F.col("last_stop.reading_id").alias("trip_id"))
+        .selectExpr("reading_id", "latitude", "longitude", "last_stop.reading_id AS trip_id")
         .join(spikes, "reading_id", "anti")
     )
     placed = salted_join(on_road, trips, ["trip_id"], identity=["reading_id"])
@@ -56,7 +56,7 @@ def trip_shapes(readings: DataFrame) -> DataFrame:
     progress = 0.5 + _dot(here, _stored("along"))
     section = F.least(F.greatest(F.floor(progress * SECTIONS), F.lit(0)), F.lit(SECTIONS - 1))
     placed = placed.withColumns({"section": section, "aside": _dot(here, _stored("across"))})
-    offsets = (F.avg(F.when(F.col("section") == number, F.col("aside"))) for number in range(SECTIONS))
+    offsets = (F.avg(F.when(F.col("section") == n, F.col("aside"))) for n in range(SECTIONS))
     return placed.groupBy("trip_id", "asset_id", "departed_at", *_ENDS).agg(
         F.array(*offsets).alias("offsets")
     )
@@ -77,7 +77,8 @@ def assign_corridors(shapes: DataFrame) -> DataFrame:
     opens = used.isNotNull() & ~F.lag(used).over(in_order).eqNullSafe(band - 1)
     below = F.max(used).over(in_order)
     above = F.min(used).over(route.orderBy(F.desc("band")))
-    first_band = F.when(above.isNull() | (band - below <= above - band), F.col("opened")).otherwise(above)
+    below_is_nearer = above.isNull() | (band - below <= above - band)
+    first_band = F.when(below_is_nearer, F.col("opened")).otherwise(above)
     name = F.format_string("%d:%d>%d:%d@%d", *_ENDS, "first_band")
     corridors = (
         banded.groupBy(*_ENDS, "band")
@@ -94,7 +95,7 @@ def assign_corridors(shapes: DataFrame) -> DataFrame:
 
 def describe_corridors(trips: DataFrame) -> DataFrame:
     """Each corridor's ends, number of trips and ``centre_line``, the median offset per section."""
-    medians = (F.percentile_approx(F.get("offsets", number), 0.5, 1000) for number in range(SECTIONS))
+    medians = (F.percentile_approx(F.get("offsets", n), 0.5, 1000) for n in range(SECTIONS))
     return (
         trips.where(F.col("corridor_id").isNotNull())
         .groupBy("corridor_id", *_ENDS)
@@ -123,7 +124,7 @@ def compare_with_corridors(trips: DataFrame, corridors: DataFrame) -> DataFrame:
 def route_corridor_discovery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group trips of similar shape into corridors, store these, and find trips that leave theirs."""
+    """Group trips of similar shape into corridors, store these, and find trips that stray."""
     trips = assign_corridors(trip_shapes(load_history(spark, data_dir)))
     corridors = replace_table(describe_corridors(trips), f"{job_folder(spark, out_dir)}/corridors")
     return compare_with_corridors(trips, corridors)
@@ -148,12 +149,7 @@ def _with_ends(trips: DataFrame) -> DataFrame:
             for axis in "yx"
         ),
     )
-    centres = ends.withColumns(
-        {
-            end: F.array(*to_point(*((F.col(f"{end}_{axis}") + 0.5) / END_CELLS_PER_DEGREE for axis in "yx")))
-            for end in ("from", "to")
-        }
-    )
+    centres = ends.withColumns({end: _cell_centre(end) for end in ("from", "to")})
     (ax, ay, az), (bx, by, bz) = _stored("from"), _stored("to")
     line = (bx - ax, by - ay, bz - az)
     normal = (ay * bz - az * by, az * bx - ax * bz, ax * by - ay * bx)
@@ -164,6 +160,11 @@ def _with_ends(trips: DataFrame) -> DataFrame:
     )
 
 
+def _cell_centre(end: str) -> Column:
+    latitude, longitude = ((F.col(f"{end}_{axis}") + 0.5) / END_CELLS_PER_DEGREE for axis in "yx")
+    return F.array(*to_point(latitude, longitude))
+
+
 def _stored(name: str) -> Point:
     return F.get(name, 0), F.get(name, 1), F.get(name, 2)
 

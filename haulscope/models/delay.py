@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.rules import has_reason, is_delayed
+from haulscope.functions.rules import STATUS_COLUMNS, has_reason, is_delayed
 from haulscope.models import features
 from haulscope.models.classifier import Classifier
 from haulscope.models.evaluation import DEFAULT_SPLIT, report_quality, split_by_time
@@ -14,6 +14,9 @@ from haulscope.plans.readings import load_history
 from haulscope.session import job_folder
 from haulscope.sources.tables import replace_table
 
+# The columns of a reading that score_delays() needs.
+DELAY_INPUT = (*STATUS_COLUMNS, "waiting_time", "asset_utilization", "logistics_delay")
+
 # A reason is suggested only if it explains this share of the training rows, so 100 at most are.
 MIN_REASON_SHARE = 0.01
 

@@ -18,7 +18,7 @@ from haulscope.session import materialize_measured
 
 @dataclass(frozen=True)
 class Factor:
-    """Columns that define groups. A group with ``prior_rows`` rows gets half its observed effect."""
+    """Columns that define groups. One with ``prior_rows`` rows gets half its observed effect."""
 
     columns: tuple[str, ...]
     prior_rows: float

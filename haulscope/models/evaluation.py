@@ -14,7 +14,7 @@ DEFAULT_SPLIT = datetime(2024, 2, 26, tzinfo=UTC)
 
 
 def split_by_time(readings: DataFrame, split: datetime) -> tuple[DataFrame, DataFrame]:
-    """The readings before the split and those from it on. A reading without a time is in neither."""
+    """The readings before the split and those from it on. One without a time is in neither."""
     time = F.col("event_time")
     return readings.where(time < split), readings.where(time >= split)
 

@@ -60,7 +60,8 @@ def predict_waits(earlier: DataFrame, later: DataFrame) -> DataFrame:
             features.time_slot().alias("time_slot"),
         )
 
-    training = described(earlier).where("actual IS NOT NULL").withColumn("log_wait", F.log1p("actual"))
+    known = described(earlier).where("actual IS NOT NULL")
+    training = known.withColumn("log_wait", F.log1p("actual"))
     estimated = GroupEffects.fit(training, "log_wait", _WAIT_FACTORS).estimate(described(later))
     predicted = F.greatest(F.expm1("estimate"), F.lit(0.0))
     return estimated.select("reading_id", "actual", predicted.alias("predicted_wait"))
@@ -101,7 +102,8 @@ def forecast_congestion(readings: DataFrame, split: datetime = DEFAULT_SPLIT) ->
     model = GroupEffects.fit(
         earlier.withColumn("time_slot", features.time_slot()), "heavy", _CONGESTION_FACTORS
     )
-    seen = later.groupBy("cell_y", "cell_x", floor_time("event_time", HOUR).alias("hour_start")).agg(
+    hour = floor_time("event_time", HOUR).alias("hour_start")
+    seen = later.groupBy("cell_y", "cell_x", hour).agg(
         F.count("*").alias("readings"), F.avg("heavy").alias("actual_share")
     )
     return model.estimate(seen.withColumn("time_slot", features.time_slot("hour_start"))).select(

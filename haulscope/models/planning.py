@@ -34,7 +34,9 @@ def propose_sites(readings: DataFrame, sites: int = SITES) -> DataFrame:
     )
     centres = k_means(points, AXES, sites, SITE_TOLERANCE_KM, _onto_surface, _south_first).centres
 
-    latitudes, longitudes = (F.lit(each.tolist()).cast("array<double>") for each in _degrees(centres))
+    latitudes, longitudes = (
+        F.lit(each.tolist()).cast("array<double>") for each in _degrees(centres)
+    )
     weighted_square = F.col("weight") * chord_to_arc_km(F.sqrt("square")) ** 2
     return (
         with_nearest_centre(points, AXES, centres)

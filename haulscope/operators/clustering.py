@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _SEED_SAMPLE = 2048
+# Each task sends its own leading points, so this bounds what is gathered for the sample.
+_SEED_TASKS = 1024
 _SEED_ATTEMPTS = 8
 _SEED_STEPS = 12
 _MAX_STEPS = 300
@@ -26,7 +28,9 @@ class Clusters:
     means: np.ndarray
 
 
-def with_nearest_centre(points: DataFrame, columns: Sequence[str], centres: np.ndarray) -> DataFrame:
+def with_nearest_centre(
+    points: DataFrame, columns: Sequence[str], centres: np.ndarray
+) -> DataFrame:
     """Add ``cluster``, the index of the nearest centre (ties to the lower), and its ``square``."""
     if len(centres) == 0:
         return points.where(F.lit(False)).withColumns({"cluster": F.lit(0), "square": F.lit(0.0)})
@@ -84,6 +88,7 @@ def _seed_sample(points: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray,
     uniform = (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / 2.0**53
     drawn = (
         points.select(*columns, "weight", (F.col("weight") / uniform).alias("priority"))
+        .coalesce(_SEED_TASKS)
         .orderBy(F.desc("priority"), *columns)
         .limit(_SEED_SAMPLE + 1)
         .collect()

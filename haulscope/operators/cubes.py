@@ -1,14 +1,13 @@
-"""A grid of cubes around the Earth's centre, which turns "near" into an equi-join key.
+"""Grids of cubes around the Earth's centre, which turn "near" into an equi-join key.
 
-A point named ``p`` is the three columns ``p_x``, ``p_y`` and ``p_z``, in km. A cube is the three
-integers ``cube_x``, ``cube_y`` and ``cube_z``. Edges are powers of two, so a point's cube always
-lies exactly inside its cube on a coarser grid. Unlike degree cells, cubes have the same size
-everywhere and no seam at the poles or at longitude 180.
+A point named ``p`` is the three columns ``p_x``, ``p_y`` and ``p_z``, in km. A row's cube is its
+``edge`` in km and the three integers ``cube_x``, ``cube_y`` and ``cube_z``. Edges are powers of
+two, so a point's cube always lies exactly inside its cube on a coarser grid. Unlike degree cells,
+cubes have the same size everywhere and no seam at the poles or at longitude 180.
 """
 
 import math
-from dataclasses import dataclass
-from typing import Self
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.geo import EARTH_RADIUS_KM, chord_to_arc_km, is_valid_position, to_point
 
 AXES = ("x", "y", "z")
-CUBE = [f"cube_{axis}" for axis in AXES]
+CUBE = ["edge", *(f"cube_{axis}" for axis in AXES)]
 
 # Slack for rounding errors wherever candidates are discarded. It can only keep more of them.
 MARGIN_KM = 1e-6
@@ -24,13 +23,13 @@ MARGIN_KM = 1e-6
 # Distances are compared in whole micrometres, so that rounding errors do not decide a tie.
 TICKS_PER_KM = 1e9
 
-# Each cube divides into _SPLIT ** 3 cubes of the next finer grid.
-_SPLIT = 4
+# Each cube divides into SPLIT ** 3 cubes of the next finer grid.
+SPLIT = 4
 
-# Grid.key() has room for the cubes of all grids down to this edge.
-SMALLEST_KEYED_EDGE_KM = 2.0**-5
+# Eight of the largest cubes hold the Earth, and a key has room for all cubes down to the smallest.
+LARGEST_EDGE_KM = 2.0**13
+SMALLEST_EDGE_KM = 2.0**-5
 _KEY_BASE = 2**19
-_KEY_UNITS = {name: _KEY_BASE**digit for digit, name in enumerate(CUBE)}
 
 
 def point_columns(point: str) -> list[str]:
@@ -49,8 +48,8 @@ def with_point(
 
 def ticks_between(point: str, other: str) -> Column:
     """The straight-line distance between two points, in the unit in which distances compare."""
-    length = _length_sql(*(f"{point}_{axis} - {other}_{axis}" for axis in AXES))
-    return F.expr(f"rint({length} * {TICKS_PER_KM}D)")
+    square = _square_sql(f"{point}_{axis} - {other}_{axis}" for axis in AXES)
+    return F.expr(f"rint(sqrt({square}) * {TICKS_PER_KM}D)")
 
 
 def ticks_to_km(ticks: Column) -> Column:
@@ -58,87 +57,59 @@ def ticks_to_km(ticks: Column) -> Column:
     return chord_to_arc_km(ticks / TICKS_PER_KM)
 
 
-@dataclass(frozen=True)
-class Grid:
-    """The cubes of one size. "The cube" below is the one in a row's ``CUBE`` columns."""
-
-    edge: float
-
-    @classmethod
-    def covering(cls, length_km: float) -> Self:
-        """The finest grid whose edge is at least ``length_km``, and at least 1 km."""
-        return cls(2.0 ** math.ceil(math.log2(max(length_km, 1.0))))
-
-    def finer(self) -> Self:
-        """The grid that this one's cubes divide into."""
-        return type(self)(self.edge / _SPLIT)
-
-    def with_cube(self, rows: DataFrame, point: str) -> DataFrame:
-        """Set each row's cube to the one that holds its point."""
-        return rows.withColumns(
-            {f"cube_{axis}": F.expr(f"floor({point}_{axis} / {self.edge}D)") for axis in AXES}
-        )
-
-    def key(self) -> Column:
-        """The cube as one number that no cube of any other grid has."""
-        level = int(math.log2(self.edge / SMALLEST_KEYED_EDGE_KM))
-        digits = (f"({name} + {_KEY_BASE // 2}) * {unit}L" for name, unit in _KEY_UNITS.items())
-        return F.expr(f"{level * _KEY_BASE**3}L + {' + '.join(digits)}")
-
-    @staticmethod
-    def from_key(rows: DataFrame) -> DataFrame:
-        """Set each row's cube from the :meth:`key` in its column ``cube``."""
-        return rows.withColumns(
-            {
-                name: F.expr(f"cube DIV {unit}L % {_KEY_BASE} - {_KEY_BASE // 2}")
-                for name, unit in _KEY_UNITS.items()
-            }
-        )
-
-    def gap_to(self, point: str) -> Column:
-        """The distance in km from a point to the nearest point of the cube."""
-        outside = (f"greatest(abs({step}) - {self.edge / 2}D, 0D)" for step in self._offsets(point))
-        return F.expr(_length_sql(*outside))
-
-    def centre_to(self, point: str) -> Column:
-        """The distance in km from the cube's centre to a point."""
-        return F.expr(_length_sql(*self._offsets(point)))
-
-    def can_beat(self, point: str, rival: str) -> Column:
-        """False if ``rival`` is nearer than ``point`` to everything in the cube.
-
-        The difference of the two squared distances is linear across the cube, so it is lowest in a
-        corner, where it lies ``edge`` times the points' Manhattan distance below its central value.
-        """
-        manhattan = F.expr(" + ".join(f"abs({point}_{axis} - {rival}_{axis})" for axis in AXES))
-        own, other = self.centre_to(point), self.centre_to(rival)
-        return own * own - other * other <= self.edge * manhattan + MARGIN_KM * (own + self.edge)
-
-    def cubes_within(self, rows: DataFrame, point: str, reach_km: float) -> DataFrame:
-        """One row for each cube on the Earth's surface that is within reach of the row's point."""
-        outermost = math.floor(EARTH_RADIUS_KM / self.edge)
-        reach = reach_km + MARGIN_KM
-        for axis in AXES:
-            low = f"greatest(floor(({point}_{axis} - {reach}D) / {self.edge}D), {-outermost - 1})"
-            high = f"least(floor(({point}_{axis} + {reach}D) / {self.edge}D), {outermost})"
-            rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
-        return rows.where(self._touches_surface() & (self.gap_to(point) <= reach))
-
-    def divide(self, rows: DataFrame) -> DataFrame:
-        """Replace the cube by those of its parts on the finer grid that touch the surface."""
-        for name in CUBE:
-            parts = ", ".join(f"{name} * {_SPLIT} + {offset}" for offset in range(_SPLIT))
-            rows = rows.withColumn(name, F.expr(f"explode(array({parts}))"))
-        return rows.where(self.finer()._touches_surface())
-
-    def _offsets(self, point: str) -> list[str]:
-        return [f"{point}_{axis} - (cube_{axis} + 0.5D) * {self.edge}D" for axis in AXES]
-
-    def _touches_surface(self) -> Column:
-        centre = _length_sql(*(f"(cube_{axis} + 0.5D) * {self.edge}D" for axis in AXES))
-        half_diagonal = self.edge * math.sqrt(3) / 2
-        return F.expr(f"abs({centre} - {EARTH_RADIUS_KM}D) <= {half_diagonal + MARGIN_KM}D")
-
-
-def _length_sql(*sides: str) -> str:
-    return f"sqrt({' + '.join(f'({side}) * ({side})' for side in sides)})"
+def edge_covering(length_km: float) -> float:
+    """The least edge of at least ``length_km``, from 1 km up to the largest that there is."""
+    return min(2.0 ** math.ceil(math.log2(max(length_km, 1.0))), LARGEST_EDGE_KM)
+
+
+def with_cube(rows: DataFrame, point: str, edge: float) -> DataFrame:
+    """Set each row's cube to the one that holds its point."""
+    return rows.withColumns(dict(zip(CUBE, map(F.expr, _cube_of(point, edge)), strict=True)))
+
+
+def cube_key() -> Column:
+    """The row's cube as one number that no cube of any other grid has."""
+    return _key(*CUBE)
+
+
+def cube_key_of(point: str, edge: float) -> Column:
+    """The :func:`cube_key` of the cube that holds a point."""
+    return _key(*_cube_of(point, edge))
+
+
+def gap_to(point: str) -> Column:
+    """The distance in km from a point to the nearest point of the row's cube."""
+    from_centre = (f"abs({point}_{axis} - (cube_{axis} + 0.5D) * edge)" for axis in AXES)
+    outside = (f"greatest({offset} - edge * 0.5D, 0D)" for offset in from_centre)
+    return F.expr(f"sqrt({_square_sql(outside)})")
+
+
+def cubes_within(rows: DataFrame, point: str, reach_km: float, edge: float) -> DataFrame:
+    """One row for each cube on the Earth's surface that is within reach of the row's point."""
+    outermost = math.floor(EARTH_RADIUS_KM / edge)
+    reach = reach_km + MARGIN_KM
+    rows = rows.withColumn("edge", F.lit(edge))
+    for axis in AXES:
+        low = f"greatest(floor(({point}_{axis} - {reach}D) / {edge}D), {-outermost - 1})"
+        high = f"least(floor(({point}_{axis} + {reach}D) / {edge}D), {outermost})"
+        rows = rows.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
+    return rows.where(_touches_surface() & (gap_to(point) <= reach))
+
+
+def _cube_of(point: str, edge: float) -> list[str]:
+    return [f"{edge}D", *(f"floor({point}_{axis} * {1 / edge}D)" for axis in AXES)]
+
+
+def _key(edge: str, *numbers: str) -> Column:
+    digits = (*numbers, f"bigint(rint(log2({edge} / {SMALLEST_EDGE_KM}D)))")
+    return F.expr(" + ".join(f"{digit} * {_KEY_BASE**n}L" for n, digit in enumerate(digits)))
+
+
+def _touches_surface() -> Column:
+    centre = _square_sql(f"(cube_{axis} + 0.5D) * edge" for axis in AXES)
+    half_diagonal = f"edge * {math.sqrt(3) / 2}D"
+    return F.expr(f"abs(sqrt({centre}) - {EARTH_RADIUS_KM}D) <= {half_diagonal} + {MARGIN_KM}D")
+
+
+def _square_sql(sides: Iterable[str]) -> str:
+    return f"({' + '.join(f'pow({side}, 2D)' for side in sides)})"

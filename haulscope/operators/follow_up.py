@@ -45,7 +45,9 @@ def follow_up(
 
     # The signs put a marker ahead of a record with the same time and offset.
     start, end, record = 1, -1, 2
-    ends = F.array(F.struct(*place(*after, start)), F.struct(*place(until, F.lit(END_OF_INSTANT), end)))
+    ends = F.array(
+        F.struct(*place(*after, start)), F.struct(*place(until, F.lit(END_OF_INSTANT), end))
+    )
     markers = spans.select("asset_id", F.col("msg_offset").alias("_span"), F.inline(ends))
     events = records.select(
         "asset_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.geo import is_valid_position
-from haulscope.functions.labels import city_label, preferred_name
+from haulscope.functions.labels import city_label, preferred_name, shown_name
 from haulscope.operators.nearest import PlaceIndex
 from haulscope.operators.skew import Lookup
 
@@ -23,10 +23,10 @@ class Gazetteer(PlaceIndex):
     def label(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`nearest`, and add ``city``: the place's name, or a label saying why not."""
         named = self._names.attach(self.nearest(rows))
-        city = city_label(is_valid_position(), F.col("place_id").isNotNull(), F.col("_place_name"))
+        city = city_label(is_valid_position(), F.col("place_id").isNotNull(), F.col("_name"))
         return named.select(*rows.columns, "place_id", "distance_km", city.alias("city"))
 
     @cached_property
     def _names(self) -> Lookup:
-        names = self._places.select("place_id", preferred_name(F.col).alias("_place_name"))
-        return Lookup(names, ["place_id"])
+        names = self._places.select("place_id", preferred_name(F.col).alias("_name"))
+        return Lookup(names.withColumn("_name", shown_name(F.col("_name"))), ["place_id"])

@@ -7,7 +7,8 @@ and checkpoints as it goes, so that plans stay short and a lost executor costs a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.session import materialize, materialize_measured
+from haulscope.operators.skew import broadcast_if_small
+from haulscope.session import materialize_measured
 
 _PATH_STEPS_PER_CHECKPOINT = 4
 _RANK_STEPS_PER_CHECKPOINT = 8
@@ -48,9 +49,11 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     moves = edges.select("source", "target", F.col("cost").alias("added"), F.lit(1).alias("leg"))
     stays = _nodes(edges).selectExpr("node AS source", "node AS target", "0D AS added", "0 AS leg")
-    links = materialize(moves.unionByName(stays))
+    links = broadcast_if_small(moves.unionByName(stays))
 
-    best = origins.selectExpr("origin", "origin AS node", "0D AS cost", "0 AS legs", "1 AS improved")
+    best = origins.selectExpr(
+        "origin", "origin AS node", "0D AS cost", "0 AS legs", "1 AS improved"
+    )
     improvements = 1
     while improvements:
         for _ in range(_PATH_STEPS_PER_CHECKPOINT):
@@ -81,7 +84,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     )
     # A link without a share keeps each node in the table and remembers its mass of a step ago.
     stays = _nodes(edges).selectExpr("node AS source", "node AS target", "double(NULL) AS share")
-    links = materialize(moves.unionByName(stays))
+    links = broadcast_if_small(moves.unionByName(stays))
 
     masses = links.where("share IS NULL").select("source", F.lit(1 / (1 - damping)).alias("mass"))
     miss = float("inf")

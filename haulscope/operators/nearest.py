@@ -1,81 +1,41 @@
-"""Exact nearest-place search, as equi-joins on a grid of cubes.
+"""Exact nearest-place search, as equi-joins on grids of cubes.
 
-A place is a candidate in every cube that comes within the radius of it. A cube with many candidates
-is divided. In each part, the place nearest to the centre is the anchor, and a place that is farther
-than the anchor from every point of the part is dropped, since it can never win there. So a position
-meets a few dozen places at most, however dense the gazetteer and however wide the radius.
+A place is a candidate in every cube that comes within the radius of it. Crowded cubes are divided,
+and each part keeps only the places that can still win there. So a position meets a handful of
+places, however dense the gazetteer and however wide the radius.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.functions.geo import EARTH_RADIUS_KM, arc_to_chord_km, is_valid_position
-from haulscope.operators.cubes import (
-    AXES,
-    CUBE,
-    MARGIN_KM,
-    SMALLEST_KEYED_EDGE_KM,
-    TICKS_PER_KM,
-    Grid,
-    point_columns,
-    ticks_between,
-    ticks_to_km,
-    with_point,
-)
-from haulscope.operators.skew import Lookup, fits_broadcast, salted_join
-from haulscope.session import materialize
-
-# A cube with more candidates than this is divided.
-FEW_CANDIDATES = 64
-
-_PLACE = ["place_id", *point_columns("place")]
-_CANDIDATE = ["cube", *_PLACE]
-_RIVAL = ["rival_cube", "rival_id", *point_columns("rival")]
+from haulscope.operators import cubes
+from haulscope.operators.cubes import CUBE, SPLIT, TICKS_PER_KM
+from haulscope.operators.skew import fits_broadcast, salted_join
+from haulscope.operators.subdivision import INDEX_SCHEMA, PLACE, divide_cubes
+from haulscope.session import materialize_measured, shuffle_width
+
+# A cube with more candidates than this deals them to shards, so that no task gathers them all.
+CANDIDATES_PER_SHARD = 50_000
+
+_RIVAL = ["rival_id", *cubes.point_columns("rival")]
 
 
 class PlaceIndex:
-    """Finds the nearest of ``places`` within ``radius_km``; ties go to the lower ``place_id``.
+    """Finds the nearest of ``places`` within ``radius_km``, or at any distance if that is None.
 
-    Without a radius every cube on Earth has candidates. Pass the ``positions`` that will be looked
-    up then, so that only their cubes are worked out; they are read once for each level of the grid.
+    Ties go to the lower ``place_id``. The index is built once and stored in the shared folder.
     """
 
-    def __init__(
-        self, places: DataFrame, radius_km: float | None, positions: DataFrame | None = None
-    ):
+    def __init__(self, places: DataFrame, radius_km: float | None):
         self._reach = 2 * EARTH_RADIUS_KM if radius_km is None else arc_to_chord_km(radius_km)
-        self._grid = grid = Grid.covering(self._reach)
-        self._divided: list[Lookup] = []
-
-        spots = with_point(places.where(is_valid_position("plat", "plon")), "place", "plat", "plon")
-        candidates = grid.cubes_within(spots, "place", self._reach)
-        candidates = candidates.withColumn("cube", grid.key()).select(_CANDIDATE)
-
-        settled, entries = [], 0
-        while True:
-            sizes = candidates.groupBy("cube").count()
-            total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-            entries += total or 0
-            if (largest or 0) <= FEW_CANDIDATES or grid.finer().edge < SMALLEST_KEYED_EDGE_KM:
-                break
-            crowded = sizes.where(F.col("count") > FEW_CANDIDATES)
-            divided = Lookup(crowded.select("cube", F.lit(True).alias("_divided")), ["cube"])
-            settled.append(divided.attach(candidates, "anti"))
-            if not self._divided:
-                candidates = _one_per_spot(candidates)
-            self._divided.append(divided)
-            parts = _parts(divided.entries, grid, positions)
-            grid = grid.finer()
-            candidates = materialize(_contenders(candidates, parts, grid, self._reach))
-
-        self._candidates = reduce(DataFrame.union, settled, candidates)
-        self._fits = fits_broadcast(places.sparkSession, values=entries * len(_CANDIDATE))
-
-    def materialize(self) -> None:
-        """Store the candidates, so that many lookups, such as a stream's batches, share them."""
-        self._candidates = materialize(self._candidates)
+        index, entries, self._edges = _build_index(places, self._reach)
+        key = cubes.cube_key()
+        self._candidates = index.dropna().select(key.alias("cube"), *PLACE)
+        self._divided = index.where("place_id IS NULL").select(key.alias("_divided")).distinct()
+        self._fits = fits_broadcast(places.sparkSession, entries * (1 + len(PLACE)))
 
     def nearest(
         self, rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude"
@@ -85,92 +45,92 @@ class PlaceIndex:
         If the candidates fit ``maxBroadcastBytes``, the rows are never shuffled. If not, distinct
         positions are searched and the answers joined back with salt, as docks repeat one position.
         """
-        if self._fits:
-            found = self._search_broadcast(self._in_cubes(rows, latitude, longitude))
-        else:
-            position = [latitude, longitude]
-            distinct = rows.select(position).where(is_valid_position(*position)).distinct()
-            answers = self._search_shuffled(self._in_cubes(distinct, *position), position)
-            found = salted_join(rows, answers, position, "left")
-        distance = ticks_to_km(F.col("_ticks"))
-        return found.select(*rows.columns, "place_id", distance.alias("distance_km"))
-
-    def _in_cubes(self, rows: DataFrame, latitude: str, longitude: str) -> DataFrame:
-        """Add the point ``_here`` and the key of the undivided ``cube`` that holds it."""
-        grid = self._grid
-        rows = with_point(rows, "_here", latitude, longitude)
-        rows = grid.with_cube(rows, "_here").withColumn("cube", grid.key())
-        for divided in self._divided:
-            grid = grid.finer()
-            cube = F.when(F.col("_divided"), grid.key()).otherwise(F.col("cube"))
-            rows = grid.with_cube(divided.attach(rows), "_here")
-            rows = rows.withColumn("cube", cube).drop("_divided")
-        return rows
-
-    def _search_broadcast(self, rows: DataFrame) -> DataFrame:
+        search = self._search_broadcast if self._fits else self._search_shuffled
+        distance = cubes.ticks_to_km(F.col("_ticks")).alias("distance_km")
+        return search(rows, [latitude, longitude]).select(*rows.columns, "place_id", distance)
+
+    def _search_broadcast(self, rows: DataFrame, position: list[str]) -> DataFrame:
         """The winner is the candidate in reach for which no better one exists.
 
-        As a join and an anti join this stays in generated code, which is several times faster
-        than a lambda over an array of candidates, and needs no aggregation.
+        As a join and an anti join this stays in generated code, which is many times faster than a
+        lambda over an array of candidates, and needs no aggregation.
         """
-        # Sorting puts a cube's candidates next to each other in the hash table's memory.
-        candidates = self._candidates.sortWithinPartitions("cube")
-        own_ticks = ticks_between("_here", "place")
-        in_reach = (F.col("cube") == F.col("place_cube")) & (own_ticks <= self._reach_ticks)
+        coarsest, *finer = self._edges
+        rows = cubes.with_point(rows, "_here", *position)
+        rows = rows.withColumn("_cube", cubes.cube_key_of("_here", coarsest))
+        for edge in finer:
+            holds_position = cubes.cube_key_of("_here", edge * SPLIT) == F.col("_divided")
+            rows = (
+                rows.join(F.broadcast(self._divided), holds_position, "left")
+                .withColumn("_cube", F.nvl2("_divided", cubes.cube_key_of("_here", edge), "_cube"))
+                .drop("_divided")
+            )
+
+        ticks = cubes.ticks_between("_here", "place")
+        in_reach = (F.col("_cube") == F.col("place_cube")) & (ticks <= self._reach_ticks)
         wins_tie = (F.col("rival_id") < F.col("place_id")).cast("int")
-        is_better = ticks_between("_here", "rival") < F.col("_ticks") + wins_tie
+        is_better = cubes.ticks_between("_here", "rival") < F.col("_ticks") + wins_tie
+        rivals = F.broadcast(self._candidates.toDF("rival_cube", *_RIVAL))
         return (
-            rows.join(F.broadcast(candidates.toDF("place_cube", *_PLACE)), in_reach, "left")
-            .withColumn("_ticks", own_ticks)
-            .join(
-                F.broadcast(candidates.toDF(*_RIVAL)),
-                (F.col("cube") == F.col("rival_cube")) & is_better,
-                "anti",
-            )
+            rows.join(F.broadcast(self._candidates.toDF("place_cube", *PLACE)), in_reach, "left")
+            .withColumn("_ticks", ticks)
+            .join(rivals, (F.col("_cube") == F.col("rival_cube")) & is_better, "anti")
         )
 
-    def _search_shuffled(self, positions: DataFrame, position: list[str]) -> DataFrame:
-        return (
-            salted_join(positions, self._candidates, ["cube"], identity=position)
-            .withColumn("_ticks", ticks_between("_here", "place"))
+    def _search_shuffled(self, rows: DataFrame, position: list[str]) -> DataFrame:
+        distinct = rows.select(position).where(is_valid_position(*position)).distinct()
+        keys = F.array(*(cubes.cube_key_of("_here", edge) for edge in self._edges))
+        probes = cubes.with_point(distinct, "_here", *position).withColumn("cube", F.explode(keys))
+        answers = (
+            salted_join(probes, self._candidates, ["cube"], identity=[*position, "cube"])
+            .withColumn("_ticks", cubes.ticks_between("_here", "place"))
             .where(F.col("_ticks") <= self._reach_ticks)
             .groupBy(position)
             .agg(F.min(F.struct("_ticks", "place_id")).alias("best"))
             .select(*position, "best.*")
         )
+        return salted_join(rows, answers, position, "left")
 
     @property
     def _reach_ticks(self) -> float:
         return float(round(self._reach * TICKS_PER_KM))
 
 
-def _one_per_spot(candidates: DataFrame) -> DataFrame:
-    """Of several places on one spot only the lowest id can win, and no cube would part them."""
-    point = point_columns("place")
-    return (
-        candidates.groupBy("cube", *(F.rint(F.col(name) * TICKS_PER_KM) for name in point))
-        .agg(*(F.min_by(name, "place_id").alias(name) for name in _PLACE))
-        .select(_CANDIDATE)
+def _build_index(places: DataFrame, reach_km: float) -> tuple[DataFrame, int, list[float]]:
+    """The rows of the index, their number, and the edges of its undivided cubes, largest first."""
+    coarsest = cubes.edge_covering(SPLIT * reach_km)
+    valid = places.where(is_valid_position("plat", "plon"))
+    spots = cubes.with_point(valid, "place", "plat", "plon")
+    pending, most = cubes.cubes_within(spots, "place", reach_km, coarsest), places.count()
+    summary = F.expr(
+        "struct(count_if(pending), count_if(NOT pending), "
+        "collect_set(if(pending OR place_id IS NULL, NULL, edge)))"
     )
 
-
-def _parts(cubes: DataFrame, grid: Grid, positions: DataFrame | None) -> DataFrame:
-    """The parts of the given cubes, or those that hold a position, under their parent's key."""
-    if positions is None:
-        return grid.divide(grid.from_key(cubes.select("cube")))
-    points = grid.with_cube(with_point(positions, "_here"), "_here").withColumn("cube", grid.key())
-    occupied = grid.finer().with_cube(points, "_here").select("cube", *CUBE).distinct()
-    return occupied.join(cubes, "cube", "semi")
-
-
-def _contenders(candidates: DataFrame, parts: DataFrame, grid: Grid, reach_km: float) -> DataFrame:
-    """Hand each cube's candidates down to those of its parts in which they can still win."""
-    offered = (
-        candidates.join(parts, "cube")
-        .where(grid.gap_to("place") <= reach_km + MARGIN_KM)
-        .withColumns({"cube": grid.key(), "from_centre": grid.centre_to("place")})
-    )
-    anchors = offered.groupBy("cube").agg(
-        *(F.min_by(f"place_{axis}", "from_centre").alias(f"anchor_{axis}") for axis in AXES)
+    settled, entries, edges = [], 0, set()
+    while most or not settled:
+        divided = _gather(pending, may_be_hot=most > CANDIDATES_PER_SHARD).mapInArrow(
+            partial(divide_cubes, reach_km=reach_km), INDEX_SCHEMA
+        )
+        divided, (most, new_entries, new_edges) = materialize_measured(divided, summary)
+        settled.append(divided.where("NOT pending"))
+        pending = divided.where("pending")
+        entries += new_entries
+        edges.update(new_edges)
+    return reduce(DataFrame.union, settled), entries, sorted(edges, reverse=True) or [coarsest]
+
+
+def _gather(candidates: DataFrame, may_be_hot: bool) -> DataFrame:
+    """One row with a list of ``places`` for each cube, or for each shard of a hot one."""
+    if may_be_hot:
+        shards = F.ceil(F.count("*") / CANDIDATES_PER_SHARD).alias("shards")
+        candidates = salted_join(candidates, candidates.groupBy(CUBE).agg(shards), CUBE)
+    else:
+        candidates = candidates.withColumn("shards", F.lit(1))
+    # Dividing costs far more than its few bytes suggest, so Spark may not merge these partitions.
+    return (
+        candidates.withColumn("shard", F.xxhash64(*CUBE, F.expr("pmod(hash(place_id), shards)")))
+        .repartition(shuffle_width(candidates.sparkSession), "shard")
+        .groupBy(*CUBE, "shard", F.expr("shards > 1 AS sharded"))
+        .agg(F.collect_list(F.struct(*PLACE)).alias("places"))
     )
-    return offered.join(anchors, "cube").where(grid.can_beat("place", "anchor")).select(_CANDIDATE)

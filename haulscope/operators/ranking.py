@@ -33,29 +33,35 @@ def with_rank(rows: DataFrame, value: str) -> DataFrame:
     return rows.join(counted.select(value, rank.alias("rank")), value).select(*rows.columns, "rank")
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Per key, ``n`` non-null values and their named quantiles, interpolated at ``p * (n - 1)``.
+def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``n``, the key's total of ``count``, and what :func:`value_at` needs to find a place.
 
-    Works on a histogram, so a hot key shuffles and sorts its distinct values, not its rows.
+    Only a key's distinct values are sorted, however many rows stand behind them.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
-    )
     group = Window.partitionBy(*keys)
-    placed = histogram.withColumns(
-        {"_through": F.sum("_count").over(group.orderBy(value)), "n": F.sum("_count").over(group)}
+    return histogram.withColumns(
+        {"_through": F.sum("count").over(group.orderBy(value)), "n": F.sum("count").over(group)}
     )
 
-    def at(index: Column) -> Column:
-        return F.min(F.when(F.col("_through") > index, F.col(value).cast("double")))
 
-    def quantile(share: float) -> Column:
-        index = (F.col("n") - 1) * share
-        low, high = at(F.floor(index)), at(F.ceil(index))
-        return low + (high - low) * (index - F.floor(index))
+def value_at(value: str, place: Column) -> Column:
+    """The aggregate that gives the value at a place, from 0, among a key's sorted values."""
+    return F.min(F.when(F.col("_through") > place, F.col(value)))
+
 
-    return placed.groupBy(*keys, "n").agg(
-        *(quantile(share).alias(name) for name, share in quantiles.items())
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per key, ``n`` non-null values and their named quantiles, interpolated at ``p * (n - 1)``."""
+
+    def quantile(share: float) -> Column:
+        place = (F.col("n") - 1) * share
+        low, high = (value_at(value, whole(place)).cast("double") for whole in (F.floor, F.ceil))
+        return low + (high - low) * (place - F.floor(place))
+
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
+    return (
+        with_cumulative_counts(histogram, keys, value)
+        .groupBy(*keys, "n")
+        .agg(*(quantile(share).alias(name) for name, share in quantiles.items()))
     )

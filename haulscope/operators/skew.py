@@ -7,7 +7,13 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, materialize_measured, setting
+from haulscope.session import (
+    MAX_BROADCAST_BYTES,
+    ROWS_PER_SLICE,
+    materialize_measured,
+    setting,
+    shuffle_width,
+)
 
 # Slices are dealt to partitions by hash, and with this many for each the loads even out.
 _LANDMARKS_PER_PARTITION = 16
@@ -21,9 +27,7 @@ _BYTES_PER_VALUE = 24
 
 def landmark_limit(spark: SparkSession) -> int:
     """How many landmarks are worth having, given the width of this session's shuffles."""
-    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _LANDMARKS_PER_PARTITION - 1, MAX_LANDMARKS)
+    return min(shuffle_width(spark) * _LANDMARKS_PER_PARTITION - 1, MAX_LANDMARKS)
 
 
 def landmarks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -77,6 +81,12 @@ def fits_broadcast(spark: SparkSession, values: int, text_bytes: int = 0) -> boo
     return values * _BYTES_PER_VALUE + text_bytes <= setting(spark, MAX_BROADCAST_BYTES)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, and mark them for broadcast joins if they prove to be small enough."""
+    stored, fits = _store_and_measure(rows)
+    return F.broadcast(stored) if fits else stored
+
+
 class Lookup:
     """A table with one row per key, computed once and measured before anything is joined to it.
 
@@ -84,14 +94,18 @@ class Lookup:
     """
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
-        texts = [name for name, kind in entries.dtypes if kind == "string"]
-        size = F.struct(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)))))
-        self.entries, (rows, text_bytes) = materialize_measured(entries, size)
-        self._fits = fits_broadcast(entries.sparkSession, rows * len(entries.columns), text_bytes)
+        self._entries, self._fits = _store_and_measure(entries)
         self._on = list(on)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to the entries."""
         if self._fits:
-            return rows.join(F.broadcast(self.entries), self._on, how)
-        return salted_join(rows, self.entries, self._on, how)
+            return rows.join(F.broadcast(self._entries), self._on, how)
+        return salted_join(rows, self._entries, self._on, how)
+
+
+def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    size = F.struct(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)))))
+    stored, (count, text_bytes) = materialize_measured(rows, size)
+    return stored, fits_broadcast(rows.sparkSession, count * len(rows.columns), text_bytes)

@@ -5,28 +5,30 @@ parsed as the first element of a two-element list, whose second element carries
 text. The parser reaches that seal in second place only if the text was one whole value.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from haulscope.schemas import wire_schema
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
 
 
-def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
+def with_json_object(rows: DataFrame, text: str, keys: Iterable[str], name: str) -> DataFrame:
     """Add the struct column ``name``, which is null unless ``text`` is one valid JSON object.
 
-    Keys are case-sensitive, a repeated key's last value wins, and a string field takes the JSON
-    text of any other kind of value.
+    It has a text field for each of ``keys``; other members are checked but not kept. Keys are
+    case-sensitive, a repeated key's last value wins, and a value that is no string gives its JSON.
     """
-    parsed = F.from_json(_sealed(text), f"array<struct<{schema}, {_SEAL} string>>", _STANDARD_JSON)
-    pair = F.col("_pair")
-    whole = (F.size(pair) == 2) & (F.get(pair, 1)[_SEAL] == _fingerprint(text))
+    parsed = F.from_json(_sealed(text), ArrayType(wire_schema([*keys, _SEAL])), _STANDARD_JSON)
+    is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)[_SEAL] == _fingerprint(text))
     # Filters are not pushed through a generator, so the text is parsed once per row and not
     # again in every filter that looks at the result.
-    return (
-        rows.withColumn("_pair", F.explode(F.array(parsed)))
-        .withColumn(name, F.when(whole, F.get(pair, 0)))
-        .drop("_pair")
+    return rows.withColumn("_pair", parsed).select(
+        *rows.columns, F.explode(F.array(F.when(is_whole, F.get("_pair", 0)))).alias(name)
     )
 
 

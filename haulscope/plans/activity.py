@@ -1,11 +1,11 @@
-"""What each asset is doing over time: its time per status, and its state at every full hour."""
+"""What each asset is doing over time: time per status, hourly states, and tracker outages."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import HOUR, ceil_time, seconds_between, shifted
 from haulscope.functions.numbers import finite, ratio
-from haulscope.functions.rules import MAX_GAP_SECONDS
+from haulscope.functions.rules import MAX_GAP_SECONDS, is_in_transit
 from haulscope.operators.timeline import ASSET_HISTORY
 from haulscope.plans.readings import load_history, on_timeline
 
@@ -67,6 +67,30 @@ def hourly_snapshots(readings: DataFrame) -> DataFrame:
     )
 
 
+def find_outages(readings: DataFrame) -> DataFrame:
+    """The readings in transit after which their asset said nothing for over half an hour.
+
+    Trackers rest between jobs, so only silence on the road is a fault. ``heard_again_at`` is null
+    if the silence lasts to the end of the history, up to which ``silent_seconds`` then counts.
+    """
+    timed = on_timeline(readings)
+    silent_until = F.coalesce("next_event_time", timed.agg(F.max("event_time")).scalar())
+    return (
+        ASSET_HISTORY.with_next(timed, "event_time")
+        .withColumn("silent_seconds", seconds_between("event_time", silent_until))
+        .where(is_in_transit() & (F.col("silent_seconds") > MAX_GAP_SECONDS))
+        .select(
+            "reading_id",
+            "asset_id",
+            "latitude",
+            "longitude",
+            F.col("event_time").alias("silent_since"),
+            F.col("next_event_time").alias("heard_again_at"),
+            "silent_seconds",
+        )
+    )
+
+
 def status_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each asset spends in each shipment status."""
     return time_per_status(load_history(spark, data_dir))
@@ -75,3 +99,8 @@ def status_time_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_hourly_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the last known state of every active asset at each full hour."""
     return hourly_snapshots(load_history(spark, data_dir))
+
+
+def tracker_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where and for how long trackers fell silent with a shipment on the road."""
+    return find_outages(load_history(spark, data_dir))

@@ -27,3 +27,13 @@ FROM (
 )
 WHERE event_time <= snapshot_at AND {seconds("event_time", "snapshot_at")} < 7200
 GROUP BY asset_id, snapshot_at"""
+
+OUTAGES_SQL = f"""
+SELECT reading_id, asset_id, latitude, longitude, event_time AS silent_since, heard_again_at,
+       {seconds("event_time", "coalesce(heard_again_at, history_ends_at)")} AS silent_seconds
+FROM (
+    SELECT *, lead(event_time) OVER ({HISTORY_ORDER}) AS heard_again_at,
+           max(event_time) OVER () AS history_ends_at
+    FROM telemetry WHERE {ON_TIMELINE}
+)
+WHERE shipment_status = 'In Transit' AND silent_seconds > 1800"""

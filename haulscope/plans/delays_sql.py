@@ -17,7 +17,8 @@ SELECT city, logistics_delay_reason,
            AS position,
        delays,
        delays / sum(delays) OVER (PARTITION BY city) AS share,
-       share / (sum(delays) OVER (PARTITION BY logistics_delay_reason) / sum(delays) OVER ()) AS lift
+       share / (sum(delays) OVER (PARTITION BY logistics_delay_reason) / sum(delays) OVER ())
+           AS lift
 FROM (
     SELECT city, logistics_delay_reason, count(*) AS delays
     FROM ({LABELLED_READINGS_SQL})

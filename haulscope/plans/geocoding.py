@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.clock import utc_week_start
 from haulscope.functions.geo import is_valid_position
-from haulscope.functions.labels import NAME_LEVELS, city_label, preferred_level, preferred_name
+from haulscope.functions.labels import (
+    NAME_LEVELS,
+    city_label,
+    preferred_level,
+    preferred_name,
+    shown_name,
+)
 from haulscope.operators.nearest import PlaceIndex
 from haulscope.operators.strict_json import with_json_object
 from haulscope.plans.readings import load_gazetteer, load_history
@@ -27,7 +33,7 @@ def label_replies(replies: DataFrame) -> DataFrame:
 
     A call is answered if it asked for a valid position and got status 200 with one JSON object.
     """
-    parsed = with_json_object(replies, "reply_body", "error string", "reply").withColumn(
+    parsed = with_json_object(replies, "reply_body", ["error"], "reply").withColumn(
         "address", F.from_json("reply_body", _ADDRESS_SCHEMA)["address"]
     )
 
@@ -41,7 +47,7 @@ def label_replies(replies: DataFrame) -> DataFrame:
     return parsed.withColumn("name", preferred_name(name_at)).select(
         *replies.columns,
         answered.alias("answered"),
-        city_label(answered, found, F.col("name")).alias("city"),
+        city_label(answered, found, shown_name(F.col("name"))).alias("city"),
         F.when(answered & found, preferred_level(name_at)).alias("name_level"),
     )
 
@@ -102,7 +108,7 @@ def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every distinct position its nearest place, however far away that is."""
     valid = load_history(spark, data_dir).where(is_valid_position())
-    index = PlaceIndex(load(spark, data_dir, "places"), radius_km=None, positions=valid)
+    index = PlaceIndex(load(spark, data_dir, "places"), radius_km=None)
     return index.nearest(valid.groupBy(POSITION).agg(F.count("*").alias("readings")))
 
 

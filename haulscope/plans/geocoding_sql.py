@@ -13,7 +13,8 @@ FROM telemetry
 LEFT JOIN (
     SELECT latitude, longitude, place_id,
            {kilometres("latitude", "longitude", "plat", "plon")} AS distance_km,
-           coalesce(nullif(city, ''), nullif(town, ''), nullif(village, ''), nullif(county, '')) AS name
+           coalesce(nullif(city, ''), nullif(town, ''), nullif(village, ''), nullif(county, ''))
+               AS name
     FROM (SELECT DISTINCT latitude, longitude FROM telemetry WHERE {VALID_POSITION})
     JOIN (
         SELECT *, floor(plat * 4) + unnest([-1, 0, 1]) AS band
@@ -33,16 +34,21 @@ SELECT *, CASE WHEN NOT answered THEN 'Lookup Error'
                ELSE {readable_name("(body ->> ('$.address.' || level))")} END AS city
 FROM (
     SELECT *,
-           (http_status = 200 AND {VALID_POSITION} AND json_type(body) = 'OBJECT') IS TRUE AS answered,
+           (http_status = 200 AND {VALID_POSITION} AND json_type(body) = 'OBJECT') IS TRUE
+               AS answered,
            (body ->> '$.error') IS NULL AS found,
            list_filter(['city', 'town', 'village', 'county'], lambda key:
                json_type(body, '$.address.' || key) = 'VARCHAR'
                AND (body ->> ('$.address.' || key)) <> '')[1] AS level
-    FROM (SELECT DISTINCT *, if(json_valid(reply_body), reply_body, NULL) AS body FROM geocoder_replies)
+    FROM (
+        SELECT DISTINCT *, if(json_valid(reply_body), reply_body, NULL) AS body
+        FROM geocoder_replies
+    )
 )"""
 
 REPLY_LABELS_SQL = f"""
-SELECT request_id, city, if(answered AND found, level, NULL) AS name_level FROM ({_LABELLED_REPLIES})"""
+SELECT request_id, city, if(answered AND found, level, NULL) AS name_level
+FROM ({_LABELLED_REPLIES})"""
 
 GEOCODE_CACHE_SQL = f"""
 SELECT latitude, longitude, city, request_id, requested_at,

@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulscope.functions.clock import utc_day
-from haulscope.functions.parsing import typed_reading
 from haulscope.operators.skew import salted_join
 from haulscope.plans.readings import load_history
 from haulscope.schemas import READING_COLUMNS, READING_SCHEMA
 from haulscope.session import job_folder, materialize, materialize_measured, run_together
-from haulscope.sources.csv_export import data_rows, filled_text
+from haulscope.sources.csv_export import typed_rows
 from haulscope.sources.files import Files
 from haulscope.sources.tables import days_of, load, read_days, replace_table, write_partitions
 
-# What identifies a reading, and what it says.
-IDENTITY = ["asset_id", "event_time"]
+# What identifies a reading, and what it says. With the time first, a sort rarely compares texts.
+IDENTITY = ["event_time", "asset_id"]
 _CONTENT = [column for column in READING_COLUMNS if column not in IDENTITY]
 
 
@@ -35,7 +34,7 @@ def deduplicate(readings: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
             (F.min(content) != F.max(content)).alias("conflicting"),
         )
-        .select("reading_id", "event_time", "asset_id", "content.*", "copies", "conflicting")
+        .select("reading_id", *IDENTITY, "content.*", "copies", "conflicting")
     )
 
 
@@ -70,7 +69,7 @@ class HistoryTable:
         merge that stops halfway can be run again. An upload that was merged before is skipped.
         Rows without a key go to ``uploads/<fingerprint>/quarantine``.
         """
-        typed = data_rows(lines).select("*", *typed_reading(filled_text)).drop("fields")
+        typed = typed_rows(lines).drop("fields")
         upload, checksum = materialize_measured(typed, F.bit_xor(F.xxhash64(*lines.columns)))
         folder = f"{self._folder}/uploads/{(checksum or 0) % 2**64:016x}"
         if self._files.exists(f"{folder}/_MERGED"):

@@ -1,15 +1,17 @@
-"""The fleet on map grids: heatmaps, congested zones, busy cells and crowded spots."""
+"""The fleet on map grids: heatmaps, congested zones, busy cells, docks and unnamed regions."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import utc_day
 from haulscope.functions.geo import is_fix, is_valid_position, map_cell
+from haulscope.functions.labels import UNNAMED
 from haulscope.functions.numbers import ratio
 from haulscope.functions.rules import is_critical, is_heavy, is_in_transit
+from haulscope.operators.gazetteer import Gazetteer
 from haulscope.operators.graph import connected_components
-from haulscope.plans.readings import load_history, track_fixes
-from haulscope.session import materialize
+from haulscope.plans.readings import load_gazetteer, load_history, track_fixes
+from haulscope.session import materialize, materialize_measured
 
 CELL = ["cell_y", "cell_x"]
 ZOOM_LEVELS = (1, 4, 16)
@@ -24,7 +26,11 @@ MIN_HEAVY_SHARE = 0.25
 SKETCH_BITS = 14
 TRAILING_DAYS = 7
 
+# One place in the middle of such a cell is within 25 km of all of it.
+GAP_CELLS_PER_DEGREE = 4
+
 FREQUENT_SHARE = 0.001
+_POSITION_BUCKETS = 2**14
 
 _ZONE_COLUMNS = 360 * ZONE_CELLS_PER_DEGREE
 
@@ -99,7 +105,8 @@ def estimate_active_assets(readings: DataFrame) -> DataFrame:
     # The sketch would skip an empty text, so it is given a hash of the id.
     daily = (
         track_fixes(readings)
-        .groupBy(utc_day("event_time").alias("day"), *map_cell(1), F.xxhash64("asset_id").alias("id"))
+        .withColumn("id", F.xxhash64("asset_id"))
+        .groupBy(utc_day("event_time").alias("day"), *map_cell(1), "id")
         .count()
         .groupBy("day", *CELL)
         .agg(F.sum("count").alias("readings"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
@@ -120,24 +127,46 @@ def estimate_active_assets(readings: DataFrame) -> DataFrame:
 def frequent_positions(readings: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The exact positions that hold at least ``share`` of all readings with a valid position.
 
-    A first pass keeps a fixed number of counters (Karp, Shenker and Papadimitriou, 2003), which
-    cannot lose a frequent position. A second pass counts just those candidates exactly, so the
-    countless positions that occur once are never shuffled.
+    A first pass counts readings per hash bucket (Park, Chen and Yu, 1995). A frequent position
+    makes its bucket frequent, so a second pass counts the positions in those buckets only, and the
+    countless positions that occur once are hardly shuffled. The counts are exact.
     """
-    valid = readings.where(is_valid_position()).select(
-        "latitude", "longitude", F.xxhash64("latitude", "longitude").alias("spot")
+    position = ["latitude", "longitude"]
+    bucket = F.pmod(F.xxhash64(*position), F.lit(_POSITION_BUCKETS)).alias("bucket")
+    valid = readings.where(is_valid_position()).select(*position, bucket)
+    buckets, total = materialize_measured(valid.groupBy("bucket").count(), F.sum("count"))
+    is_frequent = F.col("count") / F.lit(total) >= share
+    # At most 1 / share buckets are frequent.
+    return (
+        valid.join(F.broadcast(buckets.where(is_frequent)), "bucket", "semi")
+        .groupBy(position)
+        .count()
+        .where(is_frequent)
+        .withColumnRenamed("count", "estimated_readings")
+        .withColumn("total", F.lit(total).cast("bigint"))
     )
-    # At most 2 / share rows.
-    candidates = valid.freqItems(["spot"], share / 2).select(F.explode("spot_freqItems").alias("spot"))
+
+
+def find_gazetteer_gaps(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """The cells with fixes that have no place in reach, or whose nearest place has no name."""
+    fixes = readings.where(is_fix()).select("reading_id", "latitude", "longitude")
     return (
-        valid.join(F.broadcast(candidates), "spot", "semi")
-        .groupBy("latitude", "longitude")
-        .agg(F.count("*").alias("estimated_readings"))
-        .withColumn("total", valid.agg(F.count("*")).scalar())
-        .where(F.col("estimated_readings") / F.col("total") >= share)
+        gazetteer.label(fixes)
+        .groupBy(*map_cell(GAP_CELLS_PER_DEGREE))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(F.col("place_id").isNull()).alias("without_place"),
+            F.count_if(F.col("city") == UNNAMED).alias("without_name"),
+        )
+        .where("without_place + without_name > 0")
     )
 
 
+def gazetteer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the fleet drives but the gazetteer has no name, so that places can be added."""
+    return find_gazetteer_gaps(load_history(spark, data_dir), load_gazetteer(spark, data_dir))
+
+
 def wait_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up waiting time and congestion on map grids at three zoom levels."""
     return build_heatmap(load_history(spark, data_dir))

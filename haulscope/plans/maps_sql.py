@@ -1,6 +1,7 @@
 """What :mod:`haulscope.plans.maps` computes, in DuckDB SQL."""
 
 from haulscope.functions.expressions_sql import CRITICAL, EASTWARD, IS_FIX
+from haulscope.plans.geocoding_sql import LABELLED_READINGS_SQL
 
 HEATMAP_SQL = f"""
 SELECT cells_per_degree, floor(latitude * cells_per_degree)::INTEGER AS cell_y,
@@ -30,4 +31,14 @@ WITH RECURSIVE cells AS (
 SELECT cell_y, cell_x, heavy_readings, first_cell[1] AS zone_y, first_cell[2] AS zone_x,
        count(*) OVER (PARTITION BY first_cell) AS zone_cells
 FROM cells
-JOIN (SELECT here, min(origin) AS first_cell FROM reached GROUP BY here) ON here = [cell_y, cell_x]"""
+JOIN (SELECT here, min(origin) AS first_cell FROM reached GROUP BY here)
+    ON here = [cell_y, cell_x]"""
+
+GAZETTEER_GAPS_SQL = f"""
+SELECT floor(latitude * 4)::INTEGER AS cell_y, floor({EASTWARD} * 4)::INTEGER AS cell_x,
+       count(*) AS readings, count(*) - count(place_id) AS without_place,
+       count(*) FILTER (city = 'Unknown Location') AS without_name
+FROM ({LABELLED_READINGS_SQL})
+WHERE {IS_FIX}
+GROUP BY cell_y, cell_x
+HAVING without_place > 0 OR without_name > 0"""

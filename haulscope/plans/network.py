@@ -28,7 +28,9 @@ def score_places(lanes: DataFrame) -> DataFrame:
     """Each place's PageRank under lanes weighted by trips, and its trips in and out."""
     edges = _edges(lanes)
     flows = (
-        edges.selectExpr("stack(2, target, weight, 0L, source, 0L, weight) AS (node, entered, went)")
+        edges.selectExpr(
+            "stack(2, target, weight, 0L, source, 0L, weight) AS (node, entered, went)"
+        )
         .groupBy("node")
         .agg(F.sum("entered").alias("trips_in"), F.sum("went").alias("trips_out"))
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.clock import MINUTE, floor_time, seconds_between, utc_day
 from haulscope.functions.numbers import finite
-from haulscope.operators.timeline import Timeline
+from haulscope.functions.rules import STATUS_COLUMNS, is_critical
+from haulscope.operators.alerts import state_changes
+from haulscope.operators.timeline import ASSET_ARRIVALS, Timeline
 from haulscope.operators.wait_windows import WINDOW_SECONDS
 from haulscope.plans.history import IDENTITY
 from haulscope.plans.readings import load_history, on_days, on_timeline
@@ -26,6 +28,7 @@ PLAUSIBLE_RANGES = {
 TEXT_FIELDS = ("asset_id", "shipment_status", "traffic_status", "logistics_delay_reason")
 
 _TOPIC_ORDER = Timeline(key=(), order=("arrived_at", "msg_offset"))
+_TRACKER_ORDER = Timeline(key=("asset_id",), order=("event_time", "msg_offset"))
 
 
 def profile_fields(readings: DataFrame) -> DataFrame:
@@ -39,14 +42,14 @@ def profile_fields(readings: DataFrame) -> DataFrame:
             implausible.alias("implausible"),
         )
 
+    def is_untidy(text: Column) -> Column:
+        return (text == "") | (F.trim(text) != text)
+
     # NaN sorts above infinity, so it lies outside every range.
     cells = [
         cell(field, F.col(field), F.lit(None), ~F.col(field).between(low, high))
         for field, (low, high) in PLAUSIBLE_RANGES.items()
-    ] + [
-        cell(field, F.lit(None), F.col(field), (F.col(field) == "") | (F.trim(field) != F.col(field)))
-        for field in TEXT_FIELDS
-    ]
+    ] + [cell(field, F.lit(None), F.col(field), is_untidy(F.col(field))) for field in TEXT_FIELDS]
     per_value = (
         readings.select(utc_day("event_time").alias("day"), F.inline(F.array(*cells)))
         .groupBy("day", "field", "number", "text")
@@ -138,6 +141,34 @@ def losses_by_allowance(
     return per_asset.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def compare_alert_orders(records: DataFrame) -> DataFrame:
+    """Per asset, the alerts raised in arrival order against those in the trackers' own order.
+
+    A late message can raise an alert that never was (``spurious``) or hide one (``missed``).
+    """
+    states = materialize(
+        on_timeline(records).withColumn("critical", is_critical()).drop(*STATUS_COLUMNS)
+    )
+
+    def raised(timeline: Timeline, vote: int) -> DataFrame:
+        alerts = state_changes(states, timeline).where("critical")
+        return alerts.select("asset_id", "msg_offset", F.lit(vote).alias("vote"))
+
+    vote = F.col("vote")
+    return (
+        raised(ASSET_ARRIVALS, 1)
+        .union(raised(_TRACKER_ORDER, -1))
+        .groupBy("msg_offset", "asset_id")
+        .agg(F.sum(vote).alias("vote"))
+        .groupBy("asset_id")
+        .agg(
+            F.count_if(vote == 0).alias("confirmed"),
+            F.count_if(vote > 0).alias("spurious"),
+            F.count_if(vote < 0).alias("missed"),
+        )
+    )
+
+
 def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track missing, implausible and distinct values by day, to spot failing trackers and feeds."""
     return profile_fields(load_history(spark, data_dir))
@@ -145,10 +176,17 @@ def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the history with the topic where they overlap, to find lost or changed readings."""
-    records = decode_records(load(spark, data_dir, "telemetry_topic"))
+    records = decode_records(load(spark, data_dir, "telemetry_topic"), "event_time", "waiting_time")
     return reconcile_layers(load_history(spark, data_dir), records)
 
 
 def watermark_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many records each choice of allowed lateness would lose."""
-    return losses_by_allowance(decode_records(load(spark, data_dir, "telemetry_topic")))
+    records = decode_records(load(spark, data_dir, "telemetry_topic"), "event_time")
+    return losses_by_allowance(records)
+
+
+def alert_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the live traffic alerts that late messages have caused or hidden, per asset."""
+    messages = load(spark, data_dir, "telemetry_topic")
+    return compare_alert_orders(decode_records(messages, "event_time", *STATUS_COLUMNS))

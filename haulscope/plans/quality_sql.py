@@ -1,6 +1,12 @@
 """What :mod:`haulscope.plans.quality` computes, in DuckDB SQL."""
 
-from haulscope.functions.expressions_sql import ON_TIMELINE, UTC_DAY, seconds, window_start
+from haulscope.functions.expressions_sql import (
+    CRITICAL,
+    ON_TIMELINE,
+    UTC_DAY,
+    seconds,
+    window_start,
+)
 from haulscope.sources.topic_sql import RECORDS_SQL
 
 _UNTIDY = "value = '' OR value LIKE ' %' OR value LIKE '% '"
@@ -56,3 +62,16 @@ SELECT allowance_minutes, (SELECT count(*) FROM marked) AS records, count(asset_
 FROM (SELECT unnest([0, 1, 5, 10, 30, 60, 360]) AS allowance_minutes)
 LEFT JOIN marked ON {seconds("event_time", "high_mark")} > allowance_minutes * 60
 GROUP BY allowance_minutes"""
+
+ALERT_ORDER_DIFFERENCES_SQL = f"""
+SELECT asset_id, count(*) FILTER (live AND in_order) AS confirmed,
+       count(*) FILTER (NOT in_order) AS spurious, count(*) FILTER (NOT live) AS missed
+FROM (
+    SELECT asset_id, critical AND NOT lag(critical, 1, false) OVER by_arrival AS live,
+           critical AND NOT lag(critical, 1, false) OVER by_tracker AS in_order
+    FROM (SELECT *, {CRITICAL} AS critical FROM ({RECORDS_SQL}) WHERE {ON_TIMELINE})
+    WINDOW by_arrival AS (PARTITION BY asset_id ORDER BY arrived_at, msg_offset),
+           by_tracker AS (PARTITION BY asset_id ORDER BY event_time, msg_offset)
+)
+WHERE live OR in_order
+GROUP BY asset_id"""

@@ -1,6 +1,7 @@
 """The batch run: from the raw CSV export to the three refined tables, in one pass over it."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,6 +15,7 @@ from haulscope.plans.readings import load_gazetteer
 from haulscope.plans.report import SECTIONS
 from haulscope.plans.routes import ROUTE_RANKINGS_TABLE, mean_wait, slowest_places
 from haulscope.plans.scores import ASSET_SCORES_TABLE, scores_from_totals, usage_totals
+from haulscope.schemas import READING_HEADERS
 from haulscope.session import job_folder, materialize_measured, run_together
 from haulscope.sources.csv_export import read_export, restore_files
 from haulscope.sources.tables import load, replace_table
@@ -29,16 +31,22 @@ class Refined:
     tables: dict[str, DataFrame]
 
 
-def run_refine(spark: SparkSession, raw_path: str, gazetteer: Gazetteer, out_dir: str) -> Refined:
+def run_refine(
+    spark: SparkSession,
+    raw_path: str,
+    gazetteer: Gazetteer,
+    out_dir: str,
+    headers: Sequence[str] = READING_HEADERS,
+) -> Refined:
     """Read the CSV files at ``raw_path`` and replace the three result tables in ``out_dir``.
 
     The export is fully summed up before the first table is touched, so unreadable input leaves
     earlier results in place. A failure is logged with its cause and raised again.
     """
     try:
-        rows_read, results = _summarize(read_export(spark, raw_path), gazetteer)
+        rows_read, results = _summarize(read_export(spark, raw_path, headers), gazetteer)
         log.info("Read %d rows from %s", rows_read, raw_path)
-        writes = (partial(replace_table, rows, f"{out_dir}/{name}") for name, rows in results.items())
+        writes = (partial(replace_table, results[name], f"{out_dir}/{name}") for name in results)
         stored = dict(zip(results, run_together(spark, *writes), strict=True))
     except Exception:
         log.exception("The batch run over %s failed", raw_path)
@@ -49,8 +57,12 @@ def run_refine(spark: SparkSession, raw_path: str, gazetteer: Gazetteer, out_dir
 
 def batch_refine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Refine the uploaded CSV export, and list every stored row and the number of rows read."""
-    raw_path = restore_files(load(spark, data_dir, "telemetry_csv"), job_folder(spark))
-    refined = run_refine(spark, raw_path, load_gazetteer(spark, data_dir), job_folder(spark, out_dir))
+    raw_path, gazetteer = run_together(
+        spark,
+        partial(restore_files, load(spark, data_dir, "telemetry_csv"), job_folder(spark)),
+        partial(load_gazetteer, spark, data_dir),
+    )
+    refined = run_refine(spark, raw_path, gazetteer, job_folder(spark, out_dir))
     stored = (section.in_common_form(refined.tables[section.table]) for section in SECTIONS)
     ingest = spark.range(1, numPartitions=1).select(
         F.lit("ingest").alias("result"), F.lit(refined.rows_read).cast("bigint").alias("total")

@@ -17,16 +17,8 @@ from pyspark.sql import functions as F
 from haulscope.functions.clock import MINUTE, floor_time
 from haulscope.functions.geo import arc_to_chord_km, is_fix
 from haulscope.functions.rules import DELIVERED
-from haulscope.operators.cubes import (
-    CUBE,
-    MARGIN_KM,
-    TICKS_PER_KM,
-    Grid,
-    point_columns,
-    ticks_between,
-    ticks_to_km,
-    with_point,
-)
+from haulscope.operators import cubes
+from haulscope.operators.cubes import CUBE, MARGIN_KM, SPLIT, TICKS_PER_KM
 from haulscope.operators.ranking import top_positions
 from haulscope.operators.skew import salted_join
 from haulscope.operators.timeline import Timeline
@@ -49,7 +41,7 @@ _AT_SPOT = Timeline(key=tuple(_SPOT), order=("event_time", "is_alert", "turn"))
 def find_relief(readings: DataFrame, few_witnesses: int = _FEW_WITNESSES) -> DataFrame:
     """Each alert at a real position with the nearest recent delivery; ties go to the later one."""
     raised = alerting_readings(readings).where(F.col("critical") & is_fix())
-    raised = with_point(raised, "alert").select(*_READING, *point_columns("alert"))
+    raised = cubes.with_point(raised, "alert").select(*_READING, *cubes.point_columns("alert"))
     delivered = track_fixes(readings).where(F.col("shipment_status") == DELIVERED)
     deliveries = delivered.select(*_READING, *_SPOT)
     spots = _in_periods(deliveries, _delivery_periods()).select(
@@ -109,42 +101,42 @@ def _witnesses(deliveries: DataFrame, area: list[str]) -> DataFrame:
     return best.drop("position")
 
 
-def _in_cubes(witnesses: DataFrame, grid: Grid) -> DataFrame:
-    return grid.with_cube(with_point(witnesses, "spot"), "spot")
+def _in_cubes(witnesses: DataFrame, edge: float) -> DataFrame:
+    return cubes.with_cube(cubes.with_point(witnesses, "spot"), "spot", edge)
 
 
-def _most_per_cube(witnesses: DataFrame, grid: Grid) -> int:
-    sizes = _in_cubes(witnesses, grid).groupBy(*CUBE, "period").count()
+def _most_per_cube(witnesses: DataFrame, edge: float) -> int:
+    sizes = _in_cubes(witnesses, edge).groupBy(*CUBE, "period").count()
     return sizes.agg(F.max("count")).first()[0] or 0
 
 
 def _nearest_spots(alerts: DataFrame, witnesses: DataFrame, few_witnesses: int) -> DataFrame:
     """Each alert with the spots, ``ticks`` away, that are nearest among those it may use."""
     reach = arc_to_chord_km(MAX_DISTANCE_KM)
-    grid = Grid.covering(2 * reach)
-    searches = grid.cubes_within(_in_periods(alerts, _alert_periods()), "alert", reach)
+    edge = cubes.edge_covering(2 * reach)
+    searches = cubes.cubes_within(_in_periods(alerts, _alert_periods()), "alert", reach, edge)
     search_columns = searches.columns
 
     def meet(candidates: DataFrame) -> DataFrame:
         """Pair the searches with the usable candidates in their cubes; note the least distance."""
         return (
-            salted_join(searches, _in_cubes(candidates, grid), [*CUBE, "period"])
+            salted_join(searches, _in_cubes(candidates, edge), [*CUBE, "period"])
             .where("usable_from <= moment AND witness != asset_id")
-            .withColumn("ticks", ticks_between("alert", "spot"))
+            .withColumn("ticks", cubes.ticks_between("alert", "spot"))
             .withColumn("least", F.min("ticks").over(Window.partitionBy("reading_id")))
         )
 
-    while grid.edge > _SMALLEST_EDGE_KM and _most_per_cube(witnesses, grid) > few_witnesses:
-        finer = grid.finer()
+    while edge > _SMALLEST_EDGE_KM and _most_per_cube(witnesses, edge) > few_witnesses:
+        finer = edge / SPLIT
         bound = F.least(F.col("least") / TICKS_PER_KM, F.lit(reach)) + MARGIN_KM
         met = meet(_witnesses(_in_cubes(witnesses, finer), CUBE))
         searches = materialize(
-            finer.with_cube(met, "spot")
-            .where(finer.gap_to("alert") <= bound)
+            cubes.with_cube(met, "spot", finer)
+            .where(cubes.gap_to("alert") <= bound)
             .select(search_columns)
             .distinct()
         )
-        grid = finer
+        edge = finer
 
     limit = round(reach * TICKS_PER_KM)
     return meet(witnesses).where((F.col("ticks") == F.col("least")) & (F.col("ticks") <= limit))
@@ -158,14 +150,12 @@ def _last_delivery(nearest: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     # In one instant lower ids take their turn later, so that they count as the last.
     delivery = F.struct("event_time", "turn", "reading_id", "asset_id")
-    series = _AT_SPOT.with_previous(
-        deliveries.withColumns({"is_alert": F.lit(False), "turn": F.bitwise_not("reading_id")})
-        .withColumn("delivery", delivery),
-        "delivery",
-    )
-    gave_way = F.when(F.col("previous_delivery.asset_id") != F.col("asset_id"), F.col("previous_delivery"))
-    questions = nearest.select(
-        *deliveries.columns, "ticks", F.lit(True).alias("is_alert"), F.col("reading_id").alias("turn")
+    queued = deliveries.selectExpr("*", "false AS is_alert", "~reading_id AS turn")
+    series = _AT_SPOT.with_previous(queued.withColumn("delivery", delivery), "delivery")
+    previous = F.col("previous_delivery")
+    gave_way = F.when(previous["asset_id"] != F.col("asset_id"), previous)
+    questions = nearest.selectExpr(
+        *deliveries.columns, "ticks", "true AS is_alert", "reading_id AS turn"
     )
     answered = _AT_SPOT.with_running(
         materialize(series.unionByName(questions, allowMissingColumns=True)),
@@ -182,6 +172,6 @@ def _last_delivery(nearest: DataFrame, deliveries: DataFrame) -> DataFrame:
             "reading_id",
             F.col("relief.reading_id").alias("relief_reading_id"),
             F.col("relief.asset_id").alias("relief_asset_id"),
-            ticks_to_km(F.col("ticks")).alias("distance_km"),
+            cubes.ticks_to_km(F.col("ticks")).alias("distance_km"),
         )
     )

@@ -7,7 +7,8 @@ NEAREST_RELIEF_SQL = f"""
 WITH fixes AS (SELECT *, epoch_us(event_time) AS micros FROM telemetry WHERE {IS_FIX}),
 alerts AS (
     SELECT * FROM fixes
-    WHERE reading_id IN (SELECT reading_id FROM ({HISTORY_ALERTS_SQL}) WHERE alert_type = 'CRITICAL')
+    WHERE reading_id IN (
+        SELECT reading_id FROM ({HISTORY_ALERTS_SQL}) WHERE alert_type = 'CRITICAL')
 )
 SELECT reading_id, asset_id, relief_reading_id, relief_asset_id, distance_km
 FROM alerts

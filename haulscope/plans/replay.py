@@ -2,14 +2,15 @@
 
 import logging
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.parsing import parse_timestamp
-from haulscope.schemas import READING_FIELDS, WIRE_SCHEMA
+from haulscope.schemas import READING_HEADERS, TIME_FIELD, wire_schema
 from haulscope.session import job_folder
-from haulscope.sources.csv_export import data_rows, field_text
+from haulscope.sources.csv_export import data_rows, filled_text
 from haulscope.sources.files import Files
 from haulscope.sources.tables import load, replace_table
 
@@ -21,26 +22,28 @@ SURPLUS_KEY = "null"
 _COMPLETE_MARKER = "_REPLAYED"
 
 
-def encode_messages(rows: DataFrame) -> DataFrame:
+def encode_messages(rows: DataFrame, headers: Sequence[str] = READING_HEADERS) -> DataFrame:
     """One message for each of the export's data rows, with ``line_id`` as its offset.
 
     Every field travels as the text it was. ``event_time_ms`` is null if the time cannot be read.
     """
-    named = [field_text(field).alias(field.header) for field in READING_FIELDS]
-    surplus = F.slice("fields", len(READING_FIELDS) + 1, F.size("fields")).alias(SURPLUS_KEY)
+    named = [F.get("fields", place).alias(header) for place, header in enumerate(headers)]
+    surplus = F.slice("fields", len(headers) + 1, F.size("fields")).alias(SURPLUS_KEY)
     keep_nulls = {"ignoreNullFields": "false"}
     payload = F.when(
-        F.size("fields") > len(READING_FIELDS), F.to_json(F.struct(*named, surplus), keep_nulls)
+        F.size("fields") > len(headers), F.to_json(F.struct(*named, surplus), keep_nulls)
     ).otherwise(F.to_json(F.struct(*named), keep_nulls))
     return rows.select(
         F.col("line_id").alias("msg_offset"),
         F.current_timestamp().alias("arrived_at"),
         payload.alias("payload"),
-        F.unix_millis(parse_timestamp(field_text(READING_FIELDS[0]))).alias("event_time_ms"),
+        F.unix_millis(parse_timestamp(filled_text(TIME_FIELD, headers))).alias("event_time_ms"),
     )
 
 
-def run_replay(lines: DataFrame, destination: str) -> DataFrame:
+def run_replay(
+    lines: DataFrame, destination: str, headers: Sequence[str] = READING_HEADERS
+) -> DataFrame:
     """Replace the topic folder at ``destination`` with a line table's messages, and return them.
 
     Each file holds one range of offsets. A file stream goes by modification time, so the files are
@@ -48,7 +51,7 @@ def run_replay(lines: DataFrame, destination: str) -> DataFrame:
     """
     in_order = lines.select("line_id", "line_no", "raw_line").orderBy("line_id")
     sent = Observation()
-    messages = encode_messages(data_rows(in_order)).observe(
+    messages = encode_messages(data_rows(in_order), headers).observe(
         sent, F.count("*").alias("all"), F.count("event_time_ms").alias("timed")
     )
     stored = replace_table(messages, destination)
@@ -75,7 +78,8 @@ def csv_replay_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Replay the uploaded export into a topic folder, and show its messages as they read back."""
     lines = load(spark, data_dir, "telemetry_csv")
     messages = run_replay(lines, f"{job_folder(spark, out_dir)}/topic")
-    return messages.withColumn("body", F.from_json("payload", WIRE_SCHEMA)).select(
+    shown = wire_schema(["Asset_ID", "Waiting_Time", "Logistics_Delay_Reason"])
+    return messages.withColumn("body", F.from_json("payload", shown)).select(
         F.col("msg_offset").alias("line_id"),
         "event_time_ms",
         "payload",

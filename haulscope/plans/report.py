@@ -113,6 +113,7 @@ def batch_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def _as_text(columns: list[str], rows: list[Row]) -> str:
     """Aligned columns with every value in full."""
-    lines = [columns, *(["null" if row[c] is None else str(row[c]) for c in columns] for row in rows)]
+    lines = [columns]
+    lines += [["null" if row[name] is None else str(row[name]) for name in columns] for row in rows]
     widths = [max(map(len, cells)) for cells in zip(*lines, strict=True)]
     return "\n".join(" | ".join(map(str.ljust, cells, widths)).rstrip() for cells in lines)

@@ -5,7 +5,8 @@ from haulscope.plans.routes_sql import ROUTE_RANKING_SQL
 from haulscope.plans.scores_sql import ASSET_SCORES_SQL
 
 ALL_RESULT_ROWS_SQL = f"""
-SELECT 'asset_scores' AS result, row_number() OVER (ORDER BY asset_id NULLS FIRST)::INTEGER AS position,
+SELECT 'asset_scores' AS result,
+       row_number() OVER (ORDER BY asset_id NULLS FIRST)::INTEGER AS position,
        asset_id AS label, avg_utilization_score AS average, total_delay_count AS total,
        NULL::INTEGER AS rank
 FROM ({ASSET_SCORES_SQL})

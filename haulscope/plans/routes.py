@@ -5,17 +5,21 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.clock import utc_week_start
 from haulscope.functions.geo import is_valid_position
+from haulscope.functions.numbers import ratio
 from haulscope.operators.gazetteer import Gazetteer
 from haulscope.operators.ranking import top_ranked
 from haulscope.operators.skew import Lookup
 from haulscope.plans.geocoding import POSITION, newest_per_position, usable_answers
 from haulscope.plans.readings import load_gazetteer, load_history
-from haulscope.session import job_folder
+from haulscope.session import job_folder, materialize_measured
 from haulscope.sources.tables import load, replace_table
 
 ROUTE_RANKINGS_TABLE = "route_rankings"
 TOP_RANKS = 10
 
+# A label with this many waits is believed halfway: as much as the fleet's mean.
+PRIOR_WAITS = 20
+
 _WAITS = ["reading_id", *POSITION, "waiting_time"]
 
 
@@ -35,6 +39,24 @@ def rank_routes(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     return slowest_places(labelled.groupBy("city").agg(mean_wait()))
 
 
+def rank_routes_by_evidence(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """The ten labels with the highest ``expected_wait``: their mean, drawn towards the fleet's.
+
+    The fewer waits a label has the more it is drawn, so a single long wait cannot lead the ranking.
+    """
+    waits = readings.where(F.col("waiting_time") >= 0).select(_WAITS)
+    totals, fleet_mean = materialize_measured(
+        gazetteer.label(waits)
+        .groupBy("city")
+        .agg(F.count("*").alias("readings"), mean_wait(), F.sum("waiting_time").alias("total")),
+        ratio(F.sum("total"), F.sum("readings")),
+    )
+    prior_total = PRIOR_WAITS * (fleet_mean or 0.0)
+    expected = (F.col("total") + prior_total) / (F.col("readings") + PRIOR_WAITS)
+    judged = totals.withColumn("expected_wait", expected).drop("total")
+    return top_ranked(judged, "expected_wait", TOP_RANKS)
+
+
 def rank_routes_by_week(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Each week's ten slowest labels, with their rank and mean in the week just before."""
     waits = readings.dropna(subset=["event_time", "waiting_time"]).select(
@@ -87,6 +109,11 @@ def route_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return replace_table(ranking, f"{job_folder(spark, out_dir)}/{ROUTE_RANKINGS_TABLE}")
 
 
+def route_ranking_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the ten slowest places, with less trust in those that have only a few readings."""
+    return rank_routes_by_evidence(load_history(spark, data_dir), load_gazetteer(spark, data_dir))
+
+
 def weekly_route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten slowest places of each week and show where each stood the week before."""
     return rank_routes_by_week(load_history(spark, data_dir), load_gazetteer(spark, data_dir))
@@ -95,7 +122,7 @@ def weekly_route_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_ranking_cached(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rank places by the address service's labels first, and store the positions it has yet to see."""
+    """Rank places by the address service's labels first, and store the positions it lacks."""
     readings = load_history(spark, data_dir)
     answers = usable_answers(load(spark, data_dir, "geocoder_replies"))
     cache = cached_labels(newest_per_position(answers))

@@ -21,7 +21,8 @@ WITH ranked AS (
 )
 SELECT ranked.*, earlier.rank AS previous_rank, earlier.avg_waiting_time AS previous_avg
 FROM ranked
-LEFT JOIN ranked earlier ON earlier.city = ranked.city AND earlier.week_start = ranked.week_start - 7
+LEFT JOIN ranked earlier
+    ON earlier.city = ranked.city AND earlier.week_start = ranked.week_start - 7
 WHERE ranked.rank <= 10"""
 
 CACHED_ROUTE_RANKING_SQL = f"""
@@ -32,3 +33,14 @@ FROM ({LABELLED_READINGS_SQL}) labelled
 LEFT JOIN ({GEOCODE_CACHE_SQL}) cache USING (latitude, longitude)
 GROUP BY 1
 QUALIFY rank <= 10"""
+
+SMOOTHED_ROUTE_RANKING_SQL = f"""
+SELECT city, count(*) AS readings, avg(waiting_time) AS avg_waiting_time,
+       (sum(waiting_time) + 20 * any_value(fleet_mean)) / (count(*) + 20) AS expected_wait,
+       rank() OVER (ORDER BY expected_wait DESC)::INTEGER AS rank
+FROM (
+    SELECT *, avg(waiting_time) OVER () AS fleet_mean
+    FROM ({LABELLED_READINGS_SQL}) WHERE waiting_time >= 0
+)
+GROUP BY city
+QUALIFY rank <= 10"""

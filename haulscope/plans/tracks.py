@@ -8,8 +8,9 @@ from haulscope.functions.geo import great_circle_km
 from haulscope.functions.numbers import ratio
 from haulscope.functions.rules import MAX_GAP_SECONDS, is_heavy
 from haulscope.operators.gazetteer import Gazetteer
-from haulscope.operators.timeline import ASSET_HISTORY
+from haulscope.operators.timeline import ASSET_HISTORY, Timeline
 from haulscope.plans.readings import load_gazetteer, load_history, track_fixes
+from haulscope.session import materialize
 
 # No vehicle is faster than this, and no position is off by more than this.
 TOP_SPEED_KMH = 150.0
@@ -17,6 +18,9 @@ POSITION_ERROR_KM = 1.0
 
 _FIX = ("reading_id", "event_time", "latitude", "longitude")
 
+# Within one instant, assets arrive before any leaves.
+_AT_PLACE = Timeline(key=("place_id",), order=("moment", "leaves", "reading_id"))
+
 
 def is_too_far(km: Column, left_at: str, reached_at: str) -> Column:
     """True if no vehicle could cover the distance between the two times."""
@@ -24,7 +28,7 @@ def is_too_far(km: Column, left_at: str, reached_at: str) -> Column:
 
 
 def find_hops(readings: DataFrame) -> DataFrame:
-    """Each fix that follows another: its ``previous_`` values, ``km`` and if it is ``impossible``."""
+    """Each fix after another, with its ``previous_`` values, ``km`` and ``impossible``."""
     fixes = track_fixes(readings).select("asset_id", *_FIX, is_heavy().alias("heavy"))
     km = great_circle_km("previous_latitude", "previous_longitude", "latitude", "longitude")
     return (
@@ -62,13 +66,18 @@ def find_spikes(readings: DataFrame) -> DataFrame:
         F.struct(earlier.alias("fix"), later.alias("other"), F.lit(False).alias("arriving")),
     )
     arriving, hop = F.col("arriving"), F.struct("other.*", "km")
-    direct_km = great_circle_km("back.latitude", "back.longitude", "ahead.latitude", "ahead.longitude")
+    direct_km = great_circle_km(
+        "back.latitude", "back.longitude", "ahead.latitude", "ahead.longitude"
+    )
     return (
         find_hops(readings)
         .where("impossible")
         .select("asset_id", "km", F.inline(ends))
         .groupBy("fix.reading_id", "asset_id", "fix.event_time")
-        .agg(F.max(F.when(arriving, hop)).alias("back"), F.max(F.when(~arriving, hop)).alias("ahead"))
+        .agg(
+            F.max(F.when(arriving, hop)).alias("back"),
+            F.max(F.when(~arriving, hop)).alias("ahead"),
+        )
         .where(~is_too_far(direct_km, "back.event_time", "ahead.event_time"))
         .select(
             "reading_id",
@@ -106,6 +115,23 @@ def find_visits(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     )
 
 
+def peak_occupancy(visits: DataFrame) -> DataFrame:
+    """Per place and UTC day: its arrivals, and the most visits under way at any of them.
+
+    A running sum over arrivals and departures counts these without pairing one visit with another.
+    """
+    stays = materialize(visits.select("place_id", "reading_id", "entered_at", "left_at"))
+    moves = stays.selectExpr(
+        "place_id", "reading_id", "stack(2, entered_at, false, left_at, true) AS (moment, leaves)"
+    )
+    return (
+        _AT_PLACE.with_running(moves, sums={"present": F.expr("if(leaves, -1, 1)")})
+        .where("NOT leaves")
+        .groupBy("place_id", utc_day("moment").alias("day"))
+        .agg(F.count("*").alias("arrivals"), F.max("present").alias("peak_visits"))
+    )
+
+
 def asset_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the distance each asset drives per day, and the part of it in heavy traffic."""
     return daily_distance(load_history(spark, data_dir))
@@ -119,3 +145,8 @@ def position_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each stay of an asset around a place, with its dwell time and mean waiting time."""
     return find_visits(load_history(spark, data_dir), load_gazetteer(spark, data_dir))
+
+
+def place_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find how many assets are around each place at once per day, to size docks and yards."""
+    return peak_occupancy(place_visits(spark, data_dir))

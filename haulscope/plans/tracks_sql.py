@@ -18,7 +18,8 @@ WINDOW history AS ({HISTORY_ORDER})"""
 _KM_FROM_PREVIOUS = kilometres("back.latitude", "back.longitude", "latitude", "longitude")
 
 DAILY_DISTANCE_SQL = f"""
-SELECT asset_id, {UTC_DAY} AS day, count(*) AS hops, count(*) FILTER (impossible) AS impossible_hops,
+SELECT asset_id, {UTC_DAY} AS day, count(*) AS hops,
+       count(*) FILTER (impossible) AS impossible_hops,
        coalesce(sum(km) FILTER (NOT impossible), 0) AS distance_km,
        coalesce(sum(km) FILTER (NOT impossible AND back.traffic_status = 'Heavy'), 0) AS heavy_km
 FROM (
@@ -53,3 +54,14 @@ FROM (
 )
 WHERE place_id IS NOT NULL
 GROUP BY asset_id, visit, place_id"""
+
+PEAK_OCCUPANCY_SQL = f"""
+WITH visits AS ({PLACE_VISITS_SQL})
+SELECT place_id, {UTC_DAY} AS day, count(*) AS arrivals, max(present) AS peak_visits
+FROM (
+    SELECT place_id, arrival.entered_at AS event_time, count(*) AS present
+    FROM visits arrival JOIN visits other USING (place_id)
+    WHERE arrival.entered_at BETWEEN other.entered_at AND other.left_at
+    GROUP BY place_id, arrival.reading_id, arrival.entered_at
+)
+GROUP BY place_id, day"""

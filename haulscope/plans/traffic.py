@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import seconds_between, utc_hour_of_day
+from haulscope.functions.clock import MINUTE, seconds_between, utc_hour_of_day
 from haulscope.functions.rules import MAX_GAP_SECONDS, alert_columns, is_critical, is_delayed
 from haulscope.operators.alerts import state_changes
 from haulscope.operators.gazetteer import Gazetteer
@@ -13,6 +13,8 @@ from haulscope.plans.readings import load_gazetteer, load_history, on_timeline
 from haulscope.session import job_folder, materialize
 from haulscope.sources.tables import replace_table
 
+HOLD_OFF_MINUTES = (0, 2, 5, 10, 15, 30)
+
 
 def alerting_readings(readings: DataFrame) -> DataFrame:
     """The readings at which an asset gets stuck (``critical`` is true) or comes free again."""
@@ -60,6 +62,24 @@ def rank_congested_places(episodes: DataFrame, gazetteer: Gazetteer) -> DataFram
     return with_rank(per_city, "stuck_seconds")
 
 
+def alerts_by_hold_off(episodes: DataFrame) -> DataFrame:
+    """What is left of the alerts if each must first stay uncleared for some minutes.
+
+    ``missed_delays`` counts the delayed readings in the episodes that would then raise none.
+    """
+    is_brief = (F.col("duration_seconds") < F.col("hold_off_minutes") * MINUTE).eqNullSafe(True)
+    return (
+        episodes.withColumn("hold_off_minutes", F.explode(F.lit(list(HOLD_OFF_MINUTES))))
+        .groupBy("hold_off_minutes")
+        .agg(
+            F.count_if(~is_brief).alias("alerts"),
+            F.count_if(is_brief).alias("suppressed_alerts"),
+            F.sum(F.when(is_brief, 0).otherwise(F.col("delays"))).alias("covered_delays"),
+            F.sum(F.when(is_brief, F.col("delays")).otherwise(0)).alias("missed_delays"),
+        )
+    )
+
+
 def transition_odds(readings: DataFrame) -> DataFrame:
     """Per hour of day, how often each traffic status is followed by each status."""
     steps = ASSET_HISTORY.with_next(on_timeline(readings), "event_time", "traffic_status")
@@ -98,6 +118,11 @@ def congestion_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_congested_places(episodes, load_gazetteer(spark, data_dir))
 
 
+def alert_hold_off_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many alerts each hold-off time would spare dispatchers, and the delays it hides."""
+    return alerts_by_hold_off(find_episodes(load_history(spark, data_dir)))
+
+
 def traffic_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate for each hour of the day how likely traffic is to worsen or clear."""
     return transition_odds(load_history(spark, data_dir))

@@ -50,3 +50,14 @@ FROM (
 )
 WHERE gap <= 1800 AND from_status IS NOT NULL AND to_status IS NOT NULL
 GROUP BY hour_of_day, from_status, to_status"""
+
+ALERTS_BY_HOLD_OFF_SQL = f"""
+SELECT hold_off_minutes, count(*) FILTER (lasts) AS alerts,
+       count(*) FILTER (NOT lasts) AS suppressed_alerts,
+       coalesce(sum(delays) FILTER (lasts), 0)::BIGINT AS covered_delays,
+       coalesce(sum(delays) FILTER (NOT lasts), 0)::BIGINT AS missed_delays
+FROM (
+    SELECT *, cleared_at IS NULL OR duration_seconds >= hold_off_minutes * 60 AS lasts
+    FROM (SELECT *, unnest([0, 2, 5, 10, 15, 30]) AS hold_off_minutes FROM ({EPISODES_SQL}))
+)
+GROUP BY hold_off_minutes"""

@@ -69,7 +69,9 @@ def measure_lanes(trips: DataFrame) -> DataFrame:
     )
     quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
     durations = exact_quantiles(driven, LANE, "duration_seconds", quantiles)
-    return volumes.join(durations, LANE).select(*LANE, "trips", "assets", *quantiles, "delayed_share")
+    return volumes.join(durations, LANE).select(
+        *LANE, "trips", "assets", *quantiles, "delayed_share"
+    )
 
 
 def shipment_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,22 @@
 """Taking in a CSV upload: typing it, checking it, and telling which types its files suggest."""
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.parsing import parse_as, typed_reading
-from haulscope.schemas import READING_COLUMNS, READING_FIELDS
+from haulscope.functions.parsing import is_double, is_integer, parse_timestamp
+from haulscope.schemas import READING_COLUMNS, READING_FIELDS, READING_HEADERS
 from haulscope.session import job_folder, materialize, run_together
 from haulscope.sources.csv_export import (
     data_rows,
     filled_text,
     read_export,
-    read_export_inferred,
     restore_files,
+    typed_rows,
 )
 from haulscope.sources.tables import load, replace_counted, replace_table
 
@@ -30,51 +31,43 @@ FAULTS = {
     "bad_number": "bad_number",
 }
 
-# The types that can be inferred, narrowest first, each with the wider ones that hold it too.
-_TYPES_THAT_HOLD = {
-    "int": ("int", "bigint", "double"),
-    "bigint": ("bigint", "double"),
-    "double": ("double",),
-    "timestamp": ("timestamp",),
-}
-_TYPE_BIT = {name: 1 << place for place, name in enumerate(_TYPES_THAT_HOLD)}
-
+# The types that can be inferred, narrowest first, as bits. A value has the bit of each type that
+# holds it.
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
+_TYPE_BIT = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "timestamp": _TIMESTAMP}
 
-def ingest_export(
-    spark: SparkSession, raw_path: str, out_dir: str, infer_schema: bool = False
-) -> DataFrame:
-    """Replace the table ``readings`` in ``out_dir`` with the typed rows of the CSV files.
 
-    With ``infer_schema`` the files may have any columns, whose types Spark then guesses.
-    """
-    rows = (read_export_inferred if infer_schema else read_export)(spark, raw_path)
+def ingest_export(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the table ``readings`` in ``out_dir`` with an export's rows, and log their number."""
     stored, rows_read = replace_counted(rows, f"{out_dir}/readings")
-    log.info("Read %d rows from %s", rows_read, raw_path)
+    log.info("Read %d rows into %s/readings", rows_read, out_dir)
     return stored
 
 
-def check_rows(lines: DataFrame) -> DataFrame:
+def check_rows(lines: DataFrame, headers: Sequence[str] = READING_HEADERS) -> DataFrame:
     """Each data row with its typed fields and the ``reason`` to reject it, null if it is good."""
-    typed = data_rows(lines).select("*", *typed_reading(filled_text))
     unreadable_numbers = (
-        filled_text(field).isNotNull() & F.col(field.column).isNull()
+        filled_text(field, headers).isNotNull() & F.col(field.column).isNull()
         for field in READING_FIELDS
         if field.type in ("double", "int")
     )
     reason = (
-        F.when(F.size("fields") < len(READING_FIELDS), "short_row")
-        .when(F.size("fields") > len(READING_FIELDS), "long_row")
+        F.when(F.size("fields") < len(headers), "short_row")
+        .when(F.size("fields") > len(headers), "long_row")
         .when(F.col("asset_id").isNull(), "no_asset")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(reduce(or_, unreadable_numbers), "bad_number")
     )
     # The generator keeps a later filter on the reason from splitting and typing the line again.
-    return typed.withColumn("reason", F.explode(F.array(reason))).drop("fields")
+    checked = typed_rows(lines, headers).withColumn("reason", F.explode(F.array(reason)))
+    return checked.drop("fields")
 
 
-def validate_upload(lines: DataFrame, out_dir: str) -> DataFrame:
+def validate_upload(
+    lines: DataFrame, out_dir: str, headers: Sequence[str] = READING_HEADERS
+) -> DataFrame:
     """Write the tables ``good_rows`` and ``quarantine``, and count each file's rows by outcome."""
-    checked = check_rows(lines)
+    checked = check_rows(lines, headers)
     is_good = F.col("reason").isNull()
     good = checked.where(is_good).select("file_name", "line_no", *READING_COLUMNS)
     faulty = checked.where(~is_good).select("file_name", "line_no", "raw_line", "reason")
@@ -102,26 +95,26 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
     Each value becomes a bit mask of the types that hold it, so types combine by a bitwise AND.
     """
-    headers = F.array(*(F.lit(field.header) for field in READING_FIELDS))
-    texts = F.posexplode(F.array(*map(filled_text, READING_FIELDS))).alias("place", "text")
-    text = F.col("text")
-    holding = (
-        F.when(parse_as(text, name).isNotNull(), sum(_TYPE_BIT[wider] for wider in holders))
-        for name, holders in _TYPES_THAT_HOLD.items()
+    summaries = (
+        F.struct(
+            F.lit(field.header).alias("field"),
+            F.count(field.column).alias("filled"),
+            F.bit_and(_types_that_hold(F.col(field.column))).alias("file_mask"),
+        )
+        for field in READING_FIELDS
     )
-    mask = F.when(text.isNotNull(), F.coalesce(*holding, F.lit(0)))
-
     per_file = materialize(
         data_rows(lines)
-        .select("file_name", texts)
-        .groupBy("file_name", "place")
-        .agg(F.count("text").alias("filled"), F.bit_and(mask).alias("file_mask"))
+        .withColumns({field.column: filled_text(field) for field in READING_FIELDS})
+        .groupBy("file_name")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("file_name", F.inline("summaries"))
     )
     # One row for each of the ten fields.
-    overall = per_file.groupBy("place").agg(F.bit_and("file_mask").alias("overall_mask"))
-    return per_file.join(F.broadcast(overall), "place").select(
+    overall = per_file.groupBy("field").agg(F.bit_and("file_mask").alias("overall_mask"))
+    return per_file.join(F.broadcast(overall), "field").select(
         "file_name",
-        F.get(headers, "place").alias("field"),
+        "field",
         "filled",
         _narrowest_type("file_mask").alias("inferred_type"),
         _narrowest_type("overall_mask").alias("overall_type"),
@@ -131,7 +124,7 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the uploaded CSV export into a typed Parquet table of readings."""
     raw_path = restore_files(load(spark, data_dir, "telemetry_csv"), job_folder(spark))
-    return ingest_export(spark, raw_path, job_folder(spark, out_dir))
+    return ingest_export(read_export(spark, raw_path), job_folder(spark, out_dir))
 
 
 def csv_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -144,6 +137,20 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_field_types(load(spark, data_dir, "telemetry_csv"))
 
 
+def _types_that_hold(text: Column) -> Column:
+    whole_number = (
+        F.when(text.try_cast("int").isNotNull(), _INT | _BIGINT | _DOUBLE)
+        .when(text.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
+        .otherwise(_DOUBLE)
+    )
+    return (
+        F.when(is_integer(text), whole_number)
+        .when(is_double(text), _DOUBLE)
+        .when(parse_timestamp(text).isNotNull(), _TIMESTAMP)
+        .when(text.isNotNull(), 0)
+    )
+
+
 def _narrowest_type(mask: str) -> Column:
     fitting = (F.when(F.col(mask).bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BIT.items())
     return F.coalesce(*fitting, F.lit("string"))

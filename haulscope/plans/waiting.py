@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.clock import shifted, utc_day
 from haulscope.operators.gazetteer import Gazetteer
-from haulscope.operators.ranking import exact_quantiles
+from haulscope.operators.ranking import exact_quantiles, value_at, with_cumulative_counts
 from haulscope.operators.skew import Lookup
 from haulscope.operators.wait_windows import WINDOW_SECONDS, wait_reports, wait_totals
 from haulscope.plans.readings import load_gazetteer, load_history, on_timeline
@@ -14,9 +14,6 @@ from haulscope.sources.tables import write_partitions
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# A percentile's rank is off by at most one part in this many.
-PERCENTILE_ACCURACY = 2000
-
 # A place is judged once it has this many waits; an outlier lies this many quartile ranges above q3.
 MIN_WAITS_PER_PLACE = 20
 FENCE_RANGES = 3
@@ -27,7 +24,6 @@ def find_wait_outliers(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     waits = readings.where(F.col("waiting_time").isNotNull()).select(
         "reading_id", "asset_id", "latitude", "longitude", "waiting_time"
     )
-    gazetteer.materialize()
     placed = gazetteer.nearest(waits)
     quartiles = exact_quantiles(placed, ["place_id"], "waiting_time", {"q1": 0.25, "q3": 0.75})
     judged = Lookup(quartiles.where(F.col("n") >= MIN_WAITS_PER_PLACE), ["place_id"])
@@ -39,23 +35,26 @@ def find_wait_outliers(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     )
 
 
-def estimate_wait_percentiles(readings: DataFrame) -> DataFrame:
-    """Median and tail of waiting time per asset and for the fleet, from mergeable sketches."""
-    estimates = F.percentile_approx("waiting_time", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+def wait_percentiles(readings: DataFrame) -> DataFrame:
+    """Median and tail of waiting time per asset and for the fleet, by nearest rank.
+
+    Waits are whole minutes, so their histogram is smaller than a quantile sketch, adds up in
+    parallel and has no error.
+    """
+    group, wait = ["scope", "asset_id"], "waiting_time"
+    histograms = (
+        readings.where(F.col(wait).isNotNull())
+        .groupBy("asset_id", wait)
+        .count()
+        .selectExpr(wait, "count", "stack(2, 'asset', asset_id, 'fleet') AS (scope, asset_id)")
+        .groupBy(*group, wait)
+        .agg(F.sum("count").alias("count"))
+    )
+    places = {name: F.ceil(F.col("n") * share) - 1 for name, share in PERCENTILES.items()}
     return (
-        readings.where(F.col("waiting_time").isNotNull())
-        .rollup("asset_id")
-        .agg(
-            F.when(F.grouping("asset_id") == 1, "fleet").otherwise("asset").alias("scope"),
-            F.count("*").alias("n"),
-            estimates.alias("estimates"),
-        )
-        .select(
-            "scope",
-            "asset_id",
-            "n",
-            *(F.get("estimates", place).alias(name) for place, name in enumerate(PERCENTILES)),
-        )
+        with_cumulative_counts(histograms, group, wait)
+        .groupBy(*group, "n")
+        .agg(*(value_at(wait, place).alias(name) for name, place in places.items()))
     )
 
 
@@ -76,5 +75,5 @@ def wait_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_wait_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of waiting time, which averages hide."""
-    return estimate_wait_percentiles(load_history(spark, data_dir))
+    """Give the median and tail of waiting time per asset and for the fleet, which averages hide."""
+    return wait_percentiles(load_history(spark, data_dir))

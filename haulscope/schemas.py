@@ -1,7 +1,10 @@
 """The declared shape of every input. No job infers a schema unless that is its purpose."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.sql.types import StringType, StructField, StructType
+
 
 class Field(NamedTuple):
     """One field of a reading: its name in CSV headers and JSON messages, its column and type."""
@@ -11,9 +14,11 @@ class Field(NamedTuple):
     type: str
 
 
+TIME_FIELD = Field("Timestamp", "event_time", "timestamp")
+
 # The ten fields that a tracker sends, in the order of the CSV export.
 READING_FIELDS = (
-    Field("Timestamp", "event_time", "timestamp"),
+    TIME_FIELD,
     Field("Asset_ID", "asset_id", "string"),
     Field("Latitude", "latitude", "double"),
     Field("Longitude", "longitude", "double"),
@@ -28,9 +33,6 @@ READING_HEADERS = tuple(field.header for field in READING_FIELDS)
 READING_COLUMNS = tuple(field.column for field in READING_FIELDS)
 READING_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in READING_FIELDS)
 
-# A reading as it travels, in a CSV row or a JSON message: every field is text.
-WIRE_SCHEMA = ", ".join(f"`{header}` string" for header in READING_HEADERS)
-
 MESSAGE_SCHEMA = "msg_offset bigint, arrived_at timestamp, payload string"
 
 TABLE_SCHEMAS = {
@@ -50,3 +52,8 @@ TABLE_SCHEMAS = {
         "http_status int, reply_body string"
     ),
 }
+
+
+def wire_schema(headers: Iterable[str] = READING_HEADERS) -> StructType:
+    """Fields as they travel, in a CSV row or a JSON message: each one is text."""
+    return StructType([StructField(header, StringType()) for header in headers])

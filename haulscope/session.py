@@ -15,6 +15,16 @@ MAX_BROADCAST_BYTES = "spark.haulscope.maxBroadcastBytes"
 
 _SETTING_DEFAULTS = {ROWS_PER_SLICE: 50_000, MAX_BROADCAST_BYTES: 256 * 1024 * 1024}
 
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one lets time filters skip Parquet row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column operation takes longer than a small micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "haulscope",
@@ -22,13 +32,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        # Unlike the default encoding, this one lets time filters skip Parquet row groups.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -37,6 +42,12 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_SETTING_DEFAULTS[name])))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that this session's shuffles begin with."""
+    widest = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(widest or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

@@ -1,4 +1,10 @@
-"""The CSV export, either as files or as a table with one row per line."""
+"""The CSV export, either as files or as a table with one row per line.
+
+Wherever ``headers`` is taken, it declares the export's columns in their order. Fields are found by
+name, so an export may have further columns, and a field that it lacks is null.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +12,7 @@ from pyspark.sql import functions as F
 from haulscope.functions.parsing import split_csv_line, typed_reading
 from haulscope.operators.skew import Lookup
 from haulscope.operators.timeline import Timeline
-from haulscope.schemas import READING_FIELDS, READING_HEADERS, WIRE_SCHEMA, Field
+from haulscope.schemas import READING_HEADERS, Field, wire_schema
 from haulscope.session import materialize
 
 # A restored file is cut into parts of this many lines, so that no task writes a huge file alone.
@@ -16,18 +22,29 @@ LINES_PER_PART = 1_000_000
 _RESTORED_FROM = "restored_from"
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings, with their ``file_name``, from CSV files that each begin with a header.
+def read_headers(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of the CSV files at ``path``."""
+    return _csv_reader(spark).option("recursiveFileLookup", True).csv(path).columns
+
+
+def read_export(
+    spark: SparkSession, path: str, headers: Sequence[str] = READING_HEADERS
+) -> DataFrame:
+    """Typed readings, with their ``file_name``. A file with another header fails the job.
 
     Fields are read as text and typed afterwards, so one bad value costs that value and not the
     row, and a file is typed by the very rules that apply to a message on the topic.
     """
-    rows = _csv_reader(spark).schema(WIRE_SCHEMA).csv(path)
+    rows = _csv_reader(spark).option("enforceSchema", False).schema(wire_schema(headers)).csv(path)
     if _RESTORED_FROM in rows.columns:
         file_name = F.url_decode(F.substring_index(_RESTORED_FROM, "@", 1))
     else:
         file_name = F.col("_metadata.file_name")
-    return rows.select(file_name.alias("file_name"), *typed_reading(lambda f: F.col(f.header)))
+
+    def text_of(field: Field) -> Column:
+        return F.col(field.header) if field.header in headers else _no_text()
+
+    return rows.select(file_name.alias("file_name"), *typed_reading(text_of))
 
 
 def read_export_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -77,23 +94,25 @@ def data_rows(lines: DataFrame) -> DataFrame:
     return lines.where(is_data).withColumn("fields", split_csv_line(F.col("raw_line")))
 
 
-def field_text(field: Field) -> Column:
-    """A data row's text for one field, as written; null if the row is too short to have it."""
-    return F.get("fields", READING_FIELDS.index(field))
+def filled_text(field: Field, headers: Sequence[str] = READING_HEADERS) -> Column:
+    """A data row's text for one field, as written; null if it is empty or missing."""
+    if field.header not in headers:
+        return _no_text()
+    return F.expr(f"nullif(get(fields, {headers.index(field.header)}), '')")
 
 
-def filled_text(field: Field) -> Column:
-    """Like :func:`field_text`, but null for an empty field too."""
-    return F.when(field_text(field) != "", field_text(field))
+def typed_rows(lines: DataFrame, headers: Sequence[str] = READING_HEADERS) -> DataFrame:
+    """The :func:`data_rows`, each with the ten typed columns of its reading."""
+    return data_rows(lines).select("*", *typed_reading(lambda field: filled_text(field, headers)))
 
 
 def restore_files(lines: DataFrame, path: str) -> str:
     """Write a line table back as CSV files under ``path``, and return that path."""
-    part = F.floor(F.col("line_no") / LINES_PER_PART)
-    origin = F.concat_ws("@", F.url_encode("file_name"), part).alias(_RESTORED_FROM)
+    lines = lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
+    origin = F.concat_ws("@", F.url_encode("file_name"), "part").alias(_RESTORED_FROM)
     header = F.lit(",".join(READING_HEADERS)).alias("raw_line")
 
-    headers = lines.select(origin, header).distinct()
+    headers = lines.select("file_name", "part").distinct().select(origin, header)
     body = lines.where(F.col("line_no") != 1).select(origin, "line_no", "raw_line")
     (
         body.unionByName(headers, allowMissingColumns=True)
@@ -110,3 +129,7 @@ def restore_files(lines: DataFrame, path: str) -> str:
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("header", True).option("escape", '"')
+
+
+def _no_text() -> Column:
+    return F.lit(None).cast("string")

@@ -60,7 +60,9 @@ def days_of(rows: DataFrame) -> list[date]:
     return sorted(row.day for row in days.collect())
 
 
-def read_days(spark: SparkSession, path: str, days: Iterable[date], schema: StructType) -> DataFrame:
+def read_days(
+    spark: SparkSession, path: str, days: Iterable[date], schema: StructType
+) -> DataFrame:
     """The given days of a table stored by ``day``, without listing the files of any other day."""
     wanted = {f"day={day.isoformat()}" for day in days}
     folders = [f"{path}/{name}" for name in Files(spark).names_in(path) if name in wanted]

@@ -4,19 +4,22 @@ A message has a unique ``msg_offset``, the time ``arrived_at`` and a JSON ``payl
 each micro-batch to hold later arrivals than the one before. Inside a batch any order will do.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.parsing import typed_reading
+from haulscope.functions.parsing import parse_as
 from haulscope.operators.strict_json import is_json_value, with_json_object
-from haulscope.schemas import MESSAGE_SCHEMA, WIRE_SCHEMA
+from haulscope.schemas import MESSAGE_SCHEMA, READING_FIELDS
 
 # Kafka counts offsets per partition. The partition number goes into these low bits of msg_offset.
 _PARTITION_BITS = 16
 
+MESSAGES_PER_PORTION = 10_000_000
+
 
 class Topic(Protocol):
     """A source of messages."""
@@ -69,9 +72,10 @@ class KafkaTopic:
         return options
 
     def send(self, messages: DataFrame) -> None:
-        """Produce a table of messages."""
+        """Produce a stored table of messages, keeping each asset's in order."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        to_kafka(messages).write.format("kafka").options(**options).save()
+        for portion in in_portions(messages):
+            to_kafka(portion).write.format("kafka").options(**options).save()
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -83,11 +87,19 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def in_portions(messages: DataFrame, size: int = MESSAGES_PER_PORTION) -> Iterator[DataFrame]:
+    """All messages, in consecutive ranges of ``size`` offsets. Gaps between them are skipped."""
+    offset, rest = F.col("msg_offset"), messages
+    while (first := rest.agg(F.min(offset)).first()[0]) is not None:
+        yield messages.where(offset.between(first, first + size - 1))
+        rest = messages.where(offset >= first + size)
+
+
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Messages as rows for Spark's Kafka sink, keyed by asset.
 
-    Kafka keeps order only among the messages of one key from one producer. So, unlike anywhere
-    else, all of an asset's messages must stream through the same task, sorted by offset.
+    Kafka keeps order only among the messages of one key from one producer, so an asset's messages
+    pass through one task. Give this one of :func:`in_portions` at a time to keep that task small.
     """
     return (
         messages.withColumn("key", F.get_json_object("payload", "$.Asset_ID"))
@@ -97,17 +109,22 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_records(messages: DataFrame, *kept: str) -> DataFrame:
-    """The usable messages, those that are one JSON object with an Asset_ID, as typed readings.
+def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
+    """Add ``asset_id`` and the named columns of the reading, or all ten if none is named.
 
-    Each keeps its ``msg_offset``, its ``arrived_at`` and any further columns named in ``kept``.
+    Naming only what a job reads saves much of the parsing. A message is usable if it is one JSON
+    object with an Asset_ID, so ``asset_id`` is null for exactly the others.
     """
-    fields = typed_reading(lambda field: F.col("body")[field.header])
-    return (
-        _with_body(messages)
-        .where(F.col("body.Asset_ID").isNotNull())
-        .select("msg_offset", "arrived_at", *fields, *kept)
-    )
+    wanted = {"asset_id", *columns}
+    fields = [field for field in READING_FIELDS if not columns or field.column in wanted]
+    typed = (parse_as(F.col(f"body.{f.header}"), f.type).alias(f.column) for f in fields)
+    parsed = with_json_object(messages, "payload", (field.header for field in fields), "body")
+    return parsed.select("msg_offset", "arrived_at", "payload", *typed)
+
+
+def decode_records(messages: DataFrame, *columns: str) -> DataFrame:
+    """The usable messages as typed readings, each with its ``msg_offset`` and ``arrived_at``."""
+    return decode_messages(messages, *columns).where("asset_id IS NOT NULL").drop("payload")
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -119,11 +136,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         .otherwise("bad_json")
     )
     return (
-        _with_body(messages)
-        .where(F.col("body.Asset_ID").isNull())
+        with_json_object(messages, "payload", ["Asset_ID"], "body")
+        .where("body.Asset_ID IS NULL")
         .select("msg_offset", "arrived_at", "payload", reason.alias("reason"))
     )
-
-
-def _with_body(messages: DataFrame) -> DataFrame:
-    return with_json_object(messages, "payload", WIRE_SCHEMA, "body")

@@ -12,15 +12,16 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.rules import alert_columns, is_critical
+from haulscope.functions.rules import STATUS_COLUMNS, alert_columns, is_critical
 from haulscope.operators.alerts import state_changes, stuck_after
 from haulscope.operators.timeline import ASSET_ARRIVALS
 from haulscope.plans.readings import load_history, on_timeline
 from haulscope.session import cached, run_together
 from haulscope.sources.batches import BatchTable
 from haulscope.sources.topic import decode_records
-from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
+from haulscope.streaming.job import CATCH_UP, INITIAL_VERSION, Feed, StreamJob
 
+ALERT_INPUT = ("event_time", *STATUS_COLUMNS)
 ALERT_SCHEMA = (
     "msg_offset bigint, asset_id string, event_time timestamp, alert_type string, message string"
 )
@@ -28,9 +29,6 @@ ALERT_SCHEMA = (
 DEFAULT_FIRST_START = datetime(2024, 3, 4, 8, tzinfo=UTC)
 DEFAULT_HANDOVER = datetime(2024, 3, 3, 12, tzinfo=UTC)
 
-# The version of a state table that precedes the first micro-batch.
-INITIAL_VERSION = -1
-
 # Takes a micro-batch's records, those of them that change their asset's state, and its number.
 ChangeHandler = Callable[[DataFrame, DataFrame, int], None]
 
@@ -38,14 +36,13 @@ ChangeHandler = Callable[[DataFrame, DataFrame, int], None]
 def track_states(
     job: StreamJob,
     records: DataFrame,
-    columns: list[str],
     handle: ChangeHandler,
     initially_stuck: DataFrame | None = None,
 ) -> None:
     """Follow each asset's state through the stream and pass every batch's changes to ``handle``.
 
-    Its rows have ``msg_offset``, ``arrived_at``, ``asset_id``, ``critical`` and ``columns``.
-    ``initially_stuck`` is read on the job's first start only.
+    In its rows the boolean ``critical`` has replaced the ``STATUS_COLUMNS``. A row without an asset
+    changes no state. ``initially_stuck`` is read on the job's first start only.
     """
     stuck = job.snapshot("state/stuck_assets", "asset_id string")
     if initially_stuck is not None and stuck.version() is None:
@@ -53,16 +50,15 @@ def track_states(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         before = stuck.read(before=batch_id)
-        with cached(batch), cached(state_changes(batch, ASSET_ARRIVALS, before)) as changes:
+        changes = state_changes(batch.where("asset_id IS NOT NULL"), ASSET_ARRIVALS, before)
+        with cached(batch), cached(changes):
             run_together(
                 job.spark,
                 lambda: handle(batch, changes, batch_id),
                 lambda: stuck.write(stuck_after(before, changes), batch_id),
             )
 
-    states = records.select(
-        "msg_offset", "arrived_at", "asset_id", is_critical().alias("critical"), *columns
-    )
+    states = records.withColumn("critical", is_critical()).drop(*STATUS_COLUMNS)
     job.each_batch(states, "alerts", step)
 
 
@@ -80,7 +76,7 @@ def start_alerts(
     def publish(_: DataFrame, changes: DataFrame, batch_id: int) -> None:
         alerts.write(as_alerts(changes), batch_id)
 
-    track_states(job, records, ["event_time"], publish, initially_stuck)
+    track_states(job, records, publish, initially_stuck)
     return alerts
 
 
@@ -100,9 +96,9 @@ def stuck_at(readings: DataFrame, moment: datetime) -> DataFrame:
 def traffic_alerts_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
-    """Alert once when an asset in transit gets stuck in heavy traffic, and once when that clears."""
+    """Alert once when an asset in transit gets stuck in heavy traffic, and once when it clears."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        alerts = start_alerts(job, job.records())
+        alerts = start_alerts(job, job.records(*ALERT_INPUT))
     return alerts.read()
 
 
@@ -136,4 +132,4 @@ def traffic_alerts_warm_start(
 def _records_since_first_start(job: StreamJob, start_at: datetime) -> DataFrame:
     """The first start's position is saved, so a restart with a later one skips nothing."""
     saved = job.first_time_setting("start_at", start_at)
-    return decode_records(job.messages().where(F.col("arrived_at") >= saved))
+    return decode_records(job.messages().where(F.col("arrived_at") >= saved), *ALERT_INPUT)

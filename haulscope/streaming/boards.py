@@ -14,8 +14,7 @@ from haulscope.plans.readings import load_gazetteer, load_history
 from haulscope.plans.routes import slowest_places
 from haulscope.plans.scores import TOTALS_SCHEMA, score_columns, summed_totals, usage_totals
 from haulscope.session import cached
-from haulscope.streaming.alerts import INITIAL_VERSION
-from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
+from haulscope.streaming.job import CATCH_UP, INITIAL_VERSION, Feed, StreamJob
 from haulscope.streaming.settling import SettlingTable, stream_clock
 from haulscope.streaming.windows import ALLOWED_SKEW_SECONDS
 
@@ -26,6 +25,8 @@ _LATEST_SCHEMA = (
     "asset_id string, event_time timestamp, arrived_at timestamp, msg_offset bigint, "
     "latitude double, longitude double, shipment_status string, traffic_status string"
 )
+_SERVED_SCHEMA = f"asset_id string, {TOTALS_SCHEMA}, live_readings bigint"
+_BOARD_SCHEMA = f"day date, {REASON} string, count bigint, position int"
 
 
 def newest_per_asset(stored: DataFrame, records: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def newest_per_asset(stored: DataFrame, records: DataFrame) -> DataFrame:
 def layer_totals(readings: DataFrame, is_live: bool) -> DataFrame:
     """Per asset, the totals behind its score, and how many of these readings came live."""
     return readings.groupBy("asset_id").agg(
-        *usage_totals(finite("asset_utilization")), F.count_if(F.lit(is_live)).alias("live_readings")
+        *usage_totals(finite("asset_utilization")),
+        F.count_if(F.lit(is_live)).alias("live_readings"),
     )
 
 
@@ -70,13 +72,14 @@ def asset_latest_state_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:
     """Keep a live table of each asset's newest position and status."""
-    shown = ["msg_offset", "event_time", "latitude", "longitude", "shipment_status", "traffic_status"]
+    shown = ["event_time", "latitude", "longitude", "shipment_status", "traffic_status"]
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         latest = job.snapshot("latest_states", _LATEST_SCHEMA)
         credible = seconds_between("arrived_at", "event_time") <= ALLOWED_SKEW_SECONDS
-        records = job.records().where(credible).select("asset_id", "arrived_at", *shown)
-        job.keep_up(records, "latest_states", latest, newest_per_asset)
-    return latest.read().select("asset_id", *shown, is_critical().alias("is_critical"))
+        job.keep_up(job.records(*shown).where(credible), "latest_states", latest, newest_per_asset)
+    return latest.read().select(
+        "asset_id", "msg_offset", *shown, is_critical().alias("is_critical")
+    )
 
 
 def serving_asset_scores(
@@ -90,11 +93,11 @@ def serving_asset_scores(
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         cutoff = job.first_time_setting("cutoff", cutoff)
         is_live = F.col("event_time") >= cutoff
-        totals = job.snapshot("asset_totals", f"asset_id string, {TOTALS_SCHEMA}, live_readings bigint")
+        totals = job.snapshot("asset_totals", _SERVED_SCHEMA)
         if totals.version() is None:
             settled = load_history(spark, data_dir).where(F.col("event_time").isNull() | ~is_live)
             totals.write(layer_totals(settled, is_live=False), INITIAL_VERSION)
-        live = job.records().where(is_live).select("asset_id", "asset_utilization", "logistics_delay")
+        live = job.records("event_time", "asset_utilization", "logistics_delay").where(is_live)
         job.keep_up(live, "asset_totals", totals, add_live_totals)
     batch_readings = (F.col("readings") - F.col("live_readings")).alias("batch_readings")
     return totals.read().select("asset_id", batch_readings, "live_readings", *score_columns())
@@ -108,9 +111,9 @@ def top_delay_reasons_stream(
     A record counts however late it comes, so the counts per day and reason never expire.
     """
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        boards = job.snapshot("reason_boards", f"day date, {REASON} string, count bigint, position int")
+        boards = job.snapshot("reason_boards", _BOARD_SCHEMA)
         counts = (
-            explained_delays(job.records())
+            explained_delays(job.records("event_time", "logistics_delay", REASON))
             .where((F.col(REASON) != "") & F.col("event_time").isNotNull())
             .groupBy(utc_day("event_time").alias("day"), REASON)
             .count()
@@ -124,10 +127,10 @@ def route_ranking_stream(
 ) -> DataFrame:
     """Name the place of each live reading and rank the ten slowest places of every hour."""
     gazetteer = load_gazetteer(spark, data_dir)
-    gazetteer.materialize()
 
     def rank(totals: DataFrame) -> DataFrame:
-        return slowest_places(totals.withColumn("avg_waiting_time", ratio("total_wait", "n")), "hour_start")
+        means = totals.withColumn("avg_waiting_time", ratio("total_wait", "n"))
+        return slowest_places(means, "hour_start")
 
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         rankings = SettlingTable(
@@ -154,7 +157,6 @@ def route_ranking_stream(
                 is_past = F.col("hour_start") < floor_time(stream_clock(batch), HOUR)
                 rankings.write(totals, is_past, batch_id)
 
-        usable = job.records().where(finite("waiting_time").isNotNull())
-        columns = ["msg_offset", "arrived_at", "latitude", "longitude", "waiting_time"]
-        job.each_batch(usable.select(columns), "hourly_rankings", handle)
+        records = job.records("latitude", "longitude", "waiting_time")
+        job.each_batch(records.where(finite("waiting_time").isNotNull()), "hourly_rankings", handle)
     return rankings.read()

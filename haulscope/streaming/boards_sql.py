@@ -20,7 +20,8 @@ QUALIFY row_number() OVER (
     PARTITION BY asset_id ORDER BY event_time DESC, arrived_at DESC, msg_offset DESC) = 1"""
 
 SERVED_SCORES_SQL = f"""
-SELECT asset_id, count(*) FILTER (NOT live) AS batch_readings, count(*) FILTER (live) AS live_readings,
+SELECT asset_id, count(*) FILTER (NOT live) AS batch_readings,
+       count(*) FILTER (live) AS live_readings,
        {half_up("avg(asset_utilization) FILTER (isfinite(asset_utilization))")}
            AS avg_utilization_score,
        {DELAYS} AS total_delay_count

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import MINUTE, floor_time, seconds_between, shifted
-from haulscope.functions.rules import is_delayed
+from haulscope.functions.rules import STATUS_COLUMNS, is_delayed
 from haulscope.operators.follow_up import END_OF_INSTANT, follow_up
 from haulscope.operators.wait_windows import WINDOW_SECONDS
 from haulscope.session import cached, run_together
@@ -67,7 +67,8 @@ def match_delay_reports(pending: DataFrame, records: DataFrame, changes: DataFra
 
 def extend_fleet_level(last_window: DataFrame, records: DataFrame, changes: DataFrame) -> DataFrame:
     """The series of stuck assets from its last stored window up to the batch's newest record."""
-    window_end = shifted(floor_time("arrived_at", WINDOW_SECONDS), WINDOW_SECONDS).alias("window_end")
+    window_start = floor_time("arrived_at", WINDOW_SECONDS)
+    window_end = shifted(window_start, WINDOW_SECONDS).alias("window_end")
     step = F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
     every_window = (
         records.select(window_end)
@@ -117,7 +118,7 @@ def stuck_escalation_stream(
                     lambda: pending.write(watched.where("NOT overdue"), batch_id),
                 )
 
-        track_states(job, job.records(), [], handle)
+        track_states(job, job.records(*STATUS_COLUMNS), handle)
     return escalations.read()
 
 
@@ -138,7 +139,8 @@ def alert_delay_join_stream(
             expired = stream_clock(records) > shifted("raised_at", FOLLOW_UP_SECONDS)
             matches.write(watched, expired, batch_id)
 
-        track_states(job, job.records(), ["logistics_delay", "logistics_delay_reason"], handle)
+        columns = (*STATUS_COLUMNS, "logistics_delay", "logistics_delay_reason")
+        track_states(job, job.records(*columns), handle)
     return matches.read()
 
 
@@ -153,7 +155,7 @@ def critical_assets_stream(
             windows = extend_fleet_level(series.left_open(batch_id), records, changes)
             series.write(windows, F.col("window_end") <= stream_clock(records), batch_id)
 
-        track_states(job, job.records(), [], handle)
+        track_states(job, job.records(*STATUS_COLUMNS), handle)
     return series.read()
 
 

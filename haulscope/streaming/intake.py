@@ -1,29 +1,34 @@
-"""The way in from the topic: decoding, dead letters, resends, and the archive for the batch layer."""
+"""The way in from the topic: decoding, dead letters, resends, feed health and the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulscope.functions.clock import utc_day
+from haulscope.functions.clock import seconds_between, utc_day
+from haulscope.operators.wait_windows import WINDOW_SECONDS
 from haulscope.plans.history import IDENTITY
 from haulscope.plans.readings import load_history, on_days
-from haulscope.schemas import READING_COLUMNS, READING_SCHEMA
+from haulscope.schemas import MESSAGE_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from haulscope.session import cached, run_together
 from haulscope.sources.files import Files
 from haulscope.sources.tables import days_of, no_rows, read_days, write_partitions
-from haulscope.sources.topic import dead_letters, decode_records
+from haulscope.sources.topic import dead_letters, decode_messages
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
-from haulscope.streaming.windows import with_session_clock
+from haulscope.streaming.windows import timing_fault, with_arrival_clock, with_session_clock
 
 RESEND_GAP = "10 minutes"
 
-KEPT_SCHEMA = "msg_offset bigint, arrived_at timestamp, asset_id string, resends bigint, payload string"
+KEPT_SCHEMA = f"{MESSAGE_SCHEMA}, asset_id string, resends bigint"
+HEALTH_SCHEMA = (
+    "window_end timestamp, messages bigint, rejected bigint, untimed bigint, late bigint, "
+    "early bigint, max_lag_seconds double"
+)
 
 
 def resend_chains(messages: DataFrame) -> DataFrame:
     """Equal payloads that follow each other within ten minutes, as one session per chain."""
     return (
-        with_session_clock(decode_records(messages, "payload"))
+        with_session_clock(decode_messages(messages, "asset_id").where("asset_id IS NOT NULL"))
         .groupBy("payload", "asset_id", F.session_window("arrived_at", RESEND_GAP))
         .agg(
             F.min(F.struct("arrived_at", "msg_offset")).alias("original"),
@@ -32,6 +37,22 @@ def resend_chains(messages: DataFrame) -> DataFrame:
     )
 
 
+def feed_health(messages: DataFrame) -> DataFrame:
+    """Per five minutes of arrival: the messages, those with each fault, and the longest lag."""
+    fault = F.when(F.col("asset_id").isNull(), "rejected").otherwise(timing_fault())
+    lag = F.when(F.col("asset_id").isNotNull(), seconds_between("event_time", "arrived_at"))
+    faults = ("rejected", "untimed", "late", "early")
+    return (
+        with_arrival_clock(decode_messages(messages, "event_time"))
+        .groupBy(F.window("arrived_at", f"{WINDOW_SECONDS} seconds"))
+        .agg(
+            F.count("*").alias("messages"),
+            *(F.count_if(fault == name).alias(name) for name in faults),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )
+
+
 class Archive:
     """Live readings that the history lacks, stored by day and, inside a day, by micro-batch."""
 
@@ -107,6 +128,20 @@ def topic_dedup_stream(
     return kept.read().drop("payload")
 
 
+def topic_health_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = CATCH_UP
+) -> DataFrame:
+    """Count rejected, untimed, late and early messages every five minutes, to spot a sick feed."""
+    with StreamJob(spark, data_dir, out_dir, feed) as job:
+        health = job.table("feed_health", HEALTH_SCHEMA)
+
+        def publish(windows: DataFrame, batch_id: int) -> None:
+            health.write(windows.withColumn("window_end", F.col("window.end")), batch_id)
+
+        job.publish_windows(feed_health(job.messages()), "feed_health", publish)
+    return health.read()
+
+
 def topic_archive_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = CATCH_UP
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """What :mod:`haulscope.streaming.intake` computes, in DuckDB SQL."""
 
-from haulscope.functions.expressions_sql import READING, UTC_DAY, seconds
+from haulscope.functions.expressions_sql import READING, UTC_DAY, seconds, window_start
 from haulscope.sources.topic_sql import RECORDS_SQL
 
 MESSAGES_WITHOUT_RESENDS_SQL = f"""
@@ -22,3 +22,15 @@ SELECT msg_offset, {UTC_DAY} AS day, {READING}
 FROM ({RECORDS_SQL}) ANTI JOIN telemetry USING (asset_id, event_time)
 WHERE event_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY asset_id, event_time ORDER BY arrived_at, msg_offset) = 1"""
+
+FEED_HEALTH_SQL = f"""
+SELECT to_timestamp({window_start("arrived_at")} + 300) AS window_end, count(*) AS messages,
+       count(*) - count(asset_id) AS rejected, count(asset_id) - count(lag_seconds) AS untimed,
+       count(*) FILTER (lag_seconds > 600) AS late, count(*) FILTER (lag_seconds < -600) AS early,
+       max(lag_seconds) AS max_lag_seconds
+FROM telemetry_topic
+LEFT JOIN (
+    SELECT msg_offset, asset_id, {seconds("event_time", "arrived_at")} AS lag_seconds
+    FROM ({RECORDS_SQL})
+) USING (msg_offset)
+GROUP BY window_end"""

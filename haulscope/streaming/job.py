@@ -16,6 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructField, StructType
 
 from haulscope.session import job_folder, overridden
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# The version of a snapshot table that precedes the first micro-batch.
+INITIAL_VERSION = -1
+
 # Merge sessions inside each task first, so that a hot key does not shuffle all its records.
 _QUERY_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -63,7 +67,7 @@ class StreamJob:
         self.feed = feed
         self._folder = job_folder(spark, out_dir)
         self._topic = feed.topic or FolderTopic(table_path(data_dir, "telemetry_topic"))
-        self._queries: list[StreamingQuery] = []
+        self._queries: dict[str, StreamingQuery] = {}
         self._after_stop: list[Callable[[], None]] = []
 
     def __enter__(self) -> Self:
@@ -79,7 +83,7 @@ class StreamJob:
             if error is None:
                 self._wait()
         finally:
-            for query in self._queries:
+            for query in self._queries.values():
                 query.stop()
         if error is None:
             for finish in self._after_stop:
@@ -89,9 +93,9 @@ class StreamJob:
         """The topic's raw messages, as a stream."""
         return self._topic.stream(self.spark)
 
-    def records(self) -> DataFrame:
-        """The topic's usable messages as typed readings, as a stream."""
-        return decode_records(self.messages())
+    def records(self, *columns: str) -> DataFrame:
+        """The topic's usable messages as a stream of readings, with the named columns or all."""
+        return decode_records(self.messages(), *columns)
 
     def path(self, name: str) -> str:
         """A place in the job's folder."""
@@ -123,12 +127,17 @@ class StreamJob:
 
     def each_batch(
         self, rows: DataFrame, name: str, handle: BatchHandler, mode: str = "append"
-    ) -> StreamingQuery:
+    ) -> None:
         """Pass each micro-batch to ``handle``, which must tolerate getting a batch twice."""
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name)
+        self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name)
 
     def keep_up(
-        self, rows: DataFrame, name: str, table: SnapshotTable, merge: Callable[..., DataFrame], mode: str = "append"
+        self,
+        rows: DataFrame,
+        name: str,
+        table: SnapshotTable,
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+        mode: str = "append",
     ) -> None:
         """Replace ``table`` with ``merge(stored, batch)``, once for each micro-batch."""
 
@@ -147,12 +156,11 @@ class StreamJob:
         ``publish`` gets the columns of ``totals`` and ``closed``. Each aggregate must be one that
         is its own state, such as count, sum, min or max.
         """
-        query = self.each_batch(
-            totals, name, lambda rows, batch_id: publish(rows.withColumn("closed", F.lit(True)), batch_id)
-        )
+
+        def publish_closed_windows(rows: DataFrame, batch_id: int) -> None:
+            publish(rows.withColumn("closed", F.lit(True)), batch_id)
 
         def publish_open_windows() -> None:
-            _warn_of_late_rows(query, name)
             commits = Files(self.spark).names_in(f"{self._checkpoint(name)}/commits")
             last_batch = max((int(entry) for entry in commits if entry.isdigit()), default=None)
             if last_batch is not None:
@@ -160,41 +168,55 @@ class StreamJob:
                 rows = _state_as_rows(reader.load(self._checkpoint(name)), totals.schema)
                 publish(rows.withColumn("closed", F.lit(False)), last_batch + 1)
 
+        self.each_batch(totals, name, publish_closed_windows)
         self._after_stop.append(publish_open_windows)
 
     def _checkpoint(self, name: str) -> str:
         return self.path(f"checkpoints/{name}")
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, name: str) -> None:
         if self.feed.interval:
             writer = writer.trigger(processingTime=self.feed.interval)
         else:
             writer = writer.trigger(availableNow=True)
         with overridden(self.spark, _QUERY_SETTINGS):
             query = writer.option("checkpointLocation", self._checkpoint(name)).start()
-        self._queries.append(query)
-        return query
+        self._queries[name] = query
 
     def _wait(self) -> None:
         deadline = time.monotonic() + (self.feed.run_seconds or float("inf"))
-        running = self._queries
+        running, logged_batch = dict(self._queries), {}
         while running and time.monotonic() < deadline:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for name, query in list(running.items()):
+                if query.awaitTermination(_POLL_SECONDS):
+                    del running[name]
+                for progress in _progress_after(query, logged_batch.get(name, -1)):
+                    _log_progress(name, progress)
+                    logged_batch[name] = progress.batchId
 
 
 def _state_as_rows(state: DataFrame, schema: StructType) -> DataFrame:
     """An aggregate's state under its own column names. The state's value holds its last columns."""
-    value_fields = state.schema["value"].dataType.fields
-    keys, values = schema.names[: -len(value_fields)], schema.names[-len(value_fields) :]
-    named = StructType(
-        [StructField(name, field.dataType) for name, field in zip(values, value_fields, strict=True)]
-    )
+    types = [field.dataType for field in state.schema["value"].dataType]
+    keys, values = schema.names[: -len(types)], schema.names[-len(types) :]
+    named = StructType(list(map(StructField, values, types)))
     return state.select("key", F.col("value").cast(named).alias("value")).select(
         *(f"key.{name}" for name in keys), "value.*"
     )
 
 
-def _warn_of_late_rows(query: StreamingQuery, name: str) -> None:
-    operators = (op for progress in query.recentProgress for op in progress.stateOperators)
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("%s: batches came out of arrival order; %d updates were too late", name, dropped)
+def _progress_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The reports of later batches. An idle query reports too, under its next batch's number."""
+
+    def is_new(progress: StreamingQueryProgress | None) -> bool:
+        return bool(progress) and progress.batchId > batch_id and "addBatch" in progress.durationMs
+
+    return list(filter(is_new, query.recentProgress)) if is_new(query.lastProgress) else []
+
+
+def _log_progress(name: str, progress: StreamingQueryProgress) -> None:
+    if progress.numInputRows:
+        rows, millis = progress.numInputRows, progress.batchDuration
+        log.info("%s: batch %d read %d rows in %d ms", name, progress.batchId, rows, millis)
+    if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("%s: batches came out of arrival order; %d updates were late", name, dropped)

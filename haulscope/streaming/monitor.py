@@ -4,29 +4,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.rules import CLEARED, RAISED
-from haulscope.operators.wait_windows import (
-    WAIT_REPORT_SCHEMA,
-    report_line,
-    wait_reports,
-    wait_totals,
-)
+from haulscope.operators.wait_windows import WAIT_REPORT_SCHEMA, report_line, wait_reports
 from haulscope.plans.replay import is_replayed, run_replay
+from haulscope.schemas import MESSAGE_SCHEMA
 from haulscope.session import cached, job_folder, run_together
 from haulscope.sources.batches import BatchTable, batch_folder
 from haulscope.sources.tables import load
-from haulscope.sources.topic import FolderTopic, dead_letters
-from haulscope.streaming.alerts import ALERT_SCHEMA, as_alerts, track_states
+from haulscope.sources.topic import FolderTopic, dead_letters, decode_messages
+from haulscope.streaming.alerts import ALERT_INPUT, ALERT_SCHEMA, as_alerts, track_states
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
-from haulscope.streaming.windows import with_arrival_clock
+from haulscope.streaming.windows import arrival_wait_totals
 
 
 def start_monitor(job: StreamJob) -> tuple[BatchTable, BatchTable]:
-    """Start the alert, window and dead-letter branches; returns the alert and window tables.
+    """Start the alert branch and the window branch, and return their tables.
 
-    Each alert and window is also written as a line of text under ``report_lines``.
+    Each alert and window is also written as a line of text under ``report_lines``. The alert branch
+    sets unusable messages aside in ``dead_letters``, which saves a third pass over the topic.
     """
     alerts = job.table("alerts", ALERT_SCHEMA)
     windows = job.table("wait_windows", WAIT_REPORT_SCHEMA)
+    rejected = job.table("dead_letters", f"{MESSAGE_SCHEMA}, reason string")
 
     def publish(rows: DataFrame, table: BatchTable, kind: str, line: Column, batch_id: int) -> None:
         lines = batch_folder(job.path(f"report_lines/kind={kind}"), batch_id)
@@ -36,18 +34,21 @@ def start_monitor(job: StreamJob) -> tuple[BatchTable, BatchTable]:
             lambda: rows.select(line).write.mode("overwrite").text(lines),
         )
 
-    def publish_alerts(_: DataFrame, changes: DataFrame, batch_id: int) -> None:
-        publish(as_alerts(changes), alerts, "alert", F.col("message"), batch_id)
+    def publish_alerts(batch: DataFrame, changes: DataFrame, batch_id: int) -> None:
+        run_together(
+            job.spark,
+            lambda: publish(as_alerts(changes), alerts, "alert", F.col("message"), batch_id),
+            lambda: rejected.write(dead_letters(batch.where("asset_id IS NULL")), batch_id),
+        )
 
     def publish_windows(totals: DataFrame, batch_id: int) -> None:
         with cached(wait_reports(totals)) as reports:
             publish(reports, windows, "window", report_line(), batch_id)
 
-    records = job.records()
-    track_states(job, records, ["event_time"], publish_alerts)
-    totals = wait_totals(with_arrival_clock(records), "arrived_at")
-    job.publish_windows(totals, "wait_windows", publish_windows)
-    job.append(dead_letters(job.messages()), "dead_letters")
+    messages = decode_messages(job.messages(), *ALERT_INPUT)
+    rejected_payload = F.when(F.col("asset_id").isNull(), F.col("payload"))
+    track_states(job, messages.withColumn("payload", rejected_payload), publish_alerts)
+    job.publish_windows(arrival_wait_totals(job), "wait_windows", publish_windows)
     return alerts, windows
 
 
@@ -58,7 +59,9 @@ def stream_monitor_job(
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         alerts, windows = start_monitor(job)
     alert_rows = alerts.read().withColumnsRenamed({"alert_type": "kind", "message": "report_line"})
-    window_rows = windows.read().withColumns({"kind": F.lit("WINDOW"), "report_line": report_line()})
+    window_rows = windows.read().withColumns(
+        {"kind": F.lit("WINDOW"), "report_line": report_line()}
+    )
     return alert_rows.unionByName(window_rows, allowMissingColumns=True).select(
         "kind", "asset_id", "msg_offset", "window_end_ms", "avg_wait", "report_line"
     )
@@ -84,10 +87,13 @@ def replay_to_alerts_job(
         consumed = job.table("consumed", "asset_id string, count bigint")
 
         def publish(records: DataFrame, changes: DataFrame, batch_id: int) -> None:
-            consumed.write(records.groupBy("asset_id").count(), batch_id)
-            alerts.write(as_alerts(changes), batch_id)
+            run_together(
+                spark,
+                lambda: consumed.write(records.groupBy("asset_id").count(), batch_id),
+                lambda: alerts.write(as_alerts(changes), batch_id),
+            )
 
-        track_states(job, job.records(), ["event_time"], publish)
+        track_states(job, job.records(*ALERT_INPUT), publish)
 
     return (
         alerts.read()

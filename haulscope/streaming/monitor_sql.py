@@ -23,7 +23,8 @@ SELECT sender AS asset_id, count(*) AS records,
        max(line_id) FILTER (changed) AS last_alert_line_id
 FROM (
     SELECT line_id, fields[2] AS sender, {CRITICAL} AS critical,
-           critical <> lag(critical, 1, false) OVER (PARTITION BY sender ORDER BY line_id) AS changed
+           critical <> lag(critical, 1, false) OVER (PARTITION BY sender ORDER BY line_id)
+               AS changed
     FROM ({DATA_ROWS_SQL})
 )
 WHERE sender IS NOT NULL

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from haulscope.functions.numbers import finite, ratio
 from haulscope.models.classifier import Classifier
-from haulscope.models.delay import learn_delays, score_delays
+from haulscope.models.delay import DELAY_INPUT, learn_delays, score_delays
+from haulscope.operators.skew import Lookup
 from haulscope.plans.readings import load_history
-from haulscope.streaming.alerts import INITIAL_VERSION
-from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
+from haulscope.streaming.job import CATCH_UP, INITIAL_VERSION, Feed, StreamJob
 
 MIN_BASELINE_WAITS = 20
 ANOMALY_Z_SCORE = 3
@@ -18,7 +18,12 @@ ANOMALY_Z_SCORE = 3
 DEFAULT_TRAIN_BEFORE = datetime(2024, 3, 3, tzinfo=UTC)
 
 _SITUATION = ["asset_id", "traffic_status"]
-_BASELINE_SCHEMA = "asset_id string, traffic_status string, baseline_mean double, baseline_sd double"
+_SITUATION_SCHEMA = "asset_id string, traffic_status string"
+_BASELINE_SCHEMA = "baseline_mean double, baseline_sd double"
+_ANOMALY_SCHEMA = (
+    f"msg_offset bigint, {_SITUATION_SCHEMA}, waiting_time double, "
+    f"{_BASELINE_SCHEMA}, z_score double"
+)
 
 
 def wait_baselines(readings: DataFrame) -> DataFrame:
@@ -38,18 +43,14 @@ def wait_baselines(readings: DataFrame) -> DataFrame:
     )
 
 
-def flag_long_waits(records: DataFrame, baselines: DataFrame) -> DataFrame:
-    """The records that wait more than three standard deviations longer than their baseline.
-
-    Baselines grow with the fleet, so no broadcast is forced. Spark broadcasts them while their
-    stored size allows it, and otherwise shuffles and splits the partition of a hot asset.
-    """
+def flag_long_waits(records: DataFrame, baselines: Lookup) -> DataFrame:
+    """The records that wait more than three standard deviations longer than their baseline."""
     z_score = ratio(finite("waiting_time") - F.col("baseline_mean"), "baseline_sd")
     return (
-        records.join(baselines, _SITUATION)
+        baselines.attach(records, "inner")
+        .select("msg_offset", *_SITUATION, "waiting_time", "baseline_mean", "baseline_sd")
         .withColumn("z_score", z_score)
         .where(F.col("z_score") > ANOMALY_Z_SCORE)
-        .select("msg_offset", *_SITUATION, "waiting_time", "baseline_mean", "baseline_sd", "z_score")
     )
 
 
@@ -58,11 +59,17 @@ def wait_anomaly_stream(
 ) -> DataFrame:
     """Flag live waits far above what the history shows for the same asset in the same traffic."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        baselines = job.snapshot("baselines", _BASELINE_SCHEMA)
-        if baselines.version() is None:
-            baselines.write(wait_baselines(load_history(spark, data_dir)), INITIAL_VERSION)
-        read_anomalies = job.append(flag_long_waits(job.records(), baselines.read()), "anomalies")
-    return read_anomalies()
+        stored = job.snapshot("baselines", f"{_SITUATION_SCHEMA}, {_BASELINE_SCHEMA}")
+        if stored.version() is None:
+            stored.write(wait_baselines(load_history(spark, data_dir)), INITIAL_VERSION)
+        baselines = Lookup(stored.read(), _SITUATION)
+        anomalies = job.table("anomalies", _ANOMALY_SCHEMA)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            anomalies.write(flag_long_waits(batch, baselines), batch_id)
+
+        job.each_batch(job.records("traffic_status", "waiting_time"), "anomalies", handle)
+    return anomalies.read()
 
 
 def delay_risk_stream(
@@ -76,6 +83,7 @@ def delay_risk_stream(
     history = load_history(spark, data_dir).where(F.col("event_time") < train_before)
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         stored = job.from_first_start("delay_model.json", lambda: learn_delays(history).to_json())
-        scores = score_delays(job.records(), Classifier.from_json(stored), "msg_offset", "asset_id")
+        records = job.records(*DELAY_INPUT)
+        scores = score_delays(records, Classifier.from_json(stored), "msg_offset", "asset_id")
         read_scores = job.append(scores, "delay_risks")
     return read_scores()

@@ -38,7 +38,7 @@ class SettlingTable:
         return self._open.read(before=batch_id)
 
     def write(self, rows: DataFrame, settled: Column, batch_id: int) -> None:
-        """Store a micro-batch's rows: the open ones from before, brought up to date, and new ones."""
+        """Store a micro-batch's rows: those left open, brought up to date, and new ones."""
         with cached(rows.withColumn("_settled", settled.eqNullSafe(True))) as marked:
             final, still_open = marked.where("_settled"), marked.where("NOT _settled")
             run_together(

@@ -19,6 +19,7 @@ from haulscope.operators.wait_windows import (
     wait_totals,
 )
 from haulscope.sources.batches import BatchTable
+from haulscope.sources.topic import decode_messages
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
 
 log = logging.getLogger(__name__)
@@ -42,7 +43,7 @@ def with_arrival_clock(records: DataFrame) -> DataFrame:
 
 
 def with_session_clock(records: DataFrame) -> DataFrame:
-    """The same, a moment later: a record that comes at the very end of a gap continues a session."""
+    """The same, a moment later, since a record at the very end of a gap continues a session."""
     return records.withWatermark("arrived_at", "1 millisecond")
 
 
@@ -56,6 +57,11 @@ def timing_fault() -> Column:
     )
 
 
+def arrival_wait_totals(job: StreamJob) -> DataFrame:
+    """The stream of :func:`wait_totals` by arrival time."""
+    return wait_totals(with_arrival_clock(job.records("waiting_time")), "arrived_at")
+
+
 def start_wait_reports(job: StreamJob, totals: DataFrame) -> BatchTable:
     """Publish a stream of :func:`wait_totals` in the job's table ``wait_windows``."""
     table = job.table("wait_windows", WAIT_REPORT_SCHEMA)
@@ -71,7 +77,7 @@ def start_wall_clock_reports(job: StreamJob, window_seconds: int) -> BatchTable:
     A watermark moves only with input. So a job that keeps running mixes in one empty tick per
     second, which carries the clock and closes windows when no message does.
     """
-    rows = job.records().select("asset_id", "waiting_time")
+    rows = job.records("waiting_time").select("asset_id", "waiting_time")
     if job.feed.interval:
         ticks = job.spark.readStream.format("rate").option("numPartitions", 1).load()
         rows = rows.unionByName(ticks.select(), allowMissingColumns=True)
@@ -84,7 +90,7 @@ def wait_windows_stream(
 ) -> DataFrame:
     """Report each asset's mean waiting time for every five minutes of arrival time."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        reports = start_wait_reports(job, wait_totals(with_arrival_clock(job.records()), "arrived_at"))
+        reports = start_wait_reports(job, arrival_wait_totals(job))
     return reports.read()
 
 
@@ -98,7 +104,8 @@ def wait_windows_event_time(
     watermark trails by that much: it frees state but never drops a record.
     """
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        judged = job.records().withColumn("reason", timing_fault())
+        decoded = decode_messages(job.messages(), "event_time", "waiting_time")
+        judged = decoded.where("asset_id IS NOT NULL").withColumn("reason", timing_fault())
         on_time = judged.where("reason IS NULL").withWatermark(
             "event_time", f"{2 * ALLOWED_SKEW_SECONDS} seconds"
         )
@@ -130,9 +137,13 @@ def sliding_wait_stream(
         reports = job.table("sliding_waits", SLIDING_SCHEMA)
         wait = finite("waiting_time")
         totals = (
-            with_arrival_clock(job.records().select("asset_id", "arrived_at", wait.alias("wait")))
+            with_arrival_clock(job.records("waiting_time"))
             .groupBy("asset_id", F.window("arrived_at", SLIDING_LENGTH, SLIDING_STEP))
-            .agg(F.count("wait").alias("n"), F.sum("wait").alias("total"), F.max("wait").alias("max_wait"))
+            .agg(
+                F.count(wait).alias("n"),
+                F.sum(wait).alias("total"),
+                F.max(wait).alias("max_wait"),
+            )
         )
 
         def publish(windows: DataFrame, batch_id: int) -> None:
@@ -151,7 +162,7 @@ def activity_sessions_stream(
         sessions = job.table("sessions", SESSION_SCHEMA)
         wait = finite("waiting_time")
         totals = (
-            with_session_clock(job.records())
+            with_session_clock(job.records("waiting_time", "logistics_delay"))
             .groupBy("asset_id", F.session_window("arrived_at", f"{MAX_GAP_SECONDS} seconds"))
             .agg(
                 F.count("*").alias("records"),

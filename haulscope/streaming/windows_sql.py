@@ -1,6 +1,12 @@
 """What :mod:`haulscope.streaming.windows` computes, in DuckDB SQL."""
 
-from haulscope.functions.expressions_sql import ARRIVAL_ORDER, DELAYS, half_even, seconds, window_start
+from haulscope.functions.expressions_sql import (
+    ARRIVAL_ORDER,
+    DELAYS,
+    half_even,
+    seconds,
+    window_start,
+)
 from haulscope.sources.topic_sql import RECORDS_SQL
 
 ARRIVAL_WAIT_WINDOWS_SQL = f"""

@@ -19,7 +19,9 @@ NAN, INF = float("nan"), float("inf")
 ASSETS = ["Rig_7"] * 5 + ["Van_1", "Van_1", "van_1", "Van_1 ", "Kühl_2", "Kühl_2", "", None]
 SHIPMENTS = ["In Transit"] * 7 + ["Delivered"] * 3 + ["Loading", "in transit", "", None]
 TRAFFIC = ["Heavy"] * 8 + ["Clear", "Clear", "Moderate", "Heavy ", None]
-REASONS = ["Storm", "Storm", "Dock Queue", "None", "none", "None ", "", None, 'a, "b" 渋滞', "Ünï", "🚧"]
+REASONS = [
+    "Storm", "Storm", "Dock Queue", "None", "none", "None ", "", None, 'a, "b" 渋滞', "Ünï", "🚧"
+]
 UTILIZATIONS = [0.0, -0.0, 0.125, 12.5, 50.0, 77.25, 100.0, 100.5, -1.0, None]
 
 HUBS = [(45.0, 0.0), (45.25, 0.35), (0.0, 0.0), (66.0, 180.0), (89.95, 30.0), (-90.0, 0.0)]
@@ -103,7 +105,10 @@ def _history(random: Random) -> list[dict]:
     frozen_clock = _moment(random, HISTORY_BURSTS)
     rows += [_reading(random, frozen_clock) | {"asset_id": "Rig_7"} for _ in range(150)]
     rows += random.choices(rows, k=40)
-    rows += [rows[0] | {"asset_id": f"Odd_{value}", "asset_utilization": value} for value in (NAN, INF, None)]
+    rows += [
+        rows[0] | {"asset_id": f"Odd_{value}", "asset_utilization": value}
+        for value in (NAN, INF, None)
+    ]
     rows += rows[-3:]
     ids = random.sample(range(-50, 2**40), len(rows))
     return [row | {"reading_id": number} for row, number in zip(rows, ids, strict=True)]
@@ -125,10 +130,13 @@ def _upload(random: Random, history: list[dict]) -> list[dict]:
         if random.random() < 0.3:
             corrected = random.choice(history)
             reading |= {key: corrected[key] for key in ("asset_id", "event_time")}
-        texts = (_as_texts(random, reading) + ["", "x,y"])[: random.choice([10] * 20 + [1, 2, 9, 11, 12])]
+        texts = _as_texts(random, reading) + ["", "x,y"]
+        texts = texts[: random.choice([10] * 20 + [1, 2, 9, 11, 12])]
         text = io.StringIO()
         csv.writer(text, lineterminator="").writerow(texts)
-        return random.choice([text.getvalue()] * 40 + ["", "   ", "# note", ",".join(READING_HEADERS)])
+        return random.choice(
+            [text.getvalue()] * 40 + ["", "   ", "# note", ",".join(READING_HEADERS)]
+        )
 
     files = {
         "large": [line() for _ in range(300)],
@@ -176,7 +184,9 @@ def _places(random: Random) -> list[dict]:
     return [
         {"place_id": place_id, "plat": plat, "plon": plon}
         | {level: name() for level in ("city", "town", "village", "county")}
-        for place_id, (plat, plon) in zip(random.sample(range(2**34), len(spots)), spots, strict=True)
+        for place_id, (plat, plon) in zip(
+            random.sample(range(2**34), len(spots)), spots, strict=True
+        )
     ]
 
 

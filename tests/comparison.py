@@ -34,8 +34,8 @@ def query(sql: str, data_dir: str, **results: DataFrame) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as sorted tuples, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return _in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    columns = (column.to_pylist() for column in _as_arrow(result).columns)
+    return _in_order(zip(*columns, strict=True))
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
@@ -43,9 +43,9 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     _assert_alike(rows_of(result), _in_order(expected))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the query."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual, expected = _as_arrow(result), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     _assert_alike(rows_of(actual), rows_of(expected))
 
@@ -65,6 +65,10 @@ def distances_km(positions: np.ndarray, others: np.ndarray) -> np.ndarray:
     return 2 * 6371.0088 * np.arcsin(np.sqrt(haversine))
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _assert_alike(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(actual, expected, strict=False):
         assert len(got) == len(wanted) and all(map(_alike, got, wanted)), f"{got} != {wanted}"

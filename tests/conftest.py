@@ -12,6 +12,9 @@ from tests.tables import write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Short runs gain nothing from Java's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -21,9 +24,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Short runs gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": QUICK_START,
         # An odd time zone shows up any job that relies on the session being in UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         # Tiny slices make small tables take the paths that are there for hot keys.

@@ -57,6 +57,7 @@ from haulscope.streaming import (
 TABLE_JOB_SQL = {
     activity.fleet_hourly_snapshot: activity_sql.HOURLY_SNAPSHOTS_SQL,
     activity.status_time_budget: activity_sql.TIME_PER_STATUS_SQL,
+    activity.tracker_outages: activity_sql.OUTAGES_SQL,
     delays.city_delay_reasons: delays_sql.REASONS_BY_CITY_SQL,
     delays.delay_cube: delays_sql.DELAY_CUBE_SQL,
     delays.top_delay_reasons: delays_sql.TOP_DELAY_REASONS_SQL,
@@ -66,8 +67,10 @@ TABLE_JOB_SQL = {
     history.csv_history_upsert: history_sql.MERGED_HISTORY_SQL,
     history.history_dedup: history_sql.DEDUPLICATED_HISTORY_SQL,
     maps.congestion_zones: maps_sql.CONGESTION_ZONES_SQL,
+    maps.gazetteer_gaps: maps_sql.GAZETTEER_GAPS_SQL,
     maps.wait_heatmap: maps_sql.HEATMAP_SQL,
     monitor.replay_to_alerts_job: monitor_sql.REPLAYED_ALERT_TOTALS_SQL,
+    quality.alert_order_audit: quality_sql.ALERT_ORDER_DIFFERENCES_SQL,
     quality.history_quality_profile: quality_sql.FIELD_PROFILE_SQL,
     quality.layer_reconciliation: quality_sql.LAYER_DIFFERENCES_SQL,
     quality.watermark_sizing: quality_sql.LOSSES_BY_ALLOWANCE_SQL,
@@ -77,13 +80,16 @@ TABLE_JOB_SQL = {
     report.batch_report_job: report_sql.REPORT_ROWS_SQL,
     routes.route_ranking: routes_sql.ROUTE_RANKING_SQL,
     routes.route_ranking_cached: routes_sql.CACHED_ROUTE_RANKING_SQL,
+    routes.route_ranking_smoothed: routes_sql.SMOOTHED_ROUTE_RANKING_SQL,
     routes.weekly_route_ranking: routes_sql.WEEKLY_ROUTE_RANKING_SQL,
     scores.asset_daily_trend: scores_sql.DAILY_TREND_SQL,
     scores.asset_scores: scores_sql.ASSET_SCORES_SQL,
     scores.asset_scores_incremental: scores_sql.SCORES_AFTER_EACH_WEEK_SQL,
     tracks.asset_daily_distance: tracks_sql.DAILY_DISTANCE_SQL,
+    tracks.place_peak_occupancy: tracks_sql.PEAK_OCCUPANCY_SQL,
     tracks.place_visits: tracks_sql.PLACE_VISITS_SQL,
     tracks.position_spikes: tracks_sql.POSITION_SPIKES_SQL,
+    traffic.alert_hold_off_sizing: traffic_sql.ALERTS_BY_HOLD_OFF_SQL,
     traffic.congestion_city_ranking: traffic_sql.CONGESTED_PLACES_SQL,
     traffic.congestion_episodes: traffic_sql.EPISODES_SQL,
     traffic.traffic_alerts_backfill: traffic_sql.HISTORY_ALERTS_SQL,
@@ -112,6 +118,7 @@ TOPIC_JOB_SQL = {
     intake.topic_dead_letters: topic_sql.DEAD_LETTERS_SQL,
     intake.topic_decode: topic_sql.RECORDS_SQL,
     intake.topic_dedup_stream: intake_sql.MESSAGES_WITHOUT_RESENDS_SQL,
+    intake.topic_health_stream: intake_sql.FEED_HEALTH_SQL,
     monitor.stream_monitor_job: monitor_sql.MONITOR_OUTPUT_SQL,
     scoring.wait_anomaly_stream: scoring_sql.WAIT_ANOMALIES_SQL,
     windows.activity_sessions_stream: windows_sql.SESSIONS_SQL,

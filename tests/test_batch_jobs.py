@@ -34,9 +34,16 @@ def gazetteer(spark):
 
 
 def test_scores_round_halves_up_and_keep_assets_without_a_value(spark):
-    rows = [{"asset_id": "a", "asset_utilization": float(n == 0), "logistics_delay": n} for n in range(8)]
+    rows = [
+        {"asset_id": "a", "asset_utilization": float(n == 0), "logistics_delay": n}
+        for n in range(8)
+    ]
     result = scores.score_assets(frame(spark, "telemetry", [{"asset_id": "b"}, *rows, {}]))
-    assert [tuple(row) for row in result.collect()] == [(None, None, 0), ("a", 0.13, 1), ("b", None, 0)]
+    assert [tuple(row) for row in result.collect()] == [
+        (None, None, 0),
+        ("a", 0.13, 1),
+        ("b", None, 0),
+    ]
 
 
 def test_a_tie_for_fifth_reason_goes_to_the_first_by_code_point(spark):
@@ -52,7 +59,9 @@ def test_alerts_come_on_changes_only(spark):
         for minute, state in enumerate("NCCNNC")
     ]
     changes = traffic.alerting_readings(frame(spark, "telemetry", rows[::-1]))
-    assert_rows(changes.select("event_time", "critical"), [(at(1), True), (at(3), False), (at(5), True)])
+    assert_rows(
+        changes.select("event_time", "critical"), [(at(1), True), (at(3), False), (at(5), True)]
+    )
 
 
 def test_refining_again_leaves_nothing_of_the_earlier_run(spark, tmp_path, gazetteer, caplog):
@@ -78,7 +87,9 @@ def test_a_failed_refine_run_says_why_and_raises(spark, tmp_path, gazetteer, cap
 
 def test_the_report_names_missing_tables_and_cuts_no_value(spark, tmp_path):
     note = "渋滞 " + "very long " * 40 + "note"
-    data_dir = write_tables(tmp_path / "data", telemetry=[{"logistics_delay": 1, "logistics_delay_reason": note}])
+    data_dir = write_tables(
+        tmp_path / "data", telemetry=[{"logistics_delay": 1, "logistics_delay_reason": note}]
+    )
     delays.top_delay_reasons(spark, data_dir, str(tmp_path))
 
     report = run_report(spark, str(tmp_path))
@@ -101,7 +112,10 @@ def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
     assert_rows(validate_upload(lines, str(tmp_path)), [("day.csv", 6, 1, 1, 1, 1, 1, 1)])
     assert_rows(
         spark.read.parquet(f"{tmp_path}/quarantine"),
-        [("day.csv", number, line, reason) for number, (reason, line) in enumerate(faulty.items(), 2)],
+        [
+            ("day.csv", number, line, reason)
+            for number, (reason, line) in enumerate(faulty.items(), 2)
+        ],
     )
     good = spark.read.parquet(f"{tmp_path}/good_rows")
     assert_rows(good.select("line_no", "event_time", "waiting_time"), [(8, at(0), 12.0)])
@@ -110,7 +124,8 @@ def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
 def test_a_replay_keeps_every_text_and_starts_from_an_empty_topic(spark, tmp_path, caplog):
     run_replay(frame(spark, "telemetry_csv", export(old=[GOOD_LINE] * 5)), str(tmp_path))
     lines = export(new=['soon, Kühl ,"a,""b"" \\ 🚧",', f"{GOOD_LINE},,x"])
-    short, long = run_replay(frame(spark, "telemetry_csv", lines), str(tmp_path)).orderBy("msg_offset").collect()
+    messages = run_replay(frame(spark, "telemetry_csv", lines), str(tmp_path))
+    short, long = messages.orderBy("msg_offset").collect()
 
     texts = ["soon", " Kühl ", 'a,"b" \\ 🚧', "", *[None] * 6]
     assert json.loads(short.payload) == dict(zip(READING_HEADERS, texts, strict=True))
@@ -160,10 +175,14 @@ def test_an_upsert_leaves_other_days_alone_and_quarantines_keyless_rows(spark, t
     other_day = sorted((tmp_path / "history/day=2024-03-05").iterdir())
 
     for wait in ("12", "13"):
-        table.merge(frame(spark, "telemetry_csv", export(day=[GOOD_LINE.replace("12", wait), ",Van_1"])))
+        table.merge(
+            frame(spark, "telemetry_csv", export(day=[GOOD_LINE.replace("12", wait), ",Van_1"]))
+        )
     assert_rows(table.read().select("action", "waiting_time"), [("updated", 13.0), ("kept", None)])
     assert sorted((tmp_path / "history/day=2024-03-05").iterdir()) == other_day
-    assert_rows(spark.read.parquet(f"{tmp_path}/uploads/*/quarantine").select("raw_line"), [(",Van_1",)] * 2)
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/uploads/*/quarantine").select("raw_line"), [(",Van_1",)] * 2
+    )
 
 
 def test_a_week_given_twice_counts_once_and_a_skipped_week_is_refused(spark, awkward_dir, tmp_path):
@@ -187,7 +206,11 @@ def test_cache_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_p
 
 def test_positions_missing_from_the_cache_are_listed(spark, tmp_path):
     known, unknown, invalid = ({"latitude": lat, "longitude": 1.0} for lat in (1.0, 2.0, 91.0))
-    reply = {"requested_at": at(0), "http_status": 200, "reply_body": '{"address": {"town": "Brill"}}'}
+    reply = {
+        "requested_at": at(0),
+        "http_status": 200,
+        "reply_body": '{"address": {"town": "Brill"}}',
+    }
     tables = {"telemetry": [known, unknown, unknown, invalid], "geocoder_replies": [reply | known]}
     routes.route_ranking_cached(spark, write_tables(tmp_path / "data", **tables), str(tmp_path))
     assert_rows(spark.read.parquet(f"{tmp_path}/positions_to_look_up"), [(2.0, 1.0, 2)])

@@ -36,7 +36,9 @@ def test_refine_then_report(run, tmp_path):
     (tmp_path / "settings.txt").write_text(f"--places={tmp_path}/places.parquet\n--radius-km=5")
     run("refine --raw ~/export.csv --out ~/refined @~/settings.txt")
     report = " ".join(run("report --results ~/refined").split())
-    for row in ("Van_1 | 55.0 | 1", "Storm | 1", "Alba | 30.0 | 1", "Location not found | 10.0 | 2"):
+    for row in (
+        "Van_1 | 55.0 | 1", "Storm | 1", "Alba | 30.0 | 1", "Location not found | 10.0 | 2"
+    ):
         assert row in report
 
 
@@ -47,11 +49,26 @@ def test_replay_then_monitor(run):
         assert line in shown
 
 
+def test_an_export_with_other_columns_in_another_order(run, spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(
+        "Asset_ID,Pallets (kg.),Traffic_Status,Longitude,Latitude,Waiting_Time,Shipment_Status\n"
+        "Van_1,820,Heavy,1.0,45.0,30,In Transit\n"
+    )
+    run("refine --raw ~/wide.csv --out ~/refined --places ~/places.parquet")
+    report = " ".join(run("report --results ~/refined").split())
+    assert "Van_1 | null | 0" in report and "Alba | 30.0 | 1" in report
+
+    run("replay --raw ~/wide.csv --out ~/topic")
+    assert '"Pallets (kg.)":"820"' in spark.read.parquet(f"{tmp_path}/topic").first().payload
+    assert "CRITICAL ALERT" in run("run traffic_alerts_stream --topic-folder ~/topic")
+
+
 def test_ingest_and_validate(run, spark, tmp_path):
     run("ingest --raw ~/export.csv --out ~/loaded")
     assert spark.read.parquet(f"{tmp_path}/loaded/readings").count() == 3
     assert "export.csv" in run("validate --raw ~/export.csv --out ~/checked")
-    assert_rows(spark.read.parquet(f"{tmp_path}/checked/quarantine"), [("export.csv", 4, "too,short", "short_row")])
+    quarantine = spark.read.parquet(f"{tmp_path}/checked/quarantine")
+    assert_rows(quarantine, [("export.csv", 4, "too,short", "short_row")])
 
 
 def test_job_settings_are_passed_on_or_refused(run, spark, tmp_path):

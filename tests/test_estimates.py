@@ -2,7 +2,13 @@
 
 import pytest
 
-from haulscope.functions.expressions_sql import EASTWARD, IS_FIX, ON_TIMELINE, UTC_DAY, VALID_POSITION
+from haulscope.functions.expressions_sql import (
+    EASTWARD,
+    IS_FIX,
+    ON_TIMELINE,
+    UTC_DAY,
+    VALID_POSITION,
+)
 from haulscope.plans.maps import approx_active_assets, approx_frequent_coordinates
 from haulscope.plans.waiting import approx_wait_percentiles
 from tests.comparison import assert_matches_sql, query
@@ -11,7 +17,7 @@ from tests.tables import at, write_tables
 
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
-    """More assets, positions and waits than the sketches hold exactly, and a dock that comes last."""
+    """More assets, positions and waits than a sketch holds exactly, and a dock that comes last."""
     rows = [
         {
             "asset_id": f"Van_{n * 7 % 40_000}",
@@ -33,17 +39,20 @@ def data_dir(request):
 def test_active_assets(spark, data_dir):
     misses = f"""
         WITH fixes AS (
-            SELECT {UTC_DAY} AS day, floor(latitude) AS cell_y, floor({EASTWARD}) AS cell_x, asset_id
+            SELECT {UTC_DAY} AS day, floor(latitude) AS cell_y, floor({EASTWARD}) AS cell_x,
+                   asset_id
             FROM telemetry WHERE {ON_TIMELINE} AND {IS_FIX}
         ), exact AS (
             SELECT d.day, cell_y, cell_x, count(*) FILTER (f.day = d.day) AS readings,
                    count(DISTINCT asset_id) FILTER (f.day = d.day) AS in_day,
                    count(DISTINCT asset_id) AS in_week
-            FROM (SELECT DISTINCT day, cell_y, cell_x FROM fixes) d JOIN fixes f USING (cell_y, cell_x)
+            FROM (SELECT DISTINCT day, cell_y, cell_x FROM fixes) d
+            JOIN fixes f USING (cell_y, cell_x)
             WHERE f.day BETWEEN d.day - 6 AND d.day GROUP BY ALL
         )
         FROM exact FULL JOIN found USING (day, cell_y, cell_x, readings)
-        WHERE (abs(assets_day / in_day - 1) < 0.03 AND abs(assets_7d / in_week - 1) < 0.03) IS NOT TRUE"""
+        WHERE (abs(assets_day / in_day - 1) < 0.03 AND abs(assets_7d / in_week - 1) < 0.03)
+            IS NOT TRUE"""
     assert query(misses, data_dir, found=approx_active_assets(spark, data_dir)).to_pylist() == []
 
 
@@ -60,7 +69,8 @@ def test_wait_percentiles(spark, data_dir):
             FROM telemetry WHERE waiting_time IS NOT NULL
         )
         SELECT w.scope, w.asset_id
-        FROM waits w FULL JOIN found f ON w.scope = f.scope AND w.asset_id IS NOT DISTINCT FROM f.asset_id
+        FROM waits w FULL JOIN found f
+            ON w.scope = f.scope AND w.asset_id IS NOT DISTINCT FROM f.asset_id
         GROUP BY ALL HAVING (count(*) = max(n) AND {within_bounds}) IS NOT TRUE"""
     assert query(misses, data_dir, found=approx_wait_percentiles(spark, data_dir)).to_pylist() == []
 

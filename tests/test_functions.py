@@ -19,13 +19,17 @@ def check(spark, kind, function, expected):
     """``function`` maps each key of ``expected``, a value of type ``kind``, to its value there."""
     cases = list(expected.items() if isinstance(expected, dict) else expected)
     rows = spark.createDataFrame([(n, v) for n, (v, _) in enumerate(cases)], f"n int, value {kind}")
-    assert_rows(rows.select("n", function(F.col("value"))), [(n, v) for n, (_, v) in enumerate(cases)])
+    assert_rows(
+        rows.select("n", function(F.col("value"))), [(n, v) for n, (_, v) in enumerate(cases)]
+    )
 
 
 def test_doubles_are_decimals_or_named_values(spark):
     accepted = {" 1.5 ": 1.5, "2e1": 20.0, "-.5": -0.5, "+5.": 5.0, "NaN": NAN, "-nan": NAN}
     accepted |= {"inf": INF, "-Infinity": -INF, " +INF": INF, "1e999": INF}
-    refused = ["", " ", "n/a", "12 min", "14,5", "80.5%", "1d", "0x1p3", "1_000", "1\n", "٣", ".", None]
+    refused = [
+        "", " ", "n/a", "12 min", "14,5", "80.5%", "1d", "0x1p3", "1_000", "1\n", "٣", ".", None
+    ]
     check(spark, "string", parsing.parse_double, accepted | dict.fromkeys(refused))
 
 
@@ -37,8 +41,18 @@ def test_integers_are_digits_within_range(spark):
 
 def test_times_must_be_real_and_exactly_written(spark):
     accepted = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59, tzinfo=UTC)}
-    impossible = ["2024-02-30 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "0000-01-01 00:00:00"]
-    misspelt = ["2024-1-1 0:0:0", "2024-01-01T00:00:00", " 2024-01-01 00:00:00", "2024-01-01 00:00:00.5"]
+    impossible = [
+        "2024-02-30 00:00:00",
+        "2024-01-01 24:00:00",
+        "2024-01-01 00:00:60",
+        "0000-01-01 00:00:00",
+    ]
+    misspelt = [
+        "2024-1-1 0:0:0",
+        "2024-01-01T00:00:00",
+        " 2024-01-01 00:00:00",
+        "2024-01-01 00:00:00.5",
+    ]
     check(spark, "string", parsing.parse_timestamp, accepted | dict.fromkeys(impossible + misspelt))
 
 
@@ -55,7 +69,12 @@ def test_splitting_undoes_csv_quoting(spark, rows):
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
     note = 'stop, "go" ' * 50_000
-    check(spark, "string", parsing.split_csv_line, {'a,"' + note.replace('"', '""') + '"': ["a", note]})
+    check(
+        spark,
+        "string",
+        parsing.split_csv_line,
+        {'a,"' + note.replace('"', '""') + '"': ["a", note]},
+    )
 
 
 def test_the_two_roundings_differ_only_on_halves(spark):
@@ -94,6 +113,14 @@ def test_calendar_is_utc_whatever_the_session_zone(spark):
 
 def test_distances_cross_poles_and_longitude_180(spark):
     degree = math.radians(geo.EARTH_RADIUS_KM)
-    pairs = [(0.0, 179.5, 0.0, -179.5), (89.0, 10.0, 89.0, -170.0), (0.0, 0.0, 0.0, 180.0), (1.0, None, 1.0, 1.0)]
+    pairs = [
+        (0.0, 179.5, 0.0, -179.5),
+        (89.0, 10.0, 89.0, -170.0),
+        (0.0, 0.0, 0.0, 180.0),
+        (1.0, None, 1.0, 1.0),
+    ]
     rows = spark.createDataFrame(pairs, "a double, b double, c double, d double")
-    assert_rows(rows.select(geo.great_circle_km(*"abcd")), [(degree,), (2 * degree,), (180 * degree,), (None,)])
+    assert_rows(
+        rows.select(geo.great_circle_km(*"abcd")),
+        [(degree,), (2 * degree,), (180 * degree,), (None,)],
+    )

@@ -4,21 +4,25 @@ import pytest
 
 from tests.comparison import assert_matches_sql, run_sql
 from tests.expected import JOB_SQL
+from tests.side_by_side import side_by_side
 
-every_job = pytest.mark.parametrize("job", JOB_SQL)
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-@every_job
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), JOB_SQL[job], sample_dir)
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    with side_by_side(request, lambda job: job(spark, data_dir).toArrow()) as started:
+        yield started
 
-@every_job
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert run_sql(JOB_SQL[job], awkward_dir).num_rows > 0
-    assert_matches_sql(job(spark, awkward_dir), JOB_SQL[job], awkward_dir)
+
+@pytest.mark.parametrize("job", JOB_SQL)
+def test_the_job_gives_the_rows_of_its_sql(results, data_dir, job):
+    assert_matches_sql(results[job].result(), JOB_SQL[job], data_dir)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), JOB_SQL[job], empty_dir)
+@pytest.mark.parametrize("job", JOB_SQL)
+def test_the_awkward_tables_give_the_job_something_to_find(awkward_dir, job):
+    assert run_sql(JOB_SQL[job], awkward_dir).num_rows > 0

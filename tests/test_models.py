@@ -24,6 +24,7 @@ from tests.expected import JOB_SQL
 from tests.tables import GrowingTopic, at, frame, message, write_tables
 
 SPLIT = f"TIMESTAMPTZ '{DEFAULT_SPLIT}'"
+EARLIER = f"FROM telemetry WHERE event_time < {SPLIT}"
 
 
 def scalar(sql, data_dir):
@@ -33,20 +34,27 @@ def scalar(sql, data_dir):
 def area_under_curve(scored):
     ranks = scored.delay_probability.rank()
     positives, negatives = (scored.actual == 1).sum(), (scored.actual == 0).sum()
-    return (ranks[scored.actual == 1].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_in_order = ranks[scored.actual == 1].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / (positives * negatives)
 
 
 def test_delay_prediction_beats_the_usual_rate(spark, sample_dir, tmp_path):
     scored = delay.delay_prediction(spark, sample_dir, str(tmp_path)).toPandas()
-    assert len(scored) == scalar(f"SELECT count(*) FROM telemetry WHERE event_time >= {SPLIT}", sample_dir)
+    assert len(scored) == scalar(
+        f"SELECT count(*) FROM telemetry WHERE event_time >= {SPLIT}", sample_dir
+    )
     known = scored.dropna()
     rate = scalar(
-        f"SELECT avg(logistics_delay) FROM telemetry WHERE event_time < {SPLIT} AND logistics_delay < 2",
+        f"SELECT avg(logistics_delay) {EARLIER} AND logistics_delay < 2",
         sample_dir,
     )
-    error, baseline = (((guess - known.actual) ** 2).mean() for guess in (known.delay_probability, rate))
+    error, baseline = (
+        ((guess - known.actual) ** 2).mean() for guess in (known.delay_probability, rate)
+    )
     assert area_under_curve(known) >= 0.75 and error <= 0.85 * baseline
-    assert_rows(spark.read.parquet(f"{tmp_path}/delay_prediction_quality"), [(len(known), error, baseline)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/delay_prediction_quality"), [(len(known), error, baseline)]
+    )
 
 
 def test_live_delay_risk_ranks_delays_first(spark, sample_dir):
@@ -59,7 +67,9 @@ def test_a_resumed_risk_stream_keeps_its_model(spark, sample_dir, awkward_dir, t
     topic = GrowingTopic(tmp_path / "topic")
     for history_dir in (sample_dir, awkward_dir):
         topic.send([message(0, Traffic_Status="Heavy", Waiting_Time="nan")])
-        scored = delay_risk_stream(spark, history_dir, str(tmp_path / "job"), Feed(FolderTopic(topic.path)))
+        scored = delay_risk_stream(
+            spark, history_dir, str(tmp_path / "job"), Feed(FolderTopic(topic.path))
+        )
     first, second = rows_of(scored.select("msg_offset", "delay_probability"))
     assert (first[0], second[0]) == (1, 2) and first[1] == second[1]
 
@@ -67,12 +77,16 @@ def test_a_resumed_risk_stream_keeps_its_model(spark, sample_dir, awkward_dir, t
 def test_wait_prediction_beats_the_median(spark, sample_dir, tmp_path):
     known = forecasts.waiting_time_prediction(spark, sample_dir, str(tmp_path)).toPandas().dropna()
     median = scalar(
-        f"SELECT median(waiting_time) FROM telemetry WHERE event_time < {SPLIT} AND waiting_time >= 0",
+        f"SELECT median(waiting_time) {EARLIER} AND waiting_time >= 0",
         sample_dir,
     )
-    error, baseline = ((guess - known.actual).abs().mean() for guess in (known.predicted_wait, median))
+    error, baseline = (
+        (guess - known.actual).abs().mean() for guess in (known.predicted_wait, median)
+    )
     assert error <= 0.85 * baseline
-    assert_rows(spark.read.parquet(f"{tmp_path}/wait_prediction_quality"), [(len(known), error, baseline)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/wait_prediction_quality"), [(len(known), error, baseline)]
+    )
 
 
 def test_suggested_reasons_beat_the_most_frequent_one(spark, sample_dir):
@@ -85,7 +99,8 @@ def test_suggested_reasons_beat_the_most_frequent_one(spark, sample_dir):
     scored = delay.delay_reason_inference(spark, sample_dir).toPandas()
     assert scored.predicted_reason.isin(classes).all()
     known = scored[scored.known_reason.isin(classes)]
-    assert (known.predicted_reason == known.known_reason).mean() >= (known.known_reason == classes[0]).mean() + 0.08
+    accuracy = (known.predicted_reason == known.known_reason).mean()
+    assert accuracy >= (known.known_reason == classes[0]).mean() + 0.08
 
 
 def test_trip_durations_beat_the_median(spark, sample_dir):
@@ -93,7 +108,10 @@ def test_trip_durations_beat_the_median(spark, sample_dir):
     median = scalar(f"SELECT median(duration_seconds) {trips} AND ended_at < {SPLIT}", sample_dir)
     scored = forecasts.trip_duration_prediction(spark, sample_dir).toPandas()
     assert len(scored) == scalar(f"SELECT count(*) {trips} AND departed_at >= {SPLIT}", sample_dir)
-    error, baseline = ((guess - scored.actual_seconds).abs().median() for guess in (scored.predicted_seconds, median))
+    error, baseline = (
+        (guess - scored.actual_seconds).abs().median()
+        for guess in (scored.predicted_seconds, median)
+    )
     assert error <= 0.85 * baseline
 
 
@@ -104,7 +122,10 @@ def test_the_congestion_forecast_beats_the_overall_share(spark, sample_dir):
         sample_dir,
     )
     cells = forecasts.congestion_forecast(spark, sample_dir).toPandas()
-    error, baseline = (cells.readings @ (guess - cells.actual_share) ** 2 for guess in (cells.forecast_share, share))
+    error, baseline = (
+        cells.readings @ (guess - cells.actual_share) ** 2
+        for guess in (cells.forecast_share, share)
+    )
     assert error <= 0.85 * baseline
 
 
@@ -114,11 +135,19 @@ def test_the_congestion_forecast_beats_the_overall_share(spark, sample_dir):
         (delay.delay_prediction, 1, {"logistics_delay": 0, "logistics_delay_reason": "x"}, 0, 1),
         (forecasts.waiting_time_prediction, 1, {"waiting_time": 999, "logistics_delay": 0}, 0, 400),
         (forecasts.congestion_forecast, 3, {"traffic_status": "Clear"}, 0, 1),
-        (forecasts.trip_duration_prediction, 1, {"traffic_status": "Clear", "waiting_time": 999}, 1, 1e7),
+        (
+            forecasts.trip_duration_prediction,
+            1,
+            {"traffic_status": "Clear", "waiting_time": 999},
+            1,
+            1e7,
+        ),
         (delay.delay_reason_inference, 1, {"logistics_delay_reason": "x"}, "", "\U0010ffff"),
     ],
 )
-def test_odd_rows_are_scored_and_later_answers_are_not_used(spark, awkward_dir, tmp_path, job, key, answers, low, high):
+def test_odd_rows_are_scored_and_later_answers_are_not_used(
+    spark, awkward_dir, tmp_path, job, key, answers, low, high
+):
     tables = awkward_tables()
     for row in tables["telemetry"]:
         if row["event_time"] and row["event_time"] >= DEFAULT_SPLIT:
@@ -139,16 +168,21 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, job):
 
 
 def assert_sites_serve_their_delays(sites, data_dir):
-    fixes = query(f"SELECT latitude, longitude FROM telemetry WHERE {IS_FIX} AND logistics_delay = 1", data_dir)
+    fixes = query(
+        f"SELECT latitude, longitude FROM telemetry WHERE {IS_FIX} AND logistics_delay = 1",
+        data_dir,
+    )
     fixes, sites = fixes.to_pandas().values, sites.toPandas().sort_values(["latitude", "longitude"])
     assert sites.site_id.tolist() == list(range(1, 21))
     distances = distances_km(fixes, sites[["latitude", "longitude"]].values)
     for column, site in enumerate(sites.itertuples()):
         own = distances.argmin(axis=1) == column
         assert own.sum() == site.readings
-        assert site.rms_km == pytest.approx(math.sqrt((distances[own, column] ** 2).mean()), abs=1e-6)
+        assert site.rms_km == pytest.approx(
+            math.sqrt((distances[own, column] ** 2).mean()), abs=1e-6
+        )
         lat, lon = np.radians(fixes[own]).T
-        x, y, z = (np.cos(lat) * np.cos(lon)).sum(), (np.cos(lat) * np.sin(lon)).sum(), np.sin(lat).sum()
+        x, y, z = np.cos(lat) @ np.cos(lon), np.cos(lat) @ np.sin(lon), np.sin(lat).sum()
         mean = np.degrees([[math.atan2(z, math.hypot(x, y)), math.atan2(y, x)]])
         assert distances_km(mean, np.array([[site.latitude, site.longitude]])) <= 10
     return math.sqrt((distances.min(axis=1) ** 2).mean())
@@ -157,7 +191,9 @@ def assert_sites_serve_their_delays(sites, data_dir):
 def test_staging_sites_lie_close_to_the_delays_and_do_not_move(spark, sample_dir):
     sites = planning.staging_sites(spark, sample_dir)
     assert assert_sites_serve_their_delays(sites, sample_dir) <= 100
-    assert_rows(planning.propose_sites(load_history(spark, sample_dir).repartition(5)), rows_of(sites))
+    assert_rows(
+        planning.propose_sites(load_history(spark, sample_dir).repartition(5)), rows_of(sites)
+    )
 
 
 def test_staging_sites_around_the_poles(spark, awkward_dir):
@@ -168,7 +204,10 @@ def test_few_points_get_a_site_each(spark):
     spots = [(10.0, 180.0), (10.0, -180.0), (90.0, 1.0), (90.0, 2.0), (5.0, 5.0), (5.0, 5.00001)]
     rows = [{"latitude": lat, "longitude": lon, "logistics_delay": 1} for lat, lon in spots]
     sites = planning.propose_sites(frame(spark, "telemetry", rows))
-    assert_rows(sites.select("site_id", F.round("latitude", 6), "readings"), [(1, 5.0, 1), (2, 5.0, 1), (3, 10.0, 2), (4, 90.0, 2)])
+    assert_rows(
+        sites.select("site_id", F.round("latitude", 6), "readings"),
+        [(1, 5.0, 1), (2, 5.0, 1), (3, 10.0, 2), (4, 90.0, 2)],
+    )
 
 
 def test_segments_are_tight_and_numbered_by_utilization(spark, sample_dir):
@@ -182,7 +221,9 @@ def test_segments_are_tight_and_numbered_by_utilization(spark, sample_dir):
 
 def test_equal_profiles_share_a_segment_and_thin_ones_have_none(spark):
     profiles = {"a": 10.0, "b": 10.0, "c": 90.0, "no value": float("nan"), None: 50.0}
-    rows = [{"asset_id": a, "asset_utilization": u, "waiting_time": 5} for a, u in profiles.items()] * 20
+    rows = [
+        {"asset_id": a, "asset_utilization": u, "waiting_time": 5} for a, u in profiles.items()
+    ] * 20
     rows += [{"asset_id": "too few", "asset_utilization": 1.0, "waiting_time": 5}] * 19
     segments = planning.segment_assets(frame(spark, "telemetry", rows))
     assert_rows(segments.select("asset_id", "segment"), [("a", 1), ("b", 1), ("c", 2)])
@@ -215,13 +256,32 @@ def test_planted_faults_are_the_abnormal_days(spark):
             for minute in minutes
         ]
 
-    rows = [row for n in range(6) for day in range(12) for row in working_day(f"Van_{n}", day, 80 - 13 * n)]
-    rows += [rows[0] | {"latitude": 0.0, "longitude": 0.0, "asset_utilization": float("nan"), "waiting_time": -1}]
-    rows += [*working_day("new", 0, 1), {"asset_id": "Van_5", "event_time": at(10**5), "waiting_time": 900}, {}]
+    rows = [
+        row
+        for n in range(6)
+        for day in range(12)
+        for row in working_day(f"Van_{n}", day, 80 - 13 * n)
+    ]
+    rows += [
+        rows[0] | {
+            "latitude": 0.0,
+            "longitude": 0.0,
+            "asset_utilization": float("nan"),
+            "waiting_time": -1,
+        }
+    ]
+    rows += [
+        *working_day("new", 0, 1),
+        {"asset_id": "Van_5", "event_time": at(10**5), "waiting_time": 900},
+        {},
+    ]
     days = anomalies.score_days(anomalies.describe_days(frame(spark, "telemetry", rows)))
     assert_rows(
         days.where("is_abnormal").select("asset_id", "day", "main_sign"),
-        [(asset, at(0).date() + timedelta(days=day), sign) for (asset, day), sign in faults.items()],
+        [
+            (asset, at(0).date() + timedelta(days=day), sign)
+            for (asset, day), sign in faults.items()
+        ],
     )
     assert_rows(days.where("score IS NULL").select("asset_id"), [("new",), ("Van_5",)])
 
@@ -248,7 +308,9 @@ def test_two_roads_between_the_same_ends_are_two_corridors(spark, tmp_path):
     rows += [row for n in range(5) for row in drive(f"northern {n}", 30 + n / 3)]
     rows += drive("detour", -14) + drive("alone", 0, start=20.0)
     rows[10]["latitude"] += 1.0
-    found = corridors.route_corridor_discovery(spark, write_tables(tmp_path, telemetry=rows), str(tmp_path))
+    found = corridors.route_corridor_discovery(
+        spark, write_tables(tmp_path, telemetry=rows), str(tmp_path)
+    )
     trips = found.toPandas().set_index("asset_id")
 
     direct, northern = (set(trips.corridor_id.filter(like=kind)) for kind in ("direct", "northern"))

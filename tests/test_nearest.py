@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from haulscope.operators import nearest
 from haulscope.operators.gazetteer import Gazetteer
 from haulscope.plans.geocoding import approx_nearest_place, reverse_geocode
 from haulscope.plans.geocoding_sql import NEAREST_PLACE_LABELS_SQL
@@ -16,9 +17,7 @@ def scatter(seed, count):
     random = np.random.default_rng(seed)
     boxes = [(-90, 90, -180, 180), (89.5, 90, -180, 180), (-90, -89.9, -180, 180)]
     boxes += [(65, 66, 179, 181), (-1, 1, -1, 1), (48, 48.02, 2, 2.03), (47, 49, 1, 3)]
-    spots = np.vstack(
-        [random.uniform((south, west), (north, east), (count, 2)) for south, north, west, east in boxes]
-    )
+    spots = np.vstack([random.uniform(box[::2], box[1::2], (count, 2)) for box in boxes])
     spots[:, 1] = (spots[:, 1] + 180) % 360 - 180
     return np.vstack([spots, [(90, 0), (90, 50), (65.5, 180), (65.5, -180), (0, 0.01), (0, -0.01)]])
 
@@ -37,20 +36,35 @@ def either_search(spark, request):
         yield
 
 
-@pytest.mark.parametrize("radius_km", [25.0, 900.0])
-def test_the_nearest_place_within_a_radius(spark, either_search, radius_km):
-    places, positions = scatter(1, 400), np.vstack([scatter(2, 150), [(0, 0)]])
+def assert_nearest_within(spark, radius_km, places, positions):
     distances = distances_km(positions, places)
-    nearest = distances.round(8).argmin(axis=1)
+    winners = distances.round(8).argmin(axis=1)
     expected = [
         (n + 1, int(best) + 1, float(km[best])) if km[best] <= radius_km else (n + 1, None, None)
-        for n, (best, km) in enumerate(zip(nearest, distances, strict=True))
+        for n, (best, km) in enumerate(zip(winners, distances, strict=True))
     ]
     gazetteer = Gazetteer(frame(spark, "places", as_places(places)), radius_km)
     located = gazetteer.nearest(frame(spark, "telemetry", as_readings(positions)))
     assert_rows(located.select("reading_id", "place_id", "distance_km"), expected)
 
 
+@pytest.mark.parametrize("radius_km", [0.2, 25.0, 900.0])
+def test_the_nearest_place_within_a_radius(spark, either_search, radius_km):
+    assert_nearest_within(spark, radius_km, scatter(1, 400), np.vstack([scatter(2, 150), [(0, 0)]]))
+
+
+def test_hot_cubes_and_copies_of_one_place_are_sharded(spark, either_search, monkeypatch):
+    monkeypatch.setattr(nearest, "CANDIDATES_PER_SHARD", 150)
+    places = np.vstack([scatter(5, 300), [(48.01, 2.01)] * 1000])
+    assert_nearest_within(spark, 25.0, places, np.vstack([scatter(6, 150), [(48.01, 2.01)]]))
+
+
+def test_places_closer_together_than_the_smallest_cube(spark):
+    random = np.random.default_rng(7)
+    yard = random.uniform((48, 2), (48.0002, 2.0003), (400, 2))
+    assert_nearest_within(spark, 25.0, yard[:300], yard[200:])
+
+
 def test_labels_on_awkward_tables(spark, either_search, awkward_dir):
     assert_matches_sql(reverse_geocode(spark, awkward_dir), NEAREST_PLACE_LABELS_SQL, awkward_dir)
 
@@ -70,7 +84,8 @@ def test_every_kind_of_label(spark):
         (95.0, 40.0): "Lookup Error",
         (None, 10.0): "Lookup Error",
     }
-    labelled = Gazetteer(frame(spark, "places", places)).label(frame(spark, "telemetry", as_readings(labels)))
+    gazetteer = Gazetteer(frame(spark, "places", places))
+    labelled = gazetteer.label(frame(spark, "telemetry", as_readings(labels)))
     assert_rows(labelled.select("reading_id", "city"), enumerate(labels.values(), start=1))
 
 
@@ -86,7 +101,8 @@ def assert_nearest_without_limit(spark, data_dir):
     assert counts.to_pylist() == [{"readings": found.readings.sum(), "positions": len(found)}]
 
     column_of = {place_id: column for column, place_id in enumerate(places.place_id)}
-    distances = distances_km(found[["latitude", "longitude"]].values, places[["plat", "plon"]].values)
+    positions = found[["latitude", "longitude"]].values
+    distances = distances_km(positions, places[["plat", "plon"]].values)
     to_found = distances[np.arange(len(found)), found.place_id.map(column_of)]
     np.testing.assert_allclose(found.distance_km, to_found, atol=1e-3)
     np.testing.assert_allclose(to_found, distances.min(axis=1), atol=1e-6)
@@ -96,7 +112,7 @@ def test_no_limit_on_awkward_tables(spark, awkward_dir):
     assert_nearest_without_limit(spark, awkward_dir)
 
 
-@pytest.mark.parametrize("places", [scatter(3, 400), [(-48.0, -178.0)]], ids=["many", "one, far away"])
+@pytest.mark.parametrize("places", [scatter(3, 400), [(-48.0, -178.0)]], ids=["many", "one"])
 def test_no_limit_anywhere_on_the_globe(spark, tmp_path, places):
     tables = {"places": as_places(places), "telemetry": as_readings(scatter(4, 150))}
     assert_nearest_without_limit(spark, write_tables(tmp_path, **tables))
@@ -104,4 +120,5 @@ def test_no_limit_anywhere_on_the_globe(spark, tmp_path, places):
 
 def test_no_limit_without_a_valid_place(spark, tmp_path):
     tables = {"places": as_places([(99.0, 0.0)]), "telemetry": as_readings([(1.0, 2.0)] * 2)}
-    assert_rows(approx_nearest_place(spark, write_tables(tmp_path, **tables)), [(1.0, 2.0, 2, None, None)])
+    found = approx_nearest_place(spark, write_tables(tmp_path, **tables))
+    assert_rows(found, [(1.0, 2.0, 2, None, None)])

@@ -9,11 +9,18 @@ import pytest
 
 from haulscope.operators.graph import connected_components
 from haulscope.plans.maps import join_into_zones
-from haulscope.plans.network import fastest_paths, lane_fastest_paths, place_importance, score_places
+from haulscope.plans.network import (
+    fastest_paths,
+    lane_fastest_paths,
+    place_importance,
+    score_places,
+)
 from haulscope.plans.trips_sql import LANES_SQL
 from tests.comparison import assert_rows, rows_of, run_sql
 
-LANE_COLUMNS = "origin_place_id bigint, destination_place_id bigint, trips bigint, median_seconds double"
+LANE_COLUMNS = (
+    "origin_place_id bigint, destination_place_id bigint, trips bigint, median_seconds double"
+)
 
 # A long chain with a shortcut of equal cost, a free cycle, a dead end and an island.
 ODD_LANES = [(n, n + 1, 1, 10.0) for n in range(14)] + [(0, 3, 5, 30.0), (5, 20, 1, 0.0)]
@@ -55,7 +62,8 @@ def assert_page_rank(result, lanes):
     assert found.place_id.tolist() == places
     np.testing.assert_allclose(found.score, exact, rtol=1e-3)
     assert found.score.sum() == pytest.approx(1.0)
-    assert (found.trips_in == flow.sum(axis=0)).all() and (found.trips_out == flow.sum(axis=1)).all()
+    assert (found.trips_in == flow.sum(axis=0)).all()
+    assert (found.trips_out == flow.sum(axis=1)).all()
 
 
 def test_fastest_paths_on_the_sample_tables(spark, sample_dir):
@@ -88,5 +96,6 @@ def test_components_of_long_shuffled_chains(spark):
 def test_zones_cross_longitude_180_but_not_a_pole(spark):
     across, over_the_pole = [(-7, 2879), (-6, -2880), (-5, -2879)], [(1439, 0), (1439, -2880)]
     cells = spark.createDataFrame(across + over_the_pole, "cell_y int, cell_x int")
-    expected = [(*cell, -7, 2879, 3) for cell in across] + [(*cell, *cell, 1) for cell in over_the_pole]
+    expected = [(*cell, -7, 2879, 3) for cell in across]
+    expected += [(*cell, *cell, 1) for cell in over_the_pole]
     assert_rows(join_into_zones(cells), expected)

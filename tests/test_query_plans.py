@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from haulscope.plans import activity, delays, geocoding, maps, routes, scores, tracks, traffic, trips
+from haulscope.plans import (
+    activity,
+    delays,
+    geocoding,
+    maps,
+    routes,
+    scores,
+    tracks,
+    traffic,
+    trips,
+)
 from haulscope.plans.readings import load_gazetteer, load_history
 from haulscope.sources.tables import load
 from haulscope.sources.topic import decode_records
@@ -31,7 +41,8 @@ def test_no_cross_join_and_no_python_in_the_plan(spark, sample_dir, job):
 
 def test_scores_read_three_columns(spark, sample_dir):
     plan = plan_of(scores.score_assets(load_history(spark, sample_dir)))
-    assert "ReadSchema: struct<asset_id:string,asset_utilization:double,logistics_delay:int>" in plan
+    columns = "asset_id:string,asset_utilization:double,logistics_delay:int"
+    assert f"ReadSchema: struct<{columns}>" in plan
 
 
 def test_delay_filters_reach_the_scan_and_the_top_five_need_no_sort(spark, sample_dir):
@@ -40,9 +51,11 @@ def test_delay_filters_reach_the_scan_and_the_top_five_need_no_sort(spark, sampl
     assert "TakeOrderedAndProject" in plan
 
 
-def test_the_route_ranking_shuffles_places_and_totals_but_no_reading(spark, sample_dir):
-    plan = plan_of(routes.rank_routes(load_history(spark, sample_dir), load_gazetteer(spark, sample_dir)))
-    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) <= {"cube_x", "city"}
+def test_the_route_ranking_shuffles_totals_but_no_reading(spark, sample_dir):
+    plan = plan_of(
+        routes.rank_routes(load_history(spark, sample_dir), load_gazetteer(spark, sample_dir))
+    )
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"city"}
     assert "WindowGroupLimit" in plan
 
 
@@ -54,4 +67,5 @@ def test_hops_take_one_window_over_slices(spark, sample_dir):
 
 def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     records = decode_records(load(spark, sample_dir, "telemetry_topic"))
-    assert plan_of(records.where("waiting_time > 3 AND logistics_delay = 1")).count("from_json(") == 1
+    plan = plan_of(records.where("waiting_time > 3 AND logistics_delay = 1"))
+    assert plan.count("from_json(") == 1

@@ -25,7 +25,7 @@ def skewed(spark):
     with overridden(spark, fixed_plan):
         yield spark.range(ROWS).selectExpr(
             "id AS reading_id",
-            "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 != 1 THEN string(id % 5000) END AS asset_id",
+            "if(id % 3 = 0, 'hot', if(id % 6 = 1, NULL, string(id % 5000))) AS asset_id",
             "timestamp_seconds(if(id % 3 = 0, 0, id)) AS event_time",
         )
 
@@ -37,7 +37,9 @@ def largest_share(rows):
 
 
 def owners(spark):
-    return spark.createDataFrame([("hot", "a"), ("2", "b"), ("gone", "c"), (None, "d")], ["asset_id", "owner"])
+    return spark.createDataFrame(
+        [("hot", "a"), ("2", "b"), ("gone", "c"), (None, "d")], ["asset_id", "owner"]
+    )
 
 
 def test_a_timeline_spreads_a_hot_asset_with_a_frozen_clock(skewed):
@@ -79,7 +81,10 @@ def test_quantiles_match_numpy(spark):
     shares = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "most": 1.0}
     assert_rows(
         exact_quantiles(rows, ["key"], "value", shares),
-        [(key, len(g), *np.quantile(g, list(shares.values())).tolist()) for key, g in groups.items()],
+        [
+            (key, len(g), *np.quantile(g, list(shares.values())).tolist())
+            for key, g in groups.items()
+        ],
     )
 
 

@@ -11,6 +11,7 @@ from haulscope.sources.batches import BatchTable
 from haulscope.sources.snapshots import SnapshotTable
 from haulscope.sources.tables import load
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.tables import HEADER
 
 
 def test_lines_are_numbered_although_files_are_read_in_blocks(spark, tmp_path):
@@ -19,18 +20,29 @@ def test_lines_are_numbered_although_files_are_read_in_blocks(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
     numbered = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
 
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+    blocks = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}
+    with overridden(spark, blocks):
         lines = csv_export.read_export_lines(spark, str(tmp_path))
         assert_rows(lines, [(line_id, *row) for line_id, row in enumerate(numbered, 1)])
 
 
-def test_a_large_file_is_restored_in_parts_that_read_as_one(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_large_file_is_restored_in_parts_that_read_as_one(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr(csv_export, "LINES_PER_PART", 100)
     path = csv_export.restore_files(load(spark, awkward_dir, "telemetry_csv"), str(tmp_path))
     assert len(list(tmp_path.glob("*large*"))) == 4
     assert_matches_sql(csv_export.read_export(spark, path), TYPED_EXPORT_SQL, awkward_dir)
 
 
+def test_a_file_with_another_header_is_not_misread(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text(
+        HEADER.replace("Latitude,Longitude", "Longitude,Latitude")
+    )
+    with pytest.raises(Exception, match="header does not conform"):
+        csv_export.read_export(spark, str(tmp_path)).collect()
+
+
 def test_inference_takes_any_columns(spark, tmp_path):
     (tmp_path / "other.csv").write_text("Humidity,Asset_ID,Pallets\n61.5,Van_1,3\n")
     inferred = csv_export.read_export_inferred(spark, str(tmp_path))

@@ -1,4 +1,4 @@
-"""The rules of the stream jobs on hand-made messages, and what these jobs leave in their folders."""
+"""The rules of the stream jobs on hand-made messages, and what they leave in their folders."""
 
 import logging
 import time
@@ -32,7 +32,9 @@ class Stage:
         return self.spark.read.parquet(f"{self.out_dir}/{table}")
 
     def rows_in_state(self, query):
-        return self.spark.read.format("statestore").load(f"{self.out_dir}/checkpoints/{query}").count()
+        return self.spark.read.format("statestore").load(
+            f"{self.out_dir}/checkpoints/{query}"
+        ).count()
 
 
 @pytest.fixture
@@ -52,7 +54,9 @@ def test_the_monitor_writes_alerts_windows_lines_and_dead_letters(stage):
     waits = [message(0, "Van_2", Waiting_Time=str(int(n == 0))) for n in range(8)]
     cut_off = {"arrived_at": at(1), "payload": "{cut"}
     stage.run(monitor.stream_monitor_job, [*waits, cut_off, stuck(5, Waiting_Time="10")])
-    result = stage.run(monitor.stream_monitor_job, [stuck(6, Waiting_Time="14"), message(7), message(8)])
+    result = stage.run(
+        monitor.stream_monitor_job, [stuck(6, Waiting_Time="14"), message(7), message(8)]
+    )
 
     lines = [
         ("CRITICAL ALERT: Asset Van_1 is stuck in Heavy Traffic while In Transit!",),
@@ -78,7 +82,9 @@ def test_the_backlog_is_skipped_on_the_first_start_only(stage):
 
 
 def test_the_history_sets_the_states_on_the_first_start_only(stage, tmp_path):
-    write_tables(tmp_path / "data", telemetry=[{"asset_id": "Van_1", "event_time": at(-1), **STUCK}])
+    write_tables(
+        tmp_path / "data", telemetry=[{"asset_id": "Van_1", "event_time": at(-1), **STUCK}]
+    )
     stage.run(alerts.traffic_alerts_warm_start, [stuck(1), message(2)], start_at=at(0))
     result = stage.run(alerts.traffic_alerts_warm_start, [message(3), stuck(4)], start_at=at(0))
     assert_rows(result.select("event_time", "alert_type"), [(at(2), "INFO"), (at(4), "CRITICAL")])
@@ -100,7 +106,9 @@ def test_stragglers_are_set_aside_and_make_no_other_record_late(stage, caplog):
 
 
 def test_a_gap_of_exactly_thirty_minutes_continues_a_session_across_a_stop(stage):
-    stage.run(windows.activity_sessions_stream, [message(-1, "gone"), message(0), message(30, "other")])
+    stage.run(
+        windows.activity_sessions_stream, [message(-1, "gone"), message(0), message(30, "other")]
+    )
     result = stage.run(windows.activity_sessions_stream, [message(30)])
     assert_rows(
         result.select("asset_id", "records", "went_silent"),
@@ -126,8 +134,12 @@ def test_an_alert_waits_half_an_hour_for_delay_reports(stage):
     def delay(minute, reason):
         return stuck(minute, Logistics_Delay="1", Logistics_Delay_Reason=reason)
 
-    stage.run(incidents.alert_delay_join_stream, [stuck(0), delay(0, "same instant"), delay(2, "Storm")])
-    result = stage.run(incidents.alert_delay_join_stream, [delay(30, "last"), delay(31, "too late")])
+    stage.run(
+        incidents.alert_delay_join_stream, [stuck(0), delay(0, "same instant"), delay(2, "Storm")]
+    )
+    result = stage.run(
+        incidents.alert_delay_join_stream, [delay(30, "last"), delay(31, "too late")]
+    )
     assert_rows(result, [(1, "Van_1", 2, 3, "Storm", 120.0)])
     job = StreamJob(stage.spark, stage.data_dir, stage.out_dir, Feed())
     assert job.snapshot("state/alert_outcomes", "msg_offset bigint").read().isEmpty()
@@ -160,7 +172,9 @@ def test_the_wall_clock_job_counts_every_wait_of_a_backlog(spark, awkward_dir):
     def waits_per_asset(job):
         return rows_of(job(spark, awkward_dir).groupBy("asset_id").sum("n"))
 
-    assert waits_per_asset(windows.wait_windows_wall_clock) == waits_per_asset(windows.wait_windows_stream)
+    assert waits_per_asset(windows.wait_windows_wall_clock) == waits_per_asset(
+        windows.wait_windows_stream
+    )
 
 
 def test_a_failing_branch_stops_the_whole_job(stage):

@@ -1,19 +1,22 @@
 """Stream jobs give the same result however the topic is cut and wherever they are stopped."""
 
+from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
+from haulscope.session import overridden
 from haulscope.sources.topic import FolderTopic
 from haulscope.streaming.job import Feed
 from haulscope.streaming.monitor import replay_to_alerts_job
-from haulscope.session import overridden
 from tests.awkward_fleet import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.expected import JOB_SQL, TOPIC_JOB_SQL
+from tests.side_by_side import side_by_side
 from tests.tables import GrowingTopic
 
-MESSAGES = sorted(awkward_tables()["telemetry_topic"], key=lambda m: (m["arrived_at"], m["msg_offset"]))
+MESSAGES = sorted(awkward_tables()["telemetry_topic"], key=itemgetter("arrived_at", "msg_offset"))
 
 
 def cut_inside_an_instant(near: int) -> int:
@@ -23,27 +26,38 @@ def cut_inside_an_instant(near: int) -> int:
 
 
 def forget_last_commits(out_dir: Path) -> None:
-    """Leave the checkpoints as a crash would that came just after a batch had written its output."""
+    """Leave the checkpoints as a crash would, just after a batch had written its output."""
     for commits in out_dir.glob("checkpoints/*/commits"):
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         (commits / str(last)).unlink()
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", TOPIC_JOB_SQL)
-def test_batches_a_stop_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, job):
+def run_with_interruptions(spark, data_dir, folder, job):
     first, second = cut_inside_an_instant(130), cut_inside_an_instant(500)
-    topic, out_dir = GrowingTopic(tmp_path / "topic"), tmp_path / "job"
+    topic, out_dir = GrowingTopic(folder / job.__name__ / "topic"), folder / job.__name__ / "job"
     feed = Feed(FolderTopic(topic.path, max_files_per_batch=1))
 
     topic.send(MESSAGES[:first][::-1])
     topic.send(MESSAGES[first:second])
-    job(spark, awkward_dir, str(out_dir), feed)
+    job(spark, data_dir, str(out_dir), feed)
 
     forget_last_commits(out_dir)
     topic.send([])
     topic.send(MESSAGES[second:])
-    assert_matches_sql(job(spark, awkward_dir, str(out_dir), feed), JOB_SQL[job], awkward_dir)
+    return job(spark, data_dir, str(out_dir), feed)
+
+
+@pytest.fixture(scope="module")
+def interrupted_results(request, spark, awkward_dir, tmp_path_factory):
+    run = partial(run_with_interruptions, spark, awkward_dir, tmp_path_factory.mktemp("recovery"))
+    with side_by_side(request, run) as started:
+        yield started
+
+
+@pytest.mark.parametrize("job", TOPIC_JOB_SQL)
+def test_batches_a_stop_and_a_crash_change_nothing(interrupted_results, awkward_dir, job):
+    assert_matches_sql(interrupted_results[job].result(), JOB_SQL[job], awkward_dir)
 
 
 def test_a_replay_is_consumed_in_order_file_by_file(spark, awkward_dir, tmp_path):

@@ -13,9 +13,11 @@ from tests.tables import at, frame
 
 
 def make_rows():
-    """One hot asset with long runs and a frozen clock, one small asset and one with a single row."""
+    """A hot asset with long runs and a frozen clock, a small one, and one with a single row."""
     random = Random(7)
-    values = [v for _ in range(60) for v in [random.choice([1, 2, None])] * random.choice([1, 2, 30])]
+    values = [
+        v for _ in range(60) for v in [random.choice([1, 2, None])] * random.choice([1, 2, 30])
+    ]
     minutes = sorted(random.choice([50, random.randrange(400)]) for _ in values)
     hot = [("hot", minute, value) for minute, value in zip(minutes, values, strict=True)]
     few = [("few", minute, 1) for minute in (0, 3, 7)] + [("one", 0, 2)]
@@ -74,9 +76,13 @@ def test_runs(rows, max_gap):
             if first["waiting_time"] is not None:
                 ends = (ids[start], inside[0], inside[-1], ids[end + 1])
                 totals = (len(inside), sum(inside))
-                expected.append((first["asset_id"], first["waiting_time"], *totals, *ends, max(inside)))
+                expected.append(
+                    (first["asset_id"], first["waiting_time"], *totals, *ends, max(inside))
+                )
 
     at_all_ends = dict.fromkeys(["before", "first", "last", "after"], ["reading_id"])
     measures = {"sums": {"sum": F.col("reading_id")}, "maxima": {"max": F.col("reading_id")}}
-    result = ASSET_HISTORY.runs(rows, "waiting_time", max_gap_seconds=max_gap, **at_all_ends, **measures)
+    result = ASSET_HISTORY.runs(
+        rows, "waiting_time", max_gap_seconds=max_gap, **at_all_ends, **measures
+    )
     assert_rows(result, expected)

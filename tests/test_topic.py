@@ -3,7 +3,14 @@
 import json
 
 from haulscope.schemas import MESSAGE_SCHEMA
-from haulscope.sources.topic import KafkaTopic, dead_letters, decode_records, from_kafka, to_kafka
+from haulscope.sources.topic import (
+    KafkaTopic,
+    dead_letters,
+    decode_records,
+    from_kafka,
+    in_portions,
+    to_kafka,
+)
 from tests.comparison import assert_rows
 from tests.tables import at, frame, message
 
@@ -53,14 +60,23 @@ def test_odd_values_do_not_cost_the_record(spark):
     )
     assert_rows(
         decode_records(usable).select("asset_id", "waiting_time", "logistics_delay", "event_time"),
-        [("", 1.5, None, None), ("Kühl ", 7.0, 1, None), ("17", None, None, None), ("true", None, None, None)],
+        [
+            ("", 1.5, None, None),
+            ("Kühl ", 7.0, 1, None),
+            ("17", None, None, None),
+            ("true", None, None, None),
+        ],
     )
     assert dead_letters(usable).isEmpty()
 
 
 def test_kafka_offsets_stay_unique_across_partitions(spark):
-    records = [(partition, offset, "Kühl".encode()) for partition in (0, 1) for offset in (0, 2**40)]
-    mapped = from_kafka(spark.createDataFrame(records, "partition int, offset bigint, value binary"))
+    records = [
+        (partition, offset, "Kühl".encode()) for partition in (0, 1) for offset in (0, 2**40)
+    ]
+    mapped = from_kafka(
+        spark.createDataFrame(records, "partition int, offset bigint, value binary")
+    )
     assert ", ".join(map(" ".join, mapped.dtypes)) == MESSAGE_SCHEMA
     assert len({row.msg_offset for row in mapped.collect()}) == 4
     assert mapped.first().payload == "Kühl"
@@ -76,3 +92,10 @@ def test_messages_go_to_kafka_in_order_for_each_asset(spark):
     sent = [message(minute, f"Van_{minute % 3}") | {"msg_offset": minute} for minute in range(30)]
     rows = to_kafka(frame(spark, "telemetry_topic", sent[::-1])).collect()
     assert [row.value for row in rows if row.key == "Van_1"] == [m["payload"] for m in sent[1::3]]
+
+
+def test_portions_are_bounded_in_order_and_skip_gaps(spark):
+    offsets = [-1, 0, 1, 2, 2**40, 2**40 + 3]
+    sent = frame(spark, "telemetry_topic", [message(0) | {"msg_offset": n} for n in offsets])
+    portions = [sorted(row.msg_offset for row in part.collect()) for part in in_portions(sent, 3)]
+    assert portions == [[-1, 0, 1], [2], [2**40], [2**40 + 3]]
