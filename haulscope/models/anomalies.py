@@ -27,8 +27,9 @@ _MIN_ROAD_SECONDS = 900
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SPREAD = 1.4826
 
-# No sign is held to a tighter spread than about this share of its value.
-_LEAST_SPREAD = 0.02
+# No sign is held to a tighter spread than about this share of its value. Trackers keep so steady
+# a rhythm that one lost report would otherwise count as a fault.
+_LEAST_SPREAD = 0.08
 
 
 def describe_days(readings: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def describe_days(readings: DataFrame) -> DataFrame:
     )
     gap = seconds_between("previous_event_time", "event_time")
     km = great_circle_km("previous_latitude", "previous_longitude", "latitude", "longitude")
-    awake = gap <= MAX_GAP_SECONDS
+    awake, is_copy = gap <= MAX_GAP_SECONDS, gap == 0
     driving = awake & is_in_transit() & ~is_too_far(km, "previous_event_time", "event_time")
     road_seconds = F.sum(F.when(driving, gap))
     speed = ratio(F.sum(F.when(driving, km)) * HOUR, road_seconds)
@@ -50,7 +51,7 @@ def describe_days(readings: DataFrame) -> DataFrame:
         F.avg(F.when(utilization.between(0, 100), utilization)).alias("avg_utilization"),
         F.avg(F.when(wait >= 0, wait)).alias("avg_waiting_time"),
         F.when(road_seconds >= _MIN_ROAD_SECONDS, speed).alias("road_speed_kmh"),
-        F.avg(F.when(awake, gap)).alias("seconds_per_report"),
+        F.avg(F.when(awake & ~is_copy, gap)).alias("seconds_per_report"),
     )
 
 

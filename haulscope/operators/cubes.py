@@ -26,10 +26,12 @@ TICKS_PER_KM = 1e9
 # Each cube divides into SPLIT ** 3 cubes of the next finer grid.
 SPLIT = 4
 
-# Eight of the largest cubes hold the Earth, and a key has room for all cubes down to the smallest.
+# Eight of the largest cubes hold the Earth. An address counts the smallest cubes along each axis
+# from the far corner of those eight, and packs the three counts into one number.
 LARGEST_EDGE_KM = 2.0**13
 SMALLEST_EDGE_KM = 2.0**-5
-_KEY_BASE = 2**19
+_BITS_PER_AXIS = 19
+_ADDRESS_BITS = _BITS_PER_AXIS * len(AXES)
 
 
 def point_columns(point: str) -> list[str]:
@@ -41,9 +43,9 @@ def with_point(
     rows: DataFrame, point: str, latitude: str = "latitude", longitude: str = "longitude"
 ) -> DataFrame:
     """Add the point at a position; its coordinates are null if the position is not valid."""
-    valid = is_valid_position(latitude, longitude)
-    coordinates = zip(point_columns(point), to_point(latitude, longitude), strict=True)
-    return rows.withColumns({name: F.when(valid, value) for name, value in coordinates})
+    valid_latitude = F.when(is_valid_position(latitude, longitude), F.col(latitude))
+    coordinates = to_point(valid_latitude, longitude)
+    return rows.withColumns(dict(zip(point_columns(point), coordinates, strict=True)))
 
 
 def ticks_between(point: str, other: str) -> Column:
@@ -64,17 +66,31 @@ def edge_covering(length_km: float) -> float:
 
 def with_cube(rows: DataFrame, point: str, edge: float) -> DataFrame:
     """Set each row's cube to the one that holds its point."""
-    return rows.withColumns(dict(zip(CUBE, map(F.expr, _cube_of(point, edge)), strict=True)))
+    numbers = {f"cube_{axis}": F.expr(f"floor({point}_{axis} / {edge}D)") for axis in AXES}
+    return rows.withColumns({"edge": F.lit(edge), **numbers})
 
 
 def cube_key() -> Column:
-    """The row's cube as one number that no cube of any other grid has."""
-    return _key(*CUBE)
+    """The row's cube as one number: the address of its lowest corner, and above that its size."""
+    level = f"bigint(rint(log2(edge / {SMALLEST_EDGE_KM}D)))"
+    corner = _address_sql(f"cube_{axis} * edge" for axis in AXES)
+    return F.expr(f"{corner} | shiftleft({level}, {_ADDRESS_BITS})")
 
 
-def cube_key_of(point: str, edge: float) -> Column:
-    """The :func:`cube_key` of the cube that holds a point."""
-    return _key(*_cube_of(point, edge))
+def address_of(point: str) -> Column:
+    """The one number from which :func:`cube_key_at` gets a point's cube on any grid."""
+    return F.expr(_address_sql(point_columns(point)))
+
+
+def cube_key_at(address: str, edge: float) -> Column:
+    """The :func:`cube_key` of the cube with the given edge that holds an address.
+
+    Two bit operations per grid keep a search's generated code small enough for Java to compile.
+    """
+    level = round(math.log2(edge / SMALLEST_EDGE_KM))
+    high_bits = 2**_BITS_PER_AXIS - 2**level
+    mask = sum(high_bits << shift for shift in range(0, _ADDRESS_BITS, _BITS_PER_AXIS))
+    return F.expr(f"({address} & {mask}L) | {level << _ADDRESS_BITS}L")
 
 
 def gap_to(point: str) -> Column:
@@ -96,13 +112,9 @@ def cubes_within(rows: DataFrame, point: str, reach_km: float, edge: float) -> D
     return rows.where(_touches_surface() & (gap_to(point) <= reach))
 
 
-def _cube_of(point: str, edge: float) -> list[str]:
-    return [f"{edge}D", *(f"floor({point}_{axis} * {1 / edge}D)" for axis in AXES)]
-
-
-def _key(edge: str, *numbers: str) -> Column:
-    digits = (*numbers, f"bigint(rint(log2({edge} / {SMALLEST_EDGE_KM}D)))")
-    return F.expr(" + ".join(f"{digit} * {_KEY_BASE**n}L" for n, digit in enumerate(digits)))
+def _address_sql(coordinates: Iterable[str]) -> str:
+    counts = (f"floor(({km} + {LARGEST_EDGE_KM}D) * {1 / SMALLEST_EDGE_KM}D)" for km in coordinates)
+    return " | ".join(f"shiftleft({count}, {n * _BITS_PER_AXIS})" for n, count in enumerate(counts))
 
 
 def _touches_surface() -> Column:

@@ -15,7 +15,7 @@ from haulscope.operators import cubes
 from haulscope.operators.cubes import CUBE, SPLIT, TICKS_PER_KM
 from haulscope.operators.skew import fits_broadcast, salted_join
 from haulscope.operators.subdivision import INDEX_SCHEMA, PLACE, divide_cubes
-from haulscope.session import materialize_measured, shuffle_width
+from haulscope.session import materialize, materialize_measured, shuffle_width
 
 # A cube with more candidates than this deals them to shards, so that no task gathers them all.
 CANDIDATES_PER_SHARD = 50_000
@@ -55,17 +55,7 @@ class PlaceIndex:
         As a join and an anti join this stays in generated code, which is many times faster than a
         lambda over an array of candidates, and needs no aggregation.
         """
-        coarsest, *finer = self._edges
-        rows = cubes.with_point(rows, "_here", *position)
-        rows = rows.withColumn("_cube", cubes.cube_key_of("_here", coarsest))
-        for edge in finer:
-            holds_position = cubes.cube_key_of("_here", edge * SPLIT) == F.col("_divided")
-            rows = (
-                rows.join(F.broadcast(self._divided), holds_position, "left")
-                .withColumn("_cube", F.nvl2("_divided", cubes.cube_key_of("_here", edge), "_cube"))
-                .drop("_divided")
-            )
-
+        rows = self._in_undivided_cubes(cubes.with_point(rows, "_here", *position))
         ticks = cubes.ticks_between("_here", "place")
         in_reach = (F.col("_cube") == F.col("place_cube")) & (ticks <= self._reach_ticks)
         wins_tie = (F.col("rival_id") < F.col("place_id")).cast("int")
@@ -77,10 +67,29 @@ class PlaceIndex:
             .join(rivals, (F.col("_cube") == F.col("rival_cube")) & is_better, "anti")
         )
 
+    def _in_undivided_cubes(self, rows: DataFrame) -> DataFrame:
+        """Add ``_cube``: begin on the coarsest grid, and step down wherever a cube was divided."""
+        coarsest, *finer = self._edges
+        key = partial(cubes.cube_key_at, "_address")
+        rows = rows.withColumn("_address", cubes.address_of("_here"))
+        rows = rows.withColumn("_cube", key(coarsest))
+        for edge in finer:
+            was_divided = key(edge * SPLIT) == F.col("_divided")
+            rows = (
+                rows.join(F.broadcast(self._divided), was_divided, "left")
+                .withColumn("_cube", F.nvl2("_divided", key(edge), "_cube"))
+                .drop("_divided")
+            )
+        return rows
+
     def _search_shuffled(self, rows: DataFrame, position: list[str]) -> DataFrame:
         distinct = rows.select(position).where(is_valid_position(*position)).distinct()
-        keys = F.array(*(cubes.cube_key_of("_here", edge) for edge in self._edges))
-        probes = cubes.with_point(distinct, "_here", *position).withColumn("cube", F.explode(keys))
+        keys = F.array(*(cubes.cube_key_at("_address", edge) for edge in self._edges))
+        probes = (
+            cubes.with_point(distinct, "_here", *position)
+            .withColumn("_address", cubes.address_of("_here"))
+            .withColumn("cube", F.explode(keys))
+        )
         answers = (
             salted_join(probes, self._candidates, ["cube"], identity=[*position, "cube"])
             .withColumn("_ticks", cubes.ticks_between("_here", "place"))
@@ -89,7 +98,7 @@ class PlaceIndex:
             .agg(F.min(F.struct("_ticks", "place_id")).alias("best"))
             .select(*position, "best.*")
         )
-        return salted_join(rows, answers, position, "left")
+        return salted_join(rows, materialize(answers), position, "left")
 
     @property
     def _reach_ticks(self) -> float:

@@ -101,7 +101,7 @@ def join_into_zones(cells: DataFrame) -> DataFrame:
 
 
 def estimate_active_assets(readings: DataFrame) -> DataFrame:
-    """Distinct assets per one-degree cell and day; a week's count merges seven daily sketches."""
+    """Distinct assets per one-degree cell: counted for a day, and for a week from day sketches."""
     # The sketch would skip an empty text, so it is given a hash of the id.
     daily = (
         track_fixes(readings)
@@ -109,16 +109,21 @@ def estimate_active_assets(readings: DataFrame) -> DataFrame:
         .groupBy(utc_day("event_time").alias("day"), *map_cell(1), "id")
         .count()
         .groupBy("day", *CELL)
-        .agg(F.sum("count").alias("readings"), F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.sum("count").alias("readings"),
+            F.count("*").alias("assets"),
+            F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"),
+        )
     )
     same_day = F.col("age") == 0
+    in_week = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.max("assets"))
     return (
         daily.withColumn("age", F.explode(F.lit(list(range(TRAILING_DAYS)))))
         .groupBy(F.date_add("day", "age").alias("day"), *CELL)
         .agg(
             F.max(F.when(same_day, F.col("readings"))).alias("readings"),
-            F.max(F.when(same_day, F.hll_sketch_estimate("sketch"))).alias("assets_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("assets_7d"),
+            F.max(F.when(same_day, F.col("assets"))).alias("assets_day"),
+            in_week.alias("assets_7d"),
         )
         .where(F.col("readings").isNotNull())
     )

@@ -286,6 +286,19 @@ def test_planted_faults_are_the_abnormal_days(spark):
     assert_rows(days.where("score IS NULL").select("asset_id"), [("new",), ("Van_5",)])
 
 
+def test_reloaded_rows_and_one_lost_report_are_no_fault(spark):
+    minutes = {day: list(range(0, 60, 5)) for day in range(8)}
+    minutes[2] *= 2
+    minutes[5].remove(30)
+    rows = [
+        {"asset_id": "Van_1", "event_time": at(minute) + timedelta(days=day)}
+        for day in minutes
+        for minute in minutes[day]
+    ]
+    days = anomalies.score_days(anomalies.describe_days(frame(spark, "telemetry", rows)))
+    assert days.where("score IS NOT NULL AND NOT is_abnormal").count() == len(minutes)
+
+
 def test_few_sample_days_are_abnormal(spark, sample_dir):
     assert 0 < anomalies.abnormal_asset_days(spark, sample_dir).toPandas().is_abnormal.mean() < 0.1
 
