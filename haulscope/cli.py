@@ -21,7 +21,7 @@ from haulscope.sources.csv_export import (
     read_export_lines,
     read_headers,
 )
-from haulscope.sources.tables import replace_table, table_path
+from haulscope.sources.tables import table_path
 from haulscope.sources.topic import FolderTopic, KafkaTopic, Topic
 from haulscope.streaming.job import Feed
 
@@ -56,7 +56,8 @@ def _run(options: Namespace) -> None:
 
     result = job(_session(options), options.data, **settings)
     if options.save:
-        result = replace_table(result, options.save)
+        result.write.parquet(options.save)
+        result = result.sparkSession.read.parquet(options.save)
     result.show(options.show, truncate=False)
 
 
@@ -91,7 +92,7 @@ def _validate(options: Namespace) -> None:
 
 
 def _replay(options: Namespace) -> None:
-    """Turn CSV files into messages in a topic folder, and optionally send them on to Kafka."""
+    """Turn CSV files into messages in OUT/topic, and optionally send them on to Kafka."""
     spark = _session(options)
     lines = read_export_lines(spark, options.raw)
     messages = run_replay(lines, options.out, read_headers(spark, options.raw))
@@ -141,7 +142,7 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", default=".", help="the folder with the input tables")
     run.add_argument("--out", help="the job's own folder; a stream job resumes from it")
-    run.add_argument("--save", help="also store the returned rows as Parquet here")
+    run.add_argument("--save", help="a new folder to store the returned rows in, as Parquet")
     run.add_argument(
         "--set",
         type=_job_setting,

@@ -20,6 +20,9 @@ from haulscope.session import materialize, materialize_measured, shuffle_width
 # A cube with more candidates than this deals them to shards, so that no task gathers them all.
 CANDIDATES_PER_SHARD = 50_000
 
+# Dividing costs far more than its few bytes suggest, so its tasks are sized by rows.
+_CANDIDATES_PER_TASK = 6_000
+
 _RIVAL = ["rival_id", *cubes.point_columns("rival")]
 
 
@@ -118,7 +121,7 @@ def _build_index(places: DataFrame, reach_km: float) -> tuple[DataFrame, int, li
 
     settled, entries, edges = [], 0, set()
     while most or not settled:
-        divided = _gather(pending, may_be_hot=most > CANDIDATES_PER_SHARD).mapInArrow(
+        divided = _gather(pending, most).mapInArrow(
             partial(divide_cubes, reach_km=reach_km), INDEX_SCHEMA
         )
         divided, (most, new_entries, new_edges) = materialize_measured(divided, summary)
@@ -129,17 +132,20 @@ def _build_index(places: DataFrame, reach_km: float) -> tuple[DataFrame, int, li
     return reduce(DataFrame.union, settled), entries, sorted(edges, reverse=True) or [coarsest]
 
 
-def _gather(candidates: DataFrame, may_be_hot: bool) -> DataFrame:
-    """One row with a list of ``places`` for each cube, or for each shard of a hot one."""
-    if may_be_hot:
+def _gather(candidates: DataFrame, most: int) -> DataFrame:
+    """One row with a list of ``places`` for each cube, or for each shard of a hot one.
+
+    No cube has more than ``most`` candidates, so they need not be counted if that is small.
+    """
+    tasks = min(most // _CANDIDATES_PER_TASK + 1, shuffle_width(candidates.sparkSession))
+    if most > CANDIDATES_PER_SHARD:
         shards = F.ceil(F.count("*") / CANDIDATES_PER_SHARD).alias("shards")
         candidates = salted_join(candidates, candidates.groupBy(CUBE).agg(shards), CUBE)
     else:
         candidates = candidates.withColumn("shards", F.lit(1))
-    # Dividing costs far more than its few bytes suggest, so Spark may not merge these partitions.
     return (
         candidates.withColumn("shard", F.xxhash64(*CUBE, F.expr("pmod(hash(place_id), shards)")))
-        .repartition(shuffle_width(candidates.sparkSession), "shard")
+        .repartition(tasks, "shard")
         .groupBy(*CUBE, "shard", F.expr("shards > 1 AS sharded"))
         .agg(F.collect_list(F.struct(*PLACE)).alias("places"))
     )

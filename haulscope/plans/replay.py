@@ -41,14 +41,20 @@ def encode_messages(rows: DataFrame, headers: Sequence[str] = READING_HEADERS) -
     )
 
 
+def topic_folder(out_dir: str) -> str:
+    """Where a replay into ``out_dir`` puts its messages."""
+    return f"{out_dir}/topic"
+
+
 def run_replay(
-    lines: DataFrame, destination: str, headers: Sequence[str] = READING_HEADERS
+    lines: DataFrame, out_dir: str, headers: Sequence[str] = READING_HEADERS
 ) -> DataFrame:
-    """Replace the topic folder at ``destination`` with a line table's messages, and return them.
+    """Replace the :func:`topic_folder` in ``out_dir`` with a line table's messages; return them.
 
     Each file holds one range of offsets. A file stream goes by modification time, so the files are
     stamped in that order. Where times cannot be set, as on S3, consume a replay in one batch.
     """
+    destination = topic_folder(out_dir)
     in_order = lines.select("line_id", "line_no", "raw_line").orderBy("line_id")
     sent = Observation()
     messages = encode_messages(data_rows(in_order), headers).observe(
@@ -69,15 +75,15 @@ def run_replay(
     return stored
 
 
-def is_replayed(spark: SparkSession, destination: str) -> bool:
-    """Whether a replay into ``destination`` has run to its end."""
-    return Files(spark).exists(f"{destination}/{_COMPLETE_MARKER}")
+def is_replayed(spark: SparkSession, out_dir: str) -> bool:
+    """Whether a replay into ``out_dir`` has run to its end."""
+    return Files(spark).exists(f"{topic_folder(out_dir)}/{_COMPLETE_MARKER}")
 
 
 def csv_replay_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the uploaded export into a topic folder, and show its messages as they read back."""
     lines = load(spark, data_dir, "telemetry_csv")
-    messages = run_replay(lines, f"{job_folder(spark, out_dir)}/topic")
+    messages = run_replay(lines, job_folder(spark, out_dir))
     shown = wire_schema(["Asset_ID", "Waiting_Time", "Logistics_Delay_Reason"])
     return messages.withColumn("body", F.from_json("payload", shown)).select(
         F.col("msg_offset").alias("line_id"),

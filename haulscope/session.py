@@ -25,6 +25,9 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Without this, a small cached result keeps the full shuffle width and is written as tiny files.
+_MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     app_name: str = "haulscope",
@@ -102,9 +105,14 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for the length of a ``with`` block. Lost blocks are recomputed."""
-    rows.persist()
+    """Keep ``rows`` cached for the length of a ``with`` block. Lost blocks are recomputed.
+
+    The cache is filled at once, or else readers that start together would each compute it.
+    """
+    with overridden(rows.sparkSession, _MERGE_CACHED_PARTITIONS):
+        rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

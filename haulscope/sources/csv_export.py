@@ -107,7 +107,7 @@ def typed_rows(lines: DataFrame, headers: Sequence[str] = READING_HEADERS) -> Da
 
 
 def restore_files(lines: DataFrame, path: str) -> str:
-    """Write a line table back as CSV files under ``path``, and return that path."""
+    """Write a line table back as CSV files in the new folder ``path``, and return that path."""
     lines = lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
     origin = F.concat_ws("@", F.url_encode("file_name"), "part").alias(_RESTORED_FROM)
     header = F.lit(",".join(READING_HEADERS)).alias("raw_line")
@@ -119,8 +119,7 @@ def restore_files(lines: DataFrame, path: str) -> str:
         .repartition(_RESTORED_FROM)
         .sortWithinPartitions(_RESTORED_FROM, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 0)
+        .write.option("maxRecordsPerFile", 0)
         .partitionBy(_RESTORED_FROM)
         .text(path)
     )

@@ -1,11 +1,13 @@
 """The stream layer as a whole: the live monitor, and its rehearsal on a replayed CSV export."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.rules import CLEARED, RAISED
 from haulscope.operators.wait_windows import WAIT_REPORT_SCHEMA, report_line, wait_reports
-from haulscope.plans.replay import is_replayed, run_replay
+from haulscope.plans.replay import is_replayed, run_replay, topic_folder
 from haulscope.schemas import MESSAGE_SCHEMA
 from haulscope.session import cached, job_folder, run_together
 from haulscope.sources.batches import BatchTable, batch_folder
@@ -15,12 +17,15 @@ from haulscope.streaming.alerts import ALERT_INPUT, ALERT_SCHEMA, as_alerts, tra
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
 from haulscope.streaming.windows import arrival_wait_totals
 
+log = logging.getLogger(__name__)
+
 
-def start_monitor(job: StreamJob) -> tuple[BatchTable, BatchTable]:
+def start_monitor(job: StreamJob, echo: int = 0) -> tuple[BatchTable, BatchTable]:
     """Start the alert branch and the window branch, and return their tables.
 
     Each alert and window is also written as a line of text under ``report_lines``. The alert branch
     sets unusable messages aside in ``dead_letters``, which saves a third pass over the topic.
+    Up to ``echo`` lines of each batch are logged too.
     """
     alerts = job.table("alerts", ALERT_SCHEMA)
     windows = job.table("wait_windows", WAIT_REPORT_SCHEMA)
@@ -33,6 +38,9 @@ def start_monitor(job: StreamJob) -> tuple[BatchTable, BatchTable]:
             lambda: table.write(rows, batch_id),
             lambda: rows.select(line).write.mode("overwrite").text(lines),
         )
+        if echo:
+            for (text,) in rows.select(line).take(echo):
+                log.info("%s", text)
 
     def publish_alerts(batch: DataFrame, changes: DataFrame, batch_id: int) -> None:
         run_together(
@@ -53,11 +61,15 @@ def start_monitor(job: StreamJob) -> tuple[BatchTable, BatchTable]:
 
 
 def stream_monitor_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = CATCH_UP,
+    echo: int = 0,
 ) -> DataFrame:
     """Monitor the topic: traffic alerts, five-minute waiting averages, and their report lines."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        alerts, windows = start_monitor(job)
+        alerts, windows = start_monitor(job, echo)
     alert_rows = alerts.read().withColumnsRenamed({"alert_type": "kind", "message": "report_line"})
     window_rows = windows.read().withColumns(
         {"kind": F.lit("WINDOW"), "report_line": report_line()}
@@ -78,9 +90,9 @@ def replay_to_alerts_job(
     A job that is resumed finds its finished replay and only goes on consuming it.
     """
     folder = job_folder(spark, out_dir)
-    topic = FolderTopic(f"{folder}/topic", max_files_per_batch)
-    if not is_replayed(spark, topic.path):
-        run_replay(load(spark, data_dir, "telemetry_csv"), topic.path)
+    topic = FolderTopic(topic_folder(folder), max_files_per_batch)
+    if not is_replayed(spark, folder):
+        run_replay(load(spark, data_dir, "telemetry_csv"), folder)
 
     with StreamJob(spark, data_dir, folder, Feed(topic)) as job:
         alerts = job.table("alerts", ALERT_SCHEMA)

@@ -1,6 +1,9 @@
 """The command line, from CSV files to reports and alerts."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from haulscope import cli
 from haulscope.catalog import JOBS
@@ -32,6 +35,11 @@ def test_list_describes_every_job(run):
     assert [line.split()[0] for line in run("list").splitlines()] == list(JOBS)
 
 
+def test_every_job_is_documented():
+    documented = (Path(__file__).parents[1] / "docs/jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in documented] == []
+
+
 def test_refine_then_report(run, tmp_path):
     (tmp_path / "settings.txt").write_text(f"--places={tmp_path}/places.parquet\n--radius-km=5")
     run("refine --raw ~/export.csv --out ~/refined @~/settings.txt")
@@ -42,11 +50,13 @@ def test_refine_then_report(run, tmp_path):
         assert row in report
 
 
-def test_replay_then_monitor(run):
-    run("replay --raw ~/export.csv --out ~/topic")
-    shown = run("run stream_monitor_job --topic-folder ~/topic --out ~/monitor")
+def test_replay_then_monitor(run, tmp_path, caplog):
+    run("replay --raw ~/export.csv --out ~")
+    shown = run("run stream_monitor_job --topic-folder ~/topic --out ~/monitor --set echo=5")
     for line in ("CRITICAL ALERT: Asset Van_1", "INFO: Asset Van_1", "Asset=Van_1 | AvgWait=20.0"):
-        assert line in shown
+        assert line in shown and line in caplog.text
+    assert "alerts: batch 0 read" in caplog.text
+    assert (tmp_path / "export.csv").exists()
 
 
 def test_an_export_with_other_columns_in_another_order(run, spark, tmp_path):
@@ -58,7 +68,7 @@ def test_an_export_with_other_columns_in_another_order(run, spark, tmp_path):
     report = " ".join(run("report --results ~/refined").split())
     assert "Van_1 | null | 0" in report and "Alba | 30.0 | 1" in report
 
-    run("replay --raw ~/wide.csv --out ~/topic")
+    run("replay --raw ~/wide.csv --out ~")
     assert '"Pallets (kg.)":"820"' in spark.read.parquet(f"{tmp_path}/topic").first().payload
     assert "CRITICAL ALERT" in run("run traffic_alerts_stream --topic-folder ~/topic")
 
@@ -74,5 +84,7 @@ def test_ingest_and_validate(run, spark, tmp_path):
 def test_job_settings_are_passed_on_or_refused(run, spark, tmp_path):
     run("run traffic_alerts_from_latest --data ~ --set start_at=now --save ~/saved")
     assert spark.read.parquet(f"{tmp_path}/saved").isEmpty()
+    with pytest.raises(AnalysisException, match="already exists"):
+        run("run delay_cube --data ~ --save ~")
     with pytest.raises(SystemExit, match="no setting split"):
         run("run delay_cube --data ~ --set split=2024-03-01")

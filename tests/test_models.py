@@ -21,6 +21,7 @@ from haulscope.streaming.scoring import delay_risk_stream
 from tests.awkward_fleet import awkward_tables
 from tests.comparison import assert_rows, distances_km, query, rows_of
 from tests.expected import JOB_SQL
+from tests.side_by_side import side_by_side
 from tests.tables import GrowingTopic, at, frame, message, write_tables
 
 SPLIT = f"TIMESTAMPTZ '{DEFAULT_SPLIT}'"
@@ -162,9 +163,15 @@ def test_odd_rows_are_scored_and_later_answers_are_not_used(
     assert_rows(predictions(write_tables(tmp_path, **tables)), honest)
 
 
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_dir):
+    with side_by_side(request, lambda job: job(spark, empty_dir).collect()) as started:
+        yield started
+
+
 @pytest.mark.parametrize("job", [job for job in JOBS.values() if job not in JOB_SQL])
-def test_empty_tables_give_an_empty_result(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_empty_tables_give_an_empty_result(empty_results, job):
+    assert empty_results[job].result() == []
 
 
 def assert_sites_serve_their_delays(sites, data_dir):

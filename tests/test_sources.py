@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from haulscope.plans.uploads_sql import TYPED_EXPORT_SQL
-from haulscope.session import job_folder, overridden
+from haulscope.session import cached, job_folder, materialize, overridden
 from haulscope.sources import csv_export
 from haulscope.sources.batches import BatchTable
 from haulscope.sources.snapshots import SnapshotTable
@@ -30,8 +30,8 @@ def test_a_large_file_is_restored_in_parts_that_read_as_one(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(csv_export, "LINES_PER_PART", 100)
-    path = csv_export.restore_files(load(spark, awkward_dir, "telemetry_csv"), str(tmp_path))
-    assert len(list(tmp_path.glob("*large*"))) == 4
+    path = csv_export.restore_files(load(spark, awkward_dir, "telemetry_csv"), f"{tmp_path}/raw")
+    assert len(list(tmp_path.glob("raw/*large*"))) == 4
     assert_matches_sql(csv_export.read_export(spark, path), TYPED_EXPORT_SQL, awkward_dir)
 
 
@@ -80,3 +80,16 @@ def test_a_batch_written_twice_counts_once(spark, tmp_path):
 def test_jobs_without_a_folder_work_in_the_sessions_shared_one(spark):
     assert Path(job_folder(spark)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert job_folder(spark) != job_folder(spark)
+
+
+def test_lineage_is_cut_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    stored = materialize(spark.range(3))
+    assert len(set(shared.glob("*/rdd-*")) - before) == 1
+    assert stored.count() == 3
+
+
+def test_a_small_cached_result_is_not_spread_over_the_whole_shuffle_width(spark):
+    with cached(spark.range(1000).selectExpr("id % 100 AS key").groupBy("key").count()) as counts:
+        assert counts.selectExpr("spark_partition_id()").distinct().count() == 1

@@ -75,6 +75,16 @@ def test_a_topic_without_a_file_gives_empty_tables(stage):
     assert stage.run(monitor.stream_monitor_job).isEmpty()
 
 
+def test_batches_out_of_arrival_order_are_reported(stage, caplog):
+    for minute in (30, 40, 1):
+        stage.topic.send([message(minute, Waiting_Time="4")])
+    stage.run(monitor.stream_monitor_job, feed=Feed(FolderTopic(stage.topic.path, 1)))
+    assert sorted(text for _, level, text in caplog.record_tuples if level == logging.WARNING) == [
+        "Batch 2 is out of arrival order; its alerts may be wrong",
+        "wait_windows: batches came out of arrival order; 1 updates were late",
+    ]
+
+
 def test_the_backlog_is_skipped_on_the_first_start_only(stage):
     stage.run(alerts.traffic_alerts_from_latest, [stuck(1), stuck(10)], start_at=at(10))
     result = stage.run(alerts.traffic_alerts_from_latest, [message(20)], start_at=at(99))
