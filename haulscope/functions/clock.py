@@ -12,9 +12,19 @@ DAY = 24 * HOUR
 _MICROS = 1_000_000
 
 
+def day_number(day: date) -> int:
+    """The days from the epoch to ``day``."""
+    return (day - date(1970, 1, 1)).days
+
+
+def day_literal(day: date | None) -> Column:
+    """A date as a column. ``lit`` fails before the year 1000, where a zeroed clock puts it."""
+    return F.date_from_unix_date(F.lit(None if day is None else day_number(day)))
+
+
 def midnight(day: date) -> Column:
     """The instant at which a UTC day begins."""
-    return F.timestamp_seconds(F.lit((day - date(1970, 1, 1)).days * DAY))
+    return F.timestamp_seconds(F.lit(day_number(day) * DAY))
 
 
 def shifted(moment: Column | str, seconds: int) -> Column:

@@ -11,10 +11,9 @@ from haulscope.functions.rules import is_heavy, is_in_transit
 from haulscope.models import features
 from haulscope.models.effects import Factor, GroupEffects
 from haulscope.models.evaluation import DEFAULT_SPLIT, report_quality, split_by_time
-from haulscope.operators.gazetteer import Gazetteer
 from haulscope.operators.skew import Lookup
 from haulscope.plans.readings import load_history
-from haulscope.plans.trips import LANE, find_trips, on_lanes, place_trips
+from haulscope.plans.trips import LANE, on_lanes, placed_trips
 from haulscope.session import job_folder, materialize
 from haulscope.sources.tables import load, replace_table
 
@@ -71,7 +70,7 @@ def predict_trip_durations(
     readings: DataFrame, places: DataFrame, split: datetime = DEFAULT_SPLIT
 ) -> DataFrame:
     """The duration to expect for each trip from the split on, from what is known at departure."""
-    trips = on_lanes(materialize(place_trips(find_trips(readings), Gazetteer(places))))
+    trips = on_lanes(materialize(placed_trips(readings, places)))
     spots = Lookup(places.select("place_id", "plat", "plon"), ["place_id"])
     for end in ("origin", "destination"):
         located = spots.attach(trips.withColumn("place_id", F.col(f"{end}_place_id")))

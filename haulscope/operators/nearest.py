@@ -37,7 +37,7 @@ class PlaceIndex:
         index, entries, self._edges = _build_index(places, self._reach)
         key = cubes.cube_key()
         self._candidates = index.dropna().select(key.alias("cube"), *PLACE)
-        self._divided = index.where("place_id IS NULL").select(key.alias("_divided")).distinct()
+        self._divided = index.where("place_id IS NULL").select(key.alias("_divided"))
         self._fits = fits_broadcast(places.sparkSession, entries * (1 + len(PLACE)))
 
     def nearest(
@@ -119,11 +119,13 @@ def _build_index(places: DataFrame, reach_km: float) -> tuple[DataFrame, int, li
         "collect_set(if(pending OR place_id IS NULL, NULL, edge)))"
     )
 
+    divide = partial(divide_cubes, reach_km=reach_km)
     settled, entries, edges = [], 0, set()
     while most or not settled:
-        divided = _gather(pending, most).mapInArrow(
-            partial(divide_cubes, reach_km=reach_km), INDEX_SCHEMA
-        )
+        divided = _gather(pending, most).mapInArrow(divide, INDEX_SCHEMA)
+        if most > CANDIDATES_PER_SHARD:
+            # Every shard of a cube reports that the cube was divided.
+            divided = divided.distinct()
         divided, (most, new_entries, new_edges) = materialize_measured(divided, summary)
         settled.append(divided.where("NOT pending"))
         pending = divided.where("pending")

@@ -1,19 +1,24 @@
 """Parse text that must be exactly one valid JSON value.
 
-``from_json`` stops at the end of the first value and ignores whatever follows it. So the text is
-parsed as the first element of a two-element list, whose second element carries a hash of the
-text. The parser reaches that seal in second place only if the text was one whole value.
+``from_json`` is lenient in two ways. It ignores whatever follows the first value, and after an
+error inside a field it goes on with the next. So the text is parsed as the middle of a list of
+three, between two seals that carry a hash of the text. The parser finds the seals in first and
+third place only if the text was one whole value, and it notes any error in a field of its own.
 """
 
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from haulscope.schemas import wire_schema
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 _SEAL = "_seal"
 
 
@@ -23,28 +28,35 @@ def with_json_object(rows: DataFrame, text: str, keys: Iterable[str], name: str)
     It has a text field for each of ``keys``; other members are checked but not kept. Keys are
     case-sensitive, a repeated key's last value wins, and a value that is no string gives its JSON.
     """
-    parsed = F.from_json(_sealed(text), ArrayType(wire_schema([*keys, _SEAL])), _STANDARD_JSON)
-    is_whole = (F.size("_pair") == 2) & (F.get("_pair", 1)[_SEAL] == _fingerprint(text))
+    seals = (f"get(_parsed.list, {place}).{_SEAL} = _hash" for place in (0, 2))
+    is_whole = f"_parsed.error IS NULL AND {' AND '.join(seals)}"
     # Filters are not pushed through a generator, so the text is parsed once per row and not
     # again in every filter that looks at the result.
-    return rows.withColumn("_pair", parsed).select(
-        *rows.columns, F.explode(F.array(F.when(is_whole, F.get("_pair", 0)))).alias(name)
+    value = F.expr(f"explode(array(if({is_whole}, get(_parsed.list, 1), NULL)))")
+    return (
+        rows.withColumn("_hash", _hash(text))
+        .withColumn("_parsed", _parse_sealed(text, F.col("_hash"), wire_schema([*keys, _SEAL])))
+        .select(*rows.columns, value.alias(name))
     )
 
 
 def is_json_value(text: str) -> Column:
     """True if the column holds exactly one valid JSON value of any kind; never null."""
-    pair = F.from_json(_sealed(text), "array<string>", _STANDARD_JSON)
-    return F.slice(pair, 2, 2).eqNullSafe(F.array(_seal(text)))
+    parsed = _parse_sealed(text, _hash(text), StringType())
+    first, third = (F.get(parsed["list"], place) == _seal(_hash(text)) for place in (0, 2))
+    return (parsed["error"].isNull() & first & third).eqNullSafe(True)
 
 
-def _fingerprint(text: str) -> Column:
+def _hash(text: str) -> Column:
     return F.xxhash64(text).cast("string")
 
 
-def _seal(text: str) -> Column:
-    return F.concat(F.lit(f'{{"{_SEAL}":"'), _fingerprint(text), F.lit('"}'))
+def _seal(text_hash: Column) -> Column:
+    return F.concat(F.lit(f'{{"{_SEAL}":"'), text_hash, F.lit('"}'))
 
 
-def _sealed(text: str) -> Column:
-    return F.concat(F.lit("["), F.col(text), F.lit(","), _seal(text), F.lit("]"))
+def _parse_sealed(text: str, text_hash: Column, element: DataType) -> Column:
+    seal = _seal(text_hash)
+    sealed = F.concat(F.lit('{"list":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    schema = StructType().add("list", ArrayType(element)).add("error", StringType())
+    return F.from_json(sealed, schema, _STRICT)

@@ -130,8 +130,9 @@ def _read(batch: pa.RecordBatch) -> _Entries:
 
 
 def _divided_marks(entries: _Entries) -> pa.RecordBatch:
-    one_per_cube = entries.take(np.unique(entries.group, return_index=True)[1])
-    return _as_batch(one_per_cube._replace(place_id=np.ma.masked_all_like(one_per_cube.place_id)))
+    marks = entries.take(np.unique(entries.group, return_index=True)[1])
+    no_id, no_point = np.ma.masked_all_like(marks.place_id), np.zeros_like(marks.point)
+    return _as_batch(marks._replace(place_id=no_id, point=no_point))
 
 
 def _as_batch(entries: _Entries, pending: bool = False) -> pa.RecordBatch:

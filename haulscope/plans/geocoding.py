@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import utc_week_start
+from haulscope.functions.clock import day_literal, utc_week_start
 from haulscope.functions.geo import is_valid_position
 from haulscope.functions.labels import (
     NAME_LEVELS,
@@ -126,5 +126,5 @@ def geocode_cache_upsert(
     cache = GeocodeCache(spark, f"{job_folder(spark, out_dir)}/geocode_cache")
     week = utc_week_start("requested_at")
     for (week_start,) in answers.select(week).distinct().collect():
-        cache.merge(answers.where(week == week_start))
+        cache.merge(answers.where(week == day_literal(week_start)))
     return cache.read()

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import DAY, midnight, shifted, utc_day
+from haulscope.functions.clock import DAY, day_number, midnight, shifted, utc_day
 from haulscope.functions.geo import is_fix
 from haulscope.operators.gazetteer import Gazetteer
 from haulscope.sources.tables import load
@@ -38,4 +38,4 @@ def on_days(readings: DataFrame, days: Sequence[date]) -> DataFrame:
         return readings.where(F.lit(False))
     time = F.col("event_time")
     in_range = (time >= midnight(min(days))) & (time < shifted(midnight(max(days)), DAY))
-    return readings.where(in_range & utc_day(time).isin(*days))
+    return readings.where(in_range & F.unix_date(utc_day(time)).isin(*map(day_number, days)))

@@ -43,7 +43,7 @@ def encode_messages(rows: DataFrame, headers: Sequence[str] = READING_HEADERS) -
 
 def topic_folder(out_dir: str) -> str:
     """Where a replay into ``out_dir`` puts its messages."""
-    return f"{out_dir}/topic"
+    return f"{out_dir.rstrip('/')}/topic"
 
 
 def run_replay(

@@ -11,7 +11,7 @@ from haulscope.operators.ranking import top_ranked
 from haulscope.operators.skew import Lookup
 from haulscope.plans.geocoding import POSITION, newest_per_position, usable_answers
 from haulscope.plans.readings import load_gazetteer, load_history
-from haulscope.session import job_folder, materialize_measured
+from haulscope.session import job_folder, materialize_measured, run_together
 from haulscope.sources.tables import load, replace_table
 
 ROUTE_RANKINGS_TABLE = "route_rankings"
@@ -125,7 +125,11 @@ def route_ranking_cached(
     """Rank places by the address service's labels first, and store the positions it lacks."""
     readings = load_history(spark, data_dir)
     answers = usable_answers(load(spark, data_dir, "geocoder_replies"))
-    cache = cached_labels(newest_per_position(answers))
+    cache, gazetteer = run_together(
+        spark,
+        lambda: cached_labels(newest_per_position(answers)),
+        lambda: load_gazetteer(spark, data_dir),
+    )
     missing = positions_to_look_up(readings, cache)
     replace_table(missing, f"{job_folder(spark, out_dir)}/positions_to_look_up")
-    return rank_routes_with_cache(readings, cache, load_gazetteer(spark, data_dir))
+    return rank_routes_with_cache(readings, cache, gazetteer)

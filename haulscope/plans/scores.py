@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import utc_day, utc_week_start
+from haulscope.functions.clock import day_literal, utc_day, utc_week_start
 from haulscope.functions.numbers import finite, ratio, round_half_up
 from haulscope.functions.rules import is_delayed
 from haulscope.plans.readings import load_history, on_timeline
@@ -72,7 +72,7 @@ class WeeklyScores:
 
         A week that was merged before is skipped; one that comes after a later week is refused.
         """
-        version = (week_start - date.min) // timedelta(weeks=1) if week_start else -1
+        version = _load_number(week_start)
         stored = self._totals.version()
         if stored is not None and version <= stored:
             if version not in self._log.batch_ids():
@@ -85,7 +85,7 @@ class WeeklyScores:
             .groupBy("asset_id")
             .agg(F.max("in_load").alias("in_load"), *summed_totals())
         )
-        week = F.lit(week_start).cast("date").alias("week_start")
+        week = day_literal(week_start).alias("week_start")
         with cached(merged):
             changed = merged.where("in_load").select(week, "asset_id", "readings", *score_columns())
             self._log.write(changed, version)
@@ -143,11 +143,17 @@ def asset_scores_incremental(
     )
     scores = WeeklyScores(spark, job_folder(spark, out_dir))
     weeks = [row.week_start for row in weekly.select("week_start").distinct().collect()]
-    for week in sorted(weeks, key=lambda start: start or date.min):
-        scores.merge(week, weekly.where(F.col("week_start").eqNullSafe(week)).drop("week_start"))
+    for week in sorted(weeks, key=_load_number):
+        in_week = F.col("week_start").eqNullSafe(day_literal(week))
+        scores.merge(week, weekly.where(in_week).drop("week_start"))
     return scores.after_each_load()
 
 
 def asset_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each asset's utilization and delay rate day by day and over the trailing week."""
     return daily_trend(load_history(spark, data_dir))
+
+
+def _load_number(week_start: date | None) -> int:
+    """Loads in their order: readings without a time first, then week by week."""
+    return (week_start - date.min) // timedelta(weeks=1) if week_start else -1

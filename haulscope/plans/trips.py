@@ -8,8 +8,9 @@ from haulscope.functions.rules import is_delayed, is_in_transit
 from haulscope.operators.gazetteer import Gazetteer
 from haulscope.operators.ranking import exact_quantiles
 from haulscope.operators.timeline import ASSET_HISTORY
-from haulscope.plans.readings import load_gazetteer, load_history, track_fixes
-from haulscope.session import materialize
+from haulscope.plans.readings import load_history, track_fixes
+from haulscope.session import materialize, run_together
+from haulscope.sources.tables import load
 
 LANE = ["origin_place_id", "destination_place_id"]
 
@@ -46,8 +47,11 @@ def find_trips(readings: DataFrame) -> DataFrame:
     )
 
 
-def place_trips(trips: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Add the ids of the places where each trip began and ended, null where there is none."""
+def placed_trips(readings: DataFrame, places: DataFrame) -> DataFrame:
+    """All trips, with the ids of the places where they began and ended; null if there is none."""
+    trips, gazetteer = run_together(
+        readings.sparkSession, lambda: materialize(find_trips(readings)), lambda: Gazetteer(places)
+    )
     for end in ("origin", "destination"):
         located = gazetteer.nearest(trips, f"{end}_latitude", f"{end}_longitude")
         trips = located.withColumnRenamed("place_id", f"{end}_place_id").drop("distance_km")
@@ -76,7 +80,7 @@ def measure_lanes(trips: DataFrame) -> DataFrame:
 
 def shipment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild trips: where and when each shipment left and arrived, and what delays it met."""
-    trips = place_trips(find_trips(load_history(spark, data_dir)), load_gazetteer(spark, data_dir))
+    trips = placed_trips(load_history(spark, data_dir), load(spark, data_dir, "places"))
     times = ["departed_at", "ended_at", "duration_seconds"]
     return trips.select("trip_id", "asset_id", *times, *LANE, "readings", "delays")
 

@@ -127,7 +127,8 @@ def restore_files(lines: DataFrame, path: str) -> str:
 
 
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("header", True).option("escape", '"')
+    # While it skips a pruned field that is one doubled quote, the parser can lose its place.
+    return spark.read.options(header=True, escape='"', columnPruning=False)
 
 
 def _no_text() -> Column:

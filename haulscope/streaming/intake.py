@@ -27,9 +27,11 @@ HEALTH_SCHEMA = (
 
 def resend_chains(messages: DataFrame) -> DataFrame:
     """Equal payloads that follow each other within ten minutes, as one session per chain."""
+    # Payloads all begin alike, so a sort is much faster with their hash in front.
+    fingerprint = F.xxhash64("payload").alias("fingerprint")
     return (
         with_session_clock(decode_messages(messages, "asset_id").where("asset_id IS NOT NULL"))
-        .groupBy("payload", "asset_id", F.session_window("arrived_at", RESEND_GAP))
+        .groupBy(fingerprint, "payload", "asset_id", F.session_window("arrived_at", RESEND_GAP))
         .agg(
             F.min(F.struct("arrived_at", "msg_offset")).alias("original"),
             F.count("*").alias("copies"),

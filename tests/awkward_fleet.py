@@ -36,7 +36,8 @@ ODD_NUMBERS = [
 ]
 ODD_TIMES = [
     "2024-02-30 10:00:00", "2024-3-4 8:00:00", "2024-03-04T08:00:00", "2024-03-04 24:00:00",
-    "2024-03-04 08:00:00 ", "2024-03-04", "",
+    "2024-03-04 08:00:00 ", "2024-03-04", "", "0001-01-01 00:00:00", "1582-10-10 12:00:00",
+    "9999-12-31 23:59:59",
 ]
 NOT_RECORDS = [
     None, "", " \t\n", "null", "123", '"ok"', "true", "[]", '[{"Asset_ID": "Van_1"}]', "PING", "{}",
@@ -102,6 +103,7 @@ def _reading(random: Random, moment: datetime | None) -> dict:
 def _history(random: Random) -> list[dict]:
     rows = [_reading(random, _moment(random, HISTORY_BURSTS)) for _ in range(1100)]
     rows += [_reading(random, None) for _ in range(20)]
+    rows += [_reading(random, datetime(1, 1, 1, tzinfo=UTC)) for _ in range(3)]
     frozen_clock = _moment(random, HISTORY_BURSTS)
     rows += [_reading(random, frozen_clock) | {"asset_id": "Rig_7"} for _ in range(150)]
     rows += random.choices(rows, k=40)

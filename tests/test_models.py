@@ -28,6 +28,21 @@ SPLIT = f"TIMESTAMPTZ '{DEFAULT_SPLIT}'"
 EARLIER = f"FROM telemetry WHERE event_time < {SPLIT}"
 
 
+@pytest.fixture(scope="module")
+def out_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("models"))
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir, out_dir):
+    def run(job):
+        reports_quality = job in (delay.delay_prediction, forecasts.waiting_time_prediction)
+        return job(spark, sample_dir, out_dir) if reports_quality else job(spark, sample_dir)
+
+    with side_by_side(request, run) as started:
+        yield started
+
+
 def scalar(sql, data_dir):
     return query(sql, data_dir)[0][0].as_py()
 
@@ -39,8 +54,9 @@ def area_under_curve(scored):
     return pairs_in_order / (positives * negatives)
 
 
-def test_delay_prediction_beats_the_usual_rate(spark, sample_dir, tmp_path):
-    scored = delay.delay_prediction(spark, sample_dir, str(tmp_path)).toPandas()
+@pytest.mark.parametrize("job", [delay.delay_prediction])
+def test_delay_prediction_beats_the_usual_rate(spark, sample_dir, out_dir, on_sample, job):
+    scored = on_sample[job].result().toPandas()
     assert len(scored) == scalar(
         f"SELECT count(*) FROM telemetry WHERE event_time >= {SPLIT}", sample_dir
     )
@@ -54,12 +70,13 @@ def test_delay_prediction_beats_the_usual_rate(spark, sample_dir, tmp_path):
     )
     assert area_under_curve(known) >= 0.75 and error <= 0.85 * baseline
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/delay_prediction_quality"), [(len(known), error, baseline)]
+        spark.read.parquet(f"{out_dir}/delay_prediction_quality"), [(len(known), error, baseline)]
     )
 
 
-def test_live_delay_risk_ranks_delays_first(spark, sample_dir):
-    scored = delay_risk_stream(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("job", [delay_risk_stream])
+def test_live_delay_risk_ranks_delays_first(sample_dir, on_sample, job):
+    scored = on_sample[job].result().toPandas()
     assert len(scored) == scalar(f"SELECT count(*) FROM ({RECORDS_SQL})", sample_dir)
     assert area_under_curve(scored.dropna()) >= 0.75
 
@@ -75,8 +92,9 @@ def test_a_resumed_risk_stream_keeps_its_model(spark, sample_dir, awkward_dir, t
     assert (first[0], second[0]) == (1, 2) and first[1] == second[1]
 
 
-def test_wait_prediction_beats_the_median(spark, sample_dir, tmp_path):
-    known = forecasts.waiting_time_prediction(spark, sample_dir, str(tmp_path)).toPandas().dropna()
+@pytest.mark.parametrize("job", [forecasts.waiting_time_prediction])
+def test_wait_prediction_beats_the_median(spark, sample_dir, out_dir, on_sample, job):
+    known = on_sample[job].result().toPandas().dropna()
     median = scalar(
         f"SELECT median(waiting_time) {EARLIER} AND waiting_time >= 0",
         sample_dir,
@@ -86,28 +104,30 @@ def test_wait_prediction_beats_the_median(spark, sample_dir, tmp_path):
     )
     assert error <= 0.85 * baseline
     assert_rows(
-        spark.read.parquet(f"{tmp_path}/wait_prediction_quality"), [(len(known), error, baseline)]
+        spark.read.parquet(f"{out_dir}/wait_prediction_quality"), [(len(known), error, baseline)]
     )
 
 
-def test_suggested_reasons_beat_the_most_frequent_one(spark, sample_dir):
+@pytest.mark.parametrize("job", [delay.delay_reason_inference])
+def test_suggested_reasons_beat_the_most_frequent_one(sample_dir, on_sample, job):
     classes = query(
         f"""SELECT logistics_delay_reason FROM telemetry
             WHERE event_time < {SPLIT} AND logistics_delay = 1 AND logistics_delay_reason <> 'None'
             GROUP BY 1 QUALIFY count(*) >= sum(count(*)) OVER () / 100 ORDER BY count(*) DESC""",
         sample_dir,
     )[0].to_pylist()
-    scored = delay.delay_reason_inference(spark, sample_dir).toPandas()
+    scored = on_sample[job].result().toPandas()
     assert scored.predicted_reason.isin(classes).all()
     known = scored[scored.known_reason.isin(classes)]
     accuracy = (known.predicted_reason == known.known_reason).mean()
     assert accuracy >= (known.known_reason == classes[0]).mean() + 0.08
 
 
-def test_trip_durations_beat_the_median(spark, sample_dir):
+@pytest.mark.parametrize("job", [forecasts.trip_duration_prediction])
+def test_trip_durations_beat_the_median(sample_dir, on_sample, job):
     trips = f"FROM ({TRIPS_SQL}) WHERE origin_place_id <> destination_place_id"
     median = scalar(f"SELECT median(duration_seconds) {trips} AND ended_at < {SPLIT}", sample_dir)
-    scored = forecasts.trip_duration_prediction(spark, sample_dir).toPandas()
+    scored = on_sample[job].result().toPandas()
     assert len(scored) == scalar(f"SELECT count(*) {trips} AND departed_at >= {SPLIT}", sample_dir)
     error, baseline = (
         (guess - scored.actual_seconds).abs().median()
@@ -116,13 +136,14 @@ def test_trip_durations_beat_the_median(spark, sample_dir):
     assert error <= 0.85 * baseline
 
 
-def test_the_congestion_forecast_beats_the_overall_share(spark, sample_dir):
+@pytest.mark.parametrize("job", [forecasts.congestion_forecast])
+def test_the_congestion_forecast_beats_the_overall_share(sample_dir, on_sample, job):
     share = scalar(
         f"""SELECT count(*) FILTER (traffic_status = 'Heavy') / count(*) FROM telemetry
             WHERE {IS_FIX} AND shipment_status = 'In Transit' AND event_time < {SPLIT}""",
         sample_dir,
     )
-    cells = forecasts.congestion_forecast(spark, sample_dir).toPandas()
+    cells = on_sample[job].result().toPandas()
     error, baseline = (
         cells.readings @ (guess - cells.actual_share) ** 2
         for guess in (cells.forecast_share, share)
@@ -195,8 +216,9 @@ def assert_sites_serve_their_delays(sites, data_dir):
     return math.sqrt((distances.min(axis=1) ** 2).mean())
 
 
-def test_staging_sites_lie_close_to_the_delays_and_do_not_move(spark, sample_dir):
-    sites = planning.staging_sites(spark, sample_dir)
+@pytest.mark.parametrize("job", [planning.staging_sites])
+def test_staging_sites_lie_close_to_the_delays_and_do_not_move(spark, sample_dir, on_sample, job):
+    sites = on_sample[job].result()
     assert assert_sites_serve_their_delays(sites, sample_dir) <= 100
     assert_rows(
         planning.propose_sites(load_history(spark, sample_dir).repartition(5)), rows_of(sites)
@@ -217,8 +239,9 @@ def test_few_points_get_a_site_each(spark):
     )
 
 
-def test_segments_are_tight_and_numbered_by_utilization(spark, sample_dir):
-    assets = planning.asset_segments(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("job", [planning.asset_segments])
+def test_segments_are_tight_and_numbered_by_utilization(on_sample, job):
+    assets = on_sample[job].result().toPandas()
     scaled = assets[list(planning.PROFILE)] / assets[list(planning.PROFILE)].std(ddof=0)
     within = ((scaled - scaled.groupby(assets.segment).transform("mean")) ** 2).values.sum()
     assert within <= 0.35 * ((scaled - scaled.mean()) ** 2).values.sum()
@@ -306,8 +329,9 @@ def test_reloaded_rows_and_one_lost_report_are_no_fault(spark):
     assert days.where("score IS NOT NULL AND NOT is_abnormal").count() == len(minutes)
 
 
-def test_few_sample_days_are_abnormal(spark, sample_dir):
-    assert 0 < anomalies.abnormal_asset_days(spark, sample_dir).toPandas().is_abnormal.mean() < 0.1
+@pytest.mark.parametrize("job", [anomalies.abnormal_asset_days])
+def test_few_sample_days_are_abnormal(on_sample, job):
+    assert 0 < on_sample[job].result().toPandas().is_abnormal.mean() < 0.1
 
 
 def test_two_roads_between_the_same_ends_are_two_corridors(spark, tmp_path):
@@ -340,7 +364,8 @@ def test_two_roads_between_the_same_ends_are_two_corridors(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/corridors").select("corridor_trips"), [(5,), (7,)])
 
 
-def test_most_sample_trips_keep_to_a_corridor(spark, sample_dir):
-    trips = corridors.route_corridor_discovery(spark, sample_dir).toPandas()
+@pytest.mark.parametrize("job", [corridors.route_corridor_discovery])
+def test_most_sample_trips_keep_to_a_corridor(on_sample, job):
+    trips = on_sample[job].result().toPandas()
     assert trips.trip_id.is_unique
     assert trips.corridor_id.notna().mean() > 0.6 and trips.leaves_corridor.mean() < 0.15

@@ -1,6 +1,9 @@
 """CSV files and their line tables, and the tables that jobs rewrite or append to."""
 
+import csv
+import io
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -11,7 +14,7 @@ from haulscope.sources.batches import BatchTable
 from haulscope.sources.snapshots import SnapshotTable
 from haulscope.sources.tables import load
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import HEADER
+from tests.tables import HEADER, export, frame
 
 
 def test_lines_are_numbered_although_files_are_read_in_blocks(spark, tmp_path):
@@ -35,6 +38,23 @@ def test_a_large_file_is_restored_in_parts_that_read_as_one(
     assert_matches_sql(csv_export.read_export(spark, path), TYPED_EXPORT_SQL, awkward_dir)
 
 
+def test_files_and_line_tables_give_back_the_same_odd_texts(spark, tmp_path):
+    random = Random(13)
+    rows = [
+        ["".join(random.choices('a \t,"\\#\'ü', k=random.randrange(4))) for _ in range(length)]
+        for length in random.choices([2, 6, 10, 10, 12], k=3000)
+    ]
+    written = io.StringIO()
+    csv.writer(written, lineterminator="\n").writerows(rows)
+    lines = frame(spark, "telemetry_csv", export(odd=written.getvalue().splitlines()))
+
+    texts = {"asset_id": 1, "traffic_status": 5, "logistics_delay_reason": 9}
+    expected = [tuple("".join(row[n : n + 1]) or None for n in texts.values()) for row in rows]
+    from_files = csv_export.read_export(spark, csv_export.restore_files(lines, f"{tmp_path}/raw"))
+    assert_rows(csv_export.typed_rows(lines).select(*texts), expected)
+    assert_rows(from_files.select(*texts), expected)
+
+
 def test_a_file_with_another_header_is_not_misread(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text(
         HEADER.replace("Latitude,Longitude", "Longitude,Latitude")

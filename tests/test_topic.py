@@ -1,6 +1,9 @@
 """Decoding messages, rejecting them, and the mapping to and from Kafka's rows."""
 
 import json
+from random import Random
+
+import pytest
 
 from haulscope.schemas import MESSAGE_SCHEMA
 from haulscope.sources.topic import (
@@ -26,6 +29,8 @@ REJECTED = {
         '{"Asset_ID": "a",}',
         '{"Asset_ID": "a"} {"Asset_ID": "b"}',
         '{"Asset_ID": "a"},{"_seal": "0"}]',
+        '{"Asset_ID": "a"},{"_seal": "0"}]}',
+        '{}], "list": [{}, {"Asset_ID": "a"}',
         '{"Asset_ID": "a", "Waiting_Time": NaN}',
         '{"Asset_ID": "a", "Waiting_Time": 01}',
         '{"Asset_ID": "a\tb"}',
@@ -48,6 +53,35 @@ def test_each_unusable_message_is_kept_with_its_reason(spark):
     assert decode_records(broken).isEmpty()
 
 
+def verdict_of_python(payload):
+    try:
+        value = json.loads(payload, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(value, dict):
+        return "not_object"
+    return "no_asset" if value.get("Asset_ID") is None else None
+
+
+@pytest.mark.parametrize("columns", [(), ("asset_id",)], ids=["all fields", "most skipped"])
+def test_damaged_payloads_are_judged_as_python_judges_them(spark, columns):
+    # A made-up payload, damaged at random places for this test.
+    intact = '{"Latitude":[-1.5e3,{"a":null}],"Asset_ID":"V\\u00e4n","x":"\\n","Timestamp":true}'
+    random = Random(11)
+
+    def damaged(text):
+        place = random.randrange(len(text) + 1)
+        patch = random.choice(["", "NaN", *'{}[]",:\\ \t\n\x00\x0c\ufeff01-+.eEu/\''])
+        return text[:place] + patch + text[place + random.choice([0, 1, 1, 7]) :]
+
+    payloads = [damaged(random.choice([intact, damaged(intact)])) for _ in range(6000)]
+    verdicts = list(enumerate(map(verdict_of_python, payloads), start=1))
+    sent = messages(spark, payloads)
+    assert_rows(dead_letters(sent).select("msg_offset", "reason"), [v for v in verdicts if v[1]])
+    usable = [(offset,) for offset, reason in verdicts if not reason]
+    assert_rows(decode_records(sent, *columns).select("msg_offset"), usable)
+
+
 def test_odd_values_do_not_cost_the_record(spark):
     usable = messages(
         spark,
