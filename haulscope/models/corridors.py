@@ -50,7 +50,7 @@ def trip_shapes(readings: DataFrame) -> DataFrame:
         .selectExpr("reading_id", "latitude", "longitude", "last_stop.reading_id AS trip_id")
         .join(spikes, "reading_id", "anti")
     )
-    placed = salted_join(on_road, trips, ["trip_id"], identity=["reading_id"])
+    placed = salted_join(materialize(on_road), trips, ["trip_id"], identity=["reading_id"])
 
     here = to_point("latitude", "longitude")
     progress = 0.5 + _dot(here, _stored("along"))

@@ -58,6 +58,8 @@ def salted_join(
 
     A hot key is dealt out over as many salts as it has landmarks, and only its rows of ``lookup``
     are copied. ``identity`` names columns that tell rows apart; by default all of them.
+
+    ``rows`` is read twice, so store it first if it is costly to compute.
     """
     identity = identity or rows.columns
     on = list(on)
