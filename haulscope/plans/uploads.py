@@ -67,14 +67,17 @@ def validate_upload(
     lines: DataFrame, out_dir: str, headers: Sequence[str] = READING_HEADERS
 ) -> DataFrame:
     """Write the tables ``good_rows`` and ``quarantine``, and count each file's rows by outcome."""
-    checked = check_rows(lines, headers)
-    is_good = F.col("reason").isNull()
-    good = checked.where(is_good).select("file_name", "line_no", *READING_COLUMNS)
-    faulty = checked.where(~is_good).select("file_name", "line_no", "raw_line", "reason")
+
+    # Each write gets a plan of its own. Two threads that optimize one plan over an in-memory table
+    # would share the variable of the lambda that unquotes fields, and mix up their values.
+    def store(table: str, condition: str, *columns: str) -> DataFrame:
+        rows = check_rows(lines, headers).where(condition).select("file_name", "line_no", *columns)
+        return replace_table(rows, f"{out_dir}/{table}")
+
     good, faulty = run_together(
         lines.sparkSession,
-        lambda: replace_table(good, f"{out_dir}/good_rows"),
-        lambda: replace_table(faulty, f"{out_dir}/quarantine"),
+        lambda: store("good_rows", "reason IS NULL", *READING_COLUMNS),
+        lambda: store("quarantine", "reason IS NOT NULL", "raw_line", "reason"),
     )
 
     # The counts come from what was stored; the line table adds the files without any data row.

@@ -121,6 +121,12 @@ def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
     assert_rows(good.select("line_no", "event_time", "waiting_time"), [(8, at(0), 12.0)])
 
 
+def test_the_two_writes_of_a_validation_do_not_disturb_each_other(spark, tmp_path):
+    quoted = GOOD_LINE.replace("Storm", '"Storm, hail"')
+    lines = frame(spark, "telemetry_csv", export(day=[quoted] * 20_000))
+    assert_rows(validate_upload(lines, str(tmp_path)), [("day.csv", 20_000, 0, 0, 0, 0, 0, 20_000)])
+
+
 def test_a_replay_keeps_every_text_and_starts_from_an_empty_topic(spark, tmp_path, caplog):
     run_replay(frame(spark, "telemetry_csv", export(old=[GOOD_LINE] * 5)), str(tmp_path))
     lines = export(new=['soon, Kühl ,"a,""b"" \\ 🚧",', f"{GOOD_LINE},,x"])
