@@ -1,13 +1,13 @@
 """Connected components, shortest paths and PageRank, as repeated joins and aggregations.
 
-Edges have bigint columns ``source`` and ``target``. Every loop runs until its result is settled,
+Edges have the columns ``source`` and ``target``. Every loop runs until its result is settled,
 and checkpoints as it goes, so that plans stay short and a lost executor costs a few steps only.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.operators.skew import broadcast_if_small
+from haulscope.operators.skew import Lookup, broadcast_if_small
 from haulscope.session import materialize_measured
 
 _PATH_STEPS_PER_CHECKPOINT = 4
@@ -15,29 +15,26 @@ _RANK_STEPS_PER_CHECKPOINT = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each node that is linked to a lower one.
+    """``node`` and ``component`` for each node that is connected to a lower one.
 
-    A component is named after its lowest node, which itself gets no row. Alternates the large-star
-    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    so even a long chain needs only a logarithmic number of steps.
+    Nodes may be of any ordered type. A component is named after its lowest node, which itself gets
+    no row. Alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), so even a long chain needs only a logarithmic number of steps.
+    The links of a hub stay spread over many tasks.
     """
-    links = edges.select("source", "target").where(F.col("source") != F.col("target"))
+    links = edges.where(F.col("source") != F.col("target")).selectExpr(
+        "greatest(source, target) AS high", "least(source, target) AS low"
+    )
     while True:
-        both_ways = links.selectExpr(
-            "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-        ).distinct()
-        is_leaf = F.col("lowest") < F.col("source")
-        neighbours, unsettled = materialize_measured(
-            _with_lowest_neighbour(both_ways), F.count_if(is_leaf & (F.col("degree") > 1))
-        )
-        if not unsettled:
-            return neighbours.where(is_leaf).selectExpr("source AS node", "lowest AS component")
-
-        large_star = neighbours.where(F.col("target") > F.col("source")).selectExpr(
-            "target AS source", "least(lowest, source) AS target"
-        )
-        links = _with_lowest_neighbour(large_star).selectExpr(
-            "if(target = lowest, source, target) AS source", "lowest AS target"
+        links, count = materialize_measured(links.distinct(), F.count("*"))
+        if not count or _are_stars(links):
+            return links.selectExpr("high AS node", "low AS component")
+
+        lowest = Lookup(_lowest_neighbours(links).withColumnRenamed("high", "low"), ["low"])
+        large_star = lowest.attach(links).selectExpr("high", "coalesce(lowest, low) AS low")
+        lowest = Lookup(_lowest_neighbours(large_star), ["high"])
+        links = lowest.attach(large_star).selectExpr(
+            "if(low = lowest, high, low) AS high", "lowest AS low"
         )
 
 
@@ -108,8 +105,12 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
-def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
-    per_node = links.groupBy("source").agg(
-        F.min("target").alias("lowest"), F.count("*").alias("degree")
-    )
-    return links.join(per_node, "source")
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
+    return nodes.where("is_high = 1 AND links > 1").isEmpty()

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from haulscope.session import (
     MAX_BROADCAST_BYTES,
@@ -23,6 +25,7 @@ _MAX_LONG = 2**63 - 1
 
 # What a broadcast hash table spends on each value, apart from the bytes of its text.
 _BYTES_PER_VALUE = 24
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def landmark_limit(spark: SparkSession) -> int:
@@ -85,29 +88,37 @@ def fits_broadcast(spark: SparkSession, values: int, text_bytes: int = 0) -> boo
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and mark them for broadcast joins if they prove to be small enough."""
-    stored, fits = _store_and_measure(rows)
-    return F.broadcast(stored) if fits else stored
+    stored, broadcasts = store_and_measure(rows)
+    return F.broadcast(stored) if broadcasts == 1 else stored
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured before anything is joined to it.
+    """A table with few rows per key, computed once and measured before anything is joined to it.
 
     It is broadcast if it fits ``maxBroadcastBytes``, and joined with salt if it does not.
     """
 
     def __init__(self, entries: DataFrame, on: Sequence[str]):
-        self._entries, self._fits = _store_and_measure(entries)
+        self._entries, broadcasts = store_and_measure(entries)
+        self._fits = broadcasts == 1
         self._on = list(on)
 
-    def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join ``rows`` to the entries."""
+    def attach(
+        self, rows: DataFrame, how: str = "left", identity: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to the entries. ``identity`` is as for :func:`salted_join`."""
         if self._fits:
             return rows.join(F.broadcast(self._entries), self._on, how)
-        return salted_join(rows, self._entries, self._on, how)
-
-
-def _store_and_measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    size = F.struct(F.count("*"), F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)))))
-    stored, (count, text_bytes) = materialize_measured(rows, size)
-    return stored, fits_broadcast(rows.sparkSession, count * len(rows.columns), text_bytes)
+        return salted_join(rows, self._entries, self._on, how, identity)
+
+
+def store_and_measure(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute ``rows`` once, and tell how many broadcasts of ``maxBroadcastBytes`` they fill."""
+    texts = [
+        rows[field.name].cast("string")
+        for field in rows.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + len(rows.columns) * _BYTES_PER_VALUE
+    stored, size = materialize_measured(rows, F.zeroifnull(F.sum(row_bytes)))
+    return stored, max(1, ceil(size / max(1, setting(rows.sparkSession, MAX_BROADCAST_BYTES))))

@@ -24,6 +24,12 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def create_folder(self, folder: str) -> str:
+        """Make sure that a folder exists, and return its full name, with its file system's."""
+        system, location = self._resolve(folder)
+        system.mkdirs(location)
+        return system.makeQualified(location).toString()
+
     def write_text(self, path: str, text: str) -> None:
         """Create or replace one UTF-8 file."""
         system, location = self._resolve(path)
