@@ -5,9 +5,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The characters between words, each set written as the inside of a regex class.
-WHITE_SPACE = r"\x20\x09-\x0D"
-ASCII_NON_ALPHANUMERIC = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The characters between words, each set written as the inside of a regex class. They are listed
+# one by one, because Java looks those up in a table but tests ranges in turn.
+WHITE_SPACE = r"\x20\t\n\x0B\f\r"
+ASCII_NON_ALPHANUMERIC = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # Ranges of words, counted from 0, with ``stop`` excluded; in order and apart from each other.
 SPANS = "array<struct<start: int, stop: int>>"
