@@ -63,7 +63,7 @@ def train_quality(
     contexts = np.ascontiguousarray(contexts, np.float32)
     pooled = np.vstack([_pool(contexts, sample.texts[part]) for part in portions(sample.texts)])
     centre, spread = pooled.mean(axis=0), pooled.std(axis=0) + 0.01
-    features = (pooled - centre) / spread
+    features = _scaled(pooled, centre, spread)
 
     aside = np.zeros(len(features), bool)
     for label in (0, 1):
@@ -137,7 +137,7 @@ class _Classifier:
     temperature: float
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        features = (_pool(self.contexts, texts) - self.centre) / self.spread
+        features = _scaled(_pool(self.contexts, texts), self.centre, self.spread)
         return sigmoid(_forward(self.weights, features)[1] / self.temperature)
 
 
@@ -177,9 +177,10 @@ def _filled_blocks(table: np.ndarray) -> pa.RecordBatch:
 
 
 def _pool(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """A row per text: its mean word vector, the vectors' scatter, their mean step, and its length.
+    """A row per text: its mean word vector, the vectors' scatter and echo, and its length.
 
-    Scatter and step are small where a text repeats itself, which the mean alone would not show.
+    The echo is how closely each vector follows the one before. Together with the scatter it shows
+    a text that repeats itself, which the mean alone would not.
     """
     words = Words.of(texts)
     rows, dimensions, signs = index_vectors(words.vocabulary)
@@ -201,14 +202,21 @@ def _pool(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
         means[dimension] = mean(values)
         squares += component**2
         steps[1:] += np.diff(values) ** 2
-    steps[starts] = 0
+    echo = mean(np.exp(-4 * steps) * (words.positions > 0))
     scatter = mean(squares[words.codes]) - (means**2).sum(axis=0)
 
     pooled = np.zeros((len(texts), DIMENSIONS + 3))
-    pooled[has_words] = np.column_stack([*means, scatter, mean(steps), np.log1p(lengths)])
+    pooled[has_words] = np.column_stack([*means, scatter, echo, np.log1p(lengths)])
     return pooled
 
 
+def _scaled(pooled: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Standard scores, with outliers damped and the mean vector weighing as one feature."""
+    features = np.arcsinh((pooled - centre) / spread)
+    features[:, :DIMENSIONS] /= DIMENSIONS**0.5
+    return features
+
+
 def _forward(weights: Weights, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.maximum(features @ weights["hidden"] + weights["hidden_bias"], 0)
     return hidden, hidden @ weights["output"] + weights["output_bias"]
