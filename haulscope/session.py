@@ -28,6 +28,8 @@ _SESSION_DEFAULTS = {
 # Without this, a small cached result keeps the full shuffle width and is written as tiny files.
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+_ABSURD_BYTES = 2**512
+
 
 def build_session(
     app_name: str = "haulscope",
@@ -92,8 +94,15 @@ def job_folder(spark: SparkSession, chosen: str | None = None) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in storage that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
+    # digits would multiply with every step, until planning takes longer than the work.
+    plan = stored._jdf
+    if plan.queryExecution().analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
+        return stored
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
