@@ -5,7 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulscope.operators.skew import Lookup
 from haulscope.operators.timeline import Timeline
+from haulscope.session import materialize
 
 
 def top_ranked(rows: DataFrame, value: str, ranks: int, within: Sequence[str] = ()) -> DataFrame:
@@ -25,12 +27,18 @@ def top_positions(
     return rows.withColumn("position", position).where(F.col("position") <= positions)
 
 
-def with_rank(rows: DataFrame, value: str) -> DataFrame:
-    """Add every row's ``rank`` by a descending non-null value, without a one-task global sort."""
-    ties = rows.groupBy(value).agg(F.count("*").alias("_tied")).withColumn("_down", -F.col(value))
-    counted = Timeline(key=(), order=("_down",)).with_running(ties, {"_so_far": F.col("_tied")})
+def with_rank(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add every row's ``rank`` in its group by a descending non-null value.
+
+    Neither a large group nor a much repeated value goes through one task. ``rows`` is read twice.
+    """
+    ties = materialize(rows.groupBy(*within, value).agg(F.count("*").alias("_tied")))
+    counted = Timeline(key=tuple(within), order=("_down",)).with_running(
+        ties.withColumn("_down", -F.col(value)), {"_so_far": F.col("_tied")}
+    )
     rank = (F.col("_so_far") - F.col("_tied") + 1).cast("int")
-    return rows.join(counted.select(value, rank.alias("rank")), value).select(*rows.columns, "rank")
+    ranks = Lookup(counted.select(*within, value, rank.alias("rank")), [*within, value])
+    return ranks.attach(rows, "inner").select(*rows.columns, "rank")
 
 
 def with_cumulative_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

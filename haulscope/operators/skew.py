@@ -33,19 +33,21 @@ def landmark_limit(spark: SparkSession) -> int:
     return min(shuffle_width(spark) * _LANDMARKS_PER_PARTITION - 1, MAX_LANDMARKS)
 
 
-def landmarks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """About one row in ``rowsPerSlice``, and never more than :func:`landmark_limit`.
+def landmarks(rows: DataFrame, identity: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    """The ``columns`` of about one row in ``rowsPerSlice``; at most :func:`landmark_limit` rows.
 
     A key gets landmarks in proportion to its rows, so they show where work must be divided. They
     steer the partitioning only: no result depends on which rows are drawn. The draw is a hash of
-    the ``identity`` columns, so a task that is run again draws the same rows.
+    the ``identity`` columns, so a task that is run again draws the same rows. Drawn rows compete
+    for a limited number of seats, in an aggregate, so no task gathers them all.
     """
     spark = rows.sparkSession
     return (
         rows.withColumn("_draw", F.shiftrightunsigned(F.xxhash64(*identity), 1))
         .where(F.col("_draw") <= _MAX_LONG // setting(spark, ROWS_PER_SLICE))
-        .orderBy("_draw", *identity)
-        .limit(landmark_limit(spark))
+        .groupBy(F.col("_draw") % landmark_limit(spark))
+        .agg(F.min(F.struct("_draw", *(columns or identity))).alias("seated"))
+        .select("seated.*")
         .drop("_draw")
     )
 
@@ -66,7 +68,8 @@ def salted_join(
     """
     identity = identity or rows.columns
     on = list(on)
-    hot_keys = F.broadcast(landmarks(rows, identity).groupBy(on).agg(F.count("*").alias("_salts")))
+    drawn = landmarks(rows, identity, on)
+    hot_keys = F.broadcast(drawn.groupBy(on).agg(F.count("*").alias("_salts")))
     salts = F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*identity)
     # Rows with a null key match nothing, so they may go anywhere.

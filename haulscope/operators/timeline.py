@@ -193,7 +193,7 @@ class Timeline:
             {"_position": F.struct(*self.order), "_everything": F.hash(*self.order) % 1}
         )
         cuts = (
-            landmarks(placed, [*self.key, *self.order])
+            landmarks(placed, [*self.key, *self.order], [*key, "_position"])
             .groupBy(key)
             .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
         )

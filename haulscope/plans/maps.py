@@ -1,6 +1,6 @@
 """The fleet on map grids: heatmaps, congested zones, busy cells, docks and unnamed regions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import utc_day
@@ -10,6 +10,7 @@ from haulscope.functions.numbers import ratio
 from haulscope.functions.rules import is_critical, is_heavy, is_in_transit
 from haulscope.operators.gazetteer import Gazetteer
 from haulscope.operators.graph import connected_components
+from haulscope.operators.skew import Lookup
 from haulscope.plans.readings import load_gazetteer, load_history, track_fixes
 from haulscope.session import materialize, materialize_measured
 
@@ -22,8 +23,6 @@ ZONE_CELLS_PER_DEGREE = 16
 MIN_HEAVY_READINGS = 2
 MIN_HEAVY_SHARE = 0.25
 
-# Sketches with 2 ** 14 registers count distinct assets with a standard error under 1%.
-SKETCH_BITS = 14
 TRAILING_DAYS = 7
 
 # One place in the middle of such a cell is within 25 km of all of it.
@@ -87,10 +86,10 @@ def join_into_zones(cells: DataFrame) -> DataFrame:
     members = connected_components(links)
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("zone_cells"))
     column = F.pmod("component", F.lit(_ZONE_COLUMNS))
+    placed = numbered.join(members, "node", "left")
     return (
-        numbered.join(members, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(sizes, "component", "left")
+        Lookup(sizes, ["component"])
+        .attach(placed.withColumn("component", F.coalesce("component", "node")), "left", ["node"])
         .select(
             *cells.columns,
             F.floor(F.col("component") / _ZONE_COLUMNS).cast("int").alias("zone_y"),
@@ -100,30 +99,28 @@ def join_into_zones(cells: DataFrame) -> DataFrame:
     )
 
 
-def estimate_active_assets(readings: DataFrame) -> DataFrame:
-    """Distinct assets per one-degree cell: counted for a day, and for a week from day sketches."""
-    # The sketch would skip an empty text, so it is given a hash of the id.
-    daily = (
+def count_active_assets(readings: DataFrame) -> DataFrame:
+    """Distinct assets per one-degree cell, exactly, for each day and the week that ends with it.
+
+    A day in a cell counts for the following days until the week is over or the asset is back, so
+    every asset counts once in each week that it appears in.
+    """
+    visits = (
         track_fixes(readings)
-        .withColumn("id", F.xxhash64("asset_id"))
-        .groupBy(utc_day("event_time").alias("day"), *map_cell(1), "id")
+        .groupBy(utc_day("event_time").alias("day"), *map_cell(1), "asset_id")
         .count()
-        .groupBy("day", *CELL)
-        .agg(
-            F.sum("count").alias("readings"),
-            F.count("*").alias("assets"),
-            F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"),
-        )
     )
+    # An asset has at most one row per day in a cell here.
+    next_visit = F.lead("day").over(Window.partitionBy(*CELL, "asset_id").orderBy("day"))
     same_day = F.col("age") == 0
-    in_week = F.greatest(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.max("assets"))
     return (
-        daily.withColumn("age", F.explode(F.lit(list(range(TRAILING_DAYS)))))
+        visits.withColumn("days", F.least(F.date_diff(next_visit, "day"), F.lit(TRAILING_DAYS)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
         .groupBy(F.date_add("day", "age").alias("day"), *CELL)
         .agg(
-            F.max(F.when(same_day, F.col("readings"))).alias("readings"),
-            F.max(F.when(same_day, F.col("assets"))).alias("assets_day"),
-            in_week.alias("assets_7d"),
+            F.sum(F.when(same_day, F.col("count"))).alias("readings"),
+            F.count_if(same_day).alias("assets_day"),
+            F.count("*").alias("assets_7d"),
         )
         .where(F.col("readings").isNotNull())
     )
@@ -183,8 +180,8 @@ def congestion_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different assets use each map cell per day and per trailing week."""
-    return estimate_active_assets(load_history(spark, data_dir))
+    """Count how many different assets use each map cell per day and per trailing week."""
+    return count_active_assets(load_history(spark, data_dir))
 
 
 def approx_frequent_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

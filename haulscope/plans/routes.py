@@ -7,11 +7,11 @@ from haulscope.functions.clock import utc_week_start
 from haulscope.functions.geo import is_valid_position
 from haulscope.functions.numbers import ratio
 from haulscope.operators.gazetteer import Gazetteer
-from haulscope.operators.ranking import top_ranked
+from haulscope.operators.ranking import top_ranked, with_rank
 from haulscope.operators.skew import Lookup
 from haulscope.plans.geocoding import POSITION, newest_per_position, usable_answers
 from haulscope.plans.readings import load_gazetteer, load_history
-from haulscope.session import job_folder, materialize_measured, run_together
+from haulscope.session import job_folder, materialize, materialize_measured, run_together
 from haulscope.sources.tables import load, replace_table
 
 ROUTE_RANKINGS_TABLE = "route_rankings"
@@ -62,16 +62,13 @@ def rank_routes_by_week(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     waits = readings.dropna(subset=["event_time", "waiting_time"]).select(
         *_WAITS, utc_week_start("event_time").alias("week_start")
     )
-    # From here on there is one row per week and label, so the map bounds each window's rows.
-    ranked = (
+    means = materialize(
         gazetteer.label(waits)
         .groupBy("week_start", "city")
         .agg(F.count("*").alias("readings"), mean_wait())
-        .withColumn(
-            "rank",
-            F.rank().over(Window.partitionBy("week_start").orderBy(F.desc("avg_waiting_time"))),
-        )
     )
+    ranked = with_rank(means, "avg_waiting_time", within=["week_start"])
+    # A label has one row per week here.
     week_before = Window.partitionBy("city").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     return ranked.select(
         "*",

@@ -51,8 +51,7 @@ def test_active_assets(spark, data_dir):
             WHERE f.day BETWEEN d.day - 6 AND d.day GROUP BY ALL
         )
         FROM exact FULL JOIN found USING (day, cell_y, cell_x, readings)
-        WHERE (abs(assets_day / in_day - 1) < 0.03 AND abs(assets_7d / in_week - 1) < 0.03)
-            IS NOT TRUE"""
+        WHERE (assets_day = in_day AND assets_7d = in_week) IS NOT TRUE"""
     assert query(misses, data_dir, found=approx_active_assets(spark, data_dir)).to_pylist() == []
 
 
