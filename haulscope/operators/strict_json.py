@@ -47,6 +47,16 @@ def is_json_value(text: str) -> Column:
     return (parsed["error"].isNull() & first & third).eqNullSafe(True)
 
 
+def number_text(member: Column, document: Column) -> Column:
+    """A member's text, for reading it as a number.
+
+    The parser turns a bare number beyond the range of a double into "Infinity", quotes included.
+    A string with that very content would have needed an escaped quote in the document.
+    """
+    overflowed = member.isin('"Infinity"', '"-Infinity"') & ~document.contains("Infinity\\")
+    return F.when(overflowed, F.btrim(member, F.lit('"'))).otherwise(member)
+
+
 def _hash(text: str) -> Column:
     return F.xxhash64(text).cast("string")
 

@@ -1,12 +1,12 @@
 """The selections from the history that many jobs start with."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import DAY, day_number, midnight, shifted, utc_day
+from haulscope.functions.clock import DAY, day_number
 from haulscope.functions.geo import is_fix
 from haulscope.operators.gazetteer import Gazetteer
 from haulscope.sources.tables import load
@@ -32,10 +32,29 @@ def track_fixes(readings: DataFrame) -> DataFrame:
     return on_timeline(readings).where(is_fix())
 
 
-def on_days(readings: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The readings of the given UTC days. The range around them is pushed down to the scan."""
-    if not days:
-        return readings.where(F.lit(False))
-    time = F.col("event_time")
-    in_range = (time >= midnight(min(days))) & (time < shifted(midnight(max(days)), DAY))
-    return readings.where(in_range & F.unix_date(utc_day(time)).isin(*map(day_number, days)))
+def on_days(readings: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The readings of the given UTC days."""
+    return during(readings, ((n * DAY, (n + 1) * DAY) for n in map(day_number, days)))
+
+
+def during(readings: DataFrame, spans: Iterable[tuple[int, int]]) -> DataFrame:
+    """The readings in any of the spans, given in epoch seconds without their ends.
+
+    Each run of touching spans is pushed down to the scan as a range of its own, so one stray time
+    does not make it read everything in between.
+    """
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(runs[-1][1], end))
+        else:
+            runs.append((start, end))
+    return readings.where(_in_any(runs) if runs else F.lit(False))
+
+
+def _in_any(spans: list[tuple[int, int]]) -> Column:
+    """A balanced tree of alternatives, which stays shallow however many there are."""
+    if len(spans) > 1:
+        return _in_any(spans[: len(spans) // 2]) | _in_any(spans[len(spans) // 2 :])
+    start, end = (F.timestamp_seconds(F.lit(second)) for second in spans[0])
+    return (F.col("event_time") >= start) & (F.col("event_time") < end)

@@ -1,7 +1,6 @@
 """Replay: the CSV export as JSON messages, so that the stream jobs can be run over old data."""
 
 import logging
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -13,6 +12,7 @@ from haulscope.session import job_folder
 from haulscope.sources.csv_export import data_rows, filled_text
 from haulscope.sources.files import Files
 from haulscope.sources.tables import load, replace_table
+from haulscope.sources.topic import stamp_in_order
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +63,7 @@ def run_replay(
     stored = replace_table(messages, destination)
 
     files = Files(lines.sparkSession)
-    now = int(time.time())
-    parts = [name for name in files.names_in(destination) if name.startswith("part-")]
-    for age, name in enumerate(sorted(parts, key=lambda n: (len(n), n), reverse=True)):
-        files.set_modified(f"{destination}/{name}", now * 1000 - age)
+    stamp_in_order(files, destination)
     files.write_text(f"{destination}/{_COMPLETE_MARKER}", "")
 
     log.info("Sent %d messages to %s", sent.get["all"], destination)

@@ -39,8 +39,12 @@ class Files:
     def publish_text(self, path: str, text: str) -> None:
         """Create a new UTF-8 file that appears whole or not at all."""
         self.write_text(f"{path}.draft", text)
+        self.rename(f"{path}.draft", path)
+
+    def rename(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, which must not be taken."""
         system, location = self._resolve(path)
-        if not system.rename(self._hadoop_path(f"{path}.draft"), location):
+        if not system.rename(self._hadoop_path(draft), location):
             raise OSError(f"Could not create {path}.")
 
     def read_text(self, path: str) -> str:

@@ -1,54 +1,91 @@
 """The telemetry topic: where its messages come from, and how they become typed records.
 
 A message has a unique ``msg_offset``, the time ``arrived_at`` and a JSON ``payload``. Jobs expect
-each micro-batch to hold later arrivals than the one before. Inside a batch any order will do.
+each micro-batch to hold later arrivals than the one before, and sort a topic that cannot promise
+this. Inside a batch any order will do.
 """
 
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.parsing import parse_as
-from haulscope.operators.strict_json import is_json_value, with_json_object
-from haulscope.schemas import MESSAGE_SCHEMA, READING_FIELDS
+from haulscope.operators.strict_json import is_json_value, number_text, with_json_object
+from haulscope.schemas import MESSAGE_SCHEMA, READING_FIELDS, Field
+from haulscope.sources.files import Files
 
 # Kafka counts offsets per partition. The partition number goes into these low bits of msg_offset.
 _PARTITION_BITS = 16
 
 MESSAGES_PER_PORTION = 10_000_000
+_MESSAGES_PER_FILE = 1_000_000
 
 
 class Topic(Protocol):
     """A source of messages."""
 
+    @property
+    def needs_sorting(self) -> bool:
+        """Whether its micro-batches could be out of arrival order, even if all is well."""
+
+    @property
+    def max_files_per_batch(self) -> int | None:
+        """How many files of sorted messages one micro-batch may take."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        """A streaming DataFrame with the columns of ``MESSAGE_SCHEMA``."""
+        """A stream of ``MESSAGE_SCHEMA`` and ``origin``, a message's file or partition."""
+
+    def files_for(self, backlog: DataFrame) -> int:
+        """Into how many files a batch of :meth:`stream` should be sorted."""
+
+    def arriving_after(self, backlog: DataFrame, micros: int) -> DataFrame:
+        """Such a batch, given that earlier ones reached this time."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages, taken in the order of their modification times."""
+    """Parquet files of messages, which may overlap in time.
+
+    If they do not, and their modification times are in the same order, ``is_sorted`` saves a job
+    with a batch limit the sorting.
+    """
 
     path: str
     max_files_per_batch: int | None = None
+    is_sorted: bool = False
+
+    @property
+    def needs_sorting(self) -> bool:
+        return bool(self.max_files_per_batch) and not self.is_sorted
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.max_files_per_batch:
+        if self.max_files_per_batch and self.is_sorted:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # A plain path would have to be a folder. A pattern matches a single file as well.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        return messages.withColumn("origin", F.col("_metadata.file_path"))
+
+    def files_for(self, backlog: DataFrame) -> int:
+        return backlog.select("origin").distinct().count()
+
+    def arriving_after(self, backlog: DataFrame, micros: int) -> DataFrame:
+        """Stored arrival times are facts, and stay as they are."""
+        return backlog
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's ``spark-sql-kafka-0-10`` connector on the class path.
 
-    ``starting_offsets`` applies to a job's first start only; later its checkpoint decides.
+    ``starting_offsets`` applies to a job's first start only; later its checkpoint decides. All
+    partitions are read to their ends and merged by record time before the batch limit applies.
     """
 
     servers: str
@@ -56,20 +93,33 @@ class KafkaTopic:
     starting_offsets: str = "latest"
     max_messages_per_batch: int | None = None
 
+    needs_sorting = True
+
+    @property
+    def max_files_per_batch(self) -> int | None:
+        limit = self.max_messages_per_batch
+        return max(1, limit // _MESSAGES_PER_FILE) if limit else None
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.readStream.format("kafka").options(**self.source_options()).load())
 
+    def files_for(self, backlog: DataFrame) -> int:
+        per_file = min(self.max_messages_per_batch or _MESSAGES_PER_FILE, _MESSAGES_PER_FILE)
+        return ceil(backlog.count() / per_file)
+
+    def arriving_after(self, backlog: DataFrame, micros: int) -> DataFrame:
+        """A record that reached the broker after newer ones were read arrives just after those."""
+        earliest = F.timestamp_micros(F.lit(micros + 1))
+        return backlog.withColumn("arrived_at", F.greatest("arrived_at", earliest))
+
     def source_options(self) -> dict[str, str]:
         """The options for Spark's Kafka source."""
-        options = {
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "groupIdPrefix": "haulscope",
         }
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return options
 
     def send(self, messages: DataFrame) -> None:
         """Produce a stored table of messages, keeping each asset's in order."""
@@ -78,12 +128,21 @@ class KafkaTopic:
             to_kafka(portion).write.format("kafka").options(**options).save()
 
 
+def stamp_in_order(files: Files, folder: str) -> None:
+    """Make a file stream, which goes by modification time, take a table's files by number."""
+    now = int(time.time() * 1000)
+    parts = [name for name in files.names_in(folder) if name.startswith("part-")]
+    for age, name in enumerate(sorted(parts, key=lambda n: (len(n), n), reverse=True)):
+        files.set_modified(f"{folder}/{name}", now - age)
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source as messages, which arrive when their micro-batch starts."""
+    """Rows of Spark's Kafka source as messages, arriving at their record time or now at latest."""
     return records.select(
         (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("msg_offset"),
-        F.current_timestamp().alias("arrived_at"),
+        F.least("timestamp", F.current_timestamp()).alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
+        F.col("partition").cast("string").alias("origin"),
     )
 
 
@@ -117,9 +176,15 @@ def decode_messages(messages: DataFrame, *columns: str) -> DataFrame:
     """
     wanted = {"asset_id", *columns}
     fields = [field for field in READING_FIELDS if not columns or field.column in wanted]
-    typed = (parse_as(F.col(f"body.{f.header}"), f.type).alias(f.column) for f in fields)
+
+    def typed(field: Field) -> Column:
+        text = F.col(f"body.{field.header}")
+        if field.type == "double":
+            text = number_text(text, F.col("payload"))
+        return parse_as(text, field.type).alias(field.column)
+
     parsed = with_json_object(messages, "payload", (field.header for field in fields), "body")
-    return parsed.select("msg_offset", "arrived_at", "payload", *typed)
+    return parsed.select("msg_offset", "arrived_at", "payload", *map(typed, fields))
 
 
 def decode_records(messages: DataFrame, *columns: str) -> DataFrame:

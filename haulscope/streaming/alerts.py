@@ -6,8 +6,6 @@ or a long backlog makes arbitrarily many. This way each micro-batch is spread ov
 the same operator as the backfill, and never leaves the JVM.
 """
 
-import logging
-import math
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -23,8 +21,6 @@ from haulscope.sources.batches import BatchTable
 from haulscope.sources.topic import decode_records
 from haulscope.streaming.job import CATCH_UP, INITIAL_VERSION, Feed, StreamJob
 
-log = logging.getLogger(__name__)
-
 ALERT_INPUT = ("event_time", *STATUS_COLUMNS)
 ALERT_SCHEMA = (
     "msg_offset bigint, asset_id string, event_time timestamp, alert_type string, message string"
@@ -37,22 +33,6 @@ DEFAULT_HANDOVER = datetime(2024, 3, 3, 12, tzinfo=UTC)
 ChangeHandler = Callable[[DataFrame, DataFrame, int], None]
 
 
-class ArrivalOrder:
-    """Watches that the micro-batches of one run follow each other in time, as alerts assume."""
-
-    def __init__(self) -> None:
-        self._latest_micros = -math.inf
-
-    def check(self, batch: DataFrame, batch_id: int) -> None:
-        """Warn if the batch holds a message that arrived before one of an earlier batch."""
-        arrival = F.unix_micros("arrived_at")
-        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
-        if first is not None:
-            if first < self._latest_micros:
-                log.warning("Batch %d is out of arrival order; its alerts may be wrong", batch_id)
-            self._latest_micros = max(last, self._latest_micros)
-
-
 def track_states(
     job: StreamJob,
     records: DataFrame,
@@ -68,21 +48,18 @@ def track_states(
     if initially_stuck is not None and stuck.version() is None:
         stuck.write(initially_stuck, INITIAL_VERSION)
 
-    check_order = ArrivalOrder().check
-
     def step(batch: DataFrame, batch_id: int) -> None:
         before = stuck.read(before=batch_id)
         changes = state_changes(batch.where("asset_id IS NOT NULL"), ASSET_ARRIVALS, before)
-        with cached(batch), cached(changes):
+        with cached(changes):
             run_together(
                 job.spark,
                 lambda: handle(batch, changes, batch_id),
                 lambda: stuck.write(stuck_after(before, changes), batch_id),
-                lambda: check_order(batch, batch_id),
             )
 
     states = records.withColumn("critical", is_critical()).drop(*STATUS_COLUMNS)
-    job.each_batch(states, "alerts", step)
+    job.each_batch_in_order(states, "alerts", step)
 
 
 def as_alerts(changes: DataFrame) -> DataFrame:

@@ -158,5 +158,6 @@ def route_ranking_stream(
                 rankings.write(totals, is_past, batch_id)
 
         records = job.records("latitude", "longitude", "waiting_time")
-        job.each_batch(records.where(finite("waiting_time").isNotNull()), "hourly_rankings", handle)
+        waits = records.where(finite("waiting_time").isNotNull())
+        job.each_batch_in_order(waits, "hourly_rankings", handle)
     return rankings.read()

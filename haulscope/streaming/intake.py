@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulscope.functions.clock import seconds_between, utc_day
+from haulscope.operators.skew import Lookup
 from haulscope.operators.wait_windows import WINDOW_SECONDS
 from haulscope.plans.history import IDENTITY
-from haulscope.plans.readings import load_history, on_days
+from haulscope.plans.readings import during, load_history
 from haulscope.schemas import MESSAGE_SCHEMA, READING_COLUMNS, READING_SCHEMA
 from haulscope.session import cached, run_together
 from haulscope.sources.files import Files
-from haulscope.sources.tables import days_of, no_rows, read_days, write_partitions
+from haulscope.sources.tables import no_rows, read_days, write_partitions
 from haulscope.sources.topic import dead_letters, decode_messages
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
 from haulscope.streaming.windows import timing_fault, with_arrival_clock, with_session_clock
@@ -23,6 +24,7 @@ HEALTH_SCHEMA = (
     "window_end timestamp, messages bigint, rejected bigint, untimed bigint, late bigint, "
     "early bigint, max_lag_seconds double"
 )
+_FAULTS = ("rejected", "untimed", "late", "early")
 
 
 def resend_chains(messages: DataFrame) -> DataFrame:
@@ -43,18 +45,27 @@ def feed_health(messages: DataFrame) -> DataFrame:
     """Per five minutes of arrival: the messages, those with each fault, and the longest lag."""
     fault = F.when(F.col("asset_id").isNull(), "rejected").otherwise(timing_fault())
     lag = F.when(F.col("asset_id").isNotNull(), seconds_between("event_time", "arrived_at"))
-    faults = ("rejected", "untimed", "late", "early")
     return (
         with_arrival_clock(decode_messages(messages, "event_time"))
         .groupBy(F.window("arrived_at", f"{WINDOW_SECONDS} seconds"))
         .agg(
             F.count("*").alias("messages"),
-            *(F.count_if(fault == name).alias(name) for name in faults),
+            *(F.count_if(fault == name).alias(name) for name in _FAULTS),
             F.max(lag).alias("max_lag_seconds"),
         )
     )
 
 
+def with_silent_windows(windows: DataFrame, last_published: DataFrame) -> DataFrame:
+    """Add zeros for each window without a message, from the last published ``window_end`` on."""
+    ends = windows.select("window_end").union(last_published)
+    step = F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
+    every_end = ends.agg(F.sequence(F.min("window_end"), F.max("window_end"), step).alias("ends"))
+    silent = every_end.select(F.explode("ends").alias("window_end")).subtract(ends)
+    filled = windows.unionByName(silent, allowMissingColumns=True)
+    return filled.fillna(0, ["messages", *_FAULTS])
+
+
 class Archive:
     """Live readings that the history lacks, stored by day and, inside a day, by micro-batch."""
 
@@ -70,17 +81,19 @@ class Archive:
         """Add the first record of each reading that neither the history nor the archive holds.
 
         The stored tables are the memory, so a reading is recognised however long ago it came. Only
-        the days that the batch touches are read.
+        the stretch of each day that the batch touches is read, and what is read is matched with
+        the batch's keys before any of it is shuffled.
         """
         records = timed_records.withColumn("day", utc_day("event_time"))
-        days = days_of(records)
-        archived = read_days(self._spark, self._path, days, self._schema)
-        known = (
-            on_days(self._history, days)
-            .select(IDENTITY)
-            .union(archived.where(F.col("batch") < batch_id).select(IDENTITY))
-            .distinct()
+        second = F.unix_seconds("event_time")
+        touched = records.groupBy("day").agg(F.min(second), F.max(second) + 1).collect()
+        spans = {day: (start, end) for day, start, end in touched}
+        archived = read_days(self._spark, self._path, spans, self._schema)
+        stored = self._history.select(IDENTITY).union(
+            archived.where(F.col("batch") < batch_id).select(IDENTITY)
         )
+        keys = Lookup(records.select(IDENTITY).distinct(), IDENTITY)
+        known = keys.attach(during(stored, spans.values()), "semi").distinct()
         content = [column for column in READING_COLUMNS if column not in IDENTITY]
         new = (
             records.groupBy(IDENTITY)
@@ -136,9 +149,14 @@ def topic_health_stream(
     """Count rejected, untimed, late and early messages every five minutes, to spot a sick feed."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         health = job.table("feed_health", HEALTH_SCHEMA)
-
-        def publish(windows: DataFrame, batch_id: int) -> None:
-            health.write(windows.withColumn("window_end", F.col("window.end")), batch_id)
+        published = job.snapshot("state/last_window", "window_end timestamp")
+
+        def publish(totals: DataFrame, batch_id: int) -> None:
+            windows = totals.withColumn("window_end", F.col("window.end"))
+            last = published.read(before=batch_id)
+            health.write(with_silent_windows(windows, last), batch_id)
+            ends = windows.select("window_end").union(last)
+            published.write(ends.agg(F.max("window_end").alias("window_end")), batch_id)
 
         job.publish_windows(feed_health(job.messages()), "feed_health", publish)
     return health.read()

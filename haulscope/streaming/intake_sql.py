@@ -23,7 +23,7 @@ FROM ({RECORDS_SQL}) ANTI JOIN telemetry USING (asset_id, event_time)
 WHERE event_time IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY asset_id, event_time ORDER BY arrived_at, msg_offset) = 1"""
 
-FEED_HEALTH_SQL = f"""
+_HEARD_WINDOWS = f"""
 SELECT to_timestamp({window_start("arrived_at")} + 300) AS window_end, count(*) AS messages,
        count(*) - count(asset_id) AS rejected, count(asset_id) - count(lag_seconds) AS untimed,
        count(*) FILTER (lag_seconds > 600) AS late, count(*) FILTER (lag_seconds < -600) AS early,
@@ -34,3 +34,14 @@ LEFT JOIN (
     FROM ({RECORDS_SQL})
 ) USING (msg_offset)
 GROUP BY window_end"""
+
+FEED_HEALTH_SQL = f"""
+WITH heard AS ({_HEARD_WINDOWS})
+FROM heard
+UNION ALL
+SELECT window_end, 0, 0, 0, 0, 0, NULL
+FROM (
+    SELECT unnest(range(min(window_end), max(window_end), INTERVAL 5 MINUTE)) AS window_end
+    FROM heard
+)
+ANTI JOIN heard USING (window_end)"""

@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from types import TracebackType
 from typing import Self
 
@@ -19,12 +20,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructField, StructType
 
-from haulscope.session import job_folder, overridden
+from haulscope.session import cached, job_folder, overridden
 from haulscope.sources.batches import BatchTable
 from haulscope.sources.files import Files
 from haulscope.sources.snapshots import SnapshotTable
 from haulscope.sources.tables import table_path
 from haulscope.sources.topic import FolderTopic, Topic, decode_records
+from haulscope.streaming.arrivals import ArrivalOrder, Spool, arrival_bounds
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +61,7 @@ CATCH_UP = Feed()
 class StreamJob:
     """The streaming queries of one job. Start them in a ``with`` block, whose end waits for them.
 
-    If one query fails, the others are stopped and its error is raised.
+    If one query fails, the others are stopped and its error is raised. Ctrl-C is an orderly stop.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed):
@@ -82,6 +84,8 @@ class StreamJob:
         try:
             if error is None:
                 self._wait()
+        except KeyboardInterrupt:
+            log.info("Interrupted; publishing what is still open")
         finally:
             for query in self._queries.values():
                 query.stop()
@@ -91,7 +95,7 @@ class StreamJob:
 
     def messages(self) -> DataFrame:
         """The topic's raw messages, as a stream."""
-        return self._topic.stream(self.spark)
+        return self._messages
 
     def records(self, *columns: str) -> DataFrame:
         """The topic's usable messages as a stream of readings, with the named columns or all."""
@@ -131,6 +135,17 @@ class StreamJob:
         """Pass each micro-batch to ``handle``, which must tolerate getting a batch twice."""
         self._start(rows.writeStream.outputMode(mode).foreachBatch(handle), name)
 
+    def each_batch_in_order(self, rows: DataFrame, name: str, handle: BatchHandler) -> None:
+        """The same for a handler that relies on arrival order. It gets each batch cached."""
+        order = self._arrival_order(name)
+
+        def checked(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                order.admit(batch, batch_id)
+                handle(batch, batch_id)
+
+        self.each_batch(rows, name, checked)
+
     def keep_up(
         self,
         rows: DataFrame,
@@ -146,7 +161,9 @@ class StreamJob:
 
         self.each_batch(rows, name, handle, mode)
 
-    def publish_windows(self, totals: DataFrame, name: str, publish: BatchHandler) -> None:
+    def publish_windows(
+        self, totals: DataFrame, name: str, publish: BatchHandler, own_clock: bool = False
+    ) -> None:
         """Publish each window of a watermarked aggregate when it closes, and the rest at a stop.
 
         The windows that are open at a stop are read from the state store and published under the
@@ -155,11 +172,21 @@ class StreamJob:
 
         ``publish`` gets the columns of ``totals`` and ``closed``. Each aggregate must be one that
         is its own state, such as count, sum, min or max.
+
+        A watermark drops late input without a trace. So unless the windows follow the job's
+        ``own_clock``, each batch's arrival times travel beside them and are checked first.
         """
+        order = self._arrival_order(name)
 
         def publish_closed_windows(rows: DataFrame, batch_id: int) -> None:
             publish(rows.withColumn("closed", F.lit(True)), batch_id)
 
+        def check_and_publish(rows: DataFrame, batch_id: int) -> None:
+            is_bound = F.col("arrived_at").isNotNull()
+            with cached(rows):
+                order.admit(rows.where(is_bound).withColumn("msg_offset", F.lit(0)), batch_id)
+                publish_closed_windows(rows.where(~is_bound).drop("arrived_at"), batch_id)
+
         def publish_open_windows() -> None:
             commits = Files(self.spark).names_in(f"{self._checkpoint(name)}/commits")
             last_batch = max((int(entry) for entry in commits if entry.isdigit()), default=None)
@@ -168,9 +195,31 @@ class StreamJob:
                 rows = _state_as_rows(reader.load(self._checkpoint(name)), totals.schema)
                 publish(rows.withColumn("closed", F.lit(False)), last_batch + 1)
 
-        self.each_batch(totals, name, publish_closed_windows)
+        if own_clock:
+            self.each_batch(totals, name, publish_closed_windows)
+        else:
+            both = totals.unionByName(arrival_bounds(self._messages), allowMissingColumns=True)
+            self.each_batch(both, name, check_and_publish)
         self._after_stop.append(publish_open_windows)
 
+    @cached_property
+    def _messages(self) -> DataFrame:
+        """The topic itself or the job's sorted copy. Checkpoints cannot switch between them."""
+        topic = self._topic
+        wanted = "spool" if topic.needs_sorting else "topic"
+        if self.from_first_start("source", lambda: wanted) == "spool":
+            spool = Spool(self.spark, self.path("spool"), topic)
+            self.each_batch(topic.stream(self.spark), "spool", spool.add)
+            if not self.feed.interval:
+                self._queries["spool"].awaitTermination()
+            topic = spool.topic
+        elif topic.needs_sorting:
+            raise ValueError("A batch limit must be given from a job's first start on.")
+        return topic.stream(self.spark).drop("origin")
+
+    def _arrival_order(self, name: str) -> ArrivalOrder:
+        return ArrivalOrder(self.spark, self.path(f"state/last_arrival/{name}"))
+
     def _checkpoint(self, name: str) -> str:
         return self.path(f"checkpoints/{name}")
 
@@ -216,7 +265,4 @@ def _progress_after(query: StreamingQuery, batch_id: int) -> list[StreamingQuery
 
 def _log_progress(name: str, progress: StreamingQueryProgress) -> None:
     if progress.numInputRows:
-        rows, millis = progress.numInputRows, progress.batchDuration
-        log.info("%s: batch %d read %d rows in %d ms", name, progress.batchId, rows, millis)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        log.warning("%s: batches came out of arrival order; %d updates were late", name, dropped)
+        log.info("%s: batch %d took %d ms", name, progress.batchId, progress.batchDuration)

@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.functions.rules import CLEARED, RAISED
-from haulscope.operators.wait_windows import WAIT_REPORT_SCHEMA, report_line, wait_reports
+from haulscope.operators.wait_windows import (
+    WAIT_REPORT_SCHEMA,
+    WINDOW_SECONDS,
+    report_line,
+    wait_reports,
+)
 from haulscope.plans.replay import is_replayed, run_replay, topic_folder
 from haulscope.schemas import MESSAGE_SCHEMA
 from haulscope.session import cached, job_folder, run_together
@@ -15,17 +20,20 @@ from haulscope.sources.tables import load
 from haulscope.sources.topic import FolderTopic, dead_letters, decode_messages
 from haulscope.streaming.alerts import ALERT_INPUT, ALERT_SCHEMA, as_alerts, track_states
 from haulscope.streaming.job import CATCH_UP, Feed, StreamJob
-from haulscope.streaming.windows import arrival_wait_totals
+from haulscope.streaming.windows import arrival_wait_totals, wall_clock_totals
 
 log = logging.getLogger(__name__)
 
 
-def start_monitor(job: StreamJob, echo: int = 0) -> tuple[BatchTable, BatchTable]:
+def start_monitor(
+    job: StreamJob, echo: int = 0, clock_seconds: int | None = None
+) -> tuple[BatchTable, BatchTable]:
     """Start the alert branch and the window branch, and return their tables.
 
     Each alert and window is also written as a line of text under ``report_lines``. The alert branch
     sets unusable messages aside in ``dead_letters``, which saves a third pass over the topic.
-    Up to ``echo`` lines of each batch are logged too.
+    Up to ``echo`` lines of each batch are logged too. Windows go by arrival time, unless
+    ``clock_seconds`` gives their length on the job's own clock.
     """
     alerts = job.table("alerts", ALERT_SCHEMA)
     windows = job.table("wait_windows", WAIT_REPORT_SCHEMA)
@@ -56,7 +64,8 @@ def start_monitor(job: StreamJob, echo: int = 0) -> tuple[BatchTable, BatchTable
     messages = decode_messages(job.messages(), *ALERT_INPUT)
     rejected_payload = F.when(F.col("asset_id").isNull(), F.col("payload"))
     track_states(job, messages.withColumn("payload", rejected_payload), publish_alerts)
-    job.publish_windows(arrival_wait_totals(job), "wait_windows", publish_windows)
+    totals = wall_clock_totals(job, clock_seconds) if clock_seconds else arrival_wait_totals(job)
+    job.publish_windows(totals, "wait_windows", publish_windows, own_clock=bool(clock_seconds))
     return alerts, windows
 
 
@@ -70,13 +79,21 @@ def stream_monitor_job(
     """Monitor the topic: traffic alerts, five-minute waiting averages, and their report lines."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         alerts, windows = start_monitor(job, echo)
-    alert_rows = alerts.read().withColumnsRenamed({"alert_type": "kind", "message": "report_line"})
-    window_rows = windows.read().withColumns(
-        {"kind": F.lit("WINDOW"), "report_line": report_line()}
-    )
-    return alert_rows.unionByName(window_rows, allowMissingColumns=True).select(
-        "kind", "asset_id", "msg_offset", "window_end_ms", "avg_wait", "report_line"
-    )
+    return _report_rows(alerts, windows)
+
+
+def stream_monitor_live_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feed: Feed = CATCH_UP,
+    echo: int = 0,
+    window_seconds: int = WINDOW_SECONDS,
+) -> DataFrame:
+    """Monitor a live topic, reporting each window when the clock passes its end, even if idle."""
+    with StreamJob(spark, data_dir, out_dir, feed) as job:
+        alerts, windows = start_monitor(job, echo, window_seconds)
+    return _report_rows(alerts, windows)
 
 
 def replay_to_alerts_job(
@@ -90,7 +107,7 @@ def replay_to_alerts_job(
     A job that is resumed finds its finished replay and only goes on consuming it.
     """
     folder = job_folder(spark, out_dir)
-    topic = FolderTopic(topic_folder(folder), max_files_per_batch)
+    topic = FolderTopic(topic_folder(folder), max_files_per_batch, is_sorted=True)
     if not is_replayed(spark, folder):
         run_replay(load(spark, data_dir, "telemetry_csv"), folder)
 
@@ -118,3 +135,13 @@ def replay_to_alerts_job(
             F.max("msg_offset").alias("last_alert_line_id"),
         )
     )
+
+
+def _report_rows(alerts: BatchTable, windows: BatchTable) -> DataFrame:
+    alert_rows = alerts.read().withColumnsRenamed({"alert_type": "kind", "message": "report_line"})
+    window_rows = windows.read().withColumns(
+        {"kind": F.lit("WINDOW"), "report_line": report_line()}
+    )
+    return alert_rows.unionByName(window_rows, allowMissingColumns=True).select(
+        "kind", "asset_id", "msg_offset", "window_end_ms", "avg_wait", "report_line"
+    )

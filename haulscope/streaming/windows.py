@@ -62,27 +62,36 @@ def arrival_wait_totals(job: StreamJob) -> DataFrame:
     return wait_totals(with_arrival_clock(job.records("waiting_time")), "arrived_at")
 
 
-def start_wait_reports(job: StreamJob, totals: DataFrame) -> BatchTable:
+def wall_clock_totals(job: StreamJob, window_seconds: int) -> DataFrame:
+    """The stream of :func:`wait_totals` by the time at which the job sees each record.
+
+    A watermark moves only with input. So every micro-batch gets one empty tick, which carries the
+    clock and closes windows when no message does.
+    """
+    rows = job.records("waiting_time").select("asset_id", "waiting_time")
+    ticks = job.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    seen = (
+        rows.unionByName(ticks.select(), allowMissingColumns=True)
+        .withColumn("seen_at", F.current_timestamp())
+        .withWatermark("seen_at", "0 seconds")
+    )
+    return wait_totals(seen, "seen_at", window_seconds)
+
+
+def start_wait_reports(job: StreamJob, totals: DataFrame, own_clock: bool = False) -> BatchTable:
     """Publish a stream of :func:`wait_totals` in the job's table ``wait_windows``."""
     table = job.table("wait_windows", WAIT_REPORT_SCHEMA)
-    job.publish_windows(
-        totals, "wait_windows", lambda rows, batch_id: table.write(wait_reports(rows), batch_id)
-    )
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        table.write(wait_reports(rows), batch_id)
+
+    job.publish_windows(totals, "wait_windows", publish, own_clock)
     return table
 
 
 def start_wall_clock_reports(job: StreamJob, window_seconds: int) -> BatchTable:
-    """Publish waiting averages over windows of the time at which the job sees each record.
-
-    A watermark moves only with input. So a job that keeps running mixes in one empty tick per
-    second, which carries the clock and closes windows when no message does.
-    """
-    rows = job.records("waiting_time").select("asset_id", "waiting_time")
-    if job.feed.interval:
-        ticks = job.spark.readStream.format("rate").option("numPartitions", 1).load()
-        rows = rows.unionByName(ticks.select(), allowMissingColumns=True)
-    seen = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", "0 seconds")
-    return start_wait_reports(job, wait_totals(seen, "seen_at", window_seconds))
+    """Publish waiting averages over windows of the job's own clock."""
+    return start_wait_reports(job, wall_clock_totals(job, window_seconds), own_clock=True)
 
 
 def wait_windows_stream(

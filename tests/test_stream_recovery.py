@@ -38,13 +38,15 @@ def run_with_interruptions(spark, data_dir, folder, job):
     topic, out_dir = GrowingTopic(folder / job.__name__ / "topic"), folder / job.__name__ / "job"
     feed = Feed(FolderTopic(topic.path, max_files_per_batch=1))
 
-    topic.send(MESSAGES[:first][::-1])
-    topic.send(MESSAGES[first:second])
+    # The files overlap in time, as those of several writers do.
+    topic.send(MESSAGES[first:second:2])
+    topic.send(MESSAGES[:first][::-1] + MESSAGES[first + 1 : second : 2])
     job(spark, data_dir, str(out_dir), feed)
 
     forget_last_commits(out_dir)
     topic.send([])
-    topic.send(MESSAGES[second:])
+    topic.send(MESSAGES[second::2])
+    topic.send(MESSAGES[second + 1 :: 2])
     return job(spark, data_dir, str(out_dir), feed)
 
 

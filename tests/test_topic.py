@@ -104,13 +104,19 @@ def test_odd_values_do_not_cost_the_record(spark):
     assert dead_letters(usable).isEmpty()
 
 
+def test_a_bare_number_beyond_the_range_of_a_double_is_infinite(spark):
+    values = ["1e999", "-1e999", '"1e999"', r'"\"Infinity\""']
+    sent = [{"payload": f'{{"Asset_ID": "a", "Waiting_Time": {value}}}'} for value in values]
+    records = decode_records(frame(spark, "telemetry_topic", sent))
+    infinity = float("inf")
+    expected = enumerate([infinity, -infinity, infinity, None], start=1)
+    assert_rows(records.select("msg_offset", "waiting_time"), expected)
+
+
 def test_kafka_offsets_stay_unique_across_partitions(spark):
-    records = [
-        (partition, offset, "Kühl".encode()) for partition in (0, 1) for offset in (0, 2**40)
-    ]
-    mapped = from_kafka(
-        spark.createDataFrame(records, "partition int, offset bigint, value binary")
-    )
+    records = [(part, offset, at(0), "Kühl".encode()) for part in (0, 1) for offset in (0, 2**40)]
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+    mapped = from_kafka(spark.createDataFrame(records, schema)).drop("origin")
     assert ", ".join(map(" ".join, mapped.dtypes)) == MESSAGE_SCHEMA
     assert len({row.msg_offset for row in mapped.collect()}) == 4
     assert mapped.first().payload == "Kühl"
@@ -118,8 +124,8 @@ def test_kafka_offsets_stay_unique_across_partitions(spark):
 
 def test_kafka_starts_at_the_end_of_the_topic_unless_told_otherwise():
     assert KafkaTopic("broker:9092", "telemetry").source_options()["startingOffsets"] == "latest"
-    options = KafkaTopic("broker:9092", "telemetry", "earliest", 500).source_options()
-    assert (options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("earliest", "500")
+    topic = KafkaTopic("broker:9092", "telemetry", "earliest", 5_000_000)
+    assert (topic.source_options()["startingOffsets"], topic.max_files_per_batch) == ("earliest", 5)
 
 
 def test_messages_go_to_kafka_in_order_for_each_asset(spark):
