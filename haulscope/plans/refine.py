@@ -1,7 +1,7 @@
-"""The batch run: from the raw CSV export to the three refined tables, in one pass over it."""
+"""The batch run: from the raw CSV export to the three refined tables, parsing it only once."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,6 +22,8 @@ from haulscope.sources.tables import load, replace_table
 
 log = logging.getLogger(__name__)
 
+_COUNT = "struct<result: string, label: string, total: bigint>"
+
 
 @dataclass(frozen=True)
 class Refined:
@@ -30,6 +32,22 @@ class Refined:
     rows_read: int
     tables: dict[str, DataFrame]
 
+    def rows_with(self, counts: Mapping[tuple[str, str | None], int]) -> DataFrame:
+        """All stored rows in their common form, and a row for each count by result and label."""
+        stored = [section.in_common_form(self.tables[section.table]) for section in SECTIONS]
+        cells = (F.struct(*map(F.lit, (*key, n))).cast(_COUNT) for key, n in counts.items())
+        added = stored[0].sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*cells)))
+        return reduce(DataFrame.union, stored).unionByName(added, allowMissingColumns=True)
+
+
+def publish_refined(readings: DataFrame, gazetteer: Gazetteer, out_dir: str) -> Refined:
+    """Sum up all ``readings``, and only then replace the three result tables in ``out_dir``."""
+    rows_read, results = _summarize(readings, gazetteer)
+    writes = (partial(replace_table, results[name], f"{out_dir}/{name}") for name in results)
+    stored = dict(zip(results, run_together(readings.sparkSession, *writes), strict=True))
+    log.info("Read %d rows and replaced %s in %s", rows_read, ", ".join(stored), out_dir)
+    return Refined(rows_read, stored)
+
 
 def run_refine(
     spark: SparkSession,
@@ -44,15 +62,10 @@ def run_refine(
     earlier results in place. A failure is logged with its cause and raised again.
     """
     try:
-        rows_read, results = _summarize(read_export(spark, raw_path, headers), gazetteer)
-        log.info("Read %d rows from %s", rows_read, raw_path)
-        writes = (partial(replace_table, results[name], f"{out_dir}/{name}") for name in results)
-        stored = dict(zip(results, run_together(spark, *writes), strict=True))
+        return publish_refined(read_export(spark, raw_path, headers), gazetteer, out_dir)
     except Exception:
         log.exception("The batch run over %s failed", raw_path)
         raise
-    log.info("Replaced %s in %s", ", ".join(stored), out_dir)
-    return Refined(rows_read, stored)
 
 
 def batch_refine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,11 +76,7 @@ def batch_refine_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
         partial(load_gazetteer, spark, data_dir),
     )
     refined = run_refine(spark, raw_path, gazetteer, job_folder(spark, out_dir))
-    stored = (section.in_common_form(refined.tables[section.table]) for section in SECTIONS)
-    ingest = spark.range(1, numPartitions=1).select(
-        F.lit("ingest").alias("result"), F.lit(refined.rows_read).cast("bigint").alias("total")
-    )
-    return reduce(DataFrame.union, stored).unionByName(ingest, allowMissingColumns=True)
+    return refined.rows_with({("ingest", None): refined.rows_read})
 
 
 def _summarize(readings: DataFrame, gazetteer: Gazetteer) -> tuple[int, dict[str, DataFrame]]:

@@ -14,8 +14,7 @@ from haulscope.session import job_folder, materialize, run_together
 from haulscope.sources.csv_export import (
     data_rows,
     filled_text,
-    read_export,
-    restore_files,
+    read_upload,
     typed_rows,
 )
 from haulscope.sources.tables import load, replace_counted, replace_table
@@ -126,8 +125,8 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the uploaded CSV export into a typed Parquet table of readings."""
-    raw_path = restore_files(load(spark, data_dir, "telemetry_csv"), job_folder(spark))
-    return ingest_export(read_export(spark, raw_path), job_folder(spark, out_dir))
+    readings = read_upload(load(spark, data_dir, "telemetry_csv"), job_folder(spark))
+    return ingest_export(readings, job_folder(spark, out_dir))
 
 
 def csv_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

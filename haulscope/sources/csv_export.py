@@ -2,8 +2,12 @@
 
 Wherever ``headers`` is taken, it declares the export's columns in their order. Fields are found by
 name, so an export may have further columns, and a field that it lacks is null.
+
+Files are read as text and split by the same expression as a line table, so both give the same rows.
+A line ends at a line feed, with or without a carriage return before it.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -12,13 +16,13 @@ from pyspark.sql import functions as F
 from haulscope.functions.parsing import split_csv_line, typed_reading
 from haulscope.operators.skew import Lookup
 from haulscope.operators.timeline import Timeline
-from haulscope.schemas import READING_HEADERS, Field, wire_schema
+from haulscope.schemas import READING_COLUMNS, READING_HEADERS, Field
 from haulscope.session import materialize
 
 # A restored file is cut into parts of this many lines, so that no task writes a huge file alone.
 LINES_PER_PART = 1_000_000
 
-# The folder level under which restore_files() records the name that a file had in the upload.
+# The folder level under which restore_files() records, by a hash, the name of an uploaded file.
 _RESTORED_FROM = "restored_from"
 
 
@@ -35,16 +39,24 @@ def read_export(
     Fields are read as text and typed afterwards, so one bad value costs that value and not the
     row, and a file is typed by the very rules that apply to a message on the topic.
     """
-    rows = _csv_reader(spark).option("enforceSchema", False).schema(wire_schema(headers)).csv(path)
-    if _RESTORED_FROM in rows.columns:
-        file_name = F.url_decode(F.substring_index(_RESTORED_FROM, "@", 1))
-    else:
-        file_name = F.col("_metadata.file_name")
+    stored = spark.read.text(path, lineSep="\n")
+    origin = _RESTORED_FROM if _RESTORED_FROM in stored.columns else "_metadata.file_name"
+    lines = stored.select(
+        "_metadata.file_path",
+        F.col(origin).alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        _line_text(),
+    )
+    rows = _without_headers(lines, headers).withColumn("line_no", F.lit(None))
+    return typed_rows(rows, headers).select("file_name", *READING_COLUMNS)
 
-    def text_of(field: Field) -> Column:
-        return F.col(field.header) if field.header in headers else _no_text()
 
-    return rows.select(file_name.alias("file_name"), *typed_reading(text_of))
+def read_upload(lines: DataFrame, path: str) -> DataFrame:
+    """:func:`read_export` of a line table that is restored at ``path``, with its file names."""
+    readings = read_export(lines.sparkSession, restore_files(lines, path))
+    hashed = readings.withColumn("name_hash", F.substring_index("file_name", "@", 1))
+    names = Lookup(lines.select(_name_hash(), "file_name").distinct(), ["name_hash"])
+    return names.attach(hashed.drop("file_name")).select("file_name", *READING_COLUMNS)
 
 
 def read_export_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -59,11 +71,11 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     number is then the lines in earlier blocks plus its place in its own. Files go in path order.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         "_metadata.file_name",
-        F.col("value").alias("raw_line"),
+        _line_text(),
         F.monotonically_increasing_id().alias("read_order"),
     )
     lines = materialize(lines)
@@ -90,7 +102,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def data_rows(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor blank, each split into its ``fields``."""
-    is_data = (F.col("line_no") != 1) & (F.trim("raw_line") != "")
+    is_data = ~F.col("line_no").eqNullSafe(1) & (F.trim("raw_line") != "")
     return lines.where(is_data).withColumn("fields", split_csv_line(F.col("raw_line")))
 
 
@@ -109,7 +121,7 @@ def typed_rows(lines: DataFrame, headers: Sequence[str] = READING_HEADERS) -> Da
 def restore_files(lines: DataFrame, path: str) -> str:
     """Write a line table back as CSV files in the new folder ``path``, and return that path."""
     lines = lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
-    origin = F.concat_ws("@", F.url_encode("file_name"), "part").alias(_RESTORED_FROM)
+    origin = F.concat_ws("@", _name_hash(), "part").alias(_RESTORED_FROM)
     header = F.lit(",".join(READING_HEADERS)).alias("raw_line")
 
     headers = lines.select("file_name", "part").distinct().select(origin, header)
@@ -121,11 +133,47 @@ def restore_files(lines: DataFrame, path: str) -> str:
         .drop("line_no")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy(_RESTORED_FROM)
-        .text(path)
+        .text(path, lineSep="\r\n")
     )
     return path
 
 
+def _name_hash() -> Column:
+    return F.md5("file_name").alias("name_hash")
+
+
+def _line_text() -> Column:
+    return F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line")
+
+
+def _without_headers(lines: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """``file_name`` and ``raw_line`` of all but each file's first line, which must be the header.
+
+    Lines have no numbers here. So every line of a file's first block that reads as the header is
+    taken out, and a look at only those blocks checks the first and puts the others back.
+    """
+    names = (f'(?:{name}|"{name}")' for name in map(re.escape, headers))
+    is_header = F.col("raw_line").rlike(rf"(?i)\A{','.join(names)}\z")
+    header = F.when(is_header, F.struct("place", "raw_line"))
+    complaint = F.concat(F.lit("The header does not conform to the declared one in "), "file_path")
+    repeats = F.when(F.col("first_place") == F.get("found", 0)["place"], F.col("found")).otherwise(
+        F.raise_error(complaint)
+    )
+    repeated = (
+        lines.where("in_first_block")
+        .withColumn("place", F.monotonically_increasing_id())
+        .groupBy("file_path", "file_name")
+        .agg(
+            F.min("place").alias("first_place"),
+            F.sort_array(F.collect_list(header)).alias("found"),
+        )
+        .select("file_name", "first_place", F.inline(repeats))
+        .where("place > first_place")
+    )
+    others = lines.where(~(F.col("in_first_block") & is_header))
+    return others.select("file_name", "raw_line").union(repeated.select("file_name", "raw_line"))
+
+
 def _csv_reader(spark: SparkSession) -> DataFrameReader:
     # While it skips a pruned field that is one doubled quote, the parser can lose its place.
     return spark.read.options(header=True, escape='"', columnPruning=False)

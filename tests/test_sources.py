@@ -7,6 +7,8 @@ from random import Random
 
 import pytest
 
+from haulscope.plans.refine import batch_refine_job
+from haulscope.plans.uploads import csv_ingest, csv_validation
 from haulscope.plans.uploads_sql import TYPED_EXPORT_SQL
 from haulscope.session import cached, job_folder, materialize, overridden
 from haulscope.sources import csv_export
@@ -14,7 +16,7 @@ from haulscope.sources.batches import BatchTable
 from haulscope.sources.snapshots import SnapshotTable
 from haulscope.sources.tables import load
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.tables import HEADER, export, frame
+from tests.tables import HEADER, export, frame, write_tables
 
 
 def test_lines_are_numbered_although_files_are_read_in_blocks(spark, tmp_path):
@@ -33,9 +35,21 @@ def test_a_large_file_is_restored_in_parts_that_read_as_one(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr(csv_export, "LINES_PER_PART", 100)
-    path = csv_export.restore_files(load(spark, awkward_dir, "telemetry_csv"), f"{tmp_path}/raw")
-    assert len(list(tmp_path.glob("raw/*large*"))) == 4
-    assert_matches_sql(csv_export.read_export(spark, path), TYPED_EXPORT_SQL, awkward_dir)
+    readings = csv_export.read_upload(load(spark, awkward_dir, "telemetry_csv"), f"{tmp_path}/raw")
+    assert len(list(tmp_path.glob("raw/*@[1-9]"))) >= 3
+    assert_matches_sql(readings, TYPED_EXPORT_SQL, awkward_dir)
+
+
+def test_odd_lines_and_long_names_give_the_same_rows_in_every_job(spark, tmp_path):
+    name = "выгрузка" * 9
+    lines = ["\t", ",Van\r1", HEADER, "  ", ",Van_2\r"]
+    data_dir = write_tables(tmp_path, telemetry_csv=export(**{name: lines}))
+    assert_rows(
+        csv_ingest(spark, data_dir).select("file_name", "asset_id"),
+        [(f"{name}.csv", asset) for asset in (None, "Van\r1", "Asset_ID", "Van_2\r")],
+    )
+    assert csv_validation(spark, data_dir).first()[1] == 4
+    assert batch_refine_job(spark, data_dir).where("result = 'ingest'").first().total == 4
 
 
 def test_files_and_line_tables_give_back_the_same_odd_texts(spark, tmp_path):
@@ -110,6 +124,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert stored.count() == 3
 
 
+def test_a_loop_of_joins_does_not_blow_up_the_size_estimate(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(6):
+        rows = materialize(rows.join(rows, "id").join(rows, "id").join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**512
+    assert_rows(rows, [(0,), (1,), (2,)])
+
+
 def test_a_small_cached_result_is_not_spread_over_the_whole_shuffle_width(spark):
     with cached(spark.range(1000).selectExpr("id % 100 AS key").groupBy("key").count()) as counts:
         assert counts.selectExpr("spark_partition_id()").distinct().count() == 1
