@@ -2,8 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from haulscope.functions.clock import day_literal, utc_week_start
+from haulscope.functions.clock import day_literal, utc_day, utc_week_start
 from haulscope.functions.geo import is_valid_position
 from haulscope.functions.labels import (
     NAME_LEVELS,
@@ -17,8 +18,9 @@ from haulscope.operators.strict_json import with_json_object
 from haulscope.plans.readings import load_gazetteer, load_history
 from haulscope.session import cached, job_folder, materialize
 from haulscope.sources.batches import BatchTable
+from haulscope.sources.files import Files
 from haulscope.sources.snapshots import SnapshotTable
-from haulscope.sources.tables import load
+from haulscope.sources.tables import days_of, load, read_days, write_partitions
 
 POSITION = ["latitude", "longitude"]
 
@@ -76,27 +78,55 @@ def newest_per_position(entries: DataFrame) -> DataFrame:
 
 
 class GeocodeCache:
-    """The stored newest label of each position. Loads may overlap and come in any order."""
+    """The stored newest label of each position. Loads may overlap and come in any order.
+
+    A load's work follows its own size. It reads the ids of merged requests for its own days only,
+    and stores its entries beside the others. They are folded into the main table once the loads
+    since the last fold hold as many entries as that does.
+    """
+
+    _ENTRIES = (
+        "latitude double, longitude double, city string, "
+        "request_id bigint, requested_at timestamp, answers bigint"
+    )
+    _REQUESTS = "request_id bigint, day date, attempt bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._entries = SnapshotTable(
-            spark,
-            f"{folder}/entries",
-            "latitude double, longitude double, city string, "
-            "request_id bigint, requested_at timestamp, answers bigint",
-        )
-        self._merged = BatchTable(spark, f"{folder}/merged_requests", "request_id bigint")
+        self._spark = spark
+        self._files = Files(spark)
+        self._folded = SnapshotTable(spark, f"{folder}/entries", self._ENTRIES)
+        self._loads = BatchTable(spark, f"{folder}/loads", self._ENTRIES)
+        self._requests = f"{folder}/merged_requests"
+        self._markers = f"{folder}/finished_loads"
 
     def merge(self, answers: DataFrame) -> None:
         """Take in rows of :func:`usable_answers`, but for requests that were merged before."""
-        version = (self._entries.version() or 0) + 1
-        with cached(answers.join(self._merged.read(before=version), "request_id", "anti")) as new:
-            self._merged.write(new, version)
-            self._entries.write(newest_per_position(new.unionByName(self.read())), version)
+        dated = answers.withColumn("day", utc_day("requested_at"))
+        schema = StructType.fromDDL(self._REQUESTS)
+        merged = read_days(self._spark, self._requests, days_of(dated), schema)
+        # What a load wrote before it failed does not count, and its number is not used again.
+        started, finished = self._loads.batch_ids(), self._finished()
+        merged = merged.where(~F.col("attempt").isin(*started - finished))
+        number = max(started, default=0) + 1
+
+        with cached(dated.join(merged.select("request_id"), "request_id", "anti")) as new:
+            self._loads.write(newest_per_position(new), number)
+            requests = new.select("request_id", "day", F.lit(number).alias("attempt"))
+            write_partitions(requests, self._requests, "day", "attempt")
+        self._files.write_text(f"{self._markers}/{number}", "")
+        if self._unfolded().count() >= self._folded.read().count():
+            self._folded.write(self.read(), number)
 
     def read(self) -> DataFrame:
         """One row per position that has an answer."""
-        return self._entries.read()
+        return newest_per_position(self._folded.read().union(self._unfolded()))
+
+    def _finished(self) -> set[int]:
+        return {int(name) for name in self._files.names_in(self._markers) if name.isdigit()}
+
+    def _unfolded(self) -> DataFrame:
+        folded = self._folded.version() or 0
+        return self._loads.read_only(number for number in self._finished() if number > folded)
 
 
 def reverse_geocode(spark: SparkSession, data_dir: str) -> DataFrame:

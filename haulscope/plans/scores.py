@@ -1,11 +1,11 @@
 """How well each asset is used and how often it is delayed: overall, week by week and by day."""
 
-from datetime import date, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import day_literal, utc_day, utc_week_start
+from haulscope.functions.clock import midnight, utc_day, utc_week_start
 from haulscope.functions.numbers import finite, ratio, round_half_up
 from haulscope.functions.rules import is_delayed
 from haulscope.plans.readings import load_history, on_timeline
@@ -21,6 +21,11 @@ TREND_DAYS = 7
 TOTALS = ("readings", "delays", "utilization_sum", "utilization_count")
 TOTALS_SCHEMA = "readings bigint, delays bigint, utilization_sum double, utilization_count bigint"
 
+# NaN and infinities cannot be taken out of a sum again, so totals that are revised count them.
+_NON_FINITE = {"nans": float("nan"), "highs": float("inf"), "lows": float("-inf")}
+_REVISABLE = (*TOTALS, *_NON_FINITE)
+_REVISABLE_SCHEMA = f"asset_id string, {TOTALS_SCHEMA}, nans bigint, highs bigint, lows bigint"
+
 
 def usage_totals(utilization: Column | str = "asset_utilization") -> list[Column]:
     """The aggregates that turn readings into ``TOTALS``."""
@@ -56,48 +61,71 @@ def score_assets(readings: DataFrame) -> DataFrame:
 
 
 class WeeklyScores:
-    """Stored asset totals that take in the history one week at a time, oldest week first."""
+    """Stored asset totals that take in the history by whole weeks, in any order and repeatedly.
+
+    A ledger notes what each merge changed per week and asset. So a week that is loaded again,
+    with late rows or corrections, moves the totals by its difference alone.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._totals = SnapshotTable(spark, f"{folder}/totals", f"asset_id string, {TOTALS_SCHEMA}")
-        self._log = BatchTable(
-            spark,
-            f"{folder}/scores_after_load",
-            "week_start date, asset_id string, readings bigint, "
-            "avg_utilization_score double, total_delay_count bigint",
+        self._totals = SnapshotTable(spark, f"{folder}/totals", _REVISABLE_SCHEMA)
+        weekly_schema = f"week_start date, {_REVISABLE_SCHEMA}"
+        self._ledger = BatchTable(spark, f"{folder}/ledger", weekly_schema)
+
+    def merge(self, readings: DataFrame) -> None:
+        """Replace the weeks that occur in ``readings``. Rows without a time are one such week."""
+        utilization = F.col("asset_utilization")
+        load = materialize(
+            readings.groupBy(utc_week_start("event_time").alias("week_start"), "asset_id").agg(
+                *usage_totals(finite(utilization)),
+                *(F.count_if(utilization == odd).alias(name) for name, odd in _NON_FINITE.items()),
+            )
         )
+        week = F.col("week_start")
+        days = [day for (day,) in load.select(F.unix_date(week)).distinct().collect()]
+        starts = (F.date_from_unix_date(F.lit(day)) for day in days if day is not None)
+        is_replaced = week.isin(*starts) | (week.isNull() & F.lit(None in days))
+
+        version = self._next_version()
+        withdrawn = self._ledger.read(before=version).where(is_replaced)
+        withdrawn = withdrawn.withColumns({name: -F.col(name) for name in _REVISABLE})
+        with cached(_summed(load.unionByName(withdrawn), "week_start", "asset_id")) as changes:
+            self._ledger.write(changes, version)
+            revised = changes.drop("week_start").unionByName(self._totals.read())
+            self._totals.write(_summed(revised, "asset_id").where("readings > 0"), version)
 
-    def merge(self, week_start: date | None, load: DataFrame) -> None:
-        """Add one week's ``TOTALS`` per asset. None is the load of readings without a time.
-
-        A week that was merged before is skipped; one that comes after a later week is refused.
-        """
-        version = _load_number(week_start)
-        stored = self._totals.version()
-        if stored is not None and version <= stored:
-            if version not in self._log.batch_ids():
-                raise ValueError(f"The load for {week_start} comes after that of a later week.")
-            return
-
-        merged = (
-            load.withColumn("in_load", F.lit(True))
-            .unionByName(self._totals.read().withColumn("in_load", F.lit(False)))
-            .groupBy("asset_id")
-            .agg(F.max("in_load").alias("in_load"), *summed_totals())
+    def current(self) -> DataFrame:
+        """The scores over all weeks so far."""
+        return scores_from_totals(_with_non_finite(self._totals.read()))
+
+    def after_each_week(self) -> DataFrame:
+        """For every week, the scores of its assets over that week and all before it."""
+        weeks = _summed(self._ledger.read(before=self._next_version()), "week_start", "asset_id")
+        # An asset has one row per week here, however many readings it sent.
+        so_far = Window.partitionBy("asset_id").orderBy("week_start")
+        running = weeks.where("readings > 0").withColumns(
+            {name: F.sum(name).over(so_far) for name in _REVISABLE}
         )
-        week = day_literal(week_start).alias("week_start")
-        with cached(merged):
-            changed = merged.where("in_load").select(week, "asset_id", "readings", *score_columns())
-            self._log.write(changed, version)
-            self._totals.write(merged, version)
+        shown = ("week_start", "asset_id", "readings")
+        return _with_non_finite(running).select(*shown, *score_columns())
+
+    def _next_version(self) -> int:
+        return (self._totals.version() or 0) + 1
 
-    def current(self) -> DataFrame:
-        """The scores over all loads so far."""
-        return scores_from_totals(self._totals.read())
 
-    def after_each_load(self) -> DataFrame:
-        """For every load, the scores that its assets had once it was merged."""
-        return self._log.read()
+def in_weeks(readings: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The whole UTC weeks from that of ``since`` to that of ``until``; untimed rows come first."""
+
+    def monday(moment: datetime, weeks_later: int) -> Column:
+        day = moment.astimezone(UTC).date()
+        return midnight(day + timedelta(weeks=weeks_later, days=-day.weekday()))
+
+    time = F.col("event_time")
+    if since:
+        readings = readings.where(time >= monday(since, 0))
+    if until:
+        readings = readings.where(time.isNull() | (time < monday(until, 1)))
+    return readings
 
 
 def daily_trend(readings: DataFrame) -> DataFrame:
@@ -130,23 +158,20 @@ def asset_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def asset_scores_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
 ) -> DataFrame:
-    """Merge the history into stored scores week by week, and show the scores after each load.
+    """Merge weeks of the history into stored scores, and show the scores after each week.
 
-    The readings are summed up in one pass. Weeks that ``out_dir`` already holds are skipped.
+    Only the weeks from ``since`` to ``until`` are read, by default all. Each replaces what
+    ``out_dir`` holds for it, so a week may be loaded while it lasts and again when it is complete.
     """
-    weekly = materialize(
-        load_history(spark, data_dir)
-        .groupBy(utc_week_start("event_time").alias("week_start"), "asset_id")
-        .agg(*usage_totals())
-    )
     scores = WeeklyScores(spark, job_folder(spark, out_dir))
-    weeks = [row.week_start for row in weekly.select("week_start").distinct().collect()]
-    for week in sorted(weeks, key=_load_number):
-        in_week = F.col("week_start").eqNullSafe(day_literal(week))
-        scores.merge(week, weekly.where(in_week).drop("week_start"))
-    return scores.after_each_load()
+    scores.merge(in_weeks(load_history(spark, data_dir), since, until))
+    return scores.after_each_week()
 
 
 def asset_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +179,14 @@ def asset_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_trend(load_history(spark, data_dir))
 
 
-def _load_number(week_start: date | None) -> int:
-    """Loads in their order: readings without a time first, then week by week."""
-    return (week_start - date.min) // timedelta(weeks=1) if week_start else -1
+def _summed(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _REVISABLE))
+
+
+def _with_non_finite(totals: DataFrame) -> DataFrame:
+    """Revisable totals as plain ``TOTALS``."""
+    total, count = F.col("utilization_sum"), F.col("utilization_count")
+    for name, value in _NON_FINITE.items():
+        total = F.zeroifnull(total) + F.when(F.col(name) > 0, value).otherwise(0.0)
+        count += F.col(name)
+    return totals.withColumns({"utilization_sum": total, "utilization_count": count})

@@ -1,5 +1,7 @@
 """A Parquet table that grows by one numbered folder per load or micro-batch."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,6 +38,13 @@ class BatchTable:
         writer = rows.select(self._schema.names).write.mode("overwrite")
         writer.parquet(batch_folder(self._path, batch_id))
 
+    def read_only(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of the given batches, without listing the files of any other."""
+        folders = [batch_folder(self._path, batch_id) for batch_id in batch_ids]
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
         if not self.batch_ids():

@@ -1,6 +1,7 @@
 """The shape of the physical plans: what is read, what is shuffled, and what never happens."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -15,10 +16,11 @@ from haulscope.plans import (
     traffic,
     trips,
 )
-from haulscope.plans.readings import load_gazetteer, load_history
+from haulscope.plans.readings import load_gazetteer, load_history, on_days
 from haulscope.sources.tables import load
 from haulscope.sources.topic import decode_records
 from tests.comparison import plan_of
+from tests.tables import at
 
 
 @pytest.mark.parametrize(
@@ -69,3 +71,16 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, sample_dir):
     records = decode_records(load(spark, sample_dir, "telemetry_topic"))
     plan = plan_of(records.where("waiting_time > 3 AND logistics_delay = 1"))
     assert plan.count("from_json(") == 1
+
+
+def test_the_weeks_of_a_load_reach_the_scan(spark, sample_dir):
+    plan = plan_of(scores.in_weeks(load_history(spark, sample_dir), at(-24 * 60), None))
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(event_time,2024-02-26", plan)
+
+
+def test_a_clock_reset_to_1970_adds_one_narrow_range_to_the_scan(spark, sample_dir):
+    days = [date(2024, 3, 3), date(1970, 1, 1), date(2024, 3, 2)]
+    plan = plan_of(on_days(load_history(spark, sample_dir), days))
+    [pushed] = re.findall("PushedFilters:.*", plan)
+    bounds = re.findall(r"\d{4}-\d\d-\d\d", pushed)
+    assert bounds == ["1970-01-01", "1970-01-02", "2024-03-02", "2024-03-04"]
