@@ -12,16 +12,19 @@ from haulscope.plans.readings import load_history, on_timeline
 from haulscope.plans.tracks import is_too_far
 from haulscope.session import materialize
 
-# A day needs this many readings to be judged, and its asset this many such days to have a norm.
+# A mean needs this many readings in a day to be judged, and a norm needs this many days.
 MIN_DAY_READINGS = 10
 MIN_DAYS = 5
 
 # A day is abnormal if one of its signs lies this many spreads from the asset's median.
 ABNORMAL_SCORE = 4.0
 
-# The signs of a day. Each is a rate or a mean, so a short working day is not abnormal in itself.
+# The signs of how an asset worked. Each is a rate or a mean, and may be too high or too low.
 SIGNS = ("avg_utilization", "avg_waiting_time", "road_speed_kmh", "seconds_per_report")
 
+# The signs of a failing tracker, which count on every day, and the direction in which they do.
+REPORTING_SIGNS = {"silent_road_hours": 1, "readings": -1}
+
 _MIN_ROAD_SECONDS = 900
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -31,17 +34,27 @@ _MAD_TO_SPREAD = 1.4826
 # a rhythm that one lost report would otherwise count as a fault.
 _LEAST_SPREAD = 0.08
 
+# A short working day is no fault, so the number of readings must fall to a small part of the usual.
+_LEAST_READINGS_SPREAD = 0.5
+
 
 def describe_days(readings: DataFrame) -> DataFrame:
-    """Per asset and UTC day: readings, utilization, waiting, movement and reporting rhythm."""
+    """Per asset and UTC day: readings, utilization, waiting, movement, rhythm and silence.
+
+    A silence with a shipment on the road counts in full for the day on which it begins. One that
+    is never broken lasts to the end of the history.
+    """
     positions = {name: F.when(is_fix(), F.col(name)) for name in ("latitude", "longitude")}
-    steps = ASSET_HISTORY.with_previous(
-        on_timeline(readings).withColumns(positions), "event_time", *positions
-    )
-    gap = seconds_between("previous_event_time", "event_time")
-    km = great_circle_km("previous_latitude", "previous_longitude", "latitude", "longitude")
+    timed = on_timeline(readings)
+    steps = ASSET_HISTORY.with_next(timed.withColumns(positions), "event_time", *positions)
+    gap = seconds_between("event_time", "next_event_time")
+    km = great_circle_km("latitude", "longitude", "next_latitude", "next_longitude")
     awake, is_copy = gap <= MAX_GAP_SECONDS, gap == 0
-    driving = awake & is_in_transit() & ~is_too_far(km, "previous_event_time", "event_time")
+    driving = awake & is_in_transit() & ~is_too_far(km, "event_time", "next_event_time")
+    end_of_history = timed.agg(F.max("event_time")).scalar()
+    quiet = F.coalesce(gap, seconds_between("event_time", end_of_history))
+    silence = F.when(is_in_transit() & (quiet > MAX_GAP_SECONDS), quiet / HOUR).otherwise(0.0)
+    steps = steps.withColumn("silence", silence)
     road_seconds = F.sum(F.when(driving, gap))
     speed = ratio(F.sum(F.when(driving, km)) * HOUR, road_seconds)
 
@@ -52,6 +65,7 @@ def describe_days(readings: DataFrame) -> DataFrame:
         F.avg(F.when(wait >= 0, wait)).alias("avg_waiting_time"),
         F.when(road_seconds >= _MIN_ROAD_SECONDS, speed).alias("road_speed_kmh"),
         F.avg(F.when(awake & ~is_copy, gap)).alias("seconds_per_report"),
+        F.sum("silence").alias("silent_road_hours"),
     )
 
 
@@ -60,30 +74,35 @@ def score_days(days: DataFrame) -> DataFrame:
 
     Signs are compared on a logarithmic scale with the asset's own median. The spread is the
     asset's median deviation, but at least the fleet's, since a few days can agree by chance.
-    Medians keep the abnormal days from shifting the norm. A day that is not judged has no score.
+    Medians keep the abnormal days from shifting the norm. An asset without a norm has no scores.
     """
     # An asset has one row per day here, however many readings it sent.
     own_days = Window.partitionBy("asset_id")
 
     def deviation(sign: str) -> Column:
-        level = F.when(F.col("readings") >= MIN_DAY_READINGS, F.log1p(sign))
+        is_telling = F.lit(sign in REPORTING_SIGNS) | (F.col("readings") >= MIN_DAY_READINGS)
+        level = F.when(is_telling, F.log1p(sign))
         has_norm = F.count(level).over(own_days) >= MIN_DAYS
         return F.when(has_norm, level - F.median(level).over(own_days))
 
-    compared = materialize(days.withColumns({f"off_{sign}": deviation(sign) for sign in SIGNS}))
+    signs = [*SIGNS, *REPORTING_SIGNS]
+    compared = materialize(days.withColumns({f"off_{sign}": deviation(sign) for sign in signs}))
     fleet = compared.agg(
-        *(F.percentile_approx(F.abs(f"off_{sign}"), 0.5).alias(sign) for sign in SIGNS)
+        *(F.percentile_approx(F.abs(f"off_{sign}"), 0.5).alias(sign) for sign in signs)
     ).first()
 
     def strength(sign: str) -> Column:
         size = F.abs(f"off_{sign}")
         usual = F.greatest(F.median(size).over(own_days), F.lit(fleet[sign] or 0.0))
-        score = size / F.greatest(usual * _MAD_TO_SPREAD, F.lit(_LEAST_SPREAD))
+        least = _LEAST_READINGS_SPREAD if sign == "readings" else _LEAST_SPREAD
+        score = size / F.greatest(usual * _MAD_TO_SPREAD, F.lit(least))
+        if sign in REPORTING_SIGNS:
+            score = F.when(F.col(f"off_{sign}") * REPORTING_SIGNS[sign] > 0, score).otherwise(0.0)
         named = F.struct(score.alias("score"), F.lit(sign).alias("main_sign"))
         return F.when(size.isNotNull(), named)
 
     return (
-        compared.withColumn("strongest", F.greatest(*map(strength, SIGNS)))
+        compared.withColumn("strongest", F.greatest(*map(strength, signs)))
         .select(*days.columns, "strongest.*")
         .withColumn("is_abnormal", (F.col("score") > ABNORMAL_SCORE).eqNullSafe(True))
     )

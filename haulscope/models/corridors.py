@@ -1,123 +1,137 @@
 """The corridors that the fleet really drives, and the trips that leave them.
 
 A trip's shape is how far it runs to the left or right of the straight line between its ends, in a
-few sections along that line. Trips between the same two map cells, in either direction, are sorted
-into bands by their mean offset. A range of well-used bands is a corridor, so a second road between
-the same ends is a second corridor. No two trips are ever compared with each other.
+few sections along that line. Trips between the same two map cells, in either direction, share a
+*route*. Rounding a shape's offsets puts it in a cell of a grid with one axis per section. Where
+many trips of a route lie around one corner of that grid, the cells there are linked, and each
+connected set of cells is a corridor. So a second road between the same ends is a second corridor,
+however the two cross, and no two trips are ever compared with each other.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.geo import map_cell, to_point
+from haulscope.functions.geo import great_circle_km, map_cell, to_point
 from haulscope.functions.numbers import ratio
 from haulscope.functions.rules import is_in_transit
-from haulscope.operators.skew import Lookup, salted_join
+from haulscope.operators.graph import connected_components
+from haulscope.operators.skew import Lookup
 from haulscope.operators.timeline import ASSET_HISTORY
 from haulscope.plans.readings import load_history
-from haulscope.plans.tracks import find_spikes
-from haulscope.plans.trips import find_trips, status_fixes
-from haulscope.session import job_folder, materialize, run_together
+from haulscope.plans.tracks import is_too_far
+from haulscope.plans.trips import status_fixes
+from haulscope.session import job_folder, materialize
 from haulscope.sources.tables import replace_table
 
 END_CELLS_PER_DEGREE = 8
 SECTIONS = 5
-BAND_KM = 3.0
+BAND_KM = 4.0
 
-# A band is well used if it has this many trips and this share of those between its ends.
-MIN_BAND_TRIPS = 2
-MIN_BAND_SHARE = 0.1
+# A corner is busy if the cells around it have this many trips and this share of their route's.
+MIN_CORRIDOR_TRIPS = 2
+MIN_CORRIDOR_SHARE = 0.1
 
 # A trip leaves its corridor if it is this far from the centre line in any section.
 OFF_CORRIDOR_KM = 5.0
 
-_ENDS = ["from_y", "from_x", "to_y", "to_x"]
+_ROUTE = ["from_y", "from_x", "to_y", "to_x"]
+_TRIP = ["trip_id", "asset_id", "departed_at"]
+_FIX = ("event_time", "reading_id", "latitude", "longitude")
 
 Point = tuple[Column, Column, Column]
 
 
 def trip_shapes(readings: DataFrame) -> DataFrame:
-    """One row per trip between two cells: its ends, and ``offsets``, its km aside per section."""
-    trips, spikes = run_together(
-        readings.sparkSession,
-        lambda: materialize(_with_ends(find_trips(readings))),
-        lambda: materialize(find_spikes(readings).select("reading_id")),
-    )
-    last_stop = F.when(~is_in_transit(), F.struct("event_time", "reading_id"))
-    on_road = (
-        ASSET_HISTORY.with_running(status_fixes(readings), maxima={"last_stop": last_stop})
-        .where(is_in_transit())
-        .selectExpr("reading_id", "latitude", "longitude", "last_stop.reading_id AS trip_id")
-        .join(spikes, "reading_id", "anti")
+    """One row per trip: its route, and ``offsets``, its km aside in each section.
+
+    The history is read and sorted once. A trip that returns to its cell counts as one to its
+    farthest fix. If that lies in the same cell too, the trip has no shape and null ``offsets``.
+    """
+    fixes = status_fixes(readings).select("asset_id", *_FIX, is_in_transit().alias("on_road"))
+    fix, on_road = F.struct(*_FIX), F.col("on_road")
+    latest = {"origin": F.when(~on_road, fix), "last_on_road": F.when(on_road, fix)}
+    linked = materialize(ASSET_HISTORY.with_running(materialize(fixes), maxima=latest))
+
+    road = linked.where(on_road).withColumn("trip_id", F.col("origin.reading_id"))
+    arrivals = linked.where(~on_road).groupBy("last_on_road").agg(F.min(fix).alias("destination"))
+    reach = F.struct(_km_to("origin").alias("km"), "latitude", "longitude")
+    trips = (
+        road.groupBy("trip_id", "asset_id", "origin")
+        .agg(
+            F.max(fix).alias("last_on_road"),
+            F.max(F.when(_follows_origin(), reach)).alias("farthest"),
+        )
+        .join(arrivals, "last_on_road")
     )
-    placed = salted_join(materialize(on_road), trips, ["trip_id"], identity=["reading_id"])
+    placed = Lookup(_with_route(trips), ["trip_id"]).attach(road, "inner", ["reading_id"])
 
+    # A position that leaps away is either out of reach of the trip's ends or outvoted.
+    is_credible = _follows_origin() & ~is_too_far(
+        _km_to("destination"), "event_time", "destination.event_time"
+    )
     here = to_point("latitude", "longitude")
     progress = 0.5 + _dot(here, _stored("along"))
     section = F.least(F.greatest(F.floor(progress * SECTIONS), F.lit(0)), F.lit(SECTIONS - 1))
-    placed = placed.withColumns({"section": section, "aside": _dot(here, _stored("across"))})
-    offsets = (F.avg(F.when(F.col("section") == n, F.col("aside"))) for n in range(SECTIONS))
-    return placed.groupBy("trip_id", "asset_id", "departed_at", *_ENDS).agg(
-        F.array(*offsets).alias("offsets")
+    aside = F.when(is_credible, _dot(here, _stored("across")))
+    placed = placed.withColumns({"section": section, "aside": aside})
+    sections = (F.when(F.col("section") == n, F.col("aside")) for n in range(SECTIONS))
+    shapes = placed.groupBy(*_TRIP, *_ROUTE).agg(F.array(*map(_median, sections)).alias("offsets"))
+    return shapes.withColumn("offsets", _without_holes(F.col("offsets")))
+
+
+def find_corridors(shapes: DataFrame) -> DataFrame:
+    """Each corridor's route, ``corridor_id`` and ``centre_line``, the median offset per section."""
+    bands = F.transform("offsets", lambda km: F.floor(km / BAND_KM))
+    binned = shapes.dropna(subset="offsets").withColumn("cell", F.concat(F.array(*_ROUTE), bands))
+    cells = materialize(binned.groupBy(*_ROUTE, "cell").count())
+
+    steps = [[0] * len(_ROUTE) + list(step) for step in product((0, 1), repeat=SECTIONS)]
+    corners = (
+        cells.withColumn("step", F.explode(F.lit(steps)))
+        .groupBy(*_ROUTE, F.zip_with("cell", "step", lambda place, step: place + step))
+        .agg(F.sum("count").alias("trips"), F.collect_list("cell").alias("around"))
     )
-
-
-def assign_corridors(shapes: DataFrame) -> DataFrame:
-    """Add each trip's ``corridor_id``: the nearest between its ends, or null if there is none."""
-    known = F.array_compact("offsets")
-    mean_offset = F.aggregate(known, F.lit(0.0), lambda total, km: total + km) / F.size(known)
-    banded = materialize(shapes.withColumn("band", F.floor(mean_offset / BAND_KM)))
-
-    # One row per band from here on, so these windows are small however busy a route is.
-    route = Window.partitionBy(_ENDS)
-    in_order = route.orderBy("band")
-    band, trips = F.col("band"), F.col("count")
-    is_used = (trips >= MIN_BAND_TRIPS) & (trips >= F.sum(trips).over(route) * MIN_BAND_SHARE)
-    used = F.col("used")
-    opens = used.isNotNull() & ~F.lag(used).over(in_order).eqNullSafe(band - 1)
-    below = F.max(used).over(in_order)
-    above = F.min(used).over(route.orderBy(F.desc("band")))
-    below_is_nearer = above.isNull() | (band - below <= above - band)
-    first_band = F.when(below_is_nearer, F.col("opened")).otherwise(above)
-    name = F.format_string("%d:%d>%d:%d@%d", *_ENDS, "first_band")
-    corridors = (
-        banded.groupBy(*_ENDS, "band")
-        .count()
-        .withColumn("used", F.when(is_used, band))
-        .withColumn("opens", opens)
-        .withColumn("opened", F.max(F.when(F.col("opens"), band)).over(in_order))
-        .withColumn("first_band", first_band)
-        .where(F.col("first_band").isNotNull())
-        .select(*_ENDS, "band", name.alias("corridor_id"))
+    needed = F.greatest(F.sum("count") * MIN_CORRIDOR_SHARE, F.lit(MIN_CORRIDOR_TRIPS))
+    links = materialize(
+        Lookup(cells.groupBy(_ROUTE).agg(needed.alias("needed")), _ROUTE)
+        .attach(corners, "inner")
+        .where("trips >= needed")
+        .select(F.array_min("around").alias("target"), F.explode("around").alias("source"))
+        .distinct()
     )
-    return Lookup(corridors, [*_ENDS, "band"]).attach(banded).drop("band")
-
-
-def describe_corridors(trips: DataFrame) -> DataFrame:
-    """Each corridor's ends, number of trips and ``centre_line``, the median offset per section."""
-    medians = (F.percentile_approx(F.get("offsets", n), 0.5, 1000) for n in range(SECTIONS))
+    members = (
+        links.selectExpr("source AS node", "source AS component")
+        .union(connected_components(links))
+        .groupBy(F.col("node").alias("cell"))
+        .agg(F.array_join(F.min("component").cast("array<string>"), ":").alias("corridor_id"))
+    )
+    centre_line = F.array(*(_median(F.get("offsets", n)) for n in range(SECTIONS)))
     return (
-        trips.where(F.col("corridor_id").isNotNull())
-        .groupBy("corridor_id", *_ENDS)
-        .agg(F.count("*").alias("corridor_trips"), F.array(*medians).alias("centre_line"))
+        Lookup(members, ["cell"])
+        .attach(binned, "inner", ["trip_id"])
+        .groupBy("corridor_id", *_ROUTE)
+        .agg(centre_line.alias("centre_line"))
     )
 
 
-def compare_with_corridors(trips: DataFrame, corridors: DataFrame) -> DataFrame:
-    """Each trip with its greatest distance from its corridor's centre line."""
-    gaps = F.zip_with("offsets", "centre_line", lambda own, usual: F.abs(own - usual))
+def assign_corridors(shapes: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Each trip with the corridor of its route from which it deviates least, if there is one."""
+    # Each corridor has a share of its route's trips to itself, so a route has only a few.
+    choices = F.collect_list(F.struct("corridor_id", "centre_line")).alias("choices")
+
+    def fit(choice: Column) -> Column:
+        gaps = F.zip_with("offsets", choice["centre_line"], lambda own, usual: F.abs(own - usual))
+        named = choice["corridor_id"].alias("corridor_id")
+        return F.struct(F.array_max(gaps).alias("deviation_km"), named)
+
+    nearest = F.when(F.col("offsets").isNotNull(), F.array_min(F.transform("choices", fit)))
     return (
-        Lookup(corridors.drop(*_ENDS), ["corridor_id"])
-        .attach(trips)
-        .select(
-            "trip_id",
-            "asset_id",
-            "departed_at",
-            "corridor_id",
-            "corridor_trips",
-            F.array_max(gaps).alias("deviation_km"),
-        )
-        .withColumn("leaves_corridor", (F.col("deviation_km") > OFF_CORRIDOR_KM).eqNullSafe(True))
+        Lookup(corridors.groupBy(_ROUTE).agg(choices), _ROUTE)
+        .attach(shapes, "left", ["trip_id"])
+        .select(*_TRIP, nearest.alias("nearest"))
+        .select(*_TRIP, "nearest.corridor_id", "nearest.deviation_km")
     )
 
 
@@ -125,26 +139,61 @@ def route_corridor_discovery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Group trips of similar shape into corridors, store these, and find trips that stray."""
-    trips = assign_corridors(trip_shapes(load_history(spark, data_dir)))
-    corridors = replace_table(describe_corridors(trips), f"{job_folder(spark, out_dir)}/corridors")
-    return compare_with_corridors(trips, corridors)
+    shapes = materialize(trip_shapes(load_history(spark, data_dir)))
+    corridors = materialize(find_corridors(shapes))
+    trips = assign_corridors(shapes, corridors)
+    sizes = trips.groupBy("corridor_id").agg(F.count("*").alias("corridor_trips"))
+    stored = replace_table(
+        corridors.join(sizes, "corridor_id"), f"{job_folder(spark, out_dir)}/corridors"
+    )
+    return (
+        Lookup(stored.select("corridor_id", "corridor_trips"), ["corridor_id"])
+        .attach(trips, "left", ["trip_id"])
+        .select(*_TRIP, "corridor_id", "corridor_trips", "deviation_km")
+        .withColumn("leaves_corridor", (F.col("deviation_km") > OFF_CORRIDOR_KM).eqNullSafe(True))
+    )
+
+
+def _km_to(end: str) -> Column:
+    return great_circle_km(f"{end}.latitude", f"{end}.longitude", "latitude", "longitude")
+
+
+def _follows_origin() -> Column:
+    return ~is_too_far(_km_to("origin"), "origin.event_time", "event_time")
+
+
+def _median(values: Column) -> Column:
+    return F.percentile_approx(values, 0.5, 1000)
+
+
+def _without_holes(offsets: Column) -> Column:
+    """A section without a fix gets its neighbours' mean, or else the nearest known offset."""
+
+    def filled(n: int) -> Column:
+        by_distance = sorted(range(SECTIONS), key=lambda other: abs(other - n))
+        between = (F.get(offsets, n - 1) + F.get(offsets, n + 1)) / 2
+        return F.coalesce(F.get(offsets, n), between, *(F.get(offsets, k) for k in by_distance))
+
+    return F.when(F.array_max(offsets).isNotNull(), F.array(*map(filled, range(SECTIONS))))
 
 
-def _with_ends(trips: DataFrame) -> DataFrame:
+def _with_route(trips: DataFrame) -> DataFrame:
     """Each trip's end cells, the lower first, and two axes for the line between their centres.
 
     A point times ``along`` runs from -0.5 to 0.5 between the ends; times ``across`` it gives km.
     """
-    origin, destination = (
-        F.struct(*map_cell(END_CELLS_PER_DEGREE, f"{end}_latitude", f"{end}_longitude"))
-        for end in ("origin", "destination")
+    origin, destination, farthest = (
+        F.struct(*map_cell(END_CELLS_PER_DEGREE, f"{fix}.latitude", f"{fix}.longitude"))
+        for fix in ("origin", "destination", "farthest")
     )
-    ends = trips.where(origin != destination).select(
+    returns = (origin == destination) & F.col("farthest").isNotNull()
+    far_end = F.when(returns, farthest).otherwise(destination)
+    ends = trips.select(
         "trip_id",
-        "asset_id",
-        "departed_at",
+        F.col("origin.event_time").alias("departed_at"),
+        "destination",
         *(
-            pick(origin, destination)[f"cell_{axis}"].alias(f"{end}_{axis}")
+            pick(origin, far_end)[f"cell_{axis}"].alias(f"{end}_{axis}")
             for end, pick in (("from", F.least), ("to", F.greatest))
             for axis in "yx"
         ),

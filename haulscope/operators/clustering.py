@@ -1,8 +1,9 @@
 """Weighted k-means whose result does not depend on how the rows are partitioned.
 
 MLlib's KMeans ignores weights when it picks its first centres, picks them differently for another
-partitioning, and may leave a cluster empty. Here the first centres come from a small sample that
-is drawn by hash. Lloyd's steps then run over all points, each as one aggregation.
+partitioning, and may leave a cluster empty. Here candidates for the first centres are drawn from
+all points as in k-means|| (Bahmani et al., 2012), but by hash. Lloyd's steps then run over all
+points too, each as one aggregation.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,13 +13,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SEED_SAMPLE = 2048
-# Each task sends its own leading points, so this bounds what is gathered for the sample.
+from haulscope.session import materialize
+
+_SEED_PASSES = 5
+_CANDIDATES_PER_CENTRE_AND_PASS = 2
+# Each task sends its own leading points, so this bounds what is gathered in one pass.
 _SEED_TASKS = 1024
 _SEED_ATTEMPTS = 8
 _SEED_STEPS = 12
 _MAX_STEPS = 300
 
+_NEAREST = "struct<square: double, candidate: int>"
+
 
 @dataclass(frozen=True)
 class Clusters:
@@ -59,7 +65,7 @@ def k_means(
     Ends when no cluster is empty and each centre is within ``tolerance`` of ``project`` of its
     mean. ``project`` maps means to allowed centres, and ``arrange`` puts centres in their order.
     """
-    sample, weights = _seed_sample(points, columns)
+    sample, weights = _seed_candidates(points, columns, k)
     if len(sample) == 0:
         return Clusters(sample, sample)
     centres = _seed_centres(sample, weights, min(k, len(sample)), project)
@@ -83,19 +89,37 @@ def k_means(
     raise RuntimeError(f"k-means did not settle within {_MAX_STEPS} steps.")
 
 
-def _seed_sample(points: DataFrame, columns: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Priority sampling (Duffield, Lund and Thorup, 2007): few points, with unbiased weights."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*columns), 11) + 1) / 2.0**53
-    drawn = (
-        points.select(*columns, "weight", (F.col("weight") / uniform).alias("priority"))
-        .coalesce(_SEED_TASKS)
-        .orderBy(F.desc("priority"), *columns)
-        .limit(_SEED_SAMPLE + 1)
-        .collect()
-    )
-    threshold = drawn.pop().priority if len(drawn) > _SEED_SAMPLE else 0.0
-    table = np.array(drawn, dtype=float).reshape(-1, len(columns) + 2)
-    return table[:, :-2], np.maximum(table[:, -2], threshold)
+def _seed_candidates(
+    points: DataFrame, columns: Sequence[str], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Points that stand for all others, each with the total weight of those nearest to it.
+
+    Every pass draws with odds of weight times squared distance from the candidates so far. A small
+    but remote group thus becomes the likeliest to be drawn, until it has a candidate of its own.
+    """
+    served = points.select(*columns, "weight", F.lit(None).cast(_NEAREST).alias("nearest"))
+    candidates = np.empty((0, len(columns)))
+    for number in range(_SEED_PASSES):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(number), *columns), 11) + 1) / 2.0**53
+        odds = F.col("weight") * F.coalesce("nearest.square", F.lit(1.0))
+        drawn = (
+            served.where(odds > 0)
+            .coalesce(_SEED_TASKS)
+            .orderBy(F.desc(odds / uniform), *columns)
+            .select(*columns)
+            .take(k * _CANDIDATES_PER_CENTRE_AND_PASS)
+        )
+        if not drawn:
+            break
+        offer = F.struct("square", (F.col("cluster") + len(candidates)).alias("candidate"))
+        served = materialize(
+            with_nearest_centre(served, columns, np.array(drawn)).select(
+                *columns, "weight", F.least("nearest", offer).alias("nearest")
+            )
+        )
+        candidates = np.vstack([candidates, drawn])
+    weights = dict(served.groupBy("nearest.candidate").sum("weight").collect())
+    return candidates, np.array([weights.get(n, 0) for n in range(len(candidates))], float)
 
 
 def _seed_centres(

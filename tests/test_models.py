@@ -229,6 +229,17 @@ def test_staging_sites_around_the_poles(spark, awkward_dir):
     assert_sites_serve_their_delays(planning.staging_sites(spark, awkward_dir), awkward_dir)
 
 
+def test_twenty_remote_delays_among_many_get_a_site_on_every_run(spark):
+    readings = spark.range(200_020).selectExpr(
+        "if(id < 20, -40, 45) + id % 450 / 450D AS latitude",
+        "if(id < 20, 170, 5) + id div 450 / 450D AS longitude",
+        "1 AS logistics_delay",
+    )
+    sites = planning.propose_sites(readings)
+    assert_rows(sites.where("latitude < 0").agg(F.sum("readings")), [(20,)])
+    assert_rows(planning.propose_sites(readings.repartition(3)), rows_of(sites))
+
+
 def test_few_points_get_a_site_each(spark):
     spots = [(10.0, 180.0), (10.0, -180.0), (90.0, 1.0), (90.0, 2.0), (5.0, 5.0), (5.0, 5.00001)]
     rows = [{"latitude": lat, "longitude": lon, "logistics_delay": 1} for lat, lon in spots]
@@ -279,7 +290,7 @@ def test_planted_faults_are_the_abnormal_days(spark):
                 "event_time": at(minute) + timedelta(days=day),
                 "latitude": 45 + minute / 111 * level["road_speed_kmh"],
                 "longitude": 180.0,
-                "shipment_status": "In Transit",
+                "shipment_status": "In Transit" if minute < minutes[-1] else "Delivered",
                 "waiting_time": round(40 * level["avg_waiting_time"]),
                 "asset_utilization": usual_load * level["avg_utilization"],
             }
@@ -308,12 +319,32 @@ def test_planted_faults_are_the_abnormal_days(spark):
     days = anomalies.score_days(anomalies.describe_days(frame(spark, "telemetry", rows)))
     assert_rows(
         days.where("is_abnormal").select("asset_id", "day", "main_sign"),
-        [
+        [("Van_5", at(10**5).date(), "readings")]
+        + [
             (asset, at(0).date() + timedelta(days=day), sign)
             for (asset, day), sign in faults.items()
         ],
     )
-    assert_rows(days.where("score IS NULL").select("asset_id"), [("new",), ("Van_5",)])
+    assert_rows(days.where("score IS NULL").select("asset_id"), [("new",)])
+
+
+def test_silence_on_the_road_and_a_dead_tracker_are_faults(spark):
+    quarters = {day: range(96) for day in range(10)}
+    quarters |= {3: [*range(40), *range(64, 96)], 9: range(6)}
+    rows = [
+        {
+            "asset_id": "Van_1",
+            "event_time": at(15 * quarter - 8 * 60) + timedelta(days=day),
+            "shipment_status": "In Transit",
+        }
+        for day in quarters
+        for quarter in quarters[day]
+    ]
+    days = anomalies.score_days(anomalies.describe_days(frame(spark, "telemetry", rows)))
+    assert_rows(
+        days.where("is_abnormal").select("readings", "silent_road_hours", "main_sign"),
+        [(72, 6.25, "silent_road_hours"), (6, 0.0, "readings")],
+    )
 
 
 def test_reloaded_rows_and_one_lost_report_are_no_fault(spark):
@@ -334,20 +365,35 @@ def test_few_sample_days_are_abnormal(on_sample, job):
     assert 0 < on_sample[job].result().toPandas().is_abnormal.mean() < 0.1
 
 
-def test_two_roads_between_the_same_ends_are_two_corridors(spark, tmp_path):
-    def drive(asset, bulge_km, backwards=False, start=179.5):
-        steps = [step / 20 for step in range(21)][:: -1 if backwards else 1]
-        return [
-            {
-                "asset_id": asset,
-                "event_time": at(5 * turn),
-                "latitude": 10.06 + bulge_km / 111 * math.sin(math.pi * step),
-                "longitude": (start + 0.06 + step + 180) % 360 - 180,
-                "shipment_status": "In Transit" if 0 < turn < 20 else "Loading",
-            }
-            for turn, step in enumerate(steps)
-        ]
+def drive(asset, bulge_km, backwards=False, start=179.5, bends=1, returns=False):
+    steps = [step / 20 for step in range(21)][:: -1 if backwards else 1]
+    steps += steps[-2::-1] if returns else []
+    return [
+        {
+            "asset_id": asset,
+            "event_time": at(5 * turn),
+            "latitude": 10.06 + bulge_km / 111 * math.sin(bends * math.pi * step),
+            "longitude": (start + 0.06 + step + 180) % 360 - 180,
+            "shipment_status": "In Transit" if 0 < turn < len(steps) - 1 else "Loading",
+        }
+        for turn, step in enumerate(steps)
+    ]
 
+
+def test_mirrored_roads_are_two_corridors_and_every_trip_has_a_row(spark, tmp_path):
+    sides = [("left", 20), ("right", -20)]
+    trips = [drive(f"{side} {n}", km + n / 3, bends=2) for side, km in sides for n in range(6)]
+    trips.append(drive("left and back", 20, bends=2, returns=True))
+    trips.append([row | {"latitude": 5.0, "longitude": 5.0} for row in drive("in the yard", 0)])
+    data_dir = write_tables(tmp_path, telemetry=[row for trip in trips for row in trip])
+    found = corridors.route_corridor_discovery(spark, data_dir)
+    assert_rows(
+        found.groupBy(F.left("asset_id", F.lit(4)), "corridor_trips", "leaves_corridor").count(),
+        [("left", 7, False, 7), ("righ", 6, False, 6), ("in t", None, False, 1)],
+    )
+
+
+def test_two_roads_between_the_same_ends_are_two_corridors(spark, tmp_path):
     rows = [row for n in range(6) for row in drive(f"direct {n}", n / 3 - 1, backwards=n % 2)]
     rows += [row for n in range(5) for row in drive(f"northern {n}", 30 + n / 3)]
     rows += drive("detour", -14) + drive("alone", 0, start=20.0)
