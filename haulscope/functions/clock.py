@@ -27,7 +27,7 @@ def midnight(day: date) -> Column:
     return F.timestamp_seconds(F.lit(day_number(day) * DAY))
 
 
-def shifted(moment: Column | str, seconds: int) -> Column:
+def shifted(moment: Column | str, seconds: Column | int) -> Column:
     """The instant ``seconds`` after ``moment``."""
     return F.timestamp_micros(F.unix_micros(moment) + seconds * _MICROS)
 

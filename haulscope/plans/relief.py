@@ -6,25 +6,27 @@ fleet's density. So the search goes in two steps whose work per alert does not g
 *Where?* Time is cut into slots as long as the look-back. An alert sees the start of its own slot
 and the end of the slot before: two *periods*. Whether a spot, or a whole cube, has any delivery
 that an alert may use in a period shows in just two *witnesses*: the delivery that is usable for the
-longest, and the best one of a different asset. Alerts meet witnesses only, in ever smaller cubes.
+longest, and the best one of a different asset. Alerts meet witnesses only, and where a cube is
+crowded with them, in ever smaller cubes.
 
 *Who?* At the nearest such spot, a running maximum finds the last delivery by another asset.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulscope.functions.clock import MINUTE, floor_time
 from haulscope.functions.geo import arc_to_chord_km, is_fix
-from haulscope.functions.rules import DELIVERED
+from haulscope.functions.rules import DELIVERED, is_critical
 from haulscope.operators import cubes
 from haulscope.operators.cubes import CUBE, MARGIN_KM, SPLIT, TICKS_PER_KM
 from haulscope.operators.ranking import top_positions
-from haulscope.operators.skew import salted_join
-from haulscope.operators.timeline import Timeline
-from haulscope.plans.readings import load_history, track_fixes
-from haulscope.plans.traffic import alerting_readings
-from haulscope.session import materialize, run_together
+from haulscope.operators.skew import Lookup, salted_join
+from haulscope.operators.timeline import ASSET_HISTORY, Timeline
+from haulscope.plans.readings import load_history, on_timeline
+from haulscope.session import materialize
 
 LOOK_BACK_SECONDS = 30 * MINUTE
 MAX_DISTANCE_KM = 100.0
@@ -33,6 +35,7 @@ MAX_DISTANCE_KM = 100.0
 _FEW_WITNESSES = 256
 _SMALLEST_EDGE_KM = 2.0**-10
 
+_AREA = [*CUBE, "period"]
 _SPOT = ["latitude", "longitude"]
 _READING = ["reading_id", "asset_id", "event_time"]
 _AT_SPOT = Timeline(key=tuple(_SPOT), order=("event_time", "is_alert", "turn"))
@@ -40,18 +43,20 @@ _AT_SPOT = Timeline(key=tuple(_SPOT), order=("event_time", "is_alert", "turn"))
 
 def find_relief(readings: DataFrame, few_witnesses: int = _FEW_WITNESSES) -> DataFrame:
     """Each alert at a real position with the nearest recent delivery; ties go to the later one."""
-    raised = alerting_readings(readings).where(F.col("critical") & is_fix())
-    raised = cubes.with_point(raised, "alert").select(*_READING, *cubes.point_columns("alert"))
-    delivered = track_fixes(readings).where(F.col("shipment_status") == DELIVERED)
-    deliveries = delivered.select(*_READING, *_SPOT)
+    states = on_timeline(readings).withColumn("critical", is_critical())
+    is_raised = F.col("critical") & ~F.col("previous_critical").eqNullSafe(True)
+    events = materialize(
+        ASSET_HISTORY.with_previous(states, "critical")
+        .where(is_fix() & (is_raised | (F.col("shipment_status") == DELIVERED)))
+        .select(*_READING, *_SPOT, "critical")
+    )
+    alerts = cubes.with_point(events.where("critical"), "alert")
+    alerts = alerts.select(*_READING, *cubes.point_columns("alert"))
+    deliveries = events.where("NOT critical").drop("critical")
     spots = _in_periods(deliveries, _delivery_periods()).select(
         *_SPOT, "period", "usable_from", F.col("asset_id").alias("witness")
     )
-    alerts, witnesses = run_together(
-        readings.sparkSession,
-        lambda: materialize(raised),
-        lambda: materialize(_witnesses(spots, _SPOT)),
-    )
+    witnesses = materialize(_witnesses(spots, _SPOT))
 
     chosen = _last_delivery(_nearest_spots(alerts, witnesses, few_witnesses), deliveries)
     return alerts.select("reading_id", "asset_id").join(chosen, "reading_id", "left")
@@ -105,41 +110,53 @@ def _in_cubes(witnesses: DataFrame, edge: float) -> DataFrame:
     return cubes.with_cube(cubes.with_point(witnesses, "spot"), "spot", edge)
 
 
-def _most_per_cube(witnesses: DataFrame, edge: float) -> int:
-    sizes = _in_cubes(witnesses, edge).groupBy(*CUBE, "period").count()
-    return sizes.agg(F.max("count")).first()[0] or 0
+def _meet(searches: DataFrame, candidates: DataFrame, edge: float) -> DataFrame:
+    """The searches with the usable candidates in their cubes, which are ``ticks`` away."""
+    return (
+        salted_join(searches, _in_cubes(candidates, edge), _AREA)
+        .where("usable_from <= moment AND witness != asset_id")
+        .withColumn("ticks", cubes.ticks_between("alert", "spot"))
+    )
+
+
+def _with_least(met: DataFrame) -> DataFrame:
+    return met.withColumn("least", F.min("ticks").over(Window.partitionBy("reading_id")))
 
 
 def _nearest_spots(alerts: DataFrame, witnesses: DataFrame, few_witnesses: int) -> DataFrame:
-    """Each alert with the spots, ``ticks`` away, that are nearest among those it may use."""
+    """Each alert with the spots, ``ticks`` away, that are nearest among those it may use.
+
+    Searches in sparse cubes are settled at once. Only crowded cubes are divided and go on.
+    """
     reach = arc_to_chord_km(MAX_DISTANCE_KM)
     edge = cubes.edge_covering(2 * reach)
     searches = cubes.cubes_within(_in_periods(alerts, _alert_periods()), "alert", reach, edge)
-    search_columns = searches.columns
-
-    def meet(candidates: DataFrame) -> DataFrame:
-        """Pair the searches with the usable candidates in their cubes; note the least distance."""
-        return (
-            salted_join(searches, _in_cubes(candidates, edge), [*CUBE, "period"])
-            .where("usable_from <= moment AND witness != asset_id")
-            .withColumn("ticks", cubes.ticks_between("alert", "spot"))
-            .withColumn("least", F.min("ticks").over(Window.partitionBy("reading_id")))
-        )
-
-    while edge > _SMALLEST_EDGE_KM and _most_per_cube(witnesses, edge) > few_witnesses:
-        finer = edge / SPLIT
+    found = []
+    while edge > _SMALLEST_EDGE_KM:
+        placed = _in_cubes(witnesses, edge)
+        crowds = placed.groupBy(_AREA).count().where(F.col("count") > few_witnesses)
+        if crowds.isEmpty():
+            break
+        crowded = Lookup(crowds, _AREA)
+        sparse = crowded.attach(placed, "anti").select(witnesses.columns)
+        dense = crowded.attach(placed, "semi").select(witnesses.columns)
+        found.append(_meet(searches, sparse, edge))
+
+        witnesses, finer = materialize(dense), edge / SPLIT
         bound = F.least(F.col("least") / TICKS_PER_KM, F.lit(reach)) + MARGIN_KM
-        met = meet(_witnesses(_in_cubes(witnesses, finer), CUBE))
+        met = _with_least(_meet(searches, _witnesses(_in_cubes(witnesses, finer), CUBE), edge))
         searches = materialize(
             cubes.with_cube(met, "spot", finer)
             .where(cubes.gap_to("alert") <= bound)
-            .select(search_columns)
+            .select(searches.columns)
             .distinct()
         )
         edge = finer
 
-    limit = round(reach * TICKS_PER_KM)
-    return meet(witnesses).where((F.col("ticks") == F.col("least")) & (F.col("ticks") <= limit))
+    found.append(_meet(searches, witnesses, edge))
+    met = reduce(DataFrame.union, (pairs.select(*_READING, *_SPOT, "ticks") for pairs in found))
+    in_reach = met.where(F.col("ticks") <= round(reach * TICKS_PER_KM))
+    return _with_least(in_reach).where("ticks = least")
 
 
 def _last_delivery(nearest: DataFrame, deliveries: DataFrame) -> DataFrame:

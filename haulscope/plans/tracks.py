@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulscope.functions.clock import HOUR, seconds_between, utc_day
+from haulscope.functions.clock import DAY, HOUR, floor_time, seconds_between, shifted, utc_day
 from haulscope.functions.geo import great_circle_km
 from haulscope.functions.numbers import ratio
 from haulscope.functions.rules import MAX_GAP_SECONDS, is_heavy
@@ -19,7 +19,7 @@ POSITION_ERROR_KM = 1.0
 _FIX = ("reading_id", "event_time", "latitude", "longitude")
 
 # Within one instant, assets arrive before any leaves.
-_AT_PLACE = Timeline(key=("place_id",), order=("moment", "leaves", "reading_id"))
+_AT_PLACE = Timeline(key=("place_id", "day"), order=("moment", "leaves", "reading_id"))
 
 
 def is_too_far(km: Column, left_at: str, reached_at: str) -> Column:
@@ -116,19 +116,29 @@ def find_visits(readings: DataFrame, gazetteer: Gazetteer) -> DataFrame:
 
 
 def peak_occupancy(visits: DataFrame) -> DataFrame:
-    """Per place and UTC day: its arrivals, and the most visits under way at any of them.
+    """Per place and UTC day on which it has a visit: its arrivals, and the most visits at once.
 
-    A running sum over arrivals and departures counts these without pairing one visit with another.
+    A visit that lasts past midnight enters each further day anew, without counting as an arrival.
+    A running sum over entries and departures counts these without pairing one visit with another.
     """
-    stays = materialize(visits.select("place_id", "reading_id", "entered_at", "left_at"))
-    moves = stays.selectExpr(
-        "place_id", "reading_id", "stack(2, entered_at, false, left_at, true) AS (moment, leaves)"
+    nights = F.date_diff(utc_day("left_at"), utc_day("entered_at")).cast("bigint")
+    midnight = shifted(floor_time("entered_at", DAY), F.col("night") * DAY)
+    stays = materialize(
+        visits.withColumn("night", F.explode(F.sequence(F.lit(0), nights))).select(
+            "place_id",
+            "reading_id",
+            "night",
+            utc_day(midnight).alias("day"),
+            F.greatest("entered_at", midnight).alias("entered_at"),
+            "left_at",
+        )
     )
+    moves = stays.selectExpr("*", "stack(2, entered_at, false, left_at, true) AS (moment, leaves)")
     return (
         _AT_PLACE.with_running(moves, sums={"present": F.expr("if(leaves, -1, 1)")})
         .where("NOT leaves")
-        .groupBy("place_id", utc_day("moment").alias("day"))
-        .agg(F.count("*").alias("arrivals"), F.max("present").alias("peak_visits"))
+        .groupBy("place_id", "day")
+        .agg(F.expr("count_if(night = 0) AS arrivals"), F.max("present").alias("peak_visits"))
     )
 
 

@@ -7,6 +7,7 @@ from haulscope.functions.expressions_sql import (
     UTC_DAY,
     kilometres,
     seconds,
+    window_start,
 )
 from haulscope.plans.geocoding_sql import LABELLED_READINGS_SQL
 
@@ -56,12 +57,19 @@ WHERE place_id IS NOT NULL
 GROUP BY asset_id, visit, place_id"""
 
 PEAK_OCCUPANCY_SQL = f"""
-WITH visits AS ({PLACE_VISITS_SQL})
-SELECT place_id, {UTC_DAY} AS day, count(*) AS arrivals, max(present) AS peak_visits
+WITH visits AS ({PLACE_VISITS_SQL}), moments AS (
+    SELECT place_id, entered_at AS event_time FROM visits
+    UNION
+    SELECT place_id, to_timestamp(unnest(generate_series(
+        {window_start("entered_at", 86400)} + 86400, {window_start("left_at", 86400)}, 86400)))
+    FROM visits
+)
+SELECT place_id, {UTC_DAY} AS day, sum(arriving)::BIGINT AS arrivals, max(present) AS peak_visits
 FROM (
-    SELECT place_id, arrival.entered_at AS event_time, count(*) AS present
-    FROM visits arrival JOIN visits other USING (place_id)
-    WHERE arrival.entered_at BETWEEN other.entered_at AND other.left_at
-    GROUP BY place_id, arrival.reading_id, arrival.entered_at
+    SELECT place_id, event_time, count(*) FILTER (entered_at = event_time) AS arriving,
+           count(*) AS present
+    FROM moments JOIN visits USING (place_id)
+    WHERE event_time BETWEEN entered_at AND left_at
+    GROUP BY place_id, event_time
 )
 GROUP BY place_id, day"""

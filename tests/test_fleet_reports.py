@@ -36,6 +36,21 @@ def test_visits_that_touch_are_under_way_together_also_past_midnight(spark):
     )
 
 
+def test_overnight_stays_count_on_days_without_an_arrival(spark):
+    midnight, day = 16 * 60, 24 * 60
+    stays = [(7, 0, midnight + 30)] * 5 + [(7, midnight + 60, midnight + 70)]
+    stays += [(8, 0, midnight + day + 1)] * 3
+    visits = spark.createDataFrame(
+        [(place, n, at(entered), at(left)) for n, (place, entered, left) in enumerate(stays)],
+        ["place_id", "reading_id", "entered_at", "left_at"],
+    )
+    expected = [(7, 0, 5, 5), (7, 1, 1, 5), (8, 0, 3, 3), (8, 1, 0, 3), (8, 2, 0, 3)]
+    assert_rows(
+        tracks.peak_occupancy(visits),
+        [(place, at(n * day).date(), *figures) for place, n, *figures in expected],
+    )
+
+
 def test_a_hold_off_suppresses_brief_episodes_but_never_an_open_one(spark):
     states = {0: STUCK | {"logistics_delay": 1}, 5: {}, 6: STUCK}
     rows = [{"asset_id": "a", "event_time": at(minute)} | states[minute] for minute in states]
