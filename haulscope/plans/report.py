@@ -1,8 +1,12 @@
 """The batch report: the first rows of each refined table, as rows and as text."""
 
+import logging
+import re
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,12 +19,17 @@ from haulscope.session import job_folder, run_together
 from haulscope.sources.files import Files
 from haulscope.sources.tables import no_rows
 
+log = logging.getLogger(__name__)
+
 ROWS_SHOWN = 10
 REPORT_FILE = "batch_report.txt"
 MISSING_TABLE = "Error: Data at {path} not found."
 
 _COMMON_COLUMNS = {"label": "string", "average": "double", "total": "bigint", "rank": "int"}
 
+# Spark's names for errors that lie in a table's files. Any other error is the job's own.
+_DAMAGE = re.compile("FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|UNABLE_TO_INFER|UNRESOLVED_COLUMN")
+
 
 @dataclass(frozen=True)
 class Section:
@@ -66,37 +75,52 @@ SECTIONS = (
 )
 
 
+@dataclass(frozen=True)
+class Finding:
+    """What became of one table. ``state`` is "ok", "missing", "empty" or "unreadable"."""
+
+    state: str
+    text: str
+    stored_rows: int | None = None
+    shown_rows: int = 0
+    shown: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Report:
-    """The shown rows of all tables in their common form, and the same as readable text."""
+    """The shown rows of all tables in their common form and as text, and each table's state."""
 
     rows: DataFrame
     text: str
+    findings: dict[str, Finding]
+
+    def audit(self) -> DataFrame:
+        """Per ``result`` table: its ``state``, and how many rows it holds and shows."""
+        kinds = "struct<result: string, state: string, stored_rows: bigint, shown_rows: int>"
+        cells = (
+            F.struct(*map(F.lit, (table, f.state, f.stored_rows, f.shown_rows))).cast(kinds)
+            for table, f in self.findings.items()
+        )
+        return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*cells)))
 
 
 def run_report(spark: SparkSession, results_dir: str) -> Report:
-    """Report the first ten rows of each table in ``results_dir``, and write the text there.
+    """Verify each table in ``results_dir``, report its first ten rows, and write the text there.
 
-    A missing table is named in the text and the other tables are still shown.
+    A table that is missing, has no file or cannot be read is named, and the others are still shown.
     """
-    files = Files(spark)
+    inspections = (partial(_inspect, spark, section, results_dir) for section in SECTIONS)
+    findings = run_together(spark, *inspections)
+    text = "\n".join(
+        f"{section.title}\n{'-' * len(section.title)}\n{finding.text}\n"
+        for section, finding in zip(SECTIONS, findings, strict=True)
+    )
+    Files(spark).write_text(f"{results_dir}/{REPORT_FILE}", text)
+
     common = ", ".join(f"{name} {kind}" for name, kind in _COMMON_COLUMNS.items())
-    parts = [no_rows(spark, StructType.fromDDL(f"result string, position int, {common}"))]
-    paragraphs = []
-    for section in SECTIONS:
-        path = f"{results_dir}/{section.table}"
-        if files.exists(path):
-            stored = spark.read.parquet(path)
-            shown = top_positions(stored, [F.expr(term) for term in section.order], ROWS_SHOWN)
-            parts.append(section.in_common_form(shown, "position"))
-            body = _as_text(stored.columns, sorted(shown.collect(), key=lambda row: row.position))
-        else:
-            body = MISSING_TABLE.format(path=path)
-        paragraphs.append(f"{section.title}\n{'-' * len(section.title)}\n{body}\n")
-
-    text = "\n".join(paragraphs)
-    files.write_text(f"{results_dir}/{REPORT_FILE}", text)
-    return Report(reduce(DataFrame.union, parts), text)
+    nothing = no_rows(spark, StructType.fromDDL(f"result string, position int, {common}"))
+    rows = reduce(DataFrame.union, (f.shown for f in findings if f.shown is not None), nothing)
+    return Report(rows, text, {s.table: f for s, f in zip(SECTIONS, findings, strict=True)})
 
 
 def batch_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,6 +135,28 @@ def batch_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return run_report(spark, folder).rows
 
 
+def _inspect(spark: SparkSession, section: Section, results_dir: str) -> Finding:
+    files, path = Files(spark), f"{results_dir}/{section.table}"
+    complaint = MISSING_TABLE.format(path=path)
+    if not files.exists(path):
+        return Finding("missing", complaint)
+    if all(name.startswith(("_", ".")) for name in files.names_in(path)):
+        return Finding("empty", complaint)
+    try:
+        stored = spark.read.option("ignoreCorruptFiles", False).parquet(path)
+        # A count alone would be answered from the files' footers.
+        count, _ = stored.agg(F.count("*"), F.max(F.hash(*stored.columns))).first()
+        shown = top_positions(stored, [F.expr(term) for term in section.order], ROWS_SHOWN)
+        rows = sorted(shown.collect(), key=lambda row: row.position)
+    except (PySparkException, Py4JJavaError) as error:
+        if not (damage := _DAMAGE.search(str(error))):
+            raise
+        log.warning("%s cannot be read: %s", path, damage[0])
+        return Finding("unreadable", complaint)
+    text = _as_text(stored.columns, rows)
+    return Finding("ok", text, count, len(rows), section.in_common_form(shown, "position"))
+
+
 def _as_text(columns: list[str], rows: list[Row]) -> str:
     """Aligned columns with every value in full."""
     lines = [columns]

@@ -2,7 +2,6 @@
 
 import json
 import logging
-from datetime import date
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +11,7 @@ from haulscope.plans import delays, history, routes, scores, traffic, waiting
 from haulscope.plans.geocoding import GeocodeCache, usable_answers
 from haulscope.plans.geocoding_sql import GEOCODE_CACHE_SQL
 from haulscope.plans.history_sql import MERGED_HISTORY_SQL
+from haulscope.plans.master import master_rebuild_job
 from haulscope.plans.readings import load_history
 from haulscope.plans.refine import run_refine
 from haulscope.plans.relief import find_relief
@@ -21,9 +21,10 @@ from haulscope.plans.report import REPORT_FILE, run_report
 from haulscope.plans.scores_sql import ASSET_SCORES_SQL
 from haulscope.plans.uploads import validate_upload
 from haulscope.schemas import READING_HEADERS
+from haulscope.sources.files import Files
 from haulscope.sources.tables import load
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
-from tests.tables import HEADER, STUCK, at, export, frame, write_tables
+from tests.tables import HEADER, STUCK, at, export, frame, message, write_tables
 
 GOOD_LINE = "2024-03-04 08:00:00,Van_1,45.0,1.0,Loading,Clear,12,50.0,1,Storm"
 
@@ -100,6 +101,25 @@ def test_the_report_names_missing_tables_and_cuts_no_value(spark, tmp_path):
     assert (tmp_path / REPORT_FILE).read_text(encoding="utf-8") == report.text
 
 
+def test_the_report_goes_on_past_empty_and_unreadable_tables(spark, tmp_path):
+    scores.asset_scores(spark, write_tables(tmp_path / "data", telemetry=[{}]), str(tmp_path))
+    for table in ("top_delays", "route_rankings"):
+        (tmp_path / table).mkdir()
+    # A broken file, made up for this test.
+    (tmp_path / "route_rankings/part-0.parquet").write_bytes(b"PAR1 and then nothing")
+
+    report = run_report(spark, str(tmp_path))
+    assert report.text.count("not found.") == 2 and report.rows.count() == 1
+    assert_rows(
+        report.audit(),
+        [
+            ("asset_scores", "ok", 1, 1),
+            ("top_delays", "empty", None, 0),
+            ("route_rankings", "unreadable", None, 0),
+        ],
+    )
+
+
 def test_faulty_lines_are_quarantined_unchanged(spark, tmp_path):
     faulty = {
         "short_row": " just, three ,fields",
@@ -191,15 +211,57 @@ def test_an_upsert_leaves_other_days_alone_and_quarantines_keyless_rows(spark, t
     )
 
 
-def test_a_week_given_twice_counts_once_and_a_skipped_week_is_refused(spark, awkward_dir, tmp_path):
+def test_a_week_given_twice_counts_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         scores.asset_scores_incremental(spark, awkward_dir, str(tmp_path))
     stored = scores.WeeklyScores(spark, str(tmp_path))
     assert_matches_sql(stored.current(), ASSET_SCORES_SQL, awkward_dir)
 
-    late_load = frame(spark, "telemetry", [{}]).groupBy("asset_id").agg(*scores.usage_totals())
-    with pytest.raises(ValueError, match="later week"):
-        stored.merge(date(2024, 1, 1), late_load)
+
+def test_a_week_is_completed_and_corrected_without_reading_the_others(spark, tmp_path):
+    def reading(day, utilization, delay=0):
+        values = {"asset_utilization": utilization, "logistics_delay": delay}
+        return {"asset_id": "a", "event_time": at(day * 24 * 60), **values}
+
+    def merge(name, rows, **weeks):
+        data_dir = write_tables(tmp_path / name, telemetry=rows)
+        return scores.asset_scores_incremental(spark, data_dir, str(tmp_path / "out"), **weeks)
+
+    merge("monday", [reading(-7, 10.0), reading(0, 20.0), reading(0, float("nan"))])
+    rows = [reading(-7, 999.0), reading(0, 20.0), reading(3, 90.0, 1)]
+    result = merge("later", rows, since=at(9))
+    weeks = at(-7 * 24 * 60).date(), at(0).date()
+    assert_rows(result, [(weeks[0], "a", 1, 10.0, 0), (weeks[1], "a", 3, 40.0, 1)])
+    assert_rows(scores.WeeklyScores(spark, str(tmp_path / "out")).current(), [("a", 40.0, 1)])
+
+
+def test_the_master_keeps_the_most_trusted_copy_and_quarantines_the_keyless(spark, tmp_path):
+    stored = [{"asset_id": "Van_1", "event_time": at(n), "waiting_time": 1} for n in (0, 1)]
+    tables = {
+        "telemetry": stored,
+        "telemetry_csv": export(day=[GOOD_LINE.replace("12", "11"), GOOD_LINE]),
+        "telemetry_topic": [message(1), message(2, Waiting_Time="nan"), message(2), message(3, "")],
+    }
+    result = master_rebuild_job(spark, write_tables(tmp_path / "data", **tables), str(tmp_path))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/master_history").select("source", "waiting_time"),
+        [("upload", 12.0), ("history", 1.0), ("topic", None)],
+    )
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("event_time"), [(at(3),)])
+    superseded = result.where("result = 'superseded'").select("label", "total")
+    assert_rows(superseded, [("upload", 1), ("history", 1), ("topic", 2)])
+
+
+def test_a_cache_load_that_failed_halfway_counts_when_it_is_given_again(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    answers = usable_answers(load(spark, awkward_dir, "geocoder_replies"))
+    cache = GeocodeCache(spark, str(tmp_path))
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(Files, "write_text")
+        cache.merge(answers)
+    cache.merge(answers)
+    assert_matches_sql(cache.read(), GEOCODE_CACHE_SQL, awkward_dir)
 
 
 def test_cache_loads_may_overlap_and_come_in_any_order(spark, awkward_dir, tmp_path):
