@@ -1,13 +1,15 @@
 """The rules of the stream jobs on hand-made messages, and what they leave in their folders."""
 
 import logging
+import re
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from haulscope.sources.topic import FolderTopic
-from haulscope.streaming import alerts, incidents, intake, monitor, windows
+from haulscope.sources.topic import FolderTopic, KafkaTopic, from_kafka
+from haulscope.streaming import alerts, incidents, intake, jams, monitor, windows
 from haulscope.streaming.job import Feed, StreamJob
 from tests.comparison import assert_rows, rows_of
 from tests.tables import STUCK, STUCK_ON_WIRE, GrowingTopic, at, message, stamp, write_tables
@@ -50,6 +52,15 @@ def end_ms(minute):
     return int(at(minute).timestamp() * 1000)
 
 
+def reported_assets(stage):
+    """The asset of each report line in the batches that a running monitor has committed."""
+    folder, texts = Path(stage.out_dir), []
+    for kind, query in (("alert", "alerts"), ("window", "wait_windows")):
+        for commit in folder.glob(f"checkpoints/{query}/commits/[0-9]*"):
+            texts += folder.glob(f"report_lines/kind={kind}/batch={commit.name}/*.txt")
+    return re.findall(r"Van_\d", "".join(file.read_text() for file in texts))
+
+
 def test_the_monitor_writes_alerts_windows_lines_and_dead_letters(stage):
     waits = [message(0, "Van_2", Waiting_Time=str(int(n == 0))) for n in range(8)]
     cut_off = {"arrived_at": at(1), "payload": "{cut"}
@@ -75,14 +86,80 @@ def test_a_topic_without_a_file_gives_empty_tables(stage):
     assert stage.run(monitor.stream_monitor_job).isEmpty()
 
 
-def test_batches_out_of_arrival_order_are_reported(stage, caplog):
-    for minute in (30, 40, 1):
-        stage.topic.send([message(minute, Waiting_Time="4")])
+def test_a_batch_limit_loses_nothing_of_files_that_overlap_in_time(stage):
+    for first in range(4):
+        stage.topic.send([stuck(minute, Waiting_Time="4") for minute in range(first, 20, 4)])
     stage.run(monitor.stream_monitor_job, feed=Feed(FolderTopic(stage.topic.path, 1)))
-    assert sorted(text for _, level, text in caplog.record_tuples if level == logging.WARNING) == [
-        "Batch 2 is out of arrival order; its alerts may be wrong",
-        "wait_windows: batches came out of arrival order; 1 updates were late",
-    ]
+    assert_rows(stage.stored("alerts").select("event_time"), [(at(0),)])
+    assert_rows(stage.stored("wait_windows").select("n"), [(5,)] * 4)
+    assert stage.stored("wait_windows").select("batch").distinct().count() > 2
+
+
+@pytest.mark.parametrize("job", [alerts.traffic_alerts_stream, windows.wait_windows_stream])
+def test_a_break_of_order_fails_before_writing_even_after_a_restart(stage, job):
+    stage.run(job, [stuck(30, Waiting_Time="4"), stuck(40, Waiting_Time="4")])
+    written = set(Path(stage.out_dir).glob("*/batch=*/*.parquet"))
+    with pytest.raises(StreamingQueryException, match="out of arrival order"):
+        stage.run(job, [message(1, Waiting_Time="4"), message(50, Waiting_Time="4")])
+    assert written and set(Path(stage.out_dir).glob("*/batch=*/*.parquet")) == written
+
+
+def test_a_batch_limit_cannot_be_added_later(stage):
+    stage.run(intake.topic_decode, [message(0)])
+    with pytest.raises(ValueError, match="first start"):
+        stage.run(intake.topic_decode, feed=Feed(FolderTopic(stage.topic.path, 1)))
+
+
+def test_kafka_partitions_are_merged_by_record_time(stage):
+    schema = "partition int, offset bigint, timestamp timestamp, value binary"
+
+    class KafkaInAFolder(KafkaTopic):
+        def stream(self, spark):
+            return from_kafka(spark.readStream.schema(schema).parquet(stage.topic.path))
+
+    def run(*records):
+        rows = [(p, n, sent["arrived_at"], sent["payload"].encode()) for p, n, sent in records]
+        stage.spark.createDataFrame(rows, schema).write.mode("append").parquet(stage.topic.path)
+        topic = KafkaInAFolder("", "", max_messages_per_batch=1)
+        return stage.run(alerts.traffic_alerts_stream, feed=Feed(topic))
+
+    run((0, 1000, stuck(1)), (1, 5, message(3)))
+    with_straggler = run((0, 1001, stuck(2, "Van_2"))).select("event_time", "alert_type")
+    assert_rows(with_straggler, [(at(1), "CRITICAL"), (at(3), "INFO"), (at(2), "CRITICAL")])
+
+
+def test_a_silent_feed_shows_as_windows_of_zeros_also_across_a_stop(stage):
+    cut_off = {"arrived_at": at(1), "payload": "{cut"}
+    late, early = (message(11, Timestamp=stamp(at(minute))) for minute in (0, 30))
+    stage.run(intake.topic_health_stream, [cut_off, message(2, Timestamp=""), late, early])
+    assert_rows(
+        stage.run(intake.topic_health_stream, [message(26)]),
+        [
+            (at(5), 2, 1, 1, 0, 0, None),
+            (at(15), 2, 0, 0, 1, 1, 660.0),
+            (at(30), 1, 0, 0, 0, 0, 0.0),
+            *((at(minute), 0, 0, 0, 0, 0, None) for minute in (10, 20, 25)),
+        ],
+    )
+
+
+def test_a_jam_warns_others_nearby_until_it_clears_or_expires(stage):
+    def passing(minute, latitude):
+        position = {"Latitude": str(latitude), "Longitude": "1"}
+        return message(minute, "Van_9", Shipment_Status="In Transit", **position)
+
+    def jam(asset, latitude):
+        return stuck(0, asset, Latitude=str(latitude), Longitude="1")
+
+    stage.run(jams.jam_nearby_stream, [jam("a", 1), jam("b", 1.1), passing(0, 1), passing(1, 1)])
+    later = [message(2, "a"), passing(2, 1), passing(3, 2), passing(30, 1.1), passing(31, 1.1)]
+    warnings = stage.run(jams.jam_nearby_stream, later)
+    assert_rows(
+        warnings.selectExpr("msg_offset", "jam_asset_id", "round(distance_km)"),
+        [(4, "a", 0.0), (6, "b", 11.0), (8, "b", 0.0)],
+    )
+    job = StreamJob(stage.spark, stage.data_dir, stage.out_dir, Feed())
+    assert job.snapshot("state/active_jams", "msg_offset bigint").read().isEmpty()
 
 
 def test_the_backlog_is_skipped_on_the_first_start_only(stage):
@@ -178,6 +255,32 @@ def test_the_wall_clock_closes_a_window_while_the_topic_is_idle(stage):
     assert_rows(reports.read(), closed)
 
 
+def test_a_live_monitor_resumes_after_catching_up_and_reports_while_idle(stage):
+    stage.run(monitor.stream_monitor_live_job, [stuck(0, Waiting_Time="3")], window_seconds=2)
+    stage.topic.send([stuck(1, "Van_2", Waiting_Time="5")])
+    feed = Feed(FolderTopic(stage.topic.path), interval="500 milliseconds", run_seconds=0.1)
+    deadline = time.time() + 120
+    with StreamJob(stage.spark, stage.data_dir, stage.out_dir, feed) as job:
+        tables = monitor.start_monitor(job, clock_seconds=2)
+        while time.time() < deadline and reported_assets(stage).count("Van_2") < 2:
+            time.sleep(0.5)
+        assert reported_assets(stage).count("Van_2") == 2
+    for table in tables:
+        assert_rows(table.read().select("asset_id"), [("Van_1",), ("Van_2",)])
+
+
+def test_an_interrupt_publishes_the_open_windows(stage, monkeypatch):
+    def interrupted(job):
+        for query in job.spark.streams.active:
+            query.processAllAvailable()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(StreamJob, "_wait", interrupted)
+    live = Feed(FolderTopic(stage.topic.path), interval="100 milliseconds")
+    result = stage.run(windows.wait_windows_stream, [message(0, Waiting_Time="3")], live)
+    assert_rows(result, [("Van_1", end_ms(5), 3.0, 1)])
+
+
 def test_the_wall_clock_job_counts_every_wait_of_a_backlog(spark, awkward_dir):
     def waits_per_asset(job):
         return rows_of(job(spark, awkward_dir).groupBy("asset_id").sum("n"))
