@@ -4,13 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from haulscope.models import anomalies, corridors, delay, forecasts, planning
+from haulscope.models import anomalies, attribution, corridors, delay, forecasts, planning
 from haulscope.plans import (
     activity,
     delays,
+    drift,
     geocoding,
     history,
     maps,
+    master,
     network,
     quality,
     refine,
@@ -19,13 +21,14 @@ from haulscope.plans import (
     report,
     routes,
     scores,
+    thinning,
     tracks,
     traffic,
     trips,
     uploads,
     waiting,
 )
-from haulscope.streaming import alerts, boards, incidents, intake, monitor, scoring, windows
+from haulscope.streaming import alerts, boards, incidents, intake, jams, monitor, scoring, windows
 
 BATCH_JOBS = (
     activity.fleet_hourly_snapshot,
@@ -34,6 +37,7 @@ BATCH_JOBS = (
     delays.city_delay_reasons,
     delays.delay_cube,
     delays.top_delay_reasons,
+    drift.live_feed_drift,
     geocoding.approx_nearest_place,
     geocoding.geocode_cache_upsert,
     geocoding.geocoder_reply_labels,
@@ -45,6 +49,7 @@ BATCH_JOBS = (
     maps.congestion_zones,
     maps.gazetteer_gaps,
     maps.wait_heatmap,
+    master.master_rebuild_job,
     network.lane_fastest_paths,
     network.place_importance,
     quality.alert_order_audit,
@@ -62,6 +67,7 @@ BATCH_JOBS = (
     scores.asset_daily_trend,
     scores.asset_scores,
     scores.asset_scores_incremental,
+    thinning.track_compression,
     tracks.asset_daily_distance,
     tracks.place_peak_occupancy,
     tracks.place_visits,
@@ -97,8 +103,10 @@ STREAM_JOBS = (
     intake.topic_decode,
     intake.topic_dedup_stream,
     intake.topic_health_stream,
+    jams.jam_nearby_stream,
     monitor.replay_to_alerts_job,
     monitor.stream_monitor_job,
+    monitor.stream_monitor_live_job,
     scoring.delay_risk_stream,
     scoring.wait_anomaly_stream,
     windows.activity_sessions_stream,
@@ -110,6 +118,7 @@ STREAM_JOBS = (
 
 MODEL_JOBS = (
     anomalies.abnormal_asset_days,
+    attribution.wait_attribution,
     corridors.route_corridor_discovery,
     delay.delay_prediction,
     delay.delay_reason_inference,

@@ -5,12 +5,16 @@ from haulscope.plans import (
     activity_sql,
     delays,
     delays_sql,
+    drift,
+    drift_sql,
     geocoding,
     geocoding_sql,
     history,
     history_sql,
     maps,
     maps_sql,
+    master,
+    master_sql,
     quality,
     quality_sql,
     refine,
@@ -46,6 +50,8 @@ from haulscope.streaming import (
     incidents_sql,
     intake,
     intake_sql,
+    jams,
+    jams_sql,
     monitor,
     monitor_sql,
     scoring,
@@ -61,6 +67,7 @@ TABLE_JOB_SQL = {
     delays.city_delay_reasons: delays_sql.REASONS_BY_CITY_SQL,
     delays.delay_cube: delays_sql.DELAY_CUBE_SQL,
     delays.top_delay_reasons: delays_sql.TOP_DELAY_REASONS_SQL,
+    drift.live_feed_drift: drift_sql.FEED_DRIFT_SQL,
     geocoding.geocode_cache_upsert: geocoding_sql.GEOCODE_CACHE_SQL,
     geocoding.geocoder_reply_labels: geocoding_sql.REPLY_LABELS_SQL,
     geocoding.reverse_geocode: geocoding_sql.NEAREST_PLACE_LABELS_SQL,
@@ -70,6 +77,7 @@ TABLE_JOB_SQL = {
     maps.gazetteer_gaps: maps_sql.GAZETTEER_GAPS_SQL,
     maps.wait_heatmap: maps_sql.HEATMAP_SQL,
     monitor.replay_to_alerts_job: monitor_sql.REPLAYED_ALERT_TOTALS_SQL,
+    master.master_rebuild_job: master_sql.REBUILT_MASTER_SQL,
     quality.alert_order_audit: quality_sql.ALERT_ORDER_DIFFERENCES_SQL,
     quality.history_quality_profile: quality_sql.FIELD_PROFILE_SQL,
     quality.layer_reconciliation: quality_sql.LAYER_DIFFERENCES_SQL,
@@ -119,6 +127,7 @@ TOPIC_JOB_SQL = {
     intake.topic_decode: topic_sql.RECORDS_SQL,
     intake.topic_dedup_stream: intake_sql.MESSAGES_WITHOUT_RESENDS_SQL,
     intake.topic_health_stream: intake_sql.FEED_HEALTH_SQL,
+    jams.jam_nearby_stream: jams_sql.JAM_WARNINGS_SQL,
     monitor.stream_monitor_job: monitor_sql.MONITOR_OUTPUT_SQL,
     scoring.wait_anomaly_stream: scoring_sql.WAIT_ANOMALIES_SQL,
     windows.activity_sessions_stream: windows_sql.SESSIONS_SQL,
