@@ -40,6 +40,7 @@ _GRAM_TABLE_BITS = 19
 _STEPS = 300
 _SEARCH_STEPS = (100, 200)
 _WINDOWS_PER_CLASS = 32
+_REPETITIVE_WINDOWS = 8
 _INPUT_RATE = 0.03
 _RARITY = 0.05
 _COUNTING_BYTES = 1024 * 1024
@@ -92,9 +93,21 @@ class _Windows:
         counts = np.where(words.lengths > 0, -(-slack // WINDOW_STRIDE) + 1, 0)
         self.owners = np.repeat(np.arange(len(counts)), counts)
         skipped = np.minimum(counting_within(counts) * WINDOW_STRIDE, slack[self.owners])
+        self._starts = words.offsets[self.owners] + skipped
+
+    def read(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+        """The word codes of some windows, a column each, and which of them are not padding."""
         steps = np.arange(WINDOW_WORDS)[:, None]
-        self.real = steps < words.lengths[self.owners]
-        self.codes = self.words.codes[words.offsets[self.owners] + skipped + steps * self.real]
+        real = steps < self.words.lengths[self.owners[chosen]]
+        return self.words.codes[self._starts[chosen] + steps * real], real
+
+    def rate(self, value_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """One number for every window, computed from :meth:`read` for a few at a time."""
+        values = np.empty(len(self.owners))
+        for start in range(0, len(values), _WINDOWS_AT_ONCE):
+            part = slice(start, start + _WINDOWS_AT_ONCE)
+            values[part] = value_of(*self.read(part))
+        return values
 
     def grams_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of the given words, end to end, and how many each word has."""
@@ -149,31 +162,34 @@ class _Network:
 
     def logits(self, windows: _Windows) -> np.ndarray:
         vectors = self.vocabulary_vectors(windows)
-        logits = np.empty(len(windows.owners))
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            inputs = vectors.take(windows.codes[:, part], axis=0).mT
-            logits[part] = recurrent.logits(self.weights, inputs, windows.real[:, part])
-        return logits
+        return windows.rate(
+            lambda codes, real: recurrent.logits(self.weights, vectors.take(codes, axis=0).mT, real)
+        )
 
 
 class _TrainingClass:
     """The texts of one label, and the network as it looks to a text that it has not counted."""
 
-    def __init__(self, texts: pa.Array, network: _Network):
-        self._windows, self._network = _Windows(texts), network
+    def __init__(self, texts: pa.Array, network: _Network, is_clean: bool):
+        self._windows, self._network, self._is_clean = _Windows(texts), network, is_clean
         self._entries = network.word_entries(self._windows.words.vocabulary)
-        evidence = network.vocabulary_vectors(self._windows)[:, ::_WIDTH].sum(axis=1)
-        self._worst = self._windows.worst(evidence[self._windows.codes].max(axis=0))
+        self._evidence = network.vocabulary_vectors(self._windows)[:, ::_WIDTH].sum(axis=1)
+        suspicion = self._windows.rate(lambda codes, _: self._evidence[codes].max(axis=0))
+        self._worst = self._windows.worst(suspicion)
 
     def search_worst_windows(self) -> None:
         self._worst = self._windows.worst(self._network.logits(self._windows))
 
     def draw(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray, Callable]:
         """Inputs and mask of some worst windows, and a function that takes the inputs' gradient."""
-        batch = random.choice(self._worst, _WINDOWS_PER_CLASS)
-        used, codes = np.unique(self._windows.codes[:, batch], return_inverse=True)
-        real, entries = self._windows.real[:, batch], self._entries[used]
+        codes, real = self._windows.read(random.choice(self._worst, _WINDOWS_PER_CLASS))
+        if self._is_clean:
+            # A harmless word stays harmless when repeated, however suspicious its spelling.
+            for window in codes.T[:_REPETITIVE_WINDOWS]:
+                suspect = window[self._evidence[window].argmax()]
+                window[: random.integers(WINDOW_WORDS) + 1] = suspect
+        used, codes = np.unique(codes, return_inverse=True)
+        entries = self._entries[used]
         grams, counts = self._windows.grams_of(used)
         vectors = self._network.vectors(entries, grams, offsets_of(counts))
 
@@ -209,8 +225,8 @@ def fit_network(sample: Sample, seed: int = 0) -> ToxicityModel:
         return _Network(known_words, word_table, gram_table, weights)
 
     classes = [
-        _TrainingClass(sample.texts.filter(sample.labels == label), network_without(label))
-        for label in (0, 1)
+        _TrainingClass(sample.texts.filter(sample.labels == n), network_without(n), is_clean=n == 0)
+        for n in (0, 1)
     ]
     labels = np.repeat(np.float32([0, 1]), _WINDOWS_PER_CLASS)
     optimizer = Adam(weights, rate=0.01)
@@ -219,7 +235,8 @@ def fit_network(sample: Sample, seed: int = 0) -> ToxicityModel:
             for members in classes:
                 members.search_worst_windows()
         inputs, real, descents = zip(*(members.draw(random) for members in classes))
-        gradients, d_inputs = recurrent.gradients(weights, np.dstack(inputs), np.hstack(real), labels)
+        inputs, real = np.dstack(inputs), np.hstack(real)
+        gradients, d_inputs = recurrent.gradients(weights, inputs, real, labels)
         optimizer.step(gradients, 1 - step / _STEPS)
         for descend, d_part in zip(descents, np.dsplit(d_inputs, 2)):
             descend(d_part)
