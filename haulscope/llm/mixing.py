@@ -92,7 +92,8 @@ def _allot(
     sources = ranges.groupBy("origin").agg(F.sum("range_size").alias("source_size"))
     usable = weights.where((F.col("weight") > 0) & ~F.isnan("weight"))
     weighted = usable.groupBy(origin).agg(F.max("weight").cast("double").alias("weight"))
-    targets = _with_targets(materialize(sources.join(weighted, "origin", "left")), share, max_epochs)
+    sources = materialize(sources.join(weighted, "origin", "left"))
+    targets = _with_targets(sources, share, max_epochs)
 
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_ranges = F.sum("range_size").over(before.partitionBy("origin").orderBy("range"))

@@ -4,7 +4,7 @@ Random indexing (Kanerva et al., 2000) gives every word a sparse random *index v
 from hashes of the word and of its shape. A word's *context vector* is the sum of the index vectors
 of its neighbours, over the whole corpus and without any labels. A word is represented by both
 together, a text by pooling its words, and a two-layer network maps that to a logit. A temperature,
-fitted on labels that the network did not see, turns the logit into a probability (Guo et al., 2017).
+fitted on labels that the network did not see, makes that a probability (Guo et al., 2017).
 
 Words share the rows of the context table by hash, so it takes 16 MB for any vocabulary.
 """

@@ -12,7 +12,7 @@ WITH texts AS (
     FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage))
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place FROM texts)
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) + 1 AS place FROM texts)
     ANTI JOIN removed USING (doc_id, place)
     GROUP BY doc_id
 )

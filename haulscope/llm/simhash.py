@@ -66,7 +66,7 @@ def simhash_groups(
 
     members = materialize(
         distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            "fingerprint", "first_id", "copies", F.coalesce("component", "fingerprint").alias("root")
+            *distinct.columns, F.coalesce("component", "fingerprint").alias("root")
         )
     )
     groups = members.groupBy("root").agg(
@@ -84,7 +84,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Data
     """Of each group of :func:`simhash_groups`, the document with the smallest id, unchanged.
 
     An id stands for one document: of rows that share it, the one whose text sorts first stays.
-    Rows without an id cannot stand for a group, and go.
+    Rows without an id are not judged, and stay.
     """
     groups = simhash_groups(docs, shingle, radius)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
@@ -96,6 +96,7 @@ def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> Data
         .where("copy = 1")
         .join(firsts, "doc_id", "left_semi")
         .select("row.*")
+        .union(docs.where(F.col("doc_id").isNull()))
     )
 
 

@@ -1,8 +1,8 @@
 """Allow or block pages by URL rules, and carry blocks over to every alias of a blocked address.
 
 A blocked site is often reached under other names: through a link shortener, a mirror that declares
-its canonical address, or a page that only redirects. Redirects and canonical links are edges between
-addresses, and all addresses in a connected component are taken to be the same resource.
+its canonical address, or a page that only redirects. Redirects and canonical links are edges
+between addresses, and all addresses in a connected component are taken to be the same resource.
 
 A URL's *host* runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case, and
 its *path* from there to ``?`` or ``#``. Its *address* is host, path and query together.
@@ -108,7 +108,8 @@ class _RuleBook:
     def __init__(self, rules: DataFrame):
         rules = rules.where(F.col("action").isin("allow", "block") & (F.col("host") != ""))
         by_name = rules.groupBy(
-            lower_ascii(F.col("host")).alias("domain"), F.coalesce("path", F.lit("")).alias("prefix")
+            lower_ascii(F.col("host")).alias("domain"),
+            F.coalesce("path", F.lit("")).alias("prefix"),
         ).agg(F.max(F.col("action") == "allow").alias("allows"))
         lengths = by_name.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
         self._rules = Lookup(by_name, ["domain", "prefix"])

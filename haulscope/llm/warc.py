@@ -61,7 +61,7 @@ def write_archives(
     originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url", "capture")).alias("original"), F.count("*").alias("n"))
+        .agg(F.expr("max(struct(page_id, url, capture)) AS original"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
@@ -86,8 +86,8 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
     """One row per record of every ``.warc`` and ``.warc.gz`` file under ``folder``.
 
     ``start_line`` and ``headers`` are those of an HTTP message, or the fields of a metadata block.
-    ``payload_bytes`` and ``payload_digest``, a base32 SHA-1, describe the bytes that were read, even
-    if ``payloads`` are left out. A damaged file fails the job, by name.
+    ``payload_bytes`` and ``payload_digest``, a base32 SHA-1, describe the bytes that were read,
+    even if ``payloads`` are left out. A damaged file fails the job, by name.
     """
     fields = StructType.fromDDL(RECORD_SCHEMA)
     schema = StructType([field for field in fields if payloads or field.name != "payload"])
@@ -166,10 +166,11 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     originals = captures.select(
         F.col("capture_id").alias("refers_to"), F.struct("*").alias("original")
     ).join(wanted, "refers_to", "left_semi")
-    return Lookup(originals, ["refers_to"]).attach(referring, "left", ["capture_id"]).drop("refers_to")
+    resolved = Lookup(originals, ["refers_to"]).attach(referring, "left", ["capture_id"])
+    return resolved.drop("refers_to")
 
 
 def read_captures(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """The captures of all archives under ``folder`` with their originals, parsing each file once."""
+    """The captures of all archives under ``folder`` and their originals. Files are parsed once."""
     records = replace_table(read_records(spark, folder, payloads), job_folder(spark))
     return resolve_revisits(replace_table(assemble_captures(records), job_folder(spark)))

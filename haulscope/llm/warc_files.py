@@ -59,7 +59,9 @@ def capture_bytes(page: dict[str, Any], date: str, level: int) -> bytes:
             f"WARC-Refers-To-Date: {date}",
         ]
     concurrent = f"WARC-Concurrent-To: {response_id}"
-    request = _head(f"GET {uri.partition('#')[0]} HTTP/1.1")
+    resource = uri.partition("#")[0]
+    host = resource.partition("://")[2].partition("/")[0].partition("?")[0]
+    request = _head(f"GET {resource} HTTP/1.1", f"Host: {host}")
     facts = b"" if page["page_id"] is None else f"page-id: {page['page_id']}\r\n".encode()
     return (
         record(kind, "response", "http; msgtype=response", block, *fields)
@@ -129,7 +131,7 @@ def _describe(fields: dict[str, str], block: bytes) -> dict[str, Any]:
         "record_type": fields.get("warc-type"),
         "target_uri": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
-        "concurrent_to": [name for name in fields.get("warc-concurrent-to", "").split(", ") if name],
+        "concurrent_to": fields.get("warc-concurrent-to", "").replace(", ", " ").split(),
         "refers_to": fields.get("warc-refers-to"),
         "declared_digest": fields.get("warc-payload-digest"),
         "start_line": start_line,

@@ -82,7 +82,8 @@ def test_the_recurrent_gradients_match_finite_differences():
 
 def test_one_insult_is_found_at_every_position(toxicity_model):
     words = 3 * WINDOW_WORDS + 5
-    assert toxicity_model(pa.array([rude(500 + n, n, words=words) for n in range(words)])).min() > 0.5
+    insults = pa.array([rude(500 + n, n, words=words) for n in range(words)])
+    assert toxicity_model(insults).min() > 0.5
     assert toxicity_model(pa.array([plain(500 + n, words) for n in range(words)])).max() < 0.5
 
 
@@ -168,6 +169,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path, job):
     assert_rows(scores(True), rows_of(scores(False)))
 
 
-@pytest.mark.parametrize(("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")])
+@pytest.mark.parametrize(
+    ("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")]
+)
 def test_held_out_accuracy_on_the_sample(spark, sample_dir, job, label):
     assert held_out_accuracy(spark, sample_dir, job(spark, sample_dir), label) >= 0.94

@@ -71,7 +71,7 @@ def test_the_mix_holds_exactly_the_planned_words(docs, weights):
     assert sum(row.n_words for row in rows) == 1000
     shortened = [row.source for row in rows if row.n_words < len(originals[row.doc_id])]
     assert sorted(shortened, key=str) == [None, "hot"]
-    assert [(row.epoch, row.n_words) for row in rows if not row.source] == [(0, 80), (1, 80), (2, 53)]
+    assert {row.epoch: row.n_words for row in rows if not row.source} == {0: 80, 1: 80, 2: 53}
     assert_clashing_columns_intact(mixed)
 
 

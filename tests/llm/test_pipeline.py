@@ -65,7 +65,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert ids("near_dedup") == [*CLEAN, *REPEATS, *LEAKS]
     assert ids("substring_dedup") == [*CLEAN, 400, *LEAKS]
     survivors = {row.doc_id: row.text for row in kept["decontamination"]}
-    assert survivors == CLEAN | {400: f"{text(400)}\n"}
+    assert survivors == CLEAN | {400: f"{text(400)}\n", None: text(777)}
     words = sum(len(split(body)) for body in survivors.values())
     assert sum(len(split(row.text)) for row in kept["mixing"]) == pytest.approx(words, abs=1)
     assert all(row.n_chars == len(row.text) for row in kept["mixing"])
@@ -74,7 +74,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_a_run_stores_every_stage(spark, sample_dir, tmp_path):
     mixed = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
-    counts = [spark.read.parquet(str(tmp_path / name)).count() for name, _ in corpus_pipeline.STAGES]
+    stored = (spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES)
+    counts = [docs.count() for docs in stored]
     assert 1000 > counts[0] > counts[1] >= counts[2] > counts[3] > 700
     assert mixed.count() == counts[4]
 

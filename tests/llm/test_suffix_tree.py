@@ -118,7 +118,8 @@ def test_the_share_bounds_every_level(spark):
 
 def test_a_model_without_training_knows_no_token(spark):
     tree = train_suffix_tree(frame(spark, "documents", []))
-    assert_rows(score_with_tree(frame(spark, "documents", [(1, "a b")]), tree), [(1, 3, 0, 0.0, 0.0)])
+    scored = score_with_tree(frame(spark, "documents", [(1, "a b")]), tree)
+    assert_rows(scored, [(1, 3, 0, 0.0, 0.0)])
 
 
 def test_on_the_sample_the_root_matches_sql_and_the_tree_predicts_better(spark, sample_dir):
