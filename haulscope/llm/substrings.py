@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ _TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
 # id. Anchors only nominate candidates, so the lower half of key and place is enough for them.
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i8")])
 _ANCHOR = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("place", "<u4")])
-_PARCELS = "bucket long, open binary, settled binary"
+_PARCELS = "bucket long, is_settled boolean, parcel binary"
 
 _Test = Callable[[np.ndarray], np.ndarray]
 
@@ -75,7 +76,7 @@ def remove_repeated_passages(
         .mapInArrow(partial(_send_anchors, cover, buckets), _PARCELS)
     )
     windows = (
-        rows.join(_matching_places(anchors, _ANCHOR, _is_shared), "doc_id", "left")
+        rows.join(_matching_places(anchors, buckets, _ANCHOR, _is_shared), "doc_id", "left")
         .select("doc_id", variant, text_if_hit, "places")
         .mapInArrow(partial(_send_extensions, cover, buckets), _PARCELS)
     )
@@ -85,7 +86,8 @@ def remove_repeated_passages(
         batches = in_portions([pa.RecordBatch.from_struct_array(hits)])
         return pa.concat_arrays([_spans_under_windows(batch, window) for batch in batches])
 
-    marked = rows.join(_matching_places(windows, _WINDOW, _is_later), "doc_id", "left").select(
+    repeats = _matching_places(windows, buckets, _WINDOW, _is_later)
+    marked = rows.join(repeats, "doc_id", "left").select(
         "row", covered_spans(F.struct(variant, text_if_hit, "places")).alias("spans")
     )
     spans = F.col("spans")
@@ -177,7 +179,7 @@ def _spans_under_windows(batch: pa.RecordBatch, window: int) -> pa.Array:
 def _parcels(
     batch: pa.RecordBatch, runs: _Runs, buckets: int, layout: np.dtype, matches: _Test
 ) -> pa.RecordBatch:
-    """One row per bucket, with the runs still ``open`` and those already ``settled`` as matches.
+    """The runs that must still meet their equals, and those already settled as matches.
 
     A run counts once per text. Settled runs need no company, so they are dealt out by document.
     """
@@ -191,43 +193,57 @@ def _parcels(
     is_first = ~pd.Index(scrambled(text_hashes) + runs.keys).duplicated()
     found = found[is_first]
 
-    def dealt(chosen: np.ndarray, hashes: np.ndarray) -> dict[int, bytes]:
-        targets = hashes[is_first][chosen] % np.uint64(buckets)
-        order = np.argsort(targets, kind="stable")
-        used, starts = np.unique(targets[order], return_index=True)
-        packs = np.split(found[chosen][order].astype(layout), starts[1:])
-        return {bucket: pack.tobytes() for bucket, pack in zip(used.tolist(), packs)}
-
-    is_settled = matches(found)
-    still_open = dealt(~_is_later(found), runs.bucket_hashes)
-    found["key"] = 0
-    settled = dealt(is_settled, text_hashes)
-    used = sorted(still_open.keys() | settled.keys())
-    return pa.record_batch(
-        {
-            "bucket": pa.array(used, pa.int64()),
-            "open": pa.array([still_open.get(bucket, b"") for bucket in used], pa.binary()),
-            "settled": pa.array([settled.get(bucket, b"") for bucket in used], pa.binary()),
-        }
-    )
+    is_open = ~_is_later(found)
+    still_open, settled = (found[chosen].astype(layout) for chosen in (is_open, matches(found)))
+    hashes = runs.bucket_hashes[is_first][is_open]
+    return pa.concat_batches([_deal(still_open, hashes, buckets), _deal(settled, None, buckets)])
+
 
+def _deal(found: np.ndarray, hashes: np.ndarray | None, buckets: int) -> pa.RecordBatch:
+    """One parcel per bucket of ``hashes``. Without these, the runs are settled and go by document.
 
-def _matching_places(parcels: DataFrame, layout: np.dtype, matches: _Test) -> DataFrame:
+    A parcel holds all first bytes, then all second bytes, and so on, which compresses far better.
+    """
+    is_settled = hashes is None
+    if is_settled:
+        found["key"], hashes = 0, scrambled(found["doc_id"].astype("u8")) >> np.uint64(32)
+    targets = (hashes % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(targets, kind="stable")
+    used, starts = np.unique(targets[order], return_index=True)
+    planes = found[order].view(np.uint8).reshape(-1, found.itemsize).T
+    parcels = [zstandard.compress(part.tobytes(), 1) for part in np.hsplit(planes, starts)[1:]]
+    columns = [used, np.full(len(used), is_settled), pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, ["bucket", "is_settled", "parcel"])
+
+
+def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
+    parts = [b"", *map(zstandard.decompress, parcels["parcel"].to_pylist())]
+    planes = [np.frombuffer(part, np.uint8).reshape(layout.itemsize, -1) for part in parts]
+    return np.frombuffer(np.hstack(planes).T.tobytes(), layout)
+
+
+def _matching_places(
+    parcels: DataFrame, buckets: int, layout: np.dtype, matches: _Test
+) -> DataFrame:
     """``doc_id`` and the ``places`` of its runs that pass the test among those of all documents."""
 
+    def by_document(hits: np.ndarray) -> np.ndarray:
+        return hits[np.argsort(hits["doc_id"], kind="stable")]
+
     def compare(bucket: pa.Table) -> pa.Table:
-        still_open, settled = (
-            np.frombuffer(b"".join(bucket[name].to_pylist()), layout)
-            for name in ("open", "settled")
-        )
-        hits = np.concatenate([settled, still_open[matches(still_open)]])
-        hits = hits[np.argsort(hits["doc_id"], kind="stable")]
+        settled = _unpack(bucket.filter(bucket["is_settled"]), layout)
+        still_open = _unpack(bucket.filter(pc.invert(bucket["is_settled"])), layout)
+        hits = by_document(np.concatenate([settled, still_open[matches(still_open)]]))
+        return pa.table(_deal(hits, None, buckets))
+
+    def gather(bucket: pa.Table) -> pa.Table:
+        hits = by_document(_unpack(bucket, layout))
         doc_ids, counts = np.unique(hits["doc_id"], return_counts=True)
         places = pa.ListArray.from_arrays(offsets_of(counts), hits["place"].astype(np.int64))
         return pa.table({"doc_id": doc_ids, "places": places})
 
-    hits = parcels.groupBy("bucket").applyInArrow(compare, "doc_id long, places array<long>")
-    return hits.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    hits = parcels.groupBy("bucket").applyInArrow(compare, _PARCELS)
+    return hits.groupBy("bucket").applyInArrow(gather, "doc_id long, places array<long>")
 
 
 def _is_later(found: np.ndarray) -> np.ndarray:
