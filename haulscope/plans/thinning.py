@@ -18,7 +18,7 @@ from haulscope.functions.rules import MAX_GAP_SECONDS
 from haulscope.operators.timeline import ASSET_HISTORY
 from haulscope.plans.readings import load_history, track_fixes
 from haulscope.session import job_folder
-from haulscope.sources.tables import replace_table
+from haulscope.sources.tables import create_table
 
 # The NumPy code travels with its tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,7 +69,7 @@ def thin_tracks(readings: DataFrame, tolerance_km: float = TOLERANCE_KM) -> Data
 def track_compression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Thin each asset's track to the fixes needed to replay it within 500 metres, and store it."""
     thinned = thin_tracks(load_history(spark, data_dir))
-    return replace_table(thinned, f"{job_folder(spark, out_dir)}/thinned_tracks")
+    return create_table(thinned, f"{job_folder(spark, out_dir)}/thinned_tracks")
 
 
 def _kept(

@@ -27,6 +27,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
+def create_table(rows: DataFrame, path: str) -> DataFrame:
+    """Store ``rows`` as Parquet in a folder that does not exist yet, and return what is stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet folder at ``path`` with ``rows`` and return what is now stored."""
     rows.write.mode("overwrite").parquet(path)

@@ -7,6 +7,7 @@ later messages before earlier ones. :class:`Spool` sorts it first. Where order b
 
 import json
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -77,7 +78,7 @@ class Spool:
 
     def add(self, backlog: DataFrame, batch_id: int) -> None:
         """Sort all that the source has to offer, and show it to readers at once."""
-        target, draft = f"{self._folder}/sorted/{batch_id}", f"{self._folder}/draft"
+        target, draft = f"{self._folder}/sorted/{batch_id}", f"{self._folder}/draft-{uuid4().hex}"
         if self._files.exists(target):
             return
         if earlier := self._order.before(batch_id):
@@ -85,6 +86,6 @@ class Spool:
         self._order.admit(backlog, batch_id)
         if count := self._source.files_for(backlog):
             in_order = backlog.drop("origin").repartitionByRange(count, "arrived_at", "msg_offset")
-            in_order.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(draft)
+            in_order.write.option("maxRecordsPerFile", 0).parquet(draft)
             stamp_in_order(self._files, draft)
             self._files.rename(draft, target)

@@ -149,11 +149,11 @@ def topic_health_stream(
     """Count rejected, untimed, late and early messages every five minutes, to spot a sick feed."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
         health = job.table("feed_health", HEALTH_SCHEMA)
-        published = job.snapshot("state/last_window", "window_end timestamp")
+        published = job.table("state/last_window", "window_end timestamp")
 
         def publish(totals: DataFrame, batch_id: int) -> None:
             windows = totals.withColumn("window_end", F.col("window.end"))
-            last = published.read(before=batch_id)
+            last = published.read_only([batch_id - 1] if batch_id else [])
             health.write(with_silent_windows(windows, last), batch_id)
             ends = windows.select("window_end").union(last)
             published.write(ends.agg(F.max("window_end").alias("window_end")), batch_id)

@@ -12,6 +12,7 @@ from haulscope.catalog import JOBS
 from haulscope.functions.expressions_sql import IS_FIX
 from haulscope.models import anomalies, corridors, delay, forecasts, planning
 from haulscope.models.evaluation import DEFAULT_SPLIT
+from haulscope.plans.activity_sql import OUTAGES_SQL
 from haulscope.plans.readings import load_history
 from haulscope.plans.trips_sql import TRIPS_SQL
 from haulscope.sources.topic import FolderTopic
@@ -361,8 +362,13 @@ def test_reloaded_rows_and_one_lost_report_are_no_fault(spark):
 
 
 @pytest.mark.parametrize("job", [anomalies.abnormal_asset_days])
-def test_few_sample_days_are_abnormal(on_sample, job):
-    assert 0 < on_sample[job].result().toPandas().is_abnormal.mean() < 0.1
+def test_few_sample_days_are_abnormal_but_those_of_a_tracker_outage(sample_dir, on_sample, job):
+    shares = f"""
+        SELECT outage IS NOT NULL, avg(is_abnormal::INT) FROM days LEFT JOIN (
+            SELECT DISTINCT asset_id, silent_since::DATE AS day, true AS outage FROM ({OUTAGES_SQL})
+        ) USING (asset_id, day) GROUP BY ALL"""
+    flagged = dict(rows_of(query(shares, sample_dir, days=on_sample[job].result())))
+    assert flagged[True] > 0.8 and flagged[False] < 0.05
 
 
 def drive(asset, bulge_km, backwards=False, start=179.5, bends=1, returns=False):
