@@ -32,7 +32,7 @@ from haulscope.llm.tasks import in_portions, shipped
 from haulscope.llm.words import Words, hashes_of, offsets_of
 from haulscope.operators.skew import salted_join
 from haulscope.session import job_folder
-from haulscope.sources.tables import replace_table
+from haulscope.sources.tables import create_table
 
 _END = 0
 _NOT_FREQUENT = -1
@@ -96,7 +96,7 @@ def train_suffix_tree(
         counts = texts.mapInArrow(count_next_level, "token long, count long")
         return counts.groupBy("token").agg(F.sum("count").alias("count"))
 
-    vocabulary = replace_table(counted([]), job_folder(spark))
+    vocabulary = create_table(counted([]), job_folder(spark))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +132,7 @@ def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         walk_texts, "doc_id long, n_tokens long, lift double, gain double, rare array<long>"
     )
     # The row numbers are stored before anything is joined on them, so no retry can change them.
-    walked = replace_table(
+    walked = create_table(
         walked.withColumn("row", F.monotonically_increasing_id()), job_folder(spark)
     )
     rare = walked.select("row", F.explode("rare").alias("token"))

@@ -21,7 +21,7 @@ from haulscope.llm.warc_files import RECORD_SCHEMA, capture_bytes, read_file, wr
 from haulscope.operators.skew import Lookup
 from haulscope.session import job_folder, materialize
 from haulscope.sources.files import Files
-from haulscope.sources.tables import replace_table
+from haulscope.sources.tables import create_table
 
 _BATCH_BYTES = 8 * 1024 * 1024
 _RECORD_OVERHEAD_BYTES = 1024
@@ -172,5 +172,5 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 def read_captures(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """The captures of all archives under ``folder`` and their originals. Files are parsed once."""
-    records = replace_table(read_records(spark, folder, payloads), job_folder(spark))
-    return resolve_revisits(replace_table(assemble_captures(records), job_folder(spark)))
+    records = create_table(read_records(spark, folder, payloads), job_folder(spark))
+    return resolve_revisits(create_table(assemble_captures(records), job_folder(spark)))
