@@ -21,7 +21,7 @@ from haulscope.llm.simhash import drop_near_copies
 from haulscope.llm.substrings import remove_repeated_passages
 from haulscope.llm.toxicity import drop_toxic
 from haulscope.session import build_session, job_folder
-from haulscope.sources.tables import replace_table
+from haulscope.sources.tables import create_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     folder = job_folder(spark, out_dir)
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = replace_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = create_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
@@ -83,6 +83,6 @@ def _recount(docs: DataFrame, changed: Column) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("out", help="folder for the result of every stage")
+    parser.add_argument("out", help="new folder for the result of every stage")
     arguments = parser.parse_args()
     run(build_session("corpus-pipeline"), arguments.data, arguments.out)
