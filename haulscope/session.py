@@ -28,7 +28,7 @@ _SESSION_DEFAULTS = {
 # Without this, a small cached result keeps the full shuffle width and is written as tiny files.
 _MERGE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
-_ABSURD_BYTES = 2**512
+_ABSURD_BYTES = 2**128
 
 
 def build_session(
@@ -99,10 +99,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     stored = rows.checkpoint()
     # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their
     # digits would multiply with every step, until planning takes longer than the work.
-    plan = stored._jdf
-    if plan.queryExecution().analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
+    execution = stored._jdf.queryExecution()
+    if execution.analyzed().stats().sizeInBytes() < _ABSURD_BYTES:
         return stored
-    return DataFrame(spark._jsparkSession.createDataFrame(plan.rdd(), plan.schema()), spark)
+    without_estimate = spark._jsparkSession.internalCreateDataFrame(
+        execution.toRdd(), stored._jdf.schema(), False
+    )
+    return DataFrame(without_estimate, spark)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

@@ -128,7 +128,7 @@ def test_a_loop_of_joins_does_not_blow_up_the_size_estimate(spark):
     rows = spark.range(3, numPartitions=1)
     for _ in range(6):
         rows = materialize(rows.join(rows, "id").join(rows, "id").join(rows, "id"))
-    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**512
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**128
     assert_rows(rows, [(0,), (1,), (2,)])
 
 
