@@ -50,16 +50,19 @@ def labelled_sample(
     has both counts as 1. If ``balanced``, each class has half of both bounds to itself.
     """
     strata = [[0], [1]] if balanced else [[0, 1]]
-    order = [F.xxhash64("doc_id"), "doc_id"]
+    draw = F.xxhash64("doc_id")
     usable = (
         labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("double").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("label").cast("int")).alias("label"))
     )
-    drawn = usable.limit(0)
+    counts = dict(usable.groupBy("label").count().collect())
+    drawn, seats = usable.limit(0), max_rows // len(strata)
     for stratum in strata:
-        members = usable.where(F.col("label").isin(stratum))
-        drawn = drawn.union(members.orderBy(*order).limit(max_rows // len(strata)))
+        # Only the lowest hashes stand a chance, so no others travel to the task that picks.
+        chance = (2 * seats + 100) / (sum(counts.get(label, 0) for label in stratum) + 1)
+        members = usable.where(F.col("label").isin(stratum) & (draw / 2.0**64 + 0.5 < chance))
+        drawn = drawn.union(members.orderBy(draw, "doc_id").limit(seats))
 
     room = max_bytes // len(strata)
     size = F.octet_length("text")
@@ -75,7 +78,7 @@ def labelled_sample(
         .toArrow()
         .sort_by("draw")
     )
-    share = usable.agg(F.avg("label")).first()[0] or 0.0
+    share = counts.get(1, 0) / max(sum(counts.values()), 1)
     return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.float32), share)
 
 

@@ -1,4 +1,4 @@
-"""The corpus pipeline on planted cases, and every query on empty tables. All texts are made up."""
+"""The corpus pipeline on planted cases, and every query on empty tables. Texts are made up."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from haulscope.llm import queries
 from tests.llm.corpus import (
+    SCHEMAS,
     assert_clashing_columns_intact,
     prose,
     split,
@@ -83,3 +84,9 @@ def test_a_run_stores_every_stage(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("job", QUERIES)
 def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", QUERIES)
+def test_tables_of_nothing_but_nulls_do_not_fail(spark, tmp_path, job):
+    folder = write_corpus(tmp_path, **dict.fromkeys(SCHEMAS, [(None,), (None,), (1,)]))
+    assert len(job(spark, folder).collect()) <= 3
