@@ -32,8 +32,10 @@ from haulscope.llm.tasks import in_portions
 from haulscope.llm.words import Words, hashes_of, offsets_of, scrambled
 from haulscope.session import shuffle_width
 
-# One bucket of hashes for so much text keeps a bucket at about a million occurrences.
-_TEXT_BYTES_PER_BUCKET = 8 * 1024 * 1024
+# The text per bucket of hashes. More would strain a task, and less would make needlessly many
+# parcels. In between, there are enough buckets to keep all partitions busy.
+_MOST_BYTES_PER_BUCKET = 8 * 1024 * 1024
+_LEAST_BYTES_PER_BUCKET = 512 * 1024
 
 # How occurrences travel, packed per bucket. The bucket comes from one half of a 128-bit hash and
 # the key from the other. A place is a word position, below a hash that tells apart rows with one
@@ -68,7 +70,8 @@ def remove_repeated_passages(
     text_if_hit = F.when(F.col("places").isNotNull(), text).alias("text")
 
     text_bytes = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(2 * shuffle_width(docs.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
+    worthwhile = min(2 * shuffle_width(docs.sparkSession), text_bytes // _LEAST_BYTES_PER_BUCKET)
+    buckets = max(1, worthwhile, text_bytes // _MOST_BYTES_PER_BUCKET)
 
     anchors = (
         rows.where(F.col("doc_id").isNotNull())
