@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
+from haulscope.models.corridors import trip_shapes
 from haulscope.plans import (
     activity,
     delays,
     geocoding,
     maps,
+    relief,
     routes,
     scores,
     tracks,
@@ -84,3 +86,16 @@ def test_a_clock_reset_to_1970_adds_one_narrow_range_to_the_scan(spark, sample_d
     [pushed] = re.findall("PushedFilters:.*", plan)
     bounds = re.findall(r"\d{4}-\d\d-\d\d", pushed)
     assert bounds == ["1970-01-01", "1970-01-02", "2024-03-02", "2024-03-04"]
+
+
+@pytest.mark.parametrize(("compute", "scans"), [(trip_shapes, 1), (relief.find_relief, 2)])
+def test_the_history_is_not_read_over_and_over(spark, awkward_dir, compute, scans):
+    history, seen = load_history(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    compute(history.mapInArrow(tally, history.schema)).toArrow()
+    assert 0 < seen.value <= scans * history.count()
