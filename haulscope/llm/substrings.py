@@ -90,8 +90,10 @@ def remove_repeated_passages(
         return pa.concat_arrays([_spans_under_windows(batch, window) for batch in batches])
 
     repeats = _matching_places(windows, buckets, _WINDOW, _is_later)
+    # Otherwise a caller's filter on the result would run it again, in a second Python worker.
+    only_once = covered_spans.asNondeterministic()
     marked = rows.join(repeats, "doc_id", "left").select(
-        "row", covered_spans(F.struct(variant, text_if_hit, "places")).alias("spans")
+        "row", only_once(F.struct(variant, text_if_hit, "places")).alias("spans")
     )
     spans = F.col("spans")
     return unpacked(marked, text=without_spans(text, spans), **{spans_column: spans})

@@ -98,6 +98,11 @@ def test_the_sample_matches_sql_and_its_texts_are_shuffled_once(spark, sample_di
     assert "ReusedExchange" in plan_of(result)
 
 
+def test_a_filter_on_the_result_does_not_find_the_spans_again(spark):
+    cut = remove_repeated_passages(frame(spark, "documents", [(1, "a")]))
+    assert plan_of(cut.where("text != ''")).count(") ArrowEvalPython") == 1
+
+
 def test_a_period_longer_than_the_window_is_refused(spark):
     with pytest.raises(ValueError, match="period"):
         rows_of(remove_repeated_passages(frame(spark, "documents", []), 5, 6))
