@@ -42,8 +42,13 @@ _SEARCH_STEPS = (100, 200)
 _WINDOWS_PER_CLASS = 32
 _REPETITIVE_WINDOWS = 8
 _INPUT_RATE = 0.03
+
+# A telltale word is taken to occur in clean texts at this fraction of their usual share.
 _RARITY = 0.05
-_COUNTING_BYTES = 1024 * 1024
+
+# Work is done in pieces of these sizes, to keep its arrays small.
+_COUNTING_BYTES = 512 * 1024
+_SPELLING_BYTES = 64 * 1024
 _WINDOWS_AT_ONCE = 256
 
 ToxicityModel = Callable[[pa.Array], np.ndarray]
@@ -62,7 +67,9 @@ def train_toxicity(
     labels are ignored and repeated rows count once. If a class is missing there is nothing to
     learn, and every text scores the only label seen, or 0 if there is none.
     """
-    return fit_network(labelled_sample(docs, labels, max_rows, max_bytes, balanced=True), seed)
+    model = fit_network(labelled_sample(docs, labels, max_rows, max_bytes, balanced=True), seed)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
@@ -248,21 +255,24 @@ def fit_network(sample: Sample, seed: int = 0) -> ToxicityModel:
 
 def _count_features(sample: Sample) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The most widespread words, and the texts per class of each such word and of each n-gram."""
-    windows = _Windows(sample.texts)
-    words = windows.words
-    word_counts = _texts_per_class(words.owners, words.codes, sample.labels, len(words.vocabulary))
-    short = np.flatnonzero(pc.binary_length(words.vocabulary).to_numpy() <= _MAX_KNOWN_WORD_BYTES)
+    tallies, gram_counts = [], np.zeros((2, 2**_GRAM_TABLE_BITS), np.int64)
+    for part in portions(sample.texts, _COUNTING_BYTES):
+        windows, labels = _Windows(sample.texts[part]), sample.labels[part]
+        words = windows.words
+        texts = _texts_per_class(words.owners, words.codes, labels, len(words.vocabulary))
+        tallies.append((words.vocabulary, texts.astype(np.int32)))
+        grams, counts = windows.grams_of(words.codes)
+        owners = np.repeat(words.owners, counts)
+        gram_counts += _texts_per_class(owners, grams, labels, 2**_GRAM_TABLE_BITS)
+
+    vocabularies, texts = zip(*tallies)
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    word_counts = np.array([np.bincount(merged.indices.to_numpy(), n) for n in np.hstack(texts)])
+    short = np.flatnonzero(pc.binary_length(merged.dictionary).to_numpy() <= _MAX_KNOWN_WORD_BYTES)
     clean, toxic = word_counts[:, short]
     known = short[np.lexsort((-toxic, -clean - toxic))[:_MAX_KNOWN_WORDS]]
-
-    gram_counts = np.zeros((2, 2**_GRAM_TABLE_BITS), np.int64)
-    for part in portions(sample.texts, _COUNTING_BYTES):
-        span = slice(words.offsets[part.start], words.offsets[part.stop])
-        grams, counts = windows.grams_of(words.codes[span])
-        owners = np.repeat(words.owners[span], counts)
-        gram_counts += _texts_per_class(owners, grams, sample.labels, 2**_GRAM_TABLE_BITS)
     with_unknown = np.pad(word_counts[:, known], ((0, 0), (0, 1)))
-    return words.vocabulary.take(known), with_unknown, gram_counts
+    return merged.dictionary.take(known), with_unknown, gram_counts
 
 
 def _evidence(counts: np.ndarray, left_out: int | None) -> np.ndarray:
@@ -293,13 +303,16 @@ def _character_grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     An n-gram begins at every byte that is followed by a few more, and ends with its word at latest.
     """
     space, nothing = pa.scalar(" ", vocabulary.type), pa.scalar("", vocabulary.type)
-    letters, offsets = spelled_out(pc.binary_join_element_wise(space, vocabulary, space, nothing))
-    counts = np.maximum(np.diff(offsets) - min(_GRAM_BYTES) + 1, 1)
-    starts = np.repeat(offsets[:-1], counts) + counting_within(counts)
-    left = np.repeat(offsets[1:], counts) - starts
-    eight_bytes = np.ndarray(len(letters), ">u8", np.pad(letters, (0, 8)), strides=(1,))[starts]
-    grams = np.empty((len(starts), len(_GRAM_BYTES)), np.int32)
-    for column, size in enumerate(_GRAM_BYTES):
-        packed = eight_bytes >> (64 - 8 * np.minimum(left, size)).astype(np.uint64)
-        grams[:, column] = scrambled(packed) >> np.uint64(64 - _GRAM_TABLE_BITS)
-    return grams.ravel(), offsets_of(counts) * len(_GRAM_BYTES)
+    spaced = pc.binary_join_element_wise(space, vocabulary, space, nothing)
+    counts = np.maximum(pc.binary_length(spaced).to_numpy() - min(_GRAM_BYTES) + 1, 1)
+    rows = offsets_of(counts)
+    grams = np.empty((rows[-1], len(_GRAM_BYTES)), np.int32)
+    for part in portions(spaced, _SPELLING_BYTES):
+        letters, offsets = spelled_out(spaced[part])
+        starts = np.repeat(offsets[:-1], counts[part]) + counting_within(counts[part])
+        left = np.repeat(offsets[1:], counts[part]) - starts
+        eight_bytes = np.ndarray(len(letters), ">u8", np.pad(letters, (0, 8)), strides=(1,))[starts]
+        for column, size in zip(grams[rows[part.start] : rows[part.stop]].T, _GRAM_BYTES):
+            packed = eight_bytes >> (64 - 8 * np.minimum(left, size)).astype(np.uint64)
+            column[:] = scrambled(packed) >> np.uint64(64 - _GRAM_TABLE_BITS)
+    return grams.ravel(), rows * len(_GRAM_BYTES)

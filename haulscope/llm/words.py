@@ -29,6 +29,9 @@ class Words:
         is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
         encoded = pieces.flatten().filter(is_word).dictionary_encode()
         offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
+        # Arrow's allocator would hold on to this room, while NumPy's asks for more.
+        del pieces
+        pa.default_memory_pool().release_unused()
         return cls(encoded.dictionary, encoded.indices.to_numpy().astype(np.intp), offsets)
 
     @cached_property

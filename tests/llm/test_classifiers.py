@@ -93,6 +93,10 @@ def test_characters_reveal_spellings_that_training_never_saw(toxicity_model):
     assert scores[1] > 0.5 and scores[2:].min() > 10 * scores[0]
 
 
+def test_a_harmless_word_stays_harmless_however_often_it_is_repeated(toxicity_model):
+    assert toxicity_model(pa.array([f"w{n} " * 100 for n in range(300)])).max() < 0.5
+
+
 def test_toxic_rows_go_however_long_and_odd_rows_stay(spark, toxicity_model):
     clean = [(1, None), (2, ""), (3, "!!! ..."), (None, "w1"), (4, "x" * 10**6), (2, "")]
     clean.append((5, plain(1000, 100_000)))
