@@ -23,11 +23,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulscope.llm.columns import SPANS, unpacked, whole_row, without_spans
+from haulscope.llm.parcels import PARCELS, Post
 from haulscope.llm.tasks import in_portions
 from haulscope.llm.words import Words, hashes_of, offsets_of, scrambled
 from haulscope.session import shuffle_width
@@ -37,12 +37,12 @@ from haulscope.session import shuffle_width
 _MOST_BYTES_PER_BUCKET = 8 * 1024 * 1024
 _LEAST_BYTES_PER_BUCKET = 512 * 1024
 
-# How occurrences travel, packed per bucket. The bucket comes from one half of a 128-bit hash and
-# the key from the other. A place is a word position, below a hash that tells apart rows with one
-# id. Anchors only nominate candidates, so the lower half of key and place is enough for them.
-_WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("place", "<i8")])
-_ANCHOR = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("place", "<u4")])
-_PARCELS = "bucket long, is_settled boolean, parcel binary"
+# How occurrences travel. The bucket comes from one half of a 128-bit hash and the key from the
+# other. A place is a word position, below a hash that tells apart rows with one id. Anchors only
+# nominate candidates, so the lower half of key and place is enough for them.
+_COMMON_FIELDS = [("bucket", "<u4"), ("settled", "?"), ("doc_id", "<i8")]
+_WINDOW = np.dtype([*_COMMON_FIELDS, ("key", "<u8"), ("place", "<i8")])
+_ANCHOR = np.dtype([*_COMMON_FIELDS, ("key", "<u4"), ("place", "<u4")])
 
 _Test = Callable[[np.ndarray], np.ndarray]
 
@@ -72,16 +72,17 @@ def remove_repeated_passages(
     text_bytes = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
     worthwhile = min(2 * shuffle_width(docs.sparkSession), text_bytes // _LEAST_BYTES_PER_BUCKET)
     buckets = max(1, worthwhile, text_bytes // _MOST_BYTES_PER_BUCKET)
+    anchor_post, window_post = Post(_ANCHOR, buckets), Post(_WINDOW, buckets)
 
     anchors = (
         rows.where(F.col("doc_id").isNotNull())
         .select("doc_id", F.hash(text).alias("variant"), text)
-        .mapInArrow(partial(_send_anchors, cover, buckets), _PARCELS)
+        .mapInArrow(partial(_send_anchors, cover, anchor_post), PARCELS)
     )
     windows = (
-        rows.join(_matching_places(anchors, buckets, _ANCHOR, _is_shared), "doc_id", "left")
+        rows.join(_matching_places(anchors, anchor_post, _is_shared), "doc_id", "left")
         .select("doc_id", variant, text_if_hit, "places")
-        .mapInArrow(partial(_send_extensions, cover, buckets), _PARCELS)
+        .mapInArrow(partial(_send_extensions, cover, window_post), PARCELS)
     )
 
     @F.arrow_udf(SPANS)
@@ -89,7 +90,7 @@ def remove_repeated_passages(
         batches = in_portions([pa.RecordBatch.from_struct_array(hits)])
         return pa.concat_arrays([_spans_under_windows(batch, window) for batch in batches])
 
-    repeats = _matching_places(windows, buckets, _WINDOW, _is_later)
+    repeats = _matching_places(windows, window_post, _is_later)
     # Otherwise a caller's filter on the result would run it again, in a second Python worker.
     only_once = covered_spans.asNondeterministic()
     marked = rows.join(repeats, "doc_id", "left").select(
@@ -151,19 +152,19 @@ class _Cover:
 
 
 def _send_anchors(
-    cover: _Cover, buckets: int, batches: Iterator[pa.RecordBatch]
+    cover: _Cover, post: Post, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches):
-        yield _parcels(batch, cover.anchors(Words.of(batch["text"])), buckets, _ANCHOR, _is_shared)
+        yield _send(post, batch, cover.anchors(Words.of(batch["text"])), _is_shared)
 
 
 def _send_extensions(
-    cover: _Cover, buckets: int, batches: Iterator[pa.RecordBatch]
+    cover: _Cover, post: Post, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batch.drop_null() for batch in batches):
         words = Words.of(batch["text"])
         shared = cover.anchors(words).equal_to_any(_flagged(words, *_places_of(batch)))
-        yield _parcels(batch, cover.extensions(words, shared), buckets, _WINDOW, _is_later)
+        yield _send(post, batch, cover.extensions(words, shared), _is_later)
 
 
 def _spans_under_windows(batch: pa.RecordBatch, window: int) -> pa.Array:
@@ -181,74 +182,48 @@ def _spans_under_windows(batch: pa.RecordBatch, window: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(opens)[words.offsets], spans)
 
 
-def _parcels(
-    batch: pa.RecordBatch, runs: _Runs, buckets: int, layout: np.dtype, matches: _Test
-) -> pa.RecordBatch:
-    """The runs that must still meet their equals, and those already settled as matches.
-
-    A run counts once per text. Settled runs need no company, so they are dealt out by document.
-    """
+def _send(post: Post, batch: pa.RecordBatch, runs: _Runs, matches: _Test) -> pa.RecordBatch:
+    """The runs that must still meet their equals, and those that match already; once per text."""
     texts = runs.words.owners[runs.starts]
     variants = batch["variant"].to_numpy().astype(np.int64)[texts]
-    found = np.empty(len(texts), _WINDOW)
+    found = np.zeros(len(texts), _WINDOW)
+    found["bucket"] = runs.bucket_hashes % np.uint64(post.buckets)
     found["key"] = runs.keys
     found["doc_id"] = batch["doc_id"].to_numpy()[texts]
     found["place"] = variants << 32 | runs.words.positions[runs.starts]
     text_hashes = scrambled(found["doc_id"].astype("u8")) + variants.astype("u8")
-    is_first = ~pd.Index(scrambled(text_hashes) + runs.keys).duplicated()
-    found = found[is_first]
+    found = found[~pd.Index(scrambled(text_hashes) + runs.keys).duplicated()]
+    return post.send(np.append(found[~_is_later(found)], _settled(found[matches(found)], post)))
 
-    is_open = ~_is_later(found)
-    still_open, settled = (found[chosen].astype(layout) for chosen in (is_open, matches(found)))
-    hashes = runs.bucket_hashes[is_first][is_open]
-    return pa.concat_batches([_deal(still_open, hashes, buckets), _deal(settled, None, buckets)])
 
+def _settled(hits: np.ndarray, post: Post) -> np.ndarray:
+    """Matches need no more company, so they drop their key and go to their document's bucket."""
+    hits = _by_document(hits)
+    hits["settled"], hits["key"] = True, 0
+    hits["bucket"] = (scrambled(hits["doc_id"].astype("u8")) >> 32) % np.uint64(post.buckets)
+    return hits
 
-def _deal(found: np.ndarray, hashes: np.ndarray | None, buckets: int) -> pa.RecordBatch:
-    """One parcel per bucket of ``hashes``. Without these, the runs are settled and go by document.
 
-    A parcel holds all first bytes, then all second bytes, and so on, which compresses far better.
-    """
-    is_settled = hashes is None
-    if is_settled:
-        found["key"], hashes = 0, scrambled(found["doc_id"].astype("u8")) >> np.uint64(32)
-    targets = (hashes % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(targets, kind="stable")
-    used, starts = np.unique(targets[order], return_index=True)
-    planes = found[order].view(np.uint8).reshape(-1, found.itemsize).T
-    parcels = [zstandard.compress(part.tobytes(), 1) for part in np.hsplit(planes, starts)[1:]]
-    columns = [used, np.full(len(used), is_settled), pa.array(parcels, pa.binary())]
-    return pa.record_batch(columns, ["bucket", "is_settled", "parcel"])
-
-
-def _unpack(parcels: pa.Table, layout: np.dtype) -> np.ndarray:
-    parts = [b"", *map(zstandard.decompress, parcels["parcel"].to_pylist())]
-    planes = [np.frombuffer(part, np.uint8).reshape(layout.itemsize, -1) for part in parts]
-    return np.frombuffer(np.hstack(planes).T.tobytes(), layout)
-
-
-def _matching_places(
-    parcels: DataFrame, buckets: int, layout: np.dtype, matches: _Test
-) -> DataFrame:
-    """``doc_id`` and the ``places`` of its runs that pass the test among those of all documents."""
+def _by_document(hits: np.ndarray) -> np.ndarray:
+    return hits[np.argsort(hits["doc_id"], kind="stable")]
+
 
-    def by_document(hits: np.ndarray) -> np.ndarray:
-        return hits[np.argsort(hits["doc_id"], kind="stable")]
+def _matching_places(parcels: DataFrame, post: Post, matches: _Test) -> DataFrame:
+    """``doc_id`` and the ``places`` of its runs that pass the test among those of all documents."""
 
-    def compare(bucket: pa.Table) -> pa.Table:
-        settled = _unpack(bucket.filter(bucket["is_settled"]), layout)
-        still_open = _unpack(bucket.filter(pc.invert(bucket["is_settled"])), layout)
-        hits = by_document(np.concatenate([settled, still_open[matches(still_open)]]))
-        return pa.table(_deal(hits, None, buckets))
+    def compare(found: np.ndarray) -> pa.RecordBatch:
+        still_open = found[~found["settled"]]
+        hits = np.append(found[found["settled"]], still_open[matches(still_open)])
+        return post.send(_settled(hits, post))
 
-    def gather(bucket: pa.Table) -> pa.Table:
-        hits = by_document(_unpack(bucket, layout))
+    def gather(hits: np.ndarray) -> pa.RecordBatch:
+        hits = _by_document(hits)
         doc_ids, counts = np.unique(hits["doc_id"], return_counts=True)
         places = pa.ListArray.from_arrays(offsets_of(counts), hits["place"].astype(np.int64))
-        return pa.table({"doc_id": doc_ids, "places": places})
+        return pa.record_batch({"doc_id": doc_ids, "places": places})
 
-    hits = parcels.groupBy("bucket").applyInArrow(compare, _PARCELS)
-    return hits.groupBy("bucket").applyInArrow(gather, "doc_id long, places array<long>")
+    hits = post.deliver(parcels, compare, PARCELS)
+    return post.deliver(hits, gather, "doc_id long, places array<long>")
 
 
 def _is_later(found: np.ndarray) -> np.ndarray:
