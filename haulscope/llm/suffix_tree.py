@@ -37,6 +37,9 @@ from haulscope.sources.tables import create_table
 _END = 0
 _NOT_FREQUENT = -1
 
+# A walk holds many arrays with an entry per token, so it takes less text at a time than usual.
+_PORTION_BYTES = 1024 * 1024
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -235,7 +238,7 @@ def _count_sequences(
     fetch_levels: Callable[[], Sequence[_Level]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     levels = fetch_levels()
-    for batch in in_portions(batches):
+    for batch in in_portions(batches, _PORTION_BYTES):
         walk = _Walk(batch["text"])
         if levels:
             walk.descend(levels)
@@ -251,7 +254,7 @@ def _walk_texts(
 ) -> Iterator[pa.RecordBatch]:
     levels, lifts = fetch_model()
     lifts_or_zero = np.append(lifts, 0)
-    for batch in in_portions(batches):
+    for batch in in_portions(batches, _PORTION_BYTES):
         walk = _Walk(batch["text"])
         gains = walk.descend(levels)
         is_rare = walk.is_token & (walk.tokens == _NOT_FREQUENT)

@@ -22,9 +22,11 @@ def portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*starts.tolist(), len(texts)]))
 
 
-def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold a few megabytes of ``text`` each."""
-    return (batch[part] for batch in batches for part in portions(batch["text"]))
+def in_portions(
+    batches: Iterable[pa.RecordBatch], size: int = _PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about ``size`` bytes of ``text`` each."""
+    return (batch[part] for batch in batches for part in portions(batch["text"], size))
 
 
 def shipped[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
