@@ -30,6 +30,9 @@ from haulscope.operators.graph import connected_components
 from haulscope.operators.skew import Lookup
 from haulscope.session import materialize, materialize_measured, shuffle_width
 
+TILE_SIZE = 4096
+POOL_SIZE = 2**16
+
 _SEED = 42
 
 # So many differences are computed at once, which keeps them in the processor's cache.
@@ -41,8 +44,8 @@ def simhash_groups(
     docs: DataFrame,
     shingle: int = 3,
     radius: int = 3,
-    tile_size: int = 4096,
-    pool_size: int = 2**16,
+    tile_size: int = TILE_SIZE,
+    pool_size: int = POOL_SIZE,
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``docs``.
 
@@ -55,20 +58,7 @@ def simhash_groups(
     the group has no id at all. Other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", simhash("text", shingle).alias("fingerprint")))
-    distinct, count = materialize_measured(
-        prints.groupBy("fingerprint").agg(
-            F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-        ),
-        F.count("*"),
-    )
-    pooled = distinct.select("fingerprint", _pools(count, radius, pool_size).alias("pool"))
-    roots = connected_components(_links(pooled, radius, tile_size))
-
-    members = materialize(
-        distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-            *distinct.columns, F.coalesce("component", "fingerprint").alias("root")
-        )
-    )
+    members = materialize(_members(prints, "doc_id", radius, tile_size, pool_size))
     groups = members.groupBy("root").agg(
         F.min("first_id").alias("component_id"), F.sum("copies").alias("size")
     )
@@ -83,20 +73,24 @@ def simhash_groups(
 def drop_near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Of each group of :func:`simhash_groups`, the document with the smallest id, unchanged.
 
-    An id stands for one document: of rows that share it, the one whose text sorts first stays.
-    Rows without an id are not judged, and stay.
+    Rows that share an id are each judged by their own text, and a repeated row stays once. If that
+    id has several texts in one group, their hashes decide. Rows without an id are not judged, and
+    stay.
     """
-    groups = simhash_groups(docs, shingle, radius)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    same_id = Window.partitionBy("doc_id").orderBy("row.text")
+    has_id = F.col("doc_id").isNotNull()
+    identity = F.when(has_id, F.struct("doc_id", F.xxhash64("text"))).alias("identity")
+    prints = docs.select(identity, simhash("text", shingle).alias("fingerprint"))
+    members = _members(prints, "identity", radius, TILE_SIZE, POOL_SIZE)
+    firsts = materialize(members.groupBy("root").agg(F.min("first_id").alias("identity")))
+    repeats = Window.partitionBy("identity").orderBy("identity")
     return (
-        docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", whole_row())
-        .withColumn("copy", F.row_number().over(same_id))
+        docs.where(has_id)
+        .select(identity, whole_row())
+        .withColumn("copy", F.row_number().over(repeats))
         .where("copy = 1")
-        .join(firsts, "doc_id", "left_semi")
+        .join(firsts, "identity", "left_semi")
         .select("row.*")
-        .union(docs.where(F.col("doc_id").isNull()))
+        .union(docs.where(~has_id))
     )
 
 
@@ -136,6 +130,23 @@ def _fingerprints(words: Words, shingle: int) -> np.ndarray:
     return np.packbits(np.hstack(margins) > 0, axis=1, bitorder="little").view("<i8").ravel()
 
 
+def _members(
+    prints: DataFrame, id_column: str, radius: int, tile_size: int, pool_size: int
+) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first_id``, ``copies`` and its group's ``root``."""
+    distinct, count = materialize_measured(
+        prints.groupBy("fingerprint").agg(
+            F.min(id_column).alias("first_id"), F.count("*").alias("copies")
+        ),
+        F.count("*"),
+    )
+    pooled = distinct.select("fingerprint", _pools(count, radius, pool_size).alias("pool"))
+    roots = connected_components(_links(pooled, radius, tile_size))
+    return distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        *distinct.columns, F.coalesce("component", "fingerprint").alias("root")
+    )
+
+
 def _pools(count: int, radius: int, pool_size: int) -> Column:
     """One row for each pool of a fingerprint. Pools are only used where they save comparisons."""
     fields = radius + 1

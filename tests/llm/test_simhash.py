@@ -81,3 +81,10 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     rows = rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     expected = [(n, f"{bits:016x}", group) for n, bits, group in groups_by_brute_force(rows)]
     assert_rows(near_copy_groups(spark, sample_dir), expected)
+
+
+def test_an_id_with_several_texts_costs_no_group_its_survivor(spark):
+    copied, distinct = sorted(prose(seed, 60) for seed in (1, 2))
+    rows = [(1, copied), (5, copied), (5, distinct), (5, distinct), (7, distinct)]
+    kept = drop_near_copies(frame(spark, "documents", rows))
+    assert_rows(kept.select("doc_id", "text"), [(1, copied), (5, distinct)])
