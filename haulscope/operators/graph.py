@@ -7,7 +7,7 @@ and checkpoints as it goes, so that plans stay short and a lost executor costs a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.operators.skew import Lookup, broadcast_if_small
+from haulscope.operators.skew import Lookup, salted_join, store_and_measure
 from haulscope.session import materialize_measured
 
 _PATH_STEPS_PER_CHECKPOINT = 4
@@ -46,7 +46,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """
     moves = edges.select("source", "target", F.col("cost").alias("added"), F.lit(1).alias("leg"))
     stays = _nodes(edges).selectExpr("node AS source", "node AS target", "0D AS added", "0 AS leg")
-    links = broadcast_if_small(moves.unionByName(stays))
+    links = _Links(moves.unionByName(stays))
 
     best = origins.selectExpr(
         "origin", "origin AS node", "0D AS cost", "0 AS legs", "1 AS improved"
@@ -56,8 +56,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
         for _ in range(_PATH_STEPS_PER_CHECKPOINT):
             offer = "struct(cost + added AS cost, legs + leg AS legs, leg AS improved)"
             best = (
-                best.withColumnRenamed("node", "source")
-                .join(links, "source")
+                links.leaving(best.withColumnRenamed("node", "source"))
                 .where("improved >= leg")
                 .groupBy("origin", F.col("target").alias("node"))
                 .agg(F.min(F.expr(offer)).alias("offer"))
@@ -75,20 +74,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     r, every mass is within a relative r of the exact one, and every score within about 2r. So
     ``tolerance`` bounds the relative error of each single score.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    moves = edges.join(outflow, "source").selectExpr(
+    outflow = Lookup(edges.groupBy("source").agg(F.sum("weight").alias("outflow")), ["source"])
+    moves = outflow.attach(edges, "inner").selectExpr(
         "source", "target", f"{damping}D * weight / outflow AS share"
     )
     # A link without a share keeps each node in the table and remembers its mass of a step ago.
     stays = _nodes(edges).selectExpr("node AS source", "node AS target", "double(NULL) AS share")
-    links = broadcast_if_small(moves.unionByName(stays))
+    links = _Links(moves.unionByName(stays))
 
-    masses = links.where("share IS NULL").select("source", F.lit(1 / (1 - damping)).alias("mass"))
+    nodes = links.stored.where("share IS NULL")
+    masses = nodes.select("source", F.lit(1 / (1 - damping)).alias("mass"))
     miss = float("inf")
     while miss and miss > tolerance / (2 + tolerance):
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             masses = (
-                masses.join(links, "source")
+                links.leaving(masses)
                 .groupBy(F.col("target").alias("source"))
                 .agg(
                     F.expr("1 + coalesce(sum(mass * share), 0) AS mass"),
@@ -101,6 +101,19 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     return masses.select(F.col("source").alias("node"), (F.col("mass") / total).alias("score"))
 
 
+class _Links:
+    """Edges that a loop joins again and again: broadcast if they fit, and else with hubs split."""
+
+    def __init__(self, edges: DataFrame):
+        self.stored, self._broadcasts = store_and_measure(edges)
+
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """Each edge beside the few rows that ``nodes`` has for its ``source``."""
+        if self._broadcasts == 1:
+            return nodes.join(F.broadcast(self.stored), "source")
+        return salted_join(self.stored, nodes, ["source"], identity=["source", "target"])
+
+
 def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 

@@ -89,12 +89,6 @@ def fits_broadcast(spark: SparkSession, values: int, text_bytes: int = 0) -> boo
     return values * _BYTES_PER_VALUE + text_bytes <= setting(spark, MAX_BROADCAST_BYTES)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, and mark them for broadcast joins if they prove to be small enough."""
-    stored, broadcasts = store_and_measure(rows)
-    return F.broadcast(stored) if broadcasts == 1 else stored
-
-
 class Lookup:
     """A table with few rows per key, computed once and measured before anything is joined to it.
 

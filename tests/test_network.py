@@ -16,7 +16,9 @@ from haulscope.plans.network import (
     score_places,
 )
 from haulscope.plans.trips_sql import LANES_SQL
+from haulscope.session import overridden
 from tests.comparison import assert_rows, rows_of, run_sql
+from tests.test_without_broadcasts import NO_BROADCASTS
 
 LANE_COLUMNS = (
     "origin_place_id bigint, destination_place_id bigint, trips bigint, median_seconds double"
@@ -82,6 +84,14 @@ def test_importance_on_odd_lanes(spark):
     assert_page_rank(score_places(spark.createDataFrame(ODD_LANES, LANE_COLUMNS)), ODD_LANES)
 
 
+def test_a_hub_in_a_network_too_large_to_broadcast(spark):
+    spokes = [(0, n, 1 + n % 7, float(n)) for n in range(1, 400)] + [(1, 399, 9, 2.0)]
+    lanes = spark.createDataFrame(spokes, LANE_COLUMNS)
+    with overridden(spark, NO_BROADCASTS):
+        assert_rows(fastest_paths(lanes), dijkstra(spokes))
+        assert_page_rank(score_places(lanes), spokes)
+
+
 def test_components_of_long_shuffled_chains(spark):
     nodes = Random(3).sample(range(-1000, 1000), 1200)
     chains = [nodes[:1000], nodes[1000:1198], nodes[1198:]]
