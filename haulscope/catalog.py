@@ -19,6 +19,7 @@ from haulscope.plans import (
     relief,
     replay,
     report,
+    retention,
     routes,
     scores,
     thinning,
@@ -28,7 +29,17 @@ from haulscope.plans import (
     uploads,
     waiting,
 )
-from haulscope.streaming import alerts, boards, incidents, intake, jams, monitor, scoring, windows
+from haulscope.streaming import (
+    alerts,
+    boards,
+    compaction,
+    incidents,
+    intake,
+    jams,
+    monitor,
+    scoring,
+    windows,
+)
 
 BATCH_JOBS = (
     activity.fleet_hourly_snapshot,
@@ -60,6 +71,7 @@ BATCH_JOBS = (
     relief.nearest_relief_asset,
     replay.csv_replay_job,
     report.batch_report_job,
+    retention.history_retention_job,
     routes.route_ranking,
     routes.route_ranking_cached,
     routes.route_ranking_smoothed,
@@ -95,6 +107,7 @@ STREAM_JOBS = (
     boards.route_ranking_stream,
     boards.serving_asset_scores,
     boards.top_delay_reasons_stream,
+    compaction.stream_output_compaction,
     incidents.alert_delay_join_stream,
     incidents.critical_assets_stream,
     incidents.stuck_escalation_stream,

@@ -15,6 +15,7 @@ from haulscope.plans.replay import run_replay
 from haulscope.plans.report import run_report
 from haulscope.plans.uploads import ingest_export, validate_upload
 from haulscope.session import build_session
+from haulscope.sources.batches import TARGET_FILE_BYTES
 from haulscope.sources.csv_export import (
     read_export,
     read_export_inferred,
@@ -23,6 +24,7 @@ from haulscope.sources.csv_export import (
 )
 from haulscope.sources.tables import table_path
 from haulscope.sources.topic import FolderTopic, KafkaTopic, Topic
+from haulscope.streaming.compaction import compact_table
 from haulscope.streaming.job import Feed
 
 _LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
@@ -100,6 +102,12 @@ def _replay(options: Namespace) -> None:
         KafkaTopic(*options.kafka).send(messages)
 
 
+def _compact(options: Namespace) -> None:
+    """Merge the small files of a stream's table, and print the folders that should now go."""
+    for folder in compact_table(_session(options), options.table, options.target_bytes):
+        print(folder)
+
+
 def _session(options: Namespace) -> SparkSession:
     name = f"haulscope {getattr(options, 'job', options.command)}"
     return build_session(name, options.master, dict(pair.split("=", 1) for pair in options.conf))
@@ -163,6 +171,10 @@ def _parser() -> ArgumentParser:
 
     command(_report).add_argument("--results", required=True, help="the folder of `refine`")
 
+    compact = command(_compact)
+    compact.add_argument("--table", required=True, help="a table in a stream job's folder")
+    compact.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
     ingest = command(_ingest, reads_csv=True)
     ingest.add_argument("--infer-schema", action="store_true", help="keep all columns, guess types")
 

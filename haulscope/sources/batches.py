@@ -1,55 +1,124 @@
-"""A Parquet table that grows by one numbered folder per load or micro-batch."""
+"""A Parquet table that grows by one numbered folder per load or micro-batch.
 
+Small folders can be merged into one that is named after its range, such as ``batch=0-359``. From
+the moment at which that name appears, it stands for all the folders within its range.
+"""
+
+import re
 from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import groupby
+from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulscope.sources.files import Files
+from haulscope.sources.files import Files, OwnFolders
 from haulscope.sources.tables import no_rows
 
-_FOLDER_PREFIX = "batch="
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+_FOLDER_NAME = re.compile(r"batch=(-?\d+)(?:-(\d+))?")
 
 
 def batch_folder(path: str, batch_id: int) -> str:
     """The folder for one batch of the table at ``path``."""
-    return f"{path}/{_FOLDER_PREFIX}{batch_id}"
+    return f"{path}/batch={batch_id}"
+
+
+@dataclass(frozen=True)
+class _Folder:
+    path: str
+    first: int
+    last: int
+    is_merged: bool
 
 
 class BatchTable:
     """Exactly-once appends: a batch that is run again after a failure replaces its own folder."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
+        self._files = Files(spark)
+        self._own = OwnFolders(spark)
         self._path = path
-        self._schema = StructType.fromDDL(schema)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batch_ids(self) -> set[int]:
-        """The numbers of the batches that have a folder."""
-        return {
-            int(name.removeprefix(_FOLDER_PREFIX))
-            for name in Files(self._spark).names_in(self._path)
-            if name.startswith(_FOLDER_PREFIX)
-        }
+        """The numbers of the batches that are stored."""
+        return {n for folder in self._current() for n in range(folder.first, folder.last + 1)}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the content of one batch."""
-        writer = rows.select(self._schema.names).write.mode("overwrite")
-        writer.parquet(batch_folder(self._path, batch_id))
+        """Make ``rows`` the content of one batch. A batch that has been merged is final."""
+        path = batch_folder(self._path, batch_id)
+        with self._own.creating(path):
+            rows.select(self._schema.names).write.mode("overwrite").parquet(path)
 
     def read_only(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of the given batches, without listing the files of any other."""
-        folders = [batch_folder(self._path, batch_id) for batch_id in batch_ids]
-        if not folders:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        """The rows of the given batches, none of them merged, without listing any other's files."""
+        return self._read([batch_folder(self._path, batch_id) for batch_id in batch_ids])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
-        if not self.batch_ids():
+        folders = [f for f in self._current() if before is None or f.first < before]
+        if before is not None and folders and folders[-1].last >= before:
+            raise ValueError(f"Batch {before} has been merged with earlier ones.")
+        return self._read([folder.path for folder in folders])
+
+    def file_count(self) -> int:
+        """How many data files :meth:`read` opens."""
+        return sum(len(self._files.data_sizes(folder.path)) for folder in self._current())
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, before: int | None = None) -> None:
+        """Merge neighbouring folders of small files into files of about ``target_bytes``.
+
+        Only batches below ``before`` take part; by default all but the newest, which a restart may
+        write again. A merged folder appears by renaming, so a stop at any point changes no row.
+        Replaced folders are removed if this object created them, and else are :meth:`obsolete`.
+        """
+        current = self._current()
+        settled = current[:-1] if before is None else [f for f in current if f.last < before]
+        sizes = {folder: self._files.data_sizes(folder.path) for folder in settled}
+
+        def has_small_files(folder: _Folder) -> bool:
+            return 2 * sum(sizes[folder]) <= target_bytes * len(sizes[folder])
+
+        for is_small, neighbours in groupby(settled, has_small_files):
+            run = list(neighbours)
+            if is_small and (len(run) > 1 or (len(sizes[run[0]]) > 1 and not run[0].is_merged)):
+                self._merge(run, ceil(sum(sum(sizes[folder]) for folder in run) / target_bytes))
+        for path in self.obsolete():
+            self._own.remove_if_own(path)
+
+    def obsolete(self) -> list[str]:
+        """The folders whose rows a merged one holds too. Their owner may remove them."""
+        return sorted(folder.path for folder in set(self._folders()) - set(self._current()))
+
+    def _merge(self, run: list[_Folder], file_count: int) -> None:
+        draft = f"{self._path}/_draft-{uuid4().hex}"
+        merged = f"{batch_folder(self._path, run[0].first)}-{run[-1].last}"
+        rows = self._read([folder.path for folder in run])
+        rows.coalesce(max(file_count, 1)).write.parquet(draft)
+        with self._own.creating(merged):
+            self._files.rename(draft, merged)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return no_rows(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(self._path)
-        if before is not None and "batch" in rows.columns:
-            rows = rows.where(F.col("batch") < before)
-        return rows.select(self._schema.names)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _folders(self) -> list[_Folder]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self._path)))
+        return [
+            _Folder(f"{self._path}/{name[0]}", int(name[1]), int(name[2] or name[1]), bool(name[2]))
+            for name in names
+        ]
+
+    def _current(self) -> list[_Folder]:
+        """The folders that lie within no other's range, in order."""
+        current: list[_Folder] = []
+        for folder in sorted(self._folders(), key=lambda f: (f.first, -f.last, not f.is_merged)):
+            if not current or folder.first > current[-1].last:
+                current.append(folder)
+        return current

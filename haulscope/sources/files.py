@@ -1,6 +1,7 @@
 """Small operations on any file system that Spark can reach: local, HDFS or an object store."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,12 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
+    def data_sizes(self, folder: str) -> list[int]:
+        """The bytes of each file in a folder that Spark would read as data."""
+        system, location = self._resolve(folder)
+        entries = system.listStatus(location)
+        return [e.getLen() for e in entries if not e.getPath().getName().startswith(("_", "."))]
+
     def create_folder(self, folder: str) -> str:
         """Make sure that a folder exists, and return its full name, with its file system's."""
         system, location = self._resolve(folder)
@@ -61,3 +68,25 @@ class Files:
     def _resolve(self, path: str):
         location = self._hadoop_path(path)
         return location.getFileSystem(self._configuration), location
+
+
+class OwnFolders(Files):
+    """Removes folders, but only those whose creation this very object has seen."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark)
+        self._created: set[str] = set()
+
+    @contextmanager
+    def creating(self, *folders: str) -> Iterator[None]:
+        """Own those of the folders that a ``with`` block writes and that were not there before."""
+        new = [folder for folder in folders if not self.exists(folder)]
+        yield
+        self._created.update(new)
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder from :meth:`creating`, and leave any other as it is."""
+        if folder in self._created:
+            system, location = self._resolve(folder)
+            system.delete(location, True)
+            self._created.remove(folder)

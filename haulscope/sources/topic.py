@@ -52,12 +52,14 @@ class FolderTopic:
     """Parquet files of messages, which may overlap in time.
 
     If they do not, and their modification times are in the same order, ``is_sorted`` saves a job
-    with a batch limit the sorting.
+    with a batch limit the sorting. That keeps the number of files, but ``min_sorted_files`` can
+    raise it, so that a few large files still give small batches.
     """
 
     path: str
     max_files_per_batch: int | None = None
     is_sorted: bool = False
+    min_sorted_files: int = 1
 
     @property
     def needs_sorting(self) -> bool:
@@ -73,7 +75,8 @@ class FolderTopic:
         return messages.withColumn("origin", F.col("_metadata.file_path"))
 
     def files_for(self, backlog: DataFrame) -> int:
-        return backlog.select("origin").distinct().count()
+        files = backlog.select("origin").distinct().count()
+        return max(files, self.min_sorted_files) if files else 0
 
     def arriving_after(self, backlog: DataFrame, micros: int) -> DataFrame:
         """Stored arrival times are facts, and stay as they are."""

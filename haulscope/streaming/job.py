@@ -105,6 +105,11 @@ class StreamJob:
         """A place in the job's folder."""
         return f"{self._folder}/{name}"
 
+    def next_batch(self, name: str) -> int:
+        """The number of a query's first micro-batch that is not committed, and may still change."""
+        commits = Files(self.spark).names_in(f"{self._checkpoint(name)}/commits")
+        return max((int(entry) + 1 for entry in commits if entry.isdigit()), default=0)
+
     def from_first_start(self, name: str, make: Callable[[], str]) -> str:
         """A text that is made on the job's first start, and read back on every later one."""
         files, path = Files(self.spark), self.path(f"first_start/{name}")
@@ -188,12 +193,10 @@ class StreamJob:
                 publish_closed_windows(rows.where(~is_bound).drop("arrived_at"), batch_id)
 
         def publish_open_windows() -> None:
-            commits = Files(self.spark).names_in(f"{self._checkpoint(name)}/commits")
-            last_batch = max((int(entry) for entry in commits if entry.isdigit()), default=None)
-            if last_batch is not None:
-                reader = self.spark.read.format("statestore").option("batchId", last_batch)
+            if next_batch := self.next_batch(name):
+                reader = self.spark.read.format("statestore").option("batchId", next_batch - 1)
                 rows = _state_as_rows(reader.load(self._checkpoint(name)), totals.schema)
-                publish(rows.withColumn("closed", F.lit(False)), last_batch + 1)
+                publish(rows.withColumn("closed", F.lit(False)), next_batch)
 
         if own_clock:
             self.each_batch(totals, name, publish_closed_windows)

@@ -1,6 +1,8 @@
 """The stream layer as a whole: the live monitor, and its rehearsal on a replayed CSV export."""
 
 import logging
+from collections.abc import Callable
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,19 +27,34 @@ from haulscope.streaming.windows import arrival_wait_totals, wall_clock_totals
 log = logging.getLogger(__name__)
 
 
+class MonitorTables(NamedTuple):
+    """What the monitor appends to."""
+
+    alerts: BatchTable
+    windows: BatchTable
+    rejected: BatchTable
+
+    @classmethod
+    def made_by(cls, table: Callable[[str, str], BatchTable]) -> Self:
+        """Open each of them with ``table(name, schema)``."""
+        return cls(
+            table("alerts", ALERT_SCHEMA),
+            table("wait_windows", WAIT_REPORT_SCHEMA),
+            table("dead_letters", f"{MESSAGE_SCHEMA}, reason string"),
+        )
+
+
 def start_monitor(
-    job: StreamJob, echo: int = 0, clock_seconds: int | None = None
-) -> tuple[BatchTable, BatchTable]:
-    """Start the alert branch and the window branch, and return their tables.
+    job: StreamJob, tables: MonitorTables, echo: int = 0, clock_seconds: int | None = None
+) -> None:
+    """Start the alert branch and the window branch.
 
     Each alert and window is also written as a line of text under ``report_lines``. The alert branch
     sets unusable messages aside in ``dead_letters``, which saves a third pass over the topic.
     Up to ``echo`` lines of each batch are logged too. Windows go by arrival time, unless
     ``clock_seconds`` gives their length on the job's own clock.
     """
-    alerts = job.table("alerts", ALERT_SCHEMA)
-    windows = job.table("wait_windows", WAIT_REPORT_SCHEMA)
-    rejected = job.table("dead_letters", f"{MESSAGE_SCHEMA}, reason string")
+    alerts, windows, rejected = tables
 
     def publish(rows: DataFrame, table: BatchTable, kind: str, line: Column, batch_id: int) -> None:
         lines = batch_folder(job.path(f"report_lines/kind={kind}"), batch_id)
@@ -66,7 +83,6 @@ def start_monitor(
     track_states(job, messages.withColumn("payload", rejected_payload), publish_alerts)
     totals = wall_clock_totals(job, clock_seconds) if clock_seconds else arrival_wait_totals(job)
     job.publish_windows(totals, "wait_windows", publish_windows, own_clock=bool(clock_seconds))
-    return alerts, windows
 
 
 def stream_monitor_job(
@@ -78,8 +94,9 @@ def stream_monitor_job(
 ) -> DataFrame:
     """Monitor the topic: traffic alerts, five-minute waiting averages, and their report lines."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        alerts, windows = start_monitor(job, echo)
-    return _report_rows(alerts, windows)
+        tables = MonitorTables.made_by(job.table)
+        start_monitor(job, tables, echo)
+    return _report_rows(tables.alerts, tables.windows)
 
 
 def stream_monitor_live_job(
@@ -92,8 +109,9 @@ def stream_monitor_live_job(
 ) -> DataFrame:
     """Monitor a live topic, reporting each window when the clock passes its end, even if idle."""
     with StreamJob(spark, data_dir, out_dir, feed) as job:
-        alerts, windows = start_monitor(job, echo, window_seconds)
-    return _report_rows(alerts, windows)
+        tables = MonitorTables.made_by(job.table)
+        start_monitor(job, tables, echo, window_seconds)
+    return _report_rows(tables.alerts, tables.windows)
 
 
 def replay_to_alerts_job(

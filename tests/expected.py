@@ -25,6 +25,8 @@ from haulscope.plans import (
     replay_sql,
     report,
     report_sql,
+    retention,
+    retention_sql,
     routes,
     routes_sql,
     scores,
@@ -86,6 +88,7 @@ TABLE_JOB_SQL = {
     relief.nearest_relief_asset: relief_sql.NEAREST_RELIEF_SQL,
     replay.csv_replay_job: replay_sql.REPLAYED_MESSAGES_SQL,
     report.batch_report_job: report_sql.REPORT_ROWS_SQL,
+    retention.history_retention_job: retention_sql.TOTALS_BY_TIER_SQL,
     routes.route_ranking: routes_sql.ROUTE_RANKING_SQL,
     routes.route_ranking_cached: routes_sql.CACHED_ROUTE_RANKING_SQL,
     routes.route_ranking_smoothed: routes_sql.SMOOTHED_ROUTE_RANKING_SQL,

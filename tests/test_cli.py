@@ -40,6 +40,13 @@ def test_every_job_is_documented():
     assert [name for name in JOBS if f"| `{name}` |" not in documented] == []
 
 
+def test_compact_names_the_folders_that_it_has_replaced(spark, run, tmp_path):
+    for batch_id in range(3):
+        spark.range(2).write.parquet(f"{tmp_path}/alerts/batch={batch_id}")
+    replaced = [f"{tmp_path}/alerts/batch={batch_id}" for batch_id in range(2)]
+    assert run("compact --table ~/alerts").split() == replaced
+
+
 def test_refine_then_report(run, tmp_path):
     (tmp_path / "settings.txt").write_text(f"--places={tmp_path}/places.parquet\n--radius-km=5")
     run("refine --raw ~/export.csv --out ~/refined @~/settings.txt")
