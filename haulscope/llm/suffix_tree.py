@@ -3,23 +3,23 @@
 Tokens are a text's words with A to Z in lower case, then one end mark. The mark also stands before
 the first word, as its context.
 
-The root predicts from the counts of all tokens, with additive smoothing. That vocabulary grows with
-the corpus and stays a distributed table. Below the root the tree grows one level per pass over all
-training texts. A context is a candidate if it is frequent, and it *lists* the next tokens that are
-frequent after it. It is retained if those predictions diverge from the ones of its suffix by more
-than they cost to describe. Listed tokens are smoothed towards the suffix, and the other tokens
-share what is left in the suffix's proportions, so every state's probabilities add up to one. Each
-token is scored by the longest retained suffix of what precedes it.
-
-"Frequent" means a share of at least ``min_share`` of all tokens, so a level has at most
-``1 / min_share`` entries at any corpus size, and may be broadcast. Scoring shuffles only the rare
-words, to meet their counts at the root.
+The root predicts from the counts of all tokens, with additive smoothing. Below the root the tree
+grows one level per pass over all training texts. A context *lists* the next tokens that follow it
+``min_count`` times, at any corpus size. It is retained if those predictions diverge from the ones
+of its suffix by more than they cost to describe. Listed tokens are smoothed towards the suffix, and
+the other tokens share what is left in the suffix's proportions, so every state's probabilities add
+up to one. Each token is scored by the longest retained suffix of what precedes it.
+
+Every level is a distributed table, with a 64-bit hash as the key of a sequence. Tasks get only the
+most frequent entries, and a Bloom filter that rules out absent ones. All others are shuffled, so
+the size of those broadcasts changes the cost but never a score.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial, reduce
 from math import ceil, log, log10
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -28,93 +28,88 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.llm.tasks import in_portions, shipped
-from haulscope.llm.words import Words, hashes_of, offsets_of
+from haulscope.llm.parcels import PARCELS, Post
+from haulscope.llm.tasks import in_portions, most_frequent, shipped
+from haulscope.llm.words import Words, counting_within, hashes_of, offsets_of, scrambled
 from haulscope.operators.skew import salted_join
-from haulscope.session import job_folder
+from haulscope.session import MAX_BROADCAST_BYTES, job_folder, setting, shuffle_width
 from haulscope.sources.tables import create_table
 
-_END = 0
-_NOT_FREQUENT = -1
+# No word is a space.
+_END = hashes_of(pa.array([" "]))[0]
 
 # A walk holds many arrays with an entry per token, so it takes less text at a time than usual.
 _PORTION_BYTES = 1024 * 1024
+_RECORDS_AT_ONCE = 2**19
+_BUCKETS_PER_PARTITION = 4
 
-
-@dataclass(frozen=True)
-class _Level:
-    """The frequent token sequences of one length, and what their contexts add to a log probability.
-
-    A key is a token's hash in the first level. Below, it is the number of the context in the level
-    above, beside the number of the last token in the first level.
-    """
-
-    keys: np.ndarray
-    listed_gains: np.ndarray
-    unlisted_gains: np.ndarray
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-    def numbers_of(self, keys: np.ndarray) -> np.ndarray:
-        return self._index.get_indexer(keys)
+_HEAD_ENTRIES = 2**20
+_FILTER_CELLS = 2**21
+_FILTER_SHIFTS = (0, 6, 12)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model. ``vocabulary`` has the ``count`` of every ``token``, as a 64-bit hash."""
+    """A trained model. ``weights`` has what each occurrence of a sequence adds to a text's score.
+
+    A token's ``lift`` is the log of how much likelier it is at the root than an unknown one, and
+    longer sequences have none. ``gain`` is what the deeper levels add. ``contexts`` has the
+    retained contexts of each length.
+    """
 
-    vocabulary: DataFrame
+    weights: DataFrame
+    contexts: tuple[DataFrame, ...]
     train_tokens: int
     distinct_tokens: int
     additive: float
-    frequent_counts: np.ndarray
-    levels: tuple[_Level, ...]
 
     def retained_contexts(self) -> list[int]:
         """How many contexts of one, two, ... tokens passed the divergence test."""
-        return [int(np.count_nonzero(level.unlisted_gains)) for level in self.levels[1:]]
+        return [level.count() for level in self.contexts]
 
 
 def train_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 1e-6,
     min_count: int = 3,
     additive: float = 0.1,
     prior_weight: float = 8.0,
 ) -> SuffixTree:
     """Learn contexts of up to ``max_depth`` tokens from every ``text``.
 
-    A sequence is frequent if it has ``min_share`` of all tokens and ``min_count`` occurrences.
+    Every sequence with ``min_count`` occurrences takes part in the divergence test.
     ``additive`` is added to every count at the root, including that of one unknown token. A suffix
     weighs as much as ``prior_weight`` occurrences of the context. Repeated rows count each time,
     and a null text counts as empty. Without any row, the model knows no token.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
-
-    def counted(levels: list[_Level]) -> DataFrame:
-        count_next_level = partial(_count_sequences, shipped(spark, levels))
-        counts = texts.mapInArrow(count_next_level, "token long, count long")
-        return counts.groupBy("token").agg(F.sum("count").alias("count"))
-
-    vocabulary = create_table(counted([]), job_folder(spark))
+    texts = docs.select("text")
+    counts = texts.mapInArrow(_count_tokens, "key long, count long")
+    vocabulary = _stored(counts.groupBy("key").agg(F.sum("count").alias("count")))
     total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-    def frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = counts.where(F.col("count") >= max(min_count, ceil(min_share * total)))
-        rows = rows.toArrow().sort_by("token")
-        return rows["token"].to_numpy(), rows["count"].to_numpy()
-
-    keys, token_counts = frequent(vocabulary)
-    levels = [_Level(keys, np.zeros(len(keys)), np.zeros(0))]
-    fit = _Fit(token_counts, (token_counts + additive) / (total + additive * (distinct + 1)), None)
-    while len(levels) <= max_depth and len(keys):
-        keys, counts = frequent(counted(levels))
-        level, fit = _grow(levels[-1], fit, keys, counts, prior_weight, log(total) / 2)
-        levels.append(level)
-    return SuffixTree(vocabulary, total, distinct, additive, token_counts, tuple(levels))
+    weights = vocabulary.select(
+        "*", F.log10(1 + F.col("count") / additive).alias("lift"), F.lit(0.0).alias("gain")
+    )
+    level = vocabulary.where(F.col("count") >= min_count)
+    common_tokens = _unsigned(most_frequent(level, _HEAD_ENTRIES)["key"])
+    fetch_common = shipped(docs.sparkSession, common_tokens)
+    level = level.withColumn(
+        "probability", (F.col("count") + additive) / (total + additive * (distinct + 1))
+    )
+    contexts = []
+    while len(contexts) < max_depth and not level.isEmpty():
+        sequences = _count_level(texts, level, fetch_common, len(contexts) + 2, total, min_count)
+        level, retained = _grow(level, _stored(sequences), prior_weight, log(total) / 2)
+        contexts.append(retained)
+        for gains in (
+            level.where(F.col("gain").isNotNull()).select("key", "count", "gain"),
+            retained.select("context", "seen", "unlisted_gain").toDF("key", "count", "gain"),
+        ):
+            weights = weights.unionByName(gains, allowMissingColumns=True)
+    weights = weights.groupBy("key").agg(
+        F.max("count").alias("count"), F.sum("lift").alias("lift"), F.sum("gain").alias("gain")
+    )
+    return SuffixTree(_stored(weights), tuple(contexts), total, distinct, additive)
 
 
 def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -124,147 +119,240 @@ def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     alone. ``n_known`` counts the tokens seen in training. A null or empty text is one end mark.
     Rows with a null or repeated id are each scored by their own text. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    # A token's lift is the log of how much likelier it is at the root than an unknown one.
-    frequent_lifts = np.log10(1 + tree.frequent_counts / tree.additive)
-    lift = F.log10(1 + F.col("count") / tree.additive)
     unknown = -log10(tree.train_tokens / tree.additive + tree.distinct_tokens + 1)
-
-    walk_texts = partial(_walk_texts, shipped(spark, (tree.levels, frequent_lifts)))
+    head = most_frequent(tree.weights, _HEAD_ENTRIES).drop_columns("count")
+    fetch_model = shipped(docs.sparkSession, (head, _Filter.of(tree.weights)))
     walked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        walk_texts, "doc_id long, n_tokens long, lift double, gain double, rare array<long>"
+        partial(_walk_texts, fetch_model, len(tree.contexts) + 1),
+        "doc_id long, n_tokens long, known long, lift double, gain double, rare array<long>",
     )
     # The row numbers are stored before anything is joined on them, so no retry can change them.
-    walked = create_table(
-        walked.withColumn("row", F.monotonically_increasing_id()), job_folder(spark)
-    )
-    rare = walked.select("row", F.explode("rare").alias("token"))
+    walked = _stored(walked.withColumn("row", F.monotonically_increasing_id()))
+    rare = walked.select("row", F.explode("rare").alias("key"))
     rare_sums = (
-        salted_join(rare, tree.vocabulary, ["token"])
+        salted_join(rare, tree.weights.drop("count"), ["key"])
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(lift).alias("rare_lift"))
+        .agg(
+            F.count("lift").alias("rare_known"),
+            F.sum("lift").alias("rare_lift"),
+            F.sum("gain").alias("rare_gain"),
+        )
     )
     base_score = F.col("n_tokens") * unknown + F.col("lift") + F.zeroifnull("rare_lift")
-    return (
-        walked.withColumn("frequent", F.col("n_tokens") - F.size("rare"))
-        .join(rare_sums, "row", "left")
-        .select(
-            "doc_id",
-            "n_tokens",
-            (F.col("frequent") + F.zeroifnull("rare_known")).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-        )
+    return walked.join(rare_sums, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
+        base_score.alias("base_score"),
+        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
     )
 
 
-@dataclass(frozen=True)
-class _Fit:
-    """For each sequence of a level: its count, its last token's probability, and its suffix."""
-
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray | None
+def _count_level(
+    texts: DataFrame,
+    parents: DataFrame,
+    fetch_common: Callable[[], np.ndarray],
+    length: int,
+    total: int,
+    min_count: int,
+) -> DataFrame:
+    """Each frequent sequence of ``length`` tokens, with the keys of its context and its suffix."""
+    spark = texts.sparkSession
+    layout = np.dtype([("bucket", "<u4"), ("count", "<u4"), ("codes", "<u8", (length,))])
+    buckets = max(ceil(total / _RECORDS_AT_ONCE), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
+    post = Post(layout, buckets)
+    send = partial(_send_sequences, post, shipped(spark, _Filter.of(parents)), fetch_common, length)
+    return post.deliver(
+        texts.mapInArrow(send, PARCELS),
+        partial(_keep_frequent, fetch_common, min_count),
+        "key long, context long, suffix long, count long",
+    )
 
 
 def _grow(
-    parents: _Level, fit: _Fit, keys: np.ndarray, counts: np.ndarray, prior: float, cost: float
-) -> tuple[_Level, _Fit]:
-    """Test every context in ``parents``. A listed token must gain more than ``cost`` nats."""
-    contexts, tokens = keys >> 32, keys & 0xFFFFFFFF
-    if fit.suffixes is None:
-        suffixes = tokens
-    else:
-        suffixes = parents.numbers_of(fit.suffixes[contexts] << 32 | tokens)
-    expected = fit.probabilities[suffixes]
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(contexts, values, len(fit.counts))
+    parents: DataFrame, sequences: DataFrame, prior: float, cost: float
+) -> tuple[DataFrame, DataFrame]:
+    """The next level, and the retained ``parents``. A listed token must gain over ``cost`` nats.
+
+    A context adds its ``unlisted_gain`` wherever it occurs, and a listed sequence's ``gain`` takes
+    that back. So a text's score is a plain sum over the sequences in it.
+    """
+    count, seen, expected = F.col("count"), F.col("seen"), F.col("expected")
+    suffixes = parents.select("key", "probability").toDF("suffix", "expected")
+    listed = _stored(salted_join(sequences, suffixes, ["suffix"], identity=["key"]))
+    sums = listed.groupBy("context").agg(
+        F.count("*").alias("tokens"),
+        F.sum(count).alias("count"),
+        F.sum(expected).alias("expected"),
+        F.sum(count * F.log(count / expected)).alias("surprise"),
+    )
 
     # The divergence of Kullback and Leibler, with all unlisted tokens as one outcome.
-    rest = fit.counts - per_context(counts)
-    rest_expected = np.maximum(1 - per_context(expected), np.finfo(float).eps)
-    divergence = per_context(counts * np.log(counts / fit.counts[contexts] / expected))
-    divergence += rest * np.log(np.maximum(rest, 1) / fit.counts / rest_expected)
-    retained = divergence > cost * np.maximum(per_context(np.ones(len(keys))), 1)
+    rest = seen - count
+    rest_expected = F.greatest(1 - expected, F.lit(float(np.finfo(float).eps)))
+    divergence = F.col("surprise") - count * F.log(seen)
+    divergence += rest * F.log(F.greatest(rest, F.lit(1)) / seen / rest_expected)
+    rest_ratio = (rest / rest_expected + prior) / (seen + prior)
+    retained = _stored(
+        sums.join(parents.select("key", "count").toDF("context", "seen"), "context")
+        .where(divergence > cost * F.col("tokens"))
+        .select("context", "seen", F.log10(rest_ratio).alias("unlisted_gain"))
+    )
+
+    smoothed = (count + prior * expected) / (seen + prior)
+    level = salted_join(listed, retained, ["context"], "left", ["key"]).select(
+        "key",
+        "count",
+        F.coalesce(smoothed, expected).alias("probability"),
+        (F.log10(smoothed / expected) - F.col("unlisted_gain")).alias("gain"),
+    )
+    return _stored(level), retained
+
 
-    smoothed = (counts + prior * expected) / (fit.counts[contexts] + prior)
-    probabilities = np.where(retained[contexts], smoothed, expected)
-    rest_ratio = (rest / rest_expected + prior) / (fit.counts + prior)
-    level = _Level(keys, np.log10(probabilities / expected), np.log10(rest_ratio) * retained)
-    return level, _Fit(counts, probabilities, suffixes)
+def _stored(rows: DataFrame) -> DataFrame:
+    return create_table(rows, job_folder(rows.sparkSession))
+
+
+def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
+def _extended(contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of the sequences that have one more token."""
+    return scrambled(contexts) + tokens
+
+
+@dataclass(frozen=True)
+class _Filter:
+    """A Bloom filter of a table's keys. It passes them all, and more others the fuller it is."""
+
+    cells: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        room = setting(rows.sparkSession, MAX_BROADCAST_BYTES) // 8
+        cells = np.zeros(max(min(rows.count(), room, _FILTER_CELLS), 1), np.uint64)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
+        cell = (F.shiftrightunsigned("key", 32) % len(cells)).cast("int").alias("cell")
+        filled = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        cells[filled["cell"].to_numpy()] = _unsigned(filled["bits"])
+        return cls(cells)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> n & 63) for n in _FILTER_SHIFTS))
+        return self.cells[(keys >> 32).astype(np.uint32) % len(self.cells)] & bits == bits
 
 
 class _Walk:
-    """All tokens of some texts on their way down the tree, one level at a time."""
+    """All tokens of some texts, with a mark before each text."""
 
     def __init__(self, texts: pa.Array):
         words = Words.of(pc.ascii_lower(texts))
-        self.hashes = np.append(hashes_of(words.vocabulary)[0].view(np.int64), _END)
+        self.hashes = np.append(hashes_of(words.vocabulary)[0], _END)
         self.offsets = offsets_of(words.lengths + 2)
         self.codes = np.full(self.offsets[-1], len(words.vocabulary))
         self.codes[self.offsets[words.owners] + words.positions + 1] = words.codes
-        self.is_token = np.ones(len(self.codes), bool)
-        self.is_token[self.offsets[:-1]] = False
-
-    def descend(self, levels: Sequence[_Level]) -> np.ndarray:
-        """Go down these levels, and return how much each token gains over the root."""
-        self.tokens = self._sequences = levels[0].numbers_of(self.hashes)[self.codes]
-        gains = np.zeros(len(self.codes))
-        for level in levels[1:]:
-            contexts, places, keys = self.extensions()
-            self._sequences = np.full(len(self.codes), _NOT_FREQUENT)
-            self._sequences[places] = level.numbers_of(keys)
-            listed = self._sequences != _NOT_FREQUENT
-            unlisted = (contexts != _NOT_FREQUENT) & ~listed
-            gains[listed] += level.listed_gains[self._sequences[listed]]
-            gains[unlisted] += level.unlisted_gains[contexts[unlisted]]
-        return gains
-
-    def extensions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's context, and place and key of the longer sequences that could be frequent.
-
-        A sequence can only be frequent if it is so both without its first and its last token.
-        """
-        contexts = np.where(self.is_token, np.roll(self._sequences, 1), _NOT_FREQUENT)
-        places = np.flatnonzero((contexts != _NOT_FREQUENT) & (self._sequences != _NOT_FREQUENT))
-        return contexts, places, contexts[places] << 32 | self.tokens[places]
+        self.positions = counting_within(words.lengths + 2)
+
+    def sequences(self, longest: int) -> list[np.ndarray]:
+        """Keys of the 1, 2, ... tokens that end at each place; void if its text has fewer."""
+        keys = [self.hashes[self.codes]]
+        while len(keys) < longest:
+            keys.append(_extended(np.roll(keys[-1], 1), keys[0]))
+        return keys
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values * self.is_token, self.offsets[:-1])
+        return np.add.reduceat(values, self.offsets[:-1])
 
 
-def _count_sequences(
-    fetch_levels: Callable[[], Sequence[_Level]], batches: Iterator[pa.RecordBatch]
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, _PORTION_BYTES):
+        walk = _Walk(batch["text"])
+        counts = np.bincount(walk.codes[walk.positions > 0])
+        yield pa.record_batch({"key": walk.hashes.view(np.int64), "count": counts})
+
+
+def _send_sequences(
+    post: Post,
+    fetch_parents: Callable[[], _Filter],
+    fetch_common: Callable[[], np.ndarray],
+    length: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    levels = fetch_levels()
+    """Common tokens travel as their ranks, which compress well, and the others as their hashes."""
+
+    def parcels() -> pa.RecordBatch:
+        keys, codes = map(np.concatenate, zip(*waiting))
+        waiting.clear()
+        keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
+        records = np.empty(len(keys), post.layout)
+        records["bucket"], records["count"] = keys % post.buckets, counts
+        records["codes"] = codes[firsts]
+        return post.send(records)
+
+    parents, common, waiting = fetch_parents(), pd.Index(fetch_common()), []
     for batch in in_portions(batches, _PORTION_BYTES):
         walk = _Walk(batch["text"])
-        if levels:
-            walk.descend(levels)
-            keys, counts = np.unique(walk.extensions()[2], return_counts=True)
-        else:
-            keys, counts = walk.hashes, np.bincount(walk.codes[walk.is_token])
-        yield pa.record_batch({"token": keys, "count": counts})
+        *_, shorter, keys = walk.sequences(length)
+        # A sequence can only be frequent if it is so both without its first and its last token.
+        possible = parents.passes(shorter)
+        places = np.flatnonzero(possible & np.roll(possible, 1) & (walk.positions >= length - 1))
+        ranks = common.get_indexer(walk.hashes)
+        codes = np.where(ranks < 0, walk.hashes, ranks.astype(np.uint64))[walk.codes]
+        waiting.append((keys[places], codes[places[:, None] + np.arange(1 - length, 1)]))
+        if sum(len(part) for part, _ in waiting) >= _RECORDS_AT_ONCE:
+            yield parcels()
+    if waiting:
+        yield parcels()
+
+
+def _keep_frequent(
+    fetch_common: Callable[[], np.ndarray], min_count: int, records: np.ndarray
+) -> pa.RecordBatch:
+    common, tokens = fetch_common(), records["codes"].T.copy()
+    is_rank = tokens < len(common)
+    tokens[is_rank] = common[tokens[is_rank]]
+    numbers, keys = pd.factorize(reduce(_extended, tokens))
+    counts = np.bincount(numbers, records["count"]).astype(np.int64)
+    examples = np.empty(len(keys), np.intp)
+    examples[numbers] = np.arange(len(numbers))
+    frequent = counts >= min_count
+    tokens = tokens[:, examples[frequent]]
+    return pa.record_batch(
+        {
+            "key": keys[frequent].view(np.int64),
+            "context": reduce(_extended, tokens[:-1]).view(np.int64),
+            "suffix": reduce(_extended, tokens[1:]).view(np.int64),
+            "count": counts[frequent],
+        }
+    )
 
 
 def _walk_texts(
-    fetch_model: Callable[[], tuple[Sequence[_Level], np.ndarray]],
+    fetch_model: Callable[[], tuple[pa.Table, _Filter]],
+    longest: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    levels, lifts = fetch_model()
-    lifts_or_zero = np.append(lifts, 0)
+    head, model = fetch_model()
+    index = pd.Index(_unsigned(head["key"]))
+    lifts, gains = (np.append(head[name].fill_null(0).to_numpy(), 0) for name in ("lift", "gain"))
+    # The closing mark brings the gain that the opening one has as a context, so only it counts.
+    first_positions = np.maximum(np.arange(longest), 1)
     for batch in in_portions(batches, _PORTION_BYTES):
         walk = _Walk(batch["text"])
-        gains = walk.descend(levels)
-        is_rare = walk.is_token & (walk.tokens == _NOT_FREQUENT)
-        rare_offsets = offsets_of(is_rare)[walk.offsets]
+        keys = np.column_stack(walk.sequences(longest))
+        possible = (walk.positions[:, None] >= first_positions) & model.passes(keys)
+        numbers = np.full(keys.shape, -1)
+        numbers[possible] = index.get_indexer(keys[possible])
+        is_rare = possible & (numbers < 0)
+        rare_offsets = offsets_of(is_rare.sum(axis=1))[walk.offsets]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(walk.offsets) - 1,
-                "lift": walk.per_text(lifts_or_zero[walk.tokens]),
-                "gain": walk.per_text(gains),
-                "rare": pa.ListArray.from_arrays(rare_offsets, walk.hashes[walk.codes[is_rare]]),
+                "known": walk.per_text(numbers[:, 0] >= 0),
+                "lift": walk.per_text(lifts[numbers[:, 0]]),
+                "gain": walk.per_text(gains[numbers].sum(axis=1)),
+                "rare": pa.ListArray.from_arrays(rare_offsets, keys[is_rare].view(np.int64)),
             }
         )

@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.operators.skew import fits_broadcast
+
 # A task's working memory is a small multiple of this, or of its longest text if that is longer.
 _PORTION_BYTES = 4 * 1024 * 1024
 
@@ -35,6 +37,23 @@ def shipped[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: pickle.loads(handle.value)
 
 
+def most_frequent(rows: DataFrame, limit: int, row_bytes: int = 0) -> pa.Table:
+    """The head of a table by falling ``count``, to be broadcast while the rest is joined.
+
+    It has at most ``limit`` rows and fits ``maxBroadcastBytes``, given ``row_bytes`` of binary
+    values in each.
+    """
+    band = F.floor(F.log2("count") * 8)
+    taken, chosen = 0, F.lit(False)
+    for number, size in sorted(rows.groupBy(band).count().collect(), reverse=True):
+        taken += size
+        fits = fits_broadcast(rows.sparkSession, taken * len(rows.columns), taken * row_bytes)
+        if taken > limit or not fits:
+            break
+        chosen = band >= number
+    return rows.where(chosen).toArrow().sort_by([("count", "descending")])
+
+
 def with_score(docs: DataFrame, scorer: Callable[[pa.Array], np.ndarray], column: str) -> DataFrame:
     """``docs`` with ``scorer``'s number for each ``text`` as ``column``. Nothing is shuffled."""
     fetch_scorer = shipped(docs.sparkSession, scorer)

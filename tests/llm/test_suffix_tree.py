@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from haulscope.llm.queries import language_model_scores
 from haulscope.llm.queries_sql import WORD_COUNT_SCORES_SQL
 from haulscope.llm.suffix_tree import score_with_tree, train_suffix_tree
+from haulscope.session import MAX_BROADCAST_BYTES, overridden
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import (
     assert_same_table,
@@ -111,9 +112,21 @@ def test_scores_match_the_plain_tree(spark, tree, plain):
     assert_rows(scored, [(doc_id, *plain.describe(text)) for doc_id, text in rows])
 
 
-def test_the_share_bounds_every_level(spark):
-    docs = frame(spark, "documents", enumerate(TRAINING))
-    assert all(len(level.keys) <= 50 for level in train_suffix_tree(docs, min_share=0.02).levels)
+def test_a_phrase_seen_three_times_is_learned_among_millions_of_tokens(spark):
+    texts = ["filler " * 100_000] * 31 + ["rare pair"] * MIN_COUNT
+    tree = train_suffix_tree(frame(spark, "documents", enumerate(texts)))
+    scored = score_with_tree(frame(spark, "documents", [(1, "rare pair"), (2, "pair rare")]), tree)
+    scores = dict(rows_of(scored.select("doc_id", "score")))
+    assert scores[1] > -3 and scores[2] < -15
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, plain, broadcast_bytes):
+    rows = list(enumerate([*TRAINING, phrases(100, 50), "unseen old cat"]))
+    with overridden(spark, {MAX_BROADCAST_BYTES: str(broadcast_bytes)}):
+        tree = train_suffix_tree(frame(spark, "documents", enumerate(TRAINING)))
+        scored = score_with_tree(frame(spark, "documents", rows), tree)
+    assert_rows(scored, [(doc_id, *plain.describe(text)) for doc_id, text in rows])
 
 
 def test_a_model_without_training_knows_no_token(spark):
