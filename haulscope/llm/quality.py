@@ -6,27 +6,38 @@ of its neighbours, over the whole corpus and without any labels. A word is repre
 together, a text by pooling its words, and a two-layer network maps that to a logit. A temperature,
 fitted on labels that the network did not see, makes that a probability (Guo et al., 2017).
 
-Words share the rows of the context table by hash, so it takes 16 MB for any vocabulary.
+Every word has its own context vector, in a distributed table keyed by a 64-bit hash. The vectors of
+the most frequent words are broadcast, and all others are joined to the texts that use them.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulscope.llm.tasks import in_portions, portions, with_score
+from haulscope.llm.columns import unused_name
+from haulscope.llm.parcels import PARCELS, Post
+from haulscope.llm.tasks import in_portions, most_frequent, portions, shipped, with_score
 from haulscope.llm.training import Adam, ConstantScore, Weights, labelled_sample, sigmoid
-from haulscope.llm.words import Words, hashes_of, scrambled, spelled_out
+from haulscope.llm.words import Words, hashes_of, offsets_of, scrambled, spelled_out
+from haulscope.operators.skew import salted_join
+from haulscope.session import job_folder, shuffle_width
+from haulscope.sources.tables import create_table
 
 DIMENSIONS = 64
 CONTEXT_REACH = 2
 
-_TABLE_ROWS = 2**16
-_TABLE_BLOCKS = 1024
+_HEAD_WORDS = 2**16
+_PORTION_BYTES = 2 * 1024 * 1024
+_BUCKETS_PER_PARTITION = 4
 _MARKS_PER_HASH = 3
 
 # A word's shape is the set of these classes in it. All remaining bytes count as small letters.
@@ -37,7 +48,7 @@ _STEPS = 1500
 _BATCH = 128
 _CALIBRATION_EVERY = 5
 
-QualityModel = Callable[[pa.Array], np.ndarray]
+type QualityModel = ConstantScore | _Classifier
 
 
 def train_quality(
@@ -58,10 +69,11 @@ def train_quality(
     if not sample.has_both_classes():
         return ConstantScore(float(sample.labels.max(initial=0)))
 
-    sums = context_sums(docs)
-    contexts = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)).T
-    contexts = np.ascontiguousarray(contexts, np.float32)
-    pooled = np.vstack([_pool(contexts, sample.texts[part]) for part in portions(sample.texts)])
+    spark, vectors = docs.sparkSession, _WordVectors(context_sums(docs))
+    texts = pa.table({"number": np.arange(len(sample.texts)), "text": sample.texts})
+    texts = create_table(spark.createDataFrame(texts), job_folder(spark))
+    rows = vectors.with_pooled(texts, "pooled", list, "array<double>").drop("text").toArrow()
+    pooled = np.vstack(rows.sort_by("number")["pooled"].to_numpy())
     centre, spread = pooled.mean(axis=0), pooled.std(axis=0) + 0.01
     features = _scaled(pooled, centre, spread)
 
@@ -70,7 +82,7 @@ def train_quality(
         aside[np.flatnonzero(sample.labels == label)[1::_CALIBRATION_EVERY]] = True
     weights = _fit_network(features[~aside], sample.labels[~aside], np.random.default_rng(seed))
     temperature = fit_temperature(_forward(weights, features[aside])[1], sample.labels[aside])
-    return _Classifier(contexts, centre, spread, weights, temperature)
+    return _Classifier(vectors, _Network(centre, spread, weights, temperature))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
@@ -79,39 +91,50 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     Only ``text`` is read, all of it. Null and empty texts are scored as texts of no words. Every
     row stays as it is.
     """
-    return with_score(docs, model, column)
+    if isinstance(model, ConstantScore):
+        return with_score(docs, model, column)
+    return model.vectors.with_pooled(docs, column, model.network, "double")
 
 
-def context_sums(docs: DataFrame) -> np.ndarray:
-    """For each row of the table, the summed index vectors of all neighbours of its words.
+def context_sums(docs: DataFrame) -> DataFrame:
+    """Per word: its ``key``, its ``count``, and the ``sums`` of its neighbours' index vectors.
 
-    Each task sums its own texts. The tables are then added up block by block, in many tasks.
+    :func:`unpacked` reads the sums. Each task sums its own texts, and those are then added up
+    bucket by bucket, in many tasks.
     """
-    blocks = (
-        docs.select(F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_sum_neighbours, "block int, sums binary")
-        .repartition("block")
-        .mapInArrow(_add_blocks, "block int, sums binary")
-    )
-    table = np.zeros((_TABLE_ROWS, DIMENSIONS), np.int64)
-    for block, sums in blocks.collect():
-        table.reshape(_TABLE_BLOCKS, -1)[block] = np.frombuffer(sums, np.int64)
-    return table
+    spark, texts = docs.sparkSession, docs.select(F.make_valid_utf8("text").alias("text"))
+    size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    fields = [("bucket", "<u4"), ("key", "<i8"), ("count", "<u4"), ("sums", "<i4", (DIMENSIONS,))]
+    buckets = max(ceil(size / _PORTION_BYTES), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
+    post = Post(np.dtype(fields), buckets)
+    parcels = texts.mapInArrow(partial(_sum_neighbours, post), PARCELS)
+    sums = post.deliver(parcels, _add_sums, "key long, count long, sums binary")
+    return create_table(sums, job_folder(spark))
+
+
+def unpacked(sums: pa.Array) -> np.ndarray:
+    """A row for each of these ``sums``, which hold a byte per dimension or, if need be, eight."""
+    rows = np.empty((len(sums), DIMENSIONS), np.int64)
+    for width in (1, 8):
+        chosen = pc.binary_length(sums).to_numpy() == width * DIMENSIONS
+        values = spelled_out(sums.filter(chosen))[0].view(f"<i{width}")
+        rows[chosen] = values.reshape(-1, DIMENSIONS)
+    return rows
 
 
 def index_vectors(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's table row, and the dimensions and signs of its index vector, a row per mark."""
+    """Each word's key, and the dimensions and signs of its index vector, a row per mark."""
     letters, offsets = spelled_out(vocabulary)
     class_bits = np.ones(256, np.uint64)
     for number, members in enumerate(_CHARACTER_CLASSES):
         class_bits[list(members.encode())] = 1 << number
     shapes = scrambled(scrambled(np.bitwise_or.reduceat(class_bits[letters], offsets[:-1])))
 
-    row_hashes, word_hashes = hashes_of(vocabulary)
+    keys, word_hashes = hashes_of(vocabulary)
     top_bytes = np.uint64([[56 - 8 * mark] for mark in range(_MARKS_PER_HASH)])
     draws = np.vstack([word_hashes >> top_bytes, shapes >> top_bytes]).astype(np.uint8)
     signs = np.where(draws < 128, 1, -1).astype(np.int32)
-    return (row_hashes % np.uint64(_TABLE_ROWS)).astype(np.intp), draws % DIMENSIONS, signs
+    return keys.view(np.int64), draws % DIMENSIONS, signs
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -129,64 +152,148 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 @dataclass(frozen=True)
-class _Classifier:
+class _Head:
+    """The most frequent words, with a row of ``contexts`` for each."""
+
+    keys: np.ndarray
     contexts: np.ndarray
+
+    @cached_property
+    def index(self) -> pd.Index:
+        return pd.Index(self.keys)
+
+    def contexts_of(self, keys: np.ndarray, rare: pa.StructArray) -> np.ndarray:
+        """A column per key, taken from the head or else from the ``rare`` entries."""
+        numbers = self.index.get_indexer(keys)
+        contexts = np.zeros((len(keys), DIMENSIONS), np.float32)
+        contexts[numbers >= 0] = self.contexts[numbers[numbers >= 0]]
+        places = pd.Index(keys).get_indexer(rare.field("key").to_numpy())
+        contexts[places[places >= 0]] = _unit_vectors(rare.field("sums").filter(places >= 0))
+        return np.ascontiguousarray(contexts.T)
+
+
+class _WordVectors:
+    """Brings each text together with the context vectors of all its words."""
+
+    def __init__(self, sums: DataFrame):
+        head = most_frequent(sums, _HEAD_WORDS, 8 * DIMENSIONS)
+        contexts = _unit_vectors(head["sums"].combine_chunks())
+        self._fetch_head = shipped(sums.sparkSession, _Head(head["key"].to_numpy(), contexts))
+        self._sums = sums.drop("count")
+
+    def with_pooled(self, docs: DataFrame, column: str, finish: Callable, kind: str) -> DataFrame:
+        """``docs`` with a ``column`` of type ``kind``, which ``finish`` makes of pooled texts."""
+        fetch_head = self._fetch_head
+
+        @F.arrow_udf(kind)
+        def pooled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            head = fetch_head()
+            for texts, rare in batches:
+                for part in portions(texts, _PORTION_BYTES):
+                    yield pa.array(finish(_pool(head, texts[part], rare[part].flatten())))
+
+        text = F.make_valid_utf8("text")
+        taken = docs.withColumn(column, F.lit(None))
+        text_hash, entries = unused_name(taken, "hash"), unused_name(taken, "entries")
+        rare = self._rare_entries(docs.select(text.alias("text"))).toDF(text_hash, entries)
+        joined = docs.withColumn(text_hash, F.xxhash64(text)).join(rare, text_hash, "left")
+        return joined.withColumn(column, pooled(text, entries)).drop(text_hash, entries)
+
+    def _rare_entries(self, texts: DataFrame) -> DataFrame:
+        """Per hash of a text, the entries of its words that the head lacks."""
+        wanted = texts.withColumn("hash", F.xxhash64("text")).mapInArrow(
+            partial(_rare_words, self._fetch_head), "hash long, keys array<long>"
+        )
+        wanted = wanted.withColumn("keys", F.sort_array("keys")).distinct()
+        wanted = create_table(wanted, job_folder(texts.sparkSession))
+        return (
+            salted_join(wanted.select("hash", F.explode("keys").alias("key")), self._sums, ["key"])
+            .repartition("hash")
+            .groupBy("hash")
+            .agg(F.collect_list(F.struct("key", "sums")))
+        )
+
+
+@dataclass(frozen=True)
+class _Network:
     centre: np.ndarray
     spread: np.ndarray
     weights: Weights
     temperature: float
 
-    def __call__(self, texts: pa.Array) -> np.ndarray:
-        features = _scaled(_pool(self.contexts, texts), self.centre, self.spread)
+    def __call__(self, pooled: np.ndarray) -> np.ndarray:
+        features = _scaled(pooled, self.centre, self.spread)
         return sigmoid(_forward(self.weights, features)[1] / self.temperature)
 
 
-def _sum_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros(_TABLE_ROWS * DIMENSIONS, np.int32)
-    most_per_cell = 0
-    for batch in in_portions(batches):
+@dataclass(frozen=True)
+class _Classifier:
+    vectors: _WordVectors
+    network: _Network
+
+
+def _sum_neighbours(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_portions(batches, _PORTION_BYTES):
         words = Words.of(batch["text"])
-        rows, dimensions, signs = index_vectors(words.vocabulary)
-        row_starts = rows[words.codes] * DIMENSIONS
+        keys, dimensions, signs = index_vectors(words.vocabulary)
+        table = np.zeros(len(keys) * DIMENSIONS, np.int32)
+        row_starts = words.codes * DIMENSIONS
         for dimension, sign in zip(dimensions[:, words.codes], signs[:, words.codes]):
             for gap in range(1, CONTEXT_REACH + 1):
                 same_text = words.remaining[:-gap] > gap
                 np.add.at(table, row_starts[:-gap] + dimension[gap:], sign[gap:] * same_text)
                 np.add.at(table, row_starts[gap:] + dimension[:-gap], sign[:-gap] * same_text)
-        # The table is handed over long before a 32-bit sum could overflow.
-        most_per_cell += len(words.codes) * len(signs) * 2 * CONTEXT_REACH
-        if most_per_cell > 2**30:
-            yield _filled_blocks(table)
-            table[:] = most_per_cell = 0
-    yield _filled_blocks(table)
-
-
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = np.zeros((_TABLE_BLOCKS, _TABLE_ROWS * DIMENSIONS // _TABLE_BLOCKS), np.int64)
-    for batch in batches:
-        for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
-            table[block] += np.frombuffer(sums.as_buffer(), np.int32)
-    yield _filled_blocks(table)
-
-
-def _filled_blocks(table: np.ndarray) -> pa.RecordBatch:
-    blocks = table.reshape(_TABLE_BLOCKS, -1)
-    filled = np.flatnonzero(blocks.any(axis=1)).astype(np.int32)
-    sums = pa.array([blocks[block].tobytes() for block in filled], pa.binary())
-    return pa.record_batch({"block": filled, "sums": sums})
+        records = np.empty(len(keys), post.layout)
+        records["bucket"], records["key"] = keys % post.buckets, keys
+        records["count"] = np.bincount(words.codes)
+        # With the sign in the lowest bit, small sums have zeros as high bytes, which compress well.
+        records["sums"] = (table << 1 ^ table >> 31).reshape(-1, DIMENSIONS)
+        yield post.send(records)
+
+
+def _add_sums(records: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(records["key"])
+    keys, starts = np.unique(records["key"][order], return_index=True)
+    counts = np.add.reduceat(records["count"][order], starts, dtype=np.int64)
+    coded = records["sums"][order]
+    sums = np.add.reduceat(coded >> 1 ^ -(coded & 1), starts, dtype=np.int64)
+    narrow = sums.astype(np.int8)
+    fits = (narrow == sums).all(axis=1).tolist()
+    packed = [(narrow if fit else sums)[row].tobytes() for row, fit in enumerate(fits)]
+    return pa.record_batch({"key": keys, "count": counts, "sums": pa.array(packed, pa.binary())})
+
+
+def _unit_vectors(sums: pa.Array) -> np.ndarray:
+    rows = unpacked(sums).astype(np.float32)
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
+
+
+def _rare_words(
+    fetch_head: Callable[[], _Head], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    head = fetch_head()
+    for batch in in_portions(batches, _PORTION_BYTES):
+        words = Words.of(batch["text"])
+        keys = hashes_of(words.vocabulary)[0].view(np.int64)
+        is_rare = (head.index.get_indexer(keys) < 0)[words.codes]
+        pairs = pd.unique(words.owners[is_rare] << 32 | words.codes[is_rare])
+        offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(batch)))
+        rare = pa.ListArray.from_arrays(offsets, keys[pairs & 0xFFFFFFFF])
+        yield pa.record_batch({"hash": batch["hash"], "keys": rare})
 
 
-def _pool(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
+def _pool(head: _Head, texts: pa.Array, rare: pa.StructArray) -> np.ndarray:
     """A row per text: its mean word vector, the vectors' scatter and echo, and its length.
 
     The echo is how closely each vector follows the one before. Together with the scatter it shows
     a text that repeats itself, which the mean alone would not.
     """
     words = Words.of(texts)
-    rows, dimensions, signs = index_vectors(words.vocabulary)
-    own = np.zeros((DIMENSIONS, len(rows)), np.int8)
+    keys, dimensions, signs = index_vectors(words.vocabulary)
+    contexts = head.contexts_of(keys, rare)
+    own = np.zeros((DIMENSIONS, len(keys)), np.int8)
     for dimension, sign in zip(dimensions, signs):
-        own[dimension, np.arange(len(rows))] += sign
+        own[dimension, np.arange(len(keys))] += sign
 
     has_words = words.lengths > 0
     starts, lengths = words.offsets[:-1][has_words], words.lengths[has_words]
@@ -195,9 +302,9 @@ def _pool(contexts: np.ndarray, texts: pa.Array) -> np.ndarray:
         return np.add.reduceat(values, starts) / lengths
 
     means = np.zeros((DIMENSIONS, len(starts)))
-    squares, steps = np.zeros(len(rows), np.float32), np.zeros(len(words.codes), np.float32)
+    squares, steps = np.zeros(len(keys), np.float32), np.zeros(len(words.codes), np.float32)
     for dimension in range(DIMENSIONS):
-        component = contexts[dimension].take(rows) + own[dimension] * np.float32(len(signs) ** -0.5)
+        component = contexts[dimension] + own[dimension] * np.float32(len(signs) ** -0.5)
         values = component.take(words.codes)
         means[dimension] = mean(values)
         squares += component**2

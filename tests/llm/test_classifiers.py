@@ -15,6 +15,7 @@ from haulscope.llm import quality, recurrent
 from haulscope.llm.queries import quality_scores, read_table, toxicity_scores
 from haulscope.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity, train_toxicity
 from haulscope.llm.training import labelled_sample, sigmoid
+from haulscope.session import MAX_BROADCAST_BYTES, overridden
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
@@ -133,14 +134,32 @@ def test_the_sample_keeps_within_its_bounds_and_ignores_partitioning(spark):
 
 def test_context_vectors_sum_the_neighbours_of_every_text(spark):
     texts = [None, "", "alone", *(prose(n, n, vocabulary=9) for n in range(30)), "A b, 3! é"]
-    found = quality.context_sums(frame(spark, "documents", enumerate(texts)))
-    expected = np.zeros_like(found)
+    texts += [prose(1, 5000, vocabulary=10**6), "again " * 500]
+    found = quality.context_sums(frame(spark, "documents", enumerate(texts))).toArrow()
+    expected = {word: np.zeros(quality.DIMENSIONS, int) for text in texts for word in split(text)}
     for words in filter(None, map(split, texts)):
-        rows, dimensions, signs = quality.index_vectors(pa.array(words))
-        for i, j in np.ndindex(len(words), len(words)):
-            if 0 < abs(i - j) <= quality.CONTEXT_REACH:
-                np.add.at(expected[rows[i]], dimensions[:, j], signs[:, j])
-    assert np.array_equal(found, expected)
+        _, dimensions, signs = quality.index_vectors(pa.array(words))
+        for i, word in enumerate(words):
+            for j in range(i - quality.CONTEXT_REACH, i + quality.CONTEXT_REACH + 1):
+                if j != i and 0 <= j < len(words):
+                    np.add.at(expected[word], dimensions[:, j], signs[:, j])
+    keys = quality.index_vectors(pa.array(list(expected)))[0]
+    sums = dict(zip(found["key"].to_pylist(), quality.unpacked(found["sums"].combine_chunks())))
+    assert len(found) == len(expected)
+    assert np.array_equal([sums[key] for key in keys], list(expected.values()))
+
+
+def test_joined_word_vectors_score_as_broadcast_ones_do(spark):
+    rows = [(n, plain(n) if n % 3 else junk(n)) for n in range(60)] + [(60, None), (61, plain(1))]
+    docs = frame(spark, "documents", rows)
+    labels = labels_of(spark, ((n, int(n % 3 > 0)) for n in range(40)))
+    asked = frame(spark, "documents", [*rows, (62, "unseen w1")])
+
+    def scores(broadcast_bytes):
+        with overridden(spark, {MAX_BROADCAST_BYTES: str(broadcast_bytes)}):
+            return quality.score_quality(asked, quality.train_quality(docs, labels))
+
+    assert_rows(scores(0), rows_of(scores(10**8)))
 
 
 def test_the_temperature_undoes_overconfidence():
