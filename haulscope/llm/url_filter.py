@@ -53,7 +53,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     its aliases, whether or not that was crawled, and ``blocked_alias`` names the first. So an
     explicit ``allow`` takes precedence over every block that arrives through an alias.
 
-    Edges come from canonical links and refresh tags in ``html``, and from the crawler's
+    Edges come from every canonical link and refresh tag in ``html``, and from the crawler's
     ``redirects``, with ``url`` and ``location``. Relative targets are resolved.
 
     Every row of ``pages`` gets one row, also if it is repeated or has no id. A URL that is null or
@@ -153,11 +153,13 @@ def _address(url: Column) -> Column:
 
 def _declared_targets(html: Column) -> Column:
     markup = F.regexp_replace(html, _INERT_MARKUP, "")
-    targets = (
-        F.regexp_extract(F.regexp_extract(markup, tag, 0), target, 1)
-        for tag, target in ((_CANONICAL_TAG, _CANONICAL_TARGET), (_REFRESH_TAG, _REFRESH_TARGET))
-    )
-    return F.array_remove(F.array_compact(F.array(*targets)), "")
+
+    def targets(tag: str, target: str) -> Column:
+        tags = F.regexp_extract_all(markup, F.lit(tag), 0)
+        return F.transform(tags, lambda found: F.regexp_extract(found, target, 1))
+
+    canonical = targets(_CANONICAL_TAG, _CANONICAL_TARGET)
+    return F.array_remove(F.array_union(canonical, targets(_REFRESH_TAG, _REFRESH_TARGET)), "")
 
 
 def _resolved(url: Column, location: Column) -> Column:

@@ -72,6 +72,18 @@ def test_blocks_reach_every_alias_that_is_not_allowed_by_name(spark, broadcast_b
     )
 
 
+def test_every_canonical_link_and_refresh_tag_of_a_page_is_an_edge(spark):
+    rows = [
+        (1, "http://a.test/", canonical("/") + canonical("http://bad.test/1")),
+        (2, "http://b.test/", refresh("/") + refresh("http://bad.test/2")),
+        (3, "http://c.test/", canonical("/") + f"<!-- {canonical('http://bad.test/3')} -->"),
+        (4, "http://d.test/", None),
+    ]
+    judged = judge_urls(frame(spark, "pages", rows), rules_of(spark, *RULES))
+    expected = [(1, "block"), (2, "block"), (3, "allow"), (4, "allow")]
+    assert_rows(judged.select("page_id", "verdict"), expected)
+
+
 def test_a_hub_with_many_aliases_blocks_them_all(spark):
     rows = [(n, f"http://a.test/{n}", refresh("http://bad.test/") * (n % 2)) for n in range(600)]
     judged = judge_urls(frame(spark, "pages", rows), rules_of(spark, *RULES))
