@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,28 @@ class Post:
         self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """The rows that ``receive`` makes of each bucket's records."""
+        return self._per_address(self._routed(parcels), receive, schema)
+
+    def deliver_with(
+        self,
+        parcels: DataFrame,
+        other: Self,
+        other_parcels: DataFrame,
+        receive: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
+        schema: str,
+    ) -> DataFrame:
+        """Like :meth:`deliver`, along with the records that ``other`` has for the same bucket."""
+
+        def unpack(own: pa.Table, others: pa.Table) -> pa.Table:
+            return pa.table(receive(self._unpack(own), other._unpack(others)))
+
+        others = other._routed(other_parcels).groupBy("address")
+        return self._routed(parcels).groupBy("address").cogroup(others).applyInArrow(unpack, schema)
+
+    def _routed(self, parcels: DataFrame) -> DataFrame:
         for width in self._range_widths()[1:]:
             parcels = self._per_address(parcels, partial(self._pack, width), PARCELS)
-        return self._per_address(parcels, receive, schema)
+        return parcels
 
     def _range_widths(self) -> list[int]:
         shuffles = max(1, ceil(log(self.buckets, self.fan_out)))
@@ -48,19 +68,24 @@ class Post:
         # Each sender picks one address within every range, so that all addresses get a like load.
         within_range = int(records["bucket"].sum()) % width
         addresses = records["bucket"].astype(np.int64) // width * width + within_range
-        order = np.argsort(addresses, kind="stable")
-        used, starts = np.unique(addresses[order], return_index=True)
-        planes = records[order].view(np.uint8).reshape(-1, records.itemsize).T
+        order = np.argsort(addresses.astype(np.min_scalar_type(2 * self.buckets)), kind="stable")
+        starts = np.flatnonzero(np.diff(addresses[order], prepend=-1))
+        rows = records.view(np.uint8).reshape(-1, records.itemsize).take(order, axis=0)
         compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(part.tobytes()) for part in np.hsplit(planes, starts)[1:]]
+        parcels = [compress(part.T.copy()) for part in np.split(rows, starts)[1:]]
+        used = addresses[order[starts]]
         return pa.record_batch({"address": used, "parcel": pa.array(parcels, pa.binary())})
 
+    def _unpack(self, arrived: pa.Table) -> np.ndarray:
+        size = self.layout.itemsize
+        parts = map(zstandard.ZstdDecompressor().decompress, arrived["parcel"].to_pylist())
+        rows = (np.frombuffer(part, np.uint8).reshape(size, -1).T.copy() for part in parts)
+        return np.frombuffer(b"".join(rows), self.layout)
+
     def _per_address(
         self, parcels: DataFrame, handle: Callable[[np.ndarray], pa.RecordBatch], schema: str
     ) -> DataFrame:
         def unpack(arrived: pa.Table) -> pa.Table:
-            parts = map(zstandard.ZstdDecompressor().decompress, arrived["parcel"].to_pylist())
-            planes = [np.frombuffer(p, np.uint8).reshape(self.layout.itemsize, -1) for p in parts]
-            return pa.table(handle(np.frombuffer(np.hstack(planes).T.tobytes(), self.layout)))
+            return pa.table(handle(self._unpack(arrived)))
 
         return parcels.groupBy("address").applyInArrow(unpack, schema)

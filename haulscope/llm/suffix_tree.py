@@ -13,11 +13,14 @@ up to one. Each token is scored by the longest retained suffix of what precedes
 Every level is a distributed table, with a 64-bit hash as the key of a sequence. Tasks get only the
 most frequent entries, and a Bloom filter that rules out absent ones. All others are shuffled, so
 the size of those broadcasts changes the cost but never a score.
+
+Texts are split into tokens once. Sequences travel as parcels, in waves of at most one record per
+token, and each wave gives its disk back before the next. That holds even when the filters are full.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from math import ceil, log, log10
 from typing import Self
 
@@ -25,15 +28,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.llm.parcels import PARCELS, Post
+from haulscope.llm.scratch import Scratch, stored
 from haulscope.llm.tasks import in_portions, most_frequent, shipped
 from haulscope.llm.words import Words, counting_within, hashes_of, offsets_of, scrambled
-from haulscope.operators.skew import salted_join
-from haulscope.session import MAX_BROADCAST_BYTES, job_folder, setting, shuffle_width
-from haulscope.sources.tables import create_table
+from haulscope.operators.skew import MAX_LANDMARKS, salted_join
+from haulscope.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, setting, shuffle_width
 
 # No word is a space.
 _END = hashes_of(pa.array([" "]))[0]
@@ -47,14 +50,23 @@ _HEAD_ENTRIES = 2**20
 _FILTER_CELLS = 2**21
 _FILTER_SHIFTS = (0, 6, 12)
 
+_WALKS = "first_row long, doc_ids array<long>, size long, sizes binary, hashes binary, codes binary"
+_SEQUENCES = "key long, context long, suffix long, count long"
+_SUMS = "row long, known long, lift double, gain double"
+
+_WEIGHT = [("known", "<i8"), ("lift", "<f8"), ("gain", "<f8")]
+_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<u8"), *_WEIGHT])
+_QUESTION = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("row", "<i8")])
+_ANSWER = np.dtype([("bucket", "<u4"), ("row", "<i8"), *_WEIGHT])
+
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A trained model. ``weights`` has what each occurrence of a sequence adds to a text's score.
 
     A token's ``lift`` is the log of how much likelier it is at the root than an unknown one, and
-    longer sequences have none. ``gain`` is what the deeper levels add. ``contexts`` has the
-    retained contexts of each length.
+    sequences of greater ``length`` have none. ``gain`` is what the deeper levels add. ``contexts``
+    has the retained contexts of each length.
     """
 
     weights: DataFrame
@@ -82,34 +94,43 @@ def train_suffix_tree(
     weighs as much as ``prior_weight`` occurrences of the context. Repeated rows count each time,
     and a null text counts as empty. Without any row, the model knows no token.
     """
-    texts = docs.select("text")
-    counts = texts.mapInArrow(_count_tokens, "key long, count long")
-    vocabulary = _stored(counts.groupBy("key").agg(F.sum("count").alias("count")))
-    total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-
-    weights = vocabulary.select(
-        "*", F.log10(1 + F.col("count") / additive).alias("lift"), F.lit(0.0).alias("gain")
-    )
-    level = vocabulary.where(F.col("count") >= min_count)
-    common_tokens = _unsigned(most_frequent(level, _HEAD_ENTRIES)["key"])
-    fetch_common = shipped(docs.sparkSession, common_tokens)
-    level = level.withColumn(
-        "probability", (F.col("count") + additive) / (total + additive * (distinct + 1))
-    )
-    contexts = []
-    while len(contexts) < max_depth and not level.isEmpty():
-        sequences = _count_level(texts, level, fetch_common, len(contexts) + 2, total, min_count)
-        level, retained = _grow(level, _stored(sequences), prior_weight, log(total) / 2)
-        contexts.append(retained)
-        for gains in (
-            level.where(F.col("gain").isNotNull()).select("key", "count", "gain"),
-            retained.select("context", "seen", "unlisted_gain").toDF("key", "count", "gain"),
-        ):
-            weights = weights.unionByName(gains, allowMissingColumns=True)
-    weights = weights.groupBy("key").agg(
-        F.max("count").alias("count"), F.sum("lift").alias("lift"), F.sum("gain").alias("gain")
-    )
-    return SuffixTree(_stored(weights), tuple(contexts), total, distinct, additive)
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch:
+        walks = scratch.stored(_tokenized(docs.select(F.lit(None).alias("doc_id"), "text")))
+        counts = walks.mapInArrow(_count_tokens, "key long, count long")
+        vocabulary = scratch.stored(counts.groupBy("key").agg(F.sum("count").alias("count")))
+        total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+        weights = vocabulary.withColumns(
+            {"lift": F.log10(1 + F.col("count") / additive), "gain": F.lit(0.0), "length": F.lit(1)}
+        )
+        level = vocabulary.where(F.col("count") >= min_count)
+        fetch_common = shipped(spark, _unsigned(most_frequent(level, _HEAD_ENTRIES)["key"]))
+        level = level.withColumn(
+            "probability", (F.col("count") + additive) / (total + additive * (distinct + 1))
+        )
+        contexts = []
+        while len(contexts) < max_depth and not level.isEmpty():
+            length = len(contexts) + 2
+            with Scratch(spark) as step:
+                waves = _count_level(walks, level, fetch_common, length, total, min_count)
+                sequences = reduce(DataFrame.union, map(step.stored, waves))
+                level, retained = _grow(step, level, sequences, prior_weight, log(total) / 2)
+                level = scratch.stored(level)
+            contexts.append(retained)
+            for gains in (
+                level.dropna(subset="gain").select("key", "count", "gain", F.lit(length)),
+                retained.select("context", "seen", "unlisted_gain", F.lit(length - 1)),
+            ):
+                gains = gains.toDF("key", "count", "gain", "length")
+                weights = weights.unionByName(gains, allowMissingColumns=True)
+        # A key has two rows at most, so adding up before the shuffle would save nothing.
+        weights = (
+            weights.repartition("key")
+            .groupBy("key", "length")
+            .agg(F.max("count").alias("count"), *(F.sum(n).alias(n) for n in ("lift", "gain")))
+        )
+        return SuffixTree(stored(weights), tuple(contexts), total, distinct, additive)
 
 
 def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -120,57 +141,60 @@ def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     Rows with a null or repeated id are each scored by their own text. Other columns are ignored.
     """
     unknown = -log10(tree.train_tokens / tree.additive + tree.distinct_tokens + 1)
-    head = most_frequent(tree.weights, _HEAD_ENTRIES).drop_columns("count")
-    fetch_model = shipped(docs.sparkSession, (head, _Filter.of(tree.weights)))
-    walked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        partial(_walk_texts, fetch_model, len(tree.contexts) + 1),
-        "doc_id long, n_tokens long, known long, lift double, gain double, rare array<long>",
-    )
-    # The row numbers are stored before anything is joined on them, so no retry can change them.
-    walked = _stored(walked.withColumn("row", F.monotonically_increasing_id()))
-    rare = walked.select("row", F.explode("rare").alias("key"))
-    rare_sums = (
-        salted_join(rare, tree.weights.drop("count"), ["key"])
-        .groupBy("row")
-        .agg(
-            F.count("lift").alias("rare_known"),
-            F.sum("lift").alias("rare_lift"),
-            F.sum("gain").alias("rare_gain"),
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch:
+        walks = scratch.stored(_tokenized(docs))
+        size = walks.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        heads = [shipped(spark, head) for head in _heads(tree, walks, size)]
+        sums = walks.mapInArrow(partial(_sum_heads, heads), f"{_SUMS}, doc_id long, n_tokens long")
+        for length, fetch_head in enumerate(heads, 1):
+            weights = tree.weights.where(F.col("length") == length)
+            rare_sums = scratch.stored(_sum_rare(walks, size, weights, fetch_head, length))
+            sums = sums.unionByName(rare_sums, allowMissingColumns=True)
+        base_score = F.max("n_tokens") * unknown + F.sum("lift")
+        scores = sums.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_tokens").alias("n_tokens"),
+            F.sum("known").alias("n_known"),
+            base_score.alias("base_score"),
+            (base_score + F.sum("gain")).alias("score"),
         )
-    )
-    base_score = F.col("n_tokens") * unknown + F.col("lift") + F.zeroifnull("rare_lift")
-    return walked.join(rare_sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("known") + F.zeroifnull("rare_known")).alias("n_known"),
-        base_score.alias("base_score"),
-        (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
-    )
+        return stored(scores.drop("row"))
+
+
+def _tokenized(docs: DataFrame) -> DataFrame:
+    """A row per portion of texts. Store it before use, so that no retry can renumber the texts."""
+    row = F.monotonically_increasing_id().alias("row")
+    return docs.select(F.col("doc_id").cast("long"), "text", row).mapInArrow(_split_texts, _WALKS)
+
+
+def _buckets(spark: SparkSession, records: float) -> int:
+    return max(ceil(records / _RECORDS_AT_ONCE), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
 
 
 def _count_level(
-    texts: DataFrame,
+    walks: DataFrame,
     parents: DataFrame,
     fetch_common: Callable[[], np.ndarray],
     length: int,
     total: int,
     min_count: int,
-) -> DataFrame:
-    """Each frequent sequence of ``length`` tokens, with the keys of its context and its suffix."""
-    spark = texts.sparkSession
+) -> Iterator[DataFrame]:
+    """Each frequent sequence of ``length`` tokens, with the keys of its context and its suffix.
+
+    Longer sequences take more room in a shuffle, so their keys are divided among more waves.
+    """
+    spark, waves = walks.sparkSession, length - 1
     layout = np.dtype([("bucket", "<u4"), ("count", "<u4"), ("codes", "<u8", (length,))])
-    buckets = max(ceil(total / _RECORDS_AT_ONCE), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
-    post = Post(layout, buckets)
+    post = Post(layout, _buckets(spark, total / waves))
     send = partial(_send_sequences, post, shipped(spark, _Filter.of(parents)), fetch_common, length)
-    return post.deliver(
-        texts.mapInArrow(send, PARCELS),
-        partial(_keep_frequent, fetch_common, min_count),
-        "key long, context long, suffix long, count long",
-    )
+    for wave in range(waves):
+        parcels = walks.mapInArrow(partial(send, wave, waves), PARCELS)
+        yield post.deliver(parcels, partial(_keep_frequent, fetch_common, min_count), _SEQUENCES)
 
 
 def _grow(
-    parents: DataFrame, sequences: DataFrame, prior: float, cost: float
+    scratch: Scratch, parents: DataFrame, sequences: DataFrame, prior: float, cost: float
 ) -> tuple[DataFrame, DataFrame]:
     """The next level, and the retained ``parents``. A listed token must gain over ``cost`` nats.
 
@@ -179,7 +203,7 @@ def _grow(
     """
     count, seen, expected = F.col("count"), F.col("seen"), F.col("expected")
     suffixes = parents.select("key", "probability").toDF("suffix", "expected")
-    listed = _stored(salted_join(sequences, suffixes, ["suffix"], identity=["key"]))
+    listed = scratch.stored(salted_join(sequences, suffixes, ["suffix"], identity=["key"]))
     sums = listed.groupBy("context").agg(
         F.count("*").alias("tokens"),
         F.sum(count).alias("count"),
@@ -193,7 +217,7 @@ def _grow(
     divergence = F.col("surprise") - count * F.log(seen)
     divergence += rest * F.log(F.greatest(rest, F.lit(1)) / seen / rest_expected)
     rest_ratio = (rest / rest_expected + prior) / (seen + prior)
-    retained = _stored(
+    retained = stored(
         sums.join(parents.select("key", "count").toDF("context", "seen"), "context")
         .where(divergence > cost * F.col("tokens"))
         .select("context", "seen", F.log10(rest_ratio).alias("unlisted_gain"))
@@ -206,11 +230,47 @@ def _grow(
         F.coalesce(smoothed, expected).alias("probability"),
         (F.log10(smoothed / expected) - F.col("unlisted_gain")).alias("gain"),
     )
-    return _stored(level), retained
+    return level, retained
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return create_table(rows, job_folder(rows.sparkSession))
+def _heads(tree: SuffixTree, walks: DataFrame, size: int) -> Iterator[np.ndarray]:
+    """Per length, the entries that are frequent in training or in the ``size`` tokens to score.
+
+    The latter come from a draw, and weigh nothing if the tree lacks them. So no bucket is flooded
+    with questions about a sequence that only the scored texts are full of.
+    """
+    spark, longest = walks.sparkSession, len(tree.contexts) + 1
+    share = min(1 / setting(spark, ROWS_PER_SLICE), MAX_LANDMARKS / max(size * longest, 1))
+    draw = partial(_draw_sequences, share, longest)
+    drawn = walks.mapInArrow(draw, "key long, length int").distinct().toArrow()
+    found = tree.weights.join(F.broadcast(spark.createDataFrame(drawn)), ["key", "length"], "semi")
+    parts = [most_frequent(tree.weights, _HEAD_ENTRIES), found.toArrow(), drawn]
+    rows = pa.concat_tables(parts, promote_options="default")
+    for length in range(1, longest + 1):
+        entries = _entries(rows.filter(pc.equal(rows["length"], length)))
+        yield entries[~pd.Index(entries["key"]).duplicated()]
+
+
+def _sum_rare(
+    walks: DataFrame,
+    size: int,
+    weights: DataFrame,
+    fetch_head: Callable[[], np.ndarray],
+    length: int,
+) -> DataFrame:
+    """Per text, the sum of ``weights`` over its sequences of ``length`` that the head lacks."""
+    spark = walks.sparkSession
+    buckets = _buckets(spark, size + weights.count())
+    questions, entries, answers = (Post(kind, buckets) for kind in (_QUESTION, _ENTRY, _ANSWER))
+    ask = partial(_ask, questions, fetch_head, shipped(spark, _Filter.of(weights)), length)
+    answered = questions.deliver_with(
+        walks.mapInArrow(ask, PARCELS),
+        entries,
+        weights.select("key", "lift", "gain").mapInArrow(partial(_send_entries, entries), PARCELS),
+        partial(_answer, answers),
+        PARCELS,
+    )
+    return answers.deliver(answered, _add_answers, _SUMS)
 
 
 def _unsigned(column: pa.ChunkedArray) -> np.ndarray:
@@ -244,15 +304,20 @@ class _Filter:
 
 
 class _Walk:
-    """All tokens of some texts, with a mark before each text."""
+    """All tokens of some consecutive texts, with a mark before each text."""
 
-    def __init__(self, texts: pa.Array):
-        words = Words.of(pc.ascii_lower(texts))
-        self.hashes = np.append(hashes_of(words.vocabulary)[0], _END)
-        self.offsets = offsets_of(words.lengths + 2)
-        self.codes = np.full(self.offsets[-1], len(words.vocabulary))
-        self.codes[self.offsets[words.owners] + words.positions + 1] = words.codes
-        self.positions = counting_within(words.lengths + 2)
+    def __init__(self, row: pa.StructScalar):
+        self.sizes = np.frombuffer(row["sizes"].as_py(), "<i8")
+        self.hashes = np.frombuffer(row["hashes"].as_py(), "<u8")
+        codes = np.frombuffer(row["codes"].as_py(), np.min_scalar_type(len(self.hashes)))
+        self.codes = codes.astype(np.intp)
+        self.offsets = offsets_of(self.sizes)
+        self.rows = row["first_row"].as_py() + np.arange(len(self.sizes))
+        self.doc_ids = row["doc_ids"].values
+
+    @cached_property
+    def positions(self) -> np.ndarray:
+        return counting_within(self.sizes)
 
     def sequences(self, longest: int) -> list[np.ndarray]:
         """Keys of the 1, 2, ... tokens that end at each place; void if its text has fewer."""
@@ -265,11 +330,46 @@ class _Walk:
         return np.add.reduceat(values, self.offsets[:-1])
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES):
-        walk = _Walk(batch["text"])
-        counts = np.bincount(walk.codes[walk.positions > 0])
-        yield pa.record_batch({"key": walk.hashes.view(np.int64), "count": counts})
+        words = Words.of(pc.ascii_lower(batch["text"]))
+        hashes, sizes = np.append(hashes_of(words.vocabulary)[0], _END), words.lengths + 2
+        codes = np.full(sizes.sum(), len(words.vocabulary), np.min_scalar_type(len(hashes)))
+        codes[np.arange(len(words.codes)) + 2 * words.owners + 1] = words.codes
+        yield pa.record_batch(
+            {
+                "first_row": batch["row"][:1],
+                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                "size": [len(codes)],
+                "sizes": [sizes.tobytes()],
+                "hashes": [hashes.tobytes()],
+                "codes": [codes.tobytes()],
+            }
+        )
+
+
+def _walks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Walk]:
+    return (_Walk(row) for batch in batches for row in batch.to_struct_array())
+
+
+def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The same columns, put end to end until they are long enough to fill parcels."""
+    waiting = []
+    for part in parts:
+        waiting.append(part)
+        if sum(len(first) for first, *_ in waiting) >= _RECORDS_AT_ONCE:
+            columns, waiting = [*map(np.concatenate, zip(*waiting))], []
+            yield columns
+    if waiting:
+        yield [*map(np.concatenate, zip(*waiting))]
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = ((walk.hashes, np.bincount(walk.codes[walk.positions > 0])) for walk in _walks(batches))
+    for hashes, counts in _gathered(parts):
+        numbers, keys = pd.factorize(hashes)
+        counts = np.bincount(numbers, counts).astype(np.int64)
+        yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
 
 
 def _send_sequences(
@@ -277,33 +377,32 @@ def _send_sequences(
     fetch_parents: Callable[[], _Filter],
     fetch_common: Callable[[], np.ndarray],
     length: int,
+    wave: int,
+    waves: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Common tokens travel as their ranks, which compress well, and the others as their hashes."""
+    parents, common = fetch_parents(), pd.Index(fetch_common())
 
-    def parcels() -> pa.RecordBatch:
-        keys, codes = map(np.concatenate, zip(*waiting))
-        waiting.clear()
-        keys, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-        records = np.empty(len(keys), post.layout)
-        records["bucket"], records["count"] = keys % post.buckets, counts
-        records["codes"] = codes[firsts]
-        return post.send(records)
-
-    parents, common, waiting = fetch_parents(), pd.Index(fetch_common()), []
-    for batch in in_portions(batches, _PORTION_BYTES):
-        walk = _Walk(batch["text"])
+    def candidates(walk: _Walk) -> tuple[np.ndarray, np.ndarray]:
         *_, shorter, keys = walk.sequences(length)
+        in_wave = (keys >> 32) * waves >> 32 == wave
+        places = np.flatnonzero(in_wave & (walk.positions >= length - 1))
         # A sequence can only be frequent if it is so both without its first and its last token.
-        possible = parents.passes(shorter)
-        places = np.flatnonzero(possible & np.roll(possible, 1) & (walk.positions >= length - 1))
+        places = places[parents.passes(shorter[places])]
+        places = places[parents.passes(shorter[places - 1])]
         ranks = common.get_indexer(walk.hashes)
-        codes = np.where(ranks < 0, walk.hashes, ranks.astype(np.uint64))[walk.codes]
-        waiting.append((keys[places], codes[places[:, None] + np.arange(1 - length, 1)]))
-        if sum(len(part) for part, _ in waiting) >= _RECORDS_AT_ONCE:
-            yield parcels()
-    if waiting:
-        yield parcels()
+        codes = np.where(ranks < 0, walk.hashes, ranks.astype(np.uint64))
+        return keys[places], codes[walk.codes[places[:, None] + np.arange(1 - length, 1)]]
+
+    for keys, codes in _gathered(map(candidates, _walks(batches))):
+        numbers, keys = pd.factorize(keys)
+        examples = np.empty(len(keys), np.intp)
+        examples[numbers] = np.arange(len(numbers))
+        records = np.empty(len(keys), post.layout)
+        records["bucket"], records["count"] = keys % post.buckets, np.bincount(numbers)
+        records["codes"] = codes.take(examples, axis=0)
+        yield post.send(records)
 
 
 def _keep_frequent(
@@ -328,31 +427,90 @@ def _keep_frequent(
     )
 
 
-def _walk_texts(
-    fetch_model: Callable[[], tuple[pa.Table, _Filter]],
-    longest: int,
-    batches: Iterator[pa.RecordBatch],
+def _draw_sequences(
+    share: float, longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    head, model = fetch_model()
-    index = pd.Index(_unsigned(head["key"]))
-    lifts, gains = (np.append(head[name].fill_null(0).to_numpy(), 0) for name in ("lift", "gain"))
+    for walk in _walks(batches):
+        random, size = np.random.default_rng(walk.rows[0]), len(walk.codes)
+        places = random.integers(size, size=random.binomial(size, share))
+        keys = np.concatenate([keys[places] for keys in walk.sequences(longest)])
+        lengths = np.arange(1, longest + 1, dtype=np.int32).repeat(len(places))
+        yield pa.record_batch({"key": keys.view(np.int64), "length": lengths})
+
+
+def _entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
+    entries = np.zeros(len(weights), _ENTRY)
+    entries["key"] = _unsigned(weights["key"])
+    entries["known"] = weights["lift"].is_valid().to_numpy(zero_copy_only=False)
+    for name in ("lift", "gain"):
+        entries[name] = weights[name].fill_null(0).to_numpy()
+    return entries
+
+
+def _is_scored(walk: _Walk, length: int) -> np.ndarray:
     # The closing mark brings the gain that the opening one has as a context, so only it counts.
-    first_positions = np.maximum(np.arange(longest), 1)
-    for batch in in_portions(batches, _PORTION_BYTES):
-        walk = _Walk(batch["text"])
-        keys = np.column_stack(walk.sequences(longest))
-        possible = (walk.positions[:, None] >= first_positions) & model.passes(keys)
-        numbers = np.full(keys.shape, -1)
-        numbers[possible] = index.get_indexer(keys[possible])
-        is_rare = possible & (numbers < 0)
-        rare_offsets = offsets_of(is_rare.sum(axis=1))[walk.offsets]
+    return walk.positions >= max(length - 1, 1)
+
+
+def _sum_heads(
+    fetchers: list[Callable[[], np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    heads = [np.append(fetch_head(), np.zeros(1, _ENTRY)) for fetch_head in fetchers]
+    indexes = [pd.Index(head["key"][:-1].copy()) for head in heads]
+    for walk in _walks(batches):
+        sums = {name: np.zeros(len(walk.rows), kind) for name, kind in _WEIGHT}
+        for depth, keys in enumerate(walk.sequences(len(heads))):
+            numbers = np.where(_is_scored(walk, depth + 1), indexes[depth].get_indexer(keys), -1)
+            weights = heads[depth].take(numbers)
+            for name in sums:
+                sums[name] += walk.per_text(weights[name])
         yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_tokens": np.diff(walk.offsets) - 1,
-                "known": walk.per_text(numbers[:, 0] >= 0),
-                "lift": walk.per_text(lifts[numbers[:, 0]]),
-                "gain": walk.per_text(gains[numbers].sum(axis=1)),
-                "rare": pa.ListArray.from_arrays(rare_offsets, keys[is_rare].view(np.int64)),
-            }
+            {"row": walk.rows, **sums, "doc_id": walk.doc_ids, "n_tokens": walk.sizes - 1}
         )
+
+
+def _send_entries(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (entries,) in _gathered((_entries(batch),) for batch in batches):
+        entries["bucket"] = entries["key"] % post.buckets
+        yield post.send(entries)
+
+
+def _ask(
+    post: Post,
+    fetch_head: Callable[[], np.ndarray],
+    fetch_filter: Callable[[], _Filter],
+    length: int,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    head, present = pd.Index(fetch_head()["key"].copy()), fetch_filter()
+
+    def rare(walk: _Walk) -> tuple[np.ndarray, np.ndarray]:
+        keys = walk.sequences(length)[-1]
+        places = np.flatnonzero(_is_scored(walk, length) & present.passes(keys))
+        places = places[head.get_indexer(keys[places]) < 0]
+        return keys[places], walk.rows.repeat(walk.sizes)[places]
+
+    for keys, rows in _gathered(map(rare, _walks(batches))):
+        records = np.empty(len(keys), post.layout)
+        records["bucket"], records["key"], records["row"] = keys % post.buckets, keys, rows
+        yield post.send(records)
+
+
+def _answer(post: Post, questions: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    numbers = pd.Index(entries["key"].copy()).get_indexer(questions["key"].copy())
+    sums = _per_row(questions["row"][numbers >= 0], entries.take(numbers[numbers >= 0]))
+    records = np.empty(len(sums["row"]), post.layout)
+    records["bucket"] = (scrambled(sums["row"].view(np.uint64)) >> 32) % post.buckets
+    for name, values in sums.items():
+        records[name] = values
+    return post.send(records)
+
+
+def _add_answers(answers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(_per_row(answers["row"].copy(), answers))
+
+
+def _per_row(rows: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
+    numbers, rows = pd.factorize(rows)
+    sums = {name: np.bincount(numbers, weights[name]).astype(kind) for name, kind in _WEIGHT}
+    return {"row": rows, **sums}

@@ -3,6 +3,7 @@
 import random
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -86,3 +87,17 @@ def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_rows(actual, rows_of(expected))
+
+
+def file_sizes(spark: SparkSession) -> dict[Path, int]:
+    """The bytes of each shuffle file and each file in shared storage."""
+    shuffled = Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*")
+    sizes = {}
+    for path in [*shuffled, *Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*")]:
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
+def bytes_added(spark: SparkSession, before: dict[Path, int]) -> int:
+    return sum(size for path, size in file_sizes(spark).items() if path not in before)

@@ -15,6 +15,8 @@ from haulscope.session import MAX_BROADCAST_BYTES, overridden
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import (
     assert_same_table,
+    bytes_added,
+    file_sizes,
     frame,
     lower_ascii,
     prose,
@@ -129,6 +131,15 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, plain, broadcast_b
     assert_rows(scored, [(doc_id, *plain.describe(text)) for doc_id, text in rows])
 
 
+def test_with_full_filters_less_disk_stays_in_use_than_the_texts_take(spark):
+    texts = [prose(n, 2000) for n in range(100)]
+    docs, before = frame(spark, "documents", enumerate(texts)), file_sizes(spark)
+    with overridden(spark, {MAX_BROADCAST_BYTES: "0"}):
+        scored = score_with_tree(docs, train_suffix_tree(docs))
+        assert_rows(scored.select("n_tokens", "n_known"), [(2001, 2001)] * 100)
+    assert bytes_added(spark, before) < sum(map(len, texts))
+
+
 def test_a_model_without_training_knows_no_token(spark):
     tree = train_suffix_tree(frame(spark, "documents", []))
     scored = score_with_tree(frame(spark, "documents", [(1, "a b")]), tree)
