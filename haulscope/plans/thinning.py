@@ -6,6 +6,7 @@ much: the method of Douglas and Peucker, with distances taken at equal times.
 """
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOLERANCE_KM = 0.5
 FIXES_PER_BLOCK = 1024
 
+# Thinning needs some hundred bytes per fix, and a batch may bring thousands of full blocks.
+_FIXES_AT_ONCE = 2**15
+
 # Rounding errors must not carry a dropped fix beyond the tolerance.
 _MARGIN_KM = 1e-6
 
@@ -39,12 +43,7 @@ def thin_tracks(readings: DataFrame, tolerance_km: float = TOLERANCE_KM) -> Data
 
     @F.arrow_udf("array<int>")
     def dropped_before(blocks: pa.Array) -> pa.Array:
-        offsets = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
-        micros, _, latitude, longitude = (field.to_numpy() for field in blocks.flatten().flatten())
-        kept = _kept(offsets, micros, np.radians(latitude), np.radians(longitude), limit)
-        dropped = np.zeros(len(kept), np.int32)
-        dropped[kept] = np.diff(np.flatnonzero(kept), prepend=-1) - 1
-        return pa.ListArray.from_arrays(offsets, pa.array(dropped, mask=~kept))
+        return _dropped_before(blocks, limit)
 
     moment = F.unix_micros("event_time").alias("micros")
     fix = F.struct(moment, "reading_id", "latitude", "longitude")
@@ -72,6 +71,19 @@ def track_compression(spark: SparkSession, data_dir: str, out_dir: str | None =
     return create_table(thinned, f"{job_folder(spark, out_dir)}/thinned_tracks")
 
 
+def _dropped_before(blocks: pa.ListArray, limit: float) -> pa.ListArray:
+    """Per fix, the number dropped before it, or null if it goes. Takes a few blocks at a time."""
+    offsets = blocks.offsets.to_numpy() - blocks.offsets[0].as_py()
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // _FIXES_AT_ONCE, prepend=-1))
+    dropped = np.full(offsets[-1], -1, np.int32)
+    for first, stop in pairwise([*firsts.tolist(), len(blocks)]):
+        micros, _, lat, lon = (field.to_numpy() for field in blocks[first:stop].flatten().flatten())
+        within = offsets[first : stop + 1] - offsets[first]
+        kept = np.flatnonzero(_kept(within, micros, np.radians(lat), np.radians(lon), limit))
+        dropped[offsets[first] + kept] = np.diff(kept, prepend=-1) - 1
+    return pa.ListArray.from_arrays(offsets, pa.array(dropped, mask=dropped < 0))
+
+
 def _kept(
     offsets: np.ndarray, micros: np.ndarray, lat: np.ndarray, lon: np.ndarray, limit: float
 ) -> np.ndarray:

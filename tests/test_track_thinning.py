@@ -1,9 +1,12 @@
 """Thinned tracks are replayed fix by fix, and must come within the tolerance of every one."""
 
+import tracemalloc
 from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from haulscope.functions.expressions_sql import IS_FIX, ON_TIMELINE
 from haulscope.plans.thinning import thin_tracks, track_compression
@@ -55,3 +58,27 @@ def test_a_steady_drive_keeps_its_ends_its_halt_and_both_sides_of_a_silence(spar
     ]
     thinned = thin_tracks(frame(spark, "telemetry", rows)).select("event_time", "dropped")
     assert_rows(thinned, [(at(0), 0), (at(15), 2), (at(25), 1), (at(56), 0)])
+
+
+def test_a_large_batch_needs_less_working_memory_than_it_holds(spark, monkeypatch):
+    functions, arrow_udf = [], F.arrow_udf
+
+    def noting(kind):
+        return lambda function: functions.append(function) or arrow_udf(kind)(function)
+
+    monkeypatch.setattr(F, "arrow_udf", noting)
+    thin_tracks(frame(spark, "telemetry", []))
+    [thin] = functions
+
+    steps = np.tile(np.arange(1000), 1000)
+    fields = [steps * 10**6, steps, np.zeros(len(steps)), np.minimum(steps, 400) / 1000]
+    fixes = pa.StructArray.from_arrays(fields, ["micros", "reading_id", "latitude", "longitude"])
+    blocks = pa.ListArray.from_arrays(np.arange(0, len(steps) + 1, 1000), fixes)
+    tracemalloc.start()
+    try:
+        dropped = thin(blocks)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert dropped.flatten().drop_null().to_pylist() == [0, 399, 598] * 1000
+    assert peak < blocks.nbytes
