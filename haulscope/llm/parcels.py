@@ -48,11 +48,25 @@ class Post:
     ) -> DataFrame:
         """Like :meth:`deliver`, along with the records that ``other`` has for the same bucket."""
 
-        def unpack(own: pa.Table, others: pa.Table) -> pa.Table:
-            return pa.table(receive(self._unpack(own), other._unpack(others)))
+        def unpack(records: np.ndarray, arrived: pa.Table) -> pa.Table:
+            return pa.table(receive(records, other._unpack(arrived)))
 
-        others = other._routed(other_parcels).groupBy("address")
-        return self._routed(parcels).groupBy("address").cogroup(others).applyInArrow(unpack, schema)
+        return self.deliver_to(parcels, other._routed(other_parcels), unpack, schema)
+
+    def deliver_to(
+        self,
+        parcels: DataFrame,
+        rows: DataFrame,
+        receive: Callable[[np.ndarray, pa.Table], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Like :meth:`deliver`, along with the ``rows`` whose ``address`` is the bucket."""
+
+        def unpack(arrived: pa.Table, waiting: pa.Table) -> pa.Table:
+            return receive(self._unpack(arrived), waiting)
+
+        both = self._routed(parcels).groupBy("address").cogroup(rows.groupBy("address"))
+        return both.applyInArrow(unpack, schema)
 
     def _routed(self, parcels: DataFrame) -> DataFrame:
         for width in self._range_widths()[1:]:

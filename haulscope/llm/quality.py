@@ -7,12 +7,13 @@ together, a text by pooling its words, and a two-layer network maps that to a lo
 fitted on labels that the network did not see, makes that a probability (Guo et al., 2017).
 
 Every word has its own context vector, in a distributed table keyed by a 64-bit hash. The vectors of
-the most frequent words are broadcast, and all others are joined to the texts that use them.
+the most frequent words are broadcast, and all others are sent once to each portion of texts that
+uses them. A large corpus is taken in waves, each of which gives its disk back before the next.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial, reduce
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
@@ -20,17 +21,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.llm.columns import unused_name
 from haulscope.llm.parcels import PARCELS, Post
-from haulscope.llm.tasks import in_portions, most_frequent, portions, shipped, with_score
+from haulscope.llm.scratch import Scratch, releasing_shuffles, stored
+from haulscope.llm.tasks import in_portions, most_frequent, shipped, with_score
 from haulscope.llm.training import Adam, ConstantScore, Weights, labelled_sample, sigmoid
-from haulscope.llm.words import Words, hashes_of, offsets_of, scrambled, spelled_out
-from haulscope.operators.skew import salted_join
-from haulscope.session import job_folder, shuffle_width
-from haulscope.sources.tables import create_table
+from haulscope.llm.words import Words, hashes_of, scrambled, spelled_out
+from haulscope.session import overridden, shuffle_width
 
 DIMENSIONS = 64
 CONTEXT_REACH = 2
@@ -40,6 +41,27 @@ _PORTION_BYTES = 2 * 1024 * 1024
 _BUCKETS_PER_PARTITION = 4
 _MARKS_PER_HASH = 3
 
+_BUCKET_BYTES = 32 * 1024 * 1024
+_WAVE_BYTES = 64 * 1024 * 1024
+_SUMMING_WAVES = 2
+_POOLING_WAVES = 6
+_WORDS_AT_ONCE = 2**18
+
+# So many vectors stay in the processor's cache while they are scaled and turned into columns.
+_VECTORS_AT_ONCE = 2**10
+
+# Sums travel as signed digits in base 256, a record per ``power``. Most words need only one.
+_DIGITS = [("power", "u1"), ("digits", "i1", (DIMENSIONS,))]
+_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("count", "<u4"), *_DIGITS])
+_QUESTION = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("portion", "<i8"), ("code", "<u4")])
+_ANSWER = np.dtype([("bucket", "<u4"), ("portion", "<i8"), ("code", "<u4"), *_DIGITS])
+
+_PORTIONS = (
+    "address long, portion long, hashes array<long>, offsets binary, codes binary, "
+    "dimensions binary, signs binary, numbers binary, "
+    "questions array<struct<address: long, parcel: binary>>"
+)
+
 # A word's shape is the set of these classes in it. All remaining bytes count as small letters.
 _CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, *punctuation)
 
@@ -65,14 +87,16 @@ def train_quality(
     are ignored and repeated texts are drawn once. If a class is missing there is nothing to learn,
     and every text scores the only label seen, or 0 if there is none.
     """
-    sample = labelled_sample(docs, labels, max_rows, max_bytes)
+    spark = docs.sparkSession
+    with releasing_shuffles(spark):
+        sample = labelled_sample(docs, labels, max_rows, max_bytes)
     if not sample.has_both_classes():
         return ConstantScore(float(sample.labels.max(initial=0)))
 
-    spark, vectors = docs.sparkSession, _WordVectors(context_sums(docs))
-    texts = pa.table({"number": np.arange(len(sample.texts)), "text": sample.texts})
-    texts = create_table(spark.createDataFrame(texts), job_folder(spark))
-    rows = vectors.with_pooled(texts, "pooled", list, "array<double>").drop("text").toArrow()
+    with Scratch(spark) as scratch:
+        texts = _stored_texts(spark, scratch, sample.texts)
+        vectors = _WordVectors(docs)
+        rows = vectors.with_pooled(texts, "pooled", list, "array<double>").drop("text").toArrow()
     pooled = np.vstack(rows.sort_by("number")["pooled"].to_numpy())
     centre, spread = pooled.mean(axis=0), pooled.std(axis=0) + 0.01
     features = _scaled(pooled, centre, spread)
@@ -96,20 +120,21 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     return model.vectors.with_pooled(docs, column, model.network, "double")
 
 
-def context_sums(docs: DataFrame) -> DataFrame:
+def context_sums(docs: DataFrame, store: Callable[[DataFrame], DataFrame] = stored) -> DataFrame:
     """Per word: its ``key``, its ``count``, and the ``sums`` of its neighbours' index vectors.
 
     :func:`unpacked` reads the sums. Each task sums its own texts, and those are then added up
-    bucket by bucket, in many tasks.
+    bucket by bucket, in many tasks. Each wave does so for a share of the words, and hands them to
+    ``store``.
     """
-    spark, texts = docs.sparkSession, docs.select(F.make_valid_utf8("text").alias("text"))
-    size = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    fields = [("bucket", "<u4"), ("key", "<i8"), ("count", "<u4"), ("sums", "<i4", (DIMENSIONS,))]
-    buckets = max(ceil(size / _PORTION_BYTES), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
-    post = Post(np.dtype(fields), buckets)
-    parcels = texts.mapInArrow(partial(_sum_neighbours, post), PARCELS)
-    sums = post.deliver(parcels, _add_sums, "key long, count long, sums binary")
-    return create_table(sums, job_folder(spark))
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
+    size = _text_bytes(docs)
+    post, waves = Post(_ENTRY, _buckets(docs.sparkSession, size)), _waves(size, _SUMMING_WAVES)
+    parts = []
+    for wave in range(waves):
+        parcels = texts.mapInArrow(partial(_sum_neighbours, post, wave, waves), PARCELS)
+        parts.append(store(post.deliver(parcels, _add_sums, "key long, count long, sums binary")))
+    return reduce(DataFrame.union, parts)
 
 
 def unpacked(sums: pa.Array) -> np.ndarray:
@@ -151,67 +176,64 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(candidates[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-@dataclass(frozen=True)
-class _Head:
-    """The most frequent words, with a row of ``contexts`` for each."""
-
-    keys: np.ndarray
-    contexts: np.ndarray
-
-    @cached_property
-    def index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-    def contexts_of(self, keys: np.ndarray, rare: pa.StructArray) -> np.ndarray:
-        """A column per key, taken from the head or else from the ``rare`` entries."""
-        numbers = self.index.get_indexer(keys)
-        contexts = np.zeros((len(keys), DIMENSIONS), np.float32)
-        contexts[numbers >= 0] = self.contexts[numbers[numbers >= 0]]
-        places = pd.Index(keys).get_indexer(rare.field("key").to_numpy())
-        contexts[places[places >= 0]] = _unit_vectors(rare.field("sums").filter(places >= 0))
-        return np.ascontiguousarray(contexts.T)
-
-
 class _WordVectors:
     """Brings each text together with the context vectors of all its words."""
 
-    def __init__(self, sums: DataFrame):
-        head = most_frequent(sums, _HEAD_WORDS, 8 * DIMENSIONS)
-        contexts = _unit_vectors(head["sums"].combine_chunks())
-        self._fetch_head = shipped(sums.sparkSession, _Head(head["key"].to_numpy(), contexts))
-        self._sums = sums.drop("count")
+    def __init__(self, docs: DataFrame):
+        spark = docs.sparkSession
+        with Scratch(spark) as scratch:
+            sums = context_sums(docs, scratch.stored)
+            head = most_frequent(sums, _HEAD_WORDS, 8 * DIMENSIONS)
+            buckets = max(ceil(sums.count() / _WORDS_AT_ONCE), _buckets(spark, _text_bytes(docs)))
+            self._post = Post(_ENTRY, buckets)
+            send = partial(_send_entries, self._post)
+            self._entries = stored(sums.drop("count").mapInArrow(send, PARCELS))
+        contexts = np.empty((len(head), DIMENSIONS), np.float32)
+        for start in range(0, len(head), _VECTORS_AT_ONCE):
+            part = slice(start, start + _VECTORS_AT_ONCE)
+            contexts[part] = _unit_vectors(unpacked(head["sums"][part].combine_chunks()))
+        self._fetch_keys = shipped(spark, head["key"].to_numpy())
+        self._contexts = spark.sparkContext.broadcast(contexts)
 
     def with_pooled(self, docs: DataFrame, column: str, finish: Callable, kind: str) -> DataFrame:
         """``docs`` with a ``column`` of type ``kind``, which ``finish`` makes of pooled texts."""
-        fetch_head = self._fetch_head
+        texts = docs.select(F.xxhash64("text"), F.make_valid_utf8("text")).toDF("hash", "text")
+        size = _text_bytes(docs)
+        waves = _waves(size, _POOLING_WAVES)
+        shares = (texts.where(F.pmod("hash", F.lit(waves)) == wave) for wave in range(waves))
+        parts = [self._pooled(share, size, waves, finish, kind) for share in shares]
 
-        @F.arrow_udf(kind)
-        def pooled(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            head = fetch_head()
-            for texts, rare in batches:
-                for part in portions(texts, _PORTION_BYTES):
-                    yield pa.array(finish(_pool(head, texts[part], rare[part].flatten())))
-
-        text = F.make_valid_utf8("text")
         taken = docs.withColumn(column, F.lit(None))
-        text_hash, entries = unused_name(taken, "hash"), unused_name(taken, "entries")
-        rare = self._rare_entries(docs.select(text.alias("text"))).toDF(text_hash, entries)
-        joined = docs.withColumn(text_hash, F.xxhash64(text)).join(rare, text_hash, "left")
-        return joined.withColumn(column, pooled(text, entries)).drop(text_hash, entries)
-
-    def _rare_entries(self, texts: DataFrame) -> DataFrame:
-        """Per hash of a text, the entries of its words that the head lacks."""
-        wanted = texts.withColumn("hash", F.xxhash64("text")).mapInArrow(
-            partial(_rare_words, self._fetch_head), "hash long, keys array<long>"
-        )
-        wanted = wanted.withColumn("keys", F.sort_array("keys")).distinct()
-        wanted = create_table(wanted, job_folder(texts.sparkSession))
-        return (
-            salted_join(wanted.select("hash", F.explode("keys").alias("key")), self._sums, ["key"])
-            .repartition("hash")
-            .groupBy("hash")
-            .agg(F.collect_list(F.struct("key", "sums")))
-        )
+        text_hash, value = unused_name(taken, "hash"), unused_name(taken, "value")
+        values = reduce(DataFrame.union, parts).toDF(text_hash, value)
+        joined = docs.withColumn(text_hash, F.xxhash64("text")).join(values, text_hash, "left")
+        return joined.withColumn(column, F.col(value)).drop(text_hash, value)
+
+    def _pooled(
+        self, texts: DataFrame, size: int, waves: int, finish: Callable, kind: str
+    ) -> DataFrame:
+        """The ``value`` per ``hash``, for one of the ``waves`` over ``size`` bytes of text."""
+        spark = texts.sparkSession
+        post, entries = self._post, self._entries
+        if _buckets(spark, size) > post.buckets:
+            post = Post(_ENTRY, _buckets(spark, size))
+            entries = self._post.deliver(entries, partial(_send_by_key, post), PARCELS)
+        questions = Post(_QUESTION, post.buckets)
+        answers = Post(_ANSWER, max(ceil(size / waves / _PORTION_BYTES), _buckets(spark, 0)))
+        split = partial(_split_texts, questions, answers, self._fetch_keys)
+        numbered = texts.withColumn("row", F.monotonically_increasing_id())
+        with Scratch(spark) as scratch:
+            # Portions are stored before anything is sent to them, so no retry can renumber them.
+            portions = scratch.stored(numbered.mapInArrow(split, _PORTIONS))
+            asked = portions.select(F.inline("questions"))
+            found = questions.deliver_with(asked, post, entries, partial(_answer, answers), PARCELS)
+            values = answers.deliver_to(
+                found,
+                portions.drop("questions"),
+                partial(_pool_portions, self._contexts, finish),
+                f"hash long, value {kind}",
+            )
+            return stored(values.groupBy("hash").agg(F.min("value").alias("value")))
 
 
 @dataclass(frozen=True)
@@ -232,68 +254,201 @@ class _Classifier:
     network: _Network
 
 
-def _sum_neighbours(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored_texts(spark: SparkSession, scratch: Scratch, texts: pa.Array) -> DataFrame:
+    """Numbered texts. They leave as small Arrow batches, and are not copied into the plan."""
+    pa.default_memory_pool().release_unused()
+    numbered = pa.record_batch({"number": np.arange(len(texts)), "text": texts})
+    batches = pa.Table.from_batches(in_portions([numbered], _PORTION_BYTES))
+    with overridden(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
+        return scratch.stored(spark.createDataFrame(batches))
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    return docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
+def _buckets(spark: SparkSession, size: int) -> int:
+    return max(ceil(size / _BUCKET_BYTES), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
+
+
+def _waves(size: int, most: int) -> int:
+    return min(size // _WAVE_BYTES + 1, most)
+
+
+def _sum_neighbours(
+    post: Post, wave: int, waves: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES):
         words = Words.of(batch["text"])
         keys, dimensions, signs = index_vectors(words.vocabulary)
-        table = np.zeros(len(keys) * DIMENSIONS, np.int32)
-        row_starts = words.codes * DIMENSIONS
-        for dimension, sign in zip(dimensions[:, words.codes], signs[:, words.codes]):
-            for gap in range(1, CONTEXT_REACH + 1):
-                same_text = words.remaining[:-gap] > gap
-                np.add.at(table, row_starts[:-gap] + dimension[gap:], sign[gap:] * same_text)
-                np.add.at(table, row_starts[gap:] + dimension[:-gap], sign[:-gap] * same_text)
-        records = np.empty(len(keys), post.layout)
-        records["bucket"], records["key"] = keys % post.buckets, keys
-        records["count"] = np.bincount(words.codes)
-        # With the sign in the lowest bit, small sums have zeros as high bytes, which compress well.
-        records["sums"] = (table << 1 ^ table >> 31).reshape(-1, DIMENSIONS)
-        yield post.send(records)
+        chosen = (keys >> 32) % waves == wave
+        table = np.zeros(chosen.sum() * DIMENSIONS, np.int32)
+        places = np.flatnonzero(chosen[words.codes])
+        row_starts = (np.cumsum(chosen) - 1)[words.codes[places]] * DIMENSIONS
+        before, after = words.positions[places], words.remaining[places] - 1
+        for gap in range(1, CONTEXT_REACH + 1):
+            for step, same_text in ((gap, after >= gap), (-gap, before >= gap)):
+                starts, neighbours = row_starts[same_text], words.codes[places[same_text] + step]
+                for dimension, sign in zip(dimensions, signs):
+                    np.add.at(table, starts + dimension.take(neighbours), sign.take(neighbours))
+        records = _entries(keys[chosen], table.reshape(-1, DIMENSIONS))
+        records["count"][: chosen.sum()] = np.bincount(words.codes)[chosen]
+        yield _send_by_key(post, records)
+
+
+def _entries(keys: np.ndarray, sums: np.ndarray, power: int = 0) -> np.ndarray:
+    """The lowest digits of all words, followed by the higher ones of those that have any."""
+    records, lowest = np.zeros(len(keys), _ENTRY), sums.astype(np.int8)
+    records["key"], records["power"], records["digits"] = keys, power, lowest
+    more = (lowest != sums).any(axis=1)
+    if not more.any():
+        return records
+    return _joined([records, _entries(keys[more], (sums[more] - lowest[more]) >> 8, power + 1)])
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    # NumPy would copy records field by field, which is far slower.
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(_ENTRY)
+
+
+def _send_by_key(post: Post, records: np.ndarray) -> pa.RecordBatch:
+    records = np.require(records, requirements="W")
+    records["bucket"] = records["key"] % post.buckets
+    return post.send(records)
 
 
 def _add_sums(records: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(records["key"])
-    keys, starts = np.unique(records["key"][order], return_index=True)
-    counts = np.add.reduceat(records["count"][order], starts, dtype=np.int64)
-    coded = records["sums"][order]
-    sums = np.add.reduceat(coded >> 1 ^ -(coded & 1), starts, dtype=np.int64)
+    numbers, keys = pd.factorize(records["key"].copy())
+    counts = np.bincount(numbers, records["count"]).astype(np.int64)
+    scales = 1 << 8 * records["power"].astype(np.int64)
+    sums = np.zeros((DIMENSIONS, len(keys)), np.int64)
+    for total, values in zip(sums, records["digits"].T.copy()):
+        np.add.at(total, numbers, values * scales)
     narrow = sums.astype(np.int8)
-    fits = (narrow == sums).all(axis=1).tolist()
-    packed = [(narrow if fit else sums)[row].tobytes() for row, fit in enumerate(fits)]
+    packed = narrow.T.copy().view(f"V{DIMENSIONS}").ravel().tolist()
+    for row in np.flatnonzero((narrow != sums).any(axis=0)):
+        packed[row] = sums[:, row].tobytes()
     return pa.record_batch({"key": keys, "count": counts, "sums": pa.array(packed, pa.binary())})
 
 
-def _unit_vectors(sums: pa.Array) -> np.ndarray:
-    rows = unpacked(sums).astype(np.float32)
+def _send_entries(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = []
+    for batch in batches:
+        waiting.append(_entries(batch["key"].to_numpy(), unpacked(batch["sums"])))
+        if sum(map(len, waiting)) >= _WORDS_AT_ONCE:
+            yield _send_by_key(post, _joined(waiting))
+            waiting = []
+    if waiting:
+        yield _send_by_key(post, _joined(waiting))
+
+
+def _unit_vectors(sums: np.ndarray) -> np.ndarray:
+    rows = sums.astype(np.float32)
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1)
 
 
-def _rare_words(
-    fetch_head: Callable[[], _Head], batches: Iterator[pa.RecordBatch]
+def _addresses(answers: Post, portions: np.ndarray) -> np.ndarray:
+    return ((scrambled(portions.astype(np.uint64)) >> 32) % answers.buckets).astype(np.int64)
+
+
+def _split_texts(
+    questions: Post,
+    answers: Post,
+    fetch_keys: Callable[[], np.ndarray],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    head = fetch_head()
+    """A row per portion: its words, their ``numbers`` in the head, and questions for the rest."""
+    head = pd.Index(fetch_keys())
     for batch in in_portions(batches, _PORTION_BYTES):
-        words = Words.of(batch["text"])
-        keys = hashes_of(words.vocabulary)[0].view(np.int64)
-        is_rare = (head.index.get_indexer(keys) < 0)[words.codes]
-        pairs = pd.unique(words.owners[is_rare] << 32 | words.codes[is_rare])
-        offsets = offsets_of(np.bincount(pairs >> 32, minlength=len(batch)))
-        rare = pa.ListArray.from_arrays(offsets, keys[pairs & 0xFFFFFFFF])
-        yield pa.record_batch({"hash": batch["hash"], "keys": rare})
+        words, portion = Words.of(batch["text"]), batch["row"][:1].to_numpy()
+        keys, dimensions, signs = index_vectors(words.vocabulary)
+        numbers = head.get_indexer(keys)
+        rare = np.flatnonzero(numbers < 0)
+        records = np.empty(len(rare), _QUESTION)
+        records["key"], records["portion"], records["code"] = keys[rare], portion, rare
+        asked = _send_by_key(questions, records).to_struct_array()
+        yield pa.record_batch(
+            {
+                "address": _addresses(answers, portion),
+                "portion": portion,
+                "hashes": pa.ListArray.from_arrays([0, len(batch)], batch["hash"]),
+                "offsets": [words.offsets.tobytes()],
+                "codes": [words.codes.astype(np.min_scalar_type(len(keys))).tobytes()],
+                "dimensions": [dimensions.tobytes()],
+                "signs": [signs.astype(np.int8).tobytes()],
+                "numbers": [numbers.astype(np.int32).tobytes()],
+                "questions": pa.ListArray.from_arrays([0, len(asked)], asked),
+            }
+        )
 
 
-def _pool(head: _Head, texts: pa.Array, rare: pa.StructArray) -> np.ndarray:
+def _answer(post: Post, questions: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    asked, known = (pd.Index(records["key"].copy()) for records in (questions, entries))
+    asking, answering = [], []
+    for power in range(entries["power"].max(initial=0) + 1):
+        candidates = np.flatnonzero(entries["power"] == power)
+        numbers = known[candidates].get_indexer(asked)
+        asking.append(np.flatnonzero(numbers >= 0))
+        answering.append(candidates[numbers[numbers >= 0]])
+    questions, entries = questions.take(np.hstack(asking)), entries.take(np.hstack(answering))
+    records = np.empty(len(questions), _ANSWER)
+    records["bucket"] = _addresses(post, questions["portion"])
+    records["portion"], records["code"] = questions["portion"], questions["code"]
+    records["power"], records["digits"] = entries["power"], entries["digits"]
+    return post.send(records)
+
+
+def _pool_portions(
+    head: Broadcast, finish: Callable, answers: np.ndarray, portions: pa.Table
+) -> pa.Table:
+    parts = []
+    for row in portions.to_pylist():
+        numbers = np.frombuffer(row["numbers"], np.int32)
+        codes = np.frombuffer(row["codes"], np.min_scalar_type(len(numbers))).astype(np.intp)
+        words = Words(pa.nulls(len(numbers)), codes, np.frombuffer(row["offsets"], np.int64))
+        dimensions, signs = (
+            np.frombuffer(row[name], np.int8).reshape(2 * _MARKS_PER_HASH, -1)
+            for name in ("dimensions", "signs")
+        )
+        rare = answers.take(np.flatnonzero(answers["portion"] == row["portion"]))
+        pooled = _pool(words, dimensions, signs, _contexts(head.value, numbers, rare))
+        parts.append(pa.table({"hash": row["hashes"], "value": finish(pooled)}))
+    return pa.concat_tables(parts)
+
+
+def _contexts(head: np.ndarray, numbers: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """A column per word, taken from the head or else from the ``rare`` answers."""
+    answers = np.full(len(numbers), -1)
+    answers[rare["code"]] = np.arange(len(rare))
+    contexts = np.empty((DIMENSIONS, len(numbers)), np.float32)
+    for start in range(0, len(numbers), _VECTORS_AT_ONCE):
+        part = slice(start, start + _VECTORS_AT_ONCE)
+        in_head, answered = numbers[part] >= 0, answers[part] >= 0
+        rows = np.zeros((len(in_head), DIMENSIONS), np.float32)
+        rows[in_head] = head[numbers[part][in_head]]
+        rows[answered] = _unit_vectors(rare["digits"][answers[part][answered]])
+        contexts[:, part] = rows.T
+
+    wide = rare[np.isin(rare["code"], rare["code"][rare["power"] > 0])]
+    codes, places = np.unique(wide["code"], return_inverse=True)
+    sums = np.zeros((len(codes), DIMENSIONS), np.int64)
+    np.add.at(sums, places, wide["digits"].astype(np.int64) << 8 * wide["power"][:, None])
+    contexts[:, codes] = _unit_vectors(sums).T
+    return contexts
+
+
+def _pool(
+    words: Words, dimensions: np.ndarray, signs: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
     """A row per text: its mean word vector, the vectors' scatter and echo, and its length.
 
     The echo is how closely each vector follows the one before. Together with the scatter it shows
     a text that repeats itself, which the mean alone would not.
     """
-    words = Words.of(texts)
-    keys, dimensions, signs = index_vectors(words.vocabulary)
-    contexts = head.contexts_of(keys, rare)
-    own = np.zeros((DIMENSIONS, len(keys)), np.int8)
+    distinct = len(words.vocabulary)
+    own = np.zeros((DIMENSIONS, distinct), np.int8)
     for dimension, sign in zip(dimensions, signs):
-        own[dimension, np.arange(len(keys))] += sign
+        own[dimension, np.arange(distinct)] += sign
 
     has_words = words.lengths > 0
     starts, lengths = words.offsets[:-1][has_words], words.lengths[has_words]
@@ -302,7 +457,7 @@ def _pool(head: _Head, texts: pa.Array, rare: pa.StructArray) -> np.ndarray:
         return np.add.reduceat(values, starts) / lengths
 
     means = np.zeros((DIMENSIONS, len(starts)))
-    squares, steps = np.zeros(len(keys), np.float32), np.zeros(len(words.codes), np.float32)
+    squares, steps = np.zeros(distinct, np.float32), np.zeros(len(words.codes), np.float32)
     for dimension in range(DIMENSIONS):
         component = contexts[dimension] + own[dimension] * np.float32(len(signs) ** -0.5)
         values = component.take(words.codes)
@@ -312,7 +467,7 @@ def _pool(head: _Head, texts: pa.Array, rare: pa.StructArray) -> np.ndarray:
     echo = mean(np.exp(-4 * steps) * (words.positions > 0))
     scatter = mean(squares[words.codes]) - (means**2).sum(axis=0)
 
-    pooled = np.zeros((len(texts), DIMENSIONS + 3))
+    pooled = np.zeros((len(words.lengths), DIMENSIONS + 3))
     pooled[has_words] = np.column_stack([*means, scatter, echo, np.log1p(lengths)])
     return pooled
 

@@ -1,5 +1,6 @@
 """Store the steps of a long job so that it holds only the disk that it still needs."""
 
+from contextlib import AbstractContextManager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ _FILE_OPTIONS = {
 }
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block in which every action removes its shuffle files when it ends."""
+    return overridden(spark, _STEP_SETTINGS)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a new table in shared storage. The shuffles that made it are released."""
     return _write(rows, job_folder(rows.sparkSession))
@@ -50,6 +56,6 @@ class Scratch:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    with overridden(rows.sparkSession, _STEP_SETTINGS):
+    with releasing_shuffles(rows.sparkSession):
         rows.write.options(**_FILE_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

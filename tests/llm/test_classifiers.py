@@ -19,6 +19,8 @@ from haulscope.session import MAX_BROADCAST_BYTES, overridden
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import (
     assert_clashing_columns_intact,
+    bytes_added,
+    file_sizes,
     frame,
     prose,
     split,
@@ -162,6 +164,24 @@ def test_joined_word_vectors_score_as_broadcast_ones_do(spark):
     assert_rows(scores(0), rows_of(scores(10**8)))
 
 
+def test_waves_change_no_score_and_leave_no_vector_per_text_on_disk(spark, monkeypatch):
+    rows = [(n, prose(n, 2000) if n % 3 else junk(n) * 9) for n in range(60)]
+    docs = frame(spark, "documents", rows)
+    labels = labels_of(spark, ((n, int(n % 3 > 0)) for n in range(12)))
+    at_once = quality.score_quality(docs, quality.train_quality(docs, labels))
+    expected = rows_of(at_once.drop("text"))
+
+    size = sum(len(text) for _, text in rows)
+    monkeypatch.setattr(quality, "_WAVE_BYTES", size // 2, raising=False)
+    with overridden(spark, {MAX_BROADCAST_BYTES: "0"}):
+        model = quality.train_quality(docs, labels)
+    monkeypatch.setattr(quality, "_BUCKET_BYTES", size // 50, raising=False)
+    before = file_sizes(spark)
+    scored = quality.score_quality(docs, model).drop("text")
+    assert_rows(scored, expected)
+    assert bytes_added(spark, before) < 3 * size
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, 20_000)
