@@ -45,15 +45,19 @@ class MonitorTables(NamedTuple):
 
 
 def start_monitor(
-    job: StreamJob, tables: MonitorTables, echo: int = 0, clock_seconds: int | None = None
-) -> None:
-    """Start the alert branch and the window branch.
+    job: StreamJob,
+    tables: MonitorTables | None = None,
+    echo: int = 0,
+    clock_seconds: int | None = None,
+) -> tuple[BatchTable, BatchTable]:
+    """Start the alert branch and the window branch, and return the table of each.
 
     Each alert and window is also written as a line of text under ``report_lines``. The alert branch
     sets unusable messages aside in ``dead_letters``, which saves a third pass over the topic.
     Up to ``echo`` lines of each batch are logged too. Windows go by arrival time, unless
-    ``clock_seconds`` gives their length on the job's own clock.
+    ``clock_seconds`` gives their length on the job's own clock. ``tables`` default to the job's.
     """
+    tables = tables or MonitorTables.made_by(job.table)
     alerts, windows, rejected = tables
 
     def publish(rows: DataFrame, table: BatchTable, kind: str, line: Column, batch_id: int) -> None:
@@ -83,6 +87,7 @@ def start_monitor(
     track_states(job, messages.withColumn("payload", rejected_payload), publish_alerts)
     totals = wall_clock_totals(job, clock_seconds) if clock_seconds else arrival_wait_totals(job)
     job.publish_windows(totals, "wait_windows", publish_windows, own_clock=bool(clock_seconds))
+    return alerts, windows
 
 
 def stream_monitor_job(
