@@ -30,7 +30,7 @@ class Post:
 
     def send(self, records: np.ndarray) -> pa.RecordBatch:
         """Rows of ``PARCELS``. Fields that are wider than the layout's lose their high bytes."""
-        return self._pack(self._range_widths()[0], records.astype(self.layout))
+        return self._pack(self._range_widths()[0], np.ascontiguousarray(records, self.layout))
 
     def deliver(
         self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str

@@ -14,6 +14,7 @@ uses them. A large corpus is taken in waves, each of which gives its disk back b
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from math import ceil
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
@@ -26,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.llm.columns import unused_name
+from haulscope.llm.keys import buckets_of, grouped
 from haulscope.llm.parcels import PARCELS, Post
 from haulscope.llm.scratch import Scratch, releasing_shuffles, stored
-from haulscope.llm.tasks import in_portions, most_frequent, shipped, with_score
+from haulscope.llm.tasks import in_full_portions, in_portions, most_frequent, shipped, with_score
 from haulscope.llm.training import Adam, ConstantScore, Weights, labelled_sample, sigmoid
 from haulscope.llm.words import Words, hashes_of, scrambled, spelled_out
 from haulscope.session import overridden, shuffle_width
@@ -37,7 +39,8 @@ DIMENSIONS = 64
 CONTEXT_REACH = 2
 
 _HEAD_WORDS = 2**16
-_PORTION_BYTES = 2 * 1024 * 1024
+_PORTION_BYTES = 8 * 1024 * 1024
+_SAMPLE_BATCH_BYTES = 2 * 1024 * 1024
 _BUCKETS_PER_PARTITION = 4
 _MARKS_PER_HASH = 3
 
@@ -47,19 +50,21 @@ _SUMMING_WAVES = 2
 _POOLING_WAVES = 6
 _WORDS_AT_ONCE = 2**18
 
-# So many vectors stay in the processor's cache while they are scaled and turned into columns.
+# So many vectors stay in the processor's cache while they are scaled or added up.
 _VECTORS_AT_ONCE = 2**10
 
+# A text with more components than this in its words' vectors is pooled some dimensions at a time.
+_COMPONENTS_AT_ONCE = 2**22
+
 # Sums travel as signed digits in base 256, a record per ``power``. Most words need only one.
 _DIGITS = [("power", "u1"), ("digits", "i1", (DIMENSIONS,))]
-_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("count", "<u4"), *_DIGITS])
+_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("count", "<i8"), *_DIGITS])
 _QUESTION = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("portion", "<i8"), ("code", "<u4")])
 _ANSWER = np.dtype([("bucket", "<u4"), ("portion", "<i8"), ("code", "<u4"), *_DIGITS])
 
 _PORTIONS = (
     "address long, portion long, hashes array<long>, offsets binary, codes binary, "
-    "dimensions binary, signs binary, numbers binary, "
-    "questions array<struct<address: long, parcel: binary>>"
+    "marks binary, numbers binary, questions array<struct<address: long, parcel: binary>>"
 )
 
 # A word's shape is the set of these classes in it. All remaining bytes count as small letters.
@@ -124,17 +129,10 @@ def context_sums(docs: DataFrame, store: Callable[[DataFrame], DataFrame] = stor
     """Per word: its ``key``, its ``count``, and the ``sums`` of its neighbours' index vectors.
 
     :func:`unpacked` reads the sums. Each task sums its own texts, and those are then added up
-    bucket by bucket, in many tasks. Each wave does so for a share of the words, and hands them to
-    ``store``.
+    bucket by bucket, in many tasks. Each wave adds a share of the texts to the sums so far and
+    hands those to ``store``, so every text is split into words only once.
     """
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    size = _text_bytes(docs)
-    post, waves = Post(_ENTRY, _buckets(docs.sparkSession, size)), _waves(size, _SUMMING_WAVES)
-    parts = []
-    for wave in range(waves):
-        parcels = texts.mapInArrow(partial(_sum_neighbours, post, wave, waves), PARCELS)
-        parts.append(store(post.deliver(parcels, _add_sums, "key long, count long, sums binary")))
-    return reduce(DataFrame.union, parts)
+    return _context_sums(docs, _text_bytes(docs), store)
 
 
 def unpacked(sums: pa.Array) -> np.ndarray:
@@ -149,17 +147,8 @@ def unpacked(sums: pa.Array) -> np.ndarray:
 
 def index_vectors(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's key, and the dimensions and signs of its index vector, a row per mark."""
-    letters, offsets = spelled_out(vocabulary)
-    class_bits = np.ones(256, np.uint64)
-    for number, members in enumerate(_CHARACTER_CLASSES):
-        class_bits[list(members.encode())] = 1 << number
-    shapes = scrambled(scrambled(np.bitwise_or.reduceat(class_bits[letters], offsets[:-1])))
-
-    keys, word_hashes = hashes_of(vocabulary)
-    top_bytes = np.uint64([[56 - 8 * mark] for mark in range(_MARKS_PER_HASH)])
-    draws = np.vstack([word_hashes >> top_bytes, shapes >> top_bytes]).astype(np.uint8)
-    signs = np.where(draws < 128, 1, -1).astype(np.int32)
-    return keys.view(np.int64), draws % DIMENSIONS, signs
+    keys, marks = _marks(vocabulary)
+    return keys, marks % DIMENSIONS, _signs(marks).astype(np.int32)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -180,11 +169,11 @@ class _WordVectors:
     """Brings each text together with the context vectors of all its words."""
 
     def __init__(self, docs: DataFrame):
-        spark = docs.sparkSession
+        spark, size = docs.sparkSession, _text_bytes(docs)
         with Scratch(spark) as scratch:
-            sums = context_sums(docs, scratch.stored)
+            sums = _context_sums(docs, size, scratch.stored)
             head = most_frequent(sums, _HEAD_WORDS, 8 * DIMENSIONS)
-            buckets = max(ceil(sums.count() / _WORDS_AT_ONCE), _buckets(spark, _text_bytes(docs)))
+            buckets = max(ceil(sums.count() / _WORDS_AT_ONCE), _buckets(spark, size))
             self._post = Post(_ENTRY, buckets)
             send = partial(_send_entries, self._post)
             self._entries = stored(sums.drop("count").mapInArrow(send, PARCELS))
@@ -197,11 +186,9 @@ class _WordVectors:
 
     def with_pooled(self, docs: DataFrame, column: str, finish: Callable, kind: str) -> DataFrame:
         """``docs`` with a ``column`` of type ``kind``, which ``finish`` makes of pooled texts."""
-        texts = docs.select(F.xxhash64("text"), F.make_valid_utf8("text")).toDF("hash", "text")
         size = _text_bytes(docs)
         waves = _waves(size, _POOLING_WAVES)
-        shares = (texts.where(F.pmod("hash", F.lit(waves)) == wave) for wave in range(waves))
-        parts = [self._pooled(share, size, waves, finish, kind) for share in shares]
+        parts = [self._pooled(share, size, waves, finish, kind) for share in _shares(docs, waves)]
 
         taken = docs.withColumn(column, F.lit(None))
         text_hash, value = unused_name(taken, "hash"), unused_name(taken, "value")
@@ -258,7 +245,7 @@ def _stored_texts(spark: SparkSession, scratch: Scratch, texts: pa.Array) -> Dat
     """Numbered texts. They leave as small Arrow batches, and are not copied into the plan."""
     pa.default_memory_pool().release_unused()
     numbered = pa.record_batch({"number": np.arange(len(texts)), "text": texts})
-    batches = pa.Table.from_batches(in_portions([numbered], _PORTION_BYTES))
+    batches = pa.Table.from_batches(in_portions([numbered], _SAMPLE_BATCH_BYTES))
     with overridden(spark, {"spark.sql.execution.arrow.localRelationThreshold": "0"}):
         return scratch.stored(spark.createDataFrame(batches))
 
@@ -275,34 +262,106 @@ def _waves(size: int, most: int) -> int:
     return min(size // _WAVE_BYTES + 1, most)
 
 
-def _sum_neighbours(
-    post: Post, wave: int, waves: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in in_portions(batches, _PORTION_BYTES):
+def _shares(docs: DataFrame, waves: int) -> list[DataFrame]:
+    """Each ``text`` with its ``hash``, dealt out among the waves."""
+    texts = docs.select(F.xxhash64("text"), F.make_valid_utf8("text")).toDF("hash", "text")
+    return [texts.where(F.pmod("hash", F.lit(waves)) == wave) for wave in range(waves)]
+
+
+def _context_sums(docs: DataFrame, size: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    post = Post(_ENTRY, _buckets(docs.sparkSession, size))
+    parcels, *later = (
+        share.mapInArrow(partial(_sum_neighbours, post), PARCELS)
+        for share in _shares(docs, _waves(size, _SUMMING_WAVES))
+    )
+    for more in later:
+        parcels = more.union(store(post.deliver(parcels, partial(_send_totals, post), PARCELS)))
+    return store(post.deliver(parcels, _add_sums, "key long, count long, sums binary"))
+
+
+def _marks(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's key and a row per mark, as bytes that hold a sign and a dimension."""
+    letters, offsets = spelled_out(vocabulary)
+    class_bits = np.ones(256, np.uint64)
+    for number, members in enumerate(_CHARACTER_CLASSES):
+        class_bits[list(members.encode())] = 1 << number
+    shapes = scrambled(scrambled(np.bitwise_or.reduceat(class_bits[letters], offsets[:-1])))
+
+    keys, word_hashes = hashes_of(vocabulary)
+    top_bytes = (
+        hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_MARKS_PER_HASH].T.copy()
+        for hashes in (word_hashes, shapes)
+    )
+    return keys.view(np.int64), np.vstack([*top_bytes])
+
+
+def _signs(marks: np.ndarray) -> np.ndarray:
+    return marks.view(np.int8) >> 7 | 1
+
+
+def _index_rows(marks: np.ndarray) -> np.ndarray:
+    """A row per word with its index vector, and a last one of zeros."""
+    rows = np.zeros((marks.shape[1] + 1, DIMENSIONS), np.int8)
+    for start in range(0, marks.shape[1], _VECTORS_AT_ONCE):
+        some = marks[:, start : start + _VECTORS_AT_ONCE]
+        cells = np.arange(some.shape[1]) * DIMENSIONS + some % DIMENSIONS
+        np.add.at(rows[start:].ravel(), cells.ravel(), _signs(some).ravel())
+    return rows
+
+
+def _run_sums(
+    rows_at: Callable[[np.ndarray], np.ndarray], offsets: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers of some runs of equal length, and for each the sum of ``rows_at`` its places."""
+    lengths = np.diff(offsets)
+    by_length, edges = grouped(lengths.astype(np.uint64) << 32)
+    for first, last in pairwise(edges):
+        length = lengths[by_length[first]]
+        at_once = ceil(2 * _VECTORS_AT_ONCE / length)
+        steps = np.array_split(np.arange(length)[:, None], ceil(length / _VECTORS_AT_ONCE))
+        for start in range(first, last, at_once):
+            runs = by_length[start : min(start + at_once, last)]
+            if length == 1:
+                yield runs, rows_at(offsets[runs])
+            else:
+                sums = [rows_at(offsets[runs] + some).sum(axis=0, dtype=np.int32) for some in steps]
+                yield runs, np.sum(sums, axis=0, dtype=np.int64) if sums[1:] else sums[0]
+
+
+def _sum_neighbours(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_full_portions(batches, _PORTION_BYTES):
         words = Words.of(batch["text"])
-        keys, dimensions, signs = index_vectors(words.vocabulary)
-        chosen = (keys >> 32) % waves == wave
-        table = np.zeros(chosen.sum() * DIMENSIONS, np.int32)
-        places = np.flatnonzero(chosen[words.codes])
-        row_starts = (np.cumsum(chosen) - 1)[words.codes[places]] * DIMENSIONS
-        before, after = words.positions[places], words.remaining[places] - 1
-        for gap in range(1, CONTEXT_REACH + 1):
-            for step, same_text in ((gap, after >= gap), (-gap, before >= gap)):
-                starts, neighbours = row_starts[same_text], words.codes[places[same_text] + step]
-                for dimension, sign in zip(dimensions, signs):
-                    np.add.at(table, starts + dimension.take(neighbours), sign.take(neighbours))
-        records = _entries(keys[chosen], table.reshape(-1, DIMENSIONS))
-        records["count"][: chosen.sum()] = np.bincount(words.codes)[chosen]
-        yield _send_by_key(post, records)
+        if len(words.codes):
+            yield _send_by_key(post, _joined([*_neighbour_entries(words)]))
+
+
+def _neighbour_entries(words: Words) -> Iterator[np.ndarray]:
+    keys, marks = _marks(words.vocabulary)
+    rows = _index_rows(marks)
+
+    # Texts are kept apart by codes that point at the row of zeros.
+    spaced = np.insert(words.codes.astype(np.int32), words.offsets.repeat(CONTEXT_REACH), len(keys))
+    places, offsets = grouped(spaced.astype(np.uint64) << 32)
+    gaps = [gap for gap in range(-CONTEXT_REACH, CONTEXT_REACH + 1) if gap]
+
+    def around(numbers: np.ndarray) -> np.ndarray:
+        neighbours = spaced.take(np.add.outer(gaps, places.take(numbers)))
+        return rows.take(neighbours, axis=0).sum(axis=0, dtype=np.int8)
+
+    for codes, sums in _run_sums(around, offsets[:-1]):
+        records = _entries(keys[codes], sums)
+        records["count"][: len(codes)] = offsets[codes + 1] - offsets[codes]
+        yield records
 
 
 def _entries(keys: np.ndarray, sums: np.ndarray, power: int = 0) -> np.ndarray:
     """The lowest digits of all words, followed by the higher ones of those that have any."""
     records, lowest = np.zeros(len(keys), _ENTRY), sums.astype(np.int8)
     records["key"], records["power"], records["digits"] = keys, power, lowest
-    more = (lowest != sums).any(axis=1)
-    if not more.any():
+    differs = lowest != sums
+    if not differs.any():
         return records
+    more = differs.any(axis=1)
     return _joined([records, _entries(keys[more], (sums[more] - lowest[more]) >> 8, power + 1)])
 
 
@@ -313,21 +372,39 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
 
 def _send_by_key(post: Post, records: np.ndarray) -> pa.RecordBatch:
     records = np.require(records, requirements="W")
-    records["bucket"] = records["key"] % post.buckets
+    records["bucket"] = buckets_of(records["key"], post.buckets)
     return post.send(records)
 
 
+def _totals(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys of some entries, with their counts and their sums."""
+    lowest = np.flatnonzero(records["power"] == 0)
+    keys = records["key"][lowest].view(np.uint64)
+    order, offsets = grouped(keys)
+    keys, lowest = keys[order[offsets[:-1]]], lowest[order]
+    sums = np.empty((len(keys), DIMENSIONS), np.int64)
+    for words, rows in _run_sums(lambda places: records["digits"][lowest[places]], offsets):
+        sums[words] = rows
+
+    higher = records.take(np.flatnonzero(records["power"]))
+    words = np.searchsorted(keys, higher["key"].view(np.uint64))
+    np.add.at(sums, words, higher["digits"].astype(np.int64) << 8 * higher["power"][:, None])
+    return keys.view(np.int64), np.add.reduceat(records["count"][lowest], offsets[:-1]), sums
+
+
+def _send_totals(post: Post, records: np.ndarray) -> pa.RecordBatch:
+    keys, counts, sums = _totals(records)
+    records = _entries(keys, sums)
+    records["count"][: len(keys)] = counts
+    return _send_by_key(post, records)
+
+
 def _add_sums(records: np.ndarray) -> pa.RecordBatch:
-    numbers, keys = pd.factorize(records["key"].copy())
-    counts = np.bincount(numbers, records["count"]).astype(np.int64)
-    scales = 1 << 8 * records["power"].astype(np.int64)
-    sums = np.zeros((DIMENSIONS, len(keys)), np.int64)
-    for total, values in zip(sums, records["digits"].T.copy()):
-        np.add.at(total, numbers, values * scales)
+    keys, counts, sums = _totals(records)
     narrow = sums.astype(np.int8)
-    packed = narrow.T.copy().view(f"V{DIMENSIONS}").ravel().tolist()
-    for row in np.flatnonzero((narrow != sums).any(axis=0)):
-        packed[row] = sums[:, row].tobytes()
+    packed = narrow.view(f"V{DIMENSIONS}").ravel().tolist()
+    for row in np.flatnonzero((narrow != sums).any(axis=1)):
+        packed[row] = sums[row].tobytes()
     return pa.record_batch({"key": keys, "count": counts, "sums": pa.array(packed, pa.binary())})
 
 
@@ -359,9 +436,9 @@ def _split_texts(
 ) -> Iterator[pa.RecordBatch]:
     """A row per portion: its words, their ``numbers`` in the head, and questions for the rest."""
     head = pd.Index(fetch_keys())
-    for batch in in_portions(batches, _PORTION_BYTES):
+    for batch in in_full_portions(batches, _PORTION_BYTES):
         words, portion = Words.of(batch["text"]), batch["row"][:1].to_numpy()
-        keys, dimensions, signs = index_vectors(words.vocabulary)
+        keys, marks = _marks(words.vocabulary)
         numbers = head.get_indexer(keys)
         rare = np.flatnonzero(numbers < 0)
         records = np.empty(len(rare), _QUESTION)
@@ -374,8 +451,7 @@ def _split_texts(
                 "hashes": pa.ListArray.from_arrays([0, len(batch)], batch["hash"]),
                 "offsets": [words.offsets.tobytes()],
                 "codes": [words.codes.astype(np.min_scalar_type(len(keys))).tobytes()],
-                "dimensions": [dimensions.tobytes()],
-                "signs": [signs.astype(np.int8).tobytes()],
+                "marks": [marks.tobytes()],
                 "numbers": [numbers.astype(np.int32).tobytes()],
                 "questions": pa.ListArray.from_arrays([0, len(asked)], asked),
             }
@@ -406,69 +482,71 @@ def _pool_portions(
         numbers = np.frombuffer(row["numbers"], np.int32)
         codes = np.frombuffer(row["codes"], np.min_scalar_type(len(numbers))).astype(np.intp)
         words = Words(pa.nulls(len(numbers)), codes, np.frombuffer(row["offsets"], np.int64))
-        dimensions, signs = (
-            np.frombuffer(row[name], np.int8).reshape(2 * _MARKS_PER_HASH, -1)
-            for name in ("dimensions", "signs")
-        )
+        marks = np.frombuffer(row["marks"], np.uint8).reshape(2 * _MARKS_PER_HASH, -1)
         rare = answers.take(np.flatnonzero(answers["portion"] == row["portion"]))
-        pooled = _pool(words, dimensions, signs, _contexts(head.value, numbers, rare))
+        pooled = _pool(words, *_word_vectors(head.value, numbers, rare, marks))
         parts.append(pa.table({"hash": row["hashes"], "value": finish(pooled)}))
     return pa.concat_tables(parts)
 
 
-def _contexts(head: np.ndarray, numbers: np.ndarray, rare: np.ndarray) -> np.ndarray:
-    """A column per word, taken from the head or else from the ``rare`` answers."""
+def _word_vectors(
+    head: np.ndarray, numbers: np.ndarray, rare: np.ndarray, marks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A row per word, and its squared length. Contexts are in the head or the ``rare`` answers."""
     answers = np.full(len(numbers), -1)
     answers[rare["code"]] = np.arange(len(rare))
-    contexts = np.empty((DIMENSIONS, len(numbers)), np.float32)
-    for start in range(0, len(numbers), _VECTORS_AT_ONCE):
-        part = slice(start, start + _VECTORS_AT_ONCE)
-        in_head, answered = numbers[part] >= 0, answers[part] >= 0
-        rows = np.zeros((len(in_head), DIMENSIONS), np.float32)
-        rows[in_head] = head[numbers[part][in_head]]
-        rows[answered] = _unit_vectors(rare["digits"][answers[part][answered]])
-        contexts[:, part] = rows.T
-
-    wide = rare[np.isin(rare["code"], rare["code"][rare["power"] > 0])]
+    wide = rare.take(np.flatnonzero(np.isin(rare["code"], rare["code"][rare["power"] > 0])))
     codes, places = np.unique(wide["code"], return_inverse=True)
     sums = np.zeros((len(codes), DIMENSIONS), np.int64)
     np.add.at(sums, places, wide["digits"].astype(np.int64) << 8 * wide["power"][:, None])
-    contexts[:, codes] = _unit_vectors(sums).T
-    return contexts
+
+    vectors = np.zeros((len(numbers), DIMENSIONS), np.float32)
+    vectors[codes], answers[codes] = _unit_vectors(sums), -1
+    own, squares = _index_rows(marks)[:-1], np.empty(len(numbers), np.float32)
+    for start in range(0, len(numbers), _VECTORS_AT_ONCE):
+        part = slice(start, start + _VECTORS_AT_ONCE)
+        rows, in_head, answered = vectors[part], numbers[part] >= 0, answers[part] >= 0
+        rows[in_head] = head.take(numbers[part][in_head], axis=0)
+        rows[answered] = _unit_vectors(rare["digits"][answers[part][answered]])
+        rows += own[part] * np.float32(len(marks) ** -0.5)
+        squares[part] = reduce(np.add, (rows**2).T)
+    return vectors, squares
 
 
-def _pool(
-    words: Words, dimensions: np.ndarray, signs: np.ndarray, contexts: np.ndarray
-) -> np.ndarray:
+def _pool(words: Words, vectors: np.ndarray, squares: np.ndarray) -> np.ndarray:
     """A row per text: its mean word vector, the vectors' scatter and echo, and its length.
 
     The echo is how closely each vector follows the one before. Together with the scatter it shows
     a text that repeats itself, which the mean alone would not.
     """
-    distinct = len(words.vocabulary)
-    own = np.zeros((DIMENSIONS, distinct), np.int8)
-    for dimension, sign in zip(dimensions, signs):
-        own[dimension, np.arange(distinct)] += sign
-
     has_words = words.lengths > 0
     starts, lengths = words.offsets[:-1][has_words], words.lengths[has_words]
+    stops = starts + lengths
+
+    sums = np.zeros((DIMENSIONS, len(starts)), np.float32)
+    steps = np.zeros(len(words.codes), np.float32)
+    firsts = np.flatnonzero(np.diff(stops // _VECTORS_AT_ONCE, prepend=-1))
+    for first, last in pairwise([*firsts, len(starts)]):
+        start, stop = starts[first], stops[last - 1]
+        width = ceil(_COMPONENTS_AT_ONCE / (stop - start))
+        for some in (slice(low, low + width) for low in range(0, DIMENSIONS, width)):
+            values = vectors[:, some].take(words.codes[start:stop], axis=0).T.copy()
+            sums[some, first:last] = np.add.reduceat(values, starts[first:last] - start, axis=1)
+            moves = np.zeros_like(values)
+            np.subtract(values.ravel()[1:], values.ravel()[:-1], out=moves.ravel()[1:])
+            moves *= moves
+            moves[0] += steps[start:stop]
+            steps[start:stop] = moves.sum(axis=0)
 
     def mean(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, starts) / lengths
 
-    means = np.zeros((DIMENSIONS, len(starts)))
-    squares, steps = np.zeros(distinct, np.float32), np.zeros(len(words.codes), np.float32)
-    for dimension in range(DIMENSIONS):
-        component = contexts[dimension] + own[dimension] * np.float32(len(signs) ** -0.5)
-        values = component.take(words.codes)
-        means[dimension] = mean(values)
-        squares += component**2
-        steps[1:] += np.diff(values) ** 2
-    echo = mean(np.exp(-4 * steps) * (words.positions > 0))
-    scatter = mean(squares[words.codes]) - (means**2).sum(axis=0)
+    means, echoes = sums / lengths, np.exp(-4 * steps)
+    echoes[starts] = 0
+    scatter = mean(squares.take(words.codes)) - (means**2).sum(axis=0)
 
     pooled = np.zeros((len(words.lengths), DIMENSIONS + 3))
-    pooled[has_words] = np.column_stack([*means, scatter, echo, np.log1p(lengths)])
+    pooled[has_words] = np.column_stack([*means, scatter, mean(echoes), np.log1p(lengths)])
     return pooled
 
 

@@ -19,6 +19,9 @@ _STEP_SETTINGS = {
 # A row may hold a megabyte, and a reader takes thousands of rows if one row group has them.
 _FILE_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Hashes and parcels do not repeat, so a dictionary would be built only to be thrown away.
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": _BYTES_AT_ONCE,
     "parquet.page.size.row.check.min": "1",
 }

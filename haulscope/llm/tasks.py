@@ -31,6 +31,19 @@ def in_portions(
     return (batch[part] for batch in batches for part in portions(batch["text"], size))
 
 
+def in_full_portions(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`in_portions`, but smaller batches are put together, so only the last is short."""
+    waiting, held = [], 0
+    for piece in in_portions(batches, size // 4 + 1):
+        waiting.append(piece)
+        held += piece["text"].nbytes
+        if held >= size:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def shipped[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model whose parameters bound its size. Tasks call the result to get it."""
     handle = spark.sparkContext.broadcast(cloudpickle.dumps(model))

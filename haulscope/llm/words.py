@@ -11,6 +11,11 @@ import xxhash
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# A word of up to so many bytes fits into two 64-bit numbers, along with its length.
+_SHORT = 15
+_MASKS = (np.tri(_SHORT + 2, _SHORT + 1, -1, np.uint8) * 255).view("<u8")
+_WORDS_AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class Words:
@@ -25,14 +30,16 @@ class Words:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
-        pieces = pc.ascii_split_whitespace(texts.fill_null(""))
-        is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-        encoded = pieces.flatten().filter(is_word).dictionary_encode()
-        offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
-        # Arrow's allocator would hold on to this room, while NumPy's asks for more.
-        del pieces
-        pa.default_memory_pool().release_unused()
-        return cls(encoded.dictionary, encoded.indices.to_numpy().astype(np.intp), offsets)
+        nothing, space = (pa.scalar(gap, pa.large_binary()) for gap in (b"", b" "))
+        texts = texts.cast(pa.large_binary()).fill_null(nothing)
+        letters, bounds = spelled_out(pc.binary_join_element_wise(texts, nothing, space))
+        edges = np.flatnonzero(np.diff((letters == 0x20) | (letters - 0x09 < 5), prepend=True))
+        firsts = _first_occurrences(letters, edges)
+        distinct = np.flatnonzero(firsts == np.arange(len(firsts)))
+        codes = np.empty(len(firsts), np.intp)
+        codes[distinct] = np.arange(len(distinct))
+        vocabulary = _words_at(letters, edges, distinct).cast(pa.string())
+        return cls(vocabulary, codes.take(firsts), np.searchsorted(edges, bounds) // 2)
 
     @cached_property
     def lengths(self) -> np.ndarray:
@@ -73,16 +80,69 @@ def as_bytes(strings: pa.Array) -> np.ndarray:
 
 def spelled_out(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of the strings in them."""
-    letters = np.frombuffer(b"".join(as_bytes(strings)), np.uint8)
-    return letters, offsets_of(pc.binary_length(strings).to_numpy())
+    strings = strings.cast(pa.large_binary())
+    _, offsets, letters = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    return np.frombuffer(letters or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def hashes_of(strings: pa.Array) -> np.ndarray:
     """A 128-bit hash of each string, as two rows of 64-bit numbers."""
-    digests = b"".join(map(xxhash.xxh3_128_digest, as_bytes(strings)))
-    return np.frombuffer(digests, "<u8").reshape(-1, 2).T.copy()
+    digests = np.fromiter(map(xxhash.xxh3_128_digest, as_bytes(strings)), "S16", len(strings))
+    return digests.view("<u8").reshape(-1, 2).T.copy()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers, whose high bits depend on all input bits."""
     return (values ^ (values >> np.uint64(31))) * _ODD
+
+
+def _words_at(letters: np.ndarray, edges: np.ndarray, numbers: np.ndarray) -> pa.Array:
+    """Some of the words whose starts and ends alternate in ``edges``."""
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(letters)]
+    pieces = pa.Array.from_buffers(pa.large_string(), max(len(edges) - 1, 0), buffers)
+    return pieces.take(2 * numbers)
+
+
+def _sixteens(letters: np.ndarray) -> np.ndarray:
+    """The sixteen bytes from each place on."""
+    padded = np.concatenate([letters, np.zeros(16, np.uint8)])
+    return np.ndarray(len(letters) + 1, "V16", padded, strides=(1,))
+
+
+def _as_pairs(sixteens: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Two numbers per word. A short word shares them with no other."""
+    pairs = sixteens[starts].view("<u8").reshape(-1, 2)
+    lengths = np.minimum(lengths, _SHORT + 1)
+    pairs &= _MASKS.take(lengths, axis=0)
+    pairs.view(np.uint8)[:, _SHORT] = lengths
+    return pairs
+
+
+def _first_occurrences(letters: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each word, the number of the first that is spelled like it.
+
+    A word is compared with the first one of its hash slot. Only the few that differ from it, and
+    the long ones, are handled as strings.
+    """
+    count, sixteens = len(edges) // 2, _sixteens(letters)
+    bits = count.bit_length()
+    holders = np.full(1 << bits, count, np.min_scalar_type(count))
+    pairs, firsts = np.empty((count, 2), np.uint64), np.empty(count, np.intp)
+    unsettled = np.empty(count, bool)
+    for start in range(0, count, _WORDS_AT_ONCE):
+        part = slice(start, start + _WORDS_AT_ONCE)
+        starts, stops = edges.reshape(-1, 2)[part].T
+        lengths = stops - starts
+        pairs[part] = own = _as_pairs(sixteens, starts, lengths)
+        slots = (scrambled(own[:, 0] * _ODD + own[:, 1]) >> 64 - bits).view(np.int64)
+        np.minimum.at(holders, slots, np.arange(start, start + len(own), dtype=holders.dtype))
+        firsts[part] = holders.take(slots)
+        own ^= pairs.take(firsts[part], axis=0)
+        unsettled[part] = (own[:, 0] | own[:, 1] != 0) | (lengths > _SHORT)
+
+    rest = np.flatnonzero(unsettled)
+    codes = _words_at(letters, edges, rest).dictionary_encode().indices.to_numpy()
+    is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    firsts[rest] = rest[is_new][codes]
+    return firsts

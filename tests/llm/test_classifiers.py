@@ -151,6 +151,24 @@ def test_context_vectors_sum_the_neighbours_of_every_text(spark):
     assert np.array_equal([sums[key] for key in keys], list(expected.values()))
 
 
+def test_summing_in_waves_splits_each_text_once_and_changes_no_sum(spark, monkeypatch):
+    texts = [None, "", "again " * 70_000, *(prose(n, 300, vocabulary=2000) for n in range(40))]
+    docs = frame(spark, "documents", enumerate(texts))
+    at_once = quality.context_sums(docs).toArrow().sort_by("key")
+    split_texts, sum_neighbours = spark.sparkContext.accumulator(0), quality._sum_neighbours
+
+    def counting(*arguments):
+        batches = list(arguments[-1])
+        split_texts.add(sum(map(len, batches)))
+        return sum_neighbours(*arguments[:-1], batches)
+
+    monkeypatch.setattr(quality, "_WAVE_BYTES", 1000)
+    monkeypatch.setattr(quality, "_sum_neighbours", counting)
+    assert quality.context_sums(docs).toArrow().sort_by("key") == at_once
+    assert sum(at_once["count"].to_pylist()) == sum(len(split(text)) for text in texts)
+    assert split_texts.value == len(texts)
+
+
 def test_joined_word_vectors_score_as_broadcast_ones_do(spark):
     rows = [(n, plain(n) if n % 3 else junk(n)) for n in range(60)] + [(60, None), (61, plain(1))]
     docs = frame(spark, "documents", rows)
