@@ -9,11 +9,12 @@ from haulscope.session import job_folder, overridden
 from haulscope.sources.files import OwnFolders
 
 _BYTES_AT_ONCE = str(4 * 1024 * 1024)
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _STEP_SETTINGS = {
     # Otherwise shuffle files stay until the garbage collector happens to find their plan.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": _BYTES_AT_ONCE,
+    _BATCH_BYTES: _BYTES_AT_ONCE,
 }
 
 # A row may hold a megabyte, and a reader takes thousands of rows if one row group has them.
@@ -32,6 +33,14 @@ def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, _STEP_SETTINGS)
 
 
+def with_narrow_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like :func:`releasing_shuffles`, for actions that hand only a few numbers a row to Python.
+
+    The limit on a batch's rows is enough then. One on its bytes has it measured after every row.
+    """
+    return overridden(spark, _STEP_SETTINGS | {_BATCH_BYTES: str(2**31 - 1)})
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` as a new table in shared storage. The shuffles that made it are released."""
     return _write(rows, job_folder(rows.sparkSession))

@@ -14,50 +14,68 @@ Every level is a distributed table, with a 64-bit hash as the key of a sequence.
 most frequent entries, and a Bloom filter that rules out absent ones. All others are shuffled, so
 the size of those broadcasts changes the cost but never a score.
 
-Texts are split into tokens once. Sequences travel as parcels, in waves of at most one record per
-token, and each wave gives its disk back before the next. That holds even when the filters are full.
+Texts are split into tokens once. Sequences travel as parcels, in waves of about one record per
+token at most, and each wave gives its disk back before the next. A wave is a pass over all tokens,
+so there are only as many as the filters make necessary. A draw of places tells how many that is.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 from math import ceil, log, log10
-from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulscope.llm.keys import buckets_of, grouped
 from haulscope.llm.parcels import PARCELS, Post
-from haulscope.llm.scratch import Scratch, stored
-from haulscope.llm.tasks import in_portions, most_frequent, shipped
-from haulscope.llm.words import Words, counting_within, hashes_of, offsets_of, scrambled
-from haulscope.operators.skew import MAX_LANDMARKS, salted_join
+from haulscope.llm.scratch import Scratch, stored, with_narrow_rows
+from haulscope.llm.tasks import in_portions, most_frequent
+from haulscope.llm.words import Words, keys_of, offsets_of, scrambled
+from haulscope.operators.skew import MAX_LANDMARKS
 from haulscope.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, setting, shuffle_width
 
 # No word is a space.
-_END = hashes_of(pa.array([" "]))[0]
+_END = keys_of(pa.array([" "]))
 
 # A walk holds many arrays with an entry per token, so it takes less text at a time than usual.
 _PORTION_BYTES = 1024 * 1024
 _RECORDS_AT_ONCE = 2**19
 _BUCKETS_PER_PARTITION = 4
+_LEAST_ANSWERS = 2**16
+
+# Lengths are scored in one wave while they ask no more questions per token than this together.
+_SHARED_WAVE_QUESTIONS = 0.4
 
 _HEAD_ENTRIES = 2**20
 _FILTER_CELLS = 2**21
-_FILTER_SHIFTS = (0, 6, 12)
 
-_WALKS = "first_row long, doc_ids array<long>, size long, sizes binary, hashes binary, codes binary"
+# A key's low bits choose one of these sets of three bits for it in a filter's cell.
+_FILTER_SHIFTS = scrambled(scrambled(np.arange(3 * 2**12, dtype=np.uint64))).reshape(3, -1) >> 58
+_FILTER_BITS = np.bitwise_or.reduce(np.uint64(1) << _FILTER_SHIFTS)
+
+_WALKS = (
+    "first_row long, doc_ids array<long>, sizes array<long>, size long, hashes binary, "
+    "codes binary, drawn array<array<long>>"
+)
 _SEQUENCES = "key long, context long, suffix long, count long"
-_SUMS = "row long, known long, lift double, gain double"
+_WEIGHTS = ("known", "lift", "gain")
+_SUMS = "row long, known double, lift double, gain double"
+
+_WEIGHT = ("weights", "<f8", (len(_WEIGHTS),))
+_PAIR = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("value", "<i8")])
+_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<u8"), _WEIGHT])
+_ANSWER = np.dtype([("bucket", "<u4"), ("row", "<i8"), _WEIGHT])
 
-_WEIGHT = [("known", "<i8"), ("lift", "<f8"), ("gain", "<f8")]
-_ENTRY = np.dtype([("bucket", "<u4"), ("key", "<u8"), *_WEIGHT])
-_QUESTION = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("row", "<i8")])
-_ANSWER = np.dtype([("bucket", "<u4"), ("row", "<i8"), *_WEIGHT])
+# A ``part`` from 1 on marks a sum over the heads. Its ``key`` holds the bits of that weight.
+_QUESTION = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("row", "<i8"), ("part", "u1")])
+
+_Pairs = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -65,8 +83,8 @@ class SuffixTree:
     """A trained model. ``weights`` has what each occurrence of a sequence adds to a text's score.
 
     A token's ``lift`` is the log of how much likelier it is at the root than an unknown one, and
-    sequences of greater ``length`` have none. ``gain`` is what the deeper levels add. ``contexts``
-    has the retained contexts of each length.
+    sequences of greater ``length`` have none. ``gain`` is what the deeper levels add. A retained
+    context may have a second row, and both count. ``contexts`` has those of each length.
     """
 
     weights: DataFrame
@@ -96,16 +114,16 @@ def train_suffix_tree(
     """
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        walks = scratch.stored(_tokenized(docs.select(F.lit(None).alias("doc_id"), "text")))
-        counts = walks.mapInArrow(_count_tokens, "key long, count long")
-        vocabulary = scratch.stored(counts.groupBy("key").agg(F.sum("count").alias("count")))
+        texts = docs.select(F.lit(None).alias("doc_id"), "text")
+        walks, size, drawn = _tokenized(scratch, texts, max_depth + 1)
+        vocabulary = stored(_per_key(walks, _token_counts, np.add, size, "count"))
         total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
         weights = vocabulary.withColumns(
             {"lift": F.log10(1 + F.col("count") / additive), "gain": F.lit(0.0), "length": F.lit(1)}
         )
         level = vocabulary.where(F.col("count") >= min_count)
-        fetch_common = shipped(spark, _unsigned(most_frequent(level, _HEAD_ENTRIES)["key"]))
+        common = spark.sparkContext.broadcast(_unsigned(most_frequent(level, _HEAD_ENTRIES)["key"]))
         level = level.withColumn(
             "probability", (F.col("count") + additive) / (total + additive * (distinct + 1))
         )
@@ -113,10 +131,11 @@ def train_suffix_tree(
         while len(contexts) < max_depth and not level.isEmpty():
             length = len(contexts) + 2
             with Scratch(spark) as step:
-                waves = _count_level(walks, level, fetch_common, length, total, min_count)
-                sequences = reduce(DataFrame.union, map(step.stored, waves))
-                level, retained = _grow(step, level, sequences, prior_weight, log(total) / 2)
-                level = scratch.stored(level)
+                *waves, last = _count_level(walks, drawn, level, common, length, total, min_count)
+                sequences = reduce(DataFrame.union, map(step.stored, waves), last)
+                hot = _hot_keys(spark, reduce(_extended, drawn[1 - length :]))
+                level, retained = _grow(step, level, sequences, hot, prior_weight, log(total) / 2)
+                level = stored(level)
             contexts.append(retained)
             for gains in (
                 level.dropna(subset="gain").select("key", "count", "gain", F.lit(length)),
@@ -124,13 +143,7 @@ def train_suffix_tree(
             ):
                 gains = gains.toDF("key", "count", "gain", "length")
                 weights = weights.unionByName(gains, allowMissingColumns=True)
-        # A key has two rows at most, so adding up before the shuffle would save nothing.
-        weights = (
-            weights.repartition("key")
-            .groupBy("key", "length")
-            .agg(F.max("count").alias("count"), *(F.sum(n).alias(n) for n in ("lift", "gain")))
-        )
-        return SuffixTree(stored(weights), tuple(contexts), total, distinct, additive)
+        return SuffixTree(weights, tuple(contexts), total, distinct, additive)
 
 
 def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -143,58 +156,96 @@ def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     unknown = -log10(tree.train_tokens / tree.additive + tree.distinct_tokens + 1)
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
-        walks = scratch.stored(_tokenized(docs))
-        size = walks.agg(F.zeroifnull(F.sum("size"))).first()[0]
-        heads = [shipped(spark, head) for head in _heads(tree, walks, size)]
-        sums = walks.mapInArrow(partial(_sum_heads, heads), f"{_SUMS}, doc_id long, n_tokens long")
-        for length, fetch_head in enumerate(heads, 1):
-            weights = tree.weights.where(F.col("length") == length)
-            rare_sums = scratch.stored(_sum_rare(walks, size, weights, fetch_head, length))
-            sums = sums.unionByName(rare_sums, allowMissingColumns=True)
+        walks, size, drawn = _tokenized(scratch, docs, len(tree.contexts) + 1)
+        texts = walks.select("first_row", F.posexplode(F.arrays_zip("doc_ids", "sizes")))
+        sums = texts.select(
+            (F.col("first_row") + F.col("pos")).alias("row"),
+            F.col("col.doc_ids").alias("doc_id"),
+            (F.col("col.sizes") - 1).alias("n_tokens"),
+        )
+        for wave in _scoring_waves(tree, drawn):
+            wave_sums = scratch.stored(_sum_weights(walks, size, tree.weights, wave))
+            sums = sums.unionByName(wave_sums, allowMissingColumns=True)
         base_score = F.max("n_tokens") * unknown + F.sum("lift")
         scores = sums.groupBy("row").agg(
             F.max("doc_id").alias("doc_id"),
             F.max("n_tokens").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
+            F.sum("known").cast("long").alias("n_known"),
             base_score.alias("base_score"),
             (base_score + F.sum("gain")).alias("score"),
         )
         return stored(scores.drop("row"))
 
 
-def _tokenized(docs: DataFrame) -> DataFrame:
-    """A row per portion of texts. Store it before use, so that no retry can renumber the texts."""
+def _tokenized(
+    scratch: Scratch, docs: DataFrame, longest: int
+) -> tuple[DataFrame, int, np.ndarray]:
+    """A row per portion of texts, how many tokens they have, and a bounded draw of places.
+
+    The draw has a column per place, with the ``longest`` tokens that end there. It steers the
+    division of work, and no score depends on it. Rows are stored, so no retry can renumber them.
+    """
+    share, longest = 1 / setting(docs.sparkSession, ROWS_PER_SLICE), max(longest, 1)
     row = F.monotonically_increasing_id().alias("row")
-    return docs.select(F.col("doc_id").cast("long"), "text", row).mapInArrow(_split_texts, _WALKS)
+    texts = docs.select(F.col("doc_id").cast("long"), "text", row)
+    walks = scratch.stored(texts.mapInArrow(partial(_split_texts, share, longest), _WALKS))
+    size = walks.agg(F.zeroifnull(F.sum("size"))).first()[0]
+    kept = MAX_LANDMARKS / max(size * share * longest, MAX_LANDMARKS)
+    drawn = walks.select(F.explode("drawn").alias("tokens")).sample(kept, seed=0).toArrow()
+    return walks, size, _unsigned(pc.list_flatten(drawn["tokens"])).reshape(-1, longest).T
 
 
 def _buckets(spark: SparkSession, records: float) -> int:
     return max(ceil(records / _RECORDS_AT_ONCE), shuffle_width(spark) * _BUCKETS_PER_PARTITION)
 
 
+def _share(drawn: np.ndarray) -> float:
+    """The share of all places of which something holds, taken as high if few were drawn."""
+    return (drawn.sum() + 1) / (len(drawn) + 1)
+
+
+def _per_key(rows: DataFrame, pairs: _Pairs, combine: np.ufunc, size: int, name: str) -> DataFrame:
+    """Each ``key`` of the at most ``size`` pairs made of ``rows``, with its values combined."""
+    post = Post(_PAIR, _buckets(rows.sparkSession, size))
+    parcels = rows.mapInArrow(partial(_send_pairs, post, pairs, combine), PARCELS)
+    return post.deliver(parcels, partial(_combine_pairs, combine, name), f"key long, {name} long")
+
+
 def _count_level(
     walks: DataFrame,
+    drawn: np.ndarray,
     parents: DataFrame,
-    fetch_common: Callable[[], np.ndarray],
+    common: Broadcast,
     length: int,
     total: int,
     min_count: int,
 ) -> Iterator[DataFrame]:
     """Each frequent sequence of ``length`` tokens, with the keys of its context and its suffix.
 
-    Longer sequences take more room in a shuffle, so their keys are divided among more waves.
+    The longer the sequences and the more of them pass the filter, the more room they take in a
+    shuffle, so their keys are divided among more waves. Each carries at most what all pairs would.
     """
-    spark, waves = walks.sparkSession, length - 1
+    spark, tokens = walks.sparkSession, drawn[-length:]
+    frequent = _filter_of(parents, parents.count())
+    contexts, suffixes = reduce(_extended, tokens[:-1]), reduce(_extended, tokens[1:])
+    share = _share(frequent.passes(contexts) & frequent.passes(suffixes))
+    waves = ceil(share * length / 2)
     layout = np.dtype([("bucket", "<u4"), ("count", "<u4"), ("codes", "<u8", (length,))])
-    post = Post(layout, _buckets(spark, total / waves))
-    send = partial(_send_sequences, post, shipped(spark, _Filter.of(parents)), fetch_common, length)
+    post = Post(layout, _buckets(spark, share * total / waves))
+    cells = spark.sparkContext.broadcast(frequent.cells)
+    send = partial(_send_sequences, post, cells, common, length)
     for wave in range(waves):
         parcels = walks.mapInArrow(partial(send, wave, waves), PARCELS)
-        yield post.deliver(parcels, partial(_keep_frequent, fetch_common, min_count), _SEQUENCES)
+        yield post.deliver(parcels, partial(_keep_frequent, common, min_count), _SEQUENCES)
 
 
 def _grow(
-    scratch: Scratch, parents: DataFrame, sequences: DataFrame, prior: float, cost: float
+    scratch: Scratch,
+    parents: DataFrame,
+    sequences: DataFrame,
+    hot: DataFrame,
+    prior: float,
+    cost: float,
 ) -> tuple[DataFrame, DataFrame]:
     """The next level, and the retained ``parents``. A listed token must gain over ``cost`` nats.
 
@@ -203,7 +254,7 @@ def _grow(
     """
     count, seen, expected = F.col("count"), F.col("seen"), F.col("expected")
     suffixes = parents.select("key", "probability").toDF("suffix", "expected")
-    listed = scratch.stored(salted_join(sequences, suffixes, ["suffix"], identity=["key"]))
+    listed = scratch.stored(_joined_by_hash(sequences, suffixes, hot, "suffix", "inner"))
     sums = listed.groupBy("context").agg(
         F.count("*").alias("tokens"),
         F.sum(count).alias("count"),
@@ -224,7 +275,7 @@ def _grow(
     )
 
     smoothed = (count + prior * expected) / (seen + prior)
-    level = salted_join(listed, retained, ["context"], "left", ["key"]).select(
+    level = _joined_by_hash(listed, retained, hot, "context", "left").select(
         "key",
         "count",
         F.coalesce(smoothed, expected).alias("probability"),
@@ -233,38 +284,89 @@ def _grow(
     return level, retained
 
 
-def _heads(tree: SuffixTree, walks: DataFrame, size: int) -> Iterator[np.ndarray]:
-    """Per length, the entries that are frequent in training or in the ``size`` tokens to score.
+def _hot_keys(spark: SparkSession, drawn_keys: np.ndarray) -> DataFrame:
+    """The keys that were drawn more than once, with as many ``salts``."""
+    keys, salts = np.unique(drawn_keys.view(np.int64), return_counts=True)
+    return spark.createDataFrame(pa.table({"key": keys[salts > 1], "salts": salts[salts > 1]}))
 
-    The latter come from a draw, and weigh nothing if the tree lacks them. So no bucket is flooded
-    with questions about a sequence that only the scored texts are full of.
-    """
-    spark, longest = walks.sparkSession, len(tree.contexts) + 1
-    share = min(1 / setting(spark, ROWS_PER_SLICE), MAX_LANDMARKS / max(size * longest, 1))
-    draw = partial(_draw_sequences, share, longest)
-    drawn = walks.mapInArrow(draw, "key long, length int").distinct().toArrow()
-    found = tree.weights.join(F.broadcast(spark.createDataFrame(drawn)), ["key", "length"], "semi")
-    parts = [most_frequent(tree.weights, _HEAD_ENTRIES), found.toArrow(), drawn]
-    rows = pa.concat_tables(parts, promote_options="default")
-    for length in range(1, longest + 1):
-        entries = _entries(rows.filter(pc.equal(rows["length"], length)))
-        yield entries[~pd.Index(entries["key"]).duplicated()]
-
-
-def _sum_rare(
-    walks: DataFrame,
-    size: int,
-    weights: DataFrame,
-    fetch_head: Callable[[], np.ndarray],
-    length: int,
+
+def _joined_by_hash(
+    sequences: DataFrame, lookup: DataFrame, hot: DataFrame, on: str, how: str
 ) -> DataFrame:
-    """Per text, the sum of ``weights`` over its sequences of ``length`` that the head lacks."""
-    spark = walks.sparkSession
-    buckets = _buckets(spark, size + weights.count())
-    questions, entries, answers = (Post(kind, buckets) for kind in (_QUESTION, _ENTRY, _ANSWER))
-    ask = partial(_ask, questions, fetch_head, shipped(spark, _Filter.of(weights)), length)
+    """A join on a hash, which is dropped. The sequences of a ``hot`` one are dealt among its salts.
+
+    The salt is folded into the hash, because Spark sorts by one number much faster than by two.
+    """
+    hot, salts = F.broadcast(hot.toDF(on, "salts")), F.coalesce("salts", F.lit(1))
+    dealt, copied = (
+        rows.join(hot, on, "left")
+        .withColumn("salt", salt)
+        .withColumn(on, F.col(on).bitwiseXOR(F.col("salt")))
+        .drop("salt", "salts")
+        for rows, salt in (
+            (sequences, F.pmod("key", salts)),
+            (lookup, F.explode(F.sequence(F.lit(0), salts - 1))),
+        )
+    )
+    return dealt.join(copied, on, how).drop(on)
+
+
+@dataclass(frozen=True)
+class _Length:
+    """The ``entries`` of so many ``tokens``: what tasks get, and the ``share`` left to ask for."""
+
+    tokens: int
+    entries: int
+    head: Broadcast
+    cells: Broadcast
+    share: float
+
+
+def _scoring_waves(tree: SuffixTree, drawn: np.ndarray) -> list[list[_Length]]:
+    """All lengths, in groups. Those that ask few questions share a pass over the tokens.
+
+    A head has the entries that are frequent in training or ``drawn`` from the texts to score. The
+    latter weigh nothing if the tree lacks them. So no bucket is flooded with questions about a
+    sequence that only the scored texts are full of.
+    """
+    spark, waves = tree.weights.sparkSession, []
+    broadcast = spark.sparkContext.broadcast
+    drawn_keys = [reduce(_extended, drawn[-length:]) for length in range(1, len(drawn) + 1)]
+    asked = spark.createDataFrame(pa.table({"key": np.unique(drawn_keys).view(np.int64)}))
+    found = tree.weights.join(F.broadcast(asked), "key", "semi").toArrow()
+    frequent = most_frequent(tree.weights, _HEAD_ENTRIES)
+    for length, keys in enumerate(drawn_keys, 1):
+        common, seen = (
+            _added_up(_entries(rows.filter(pc.equal(rows["length"], length))))
+            for rows in (frequent, found)
+        )
+        absent = np.zeros(len(keys), _ENTRY)
+        absent["key"] = keys
+        head = np.concatenate([common, seen, absent])
+        head = head[~pd.Index(head["key"]).duplicated()]
+        # Nearly every single token is known, so a filter would hold back next to none.
+        entries, present = tree.distinct_tokens, _Filter(np.uint64([2**64 - 1]))
+        if length > 1:
+            weights = tree.weights.where(F.col("length") == length)
+            entries = weights.count()
+            present = _filter_of(weights, entries)
+        share = _share(present.passes(keys) & ~pd.Index(keys).isin(common["key"]))
+        if not waves or share + sum(other.share for other in waves[-1]) > _SHARED_WAVE_QUESTIONS:
+            waves.append([])
+        waves[-1].append(_Length(length, entries, broadcast(head), broadcast(present.cells), share))
+    return waves
+
+
+def _sum_weights(walks: DataFrame, size: int, weights: DataFrame, wave: list[_Length]) -> DataFrame:
+    """Per text, the sum of ``weights`` over its sequences of the lengths in the ``wave``."""
+    weights = weights.where(F.col("length").isin([length.tokens for length in wave]))
+    asked = size * sum(length.share for length in wave)
+    buckets = _buckets(walks.sparkSession, asked + sum(length.entries for length in wave))
+    questions, entries = Post(_QUESTION, buckets), Post(_ENTRY, buckets)
+    # Every bucket writes to every bucket of answers, so too many would get nearly empty parcels.
+    answers = Post(_ANSWER, min(buckets, int(asked // _LEAST_ANSWERS) + 1))
     answered = questions.deliver_with(
-        walks.mapInArrow(ask, PARCELS),
+        walks.mapInArrow(partial(_ask, questions, wave), PARCELS),
         entries,
         weights.select("key", "lift", "gain").mapInArrow(partial(_send_entries, entries), PARCELS),
         partial(_answer, answers),
@@ -288,62 +390,79 @@ class _Filter:
 
     cells: np.ndarray
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        room = setting(rows.sparkSession, MAX_BROADCAST_BYTES) // 8
-        cells = np.zeros(max(min(rows.count(), room, _FILTER_CELLS), 1), np.uint64)
-        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
-        cell = (F.shiftrightunsigned("key", 32) % len(cells)).cast("int").alias("cell")
-        filled = rows.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-        cells[filled["cell"].to_numpy()] = _unsigned(filled["bits"])
-        return cls(cells)
-
     def passes(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (np.uint64(1) << (keys >> n & 63) for n in _FILTER_SHIFTS))
-        return self.cells[(keys >> 32).astype(np.uint32) % len(self.cells)] & bits == bits
+        bits = _bits_of(keys)
+        return self.cells.take(buckets_of(keys, len(self.cells))) & bits == bits
+
+
+def _filter_of(rows: DataFrame, count: int) -> _Filter:
+    room = setting(rows.sparkSession, MAX_BROADCAST_BYTES) // 8
+    cells = np.zeros(max(min(count, room, _FILTER_CELLS), 1), np.uint64)
+    pairs = partial(_cell_bits, len(cells))
+    filled = _per_key(rows.select("key"), pairs, np.bitwise_or, count, "bits")
+    with with_narrow_rows(rows.sparkSession):
+        filled = filled.select(F.shiftright("key", 32).cast("int").alias("cell"), "bits").toArrow()
+    cells[filled["cell"].to_numpy()] = _unsigned(filled["bits"])
+    return _Filter(cells)
+
+
+def _bits_of(keys: np.ndarray) -> np.ndarray:
+    return _FILTER_BITS.take(keys.view(np.int64) & len(_FILTER_BITS) - 1)
+
+
+def _cell_bits(
+    cells: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        keys = _unsigned(batch["key"])
+        yield buckets_of(keys, cells).view(np.uint64) << 32, _bits_of(keys).view(np.int64)
 
 
 class _Walk:
     """All tokens of some consecutive texts, with a mark before each text."""
 
     def __init__(self, row: pa.StructScalar):
-        self.sizes = np.frombuffer(row["sizes"].as_py(), "<i8")
+        self.sizes = row["sizes"].values.to_numpy()
         self.hashes = np.frombuffer(row["hashes"].as_py(), "<u8")
-        codes = np.frombuffer(row["codes"].as_py(), np.min_scalar_type(len(self.hashes)))
+        codes = np.frombuffer(row["codes"].as_buffer(), np.min_scalar_type(len(self.hashes)))
         self.codes = codes.astype(np.intp)
         self.offsets = offsets_of(self.sizes)
         self.rows = row["first_row"].as_py() + np.arange(len(self.sizes))
-        self.doc_ids = row["doc_ids"].values
 
-    @cached_property
-    def positions(self) -> np.ndarray:
-        return counting_within(self.sizes)
+    def follows(self, tokens: int) -> np.ndarray:
+        """Whether each place comes after so many others of its text."""
+        is_late = np.ones(len(self.codes) + tokens, bool)
+        is_late[self.offsets[:-1, None] + np.arange(tokens)] = False
+        return is_late[: len(self.codes)]
 
     def sequences(self, longest: int) -> list[np.ndarray]:
         """Keys of the 1, 2, ... tokens that end at each place; void if its text has fewer."""
-        keys = [self.hashes[self.codes]]
+        keys = [self.hashes.take(self.codes)]
         while len(keys) < longest:
             keys.append(_extended(np.roll(keys[-1], 1), keys[0]))
         return keys
 
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.offsets[:-1])
 
-
-def _split_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split_texts(
+    share: float, longest: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in in_portions(batches, _PORTION_BYTES):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        hashes, sizes = np.append(hashes_of(words.vocabulary)[0], _END), words.lengths + 2
-        codes = np.full(sizes.sum(), len(words.vocabulary), np.min_scalar_type(len(hashes)))
-        codes[np.arange(len(words.codes)) + 2 * words.owners + 1] = words.codes
+        hashes, sizes = np.append(keys_of(words.vocabulary), _END), words.lengths + 2
+        codes = words.codes.astype(np.min_scalar_type(len(hashes)))
+        codes = np.insert(codes, words.offsets.repeat(2)[1:-1], len(words.vocabulary))
+        random = np.random.default_rng(batch["row"][0].as_py())
+        places = random.integers(len(codes), size=(random.binomial(len(codes), share), 1))
+        drawn = hashes[codes.take(places + np.arange(1 - longest, 1), mode="wrap")].view(np.int64)
         yield pa.record_batch(
             {
                 "first_row": batch["row"][:1],
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
+                "sizes": [sizes],
                 "size": [len(codes)],
-                "sizes": [sizes.tobytes()],
                 "hashes": [hashes.tobytes()],
                 "codes": [codes.tobytes()],
+                "drawn": pa.array([drawn.tolist()], pa.list_(pa.list_(pa.int64()))),
             }
         )
 
@@ -364,62 +483,83 @@ def _gathered(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarr
         yield [*map(np.concatenate, zip(*waiting))]
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = ((walk.hashes, np.bincount(walk.codes[walk.positions > 0])) for walk in _walks(batches))
-    for hashes, counts in _gathered(parts):
-        numbers, keys = pd.factorize(hashes)
-        counts = np.bincount(numbers, counts).astype(np.int64)
-        yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    return ((walk.hashes, np.bincount(walk.codes[walk.follows(1)])) for walk in _walks(batches))
+
+
+def _combined(
+    combine: np.ufunc, keys: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and the values at all its places combined."""
+    order, offsets = grouped(keys)
+    return order.take(offsets[:-1]), combine.reduceat(values[order], offsets[:-1])
+
+
+def _send_pairs(
+    post: Post, pairs: _Pairs, combine: np.ufunc, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for keys, values in _gathered(pairs(batches)):
+        examples, values = _combined(combine, keys, values)
+        records = np.empty(len(examples), _PAIR)
+        records["key"], records["value"] = keys[examples], values
+        records["bucket"] = buckets_of(scrambled(records["key"]), post.buckets)
+        yield post.send(records)
+
+
+def _combine_pairs(combine: np.ufunc, name: str, records: np.ndarray) -> pa.RecordBatch:
+    examples, values = _combined(combine, records["key"].copy(), records["value"])
+    return pa.record_batch({"key": records["key"][examples].view(np.int64), name: values})
 
 
 def _send_sequences(
     post: Post,
-    fetch_parents: Callable[[], _Filter],
-    fetch_common: Callable[[], np.ndarray],
+    cells: Broadcast,
+    common_tokens: Broadcast,
     length: int,
     wave: int,
     waves: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Common tokens travel as their ranks, which compress well, and the others as their hashes."""
-    parents, common = fetch_parents(), pd.Index(fetch_common())
+    parents, common = _Filter(cells.value), pd.Index(common_tokens.value)
 
     def candidates(walk: _Walk) -> tuple[np.ndarray, np.ndarray]:
-        *_, shorter, keys = walk.sequences(length)
-        in_wave = (keys >> 32) * waves >> 32 == wave
-        places = np.flatnonzero(in_wave & (walk.positions >= length - 1))
+        known = walk.sequences(length - 1)
+        tokens, shorter = known[0], known[-1]
+        passed = parents.passes(shorter) if length > 2 else parents.passes(walk.hashes)[walk.codes]
         # A sequence can only be frequent if it is so both without its first and its last token.
-        places = places[parents.passes(shorter[places])]
-        places = places[parents.passes(shorter[places - 1])]
-        ranks = common.get_indexer(walk.hashes)
-        codes = np.where(ranks < 0, walk.hashes, ranks.astype(np.uint64))
-        return keys[places], codes[walk.codes[places[:, None] + np.arange(1 - length, 1)]]
+        places = np.flatnonzero(passed & np.roll(passed, 1) & walk.follows(length - 1))
+        keys = _extended(shorter.take(places - 1), tokens.take(places))
+        if waves > 1:
+            in_wave = np.flatnonzero(buckets_of(keys << 32, waves) == wave)
+            places, keys = places[in_wave], keys[in_wave]
+        codes = np.stack([walk.codes.take(places - back) for back in reversed(range(length))], 1)
+        is_used = np.zeros(len(walk.hashes), bool)
+        is_used[codes] = True
+        spelled, used = walk.hashes.copy(), np.flatnonzero(is_used)
+        ranks = common.get_indexer(spelled[used])
+        spelled[used[ranks >= 0]] = ranks[ranks >= 0]
+        return keys, spelled.take(codes)
 
     for keys, codes in _gathered(map(candidates, _walks(batches))):
-        numbers, keys = pd.factorize(keys)
-        examples = np.empty(len(keys), np.intp)
-        examples[numbers] = np.arange(len(numbers))
-        records = np.empty(len(keys), post.layout)
-        records["bucket"], records["count"] = keys % post.buckets, np.bincount(numbers)
-        records["codes"] = codes.take(examples, axis=0)
+        order, offsets = grouped(keys)
+        examples = order.take(offsets[:-1])
+        records = np.empty(len(examples), post.layout)
+        records["bucket"] = buckets_of(keys.take(examples), post.buckets)
+        records["count"], records["codes"] = np.diff(offsets), codes.take(examples, axis=0)
         yield post.send(records)
 
 
-def _keep_frequent(
-    fetch_common: Callable[[], np.ndarray], min_count: int, records: np.ndarray
-) -> pa.RecordBatch:
-    common, tokens = fetch_common(), records["codes"].T.copy()
-    is_rank = tokens < len(common)
-    tokens[is_rank] = common[tokens[is_rank]]
-    numbers, keys = pd.factorize(reduce(_extended, tokens))
-    counts = np.bincount(numbers, records["count"]).astype(np.int64)
-    examples = np.empty(len(keys), np.intp)
-    examples[numbers] = np.arange(len(numbers))
-    frequent = counts >= min_count
-    tokens = tokens[:, examples[frequent]]
+def _keep_frequent(common_tokens: Broadcast, min_count: int, records: np.ndarray) -> pa.RecordBatch:
+    common, tokens = common_tokens.value, records["codes"].T.copy()
+    if len(common):
+        tokens = np.where(tokens < len(common), common.take(tokens.view("i8"), mode="clip"), tokens)
+    examples, counts = _combined(np.add, reduce(_extended, tokens), records["count"].astype("i8"))
+    frequent = np.flatnonzero(counts >= min_count)
+    tokens = tokens.take(examples[frequent], axis=1)
     return pa.record_batch(
         {
-            "key": keys[frequent].view(np.int64),
+            "key": reduce(_extended, tokens).view(np.int64),
             "context": reduce(_extended, tokens[:-1]).view(np.int64),
             "suffix": reduce(_extended, tokens[1:]).view(np.int64),
             "count": counts[frequent],
@@ -427,90 +567,113 @@ def _keep_frequent(
     )
 
 
-def _draw_sequences(
-    share: float, longest: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for walk in _walks(batches):
-        random, size = np.random.default_rng(walk.rows[0]), len(walk.codes)
-        places = random.integers(size, size=random.binomial(size, share))
-        keys = np.concatenate([keys[places] for keys in walk.sequences(longest)])
-        lengths = np.arange(1, longest + 1, dtype=np.int32).repeat(len(places))
-        yield pa.record_batch({"key": keys.view(np.int64), "length": lengths})
-
-
 def _entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
     entries = np.zeros(len(weights), _ENTRY)
     entries["key"] = _unsigned(weights["key"])
-    entries["known"] = weights["lift"].is_valid().to_numpy(zero_copy_only=False)
-    for name in ("lift", "gain"):
-        entries[name] = weights[name].fill_null(0).to_numpy()
+    lift, gain = weights["lift"], weights["gain"]
+    entries["weights"] = np.column_stack([lift.is_valid(), lift.fill_null(0), gain.fill_null(0)])
     return entries
 
 
-def _is_scored(walk: _Walk, length: int) -> np.ndarray:
-    # The closing mark brings the gain that the opening one has as a context, so only it counts.
-    return walk.positions >= max(length - 1, 1)
+def _added_up(entries: np.ndarray) -> np.ndarray:
+    """One entry per key."""
+    keys, weights = _weights_by(entries["key"].copy(), entries["weights"])
+    entries = np.zeros(len(keys), _ENTRY)
+    entries["key"], entries["weights"] = keys, weights
+    return entries
 
 
-def _sum_heads(
-    fetchers: list[Callable[[], np.ndarray]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    heads = [np.append(fetch_head(), np.zeros(1, _ENTRY)) for fetch_head in fetchers]
-    indexes = [pd.Index(head["key"][:-1].copy()) for head in heads]
-    for walk in _walks(batches):
-        sums = {name: np.zeros(len(walk.rows), kind) for name, kind in _WEIGHT}
-        for depth, keys in enumerate(walk.sequences(len(heads))):
-            numbers = np.where(_is_scored(walk, depth + 1), indexes[depth].get_indexer(keys), -1)
-            weights = heads[depth].take(numbers)
-            for name in sums:
-                sums[name] += walk.per_text(weights[name])
-        yield pa.record_batch(
-            {"row": walk.rows, **sums, "doc_id": walk.doc_ids, "n_tokens": walk.sizes - 1}
-        )
+def _send_entries(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def addressed(batch: pa.RecordBatch) -> np.ndarray:
+        entries = _entries(batch)
+        entries["bucket"] = buckets_of(entries["key"], post.buckets)
+        return entries
 
+    return _send_gathered(post, map(addressed, batches))
 
-def _send_entries(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (entries,) in _gathered((_entries(batch),) for batch in batches):
-        entries["bucket"] = entries["key"] % post.buckets
-        yield post.send(entries)
+
+def _send_gathered(post: Post, parts: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    # NumPy would copy records field by field, which is far slower.
+    for (records,) in _gathered((part.view(f"V{part.itemsize}"),) for part in parts):
+        yield post.send(records.view(post.layout))
 
 
 def _ask(
-    post: Post,
-    fetch_head: Callable[[], np.ndarray],
-    fetch_filter: Callable[[], _Filter],
-    length: int,
-    batches: Iterator[pa.RecordBatch],
+    post: Post, wave: list[_Length], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    head, present = pd.Index(fetch_head()["key"].copy()), fetch_filter()
-
-    def rare(walk: _Walk) -> tuple[np.ndarray, np.ndarray]:
-        keys = walk.sequences(length)[-1]
-        places = np.flatnonzero(_is_scored(walk, length) & present.passes(keys))
-        places = places[head.get_indexer(keys[places]) < 0]
-        return keys[places], walk.rows.repeat(walk.sizes)[places]
+    """A question for each sequence that the heads lack and the filters pass.
 
-    for keys, rows in _gathered(map(rare, _walks(batches))):
-        records = np.empty(len(keys), post.layout)
-        records["bucket"], records["key"], records["row"] = keys % post.buckets, keys, rows
-        yield post.send(records)
+    Each text's sums over the heads travel along, so they need no pass of their own.
+    """
+    heads = {length.tokens: _Head(length) for length in wave}
+
+    def questions(walk: _Walk) -> Iterator[np.ndarray]:
+        sequences, rows = walk.sequences(max(heads)), walk.rows.repeat(walk.sizes)
+        sums = np.zeros((len(walk.rows), len(_WEIGHTS)))
+        for length, head in heads.items():
+            keys = sequences[length - 1]
+            # Only the closing mark counts: it brings the gain of the opening one as a context.
+            is_scored = walk.follows(max(length - 1, 1))
+            if length == 1:
+                places = np.flatnonzero(is_scored)
+                numbers = head.keys.get_indexer(walk.hashes).take(walk.codes[is_scored])
+            else:
+                places = np.flatnonzero(is_scored & head.present.passes(keys))
+                numbers = head.keys.get_indexer(keys.take(places))
+            bounds = np.searchsorted(places, walk.offsets)
+            texts = np.flatnonzero(np.diff(bounds))
+            weights = head.weights.take(numbers, axis=0)
+            sums[texts] += np.add.reduceat(weights, bounds[texts])
+            rare = places.take(np.flatnonzero(numbers < 0))
+            records = np.zeros(len(rare), _QUESTION)
+            records["key"], records["row"] = keys[rare], rows[rare]
+            records["bucket"] = buckets_of(records["key"], post.buckets)
+            yield records
+        records = np.zeros(sums.T.shape, _QUESTION)
+        records["key"], records["row"] = sums.T.view(np.uint64), walk.rows
+        records["part"] = np.arange(len(_WEIGHTS))[:, None] + 1
+        records["bucket"] = _text_buckets(walk.rows, post)
+        yield records.ravel()
+
+    return _send_gathered(post, (part for walk in _walks(batches) for part in questions(walk)))
+
+
+def _text_buckets(rows: np.ndarray, post: Post) -> np.ndarray:
+    return buckets_of(scrambled(rows.view(np.uint64)), post.buckets)
+
+
+class _Head:
+    """A task's copy of one length. The last row of ``weights`` is for all keys that it lacks."""
+
+    def __init__(self, length: _Length):
+        entries, self.present = length.head.value, _Filter(length.cells.value)
+        self.keys = pd.Index(entries["key"].copy())
+        self.weights = np.vstack([entries["weights"], np.zeros(len(_WEIGHTS))])
 
 
 def _answer(post: Post, questions: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
-    numbers = pd.Index(entries["key"].copy()).get_indexer(questions["key"].copy())
-    sums = _per_row(questions["row"][numbers >= 0], entries.take(numbers[numbers >= 0]))
-    records = np.empty(len(sums["row"]), post.layout)
-    records["bucket"] = (scrambled(sums["row"].view(np.uint64)) >> 32) % post.buckets
-    for name, values in sums.items():
-        records[name] = values
+    keys, weights = _weights_by(entries["key"].copy(), entries["weights"])
+    numbers = pd.Index(keys).get_indexer(questions["key"].copy())
+    numbers[questions["part"] > 0] = len(keys)
+    answered = np.flatnonzero(numbers >= 0)
+    weights = np.vstack([weights, np.zeros(len(_WEIGHTS))]).take(numbers[answered], axis=0)
+    questions = questions.take(answered)
+    sums = np.flatnonzero(questions["part"])
+    weights[sums, questions["part"][sums] - 1] = questions["key"][sums].view(float)
+    rows, weights = _weights_by(questions["row"].copy(), weights)
+    records = np.empty(len(rows), post.layout)
+    records["bucket"] = _text_buckets(rows, post)
+    records["row"], records["weights"] = rows, weights
     return post.send(records)
 
 
 def _add_answers(answers: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(_per_row(answers["row"].copy(), answers))
+    rows, weights = _weights_by(answers["row"].copy(), answers["weights"])
+    return pa.record_batch({"row": rows, **dict(zip(_WEIGHTS, weights.T.copy()))})
 
 
-def _per_row(rows: np.ndarray, weights: np.ndarray) -> dict[str, np.ndarray]:
-    numbers, rows = pd.factorize(rows)
-    sums = {name: np.bincount(numbers, weights[name]).astype(kind) for name, kind in _WEIGHT}
-    return {"row": rows, **sums}
+def _weights_by(labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct labels, and for each the sum of its rows of ``weights``."""
+    numbers, labels = pd.factorize(labels)
+    sums = [np.bincount(numbers, column) for column in weights.T]
+    return labels, np.stack(sums, axis=1, dtype=float)

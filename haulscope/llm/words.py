@@ -92,6 +92,19 @@ def hashes_of(strings: pa.Array) -> np.ndarray:
     return digests.view("<u8").reshape(-1, 2).T.copy()
 
 
+def keys_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string. Only long ones become Python objects on the way."""
+    letters, offsets = spelled_out(strings)
+    lengths = np.diff(offsets)
+    keys = np.full(len(strings), _ODD)
+    for half in _as_pairs(_sixteens(letters), offsets[:-1], lengths).T:
+        keys = scrambled(scrambled(scrambled(keys + half)))
+        keys ^= keys >> 32
+    long = np.flatnonzero(lengths > _SHORT)
+    keys[long] = hashes_of(strings.take(long))[0]
+    return keys
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit numbers, whose high bits depend on all input bits."""
     return (values ^ (values >> np.uint64(31))) * _ODD

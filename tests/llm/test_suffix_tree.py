@@ -140,6 +140,28 @@ def test_with_full_filters_less_disk_stays_in_use_than_the_texts_take(spark):
     assert bytes_added(spark, before) < sum(map(len, texts))
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "expected_passes"), [(10**8, 5), (0, 10)])
+def test_tokens_are_walked_only_as_often_as_the_filters_make_necessary(
+    spark, monkeypatch, broadcast_bytes, expected_passes
+):
+    # The copies give every level enough entries to fill a filter of one cell.
+    copies = [prose(1, 300, vocabulary=12)] * 15
+    texts = [*TRAINING, *copies, *(prose(n, 400, vocabulary=1000) for n in range(30))]
+    docs, passes = frame(spark, "documents", enumerate(texts)), []
+    map_in_arrow = type(docs).mapInArrow
+
+    def counting(rows, *arguments):
+        passes.append("codes" in rows.columns)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    with overridden(spark, {MAX_BROADCAST_BYTES: str(broadcast_bytes)}):
+        scored = score_with_tree(docs, train_suffix_tree(docs))
+    plain = PlainTree(texts)
+    assert_rows(scored, [(doc_id, *plain.describe(text)) for doc_id, text in enumerate(texts)])
+    assert sum(passes) == expected_passes
+
+
 def test_a_model_without_training_knows_no_token(spark):
     tree = train_suffix_tree(frame(spark, "documents", []))
     scored = score_with_tree(frame(spark, "documents", [(1, "a b")]), tree)

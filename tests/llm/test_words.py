@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from haulscope.llm.keys import buckets_of, grouped
-from haulscope.llm.words import Words, spelled_out
+from haulscope.llm.words import Words, keys_of, spelled_out
 from tests.llm.corpus import prose, split
 
 NEAR_TWINS = [f"{'a' * n}{end}" for n in range(20) for end in ("a", "b", "\0", "\0\0", "é", "\x0f")]
@@ -36,6 +36,15 @@ def test_words_are_numbered_in_the_order_of_their_first_use(texts):
     assert words.lengths.tolist() == [len(split(text)) for text in texts]
 
 
+def test_a_key_belongs_to_one_word_and_keys_are_spread_evenly():
+    words = pa.array([*NEAR_TWINS, *(f"{n:0{width}d}" for n in range(10**5) for width in (5, 12))])
+    keys = keys_of(words)
+    assert len(set(keys.tolist())) == len(words)
+    assert [keys_of(pa.array([word]))[0] for word in NEAR_TWINS] == list(keys[: len(NEAR_TWINS)])
+    for bits in (keys >> 60, keys & 15):
+        assert np.bincount(bits.astype(int)) == pytest.approx([len(words) / 16] * 16, rel=0.05)
+
+
 def test_a_slice_of_strings_is_spelled_out_alone():
     letters, offsets = spelled_out(pa.array(["no", "é", "", "yes", "no"])[1:4])
     assert letters.tobytes() == "éyes".encode() and offsets.tolist() == [0, 2, 2, 5]
