@@ -1,8 +1,9 @@
-"""Store the steps of a long job so that it holds only the disk that it still needs."""
+"""Store the steps of a long job so that it holds only the disk and memory that it still needs."""
 
 from contextlib import AbstractContextManager
 from typing import Self
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from haulscope.session import job_folder, overridden
@@ -47,10 +48,11 @@ def stored(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """Tables that last for one ``with`` block, each in a folder that is made for it."""
+    """Tables and broadcasts that last for one ``with`` block. A folder is made for each table."""
 
     def __init__(self, spark: SparkSession):
         self._own, self._folders = OwnFolders(spark), []
+        self._context, self._broadcasts = spark.sparkContext, []
 
     def __enter__(self) -> Self:
         return self
@@ -58,6 +60,13 @@ class Scratch:
     def __exit__(self, *_) -> None:
         for folder in self._folders:
             self._own.remove_if_own(folder)
+        for broadcast in self._broadcasts:
+            broadcast.destroy()
+
+    def broadcast(self, value: object) -> Broadcast:
+        """``value`` for all tasks. Rows made with it must be stored before the block ends."""
+        self._broadcasts.append(self._context.broadcast(value))
+        return self._broadcasts[-1]
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """Like :func:`stored`, until the block ends."""

@@ -12,14 +12,15 @@ up to one. Each token is scored by the longest retained suffix of what precedes
 
 Every level is a distributed table, with a 64-bit hash as the key of a sequence. Tasks get only the
 most frequent entries, and a Bloom filter that rules out absent ones. All others are shuffled, so
-the size of those broadcasts changes the cost but never a score.
+the size of those broadcasts changes the cost but never a score. Executors build them, they are
+collected in small parts, and each is destroyed as soon as the step that reads it has ended.
 
 Texts are split into tokens once. Sequences travel as parcels, in waves of about one record per
 token at most, and each wave gives its disk back before the next. A wave is a pass over all tokens,
 so there are only as many as the filters make necessary. A draw of places tells how many that is.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil, log, log10
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from haulscope.llm.keys import buckets_of, grouped
 from haulscope.llm.parcels import PARCELS, Post
 from haulscope.llm.scratch import Scratch, stored, with_narrow_rows
-from haulscope.llm.tasks import in_portions, most_frequent
+from haulscope.llm.tasks import head_condition, in_portions
 from haulscope.llm.words import Words, keys_of, offsets_of, scrambled
 from haulscope.operators.skew import MAX_LANDMARKS
 from haulscope.session import MAX_BROADCAST_BYTES, ROWS_PER_SLICE, setting, shuffle_width
@@ -55,6 +56,9 @@ _SHARED_WAVE_QUESTIONS = 0.4
 _HEAD_ENTRIES = 2**20
 _FILTER_CELLS = 2**21
 
+# A task's result is copied whole several times when it is collected, and large ones swell the heap.
+_RESULT_BYTES = 256 * 1024
+
 # A key's low bits choose one of these sets of three bits for it in a filter's cell.
 _FILTER_SHIFTS = scrambled(scrambled(np.arange(3 * 2**12, dtype=np.uint64))).reshape(3, -1) >> 58
 _FILTER_BITS = np.bitwise_or.reduce(np.uint64(1) << _FILTER_SHIFTS)
@@ -64,19 +68,19 @@ _WALKS = (
     "codes binary, drawn array<array<long>>"
 )
 _SEQUENCES = "key long, context long, suffix long, count long"
+_CELL_RUNS = "bucket int, first long, bits binary"
 _WEIGHTS = ("known", "lift", "gain")
 _SUMS = "row long, known double, lift double, gain double"
 
 _WEIGHT = ("weights", "<f8", (len(_WEIGHTS),))
-_PAIR = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("value", "<i8")])
+_KEY = np.dtype([("bucket", "<u4"), ("key", "<u8")])
+_COUNT = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("count", "<i8")])
 _ENTRY = np.dtype([("bucket", "<u4"), ("key", "<u8"), _WEIGHT])
 _ANSWER = np.dtype([("bucket", "<u4"), ("row", "<i8"), _WEIGHT])
 
 # A ``part`` from 1 on marks a sum over the heads. Its ``key`` holds the bits of that weight.
 _QUESTION = np.dtype([("bucket", "<u4"), ("key", "<u8"), ("row", "<i8"), ("part", "u1")])
 
-_Pairs = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray]]]
-
 
 @dataclass(frozen=True)
 class SuffixTree:
@@ -116,14 +120,14 @@ def train_suffix_tree(
     with Scratch(spark) as scratch:
         texts = docs.select(F.lit(None).alias("doc_id"), "text")
         walks, size, drawn = _tokenized(scratch, texts, max_depth + 1)
-        vocabulary = stored(_per_key(walks, _token_counts, np.add, size, "count"))
+        vocabulary = stored(_count_tokens(walks, size))
         total, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
         weights = vocabulary.withColumns(
             {"lift": F.log10(1 + F.col("count") / additive), "gain": F.lit(0.0), "length": F.lit(1)}
         )
         level = vocabulary.where(F.col("count") >= min_count)
-        common = spark.sparkContext.broadcast(_unsigned(most_frequent(level, _HEAD_ENTRIES)["key"]))
+        common = scratch.broadcast(_common_keys(level))
         level = level.withColumn(
             "probability", (F.col("count") + additive) / (total + additive * (distinct + 1))
         )
@@ -131,7 +135,9 @@ def train_suffix_tree(
         while len(contexts) < max_depth and not level.isEmpty():
             length = len(contexts) + 2
             with Scratch(spark) as step:
-                *waves, last = _count_level(walks, drawn, level, common, length, total, min_count)
+                *waves, last = _count_level(
+                    step, walks, drawn, level, common, length, total, min_count
+                )
                 sequences = reduce(DataFrame.union, map(step.stored, waves), last)
                 hot = _hot_keys(spark, reduce(_extended, drawn[1 - length :]))
                 level, retained = _grow(step, level, sequences, hot, prior_weight, log(total) / 2)
@@ -164,7 +170,8 @@ def score_with_tree(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             (F.col("col.sizes") - 1).alias("n_tokens"),
         )
         for wave in _scoring_waves(tree, drawn):
-            wave_sums = scratch.stored(_sum_weights(walks, size, tree.weights, wave))
+            with Scratch(spark) as step:
+                wave_sums = scratch.stored(_sum_weights(step, walks, size, tree.weights, wave))
             sums = sums.unionByName(wave_sums, allowMissingColumns=True)
         base_score = F.max("n_tokens") * unknown + F.sum("lift")
         scores = sums.groupBy("row").agg(
@@ -204,14 +211,29 @@ def _share(drawn: np.ndarray) -> float:
     return (drawn.sum() + 1) / (len(drawn) + 1)
 
 
-def _per_key(rows: DataFrame, pairs: _Pairs, combine: np.ufunc, size: int, name: str) -> DataFrame:
-    """Each ``key`` of the at most ``size`` pairs made of ``rows``, with its values combined."""
-    post = Post(_PAIR, _buckets(rows.sparkSession, size))
-    parcels = rows.mapInArrow(partial(_send_pairs, post, pairs, combine), PARCELS)
-    return post.deliver(parcels, partial(_combine_pairs, combine, name), f"key long, {name} long")
+def _result_parts(size: int) -> int:
+    """Among how many tasks to divide a result of ``size`` bytes that is to be collected."""
+    return max(ceil(size / _RESULT_BYTES), 1)
+
+
+def _count_tokens(walks: DataFrame, size: int) -> DataFrame:
+    """The ``key`` and ``count`` of each distinct one among the ``size`` tokens."""
+    post = Post(_COUNT, _buckets(walks.sparkSession, size))
+    parcels = walks.mapInArrow(partial(_send_counts, post), PARCELS)
+    return post.deliver(parcels, _add_counts, "key long, count long")
+
+
+def _common_keys(tokens: DataFrame) -> np.ndarray:
+    """The keys of the most frequent tokens, by falling count."""
+    is_common, size = head_condition(tokens, _HEAD_ENTRIES)
+    order = F.desc("count"), "key"
+    common = tokens.where(is_common).repartitionByRange(_result_parts(8 * size), *order)
+    with with_narrow_rows(tokens.sparkSession):
+        return _unsigned(common.sortWithinPartitions(*order).select("key").toArrow()["key"])
 
 
 def _count_level(
+    scratch: Scratch,
     walks: DataFrame,
     drawn: np.ndarray,
     parents: DataFrame,
@@ -232,7 +254,7 @@ def _count_level(
     waves = ceil(share * length / 2)
     layout = np.dtype([("bucket", "<u4"), ("count", "<u4"), ("codes", "<u8", (length,))])
     post = Post(layout, _buckets(spark, share * total / waves))
-    cells = spark.sparkContext.broadcast(frequent.cells)
+    cells = scratch.broadcast(frequent.cells)
     send = partial(_send_sequences, post, cells, common, length)
     for wave in range(waves):
         parcels = walks.mapInArrow(partial(send, wave, waves), PARCELS)
@@ -317,48 +339,57 @@ class _Length:
 
     tokens: int
     entries: int
-    head: Broadcast
-    cells: Broadcast
+    head: DataFrame
+    cells: np.ndarray
     share: float
 
 
-def _scoring_waves(tree: SuffixTree, drawn: np.ndarray) -> list[list[_Length]]:
-    """All lengths, in groups. Those that ask few questions share a pass over the tokens.
+def _scoring_waves(tree: SuffixTree, drawn: np.ndarray) -> Iterator[list[_Length]]:
+    """All lengths, a group at a time. Those that ask few questions share a pass over the tokens.
 
     A head has the entries that are frequent in training or ``drawn`` from the texts to score. The
     latter weigh nothing if the tree lacks them. So no bucket is flooded with questions about a
     sequence that only the scored texts are full of.
     """
-    spark, waves = tree.weights.sparkSession, []
-    broadcast = spark.sparkContext.broadcast
-    drawn_keys = [reduce(_extended, drawn[-length:]) for length in range(1, len(drawn) + 1)]
-    asked = spark.createDataFrame(pa.table({"key": np.unique(drawn_keys).view(np.int64)}))
-    found = tree.weights.join(F.broadcast(asked), "key", "semi").toArrow()
-    frequent = most_frequent(tree.weights, _HEAD_ENTRIES)
-    for length, keys in enumerate(drawn_keys, 1):
-        common, seen = (
-            _added_up(_entries(rows.filter(pc.equal(rows["length"], length))))
-            for rows in (frequent, found)
+    spark, wave = tree.weights.sparkSession, []
+    is_common, _ = head_condition(tree.weights, _HEAD_ENTRIES)
+    counted = tree.weights.groupBy("length").agg(F.count("*"), F.count_if(is_common)).collect()
+    sizes = {length: counts for length, *counts in counted}
+    for length in range(1, len(drawn) + 1):
+        keys = reduce(_extended, drawn[-length:])
+        weights = tree.weights.where(F.col("length") == length)
+        entries, common_entries = sizes.get(length, (0, 0))
+        asked = spark.createDataFrame(pa.table({"key": np.unique(keys).view(np.int64)}))
+        found = weights.join(F.broadcast(asked), "key", "semi")
+        head = (
+            weights.where(is_common)
+            .unionByName(found.where(~is_common))
+            .unionByName(asked, allowMissingColumns=True)
+            .repartition(_result_parts(24 * (common_entries + len(keys))), "key")
+            .groupBy("key")
+            .agg(F.sum("lift").alias("lift"), F.sum("gain").alias("gain"))
         )
-        absent = np.zeros(len(keys), _ENTRY)
-        absent["key"] = keys
-        head = np.concatenate([common, seen, absent])
-        head = head[~pd.Index(head["key"]).duplicated()]
-        # Nearly every single token is known, so a filter would hold back next to none.
-        entries, present = tree.distinct_tokens, _Filter(np.uint64([2**64 - 1]))
         if length > 1:
-            weights = tree.weights.where(F.col("length") == length)
-            entries = weights.count()
             present = _filter_of(weights, entries)
-        share = _share(present.passes(keys) & ~pd.Index(keys).isin(common["key"]))
-        if not waves or share + sum(other.share for other in waves[-1]) > _SHARED_WAVE_QUESTIONS:
-            waves.append([])
-        waves[-1].append(_Length(length, entries, broadcast(head), broadcast(present.cells), share))
-    return waves
-
-
-def _sum_weights(walks: DataFrame, size: int, weights: DataFrame, wave: list[_Length]) -> DataFrame:
+        else:
+            # Nearly every single token is known, so a filter would hold back next to none.
+            entries, present = tree.distinct_tokens, _Filter(np.uint64([2**64 - 1]))
+        common = _unsigned(found.where(is_common).select("key").toArrow()["key"])
+        share = _share(present.passes(keys) & ~np.isin(keys, common))
+        if wave and share + sum(other.share for other in wave) > _SHARED_WAVE_QUESTIONS:
+            yield wave
+            wave = []
+        wave.append(_Length(length, entries, head, present.cells, share))
+    yield wave
+
+
+def _sum_weights(
+    scratch: Scratch, walks: DataFrame, size: int, weights: DataFrame, wave: list[_Length]
+) -> DataFrame:
     """Per text, the sum of ``weights`` over its sequences of the lengths in the ``wave``."""
+    with with_narrow_rows(walks.sparkSession):
+        heads = {length.tokens: scratch.broadcast(length.head.toArrow()) for length in wave}
+    cells = {length.tokens: scratch.broadcast(length.cells) for length in wave}
     weights = weights.where(F.col("length").isin([length.tokens for length in wave]))
     asked = size * sum(length.share for length in wave)
     buckets = _buckets(walks.sparkSession, asked + sum(length.entries for length in wave))
@@ -366,7 +397,7 @@ def _sum_weights(walks: DataFrame, size: int, weights: DataFrame, wave: list[_Le
     # Every bucket writes to every bucket of answers, so too many would get nearly empty parcels.
     answers = Post(_ANSWER, min(buckets, int(asked // _LEAST_ANSWERS) + 1))
     answered = questions.deliver_with(
-        walks.mapInArrow(partial(_ask, questions, wave), PARCELS),
+        walks.mapInArrow(partial(_ask, questions, heads, cells), PARCELS),
         entries,
         weights.select("key", "lift", "gain").mapInArrow(partial(_send_entries, entries), PARCELS),
         partial(_answer, answers),
@@ -398,11 +429,15 @@ class _Filter:
 def _filter_of(rows: DataFrame, count: int) -> _Filter:
     room = setting(rows.sparkSession, MAX_BROADCAST_BYTES) // 8
     cells = np.zeros(max(min(count, room, _FILTER_CELLS), 1), np.uint64)
-    pairs = partial(_cell_bits, len(cells))
-    filled = _per_key(rows.select("key"), pairs, np.bitwise_or, count, "bits")
+    parts = _result_parts(cells.nbytes)
+    post = Post(_KEY, parts * (count // (parts * _RECORDS_AT_ONCE) + 1))
+    parcels = rows.select("key").mapInArrow(partial(_send_keys, post), PARCELS)
+    runs = post.deliver(parcels, partial(_fill_cells, len(cells)), _CELL_RUNS)
     with with_narrow_rows(rows.sparkSession):
-        filled = filled.select(F.shiftright("key", 32).cast("int").alias("cell"), "bits").toArrow()
-    cells[filled["cell"].to_numpy()] = _unsigned(filled["bits"])
+        runs = runs.repartitionById(parts, "bucket").toArrow()
+    for first, bits in zip(runs["first"].to_pylist(), runs["bits"]):
+        run = np.frombuffer(bits.as_buffer(), "<u8")
+        cells[first : first + len(run)] |= run
     return _Filter(cells)
 
 
@@ -410,12 +445,24 @@ def _bits_of(keys: np.ndarray) -> np.ndarray:
     return _FILTER_BITS.take(keys.view(np.int64) & len(_FILTER_BITS) - 1)
 
 
-def _cell_bits(
-    cells: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        keys = _unsigned(batch["key"])
-        yield buckets_of(keys, cells).view(np.uint64) << 32, _bits_of(keys).view(np.int64)
+def _send_keys(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def addressed(batch: pa.RecordBatch) -> np.ndarray:
+        keys, records = _unsigned(batch["key"]), np.empty(len(batch), _KEY)
+        records["bucket"], records["key"] = buckets_of(keys, post.buckets), keys
+        return records
+
+    return _send_gathered(post, map(addressed, batches))
+
+
+def _fill_cells(cells: int, records: np.ndarray) -> pa.RecordBatch:
+    """A bucket is a range of keys, so it fills a run of cells. Neighbours may share an end."""
+    keys = records["key"].copy()
+    places = buckets_of(keys, cells)
+    first = places.min()
+    run = np.zeros(places.max() - first + 1, "<u8")
+    np.bitwise_or.at(run, places - first, _bits_of(keys))
+    bucket = records["bucket"][:1].astype(np.int32)
+    return pa.record_batch({"bucket": bucket, "first": [first], "bits": [run.tobytes()]})
 
 
 class _Walk:
@@ -487,28 +534,24 @@ def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
     return ((walk.hashes, np.bincount(walk.codes[walk.follows(1)])) for walk in _walks(batches))
 
 
-def _combined(
-    combine: np.ufunc, keys: np.ndarray, values: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct key, and the values at all its places combined."""
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct key, and the sum of the counts at all its places."""
     order, offsets = grouped(keys)
-    return order.take(offsets[:-1]), combine.reduceat(values[order], offsets[:-1])
+    return order.take(offsets[:-1]), np.add.reduceat(counts[order], offsets[:-1])
 
 
-def _send_pairs(
-    post: Post, pairs: _Pairs, combine: np.ufunc, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for keys, values in _gathered(pairs(batches)):
-        examples, values = _combined(combine, keys, values)
-        records = np.empty(len(examples), _PAIR)
-        records["key"], records["value"] = keys[examples], values
+def _send_counts(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for keys, counts in _gathered(_token_counts(batches)):
+        examples, counts = _summed(keys, counts)
+        records = np.empty(len(examples), _COUNT)
+        records["key"], records["count"] = keys[examples], counts
         records["bucket"] = buckets_of(scrambled(records["key"]), post.buckets)
         yield post.send(records)
 
 
-def _combine_pairs(combine: np.ufunc, name: str, records: np.ndarray) -> pa.RecordBatch:
-    examples, values = _combined(combine, records["key"].copy(), records["value"])
-    return pa.record_batch({"key": records["key"][examples].view(np.int64), name: values})
+def _add_counts(records: np.ndarray) -> pa.RecordBatch:
+    examples, counts = _summed(records["key"].copy(), records["count"])
+    return pa.record_batch({"key": records["key"][examples].view(np.int64), "count": counts})
 
 
 def _send_sequences(
@@ -554,7 +597,7 @@ def _keep_frequent(common_tokens: Broadcast, min_count: int, records: np.ndarray
     common, tokens = common_tokens.value, records["codes"].T.copy()
     if len(common):
         tokens = np.where(tokens < len(common), common.take(tokens.view("i8"), mode="clip"), tokens)
-    examples, counts = _combined(np.add, reduce(_extended, tokens), records["count"].astype("i8"))
+    examples, counts = _summed(reduce(_extended, tokens), records["count"].astype("i8"))
     frequent = np.flatnonzero(counts >= min_count)
     tokens = tokens.take(examples[frequent], axis=1)
     return pa.record_batch(
@@ -575,14 +618,6 @@ def _entries(weights: pa.Table | pa.RecordBatch) -> np.ndarray:
     return entries
 
 
-def _added_up(entries: np.ndarray) -> np.ndarray:
-    """One entry per key."""
-    keys, weights = _weights_by(entries["key"].copy(), entries["weights"])
-    entries = np.zeros(len(keys), _ENTRY)
-    entries["key"], entries["weights"] = keys, weights
-    return entries
-
-
 def _send_entries(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def addressed(batch: pa.RecordBatch) -> np.ndarray:
         entries = _entries(batch)
@@ -599,13 +634,16 @@ def _send_gathered(post: Post, parts: Iterable[np.ndarray]) -> Iterator[pa.Recor
 
 
 def _ask(
-    post: Post, wave: list[_Length], batches: Iterator[pa.RecordBatch]
+    post: Post,
+    entries: dict[int, Broadcast],
+    cells: dict[int, Broadcast],
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """A question for each sequence that the heads lack and the filters pass.
 
     Each text's sums over the heads travel along, so they need no pass of their own.
     """
-    heads = {length.tokens: _Head(length) for length in wave}
+    heads = {length: _Head(entries[length].value, cells[length].value) for length in entries}
 
     def questions(walk: _Walk) -> Iterator[np.ndarray]:
         sequences, rows = walk.sequences(max(heads)), walk.rows.repeat(walk.sizes)
@@ -645,8 +683,8 @@ def _text_buckets(rows: np.ndarray, post: Post) -> np.ndarray:
 class _Head:
     """A task's copy of one length. The last row of ``weights`` is for all keys that it lacks."""
 
-    def __init__(self, length: _Length):
-        entries, self.present = length.head.value, _Filter(length.cells.value)
+    def __init__(self, head: pa.Table, cells: np.ndarray):
+        entries, self.present = _entries(head), _Filter(cells)
         self.keys = pd.Index(entries["key"].copy())
         self.weights = np.vstack([entries["weights"], np.zeros(len(_WEIGHTS))])
 

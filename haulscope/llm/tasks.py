@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulscope.operators.skew import fits_broadcast
@@ -56,15 +56,21 @@ def most_frequent(rows: DataFrame, limit: int, row_bytes: int = 0) -> pa.Table:
     It has at most ``limit`` rows and fits ``maxBroadcastBytes``, given ``row_bytes`` of binary
     values in each.
     """
+    chosen, _ = head_condition(rows, limit, row_bytes)
+    return rows.where(chosen).toArrow().sort_by([("count", "descending")])
+
+
+def head_condition(rows: DataFrame, limit: int, row_bytes: int = 0) -> tuple[Column, int]:
+    """What holds of the rows that :func:`most_frequent` takes, and how many they are."""
     band = F.floor(F.log2("count") * 8)
     taken, chosen = 0, F.lit(False)
     for number, size in sorted(rows.groupBy(band).count().collect(), reverse=True):
-        taken += size
-        fits = fits_broadcast(rows.sparkSession, taken * len(rows.columns), taken * row_bytes)
-        if taken > limit or not fits:
+        wanted = taken + size
+        fits = fits_broadcast(rows.sparkSession, wanted * len(rows.columns), wanted * row_bytes)
+        if wanted > limit or not fits:
             break
-        chosen = band >= number
-    return rows.where(chosen).toArrow().sort_by([("count", "descending")])
+        taken, chosen = wanted, band >= number
+    return chosen, taken
 
 
 def with_score(docs: DataFrame, scorer: Callable[[pa.Array], np.ndarray], column: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from haulscope.llm.queries import language_model_scores
@@ -162,6 +164,46 @@ def test_tokens_are_walked_only_as_often_as_the_filters_make_necessary(
     assert sum(passes) == expected_passes
 
 
+def test_each_broadcast_is_destroyed_when_its_step_ends(spark, monkeypatch, plain):
+    alive, alive_at_once = set(), []
+    broadcast, destroy = SparkContext.broadcast, Broadcast.destroy
+
+    def sending(context, value):
+        handle = broadcast(context, value)
+        alive.add(handle)
+        alive_at_once.append(len(alive))
+        return handle
+
+    def destroying(handle):
+        alive.remove(handle)
+        destroy(handle)
+
+    monkeypatch.setattr(SparkContext, "broadcast", sending)
+    monkeypatch.setattr(Broadcast, "destroy", destroying)
+    docs = frame(spark, "documents", enumerate(TRAINING))
+    tree = train_suffix_tree(docs)
+    assert max(alive_at_once) == 2 and not alive
+    scored = score_with_tree(docs, tree)
+    assert not alive
+    assert_rows(scored, [(doc_id, *plain.describe(text)) for doc_id, text in enumerate(TRAINING)])
+
+
+def test_a_large_model_reaches_the_tasks_whole_without_being_copied_on_the_way(spark):
+    words = 100_000
+    texts = [" ".join(f"w{n}" for n in range(at, at + 1000)) for at in range(0, words, 1000)]
+    tree = train_suffix_tree(frame(spark, "documents", enumerate(texts * MIN_COUNT)), max_depth=1)
+    docs = frame(spark, "documents", enumerate(texts))
+    tracemalloc.start()
+    try:
+        scored = score_with_tree(docs, tree)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < tree.weights.toArrow().nbytes
+    with overridden(spark, {MAX_BROADCAST_BYTES: "0"}):
+        assert_rows(scored, rows_of(score_with_tree(docs, tree)))
+
+
 def test_a_model_without_training_knows_no_token(spark):
     tree = train_suffix_tree(frame(spark, "documents", []))
     scored = score_with_tree(frame(spark, "documents", [(1, "a b")]), tree)
