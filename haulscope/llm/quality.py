@@ -43,6 +43,10 @@ _PORTION_BYTES = 8 * 1024 * 1024
 _SAMPLE_BATCH_BYTES = 2 * 1024 * 1024
 _BUCKETS_PER_PARTITION = 4
 _MARKS_PER_HASH = 3
+_GAPS = [gap for gap in range(-CONTEXT_REACH, CONTEXT_REACH + 1) if gap]
+
+# All marks around so many words add up to a number that two signed digits can hold.
+_STRETCH = 127 * 256 // (len(_GAPS) * 2 * _MARKS_PER_HASH)
 
 _BUCKET_BYTES = 32 * 1024 * 1024
 _WAVE_BYTES = 64 * 1024 * 1024
@@ -53,15 +57,14 @@ _WORDS_AT_ONCE = 2**18
 # So many vectors stay in the processor's cache while they are scaled or added up.
 _VECTORS_AT_ONCE = 2**10
 
-# A text with more components than this in its words' vectors is pooled some dimensions at a time.
-_COMPONENTS_AT_ONCE = 2**22
-
 # Sums travel as signed digits in base 256, a record per ``power``. Most words need only one.
 _DIGITS = [("power", "u1"), ("digits", "i1", (DIMENSIONS,))]
 _ENTRY = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("count", "<i8"), *_DIGITS])
 _QUESTION = np.dtype([("bucket", "<u4"), ("key", "<i8"), ("portion", "<i8"), ("code", "<u4")])
 _ANSWER = np.dtype([("bucket", "<u4"), ("portion", "<i8"), ("code", "<u4"), *_DIGITS])
 
+_SUMS = "struct<key: long, count: long, sums: binary>"
+_TOTALS = f"{PARCELS}, words long, frequent array<{_SUMS}>"
 _PORTIONS = (
     "address long, portion long, hashes array<long>, offsets binary, codes binary, "
     "marks binary, numbers binary, questions array<struct<address: long, parcel: binary>>"
@@ -132,7 +135,8 @@ def context_sums(docs: DataFrame, store: Callable[[DataFrame], DataFrame] = stor
     bucket by bucket, in many tasks. Each wave adds a share of the texts to the sums so far and
     hands those to ``store``, so every text is split into words only once.
     """
-    return _context_sums(docs, _text_bytes(docs), store)
+    post, parcels = _partial_sums(docs, _text_bytes(docs), store)
+    return store(post.deliver(parcels, _add_sums, _SUMS))
 
 
 def unpacked(sums: pa.Array) -> np.ndarray:
@@ -148,7 +152,7 @@ def unpacked(sums: pa.Array) -> np.ndarray:
 def index_vectors(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's key, and the dimensions and signs of its index vector, a row per mark."""
     keys, marks = _marks(vocabulary)
-    return keys, marks % DIMENSIONS, _signs(marks).astype(np.int32)
+    return keys, _dimensions(marks), _signs(marks).astype(np.int32)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -171,12 +175,12 @@ class _WordVectors:
     def __init__(self, docs: DataFrame):
         spark, size = docs.sparkSession, _text_bytes(docs)
         with Scratch(spark) as scratch:
-            sums = _context_sums(docs, size, scratch.stored)
-            head = most_frequent(sums, _HEAD_WORDS, 8 * DIMENSIONS)
-            buckets = max(ceil(sums.count() / _WORDS_AT_ONCE), _buckets(spark, size))
-            self._post = Post(_ENTRY, buckets)
-            send = partial(_send_entries, self._post)
-            self._entries = stored(sums.drop("count").mapInArrow(send, PARCELS))
+            post, parcels = _partial_sums(docs, size, scratch.stored)
+            totals = scratch.stored(post.deliver(parcels, partial(_close_bucket, post), _TOTALS))
+            head = most_frequent(totals.select(F.inline("frequent")), _HEAD_WORDS, 8 * DIMENSIONS)
+            buckets = ceil(totals.agg(F.zeroifnull(F.sum("words"))).first()[0] / _WORDS_AT_ONCE)
+            self._post, entries = _widened(post, totals.drop("words", "frequent"), buckets)
+            self._entries = stored(entries)
         contexts = np.empty((len(head), DIMENSIONS), np.float32)
         for start in range(0, len(head), _VECTORS_AT_ONCE):
             part = slice(start, start + _VECTORS_AT_ONCE)
@@ -188,7 +192,8 @@ class _WordVectors:
         """``docs`` with a ``column`` of type ``kind``, which ``finish`` makes of pooled texts."""
         size = _text_bytes(docs)
         waves = _waves(size, _POOLING_WAVES)
-        parts = [self._pooled(share, size, waves, finish, kind) for share in _shares(docs, waves)]
+        shares = _shares(docs, size, waves)
+        parts = [self._pooled(share, size, waves, finish, kind) for share in shares]
 
         taken = docs.withColumn(column, F.lit(None))
         text_hash, value = unused_name(taken, "hash"), unused_name(taken, "value")
@@ -201,10 +206,7 @@ class _WordVectors:
     ) -> DataFrame:
         """The ``value`` per ``hash``, for one of the ``waves`` over ``size`` bytes of text."""
         spark = texts.sparkSession
-        post, entries = self._post, self._entries
-        if _buckets(spark, size) > post.buckets:
-            post = Post(_ENTRY, _buckets(spark, size))
-            entries = self._post.deliver(entries, partial(_send_by_key, post), PARCELS)
+        post, entries = _widened(self._post, self._entries, _buckets(spark, size))
         questions = Post(_QUESTION, post.buckets)
         answers = Post(_ANSWER, max(ceil(size / waves / _PORTION_BYTES), _buckets(spark, 0)))
         split = partial(_split_texts, questions, answers, self._fetch_keys)
@@ -262,21 +264,39 @@ def _waves(size: int, most: int) -> int:
     return min(size // _WAVE_BYTES + 1, most)
 
 
-def _shares(docs: DataFrame, waves: int) -> list[DataFrame]:
-    """Each ``text`` with its ``hash``, dealt out among the waves."""
+def _shares(docs: DataFrame, size: int, waves: int) -> list[DataFrame]:
+    """Each ``text`` with its ``hash``, dealt out among the waves.
+
+    A wave leaves little of each partition, so small ones are merged. A word's vector travels once
+    per portion, and thus less often if the portions are full.
+    """
     texts = docs.select(F.xxhash64("text"), F.make_valid_utf8("text")).toDF("hash", "text")
-    return [texts.where(F.pmod("hash", F.lit(waves)) == wave) for wave in range(waves)]
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (size // (waves * cores * _BUCKET_BYTES) + 1)
+    wave = F.pmod("hash", F.lit(waves))
+    return [texts.where(wave == number).coalesce(tasks) for number in range(waves)]
 
 
-def _context_sums(docs: DataFrame, size: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _partial_sums(
+    docs: DataFrame, size: int, store: Callable[[DataFrame], DataFrame]
+) -> tuple[Post, DataFrame]:
+    """Parcels whose entries add up to every word's count and sums, and the post that takes them."""
     post = Post(_ENTRY, _buckets(docs.sparkSession, size))
     parcels, *later = (
         share.mapInArrow(partial(_sum_neighbours, post), PARCELS)
-        for share in _shares(docs, _waves(size, _SUMMING_WAVES))
+        for share in _shares(docs, size, _waves(size, _SUMMING_WAVES))
     )
     for more in later:
         parcels = more.union(store(post.deliver(parcels, partial(_send_totals, post), PARCELS)))
-    return store(post.deliver(parcels, _add_sums, "key long, count long, sums binary"))
+    return post, parcels
+
+
+def _widened(post: Post, entries: DataFrame, buckets: int) -> tuple[Post, DataFrame]:
+    """The same entries in at least so many ``buckets``, and the post that takes them."""
+    if buckets <= post.buckets:
+        return post, entries
+    wider = Post(_ENTRY, buckets)
+    return wider, post.deliver(entries, partial(_send_by_key, wider), PARCELS)
 
 
 def _marks(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -295,6 +315,10 @@ def _marks(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), np.vstack([*top_bytes])
 
 
+def _dimensions(marks: np.ndarray) -> np.ndarray:
+    return marks & (DIMENSIONS - 1)
+
+
 def _signs(marks: np.ndarray) -> np.ndarray:
     return marks.view(np.int8) >> 7 | 1
 
@@ -304,28 +328,37 @@ def _index_rows(marks: np.ndarray) -> np.ndarray:
     rows = np.zeros((marks.shape[1] + 1, DIMENSIONS), np.int8)
     for start in range(0, marks.shape[1], _VECTORS_AT_ONCE):
         some = marks[:, start : start + _VECTORS_AT_ONCE]
-        cells = np.arange(some.shape[1]) * DIMENSIONS + some % DIMENSIONS
+        cells = np.arange(some.shape[1]) * DIMENSIONS + _dimensions(some)
         np.add.at(rows[start:].ravel(), cells.ravel(), _signs(some).ravel())
     return rows
 
 
+def _sum_type(length: int) -> np.dtype:
+    """The narrowest type that holds any sum of so many signed bytes."""
+    return np.min_scalar_type(-128 * length)
+
+
 def _run_sums(
     rows_at: Callable[[np.ndarray], np.ndarray], offsets: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The numbers of some runs of equal length, and for each the sum of ``rows_at`` its places."""
     lengths = np.diff(offsets)
     by_length, edges = grouped(lengths.astype(np.uint64) << 32)
-    for first, last in pairwise(edges):
-        length = lengths[by_length[first]]
-        at_once = ceil(2 * _VECTORS_AT_ONCE / length)
-        steps = np.array_split(np.arange(length)[:, None], ceil(length / _VECTORS_AT_ONCE))
+    for first, last in pairwise(edges.tolist()):
+        length = int(lengths[by_length[first]])
+        at_once, kind = ceil(2 * _VECTORS_AT_ONCE / length), _sum_type(length)
+        steps = _in_slices(np.arange(length)[:, None])
         for start in range(first, last, at_once):
             runs = by_length[start : min(start + at_once, last)]
             if length == 1:
                 yield runs, rows_at(offsets[runs])
             else:
-                sums = [rows_at(offsets[runs] + some).sum(axis=0, dtype=np.int32) for some in steps]
-                yield runs, np.sum(sums, axis=0, dtype=np.int64) if sums[1:] else sums[0]
+                sums = (rows_at(offsets[runs] + some).sum(axis=0, dtype=kind) for some in steps)
+                yield runs, reduce(np.add, sums)
+
+
+def _in_slices(values: np.ndarray) -> list[np.ndarray]:
+    return [values[n : n + _VECTORS_AT_ONCE] for n in range(0, len(values), _VECTORS_AT_ONCE)]
 
 
 def _sum_neighbours(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -336,22 +369,42 @@ def _sum_neighbours(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _neighbour_entries(words: Words) -> Iterator[np.ndarray]:
+    """Sums are kept in 16 bits. Words that could outgrow those are emptied after every stretch."""
     keys, marks = _marks(words.vocabulary)
-    rows = _index_rows(marks)
+    counts = np.bincount(words.codes)
+    frequent = np.flatnonzero(counts > _STRETCH)
+    sums = np.zeros((len(keys) + 1, DIMENSIONS), np.int16)
+    wide = np.zeros((len(frequent), DIMENSIONS), np.int64)
+    for stretch in _neighbour_marks(words, marks):
+        for cells, signs in stretch:
+            np.add.at(sums.ravel(), cells, signs)
+        wide += sums.take(frequent, axis=0)
+        sums[frequent] = 0
+
+    def entries(codes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        records = _entries(keys[codes], rows)
+        records["count"][: len(codes)] = counts[codes]
+        return records
 
-    # Texts are kept apart by codes that point at the row of zeros.
-    spaced = np.insert(words.codes.astype(np.int32), words.offsets.repeat(CONTEXT_REACH), len(keys))
-    places, offsets = grouped(spaced.astype(np.uint64) << 32)
-    gaps = [gap for gap in range(-CONTEXT_REACH, CONTEXT_REACH + 1) if gap]
+    # Entries compress better next to those of a like count.
+    by_count = np.argsort(np.minimum(counts, _STRETCH + 1).astype(np.int16), kind="stable")
+    for codes in _in_slices(by_count[: len(keys) - len(frequent)]):
+        yield entries(codes, sums.take(codes, axis=0))
+    yield entries(frequent, wide)
 
-    def around(numbers: np.ndarray) -> np.ndarray:
-        neighbours = spaced.take(np.add.outer(gaps, places.take(numbers)))
-        return rows.take(neighbours, axis=0).sum(axis=0, dtype=np.int8)
 
-    for codes, sums in _run_sums(around, offsets[:-1]):
-        records = _entries(keys[codes], sums)
-        records["count"][: len(codes)] = offsets[codes + 1] - offsets[codes]
-        yield records
+def _neighbour_marks(words: Words, marks: np.ndarray) -> Iterator[list[tuple[np.ndarray, ...]]]:
+    """Per stretch of words and per gap: the cells of the sums that neighbours mark, and how."""
+    # Texts are kept apart by one more word, whose marks cancel each other.
+    spaced = np.insert(words.codes, words.offsets.repeat(CONTEXT_REACH), marks.shape[1])
+    by_word = np.vstack([marks.T, np.uint8([0, 128]).repeat(_MARKS_PER_HASH)]).copy()
+    shifts = [(CONTEXT_REACH + gap) * len(marks) for gap in _GAPS]
+    for start in range(0, len(spaced), _STRETCH):
+        codes = spaced[start : start + _STRETCH + 2 * CONTEXT_REACH]
+        some = by_word.take(codes, axis=0).ravel()
+        dimensions, signs = _dimensions(some).astype(np.intp), _signs(some).astype(np.int16)
+        rows = (codes[CONTEXT_REACH:-CONTEXT_REACH] * DIMENSIONS).repeat(len(marks))
+        yield [(rows + dimensions[n : n + len(rows)], signs[n : n + len(rows)]) for n in shifts]
 
 
 def _entries(keys: np.ndarray, sums: np.ndarray, power: int = 0) -> np.ndarray:
@@ -376,31 +429,41 @@ def _send_by_key(post: Post, records: np.ndarray) -> pa.RecordBatch:
     return post.send(records)
 
 
-def _totals(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys of some entries, with their counts and their sums."""
-    lowest = np.flatnonzero(records["power"] == 0)
-    keys = records["key"][lowest].view(np.uint64)
-    order, offsets = grouped(keys)
+def _totals(records: np.ndarray) -> np.ndarray:
+    """Some entries added up from the lowest digit on, which leaves one per key and power."""
+    power = int(records["power"].min())
+    is_lowest = records["power"] == power
+    lowest = np.flatnonzero(is_lowest)
+    keys = records["key"][lowest]
+    order, offsets = grouped(keys.view(np.uint64))
     keys, lowest = keys[order[offsets[:-1]]], lowest[order]
-    sums = np.empty((len(keys), DIMENSIONS), np.int64)
-    for words, rows in _run_sums(lambda places: records["digits"][lowest[places]], offsets):
+    sums = np.empty((len(keys), DIMENSIONS), _sum_type(np.diff(offsets).max()))
+    for words, rows in _run_sums(lambda places: records.take(lowest[places])["digits"], offsets):
         sums[words] = rows
 
-    higher = records.take(np.flatnonzero(records["power"]))
-    words = np.searchsorted(keys, higher["key"].view(np.uint64))
-    np.add.at(sums, words, higher["digits"].astype(np.int64) << 8 * higher["power"][:, None])
-    return keys.view(np.int64), np.add.reduceat(records["count"][lowest], offsets[:-1]), sums
+    totals, carried = np.split(_entries(keys, sums, power), [len(keys)])
+    totals["count"] = np.add.reduceat(records["count"][lowest], offsets[:-1])
+    higher = _joined([carried, records.take(np.flatnonzero(~is_lowest))])
+    return _joined([totals, _totals(higher)]) if len(higher) else totals
+
+
+def _whole_sums(records: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The sums that digits make up. ``places`` names the row of each record."""
+    sums = np.zeros((places.max(initial=-1) + 1, DIMENSIONS), np.int64)
+    for power in range(records["power"].max(initial=0) + 1):
+        chosen = np.flatnonzero(records["power"] == power)
+        sums[places[chosen]] += records.take(chosen)["digits"].astype(np.int64) << 8 * power
+    return sums
 
 
 def _send_totals(post: Post, records: np.ndarray) -> pa.RecordBatch:
-    keys, counts, sums = _totals(records)
-    records = _entries(keys, sums)
-    records["count"][: len(keys)] = counts
-    return _send_by_key(post, records)
+    return _send_by_key(post, _totals(records))
 
 
 def _add_sums(records: np.ndarray) -> pa.RecordBatch:
-    keys, counts, sums = _totals(records)
+    totals = _totals(records)
+    keys, lowest, places = np.unique(totals["key"], return_index=True, return_inverse=True)
+    counts, sums = totals["count"][lowest], _whole_sums(totals, places)
     narrow = sums.astype(np.int8)
     packed = narrow.view(f"V{DIMENSIONS}").ravel().tolist()
     for row in np.flatnonzero((narrow != sums).any(axis=1)):
@@ -408,15 +471,21 @@ def _add_sums(records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"key": keys, "count": counts, "sums": pa.array(packed, pa.binary())})
 
 
-def _send_entries(post: Post, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    waiting = []
-    for batch in batches:
-        waiting.append(_entries(batch["key"].to_numpy(), unpacked(batch["sums"])))
-        if sum(map(len, waiting)) >= _WORDS_AT_ONCE:
-            yield _send_by_key(post, _joined(waiting))
-            waiting = []
-    if waiting:
-        yield _send_by_key(post, _joined(waiting))
+def _close_bucket(post: Post, records: np.ndarray) -> pa.RecordBatch:
+    """One row: the parcel of a bucket's totals, its number of ``words``, and the most ``frequent``.
+
+    Those are its candidates for the head, about twice its share. They are in the parcel as well,
+    so the choice decides only how a vector travels.
+    """
+    totals = _totals(records)
+    seats = 2 * ceil(_HEAD_WORDS / post.buckets)
+    keys = totals["key"][np.argsort(-totals["count"], kind="stable")[:seats]]
+    frequent = _add_sums(totals[np.isin(totals["key"], keys)]).to_struct_array()
+    return (
+        _send_by_key(post, totals)
+        .append_column("words", pa.array([np.count_nonzero(totals["count"])]))
+        .append_column("frequent", pa.ListArray.from_arrays([0, len(frequent)], frequent))
+    )
 
 
 def _unit_vectors(sums: np.ndarray) -> np.ndarray:
@@ -480,37 +549,94 @@ def _pool_portions(
     parts = []
     for row in portions.to_pylist():
         numbers = np.frombuffer(row["numbers"], np.int32)
-        codes = np.frombuffer(row["codes"], np.min_scalar_type(len(numbers))).astype(np.intp)
-        words = Words(pa.nulls(len(numbers)), codes, np.frombuffer(row["offsets"], np.int64))
         marks = np.frombuffer(row["marks"], np.uint8).reshape(2 * _MARKS_PER_HASH, -1)
         rare = answers.take(np.flatnonzero(answers["portion"] == row["portion"]))
-        pooled = _pool(words, *_word_vectors(head.value, numbers, rare, marks))
+        places, vectors, squares = _word_vectors(_contexts(head.value, numbers, rare), marks)
+        codes = places.take(np.frombuffer(row["codes"], np.min_scalar_type(len(numbers))))
+        words = Words(pa.nulls(len(numbers)), codes, np.frombuffer(row["offsets"], np.int64))
+        pooled = _pool(words, vectors, squares)
         parts.append(pa.table({"hash": row["hashes"], "value": finish(pooled)}))
     return pa.concat_tables(parts)
 
 
-def _word_vectors(
-    head: np.ndarray, numbers: np.ndarray, rare: np.ndarray, marks: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A row per word, and its squared length. Contexts are in the head or the ``rare`` answers."""
-    answers = np.full(len(numbers), -1)
+def _contexts(
+    head: np.ndarray, numbers: np.ndarray, rare: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some codes with their contexts: from the head, the ``rare`` answers, or zero if unseen."""
+    for codes in _in_slices(np.flatnonzero(numbers >= 0)):
+        yield codes, head.take(numbers[codes], axis=0)
+
+    powers = np.bincount(rare["code"], minlength=len(numbers))
+    answers = np.empty(len(numbers), np.intp)
     answers[rare["code"]] = np.arange(len(rare))
-    wide = rare.take(np.flatnonzero(np.isin(rare["code"], rare["code"][rare["power"] > 0])))
+    for codes in _in_slices(np.flatnonzero(powers == 1)):
+        yield codes, _unit_vectors(rare.take(answers[codes])["digits"])
+
+    wide = rare.take(np.flatnonzero((powers > 1)[rare["code"]]))
     codes, places = np.unique(wide["code"], return_inverse=True)
-    sums = np.zeros((len(codes), DIMENSIONS), np.int64)
-    np.add.at(sums, places, wide["digits"].astype(np.int64) << 8 * wide["power"][:, None])
-
-    vectors = np.zeros((len(numbers), DIMENSIONS), np.float32)
-    vectors[codes], answers[codes] = _unit_vectors(sums), -1
-    own, squares = _index_rows(marks)[:-1], np.empty(len(numbers), np.float32)
-    for start in range(0, len(numbers), _VECTORS_AT_ONCE):
-        part = slice(start, start + _VECTORS_AT_ONCE)
-        rows, in_head, answered = vectors[part], numbers[part] >= 0, answers[part] >= 0
-        rows[in_head] = head.take(numbers[part][in_head], axis=0)
-        rows[answered] = _unit_vectors(rare["digits"][answers[part][answered]])
-        rows += own[part] * np.float32(len(marks) ** -0.5)
-        squares[part] = reduce(np.add, (rows**2).T)
-    return vectors, squares
+    yield from zip(_in_slices(codes), map(_unit_vectors, _in_slices(_whole_sums(wide, places))))
+
+    for codes in _in_slices(np.flatnonzero((numbers < 0) & (powers == 0))):
+        yield codes, np.zeros((len(codes), DIMENSIONS), np.float32)
+
+
+def _word_vectors(
+    contexts: Iterator[tuple[np.ndarray, np.ndarray]], marks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's row, in the order of ``contexts``, and each row's vector and squared length."""
+    count, stop = marks.shape[1], 0
+    places, squares = np.empty(count, np.intp), np.empty(count, np.float32)
+    vectors = np.empty((count, DIMENSIONS), np.float32)
+    for codes, rows in contexts:
+        start, stop = stop, stop + len(codes)
+        rows += _index_rows(marks.take(codes, axis=1))[:-1] * np.float32(len(marks) ** -0.5)
+        places[codes], vectors[start:stop] = np.arange(start, stop), rows
+        squares[start:stop] = reduce(np.add, _transposed(rows**2, spare=rows))
+    return places, vectors, squares
+
+
+def _transposed(rows: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """``rows.T``, written over ``rows``. Moving four columns at a time spares the cache."""
+    bundles = spare[: len(rows)].reshape(-1, len(rows), 4)
+    bundles.view("V16")[..., 0] = rows.view("V16").T
+    rows.reshape(-1, 4, len(rows))[:] = bundles.mT
+    return rows.reshape(-1, len(rows))
+
+
+class _Walk:
+    """Adds up the vectors of some ``codes``, in two buffers that stay in the processor's cache.
+
+    On the way it notes the ``steps``: each vector's squared distance from the one before.
+    """
+
+    def __init__(self, codes: np.ndarray, vectors: np.ndarray):
+        self._codes, self._vectors = codes, vectors
+        self._rows, self._spare = np.zeros((2, 2 * _VECTORS_AT_ONCE, DIMENSIONS), np.float32)
+        self.steps = np.zeros(len(codes), np.float32)
+
+    def sums(self, starts: np.ndarray, stop: int) -> np.ndarray:
+        """A column for each of some short texts in a row, or for one text of any length."""
+        start = starts[0]
+        if len(starts) == 1 and stop - start > _VECTORS_AT_ONCE:
+            return (self._vectors[self._codes[start]] + self._halved(start + 1, stop))[:, None]
+        return np.add.reduceat(self._columns(start, stop), starts - start, axis=1)
+
+    def _halved(self, start: int, stop: int) -> np.ndarray:
+        if stop - start <= _VECTORS_AT_ONCE:
+            return self._columns(start - 1, stop)[:, 1:].sum(axis=1)
+        # NumPy halves a long sum at the same places, so this has no effect on rounding.
+        middle = start + (stop - start) // 16 * 8
+        return self._halved(start, middle) + self._halved(middle, stop)
+
+    def _columns(self, start: int, stop: int) -> np.ndarray:
+        rows = self._rows[: stop - start]
+        self._vectors.take(self._codes[start:stop], axis=0, out=rows, mode="clip")
+        columns = _transposed(rows, self._spare)
+        moves = self._spare[: len(rows)].reshape(columns.shape)
+        np.subtract(columns.ravel()[1:], columns.ravel()[:-1], out=moves.ravel()[1:])
+        moves *= moves
+        self.steps[start + 1 : stop] = moves.sum(axis=0)[1:]
+        return columns
 
 
 def _pool(words: Words, vectors: np.ndarray, squares: np.ndarray) -> np.ndarray:
@@ -523,25 +649,15 @@ def _pool(words: Words, vectors: np.ndarray, squares: np.ndarray) -> np.ndarray:
     starts, lengths = words.offsets[:-1][has_words], words.lengths[has_words]
     stops = starts + lengths
 
-    sums = np.zeros((DIMENSIONS, len(starts)), np.float32)
-    steps = np.zeros(len(words.codes), np.float32)
-    firsts = np.flatnonzero(np.diff(stops // _VECTORS_AT_ONCE, prepend=-1))
-    for first, last in pairwise([*firsts, len(starts)]):
-        start, stop = starts[first], stops[last - 1]
-        width = ceil(_COMPONENTS_AT_ONCE / (stop - start))
-        for some in (slice(low, low + width) for low in range(0, DIMENSIONS, width)):
-            values = vectors[:, some].take(words.codes[start:stop], axis=0).T.copy()
-            sums[some, first:last] = np.add.reduceat(values, starts[first:last] - start, axis=1)
-            moves = np.zeros_like(values)
-            np.subtract(values.ravel()[1:], values.ravel()[:-1], out=moves.ravel()[1:])
-            moves *= moves
-            moves[0] += steps[start:stop]
-            steps[start:stop] = moves.sum(axis=0)
+    sums, walk = np.zeros((DIMENSIONS, len(starts)), np.float32), _Walk(words.codes, vectors)
+    is_first = (np.diff(starts // _VECTORS_AT_ONCE, prepend=-1) > 0) | (lengths > _VECTORS_AT_ONCE)
+    for first, last in pairwise([*np.flatnonzero(is_first), len(starts)]):
+        sums[:, first:last] = walk.sums(starts[first:last], stops[last - 1])
 
     def mean(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, starts) / lengths
 
-    means, echoes = sums / lengths, np.exp(-4 * steps)
+    means, echoes = sums / lengths, np.exp(-4 * walk.steps)
     echoes[starts] = 0
     scatter = mean(squares.take(words.codes)) - (means**2).sum(axis=0)
 

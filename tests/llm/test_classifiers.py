@@ -4,6 +4,7 @@ The insults and the junk text here are made up for the tests.
 """
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -15,6 +16,7 @@ from haulscope.llm import quality, recurrent
 from haulscope.llm.queries import quality_scores, read_table, toxicity_scores
 from haulscope.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity, train_toxicity
 from haulscope.llm.training import labelled_sample, sigmoid
+from haulscope.llm.words import Words, offsets_of
 from haulscope.session import MAX_BROADCAST_BYTES, overridden
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import (
@@ -200,6 +202,64 @@ def test_waves_change_no_score_and_leave_no_vector_per_text_on_disk(spark, monke
     assert bytes_added(spark, before) < 3 * size
 
 
+def test_many_small_partitions_do_not_multiply_the_vectors_that_travel(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(n, prose(n, 200, vocabulary=20)) for n in range(16 * cores)]
+    docs = frame(spark, "documents", rows).repartition(4 * cores)
+    with overridden(spark, {MAX_BROADCAST_BYTES: "0"}):
+        model = quality.train_quality(docs, labels_of(spark, ((n, n % 2) for n in range(8))))
+    sent, answer = spark.sparkContext.accumulator(0), quality._answer
+
+    def counting(post, questions, entries):
+        sent.add(len(questions))
+        return answer(post, questions, entries)
+
+    monkeypatch.setattr(quality, "_answer", counting)
+    assert quality.score_quality(docs, model).where("score IS NOT NULL").count() == len(rows)
+    assert 20 <= sent.value <= 20 * cores
+
+
+def test_a_vocabulary_that_needs_more_buckets_changes_no_score(spark, monkeypatch):
+    docs = frame(spark, "documents", [(n, plain(n) if n % 3 else junk(n)) for n in range(30)])
+    labels = labels_of(spark, ((n, int(n % 3 > 0)) for n in range(20)))
+    expected = rows_of(quality.score_quality(docs, quality.train_quality(docs, labels)))
+    monkeypatch.setattr(quality, "_WORDS_AT_ONCE", 5)
+    monkeypatch.setattr(quality, "_HEAD_WORDS", 40)
+    assert_rows(quality.score_quality(docs, quality.train_quality(docs, labels)), expected)
+
+
+@pytest.mark.parametrize("copies", [1, 2, 256, 257, 3000])
+def test_digits_add_up_exactly_with_every_carry(copies):
+    values = np.array([0, 127, -128, 128, -129, 32_639, 32_640, -32_768, 2**31, -(2**40)])
+    sums = np.outer(values, np.resize([1, -1, 0], quality.DIMENSIONS))
+    records = quality._entries(np.arange(len(values)) - 4, sums)
+    records["count"][: len(values)] = 3
+    found = quality._add_sums(quality._joined([records] * copies)).sort_by("key")
+    assert found["count"].to_pylist() == [3 * copies] * len(values)
+    assert np.array_equal(quality.unpacked(found["sums"]), copies * sums)
+
+
+def test_texts_of_any_length_are_pooled_whole_in_little_memory():
+    draw = np.random.default_rng(0)
+    lengths = np.array([0, 1, 1022, 1024, 2, 1025, 0, 1026, 7, 60_000, 2049, 1, 0])
+    vectors = draw.normal(0, 0.05, (50, quality.DIMENSIONS)).astype(np.float32)
+    words = Words(pa.nulls(50), draw.integers(50, size=lengths.sum()), offsets_of(lengths))
+    tracemalloc.start()
+    try:
+        pooled = quality._pool(words, vectors, (vectors**2).sum(axis=1))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+    assert not pooled[lengths == 0].any()
+    for number in np.flatnonzero(lengths):
+        rows = vectors[words.codes[words.owners == number]].astype(float)
+        echo = np.exp(-4 * (np.diff(rows, axis=0) ** 2).sum(axis=1)).sum() / len(rows)
+        expected = [*rows.mean(axis=0), rows.var(axis=0).sum(), echo, np.log1p(len(rows))]
+        assert pooled[number] == pytest.approx(expected, abs=1e-6)
+    assert peak < lengths.max() * vectors[0].nbytes / 4
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, 20_000)
