@@ -547,18 +547,28 @@ def _pool_portions(
     head: Broadcast, finish: Callable, answers: np.ndarray, portions: pa.Table
 ) -> pa.Table:
     parts = []
-    for row in portions.to_pylist():
-        numbers = np.frombuffer(row["numbers"], np.int32)
-        marks = np.frombuffer(row["marks"], np.uint8).reshape(2 * _MARKS_PER_HASH, -1)
-        rare = answers.take(np.flatnonzero(answers["portion"] == row["portion"]))
-        places, vectors, squares = _word_vectors(_contexts(head.value, numbers, rare), marks)
-        codes = places.take(np.frombuffer(row["codes"], np.min_scalar_type(len(numbers))))
-        words = Words(pa.nulls(len(numbers)), codes, np.frombuffer(row["offsets"], np.int64))
-        pooled = _pool(words, vectors, squares)
+    for number in range(len(portions)):
+        (row,) = portions.slice(number, 1).to_pylist()
+        pooled = _pool_portion(head.value, answers, row)
         parts.append(pa.table({"hash": row["hashes"], "value": finish(pooled)}))
     return pa.concat_tables(parts)
 
 
+def _pool_portion(head: np.ndarray, answers: np.ndarray, row: dict) -> np.ndarray:
+    """A row per text. The portion's vectors, a task's largest array, last only for this call."""
+    # That array is too large to reuse the gaps that earlier steps left, so those are given back.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    numbers = np.frombuffer(row["numbers"], np.int32)
+    marks = np.frombuffer(row["marks"], np.uint8).reshape(2 * _MARKS_PER_HASH, -1)
+    is_own = answers["portion"] == row["portion"]
+    rare = answers if is_own.all() else answers.take(np.flatnonzero(is_own))
+    places, vectors, squares = _word_vectors(_contexts(head, numbers, rare), marks)
+    codes = places.take(np.frombuffer(row["codes"], np.min_scalar_type(len(numbers))))
+    words = Words(pa.nulls(len(numbers)), codes, np.frombuffer(row["offsets"], np.int64))
+    return _pool(words, vectors, squares)
+
+
 def _contexts(
     head: np.ndarray, numbers: np.ndarray, rare: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

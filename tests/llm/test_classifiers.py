@@ -6,6 +6,7 @@ The insults and the junk text here are made up for the tests.
 import random
 import tracemalloc
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulscope.llm import quality, recurrent
+from haulscope.llm.parcels import Post
 from haulscope.llm.queries import quality_scores, read_table, toxicity_scores
 from haulscope.llm.toxicity import WINDOW_WORDS, drop_toxic, score_toxicity, train_toxicity
 from haulscope.llm.training import labelled_sample, sigmoid
@@ -260,6 +262,31 @@ def test_texts_of_any_length_are_pooled_whole_in_little_memory():
     assert peak < lengths.max() * vectors[0].nbytes / 4
 
 
+def test_portions_that_arrive_together_take_the_memory_of_one():
+    questions, answers = Post(quality._QUESTION, 1), Post(quality._ANSWER, 1)
+    head = SimpleNamespace(value=np.empty((0, quality.DIMENSIONS), np.float32))
+
+    def portion(number):
+        text = " ".join(f"w{number}x{n}" for n in range(40_000))
+        batch = pa.record_batch({"hash": [number], "text": [text], "row": [number]})
+        return next(quality._split_texts(questions, answers, lambda: np.empty(0, int), [batch]))
+
+    def pooled_and_peak(portions):
+        arrived = pa.Table.from_batches(portions).drop_columns("questions")
+        tracemalloc.start()
+        try:
+            pooled = quality._pool_portions(head, list, np.empty(0, answers.layout), arrived)
+            return pooled, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    portions = [portion(number) for number in range(4)]
+    alone, peaks = zip(*(pooled_and_peak([one]) for one in portions))
+    together, peak = pooled_and_peak(portions)
+    assert together == pa.concat_tables(alone)
+    assert peak < 1.1 * min(peaks)
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(0, 2, 20_000)
